@@ -1,0 +1,41 @@
+"""Paths into JSON that has been parsed to Spark's variant type."""
+
+from __future__ import annotations
+
+from dataclasses import dataclass
+
+from tarnhouse.functions.sql_text import literal
+
+
+@dataclass(frozen=True)
+class JsonPath:
+    """A place inside a variant column. ``JsonPath("v")["props"]["channel"].text`` is SQL for the text found there.
+
+    Every reading is null where the path is missing, leads through anything but objects, or ends at another shape.
+    """
+
+    column: str
+    path: str = "$"
+
+    def __getitem__(self, key: str) -> JsonPath:
+        return JsonPath(self.column, f'{self.path}["{key}"]')
+
+    def read_as(self, sql_type: str) -> str:
+        return f"try_variant_get({self.column}, {literal(self.path)}, {literal(sql_type)})"
+
+    @property
+    def text(self) -> str:
+        """The text of a string, number or boolean."""
+        text = self.read_as("string")
+        is_scalar = f"left({text}, 1) NOT IN ('{{', '[') OR schema_of_variant({self.read_as('variant')}) = 'STRING'"
+        return f"CASE WHEN {is_scalar} THEN {text} END"
+
+    @property
+    def elements(self) -> str:
+        """The elements of an array, as variants."""
+        return self.read_as("array<variant>")
+
+    @property
+    def members(self) -> str:
+        """The members of an object, as a map to variants."""
+        return self.read_as("map<string, variant>")

@@ -1,0 +1,24 @@
+"""Stored aggregates that are kept current by adding to them."""
+
+from __future__ import annotations
+
+from collections.abc import Mapping, Sequence
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from tarnhouse.functions.sql_text import identifier
+from tarnhouse.storage.tables import VersionedTable
+
+
+def added_totals(table: VersionedTable, increments: DataFrame, keys: Sequence[str], totals: Mapping[str, str]) -> DataFrame:
+    """A stored aggregate with new contributions folded in. It needs none of the rows that it was built from.
+
+    ``increments`` has the keys and a column for each total. ``totals`` maps these columns to the function that
+    combines them, such as ``sum`` or ``max``. A negative increment takes an earlier contribution back.
+    """
+    rows = increments.select(*keys, *totals)
+    if table.exists:
+        rows = rows.unionByName(table.read().select(*keys, *totals))
+    combined = (f"{combine}({identifier(name)}) AS {identifier(name)}" for name, combine in totals.items())
+    return rows.groupBy(*keys).agg(*map(F.expr, combined))

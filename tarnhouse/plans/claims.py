@@ -1,0 +1,128 @@
+"""Reports that combine passenger claims with their documents, flights and follow-ups.
+
+Documents are reduced to one row per claim, and claims to one row per flight, before they are joined. A claim with
+thousands of files, or a flight with thousands of claims, then weighs no more in a join than any other.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from tarnhouse.functions.casts import money
+from tarnhouse.functions.text import labelled_value
+from tarnhouse.operators.graph import linked_groups
+from tarnhouse.operators.newest import newest_per_key
+from tarnhouse.plans.flight_store import FLIGHT_KEY, LATE_FROM_MINUTES, REPORT_ORDER, with_flight_key
+from tarnhouse.plans.letters import search_words
+from tarnhouse.session import materialize
+from tarnhouse.storage.lakehouse import Lakehouse
+
+_TOTAL_AMOUNT = "CAST(coalesce(sum(amount), 0) AS DECIMAL(18, 2))"
+
+
+def publish_enriched_documents(house: Lakehouse, texts: str, claims: str, carriers: str, profiles: str) -> DataFrame:
+    """Define the view ``modeled.enriched_documents``: each readable text with its claim, carrier and traveller.
+
+    All four are names of tables, and the last three have one row per key. Since each side of each join is a plain
+    scan, adaptive execution can broadcast the small ones and split hot keys in the others.
+    """
+    house.create_view(
+        "modeled.enriched_documents",
+        f"""
+        SELECT document.file_path, document.doc_text, document.claim_ref, claim.claim_ref IS NOT NULL AS claim_found,
+               claim.filed_at, claim.amount, claim.carrier_name, claim.full_name
+        FROM {house.sql_name(texts)} AS document
+        LEFT JOIN (
+            SELECT claim_ref, filed_at, amount, carrier_name, full_name
+            FROM {house.sql_name(claims)} AS claim
+            LEFT JOIN {house.sql_name(carriers)} AS carrier ON carrier.op_carrier = upper(trim(claim.op_carrier))
+            LEFT JOIN {house.sql_name(profiles)} AS profile ON profile.traveller_no = claim.traveller_no
+        ) AS claim ON claim.claim_ref = document.claim_ref
+        WHERE document.readable
+        """,
+    )
+    return house.table("modeled.enriched_documents")
+
+
+def search_claim_documents(texts: DataFrame, claims: DataFrame, words: Sequence[str]) -> DataFrame:
+    """The documents that hold all the words, each with its first matching line and its claim's status."""
+    found = search_words(texts, words).join(claims.select("claim_ref", "claim_status"), "claim_ref", "left")
+    return found.select("file_path", "n_hits", "first_line_no", "first_line", "claim_status")
+
+
+def check_claim_documents(claims: DataFrame, texts: DataFrame) -> DataFrame:
+    """Compare each claim's amount with the total in its latest readable letter, and give a ``verdict``."""
+    letters = texts.where("claim_ref IS NOT NULL").selectExpr(
+        "claim_ref",
+        "readable",
+        "changed_at",
+        "if(readable, file_path, NULL) AS file_path",
+        f"{labelled_value('doc_text', 'Total')} AS total",
+    )
+    latest = newest_per_key(letters, ["claim_ref"], ["readable", "changed_at", "file_path"], {"n_found": "count(*)"})
+    verdict = """
+        CASE WHEN n_documents = 0 THEN 'no_document'
+             WHEN file_path IS NULL THEN 'unreadable'
+             WHEN letter_total IS NULL THEN 'no_total'
+             WHEN amount IS NULL THEN 'no_amount'
+             WHEN letter_total <> amount THEN 'differs'
+             ELSE 'agrees' END AS verdict"""
+    return (
+        claims.join(latest, "claim_ref", "left")
+        .selectExpr(
+            "claim_ref", "coalesce(n_found, 0) AS n_documents", "file_path", f"{money('total')} AS letter_total", "amount"
+        )
+        .selectExpr("*", verdict)
+    )
+
+
+def claims_by_outcome(claims: DataFrame, flights: DataFrame, texts: DataFrame) -> DataFrame:
+    """Claims, amounts and letters by carrier and by what the last report says happened to the claim's flight."""
+    pages = texts.where("readable").groupBy("claim_ref").agg(F.expr("sum(n_pages) AS n_pages"))
+    per_flight = (
+        with_flight_key(claims, "claim_ref", "amount")
+        .join(pages, "claim_ref", "left")
+        .groupBy(*FLIGHT_KEY)
+        .agg(
+            F.expr("count(*) AS n_claims"),
+            F.expr("sum(amount) AS amount"),
+            F.expr("count(n_pages) AS n_documented"),
+            F.expr("sum(n_pages) AS n_pages"),
+        )
+    )
+    reports = newest_per_key(with_flight_key(flights, *REPORT_ORDER), FLIGHT_KEY, REPORT_ORDER)
+    outcome = f"""
+        CASE WHEN loaded_at IS NULL THEN 'no_flight'
+             WHEN cancelled = 1 THEN 'cancelled'
+             WHEN arr_delay IS NULL THEN 'unknown'
+             WHEN arr_delay >= {LATE_FROM_MINUTES} THEN 'late'
+             ELSE 'on_time' END AS flight_outcome"""
+    return (
+        per_flight.join(reports, list(FLIGHT_KEY), "left")
+        .groupBy("op_carrier", F.expr(outcome))
+        .agg(
+            F.expr("sum(n_claims) AS n_claims"),
+            F.expr(f"{_TOTAL_AMOUNT} AS total_amount"),
+            F.expr("sum(n_documented) AS n_documented"),
+            F.expr("coalesce(sum(n_pages), 0) AS n_pages"),
+        )
+    )
+
+
+def claim_cases(claims: DataFrame) -> DataFrame:
+    """Put each claim in a case with all claims that it follows up or is followed up by, named for the earliest."""
+    members = linked_groups(claims, "claim_ref", "parent_ref")
+    # Stored, so that the join below has two plain sides and Spark can split it where one case is huge.
+    cases = materialize(
+        members.join(claims, "claim_ref")
+        .groupBy("anchor")
+        .agg(
+            F.expr("min(struct(filed_at, claim_ref)).claim_ref AS case_ref"),
+            F.expr("count(*) AS case_size"),
+            F.expr(f"{_TOTAL_AMOUNT} AS case_amount"),
+        )
+    )
+    return members.join(cases, "anchor", "left").drop("anchor")

@@ -1,0 +1,138 @@
+"""The conformed layer of the event feed: one schema, required fields enforced, one row per event."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from tarnhouse.functions.casts import lenient_amount, lenient_int, lenient_time
+from tarnhouse.functions.sql_text import evaluated_once
+from tarnhouse.functions.text import clean_code, clean_label
+from tarnhouse.operators.newest import merge_changes, newest_per_key
+from tarnhouse.plans.landing import SOURCE_COLUMNS, csv_records, json_records
+from tarnhouse.sources.json_lines import RECORD, parse_json_lines
+from tarnhouse.storage.lakehouse import Lakehouse
+from tarnhouse.storage.tables import AppendTable, KeyedTable
+
+TYPES = {
+    "event_id": lenient_int,
+    "version": lenient_int,
+    "ts": lenient_time,
+    "traveller_no": clean_code,
+    "event_type": clean_label,
+    "value": lenient_amount,
+}
+REQUIRED = {"event_id": "no_event_id", "ts": "no_ts", "traveller_no": "no_traveller"}
+DEFAULTS = {"version": "1L", "event_type": "'unknown'", "value": "CAST(0 AS DECIMAL(18, 2))"}
+
+EVENT_COLUMNS = tuple(TYPES)
+RECORD_ORDER = ("version", "modified_at", "file_path", "line_no")
+# How the records of one event add up, next to the values of its newest record.
+_ARRIVAL_MEASURES = {"n_records": "sum(n_records)", "first_seen_at": "min(first_seen_at)"}
+
+
+def typed_records(raw_json: DataFrame, raw_csv: DataFrame, with_legs: bool = False) -> DataFrame:
+    """JSON and CSV records in one typed schema. Nothing is dropped, and an unreadable value is null.
+
+    ``with_legs`` adds the itinerary of JSON records, as an array of variants.
+    """
+    legs = RECORD["props"]["legs"]
+    verbatim = [RECORD["traveller_no"], RECORD["event_type"], *([legs] if with_legs else [])]
+    from_json = parse_json_lines(raw_json, "raw_text", verbatim).selectExpr(
+        *SOURCE_COLUMNS,
+        "raw_text",
+        "parsed IS NULL AS malformed",
+        *(f"{RECORD[field].text} AS {field}" for field in TYPES),
+        *([f"{legs.elements} AS legs"] if with_legs else []),
+    )
+    from_csv = raw_csv.selectExpr(*SOURCE_COLUMNS, "raw_text", "false AS malformed", *TYPES)
+    typed = f"struct({', '.join(f'{cast(field)} AS {field}' for field, cast in TYPES.items())})"
+    return (
+        from_json.unionByName(from_csv, allowMissingColumns=True)
+        .selectExpr(f"* EXCEPT ({', '.join(TYPES)})", f"{evaluated_once(typed)} AS typed")
+        .selectExpr("* EXCEPT (typed)", "typed.*")
+    )
+
+
+def read_feed(lines: DataFrame, with_legs: bool = False) -> DataFrame:
+    """The typed records in a batch or stream of feed lines, without a stop in the raw tables."""
+    return typed_records(json_records(lines), csv_records(lines), with_legs)
+
+
+def screened(records: DataFrame) -> DataFrame:
+    """Fill optional fields with their defaults, and give a record that lacks a required one a ``reason``.
+
+    Only those records keep their raw text.
+    """
+    missing = " ".join(f"WHEN {field} IS NULL THEN '{reason}'" for field, reason in REQUIRED.items())
+    marked = records.selectExpr("* EXCEPT (malformed)", f"CASE WHEN malformed THEN 'malformed' {missing} END AS reason")
+    filled = {field: F.expr(f"coalesce({field}, {default})") for field, default in DEFAULTS.items()}
+    return marked.withColumns({**filled, "raw_text": F.expr("if(reason IS NULL, NULL, raw_text)")})
+
+
+def rejected(screened_records: DataFrame) -> DataFrame:
+    return screened_records.where("reason IS NOT NULL").select("file_path", "line_no", "reason", "event_id", "raw_text")
+
+
+def accepted(screened_records: DataFrame) -> DataFrame:
+    return screened_records.where("reason IS NULL").drop("reason", "raw_text")
+
+
+def _arrivals(screened_records: DataFrame) -> DataFrame:
+    return accepted(screened_records).selectExpr("*", "1L AS n_records", "modified_at AS first_seen_at")
+
+
+def current_events(screened_records: DataFrame) -> DataFrame:
+    """One row per event, from its newest accepted record. A rejected revision never hides an earlier good one."""
+    return newest_per_key(_arrivals(screened_records), ["event_id"], RECORD_ORDER, _ARRIVAL_MEASURES)
+
+
+def conformed_events(lines: DataFrame, with_legs: bool = False) -> DataFrame:
+    """From feed lines to current events in one scan of each format and one shuffle."""
+    return current_events(screened(read_feed(lines, with_legs)))
+
+
+def reconcile_files(screened_records: DataFrame, events: DataFrame) -> DataFrame:
+    """Account for each file's records as rejected, superseded by a newer record, or kept as an event."""
+    landed = screened_records.selectExpr("file_path", "true AS landed", "reason")
+    kept = events.selectExpr("file_path", "false AS landed", "value")
+    return (
+        landed.unionByName(kept, allowMissingColumns=True)
+        .groupBy("file_path")
+        .agg(
+            F.expr("count_if(landed) AS n_landed"),
+            F.expr("count(reason) AS n_rejected"),
+            F.expr("count_if(landed AND reason IS NULL) - count_if(NOT landed) AS n_superseded"),
+            F.expr("count_if(NOT landed) AS n_kept"),
+            F.expr("CAST(coalesce(sum(value), 0) AS DECIMAL(18, 2)) AS kept_value"),
+        )
+    )
+
+
+class EventStore:
+    """Conformed events that are kept current delivery by delivery, in any order.
+
+    * ``conformed.feed_deliveries`` has each delivery's screened records, so that they are parsed only once.
+    * ``conformed.event_quarantine`` shows the rejected ones among them.
+    * ``conformed.current_events`` has one row per event. A row's ``replaced`` column holds the time, type and value
+      that the event had before, which lets aggregates take back its earlier contribution.
+    """
+
+    def __init__(self, house: Lakehouse):
+        self.house = house
+        self.deliveries = AppendTable(house, "conformed.feed_deliveries")
+        self.events = KeyedTable(house, "conformed.current_events", ["event_id"])
+
+    def merge(self, lines: DataFrame, batch_no: int | None = None) -> None:
+        """Merge a delivery of feed lines. A batch number that has been merged before is skipped."""
+        batch_no = self.events.next_batch if batch_no is None else batch_no
+        if not self.events.has(batch_no):
+            self.deliveries.append(batch_no, screened(read_feed(lines)))
+            measures = {**_ARRIVAL_MEASURES, "replaced": "max(if(is_stored, struct(ts, event_type, value), NULL))"}
+            arrivals = _arrivals(self.deliveries.batch(batch_no))
+            self.events.apply(batch_no, merge_changes(self.events, arrivals, RECORD_ORDER, measures))
+        self.house.create_view(
+            "conformed.event_quarantine",
+            "SELECT file_path, line_no, reason, event_id, raw_text, batch_no "
+            f"FROM {self.house.sql_name(self.deliveries.name)} WHERE reason IS NOT NULL",
+        )

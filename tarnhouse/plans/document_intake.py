@@ -1,0 +1,123 @@
+"""The incremental document job: ingest change notices, extract what changed, and publish it."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+
+from tarnhouse.functions.paths import file_name_of
+from tarnhouse.functions.pdf import read_pages
+from tarnhouse.operators.newest import merge_changes
+from tarnhouse.operators.text_extraction import PageReader, extract_text
+from tarnhouse.plans.documents import CHANGE_ORDER, IS_PDF, NAMED_CLAIM
+from tarnhouse.storage.lakehouse import Lakehouse
+from tarnhouse.storage.tables import KeyedTable
+from tarnhouse.storage.task_log import TaskLog
+
+PUBLISHED = "modeled.claim_documents"
+
+
+class DocumentIntake:
+    """Three tasks that each handle only the paths named in a batch of notices.
+
+    1. ``ingest`` merges file metadata into ``raw.stage_files``. A removed file stays there with a null ``sha256``, so
+       that a late notice of an older upload can't bring it back.
+    2. ``transform`` extracts the PDFs whose bytes are new into ``conformed.document_text`` and deletes removed ones.
+    3. ``publish`` defines ``modeled.claim_documents``, joined to the table named by ``claims`` if there is one.
+
+    ``raw.document_task_log`` records every finished task. File contents are read from the notices and never copied.
+    """
+
+    def __init__(self, house: Lakehouse, claims: str | None = None, reader: PageReader = read_pages):
+        self.house = house
+        self.claims = claims
+        self.reader = reader
+        self.files = KeyedTable(house, "raw.stage_files", ["file_path"])
+        self.texts = KeyedTable(house, "conformed.document_text", ["file_path"])
+        self.log = TaskLog(house, "raw.document_task_log")
+        if self.texts.exists:
+            self._define_view()
+
+    def published(self) -> DataFrame:
+        return self.house.table(PUBLISHED)
+
+    def run(self, run_no: int, notices: DataFrame) -> None:
+        """Handle a batch of notices. Run numbers rise; after a stop, pass the same number and notices again."""
+        last_ingested = self.files.next_batch - 1
+        if self.files.exists and run_no != last_ingested and not self.texts.has(last_ingested):
+            raise ValueError(f"run {last_ingested} is unfinished and must be repeated before run {run_no}")
+        tasks = {
+            "ingest": lambda _: self.ingest(run_no, notices),
+            "transform": lambda _: self.transform(run_no, notices),
+            "publish": lambda n_transformed: (n_transformed, self.publish()),
+        }
+        if not notices.isEmpty():
+            self.log.run(run_no, tasks)
+        elif not self.texts.exists:
+            # Nothing to do or to log, but readers should find empty tables rather than none.
+            for task in tasks.values():
+                task(0)
+
+    def ingest(self, run_no: int, notices: DataFrame) -> tuple[int, int]:
+        """Returns the number of notices, and of distinct PDF paths among them."""
+        if not self.files.has(run_no):
+            metadata = notices.selectExpr(
+                "file_path",
+                f"{file_name_of('file_path')} AS file_name",
+                *CHANGE_ORDER,
+                "bigint(length(file_bytes)) AS size_bytes",
+                "sha2(file_bytes, 256) AS sha256",
+            )
+            n_notices = {"n_notices": "count_if(NOT is_stored)"}
+            self.files.apply(run_no, merge_changes(self.files, metadata, CHANGE_ORDER, n_notices))
+        return tuple(self.files.changes(run_no).selectExpr("coalesce(sum(n_notices), 0)", f"count_if({IS_PDF})").first())
+
+    def transform(self, run_no: int, notices: DataFrame) -> tuple[int, int]:
+        """Returns how many of the ingested PDFs are on the stage, and how many of those are readable."""
+        if not self.texts.has(run_no):
+            self.texts.apply(run_no, self._text_changes(self.files.changes(run_no).where(IS_PDF), notices))
+        return tuple(self.texts.changes(run_no).selectExpr("count(*)", "count_if(readable)").first())
+
+    def publish(self) -> int:
+        """Returns the number of readable documents that the view shows."""
+        self._define_view()
+        return self.texts.read().where("readable").count()
+
+    def _text_changes(self, touched: DataFrame, notices: DataFrame) -> DataFrame:
+        wanted = touched.where("sha256 IS NOT NULL").select("file_path", "sha256", *CHANGE_ORDER)
+        unchanged = None
+        if self.texts.exists:
+            stored = self.texts.lookup(wanted).drop("changed_at")
+            unchanged = wanted.drop("change_id").join(stored, ["file_path", "sha256"])
+            wanted = wanted.join(stored, ["file_path", "sha256"], "left_anti")
+        uploads = notices.join(wanted, ["file_path", "change_id"], "left_semi")
+        present = extract_text(
+            uploads.selectExpr("file_path", "changed_at", "sha2(file_bytes, 256) AS sha256", "file_bytes"), self.reader
+        )
+        if unchanged is not None:
+            present = present.unionByName(unchanged)
+        removed = touched.where("sha256 IS NULL").selectExpr("file_path", "true AS deleted")
+        return present.selectExpr("*", "false AS deleted").unionByName(removed, allowMissingColumns=True)
+
+    def _define_view(self) -> None:
+        query = (
+            f"SELECT file_path, changed_at, readable, n_pages, doc_text, {NAMED_CLAIM} AS claim_ref "
+            f"FROM {self.house.sql_name(self.texts.name)}"
+        )
+        if self.claims:
+            query = (
+                f"SELECT document.*, claim_status, amount, op_carrier FROM ({query}) AS document "
+                f"LEFT JOIN {self.house.sql_name(self.claims)} AS claim ON claim.claim_ref = document.claim_ref"
+            )
+        self.house.create_view(PUBLISHED, query)
+
+
+def text_differences(before: DataFrame, after: DataFrame) -> DataFrame:
+    """What became of each file between two states of the text table, and the length of its text in each."""
+    old = before.selectExpr("file_path", "sha256 AS old_digest", "bigint(length(doc_text)) AS chars_before")
+    new = after.selectExpr("file_path", "sha256 AS new_digest", "bigint(length(doc_text)) AS chars_after")
+    outcome = """
+        CASE WHEN old_digest IS NULL THEN 'inserted'
+             WHEN new_digest IS NULL THEN 'deleted'
+             WHEN old_digest = new_digest THEN 'kept'
+             ELSE 'replaced' END AS outcome"""
+    return old.join(new, "file_path", "full").selectExpr("file_path", outcome, "chars_before", "chars_after")

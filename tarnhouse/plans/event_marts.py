@@ -1,0 +1,90 @@
+"""KPIs and reports over conformed events."""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from tarnhouse.operators.sketches import frequent_items, trailing_distinct_counts
+from tarnhouse.operators.timeline import as_of_join
+from tarnhouse.plans.event_details import one_row_per_leg
+from tarnhouse.plans.flight_marts import route_record
+from tarnhouse.plans.travellers import profile_states
+from tarnhouse.session import materialize
+from tarnhouse.storage.lakehouse import Lakehouse
+
+_KPIS = (
+    "sum(n_events) AS n_events, count(DISTINCT traveller_no) AS n_travellers, "
+    "CAST(sum(value) AS DECIMAL(18, 2)) AS total_value"
+)
+
+
+def _traveller_days(events_table: str) -> str:
+    """SQL that leaves even the busiest account with one row per day and type before anything is joined or expanded."""
+    return (
+        "SELECT date(ts) AS event_date, event_type, traveller_no, count(*) AS n_events, sum(value) AS value "
+        f"FROM {events_table} GROUP BY ALL"
+    )
+
+
+def publish_event_kpis(house: Lakehouse, events: str) -> DataFrame:
+    """Define the view ``modeled.event_kpis``: events, travellers and value by day and type, with all subtotals."""
+    house.create_view(
+        "modeled.event_kpis",
+        f"""
+        SELECT array('day_type', 'day', 'type', 'total')[grouping_id()] AS kpi_level, event_date, event_type, {_KPIS}
+        FROM ({_traveller_days(house.sql_name(events))})
+        GROUP BY CUBE (event_date, event_type)
+        """,
+    )
+    return house.table("modeled.event_kpis")
+
+
+def publish_segment_kpis(house: Lakehouse, events: str, travellers: str) -> DataFrame:
+    """Define the view ``modeled.segment_kpis``: the same figures by day, type and the traveller's present segment."""
+    house.create_view(
+        "modeled.segment_kpis",
+        f"""
+        SELECT event_date, event_type, segment, {_KPIS}
+        FROM ({_traveller_days(house.sql_name(events))}) JOIN {house.sql_name(travellers)} USING (traveller_no)
+        GROUP BY event_date, event_type, segment
+        """,
+    )
+    return house.table("modeled.segment_kpis")
+
+
+def monthly_kpis_as_of(events: DataFrame, revisions: DataFrame) -> DataFrame:
+    """Monthly events and value by the segment that each traveller had when the event happened."""
+    facts = materialize(events.select("traveller_no", "ts", "event_type", "value"))
+    segments = profile_states(revisions).drop("home_airport")
+    return (
+        as_of_join(facts, segments, ["traveller_no"], "ts", "updated_at")
+        .selectExpr("trunc(date(ts), 'MONTH') AS month_start", "coalesce(segment, 'unknown') AS segment", "event_type", "value")
+        .groupBy("month_start", "segment", "event_type")
+        .agg(F.expr("count(*) AS n_events"), F.expr("CAST(sum(value) AS DECIMAL(18, 2)) AS total_value"))
+    )
+
+
+def booked_routes(events_with_legs: DataFrame, flights: DataFrame) -> DataFrame:
+    """The legs and bookings on each booked route, beside how the route's flights have fared."""
+    demand = (
+        one_row_per_leg(events_with_legs.where("event_type = 'booking'").select("event_id", "legs"))
+        .groupBy("origin", "dest")
+        .agg(F.expr("count(*) AS n_legs"), F.expr("count(DISTINCT event_id) AS n_bookings"))
+        .where("origin IS NOT NULL AND dest IS NOT NULL")
+    )
+    return demand.join(route_record(flights), ["origin", "dest"], "left").fillna(0, ["n_flights", "n_cancelled"])
+
+
+def active_travellers(events: DataFrame, spans: Sequence[int] = (1, 7, 28)) -> DataFrame:
+    """For each day, its events and the estimated travellers who were active in spans of days ending with it."""
+    days = events.selectExpr("date(ts) AS event_date", "traveller_no")
+    counts = trailing_distinct_counts(days, "event_date", "traveller_no", spans)
+    return counts.toDF("event_date", "n_events", *(f"active_{span}d" for span in spans))
+
+
+def dominant_accounts(records: DataFrame, min_share: float = 0.004, max_error: float = 0.0005) -> DataFrame:
+    """The travellers who hold so large a share of the feed's records that they would skew a join on them."""
+    return frequent_items(records, "traveller_no", min_share, max_error)

@@ -1,0 +1,187 @@
+"""Exports of the flights table to a CSV lake with one directory per month."""
+
+from __future__ import annotations
+
+from collections.abc import Iterable, Sequence
+from dataclasses import dataclass
+from posixpath import dirname, split
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
+
+from tarnhouse.functions.paths import directory_of, file_name_of
+from tarnhouse.functions.sql_text import identifier, literal, literals
+from tarnhouse.session import session_settings
+from tarnhouse.sources.csv_dialect import CsvDialect
+from tarnhouse.sources.stage import Stage
+from tarnhouse.storage.lakehouse import Lakehouse
+from tarnhouse.storage.tables import AppendTable
+
+# Remarks hold line breaks. Files that allow them are read by one task each, hence the limit on their length.
+EXPORT_DIALECT = CsvDialect(multi_line=True)
+WRITE_OPTIONS = {**EXPORT_DIALECT.write_options, "maxRecordsPerFile": "500000"}
+
+# A slice's directory and the start of its file names, each from its year, quarter and month.
+DIRECTORY_FORMAT = "year=%d/quarter=Q%d/month=%d"
+PREFIX_FORMAT = "%dQ%d_M%d_OTP_"
+
+HAS_SLICE = "coalesce(CASE WHEN year >= 0 AND month BETWEEN 1 AND 12 THEN quarter = (month + 2) DIV 3 END, false)"
+
+
+@dataclass(frozen=True, order=True)
+class Slice:
+    """The flights whose ``year``, ``quarter`` and ``month`` columns have these values."""
+
+    year: int
+    quarter: int
+    month: int
+
+    def __post_init__(self) -> None:
+        if not all(isinstance(part, int) for part in (self.year, self.quarter, self.month)):
+            raise TypeError(f"year, quarter and month must be integers: {self}")
+        if self.year < 0 or not 1 <= self.month <= 12 or self.quarter != (self.month + 2) // 3:
+            raise ValueError(f"there is no month {self.month} in quarter {self.quarter} of year {self.year}")
+
+    @property
+    def directory(self) -> str:
+        return DIRECTORY_FORMAT % (self.year, self.quarter, self.month)
+
+    @property
+    def file_prefix(self) -> str:
+        return PREFIX_FORMAT % (self.year, self.quarter, self.month)
+
+
+def quarter_slices(years: Iterable[int], quarter: int) -> list[Slice]:
+    """The three months of one quarter in each of the years."""
+    return [Slice(year, quarter, month) for year in years for month in range(3 * quarter - 2, 3 * quarter + 1)]
+
+
+BACKFILL = tuple(quarter_slices(range(2018, 2022), 1))
+
+
+def in_slices(slices: Sequence[Slice]) -> str:
+    """SQL for a row belonging to one of the slices. The lists of years and months are there for Parquet to skip by."""
+    years, months = (literals(sorted({getattr(one, part) for one in slices})) for part in ("year", "month"))
+    exact = ", ".join(f"array({one.year}L, {one.quarter}L, {one.month}L)" for one in slices)
+    return f"year IN ({years}) AND month IN ({months}) AND array(year, quarter, month) IN ({exact})"
+
+
+def export_table(rows: DataFrame, lake: Stage) -> None:
+    """Write a whole table as CSV files, replacing what the stage holds."""
+    rows.write.mode("overwrite").options(**WRITE_OPTIONS).csv(lake.folder.uri)
+
+
+def export_slices(flights: DataFrame, lake: Stage, slices: Sequence[Slice]) -> None:
+    """Write each slice's rows to its directory, replacing its earlier files and leaving other slices alone.
+
+    One scan serves all slices and nothing is shuffled, so a large month is written by as many tasks as read it. The
+    old files stay until the new ones are complete. A slice without rows is left with a header-only file.
+    """
+    if not slices:
+        return
+    prefixes = {one.directory: one.file_prefix for one in slices}
+
+    def data_files() -> set[str]:
+        return {path for directory in prefixes for path in lake.folder.glob(f"{directory}/[!_.]*")}
+
+    # Spark leaves partition columns out of the files. To keep them at positions 1 to 3, the body has its own copies,
+    # which differ from the directory names by being upper-case, like the rest of the header.
+    body = [f"{identifier(column)} AS {identifier(column.upper())}" for column in flights.columns]
+    before = data_files()
+    with session_settings(flights.sparkSession, {"spark.sql.caseSensitive": "true"}):
+        rows = flights.where(in_slices(slices)).selectExpr(*body, "year", "concat('Q', quarter) AS quarter", "month")
+        writer = rows.write.mode("overwrite").options(**WRITE_OPTIONS, partitionOverwriteMode="dynamic")
+        if len(prefixes) == 1:
+            writer = writer.option("mapreduce.output.basename", slices[0].file_prefix)
+        writer.partitionBy("year", "quarter", "month").csv(lake.folder.uri)
+
+    written = data_files() - before
+    lake.folder.move(
+        {
+            f"{directory}/{name}": f"{directory}/{prefixes[directory]}{name.removeprefix('part')}"
+            for directory, name in map(split, written)
+            if not name.startswith(prefixes[directory])
+        }
+    )
+    for directory in prefixes.keys() - set(map(dirname, written)):
+        writer = flights.limit(0).selectExpr(*body).write.mode("overwrite").options(**WRITE_OPTIONS)
+        writer.option("mapreduce.output.basename", prefixes[directory]).csv(lake.folder / directory)
+
+
+def read_export(lake: Stage, schema: StructType) -> DataFrame:
+    """Read exported files with their table's schema, adding each row's ``directory`` and ``file_name``."""
+    return lake.read_csv(EXPORT_DIALECT, schema).selectExpr(
+        "*", f"{directory_of('file_path')} AS directory", f"{file_name_of('file_path')} AS file_name"
+    )
+
+
+def directory_totals(lake: Stage, schema: StructType) -> DataFrame:
+    """Control totals for each directory that has rows, measured from its files."""
+    return (
+        read_export(lake, schema)
+        .groupBy("directory")
+        .agg(
+            F.expr("count(*) AS n_rows"),
+            F.expr("count(arr_delay) AS n_delays"),
+            F.expr("sum(arr_delay) AS delay_sum"),
+            F.expr("max(loaded_at) AS last_loaded_at"),
+        )
+    )
+
+
+def slice_manifest(lake: Stage, schema: StructType, slices: Sequence[Slice]) -> DataFrame:
+    """What the lake holds for each of the slices, including those without rows."""
+    return (
+        _slice_table(lake.spark, slices)
+        .join(directory_totals(lake, schema), "directory", "left")
+        .selectExpr(
+            "year",
+            "quarter",
+            "month",
+            "directory",
+            "coalesce(n_rows, 0) AS n_rows",
+            "coalesce(n_delays, 0) AS n_delays",
+            "delay_sum",
+        )
+    )
+
+
+def _slice_table(spark: SparkSession, slices: Sequence[Slice]) -> DataFrame:
+    rows = ", ".join(f"struct({literals((one.year, f'Q{one.quarter}', one.month, one.directory))})" for one in slices)
+    row_type = "STRUCT<year BIGINT, quarter STRING, month BIGINT, directory STRING>"
+    return spark.sql(f"SELECT inline(CAST(array({rows}) AS ARRAY<{row_type}>))")
+
+
+class IncrementalExport:
+    """Keeps a lake equal to a full export by exporting only the slices that have received rows.
+
+    ``raw.export_runs`` has the newest ``loaded_at`` that each run exported. It is written last, so a run that stops
+    early is done again. Rows that fit no slice go to ``raw.export_quarantine``.
+    """
+
+    def __init__(self, house: Lakehouse, lake: Stage):
+        self.lake = lake
+        self.runs = AppendTable(house, "raw.export_runs")
+        self.quarantine = AppendTable(house, "raw.export_quarantine")
+        lake.folder.create()
+
+    def run(self, flights: DataFrame) -> list[Slice]:
+        """Export what is new in the table and return the slices that were written."""
+        new_rows = flights
+        if self.runs.batches:
+            exported_until = self.runs.batch(self.runs.batches[-1]).first().exported_until
+            new_rows = flights.where(f"loaded_at > {literal(exported_until)}")
+        months = (
+            new_rows.groupBy(F.expr(f"if({HAS_SLICE}, struct(year, quarter, month), NULL) AS slice"))
+            .agg(F.expr("max(loaded_at) AS loaded_at"))
+            .collect()
+        )
+        if not months:
+            return []
+        run_no, newest = self.runs.next_batch, literal(max(month.loaded_at for month in months))
+        slices = sorted(Slice(*month.slice) for month in months if month.slice)
+        export_slices(flights, self.lake, slices)
+        self.quarantine.append(run_no, new_rows.where(f"NOT {HAS_SLICE} AND loaded_at <= {newest}"))
+        self.runs.append(run_no, flights.sparkSession.sql(f"SELECT {newest} AS exported_until"))
+        return slices

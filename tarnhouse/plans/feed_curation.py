@@ -1,0 +1,51 @@
+"""The whole curation job: from feed files through the raw and conformed layers to published KPIs."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+
+from tarnhouse.errors import LoadCheckError
+from tarnhouse.operators.compare import stacked
+from tarnhouse.plans.conforming import current_events, rejected, screened, typed_records
+from tarnhouse.plans.event_marts import publish_segment_kpis
+from tarnhouse.plans.landing import land_csv_files, land_json_files
+from tarnhouse.plans.travellers import DIMENSION, build_traveller_dimension
+from tarnhouse.session import in_parallel
+from tarnhouse.sources.stage import Stage
+from tarnhouse.storage.lakehouse import Lakehouse
+
+RECORDS, QUARANTINE, EVENTS = "conformed.feed_records", "conformed.feed_quarantine", "conformed.events"
+
+
+def run_feed_curation(house: Lakehouse, feed_folder: str, revisions: DataFrame) -> DataFrame:
+    """Curate the JSON and CSV files below a folder and return the daily KPIs by segment."""
+    return curate_lines(house, Stage(house.spark, feed_folder).read_lines(), revisions)
+
+
+def curate_lines(house: Lakehouse, lines: DataFrame, revisions: DataFrame) -> DataFrame:
+    """Land, conform, check and publish. Every step replaces its own tables, so a stopped job is simply run again."""
+    raw_json, raw_csv = in_parallel(
+        house.spark, lambda: land_json_files(house, lines), lambda: land_csv_files(house, lines)
+    )
+    records = house.save(RECORDS, screened(typed_records(raw_json, raw_csv)))
+    quarantine, events = in_parallel(
+        house.spark,
+        lambda: house.save(QUARANTINE, rejected(records)),
+        lambda: house.save(EVENTS, current_events(records)),
+    )
+    check_balance(raw_json, raw_csv, quarantine, events)
+    build_traveller_dimension(house, events, revisions)
+    return publish_segment_kpis(house, EVENTS, DIMENSION)
+
+
+def check_balance(raw_json: DataFrame, raw_csv: DataFrame, quarantine: DataFrame, events: DataFrame) -> None:
+    """Fail unless every landed record was kept, rejected or superseded."""
+    figures = {
+        "landed": raw_json.select().union(raw_csv.select()).selectExpr("count(*) AS n"),
+        "kept": events.selectExpr("count(*) AS n"),
+        "rejected": quarantine.selectExpr("count(*) AS n"),
+        "superseded": events.selectExpr("coalesce(sum(n_records - 1), 0) AS n"),
+    }
+    counts = dict(stacked("fate", figures).collect())
+    if counts["landed"] != counts["kept"] + counts["rejected"] + counts["superseded"]:
+        raise LoadCheckError(f"the layers don't balance: {counts}")

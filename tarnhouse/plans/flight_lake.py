@@ -1,0 +1,70 @@
+"""The whole lake job: export, external tables, load checks and the market mart."""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+from dataclasses import asdict
+
+import pyarrow as pa
+from pyspark.sql import DataFrame
+
+from tarnhouse.errors import LoadCheckError
+from tarnhouse.functions.sql_text import literals
+from tarnhouse.operators.compare import stacked
+from tarnhouse.operators.scan_metrics import measure
+from tarnhouse.plans.export import BACKFILL, EXPORT_DIALECT, Slice, export_slices, in_slices
+from tarnhouse.plans.layouts import COARSE, FLAT, month_detail, month_summary, open_lake
+from tarnhouse.plans.market import HUB_MARKET, Market, MarketMart, in_report_order
+from tarnhouse.sources.external import ExternalTables
+from tarnhouse.sources.stage import Stage
+from tarnhouse.storage.lakehouse import Lakehouse
+
+
+def run_flight_lake(
+    house: Lakehouse,
+    flights: DataFrame,
+    lake_folder: str,
+    slices: Sequence[Slice] = BACKFILL,
+    market: Market = HUB_MARKET,
+) -> DataFrame:
+    """Export the slices, open and check the external tables, build the mart, and report live and stored means.
+
+    Every step replaces its own output, so after a stop anywhere the job is simply run again.
+    """
+    lake = Stage(house.spark, lake_folder)
+    export_slices(flights, lake, slices)
+    tables = open_lake(house, lake, dialect=EXPORT_DIALECT)
+    check_export(tables, flights, slices)
+    mart = MarketMart(house, tables.table_name(COARSE), market).build()
+    return in_report_order(mart.compare().drop("agrees"))
+
+
+def check_export(tables: ExternalTables, flights: DataFrame, slices: Sequence[Slice]) -> None:
+    """Fail unless every slice has files and every layout shows as many rows in them as the source has."""
+    directories = sorted({one.directory for one in slices})
+    exported = f"directory IN ({literals(directories)})"
+    parts = {
+        "directories": tables.files(FLAT).where(exported).select("directory").distinct(),
+        "source": flights.where(in_slices(slices)),
+        **{layout.name: tables.table(layout).where(exported) for layout in tables.layouts},
+    }
+    counts = dict(stacked("part", {name: rows.selectExpr("count(*) AS n") for name, rows in parts.items()}).collect())
+    if (n_listed := counts.pop("directories")) != len(directories):
+        raise LoadCheckError(f"only {n_listed} of the {len(directories)} exported directories have files")
+    if len(set(counts.values())) > 1:
+        raise LoadCheckError(f"row counts differ after the export: {counts}")
+
+
+def time_workload(tables: ExternalTables, mart: MarketMart) -> DataFrame:
+    """Run the same queries through each layout, and live against stored, and report what each run read and took.
+
+    The runs follow one another, so that they don't compete for executors, and nothing is cached between them.
+    """
+    runs = {
+        **{("detail", layout.name): month_detail(tables, layout) for layout in tables.layouts},
+        **{("summary", layout.name): month_summary(tables, layout) for layout in tables.layouts},
+        ("market_averages", "view"): mart.live_averages(),
+        ("market_averages", "stored"): mart.stored_averages(),
+    }
+    rows = [{"query_name": name, "source": source, **asdict(measure(query))} for (name, source), query in runs.items()]
+    return tables.house.spark.createDataFrame(pa.Table.from_pylist(rows))

@@ -1,0 +1,151 @@
+"""Dimensions, KPIs and delay reports over flights.
+
+Every window here runs after an aggregation, over the days, years or carriers of one group. A hub with a third of all
+flights is therefore no larger there than any other airport.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from tarnhouse.functions.text import clean_code
+from tarnhouse.operators.graph import fewest_hops
+from tarnhouse.plans.flight_store import ARRIVED, LATE_FROM_MINUTES
+from tarnhouse.storage.lakehouse import Lakehouse
+
+
+def _delay_totals(flights: DataFrame, keys: Sequence[str]) -> DataFrame:
+    arrivals = flights.where(" AND ".join([ARRIVED, *(f"{key} IS NOT NULL" for key in keys)]))
+    return arrivals.groupBy(*keys).agg(F.expr("count(*) AS n_flights"), F.expr("sum(arr_delay) AS delay_sum"))
+
+
+def build_airport_dimension(house: Lakehouse, flights: DataFrame, airports: DataFrame) -> DataFrame:
+    """Store ``modeled.airports``: every airport that flights mention, with its latest city name and its traffic."""
+    ends = (
+        "stack(2, origin, origin_city_name, 1, 0, dest, dest_city_name, 0, 1) AS (code, city_name, departs, arrives)"
+    )
+    mentioned = (
+        flights.selectExpr("fl_date", ends)
+        .groupBy("code", "city_name")
+        .agg(F.expr("max(fl_date) AS last_day"), F.expr("sum(departs) AS departs"), F.expr("sum(arrives) AS arrives"))
+        .where("trim(code) <> ''")
+        .groupBy(F.expr(f"{clean_code('code')} AS airport_code"))
+        .agg(
+            F.expr("max_by(city_name, struct(city_name IS NOT NULL, last_day, city_name)) AS city_name"),
+            F.expr("sum(departs) AS n_departures"),
+            F.expr("sum(arrives) AS n_arrivals"),
+        )
+    )
+    described = mentioned.join(airports.select("airport_code", "airport_name", "hub_size"), "airport_code", "left")
+    columns = ["airport_code", "city_name", "airport_name", "hub_size", "n_departures", "n_arrivals"]
+    return house.save("modeled.airports", described.select(*columns))
+
+
+def publish_carrier_kpis(house: Lakehouse, flights: str, carriers: str) -> DataFrame:
+    """Define the view ``modeled.carrier_monthly_kpis`` over two named tables: on-time performance by month."""
+    house.create_view(
+        "modeled.carrier_monthly_kpis",
+        f"""
+        WITH monthly AS (
+            SELECT year, month, op_carrier,
+                   count(*) AS n_flights,
+                   count_if(cancelled = 1) AS n_cancelled,
+                   count_if(diverted = 1) AS n_diverted,
+                   avg(arr_delay) FILTER (WHERE {ARRIVED}) AS avg_arr_delay,
+                   avg(int(arr_delay < {LATE_FROM_MINUTES})) FILTER (WHERE {ARRIVED}) AS on_time_share
+            FROM {house.sql_name(flights)}
+            GROUP BY year, month, op_carrier
+        )
+        SELECT year, month, op_carrier, carrier_name, n_flights, n_cancelled, n_diverted, avg_arr_delay, on_time_share
+        FROM monthly LEFT JOIN {house.sql_name(carriers)} USING (op_carrier)
+        """,
+    )
+    return house.table("modeled.carrier_monthly_kpis")
+
+
+def calendar_rollup(flights: DataFrame) -> DataFrame:
+    """Row count and mean delay of every month, quarter and year, and in total, told apart by ``period_level``."""
+    period = ["year", "quarter", "month"]
+    level = "CASE grouping_id() WHEN 0 THEN 'month' WHEN 1 THEN 'quarter' WHEN 3 THEN 'year' ELSE 'total' END"
+    return (
+        flights.groupBy(*period)
+        .agg(F.expr("count(*) AS n_rows"), F.expr("count(arr_delay) AS n_delays"), F.expr("sum(arr_delay) AS total"))
+        .rollup(*period)
+        .agg(
+            F.expr(f"{level} AS period_level"),
+            F.expr("sum(n_rows) AS n_rows"),
+            F.expr("try_divide(sum(total), sum(n_delays)) AS avg_delay"),
+        )
+        .select("period_level", *period, "n_rows", "avg_delay")
+    )
+
+
+def rank_carriers(flights: DataFrame) -> DataFrame:
+    """Rank the carriers on each route and quarter by mean arrival delay, next to the mean over all its flights."""
+    market = ["year", "quarter", "origin", "dest"]
+    in_market = f"PARTITION BY {', '.join(market)}"
+    return _delay_totals(flights, [*market, "op_carrier"]).selectExpr(
+        "* EXCEPT (delay_sum)",
+        "delay_sum / n_flights AS avg_arr_delay",
+        f"sum(delay_sum) OVER ({in_market}) / sum(n_flights) OVER ({in_market}) AS market_avg_delay",
+        f"bigint(rank() OVER ({in_market} ORDER BY delay_sum / n_flights)) AS delay_rank",
+    )
+
+
+def year_over_year(flights: DataFrame) -> DataFrame:
+    """Each route's mean arrival delay in a quarter, against the same quarter exactly one year earlier."""
+    year_before = "OVER (PARTITION BY origin, dest, quarter ORDER BY year RANGE BETWEEN 1 PRECEDING AND 1 PRECEDING)"
+    trend = "CASE sign(avg_arr_delay - prior_avg_delay) WHEN -1 THEN 'better' WHEN 1 THEN 'worse' WHEN 0 THEN 'same' END"
+    return (
+        _delay_totals(flights, ["origin", "dest", "year", "quarter"])
+        .selectExpr(
+            "* EXCEPT (delay_sum)",
+            "delay_sum / n_flights AS avg_arr_delay",
+            f"coalesce(max(n_flights) {year_before}, 0) AS prior_flights",
+            f"max(delay_sum / n_flights) {year_before} AS prior_avg_delay",
+        )
+        .selectExpr("*", f"{trend} AS trend")
+    )
+
+
+def rolling_delay(flights: DataFrame, days: int = 7) -> DataFrame:
+    """Each origin's daily mean arrival delay, next to the mean over all its flights of the last calendar days."""
+    span = f"OVER (PARTITION BY origin ORDER BY unix_date(fl_date) RANGE {days - 1} PRECEDING)"
+    return _delay_totals(flights, ["origin", "fl_date"]).selectExpr(
+        "* EXCEPT (delay_sum)",
+        "delay_sum / n_flights AS avg_delay",
+        f"sum(n_flights) {span} AS n_flights_{days}d",
+        f"sum(delay_sum) {span} / sum(n_flights) {span} AS avg_delay_{days}d",
+    )
+
+
+def delay_percentiles(flights: DataFrame, percents: Sequence[int] = (50, 90, 99), accuracy: int = 2000) -> DataFrame:
+    """Estimated percentiles of arrival delay on each route, each off in rank by at most ``1 / accuracy``."""
+    shares = ", ".join(f"{percent / 100}D" for percent in percents)
+    return (
+        flights.where(f"{ARRIVED} AND origin IS NOT NULL AND dest IS NOT NULL")
+        .groupBy("origin", "dest")
+        .agg(F.expr("count(*) AS n_flights"), F.expr(f"percentile_approx(arr_delay, array({shares}), {accuracy}) AS at"))
+        .selectExpr("* EXCEPT (at)", *(f"at[{place}] AS p{percent}" for place, percent in enumerate(percents)))
+    )
+
+
+def route_record(flights: DataFrame) -> DataFrame:
+    """For each route, with its codes cleaned: flights, cancellations and the mean delay of those that flew."""
+    return flights.groupBy(*(F.expr(f"{clean_code(end)} AS {end}") for end in ("origin", "dest"))).agg(
+        F.expr("count(*) AS n_flights"),
+        F.expr("count_if(cancelled = 1) AS n_cancelled"),
+        F.expr(f"avg(arr_delay) FILTER (WHERE {ARRIVED}) AS avg_arr_delay"),
+    )
+
+
+def hops_from_hub(flights: DataFrame, hub: str) -> DataFrame:
+    """For each year and airport, the fewest flown legs that lead there from the hub, and the stop before it."""
+    routes = flights.where("cancelled = 0 AND year IS NOT NULL AND trim(origin) <> '' AND trim(dest) <> ''").selectExpr(
+        "year", f"{clean_code('origin')} AS source", f"{clean_code('dest')} AS target"
+    )
+    hops = fewest_hops(routes, "year", hub)
+    return hops.selectExpr("year", "node AS airport_code", "n_hops", "previous AS previous_airport")

@@ -1,0 +1,89 @@
+"""Stored flight tables that follow late and corrected reports without being rebuilt."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+
+from tarnhouse.functions.sql_text import literal
+from tarnhouse.operators.newest import merge_changes, with_last_outcome
+from tarnhouse.operators.totals import added_totals
+from tarnhouse.storage.lakehouse import Lakehouse
+from tarnhouse.storage.tables import AppendTable, KeyedTable, VersionedTable
+
+FLIGHT_KEY = ("fl_date", "op_carrier", "op_carrier_fl_num", "origin")
+HAS_FLIGHT_KEY = "fl_date IS NOT NULL AND op_carrier_fl_num IS NOT NULL AND trim(op_carrier) <> '' AND trim(origin) <> ''"
+REPORT_ORDER = ("loaded_at", "arr_delay", "cancelled")
+
+ARRIVED = "cancelled = 0 AND arr_delay IS NOT NULL"
+LATE_FROM_MINUTES = 15
+
+
+def with_flight_key(rows: DataFrame, *columns: str) -> DataFrame:
+    """The columns that identify a flight, with its codes trimmed and upper-cased, followed by the given ones."""
+    carrier, origin = (f"upper(trim({code})) AS {code}" for code in ("op_carrier", "origin"))
+    return rows.selectExpr("fl_date", carrier, "op_carrier_fl_num", origin, *columns)
+
+
+class FlightStatus:
+    """``conformed.flight_status``: one row per flight, from the last report about it.
+
+    Reports without a full key go to ``conformed.flight_status_quarantine``, under the number of their delivery.
+    """
+
+    def __init__(self, house: Lakehouse):
+        self.table = KeyedTable(house, "conformed.flight_status", FLIGHT_KEY)
+        self.quarantine = AppendTable(house, "conformed.flight_status_quarantine")
+
+    def merge(self, reports: DataFrame) -> None:
+        """Merge a delivery. Repeating one, or merging them out of order, gives the same flight values."""
+        batch_no = self.table.next_batch
+        self.quarantine.append(batch_no, reports.where(f"({HAS_FLIGHT_KEY}) IS NOT TRUE"))
+        keyed = with_flight_key(reports.where(HAS_FLIGHT_KEY), "arr_delay", "cancelled", "loaded_at")
+        self.table.apply(batch_no, merge_changes(self.table, keyed, REPORT_ORDER))
+
+    def read(self) -> DataFrame:
+        return with_last_outcome(self.table)
+
+
+class RouteAverages:
+    """``modeled.route_averages``: the mean arrival delay by route and carrier, refreshed from new reports alone.
+
+    It stores sums and counts, since means can't be added up. Each row also has its newest ``loaded_at``, so the
+    record of what has been counted changes in the same write as the counts.
+    """
+
+    _KEYS = ("origin", "dest", "op_carrier")
+    _TOTALS = {
+        "n_flights": "sum",
+        "delay_sum": "sum",
+        "loaded_at": "max",
+        "first_version": "min",
+        "last_version": "max",
+    }
+
+    def __init__(self, house: Lakehouse):
+        self.table = VersionedTable(house, "modeled.route_averages")
+
+    def refresh(self, flights: DataFrame) -> None:
+        """Add the reports that were loaded after the last one counted."""
+        arrivals, version = flights.where(ARRIVED), self.table.version + 1
+        if self.table.exists and (counted_until := self.table.read().selectExpr("max(loaded_at)").first()[0]):
+            arrivals = arrivals.where(f"loaded_at > {literal(counted_until)}")
+        increments = arrivals.selectExpr(
+            *self._KEYS,
+            "1L AS n_flights",
+            "arr_delay AS delay_sum",
+            "loaded_at",
+            f"{version}L AS first_version",
+            f"{version}L AS last_version",
+        )
+        totals = added_totals(self.table, increments, self._KEYS, self._TOTALS)
+        self.table.replace(totals.selectExpr("*", "delay_sum / n_flights AS avg_arr_delay"), version)
+
+    def read(self) -> DataFrame:
+        """The stored means, with what the last refresh did to each."""
+        outcome = (
+            f"CASE {self.table.version} WHEN first_version THEN 'inserted' WHEN last_version THEN 'updated' "
+            "ELSE 'kept' END AS outcome"
+        )
+        return self.table.read().selectExpr(*self._KEYS, "n_flights", "avg_arr_delay", outcome)

@@ -1,0 +1,134 @@
+"""Reports on what the lake's forgiving readers would otherwise hide. Each takes a table of the lake's lines."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from tarnhouse.functions.paths import directory_of, path_key, path_number, strict_path_number
+from tarnhouse.functions.sql_text import literal
+from tarnhouse.plans.export import DIRECTORY_FORMAT, PREFIX_FORMAT
+from tarnhouse.plans.layouts import FINE, FLAT, LAKE_DIALECT
+from tarnhouse.session import materialize
+from tarnhouse.sources.csv_dialect import IS_RECORD, CsvDialect
+from tarnhouse.sources.external import Layout
+
+
+def audit_files(lines: DataFrame, layout: Layout = FLAT, dialect: CsvDialect = LAKE_DIALECT) -> DataFrame:
+    """Per file: blank lines, repeated headers, and records that are narrower or wider than they should be."""
+    headers = lines.where("line_no = 1 AND trim(line_text) <> ''").selectExpr(
+        "file_path", "line_text AS header", f"bigint({dialect.width_of('line_text')}) AS header_width"
+    )
+    return (
+        lines.join(headers, "file_path", "left")
+        .selectExpr("*", f"CASE WHEN {IS_RECORD} THEN {dialect.width_of('line_text')} END AS width")
+        .groupBy("file_path")
+        .agg(
+            F.expr("max(header_width) AS header_width"),
+            F.expr("count(width) AS n_records"),
+            F.expr("count_if(line_no > 1 AND width IS NULL) AS n_blank"),
+            F.expr("count_if(width < header_width) AS n_short"),
+            F.expr("count_if(width > header_width) AS n_long"),
+            F.expr(f"count_if(width < {layout.width}) AS n_incomplete"),
+            F.expr("count_if(line_no <> 1 AND line_text = header) AS n_repeated_headers"),
+        )
+    )
+
+
+def audit_casts(lines: DataFrame, layout: Layout = FLAT, dialect: CsvDialect = LAKE_DIALECT) -> DataFrame:
+    """The raw values that a lenient cast rewrites or turns into null. Each distinct value is cast only once."""
+    fields = [field for field in layout.fields if field.cast]
+    pairs = ", ".join(f"{literal(field.name)}, c{field.position}" for field in fields)
+    casts = " ".join(f"WHEN {literal(field.name)} THEN string({field.cast('raw_text')})" for field in fields)
+    return (
+        dialect.split_records(lines, layout.width)
+        .selectExpr(f"stack({len(fields)}, {pairs}) AS (column_name, raw_text)")
+        .groupBy("column_name", "raw_text")
+        .agg(F.expr("count(*) AS n_rows"))
+        .selectExpr("column_name", "raw_text", f"explode(array(CASE column_name {casts} END)) AS typed_text", "n_rows")
+        .where(f"{dialect.without_null_tokens('raw_text')} IS NOT NULL AND NOT typed_text <=> raw_text")
+    )
+
+
+def check_paths(files: DataFrame, strict: bool = False) -> DataFrame:
+    """Judge the year, quarter and month in each ``file_path``, and say where an export would have put the file.
+
+    With ``strict``, a year or month that isn't a number fails the query instead of being reported.
+    """
+    texts = [f"{path_key('file_path', key)} AS {key}_text" for key in ("year", "quarter", "month")]
+    numbers = [
+        f"{strict_path_number('file_path', key) if strict else path_number(f'{key}_text')} AS {key}"
+        for key in ("year", "month")
+    ]
+    status = """
+        CASE WHEN year IS NULL THEN 'bad_year'
+             WHEN month IS NULL THEN 'bad_month'
+             WHEN month NOT BETWEEN 1 AND 12 THEN 'no_such_month'
+             WHEN quarter_text NOT IN ('Q1', 'Q2', 'Q3', 'Q4') THEN 'bad_quarter'
+             WHEN quarter_text <> concat('Q', (month + 2) DIV 3) THEN 'wrong_quarter'
+             WHEN startswith(year_text, '0') OR startswith(month_text, '0') THEN 'padded'
+             ELSE 'ok' END AS status"""
+
+    def proper(name_format: str) -> str:
+        name = f"format_string({literal(name_format)}, year, (month + 2) DIV 3, month)"
+        return f"CASE WHEN year IS NOT NULL AND month BETWEEN 1 AND 12 THEN {name} END"
+
+    return (
+        files.select("file_path")
+        .distinct()
+        .selectExpr("*", *texts)
+        .selectExpr("*", *numbers)
+        .selectExpr(
+            "* EXCEPT (year, month)",
+            status,
+            f"{proper(DIRECTORY_FORMAT)} AS proper_directory",
+            f"{proper(PREFIX_FORMAT)} AS proper_prefix",
+        )
+    )
+
+
+def misfiled_rows(lines: DataFrame) -> DataFrame:
+    """Records whose own year, quarter or month contradicts their directory, which makes the layouts disagree."""
+    body = ["body_year", "body_quarter", "body_month"]
+    calendar = Layout("calendar", FLAT.columns[:3])
+    return (
+        calendar.read_lines(lines, LAKE_DIALECT)
+        .groupBy("file_path", *calendar.column_names)
+        .agg(F.expr("count(*) AS n_rows"))
+        .toDF("file_path", *body, "n_rows")
+        .selectExpr("*", *(f"{key.read('file_path')} AS {key.source}" for key in FINE.path_keys))
+        .where(FINE.accepts_file)
+        .where(
+            "body_year <> path_year OR body_month <> path_month "
+            "OR concat('Q', body_quarter) <> coalesce(path_quarter, '')"
+        )
+        .groupBy(F.expr(f"{directory_of('file_path')} AS directory"), *body)
+        .agg(F.expr("sum(n_rows) AS n_rows"), F.expr("count(*) AS n_files"))
+    )
+
+
+def overlapping_files(lines: DataFrame) -> DataFrame:
+    """For each pair of files, the records of one that are copies of originals in the other, or in itself.
+
+    The original among identical lines is the one written first. Every copy is compared with it alone, never with the
+    other copies, and a line travels through the shuffles as its SHA-256 digest.
+    """
+    copies = materialize(
+        lines.where(IS_RECORD)
+        .groupBy("file_path", F.expr("unhex(sha2(line_text, 256)) AS digest"))
+        .agg(F.expr("count(*) AS n_copies"), F.expr("min(modified_at) AS modified_at"))
+    )
+    originals = materialize(
+        copies.groupBy("digest")
+        .agg(F.expr("min(struct(modified_at, file_path)).file_path AS original_path"), F.expr("sum(n_copies) AS n_all"))
+        .where("n_all > 1")
+    )
+    sizes = copies.groupBy("file_path").agg(F.expr("sum(n_copies) AS n_records"))
+    return (
+        copies.join(originals, "digest")
+        .groupBy("file_path", "original_path")
+        .agg(F.expr("sum(n_copies - int(file_path = original_path)) AS n_surplus"))
+        .where("n_surplus > 0")
+        .join(sizes, "file_path")
+        .selectExpr("file_path", "original_path", "n_surplus", "n_surplus / n_records AS share_of_file")
+    )

@@ -1,0 +1,71 @@
+"""Making the CSV lake cheaper to query: value ranges per file, and a columnar copy without duplicates."""
+
+from __future__ import annotations
+
+from datetime import date
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from tarnhouse.functions.sql_text import literal
+from tarnhouse.plans.layouts import FLAT, LAKE_DIALECT
+from tarnhouse.session import in_parallel, materialize
+from tarnhouse.storage.lakehouse import Lakehouse
+
+STATISTICS = "conformed.flight_file_statistics"
+COLUMNAR = "conformed.flights_columnar"
+UNDATED = "conformed.flights_undated"
+
+
+def store_file_statistics(house: Lakehouse, records: DataFrame) -> DataFrame:
+    """Store the row count and the ranges of date and delay of each file, from any layout's rows."""
+    statistics = records.groupBy("file_path").agg(
+        F.expr("count(*) AS n_rows"),
+        F.expr("count(*) - count(arr_delay) AS n_null_delays"),
+        F.expr("min(fl_date) AS min_date"),
+        F.expr("max(fl_date) AS max_date"),
+        F.expr("min(arr_delay) AS min_delay"),
+        F.expr("max(arr_delay) AS max_delay"),
+    )
+    return house.save(STATISTICS, statistics)
+
+
+def files_to_read(statistics: DataFrame, first_day: date, last_day: date) -> DataFrame:
+    """Mark the files that can hold a flight of those days. Unlike paths, ranges also find misfiled records."""
+    overlaps = f"min_date <= {literal(last_day)} AND max_date >= {literal(first_day)}"
+    return statistics.selectExpr("*", f"coalesce({overlaps}, false) AS must_read")
+
+
+def compact_lake(house: Lakehouse, lines: DataFrame) -> DataFrame:
+    """Store each distinct record once, typed, under the month of its own date, and return totals per month.
+
+    Records without a date are kept with their text in a quarantine, reported with a null year and month. Only the
+    typed columns and a digest are shuffled, not the much wider lines.
+    """
+    distinct = materialize(
+        FLAT.read_lines(lines, LAKE_DIALECT)
+        .selectExpr(
+            *FLAT.column_names,
+            "unhex(sha2(line_text, 256)) AS digest",
+            "if(fl_date IS NULL, line_text, NULL) AS raw_text",
+        )
+        .distinct()
+        .drop("digest")
+    )
+    months = ["flight_year", "flight_month"]
+    filed = distinct.selectExpr("*", "bigint(year(fl_date)) AS flight_year", "bigint(month(fl_date)) AS flight_month")
+    dated = filed.where("fl_date IS NOT NULL").drop("raw_text").hint("rebalance", *months)
+    stored, undated = in_parallel(
+        house.spark,
+        lambda: house.save(COLUMNAR, dated, partition_by=months),
+        lambda: house.save(UNDATED, distinct.where("fl_date IS NULL")),
+    )
+    return (
+        stored.unionByName(undated, allowMissingColumns=True)
+        .groupBy(*months)
+        .agg(
+            F.expr("count(*) AS n_rows"),
+            F.expr("count_if(cancelled = 1) AS n_cancelled"),
+            F.expr("sum(arr_delay) AS delay_sum"),
+        )
+    )

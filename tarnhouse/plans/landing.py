@@ -1,0 +1,99 @@
+"""The raw layer of the event feed: every record as it came, with the file and line that it came from."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from tarnhouse.session import in_parallel, materialize, tallied
+from tarnhouse.sources.csv_dialect import CsvDialect
+from tarnhouse.sources.json_lines import parse_json_lines
+from tarnhouse.storage.lakehouse import Lakehouse
+from tarnhouse.storage.tables import AppendTable
+
+FEED_DIALECT = CsvDialect()
+# The fields of a CSV record by position, which are also the top-level keys of a JSON record.
+FEED_FIELDS = ("event_id", "version", "ts", "traveller_no", "event_type", "value", "note")
+SOURCE_COLUMNS = ("file_path", "line_no", "modified_at")
+
+_IS_CSV = "endswith(file_path, '.csv')"
+
+
+def json_records(lines: DataFrame) -> DataFrame:
+    """The lines of the feed's JSON files that aren't blank, as ``raw_text``."""
+    records = lines.where(f"NOT {_IS_CSV} AND trim(line_text) <> ''")
+    return records.selectExpr(*SOURCE_COLUMNS, "line_text AS raw_text")
+
+
+def checked_json_records(lines: DataFrame) -> DataFrame:
+    """The JSON records, marked ``malformed`` unless they are exactly one object."""
+    parsed = parse_json_lines(json_records(lines), "raw_text")
+    return parsed.selectExpr("* EXCEPT (parsed)", "parsed IS NULL AS malformed")
+
+
+def csv_records(lines: DataFrame) -> DataFrame:
+    """The records of the feed's CSV files, with their fields as untouched text and the whole line as ``raw_text``."""
+    fields = (
+        f"{FEED_DIALECT.without_null_tokens(f'c{position}')} AS {name}" for position, name in enumerate(FEED_FIELDS, 1)
+    )
+    records = FEED_DIALECT.split_records(lines.where(_IS_CSV), len(FEED_FIELDS))
+    return records.selectExpr(*SOURCE_COLUMNS, *fields, "line_text AS raw_text")
+
+
+def land_json_files(house: Lakehouse, lines: DataFrame) -> DataFrame:
+    """Replace ``raw.feed_json`` with the JSON records among the lines."""
+    return house.save("raw.feed_json", checked_json_records(lines))
+
+
+def land_csv_files(house: Lakehouse, lines: DataFrame) -> DataFrame:
+    """Replace ``raw.feed_csv`` with the CSV records among the lines."""
+    return house.save("raw.feed_csv", csv_records(lines))
+
+
+class IncrementalLanding:
+    """Loads each feed file once, however often it is offered, into ``raw.feed_json_loads`` or ``raw.feed_csv_loads``.
+
+    ``raw.feed_load_history`` says which run loaded which file. It is written last: a run that stops before that gets
+    the same number again and replaces whatever it had appended.
+    """
+
+    def __init__(self, house: Lakehouse):
+        self.house = house
+        self.json = AppendTable(house, "raw.feed_json_loads")
+        self.csv = AppendTable(house, "raw.feed_csv_loads")
+        self._history = AppendTable(house, "raw.feed_load_history")
+
+    def history(self) -> DataFrame:
+        return self._history.read().selectExpr("file_path", "batch_no AS run_no", "* EXCEPT (file_path, batch_no)")
+
+    def run(self, lines: DataFrame) -> int:
+        """Load the files that no earlier run loaded, and return their number."""
+        run_no = self._history.next_batch
+        files = lines.select("file_path").distinct()
+        if self._history.batches:
+            files = files.join(self._history.read(), "file_path", "left_anti")
+        files, tally = tallied(files, n_files="true")
+        files = materialize(files)
+        if self._history.batches and not tally.get["n_files"]:
+            self._history.append(run_no, self._history.batch(run_no).limit(0))
+            return 0
+
+        new_lines = lines.join(files, "file_path", "left_semi") if self._history.batches else lines
+        in_parallel(
+            self.house.spark,
+            lambda: self.json.append(run_no, checked_json_records(new_lines)),
+            lambda: self.csv.append(run_no, csv_records(new_lines)),
+        )
+        self._history.append(run_no, self._summary(run_no, files))
+        return tally.get["n_files"]
+
+    def _summary(self, run_no: int, files: DataFrame) -> DataFrame:
+        loaded = files
+        for table in (self.json, self.csv):
+            loaded = loaded.unionByName(table.batch(run_no), allowMissingColumns=True)
+        return loaded.groupBy("file_path").agg(
+            F.expr(f"if({_IS_CSV}, 'csv', 'json') AS file_format"),
+            F.expr("count(line_no) AS rows_loaded"),
+            F.expr("count_if(malformed) AS rows_malformed"),
+            F.expr("min(line_no) FILTER (WHERE malformed) AS first_bad_line"),
+        )

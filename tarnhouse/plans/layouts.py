@@ -1,0 +1,123 @@
+"""The flight lake's three external tables, and the workload that compares them."""
+
+from __future__ import annotations
+
+from collections.abc import Mapping
+from dataclasses import dataclass
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from tarnhouse.functions.casts import lenient_date, lenient_int
+from tarnhouse.functions.sql_text import literal
+from tarnhouse.operators.compare import side_by_side, stacked
+from tarnhouse.sources.csv_dialect import CsvDialect
+from tarnhouse.sources.external import ExternalTables, Field, Layout, PathKey
+from tarnhouse.sources.stage import Stage
+from tarnhouse.storage.lakehouse import Lakehouse
+
+LAKE_DIALECT = CsvDialect()
+
+# The fields of a flight record that the tables expose, with their positions in the file.
+FLAT = Layout(
+    "flat",
+    (
+        Field("year", 1, lenient_int),
+        Field("quarter", 2, lenient_int),
+        Field("month", 3, lenient_int),
+        Field("day_of_month", 4, lenient_int),
+        Field("day_of_week", 5, lenient_int),
+        Field("fl_date", 6, lenient_date),
+        Field("op_carrier", 9),
+        Field("origin", 15),
+        Field("dest", 24),
+        Field("arr_delay", 43, lenient_int),
+        Field("cancelled", 48, lenient_int),
+    ),
+)
+COARSE = FLAT.partitioned("coarse", PathKey("year", numeric=True), PathKey("quarter"))
+FINE = COARSE.partitioned("fine", PathKey("month", numeric=True))
+LAYOUTS = (FLAT, COARSE, FINE)
+
+
+def open_lake(
+    house: Lakehouse, stage: Stage, layouts: tuple[Layout, ...] = LAYOUTS, dialect: CsvDialect = LAKE_DIALECT
+) -> ExternalTables:
+    """Define ``conformed.flights_flat``, ``conformed.flights_coarse`` and ``conformed.flights_fine`` over a stage."""
+    return ExternalTables(house, "flights", stage, dialect, layouts).define()
+
+
+@dataclass(frozen=True)
+class MonthFilter:
+    """The flights of one month, optionally without the cancelled ones."""
+
+    year: int
+    month: int
+    flown_only: bool = False
+
+    def on_path(self, layout: Layout) -> str:
+        """The part of the filter that a layout can decide from a file's path."""
+        wanted = {"year": self.year, "quarter": f"Q{(self.month + 2) // 3}", "month": self.month}
+        return " AND ".join(f"{key.name} = {literal(wanted[key.name])}" for key in layout.path_keys) or "true"
+
+    def on_rows(self, layout: Layout) -> str:
+        """The whole filter. It names the quarter only where that prunes directories."""
+        flown = " AND cancelled = 0" if self.flown_only else ""
+        return f"{self.on_path(layout)} AND year = {self.year} AND month = {self.month}{flown}"
+
+
+DETAIL = MonthFilter(2019, 2, flown_only=True)
+SUMMARY = MonthFilter(2019, 1)
+
+
+def month_detail(tables: ExternalTables, layout: Layout, month: MonthFilter = DETAIL) -> DataFrame:
+    """A month's flights. ``quarter`` is text: the record's number on the flat layout, the path's ``Q1`` on others."""
+    rows = tables.table(layout).where(month.on_rows(layout))
+    return rows.selectExpr("year", "string(quarter) AS quarter", "month", "origin", "dest", "op_carrier", "arr_delay")
+
+
+def month_summary(tables: ExternalTables, layout: Layout, month: MonthFilter = SUMMARY) -> DataFrame:
+    """The number of a month's flights, whether or not their delay is known, and the mean of the known delays."""
+    rows = tables.table(layout).where(month.on_rows(layout))
+    return rows.selectExpr("count(*) AS n_rows", "avg(arr_delay) AS avg_delay")
+
+
+def monthly_totals(tables: ExternalTables) -> DataFrame:
+    """Rows and summed delay by ``layout``, and by year and month as that layout reads them."""
+    rows = {layout.name: tables.table(layout).select("year", "month", "arr_delay") for layout in tables.layouts}
+    return (
+        stacked("layout", rows)
+        .groupBy("layout", "year", "month")
+        .agg(F.expr("count(*) AS n_rows"), F.expr("sum(arr_delay) AS delay_sum"))
+    )
+
+
+def load_check(tables: ExternalTables) -> DataFrame:
+    """For each layout, the files that it accepts and refuses and the rows that it shows."""
+    files, rows = {}, {}
+    for layout in tables.layouts:
+        listed = tables.files(layout).select("file_path", "accepted").distinct()
+        files[layout.name] = listed.selectExpr("count_if(accepted) AS n_files", "count_if(NOT accepted) AS n_refused")
+        rows[layout.name] = tables.table(layout).selectExpr("count(*) AS n_rows")
+    return side_by_side(["layout"], stacked("layout", files), stacked("layout", rows))
+
+
+def pruning_report(tables: ExternalTables, filters: Mapping[str, MonthFilter]) -> DataFrame:
+    """For each named filter and layout: the directories, files and rows that must be read, and the rows that match."""
+
+    def files(month: MonthFilter, layout: Layout) -> DataFrame:
+        needed = tables.files(layout).where(f"accepted AND {month.on_path(layout)}")
+        return needed.selectExpr("count(DISTINCT directory) AS n_directories", "count(DISTINCT file_path) AS n_files")
+
+    def rows(month: MonthFilter, layout: Layout) -> DataFrame:
+        candidates = tables.table(layout).where(month.on_path(layout))
+        return candidates.selectExpr("count(*) AS candidate_rows", f"count_if({month.on_rows(layout)}) AS result_rows")
+
+    def tabulated(count) -> DataFrame:
+        by_filter = {
+            name: stacked("layout", {layout.name: count(month, layout) for layout in tables.layouts})
+            for name, month in filters.items()
+        }
+        return stacked("query_name", by_filter)
+
+    return side_by_side(["query_name", "layout"], tabulated(files), tabulated(rows))

@@ -1,0 +1,71 @@
+"""Structure and search in the extracted text of claim letters. All of it runs as Spark expressions."""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame
+
+from tarnhouse.functions.casts import lenient_date, lenient_int, money
+from tarnhouse.functions.sql_text import evaluated_once, literal, literals
+from tarnhouse.functions.text import clean_label, has_label, labelled_value, lines_of, words_of
+from tarnhouse.storage.lakehouse import Lakehouse
+
+# The label of the line that each column is read from.
+_LABELS = {"stated_claim": "Claim", "passenger": "Passenger", "flight": "Flight", "flight_date": "Date", "total": "Total"}
+
+
+def build_letter_fields(house: Lakehouse, texts: DataFrame) -> DataFrame:
+    """Store ``conformed.letter_fields``. Only the first line with a label counts, even if its value is unusable."""
+    values = (f"{labelled_value('doc_text', label)} AS {column}" for column, label in _LABELS.items())
+    fields = (
+        texts.where("readable")
+        .selectExpr("file_path", *values)
+        .selectExpr(
+            "* EXCEPT (flight_date, total)",
+            f"{lenient_date('flight_date')} AS flight_date",
+            f"{money('total')} AS total",
+        )
+    )
+    return house.save("conformed.letter_fields", fields)
+
+
+def build_expense_lines(house: Lakehouse, texts: DataFrame) -> DataFrame:
+    """Store ``conformed.letter_expenses``, from lines like ``Expense: description | quantity | unit price``."""
+    numbered = f"transform({lines_of('doc_text')}, (line, place) -> struct(line, place))"
+    expenses = f"filter({numbered}, entry -> {has_label('entry.line', 'Expense')})"
+    lines = (
+        texts.where(has_label("doc_text", "Expense"))
+        .selectExpr("file_path", "page_starts", f"posexplode({expenses}) AS (n_before, expense)")
+        .selectExpr("*", f"split({labelled_value('expense.line', 'Expense')}, '[|]') AS pieces")
+        .selectExpr(
+            "file_path",
+            "n_before + 1L AS expense_no",
+            "bigint(size(filter(page_starts, start -> start <= expense.place))) AS page_no",
+            f"{clean_label('get(pieces, 0)')} AS description",
+            f"{lenient_int('get(pieces, 1)')} AS quantity",
+            f"{money('trim(get(pieces, 2))')} AS unit_price",
+        )
+    )
+    return house.save("conformed.letter_expenses", lines)
+
+
+def search_words(texts: DataFrame, words: Sequence[str]) -> DataFrame:
+    """The texts that hold all the words in any case, with ``n_hits`` and the first line that holds one of them."""
+    wanted = sorted({word.lower() for word in words})
+    if not wanted or not all(word.isalpha() for word in words):
+        raise ValueError(f"search words consist of letters: {words!r}")
+    hits = f"filter({words_of('line')}, word -> word IN ({literals(wanted)}))"
+    # Only the texts that pass this cheap test are split into words.
+    candidates = texts.where(" AND ".join(f"contains(lower(doc_text), {literal(word)})" for word in wanted))
+    return (
+        candidates.selectExpr("*", f"{lines_of('doc_text')} AS lines")
+        .selectExpr("*", f"{evaluated_once(f'transform(lines, line -> {hits})')} AS hits")
+        .where(f"size(array_distinct(flatten(hits))) = {len(wanted)}")
+        .selectExpr(
+            "* EXCEPT (hits)",
+            "bigint(size(flatten(hits))) AS n_hits",
+            "array_position(transform(hits, found -> size(found) > 0), true) AS first_line_no",
+        )
+        .selectExpr("* EXCEPT (lines)", "get(lines, int(first_line_no) - 1) AS first_line")
+    )

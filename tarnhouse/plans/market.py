@@ -1,0 +1,105 @@
+"""The market mart: arrival delays from a hub to its main destinations, live and stored."""
+
+from __future__ import annotations
+
+from dataclasses import dataclass
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from tarnhouse.functions.sql_text import identifiers, literal, literals
+from tarnhouse.operators.compare import side_by_side
+from tarnhouse.storage.lakehouse import Lakehouse
+
+MARKET_COLUMNS = ("year", "quarter", "op_carrier", "dest", "origin", "arr_delay")
+MARKET_KEYS = ("dest", "op_carrier")
+
+
+@dataclass(frozen=True)
+class Market:
+    """The flights of one quarter that left a hub for given airports and have a known delay. Codes match exactly."""
+
+    origin: str
+    destinations: tuple[str, ...]
+    year: int
+    quarter: str
+
+    @property
+    def condition(self) -> str:
+        return (
+            f"year = {self.year} AND quarter = {literal(self.quarter)} AND origin = {literal(self.origin)} "
+            f"AND dest IN ({literals(self.destinations)}) AND cancelled = 0 AND arr_delay IS NOT NULL"
+        )
+
+
+# The hub, its ten main destinations, and the quarter that the mart covers.
+HUB_MARKET = Market("SEA", ("SFO", "LAX", "ORD", "JFK", "SLC", "HNL", "DEN", "BOS", "IAH", "ATL"), 2019, "Q1")
+
+
+def in_report_order(rows: DataFrame) -> DataFrame:
+    return rows.orderBy(*map(F.asc_nulls_last, MARKET_KEYS))
+
+
+class MarketMart:
+    """Three objects over an external table that is partitioned by year and quarter.
+
+    * ``modeled.market`` is a view that follows the lake.
+    * ``modeled.market_snapshot`` is a copy of the view that doesn't.
+    * ``modeled.market_averages`` stores the snapshot's mean delay by destination and carrier.
+    """
+
+    VIEW, SNAPSHOT, AVERAGES = "modeled.market", "modeled.market_snapshot", "modeled.market_averages"
+
+    def __init__(self, house: Lakehouse, source: str, market: Market = HUB_MARKET):
+        self.house = house
+        self.source = source
+        self.market = market
+
+    def define_view(self) -> None:
+        rows = f"SELECT {identifiers(MARKET_COLUMNS)} FROM {self.house.sql_name(self.source)}"
+        self.house.create_view(self.VIEW, f"{rows} WHERE {self.market.condition}", MARKET_COLUMNS)
+
+    def take_snapshot(self) -> None:
+        # The filter leaves few rows in each task, which would make a tiny file of each.
+        self.house.save(self.SNAPSHOT, self.house.table(self.VIEW).hint("rebalance"))
+
+    def store_averages(self) -> None:
+        self.house.save(self.AVERAGES, _averages(self.house.table(self.SNAPSHOT)))
+
+    def build(self) -> MarketMart:
+        """Create or replace all three objects."""
+        self.define_view()
+        self.take_snapshot()
+        self.store_averages()
+        return self
+
+    def live_averages(self) -> DataFrame:
+        return _averages(self.house.table(self.VIEW))
+
+    def stored_averages(self) -> DataFrame:
+        return self.house.table(self.AVERAGES)
+
+    def report(self) -> DataFrame:
+        """The stored averages by destination and carrier, nulls last, with their ``sort_position``."""
+        stored = self.stored_averages()
+        sizes = dict(stored.groupBy("dest").count().collect())
+        rows_before = " ".join(
+            f"WHEN {literal(dest)} THEN {sum(size for other, size in sizes.items() if other < dest)}L"
+            for dest in self.market.destinations
+        )
+        within_dest = "row_number() OVER (PARTITION BY dest ORDER BY op_carrier NULLS LAST)"
+        position = f"CASE dest {rows_before} END + {within_dest} AS sort_position"
+        return in_report_order(stored.selectExpr(*MARKET_KEYS, "avg_arr_delay", position))
+
+    def compare(self, tolerance: float = 1e-9) -> DataFrame:
+        """Live and stored means side by side. A group whose two means don't both exist and agree is stale."""
+        live = self.live_averages().withColumnRenamed("avg_arr_delay", "live_avg_delay")
+        stored = self.stored_averages().selectExpr(*MARKET_KEYS, "avg_arr_delay AS stored_avg_delay")
+        agrees = f"coalesce(abs(live_avg_delay - stored_avg_delay) <= {tolerance!r}, false) AS agrees"
+        return side_by_side(MARKET_KEYS, live, stored).selectExpr("*", agrees)
+
+
+def _averages(market_rows: DataFrame) -> DataFrame:
+    return market_rows.groupBy(*MARKET_KEYS).agg(
+        F.expr("count(*) AS n_flights"), F.expr("avg(arr_delay) AS avg_arr_delay")
+    )

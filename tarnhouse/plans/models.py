@@ -1,0 +1,129 @@
+"""Statistical models in the modeled layer: what explains a delay, which flights will be late, what a claim is about."""
+
+from __future__ import annotations
+
+from dataclasses import dataclass
+
+from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel, NaiveBayes, NaiveBayesModel
+from pyspark.ml.feature import FeatureHasher, HashingTF
+from pyspark.ml.functions import vector_to_array
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from tarnhouse.functions.sql_text import literals
+from tarnhouse.functions.text import clean_code, words_of
+from tarnhouse.operators.regression import least_squares
+from tarnhouse.plans.flight_store import ARRIVED, LATE_FROM_MINUTES
+from tarnhouse.session import materialize, shared_folder
+
+# Texts become one indicator per value. The two numbers are coarse, so that many flights share one combination.
+_SCHEDULE_FEATURES = {
+    "carrier_code": clean_code("op_carrier"),
+    "origin_code": clean_code("origin"),
+    "dest_code": clean_code("dest"),
+    "month_name": "string(month)",
+    "weekday_name": "string(day_of_week)",
+    "time_of_day": "CASE WHEN crs_dep_time BETWEEN 0 AND 2400 THEN (crs_dep_time DIV 100 - 13) / 12D END",
+    "haul": "CASE WHEN distance > 0 THEN (floor(log2(distance)) - 9) / 4D END",
+}
+
+
+def fit_arrival_delay(flights: DataFrame, min_flights: int = 30) -> DataFrame:
+    """For each carrier, the least-squares fit of arrival delay to departure delay and taxi-out time."""
+    usable = flights.where(f"{ARRIVED} AND dep_delay IS NOT NULL AND taxi_out IS NOT NULL AND trim(op_carrier) <> ''")
+    rows = usable.selectExpr(f"{clean_code('op_carrier')} AS op_carrier", "dep_delay", "taxi_out", "arr_delay")
+    fits = least_squares(rows, ["op_carrier"], ["dep_delay", "taxi_out"], "arr_delay", min_flights)
+    return fits.withColumnRenamed("n_rows", "n_flights")
+
+
+def labelled_arrivals(flights: DataFrame) -> DataFrame:
+    """The flights that arrived, with ``is_late``."""
+    return flights.where(ARRIVED).selectExpr("*", f"arr_delay >= {LATE_FROM_MINUTES} AS is_late")
+
+
+def _with_schedule_features(flights: DataFrame) -> DataFrame:
+    return flights.selectExpr("*", *(f"{value} AS {name}" for name, value in _SCHEDULE_FEATURES.items()))
+
+
+def _hashed_schedule(rows: DataFrame) -> DataFrame:
+    return FeatureHasher(inputCols=list(_SCHEDULE_FEATURES), outputCol="features", numFeatures=1 << 14).transform(rows)
+
+
+@dataclass(frozen=True)
+class LateArrivalModel:
+    """Logistic regression on what the schedule tells. Null and unseen inputs add nothing to the score."""
+
+    late_share: float
+    regression: LogisticRegressionModel | None
+
+    @classmethod
+    def fit(cls, arrivals: DataFrame, prior_strength: float = 20.0, max_passes: int = 15) -> LateArrivalModel:
+        """Learn from :func:`labelled_arrivals`.
+
+        A schedule repeats, so flights are first counted by their features, and the optimizer's passes run over those
+        counts. The penalty is a prior of fixed strength, which shrinks rare airports and fades as data grows.
+        """
+        cells = materialize(_with_schedule_features(arrivals).groupBy(*_SCHEDULE_FEATURES, "is_late").count())
+        n_all, n_late = cells.selectExpr("sum(count)", "sum(count * int(is_late))").first()
+        if not n_late or n_late == n_all:
+            return cls(n_late / n_all if n_all else 0.5, None)
+        learner = LogisticRegression(
+            weightCol="count", regParam=prior_strength / n_all, standardization=False, maxIter=max_passes, tol=1e-4
+        )
+        fitted = learner.fit(_hashed_schedule(cells.selectExpr("*", "double(is_late) AS label")))
+        # A model fresh from training drags its session along, which can't be sent to executors. A stored one doesn't.
+        fitted.save(folder := shared_folder(arrivals.sparkSession, "model"))
+        return cls(n_late / n_all, LogisticRegressionModel.load(folder))
+
+    def score(self, flights: DataFrame) -> DataFrame:
+        """Add ``late_probability``."""
+        if self.regression is None:
+            return flights.withColumn("late_probability", F.lit(self.late_share))
+        scored = self.regression.transform(_hashed_schedule(_with_schedule_features(flights)))
+        return scored.select(*flights.columns, vector_to_array(F.col("probability"))[1].alias("late_probability"))
+
+
+def claim_letters(claims: DataFrame, texts: DataFrame) -> DataFrame:
+    """One row per document with text that names a known claim: ``claim_ref, doc_text, filed_at, category``."""
+    letters = texts.where("doc_text <> ''").select("claim_ref", "doc_text")
+    return letters.join(claims.select("claim_ref", "filed_at", "category"), "claim_ref")
+
+
+def _hashed_words(letters: DataFrame) -> DataFrame:
+    words = letters.selectExpr("*", f"{words_of('doc_text')} AS words")
+    return HashingTF(inputCol="words", outputCol="features", numFeatures=1 << 16, binary=True).transform(words)
+
+
+@dataclass(frozen=True)
+class ClaimCategoryModel:
+    """Naive Bayes over the words of claim letters.
+
+    Letters are scored one by one and their evidence is summed, so the texts of a claim are never put together.
+    """
+
+    categories: tuple[str, ...]
+    bayes: NaiveBayesModel | None
+
+    @classmethod
+    def fit(cls, letters: DataFrame, smoothing: float = 0.1) -> ClaimCategoryModel:
+        """Learn from the letters that have a category. They are read twice, so store them first."""
+        labelled = letters.where("category IS NOT NULL")
+        categories = tuple(sorted(row.category for row in labelled.select("category").distinct().collect()))
+        if not categories:
+            return cls((), None)
+        label = f"double(array_position(array({literals(categories)}), category) - 1) AS label"
+        return cls(categories, NaiveBayes(smoothing=smoothing).fit(_hashed_words(labelled.selectExpr("doc_text", label))))
+
+    def predict(self, letters: DataFrame) -> DataFrame:
+        """One row per claim: its own ``category``, which plays no part, and the ``predicted_category``."""
+        if self.bayes is None:
+            return letters.selectExpr("claim_ref", "category", "string(NULL) AS predicted_category").distinct()
+        prior = f"array({', '.join(f'{float(value)!r}D' for value in self.bayes.pi)})[label]"
+        scores = self.bayes.transform(_hashed_words(letters))
+        return (
+            scores.select("claim_ref", "category", F.posexplode(vector_to_array(F.col("rawPrediction"))).alias("label", "score"))
+            .groupBy("claim_ref", "category", "label")
+            .agg(F.expr(f"sum(score) - (count(*) - 1) * {prior} AS score"))
+            .groupBy("claim_ref", "category")
+            .agg(F.expr(f"array({literals(self.categories)})[max_by(label, struct(score, -label))] AS predicted_category"))
+        )

@@ -1,0 +1,45 @@
+"""Traveller dimensions, built from a table of profile revisions."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from tarnhouse.functions.text import clean_code, clean_label
+from tarnhouse.operators.newest import newest_per_key
+from tarnhouse.operators.timeline import validity_periods
+from tarnhouse.storage.lakehouse import Lakehouse
+
+DIMENSION = "modeled.travellers"
+
+_ATTRIBUTES = (
+    f"coalesce({clean_label('segment')}, 'unknown') AS segment",
+    f"{clean_code('home_airport')} AS home_airport",
+)
+
+
+def latest_profiles(revisions: DataFrame) -> DataFrame:
+    """Each traveller's last revision, unchanged."""
+    return newest_per_key(revisions, ["traveller_no"], ["updated_at", "revision"])
+
+
+def profile_states(revisions: DataFrame) -> DataFrame:
+    """The cleaned segment and home airport at each time of change. Of revisions at one time the highest counts."""
+    keys = ["traveller_no", "updated_at"]
+    states = newest_per_key(revisions.select(*keys, "revision", "segment", "home_airport"), keys, ["revision"])
+    return states.selectExpr(*keys, *_ATTRIBUTES)
+
+
+def build_traveller_dimension(house: Lakehouse, events: DataFrame, revisions: DataFrame) -> DataFrame:
+    """Store one row for each traveller with events. Those without a profile get a placeholder, so no join loses any."""
+    seen = events.groupBy("traveller_no").agg(F.expr("min(ts) AS first_event_at"))
+    dimension = seen.join(latest_profiles(revisions), "traveller_no", "left").selectExpr(
+        "traveller_no", "revision IS NOT NULL AS has_profile", "full_name", *_ATTRIBUTES, "first_event_at"
+    )
+    return house.save(DIMENSION, dimension)
+
+
+def build_traveller_history(house: Lakehouse, revisions: DataFrame) -> DataFrame:
+    """Store ``modeled.traveller_history``: the periods during which a traveller's segment and home airport held."""
+    periods = validity_periods(profile_states(revisions), ["traveller_no"], "updated_at", ["segment", "home_airport"])
+    return house.save("modeled.traveller_history", periods)
