@@ -11,7 +11,7 @@ from tarnhouse.functions.sql_text import fully_matches
 
 _MANTISSA = r"(?:[0-9]++\.?+[0-9]*+|\.[0-9]++)"
 _ZERO_WITH_EXPONENT = r"[0.]++[eE]"
-_NUMBER = rf" *+[+-]?(?!{_ZERO_WITH_EXPONENT}){_MANTISSA}(?:[eE][+-]?0*[0-9]{{1,5}})? *+"
+_NUMBER = rf"-?\d+| *+[+-]?(?!{_ZERO_WITH_EXPONENT}){_MANTISSA}(?:[eE][+-]?0*[0-9]{{1,5}})? *+"
 # Forms of zero that a decimal cast refuses (0e99) or would work on for minutes (1e-999999999).
 _VANISHING_NUMBER = rf" *+[+-]?(?={_ZERO_WITH_EXPONENT}|[0-9.]++[eE]-){_MANTISSA}[eE][+-]?[0-9]++ *+"
 

@@ -1,0 +1,66 @@
+"""Strict JSON, read one level at a time against declared keys.
+
+A value travels as a *node*: the JSON text of an object or array, or the plain text of a scalar. Declaring every key as
+text means that a value of an unexpected shape can't fail the parse or blank its neighbours.
+
+Left to itself, ``from_json`` would lose two things that way. It can't tell the string ``"[1]"`` from the array
+``[1]``, and it respells numbers such as ``1.50``. The rare lines where either could happen have their scalars
+rewritten as marked strings before they are parsed.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Iterable
+
+from tarnhouse.functions.sql_text import identifier, literal
+
+_STRING_BODY = r'(?:[^"\\]++|\\.)*+'
+_NUMBER = r"-?(?:0|[1-9][0-9]*+)(?:\.[0-9]++)?+(?:[eE][+-]?[0-9]++)?+"
+# Integers, and the short decimals that Java prints just as they were written.
+_STABLE_NUMBER = r"(?:0|-?[1-9][0-9]*+|-?(?:0(?!\.000)|[1-9][0-9]{0,6})\.(?:0|[0-9]{0,7}[1-9]))"
+_NEEDS_MARKS = rf'"(?:[{{\[]|\\u00|\s*+:\s*+(?=[0-9-])(?!{_STABLE_NUMBER}[\s,}}]))'
+# Everything up to the next scalar that isn't a key, and then that string or number.
+_NEXT_SCALAR = rf'\G((?:[^"0-9-]++|"{_STRING_BODY}"\s*+:)*+)(?:"({_STRING_BODY})"|({_NUMBER})(?!\s*+:))'
+
+_STRICT = "map('allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false', 'columnNameOfCorruptRecord', 'broken')"
+
+
+def _nodes(keys: Iterable[str]) -> str:
+    return ", ".join(f"{identifier(key)} STRING" for key in keys)
+
+
+def parse_line(line: str, keys: Iterable[str]) -> str:
+    """Parse a line of JSON. Pass the result to :func:`whole_object`.
+
+    Spark's parser ignores whatever follows the first value. So the line is parsed as the first element of an array
+    whose second element, a hash of the line, is found only if nothing else stands in between.
+    """
+    marked = f"regexp_replace({line}, {literal(_NEXT_SCALAR)}, {literal(r'$1"\\u0001$2$3"')})"
+    prepared = f"if({line} RLIKE {literal(_NEEDS_MARKS)}, {marked}, {line})"
+    sealed = f"""concat('{{"pair":[', {prepared}, ',{{"_seal":"', xxhash64({line}), '"}}]}}')"""
+    schema = f"pair ARRAY<STRUCT<{_nodes([*keys, '_seal'])}>>, broken STRING"
+    return rf"CASE WHEN startswith(ltrim(' \t\r\n', {line}), '{{') THEN from_json({sealed}, {literal(schema)}, {_STRICT}) END"
+
+
+def whole_object(parsed: str, line: str) -> str:
+    """A struct of the nodes under the declared keys; null unless the line is exactly one standard JSON object."""
+    is_whole = f"{parsed}.broken IS NULL AND get({parsed}.pair, 1)._seal = string(xxhash64({line}))"
+    return f"CASE WHEN {is_whole} THEN get({parsed}.pair, 0) END"
+
+
+def members(node: str, keys: Iterable[str]) -> str:
+    """A struct of the nodes under the keys of an object; null for any other node."""
+    return f"CASE WHEN startswith({node}, '{{') THEN from_json({node}, {literal(_nodes(keys))}) END"
+
+
+def elements(node: str) -> str:
+    """The nodes in an array; null for any other node."""
+    return f"CASE WHEN startswith({node}, '[') THEN from_json({node}, 'ARRAY<STRING>') END"
+
+
+def scalar(node: str) -> str:
+    """The text of a string, number or boolean, just as it was written; null for any other node."""
+    return (
+        rf"CASE WHEN startswith({node}, '\u0001') THEN substring({node}, 2) "
+        f"WHEN NOT startswith({node}, '{{') AND NOT startswith({node}, '[') THEN {node} END"
+    )

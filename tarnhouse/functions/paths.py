@@ -17,7 +17,8 @@ def directory_of(path: str) -> str:
 
 def path_key(path: str, key: str) -> str:
     """The text between the first ``key=`` and the next slash, empty if the key is absent."""
-    return f"regexp_extract({path}, {literal(rf'\Q{key}\E=([^/]*)')}, 1)"
+    start = f"instr({path}, {literal(f'{key}=')})"
+    return f"if({start} = 0, '', substring_index(substring({path}, {start} + {len(key) + 1}), '/', 1))"
 
 
 def path_number(text: str) -> str:

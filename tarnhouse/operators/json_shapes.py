@@ -1,73 +1,75 @@
-"""Walking every value of JSON documents whose shape isn't known."""
+"""A census of the values in JSON documents whose shape isn't known."""
 
 from __future__ import annotations
 
-from functools import reduce
+import json
+from collections.abc import Iterator
 
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tarnhouse.functions.sql_text import identifier
-from tarnhouse.functions.variants import JsonPath
-from tarnhouse.session import materialize, tallied
+from tarnhouse.session import ship_with_tasks
 
-_VALUE = JsonPath("value")
-_TYPE_OF_VALUE = (
-    "CASE left(schema_of_variant(value), 4) WHEN 'OBJE' THEN 'object' WHEN 'ARRA' THEN 'array' "
-    "WHEN 'STRI' THEN 'string' WHEN 'BOOL' THEN 'boolean' WHEN 'VOID' THEN 'null' ELSE 'number' END"
-)
+ship_with_tasks(__name__)
 
+_TYPE_NAMES = {dict: "object", list: "array", str: "string", float: "number", bool: "boolean", type(None): "null"}
 
-def discover_shapes(documents: DataFrame, root: JsonPath, time: str, levels_per_pass: int = 4) -> DataFrame:
+
+def discover_shapes(documents: DataFrame, text: str, time: str) -> DataFrame:
     """Count the values inside JSON objects by ``json_path`` and ``json_type``, with when each was first and last seen.
 
-    Paths join keys with dots and mark array elements with ``[]``. One pass over the data opens several levels of
-    nesting; whatever lies deeper is carried into another pass, so there is no limit on depth.
+    Paths join keys with dots and mark array elements with ``[]``. Texts that aren't one JSON object are skipped.
+    Spark has no expression that descends to any depth, so each task walks its documents in Python, and shuffles only
+    its counts.
     """
-    values = documents.selectExpr(
-        f"{identifier(time)} AS first_seen",
-        f"{identifier(time)} AS last_seen",
-        "1L AS n_values",
-        f"explode({root.members}) AS (json_path, value)",
+    time_type = documents.schema[time].dataType.simpleString()
+    columns = f"json_path STRING, json_type STRING, n_values BIGINT, first_seen {time_type}, last_seen {time_type}"
+    return (
+        documents.select(text, time)
+        .mapInArrow(_count_batches, columns)
+        .groupBy("json_path", "json_type")
+        .agg(
+            F.expr("sum(n_values) AS n_values"),
+            F.expr("min(first_seen) AS first_seen"),
+            F.expr("max(last_seen) AS last_seen"),
+        )
     )
-    passes = []
-    while True:
-        values = _typed(values.selectExpr("*", "string(NULL) AS json_type"))
-        for _ in range(levels_per_pass - 1):
-            values = _typed(_opened(values, keep_parents=True))
-        summary, tally = tallied(_summed(values, "to_json(value) AS unopened"), n_unopened="unopened IS NOT NULL")
-        passes.append(materialize(summary))
-        if not tally.get["n_unopened"]:
-            return _summed(reduce(DataFrame.union, passes))
-        deeper = passes[-1].where("unopened IS NOT NULL").selectExpr("*", "parse_json(unopened) AS value")
-        values = _opened(deeper, keep_parents=False).drop("json_type")
-
 
-def _typed(values: DataFrame) -> DataFrame:
-    """Name the type of each new value. Only objects and arrays keep their content, to be opened next."""
-    named = values.selectExpr("* EXCEPT (json_type)", f"coalesce(json_type, {_TYPE_OF_VALUE}) AS json_type")
-    return named.selectExpr("* EXCEPT (value)", "if(json_type IN ('object', 'array'), value, NULL) AS value")
 
+def _count_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    decoder = json.JSONDecoder(parse_int=float, parse_constant=_refuse)
+    for batch in batches:
+        texts, times = batch.sort_by(batch.schema.names[1]).columns
+        sightings: dict[tuple[str, type], list[int]] = {}
+        for row, text in enumerate(texts.to_pylist()):
+            for shape in _shapes(decoder, text):
+                sightings.setdefault(shape, []).append(row)
+        if sightings:
+            yield pa.record_batch(
+                {
+                    "json_path": pa.array([path.encode(errors="replace") for path, _ in sightings], pa.string()),
+                    "json_type": [_TYPE_NAMES[kind] for _, kind in sightings],
+                    "n_values": [len(rows) for rows in sightings.values()],
+                    "first_seen": times.take([rows[0] for rows in sightings.values()]),
+                    "last_seen": times.take([rows[-1] for rows in sightings.values()]),
+                }
+            )
 
-def _opened(values: DataFrame, keep_parents: bool) -> DataFrame:
-    def node(path: str, json_type: str, value: str) -> str:
-        return f"named_struct('json_path', {path}, 'json_type', {json_type}, 'value', {value})"
 
-    member = node("concat(json_path, '.', member.key)", "string(NULL)", "member.value")
-    element = node("concat(json_path, '[]')", "string(NULL)", "element")
-    nodes = (
-        "CASE WHEN value IS NULL THEN array() "
-        f"WHEN json_type = 'object' THEN transform(map_entries({_VALUE.members}), member -> {member}) "
-        f"ELSE transform({_VALUE.elements}, element -> {element}) END"
-    )
-    if keep_parents:
-        nodes = f"array_append({nodes}, {node('json_path', 'json_type', 'CAST(NULL AS VARIANT)')})"
-    return values.selectExpr("first_seen", "last_seen", "n_values", f"inline({nodes})")
+def _shapes(decoder: json.JSONDecoder, text: str) -> list[tuple[str, type]]:
+    try:
+        document = decoder.decode(text)
+    except (ValueError, RecursionError):
+        return []
+    values = list(document.items()) if type(document) is dict else []
+    for path, value in values:
+        if type(value) is dict:
+            values.extend([(f"{path}.{key}", member) for key, member in value.items()])
+        elif type(value) is list:
+            values.extend([(f"{path}[]", element) for element in value])
+    return [(path, type(value)) for path, value in values]
 
 
-def _summed(values: DataFrame, *more_keys: str) -> DataFrame:
-    return values.groupBy("json_path", "json_type", *map(F.expr, more_keys)).agg(
-        F.expr("sum(n_values) AS n_values"),
-        F.expr("min(first_seen) AS first_seen"),
-        F.expr("max(last_seen) AS last_seen"),
-    )
+def _refuse(constant: str) -> None:
+    raise ValueError(f"{constant} is not standard JSON")

@@ -26,8 +26,8 @@ def least_squares(
     The result has ``n_rows``, ``intercept``, ``<feature>_weight`` and ``rmse``. The fitted values are null for a group
     that has fewer than ``min_rows`` rows or no unique solution.
 
-    Spark reduces each group to its sums of products. Those are exact, and so is the small system solved from them,
-    which means that no tolerance has to decide whether features are collinear.
+    Spark counts equal points and reduces each group to its sums of products. Those are exact, and so is the small
+    system solved from them, which means that no tolerance has to decide whether features are collinear.
     """
     terms = [f"CAST({term} AS DECIMAL(19, 0))" for term in ("1", *map(identifier, (*features, target)))]
     size = len(terms)
@@ -36,12 +36,14 @@ def least_squares(
     def fit(sums: pa.Array) -> pa.Array:
         return pa.array([_solve(group, size) for group in sums.to_pylist()], pa.list_(pa.float64()))
 
-    products = ", ".join(f"sum({left} * {right})" for left, right in combinations_with_replacement(terms, 2))
+    products = ", ".join(f"sum(count * {left} * {right})" for left, right in combinations_with_replacement(terms, 2))
     names = ["intercept", *(f"{feature}_weight" for feature in features), "rmse"]
     fitted = (f"if(n_rows >= {min_rows}, fit[{place}], NULL) AS {identifier(name)}" for place, name in enumerate(names))
     return (
-        rows.groupBy(*keys)
-        .agg(F.expr("count(*) AS n_rows"), F.expr(f"array({products}) AS sums"))
+        rows.groupBy(*keys, *features, target)
+        .count()
+        .groupBy(*keys)
+        .agg(F.expr("sum(count) AS n_rows"), F.expr(f"array({products}) AS sums"))
         .withColumn("fit", fit("sums"))
         .selectExpr(*keys, "n_rows", *fitted)
     )

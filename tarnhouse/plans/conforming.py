@@ -6,11 +6,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tarnhouse.functions.casts import lenient_amount, lenient_int, lenient_time
+from tarnhouse.functions.json_text import scalar
 from tarnhouse.functions.sql_text import evaluated_once
 from tarnhouse.functions.text import clean_code, clean_label
 from tarnhouse.operators.newest import merge_changes, newest_per_key
 from tarnhouse.plans.landing import SOURCE_COLUMNS, csv_records, json_records
-from tarnhouse.sources.json_lines import RECORD, parse_json_lines
+from tarnhouse.sources.json_lines import with_record
 from tarnhouse.storage.lakehouse import Lakehouse
 from tarnhouse.storage.tables import AppendTable, KeyedTable
 
@@ -31,19 +32,18 @@ RECORD_ORDER = ("version", "modified_at", "file_path", "line_no")
 _ARRIVAL_MEASURES = {"n_records": "sum(n_records)", "first_seen_at": "min(first_seen_at)"}
 
 
-def typed_records(raw_json: DataFrame, raw_csv: DataFrame, with_legs: bool = False) -> DataFrame:
+def typed_records(raw_json: DataFrame, raw_csv: DataFrame, with_props: bool = False) -> DataFrame:
     """JSON and CSV records in one typed schema. Nothing is dropped, and an unreadable value is null.
 
-    ``with_legs`` adds the itinerary of JSON records, as an array of variants.
+    ``with_props`` keeps the nested part of JSON records, as JSON text.
     """
-    legs = RECORD["props"]["legs"]
-    verbatim = [RECORD["traveller_no"], RECORD["event_type"], *([legs] if with_legs else [])]
-    from_json = parse_json_lines(raw_json, "raw_text", verbatim).selectExpr(
+    nested = ["props"] if with_props else []
+    from_json = with_record(raw_json, "raw_text", [*TYPES, *nested]).selectExpr(
         *SOURCE_COLUMNS,
         "raw_text",
-        "parsed IS NULL AS malformed",
-        *(f"{RECORD[field].text} AS {field}" for field in TYPES),
-        *([f"{legs.elements} AS legs"] if with_legs else []),
+        "record IS NULL AS malformed",
+        *(f"{scalar(f'record.{field}')} AS {field}" for field in TYPES),
+        *(f"record.{field}" for field in nested),
     )
     from_csv = raw_csv.selectExpr(*SOURCE_COLUMNS, "raw_text", "false AS malformed", *TYPES)
     typed = f"struct({', '.join(f'{cast(field)} AS {field}' for field, cast in TYPES.items())})"
@@ -54,9 +54,9 @@ def typed_records(raw_json: DataFrame, raw_csv: DataFrame, with_legs: bool = Fal
     )
 
 
-def read_feed(lines: DataFrame, with_legs: bool = False) -> DataFrame:
+def read_feed(lines: DataFrame, with_props: bool = False) -> DataFrame:
     """The typed records in a batch or stream of feed lines, without a stop in the raw tables."""
-    return typed_records(json_records(lines), csv_records(lines), with_legs)
+    return typed_records(json_records(lines), csv_records(lines), with_props)
 
 
 def screened(records: DataFrame) -> DataFrame:
@@ -87,9 +87,9 @@ def current_events(screened_records: DataFrame) -> DataFrame:
     return newest_per_key(_arrivals(screened_records), ["event_id"], RECORD_ORDER, _ARRIVAL_MEASURES)
 
 
-def conformed_events(lines: DataFrame, with_legs: bool = False) -> DataFrame:
+def conformed_events(lines: DataFrame, with_props: bool = False) -> DataFrame:
     """From feed lines to current events in one scan of each format and one shuffle."""
-    return current_events(screened(read_feed(lines, with_legs)))
+    return current_events(screened(read_feed(lines, with_props)))
 
 
 def reconcile_files(screened_records: DataFrame, events: DataFrame) -> DataFrame:

@@ -5,52 +5,50 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 
 from tarnhouse.functions.casts import lenient_date, lenient_int
+from tarnhouse.functions.json_text import elements, scalar
 from tarnhouse.functions.text import clean_code
-from tarnhouse.functions.variants import JsonPath
 from tarnhouse.operators.json_shapes import discover_shapes
-from tarnhouse.sources.json_lines import RECORD, parse_json_lines
-
-_PROPS = RECORD["props"]
+from tarnhouse.sources.json_lines import with_members, with_record
 
 
 def event_properties(raw_json: DataFrame) -> DataFrame:
     """One row of typed properties per record. A missing or misshapen value is null and affects no other."""
-    channel, device_os, promo_code = _PROPS["channel"], _PROPS["device"]["os"], _PROPS["promo"]["code"]
-    texts = parse_json_lines(raw_json, "raw_text", verbatim=[channel, device_os, promo_code]).selectExpr(
-        "*", f"{RECORD['event_id'].text} AS event_id", f"{_PROPS['party_size'].text} AS party_size"
-    )
-    return texts.selectExpr(
+    rows = with_record(raw_json, "raw_text", ["event_id", "props"])
+    rows = with_members(rows, "record.props", ["channel", "device", "party_size", "promo", "legs"], "props")
+    rows = with_members(rows, "props.device", ["os", "mobile"], "device")
+    rows = with_members(rows, "props.promo", ["code"], "promo")
+    return rows.selectExpr(
         "file_path",
         "line_no",
-        f"{lenient_int('event_id')} AS event_id",
-        f"{channel.text} AS channel",
-        f"{device_os.text} AS device_os",
-        f"CASE {_PROPS['device']['mobile'].text} WHEN 'true' THEN true WHEN 'false' THEN false END AS is_mobile",
-        f"{lenient_int('party_size')} AS party_size",
-        f"{promo_code.text} AS promo_code",
-        f"bigint(array_size({_PROPS['legs'].elements})) AS n_legs",
+        f"{lenient_int(scalar('record.event_id'))} AS event_id",
+        f"{scalar('props.channel')} AS channel",
+        f"{scalar('device.os')} AS device_os",
+        f"CASE {scalar('device.mobile')} WHEN 'true' THEN true WHEN 'false' THEN false END AS is_mobile",
+        f"{lenient_int(scalar('props.party_size'))} AS party_size",
+        f"{scalar('promo.code')} AS promo_code",
+        f"bigint(array_size({elements('props.legs')})) AS n_legs",
     )
 
 
 def one_row_per_leg(rows: DataFrame) -> DataFrame:
-    """Flatten the variant array ``legs``. An element that isn't an object keeps its position, with nulls."""
-    leg, codes = JsonPath("leg"), ("origin", "dest", "op_carrier")
-    texts = rows.selectExpr("* EXCEPT (legs)", "posexplode(legs) AS (place, leg)").selectExpr(
-        "* EXCEPT (place, leg)", "place + 1L AS leg_no", *(f"{leg[key].text} AS {key}" for key in (*codes, "fl_date"))
+    """Flatten the legs in the JSON column ``props``. An element that isn't an object keeps its place, with nulls."""
+    codes = ["origin", "dest", "op_carrier"]
+    kept = [column for column in rows.columns if column != "props"]
+    legs = with_members(rows, "props", ["legs"], "trip").selectExpr(
+        *kept, f"posexplode({elements('trip.legs')}) AS (place, element)"
     )
-    return texts.selectExpr(
-        f"* EXCEPT ({', '.join(codes)}, fl_date)",
-        *(f"{clean_code(code)} AS {code}" for code in codes),
-        f"{lenient_date('fl_date')} AS fl_date",
+    return with_members(legs, "element", [*codes, "fl_date"], "leg").selectExpr(
+        *kept,
+        "place + 1L AS leg_no",
+        *(f"{clean_code(scalar(f'leg.{code}'))} AS {code}" for code in codes),
+        f"{lenient_date(scalar('leg.fl_date'))} AS fl_date",
     )
 
 
 def itinerary_legs(raw_json: DataFrame) -> DataFrame:
     """The child table of the JSON records' legs, numbered from 1 within each record."""
-    records = (
-        parse_json_lines(raw_json, "raw_text", verbatim=[_PROPS["legs"]])
-        .selectExpr("*", f"{RECORD['event_id'].text} AS event_id", f"{_PROPS['legs'].elements} AS legs")
-        .selectExpr("file_path", "line_no", f"{lenient_int('event_id')} AS event_id", "legs")
+    records = with_record(raw_json, "raw_text", ["event_id", "props"]).selectExpr(
+        "file_path", "line_no", f"{lenient_int(scalar('record.event_id'))} AS event_id", "record.props"
     )
     columns = ["file_path", "line_no", "leg_no", "event_id", "origin", "dest", "op_carrier", "fl_date"]
     return one_row_per_leg(records).select(*columns)
@@ -58,4 +56,4 @@ def itinerary_legs(raw_json: DataFrame) -> DataFrame:
 
 def schema_drift(raw_json: DataFrame) -> DataFrame:
     """Every key path and value type in the well-formed records, with when it first and last arrived."""
-    return discover_shapes(parse_json_lines(raw_json, "raw_text"), RECORD, "modified_at")
+    return discover_shapes(raw_json, "raw_text", "modified_at")

@@ -67,10 +67,10 @@ def monthly_kpis_as_of(events: DataFrame, revisions: DataFrame) -> DataFrame:
     )
 
 
-def booked_routes(events_with_legs: DataFrame, flights: DataFrame) -> DataFrame:
+def booked_routes(events_with_props: DataFrame, flights: DataFrame) -> DataFrame:
     """The legs and bookings on each booked route, beside how the route's flights have fared."""
     demand = (
-        one_row_per_leg(events_with_legs.where("event_type = 'booking'").select("event_id", "legs"))
+        one_row_per_leg(events_with_props.where("event_type = 'booking'").select("event_id", "props"))
         .groupBy("origin", "dest")
         .agg(F.expr("count(*) AS n_legs"), F.expr("count(DISTINCT event_id) AS n_bookings"))
         .where("origin IS NOT NULL AND dest IS NOT NULL")

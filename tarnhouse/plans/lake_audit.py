@@ -16,12 +16,12 @@ from tarnhouse.sources.external import Layout
 
 def audit_files(lines: DataFrame, layout: Layout = FLAT, dialect: CsvDialect = LAKE_DIALECT) -> DataFrame:
     """Per file: blank lines, repeated headers, and records that are narrower or wider than they should be."""
-    headers = lines.where("line_no = 1 AND trim(line_text) <> ''").selectExpr(
-        "file_path", "line_text AS header", f"bigint({dialect.width_of('line_text')}) AS header_width"
-    )
+    width = f"CASE WHEN trim(line_text) <> '' THEN bigint({dialect.width_of('line_text')}) END AS width"
+    measured = lines.selectExpr("file_path", "line_no", width, "xxhash64(line_text) AS fingerprint")
+    headers = measured.where("line_no = 1").selectExpr("file_path", "width AS header_width", "fingerprint AS header")
     return (
-        lines.join(headers, "file_path", "left")
-        .selectExpr("*", f"CASE WHEN {IS_RECORD} THEN {dialect.width_of('line_text')} END AS width")
+        measured.join(materialize(headers), "file_path", "left")
+        .withColumn("width", F.expr("if(line_no = 1, NULL, width)"))
         .groupBy("file_path")
         .agg(
             F.expr("max(header_width) AS header_width"),
@@ -30,7 +30,7 @@ def audit_files(lines: DataFrame, layout: Layout = FLAT, dialect: CsvDialect = L
             F.expr("count_if(width < header_width) AS n_short"),
             F.expr("count_if(width > header_width) AS n_long"),
             F.expr(f"count_if(width < {layout.width}) AS n_incomplete"),
-            F.expr("count_if(line_no <> 1 AND line_text = header) AS n_repeated_headers"),
+            F.expr("count_if(width IS NOT NULL AND fingerprint = header) AS n_repeated_headers"),
         )
     )
 

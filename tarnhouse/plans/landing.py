@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tarnhouse.session import in_parallel, materialize, tallied
 from tarnhouse.sources.csv_dialect import CsvDialect
-from tarnhouse.sources.json_lines import parse_json_lines
+from tarnhouse.sources.json_lines import with_record
 from tarnhouse.storage.lakehouse import Lakehouse
 from tarnhouse.storage.tables import AppendTable
 
@@ -27,8 +27,7 @@ def json_records(lines: DataFrame) -> DataFrame:
 
 def checked_json_records(lines: DataFrame) -> DataFrame:
     """The JSON records, marked ``malformed`` unless they are exactly one object."""
-    parsed = parse_json_lines(json_records(lines), "raw_text")
-    return parsed.selectExpr("* EXCEPT (parsed)", "parsed IS NULL AS malformed")
+    return with_record(json_records(lines), "raw_text").selectExpr("* EXCEPT (record)", "record IS NULL AS malformed")
 
 
 def csv_records(lines: DataFrame) -> DataFrame:

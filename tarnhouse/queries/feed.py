@@ -137,7 +137,7 @@ def segment_kpis_as_of(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def route_demand_and_delay(spark: SparkSession, data_dir: str) -> DataFrame:
     """The legs booked on each route, beside the route's flights, cancellations and mean delay."""
-    events = conformed_events(_lines(spark, data_dir), with_legs=True)
+    events = conformed_events(_lines(spark, data_dir), with_props=True)
     return event_marts.booked_routes(events, load(spark, data_dir, "flights"))
 
 

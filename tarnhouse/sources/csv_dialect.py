@@ -50,7 +50,7 @@ class CsvDialect:
 
     @property
     def _line_options(self) -> dict[str, str]:
-        return {**self._syntax, "mode": "PERMISSIVE", "maxColumns": "131072"}
+        return {**self._syntax, "mode": "PERMISSIVE", "maxColumns": "65536"}
 
     @property
     def read_options(self) -> dict[str, str]:
@@ -71,7 +71,7 @@ class CsvDialect:
         delimiter, quote = (rf"\x{{{ord(character):x}}}" for character in (self.delimiter, self.quote))
         quoted_field = f"{quote}(?<![^{delimiter}]{quote})(?:[^{quote}]++|{quote}{quote})*+{quote}"
         bare = f"regexp_replace({line}, {literal(quoted_field)}, '')"
-        return f"size(split({bare}, {literal(delimiter)}))"
+        return f"length({bare}) - length(replace({bare}, {literal(self.delimiter)}, '')) + 1"
 
     def split_records(self, lines: DataFrame, width: int) -> DataFrame:
         """The records in a table of lines, each with its fields ``c1`` to ``c<width>``. Null tokens are still text."""

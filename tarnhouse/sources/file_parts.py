@@ -10,16 +10,19 @@ Nearly always the two are the same. There are two exceptions, both marked by ``@
 
 from __future__ import annotations
 
-LEAD_IN = "continued\n"
+import re
+
+LEAD_IN = b"continued\n"
 
 _PART_SUFFIX = r"r'@@line-(-?[0-9]+)(?:\.gz)?\z'"
 
 
-def stored_path(file_path: str, first_line: str) -> str:
-    """SQL for the stored name of the part of a file that starts at a line."""
-    escaped = rf"replace(regexp_replace({file_path}, r'(?<![^/])(?=[._/]|\z)', '@@-'), ':', '@@colon')"
-    suffix = f"concat('@@line-', {first_line}, if(endswith({file_path}, '.gz'), '.gz', ''))"
-    return f"concat({escaped}, if({first_line} = 1, '', {suffix}))"
+def stored_path(file_path: str, first_line: int = 1) -> str:
+    """The stored name of the part of a file that starts at a line."""
+    escaped = re.sub(r"(?<![^/])(?=[._/]|\Z)", "@@-", file_path).replace(":", "@@colon")
+    if first_line == 1:
+        return escaped
+    return f"{escaped}@@line-{first_line}{'.gz' if file_path.endswith('.gz') else ''}"
 
 
 def file_path_of(stored: str) -> str:

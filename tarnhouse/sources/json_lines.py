@@ -2,38 +2,20 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterable
 
 from pyspark.sql import DataFrame
 
-from tarnhouse.functions.sql_text import evaluated_once, literal
-from tarnhouse.functions.variants import JsonPath
-
-RECORD = JsonPath("parsed", "$[0]")
-
-# Everything up to the next number outside a string, and then that number.
-_NEXT_NUMBER = r'\G((?:[^"0-9-]++|"(?:[^"\\]++|\\.)*+")*+)([0-9-][0-9.eE+-]*+)'
-
-
-def parse_json_lines(lines: DataFrame, text: str, verbatim: Sequence[JsonPath] = ()) -> DataFrame:
-    """Add the column ``parsed``, null unless ``text`` is exactly one standard JSON object. Read it through ``RECORD``.
-
-    Parsing normalizes numbers, so ``1.50`` would read as ``1.5``. At and below the ``verbatim`` paths they keep
-    their spelling, at the cost of a second parse of the few lines that have a number there.
-
-    Of two equal keys the last one counts. Spark offers that only as a session setting, which this turns on.
-    """
-    lines.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
-    # Spark's parser ignores whatever follows the first value. So the line is parsed as the first element of an
-    # array, and is whole only if the second element is the hash that was put behind it.
-    seal = f"xxhash64({text})"
-    sealed = rf"CASE WHEN {text} RLIKE r'\A\s*+\{{' THEN try_parse_json(concat('[', {text}, ',', {seal}, ']')) END"
-    record = "parsed"
-    if verbatim:
-        has_number = " OR ".join(rf"{path.read_as('string')} RLIKE r'(?:\A|[:,\[])-?[0-9]'" for path in verbatim)
-        quoted_numbers = f"""regexp_replace({text}, {literal(_NEXT_NUMBER)}, '$1"$2"')"""
-        record = f"if({has_number}, try_parse_json(concat('[', {quoted_numbers}, ']')), parsed)"
-    checked = f"CASE WHEN {JsonPath('parsed', '$[1]').read_as('bigint')} = {seal} THEN {record} END"
-    return lines.selectExpr("*", f"{evaluated_once(sealed)} AS parsed").selectExpr(
-        "* EXCEPT (parsed)", f"{evaluated_once(checked)} AS parsed"
-    )
+from tarnhouse.functions.json_text import members, parse_line, whole_object
+from tarnhouse.functions.sql_text import evaluated_once
+
+
+def with_record(lines: DataFrame, line: str, keys: Iterable[str] = ()) -> DataFrame:
+    """Add ``record``, a struct of the nodes under the keys. It is null if the line isn't exactly one JSON object."""
+    parsed = lines.selectExpr("*", f"{evaluated_once(parse_line(line, keys))} AS parsed")
+    return parsed.selectExpr("* EXCEPT (parsed)", f"{whole_object('parsed', line)} AS record")
+
+
+def with_members(rows: DataFrame, node: str, keys: Iterable[str], name: str) -> DataFrame:
+    """Open a nested object as a struct column."""
+    return rows.selectExpr("*", f"{evaluated_once(members(node, keys))} AS {name}")

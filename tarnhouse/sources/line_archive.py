@@ -6,31 +6,34 @@ A table of lines has the columns ``file_path, line_no, modified_at, line_text``.
 
 from __future__ import annotations
 
+import gzip
 import os
 import re
 import uuid
 from collections.abc import Iterator
 from datetime import date
 from functools import partial
-from itertools import groupby
+from itertools import chain, groupby, pairwise
 from posixpath import dirname
 
-import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyarrow import fs
 from pyspark.sql import DataFrame
 
 from tarnhouse.functions.sql_text import literal
-from tarnhouse.session import ship_with_tasks
+from tarnhouse.session import materialize, ship_with_tasks
+from tarnhouse.sources import file_parts
 from tarnhouse.sources.file_parts import LEAD_IN, stored_path
 from tarnhouse.sources.stage import Stage
 
 ship_with_tasks(__name__)
+ship_with_tasks(file_parts.__name__)
 
 
 def split_by_file_time(lines: DataFrame, cutoff: date) -> tuple[DataFrame, DataFrame]:
     """The lines of the files that were complete before the cutoff, and the lines of all other files."""
-    later_files = lines.where(f"modified_at >= {literal(cutoff)}").select("file_path").distinct()
+    later_files = materialize(lines.where(f"modified_at >= {literal(cutoff)}").select("file_path").distinct())
     return lines.join(later_files, "file_path", "left_anti"), lines.join(later_files, "file_path", "left_semi")
 
 
@@ -42,20 +45,21 @@ def restore_files(lines: DataFrame, stage: Stage, lines_per_part: int = 100_000)
     mounted file system a file also gets the time of its newest line; other stores stamp their own.
     """
     # A blank first line gets a part to itself, or a CSV reader would take the next line for the header.
-    part_no = f"if(line_no < 1 OR line_no = 1 AND trim(line_text) = '', line_no - 2, (line_no - 1) DIV {lines_per_part})"
-    first_line = "first(line_no) OVER (PARTITION BY file_path, part_no ORDER BY line_no ROWS UNBOUNDED PRECEDING)"
+    stands_alone = "line_no < 1 OR line_no = 1 AND trim(line_text) = ''"
     parts = (
-        lines.selectExpr("*", f"{part_no} AS part_no")
-        .selectExpr("*", f"{first_line} AS first_line")
-        .sortWithinPartitions("file_path", "part_no", "line_no")
-        .selectExpr(
-            f"if(line_no = first_line, {stored_path('file_path', 'first_line')}, NULL) AS starts_part",
-            "timestampdiff(MICROSECOND, TIMESTAMP_NTZ'1970-01-01 00:00:00', modified_at) AS micros",
-            rf"concat(if(line_no = first_line AND line_no <> 1, {literal(LEAD_IN)}, ''), line_text, '\n') AS text",
+        lines.selectExpr(
+            "file_path",
+            f"if({stands_alone}, line_no - 2, (line_no - 1) DIV {lines_per_part}) AS part_no",
+            "line_no",
+            "modified_at",
+            r"concat(line_text, '\n') AS text",
         )
+        .repartition("file_path", "part_no")
+        .selectExpr("*", "xxhash64(file_path, part_no) AS part_id")
+        .sortWithinPartitions("part_id", "line_no")
     )
     stage.folder.create()
-    written = parts.mapInArrow(partial(_write_parts, stage.folder.uri), "n_parts BIGINT")
+    written = parts.mapInArrow(partial(_write_parts, stage.folder.uri), "stored_path STRING")
     written.write.format("noop").mode("append").save()
 
 
@@ -64,28 +68,31 @@ def _write_parts(root: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Re
         store, base = fs.LocalFileSystem(), root.removeprefix("file:")
     else:
         store, base = fs.FileSystem.from_uri(re.sub("^s3a:", "s3:", root))
-    n_parts = 0
-    for name, runs in groupby(_runs(batches), key=lambda run: run[0]):
-        path, newest = f"{base}/{name}", 0
-        draft = f"{dirname(path)}/_draft_{uuid.uuid4().hex}"
-        store.create_dir(dirname(path))
-        with store.open_output_stream(draft, compression="gzip" if name.endswith(".gz") else None) as out:
-            for _, run in runs:
-                out.write(b"".join(run["text"].cast(pa.large_binary()).to_numpy(zero_copy_only=False)))
-                newest = max(newest, int(run["micros"].to_numpy().max()))
-        if isinstance(store, fs.LocalFileSystem):
-            os.utime(draft, ns=(newest * 1000, newest * 1000))
-        store.move(draft, path)
-        n_parts += 1
-    yield pa.record_batch({"n_parts": [n_parts]})
-
-
-def _runs(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[str, pa.RecordBatch]]:
-    """Cut batches wherever a part starts, and name each slice's part."""
-    name = None
-    for batch in batches:
-        starts = np.flatnonzero(batch["starts_part"].is_valid().to_numpy(zero_copy_only=False)).tolist()
-        cuts = sorted({0, *starts, batch.num_rows})
-        for start, end in zip(cuts, cuts[1:]):
-            name = batch["starts_part"][start].as_py() or name
-            yield name, batch.slice(start, end - start)
+    runs = chain.from_iterable(map(_cut_between_parts, batches))
+    for _, part in groupby(runs, key=lambda run: run["part_id"][0].as_py()):
+        yield pa.record_batch({"stored_path": [_write_part(store, base, part)]})
+
+
+def _cut_between_parts(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+    ends = pc.run_end_encode(batch["part_id"]).run_ends.to_pylist()
+    return (batch.slice(start, end - start) for start, end in pairwise([0, *ends]))
+
+
+def _write_part(store: fs.FileSystem, base: str, runs: Iterator[pa.RecordBatch]) -> str:
+    first = next(runs)
+    first_line = first["line_no"][0].as_py()
+    path = f"{base}/{stored_path(first['file_path'][0].as_py(), first_line)}"
+    draft = f"{dirname(path)}/_draft_{uuid.uuid4().hex}"
+    encode = partial(gzip.compress, compresslevel=1) if path.endswith(".gz") else bytes
+    times = []
+    store.create_dir(dirname(path))
+    with store.open_output_stream(draft, compression=None) as out:
+        if first_line != 1:
+            out.write(encode(LEAD_IN))
+        for run in chain([first], runs):
+            out.write(encode(b"".join(run["text"].cast(pa.large_binary()).to_numpy(zero_copy_only=False))))
+            times.append(pc.max(run["modified_at"]).value * 1000)
+    if isinstance(store, fs.LocalFileSystem):
+        os.utime(draft, ns=(max(times), max(times)))
+    store.move(draft, path)
+    return path

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructType
 
 from tarnhouse.functions.paths import directory_of, file_name_of, unescaped
-from tarnhouse.functions.sql_text import identifier, literal
+from tarnhouse.functions.sql_text import identifier, literal, literals
 from tarnhouse.session import materialize, shared_folder, tallied
 from tarnhouse.sources.csv_dialect import CsvDialect, positional_columns
 from tarnhouse.sources.file_parts import LEAD_IN, continues_at, file_path_of
@@ -65,19 +65,29 @@ class Stage:
             )
         )
 
-    def read_csv(self, dialect: CsvDialect, schema: StructType | str) -> DataFrame:
+    def read_csv(self, dialect: CsvDialect, schema: StructType) -> DataFrame:
         """Read every file by position, with the given names and types, and add each row's ``file_path``."""
-        reader = self.spark.read.schema(schema).options(**dialect.read_options, recursiveFileLookup="true")
-        rows, columns = reader.csv(self.folder.uri), []
-        for field in rows.schema:
-            name = identifier(field.name)
-            columns.append(f"{dialect.without_null_tokens(name)} AS {name}" if field.dataType == StringType() else name)
-        located = rows.selectExpr(*columns, f"{self.relative(unescaped('_metadata.file_path'))} AS file_path")
-        return located.selectExpr("* EXCEPT (file_path)", f"{file_path_of('file_path')} AS file_path")
+        texts = [field.name for field in schema if field.dataType == StringType()]
+        cleaned = {name: F.expr(dialect.without_null_tokens(identifier(name))) for name in texts}
+        return self._scan_csv(dialect, schema).withColumns(cleaned)
 
     def read_records(self, dialect: CsvDialect, width: int) -> DataFrame:
-        """Read every file as untyped records with the fields ``c1`` to ``c<width>``."""
-        return self.read_csv(dialect, positional_columns(width))
+        """Read every file as untyped records: ``file_path`` and the array ``raw_fields``, padded or cut to a width."""
+        cleaned = f"transform(raw_fields, field -> {dialect.without_null_tokens('field')})"
+        has_token = f"arrays_overlap(raw_fields, array({literals(dialect.null_tokens)}))"
+        return (
+            self._scan_csv(dialect, positional_columns(width))
+            .selectExpr("file_path", "array(* EXCEPT (file_path)) AS raw_fields")
+            .selectExpr("file_path", f"if({has_token}, {cleaned}, raw_fields) AS raw_fields")
+        )
+
+    def _scan_csv(self, dialect: CsvDialect, schema: StructType | str) -> DataFrame:
+        reader = self.spark.read.schema(schema).options(**dialect.read_options, recursiveFileLookup="true")
+        return (
+            reader.csv(self.folder.uri)
+            .selectExpr("*", f"{self.relative(unescaped('_metadata.file_path'))} AS stored")
+            .selectExpr("* EXCEPT (stored)", f"{file_path_of('stored')} AS file_path")
+        )
 
     def read_lines(self) -> DataFrame:
         """Every line of every text file as ``file_path, line_no, modified_at, line_text``.
