@@ -1,5 +1 @@
-"""Scalar functions.
-
-Apart from the PDF helper, each takes Spark SQL expressions as text and returns one. Text rather than ``Column``
-lets the same definition serve ``selectExpr`` and the body of a catalog view.
-"""
+"""Scalar functions: lenient casts, path keys, strict JSON, text, and the per-file PDF helper."""

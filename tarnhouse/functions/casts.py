@@ -2,56 +2,67 @@
 
 Spark's own ``try_cast`` is too strict in some places and too generous in others: it rejects ``-5.00`` as an integer,
 but takes ``2019`` and ``2019-02-03 junk`` for dates. So each cast checks the form first, which also spares Spark
-an exception for every bad value.
+an exception for every bad value. Spaces around a value are ignored.
 """
 
 from __future__ import annotations
 
-from tarnhouse.functions.sql_text import fully_matches
+from tarnhouse.functions.sql_text import SqlFunction, literal
 
-_MANTISSA = r"(?:[0-9]++\.?+[0-9]*+|\.[0-9]++)"
+_MANTISSA = r"(?:\d++\.?+\d*+|\.\d++)"
 _ZERO_WITH_EXPONENT = r"[0.]++[eE]"
-_NUMBER = rf"-?\d+| *+[+-]?(?!{_ZERO_WITH_EXPONENT}){_MANTISSA}(?:[eE][+-]?0*[0-9]{{1,5}})? *+"
+_NUMBER = rf"[+-]?(?!{_ZERO_WITH_EXPONENT}){_MANTISSA}(?:[eE][+-]?0*\d{{1,5}})?"
 # Forms of zero that a decimal cast refuses (0e99) or would work on for minutes (1e-999999999).
-_VANISHING_NUMBER = rf" *+[+-]?(?={_ZERO_WITH_EXPONENT}|[0-9.]++[eE]-){_MANTISSA}[eE][+-]?[0-9]++ *+"
+_VANISHING_NUMBER = rf"[+-]?(?={_ZERO_WITH_EXPONENT}|[\d.]++[eE]-){_MANTISSA}[eE][+-]?\d++"
 
-_DAY = r"(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}"
-_TIME = rf"{_DAY}[T ][0-9]{{2}}:[0-9]{{2}}:[0-9]{{2}}(?:\.[0-9]{{1,6}})?(?:Z|[+-][0-9]{{2}}:[0-9]{{2}})?"
+_DAY = r"(?!0000)\d{4}-\d\d-\d\d"
+_CLOCK = r"\d\d:\d\d:\d\d(?:\.\d{1,6})?"
+_ZONE = r"Z|[+-](?:[01]\d|2[0-3]):[0-5]\d"
+
+
+def _has_form(text: str, pattern: str) -> str:
+    return f"{text} RLIKE " + literal(rf"^ *+{pattern} *+\z")
 
 
 def _decimal(text: str, decimal_type: str) -> str:
-    return (
-        f"CASE WHEN {fully_matches(text, _NUMBER)} THEN try_cast({text} AS {decimal_type}) "
-        f"WHEN {fully_matches(text, _VANISHING_NUMBER)} THEN CAST(0 AS {decimal_type}) END"
-    )
+    return f"""
+        CASE WHEN {_has_form(text, _NUMBER)} THEN try_cast({text} AS {decimal_type})
+             WHEN {_has_form(text, _VANISHING_NUMBER)} THEN CAST(0 AS {decimal_type}) END"""
 
 
+@SqlFunction
 def lenient_int(text: str) -> str:
     """A decimal number with optional sign, fraction and exponent as a bigint. Halves go away from zero."""
-    return f"try_cast({_decimal(text, 'DECIMAL(38, 0)')} AS BIGINT)"
+    return rf"""
+        CASE WHEN {text} RLIKE r'^-?\d{{1,18}}\z' THEN CAST({text} AS BIGINT)
+             ELSE try_cast({_decimal(text, "DECIMAL(38, 0)")} AS BIGINT) END"""
 
 
+@SqlFunction
 def lenient_amount(text: str) -> str:
     """Like :func:`lenient_int`, but keeps two decimals."""
     return _decimal(text, "DECIMAL(18, 2)")
 
 
+@SqlFunction
 def lenient_date(text: str) -> str:
     """A real day written as ``yyyy-MM-dd``."""
-    return f"CASE WHEN {fully_matches(text, f' *+{_DAY} *+')} THEN try_cast({text} AS DATE) END"
+    return f"CASE WHEN {_has_form(text, _DAY)} THEN try_cast({text} AS DATE) END"
 
 
+@SqlFunction
 def lenient_time(text: str) -> str:
     """An ISO date and time as a ``timestamp_ntz`` in UTC, whatever the session's zone. No offset means UTC."""
-    tail = f"right(rtrim({text}), 6)"
-    offset = (
-        f"CASE WHEN left({tail}, 1) IN ('+', '-') THEN try_cast({tail} AS INTERVAL HOUR TO MINUTE) "
-        "ELSE INTERVAL '0:00' HOUR TO MINUTE END"
-    )
-    return f"CASE WHEN {fully_matches(text, f' *+{_TIME} *+')} THEN try_cast({text} AS TIMESTAMP_NTZ) - {offset} END"
+    before_zone = literal(rf"^ *+{_DAY}[T ]{_CLOCK}(?=(?:{_ZONE})? *+\z)")
+    tail = f"substring(rtrim({text}), -6)"
+    return f"""
+        try_cast(regexp_substr({text}, {before_zone}) AS TIMESTAMP_NTZ)
+        - CASE WHEN substring({tail}, 1, 1) IN ('+', '-') THEN try_cast({tail} AS INTERVAL HOUR TO MINUTE)
+               ELSE INTERVAL '0:00' HOUR TO MINUTE END"""
 
 
+@SqlFunction
 def money(text: str) -> str:
     """A sum as people write it in letters: up to ten digits with any commas, a point and two digits."""
-    digits = f"replace({text}, ',', '')"
-    return f"CASE WHEN {fully_matches(digits, r'[0-9]{1,10}\.[0-9]{2}')} THEN CAST({digits} AS DECIMAL(12, 2)) END"
+    digits = f"replace(trim({text}), ',', '')"
+    return rf"CASE WHEN {digits} RLIKE r'^\d{{1,10}}\.\d\d\z' THEN CAST({digits} AS DECIMAL(12, 2)) END"

@@ -2,36 +2,30 @@
 
 from __future__ import annotations
 
-from tarnhouse.functions.sql_text import fully_matches, literal
+from pyspark.sql import Column
+from pyspark.sql import functions as F
 
+from tarnhouse.functions.columns import ColumnOrName
 
-def file_name_of(path: str) -> str:
+
+def file_name_of(path: ColumnOrName) -> Column:
     """The text after the last slash."""
-    return f"substring_index({path}, '/', -1)"
+    return F.substring_index(path, "/", -1)
 
 
-def directory_of(path: str) -> str:
+def directory_of(path: ColumnOrName) -> Column:
     """The text before the last slash, empty if there is none."""
-    return f"left({path}, length({path}) - length({file_name_of(path)}) - 1)"
+    return F.left(path, F.length(path) - F.length(file_name_of(path)) - 1)
 
 
-def path_key(path: str, key: str) -> str:
+def path_key(path: ColumnOrName, key: str) -> Column:
     """The text between the first ``key=`` and the next slash, empty if the key is absent."""
-    start = f"instr({path}, {literal(f'{key}=')})"
-    return f"if({start} = 0, '', substring_index(substring({path}, {start} + {len(key) + 1}), '/', 1))"
-
-
-def path_number(text: str) -> str:
-    """A path key as a number. Paths are held to one to nine plain digits; anything else gives null."""
-    return f"CASE WHEN {fully_matches(text, '[0-9]{1,9}')} THEN CAST({text} AS BIGINT) END"
-
-
-def strict_path_number(path: str, key: str) -> str:
-    """A path key as a number, failing the query with the path's name if it isn't one."""
-    message = f"concat({literal(f'bad {key} in path ')}, {path})"
-    return f"coalesce({path_number(path_key(path, key))}, raise_error({message}))"
+    return F.regexp_extract(path, rf"\Q{key}=\E([^/]*)", 1)
 
 
-def unescaped(uri: str) -> str:
-    """A path from Spark's ``_metadata`` column without its percent escapes."""
-    return f"CASE WHEN contains({uri}, '%') THEN url_decode(replace({uri}, '+', '%2B')) ELSE {uri} END"
+def path_number(path: ColumnOrName, key: str, strict: bool = False) -> Column:
+    """A path key of one to nine plain digits as a number. Anything else is null or, if ``strict``, fails the query."""
+    number = F.regexp_substr(path_key(path, key), F.lit(r"^\d{1,9}\z")).cast("bigint")
+    if not strict:
+        return number
+    return F.coalesce(number, F.raise_error(F.concat(F.lit(f"bad {key} in path "), path)))

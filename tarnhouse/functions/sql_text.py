@@ -1,29 +1,40 @@
-"""Quoting for the values and names that are put into SQL text."""
+"""Helpers for the places where Spark takes only SQL text: table definitions and the bodies of views."""
 
 from __future__ import annotations
 
-from collections.abc import Iterable
-from datetime import date, datetime
+from collections.abc import Callable, Iterable
+from functools import update_wrapper
 
-Value = str | int | date | None
+from pyspark.sql import Column
+from pyspark.sql import functions as F
 
 
-def literal(value: Value) -> str:
-    """A Python value as a Spark SQL literal. Times have no zone."""
+class SqlFunction:
+    """Decorates a function from SQL text to SQL text, so that one definition serves DataFrames and views.
+
+    ``lenient_int("c43")`` takes the name of a column and gives a ``Column``; ``lenient_int.sql("c43")`` gives text.
+    """
+
+    def __init__(self, sql: Callable[[str], str]):
+        self.sql = sql
+        update_wrapper(self, sql)
+
+    def __call__(self, column: str) -> Column:
+        return F.expr(self.sql(column))
+
+
+def literal(value: str | int | None) -> str:
+    """A Python value as a Spark SQL literal."""
     if value is None:
         return "NULL"
-    if isinstance(value, datetime):
-        return f"TIMESTAMP_NTZ'{value.isoformat()}'"
-    if isinstance(value, date):
-        return f"DATE'{value.isoformat()}'"
     if isinstance(value, int):
         return str(value)
     # Spark substitutes ${...} in SQL text even between quotes, hence the escaped brace.
     return "'" + value.replace("\\", "\\\\").replace("'", "\\'").replace("${", "$\\u007B") + "'"
 
 
-def literals(values: Iterable[Value]) -> str:
-    """Values as the inside of an ``IN (...)`` list or an ``array(...)``."""
+def literals(values: Iterable[str | int | None]) -> str:
+    """Values as the inside of an ``IN (...)`` list."""
     return ", ".join(map(literal, values))
 
 
@@ -35,17 +46,3 @@ def identifier(name: str) -> str:
 def identifiers(names: Iterable[str]) -> str:
     """Names as a select list."""
     return ", ".join(map(identifier, names))
-
-
-def fully_matches(text: str, pattern: str) -> str:
-    """Whether the whole text matches a Java regular expression."""
-    return f"({text} RLIKE {literal(rf'\A(?:{pattern})\z')})"
-
-
-def evaluated_once(expression: str) -> str:
-    """Wrap a costly expression, such as a parse, for a select list that has no other generator.
-
-    Spark pushes a filter below a projection by copying the projected expression into each of its conditions. It
-    can't do that with the output of a generator.
-    """
-    return f"explode(array({expression}))"

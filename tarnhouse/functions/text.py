@@ -2,44 +2,47 @@
 
 from __future__ import annotations
 
-from tarnhouse.functions.sql_text import literal
+from pyspark.sql import Column
+from pyspark.sql import functions as F
 
+from tarnhouse.functions.columns import ColumnOrName
 
-def trimmed(text: str) -> str:
+
+def trimmed(text: ColumnOrName) -> Column:
     """The text without outer spaces, or null if that leaves nothing."""
-    return f"nullif(trim({text}), '')"
+    return F.nullif(F.trim(text), F.lit(""))
 
 
-def clean_code(text: str) -> str:
+def clean_code(text: ColumnOrName) -> Column:
     """A code such as an airport's: trimmed and upper-cased, null if empty."""
-    return f"upper({trimmed(text)})"
+    return F.upper(trimmed(text))
 
 
-def clean_label(text: str) -> str:
+def clean_label(text: ColumnOrName) -> Column:
     """A label such as an event type: trimmed and lower-cased, null if empty."""
-    return f"lower({trimmed(text)})"
+    return F.lower(trimmed(text))
 
 
-def lines_of(text: str) -> str:
+def lines_of(text: ColumnOrName) -> Column:
     """The array of a text's lines, empty ones included."""
-    return rf"split({text}, '\n')"
+    return F.split(text, "\n")
 
 
-def words_of(text: str) -> str:
+def words_of(text: ColumnOrName) -> Column:
     """The array of a text's words: its longest runs of letters, lower-cased."""
-    return rf"transform(regexp_extract_all({text}, r'\p{{L}}++', 0), word -> lower(word))"
+    return F.transform(F.regexp_extract_all(text, F.lit(r"\p{L}+"), 0), lambda word: F.lower(word))
 
 
-def _label_pattern(label: str) -> str:
+def _labelled_line(label: str) -> str:
     # Case is ignored, and only a line feed ends a line.
-    return literal(rf"(?imdu)^ *+\Q{label}\E *+:(.*)")
+    return rf"(?imd)^ *+\Q{label}\E *+:(.*)"
 
 
-def has_label(text: str, label: str) -> str:
+def has_label(text: ColumnOrName, label: str) -> Column:
     """Whether the text has a line of the form ``label: value``."""
-    return f"({text} RLIKE {_label_pattern(label)})"
+    return F.rlike(text, F.lit(_labelled_line(label)))
 
 
-def labelled_value(text: str, label: str) -> str:
+def labelled_value(text: ColumnOrName, label: str) -> Column:
     """The trimmed value of the text's first ``label: value`` line; null if there is none or it is empty."""
-    return trimmed(f"regexp_extract({text}, {_label_pattern(label)}, 1)")
+    return trimmed(F.regexp_extract(text, _labelled_line(label), 1))

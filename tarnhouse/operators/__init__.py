@@ -1 +1 @@
-"""DataFrame operators that know nothing about flights, events or claims."""
+"""General DataFrame operators that Spark lacks. None of them knows about flights, events or claims."""

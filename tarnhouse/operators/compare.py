@@ -1,4 +1,4 @@
-"""Putting results side by side."""
+"""Putting results below or beside each other."""
 
 from __future__ import annotations
 
@@ -8,17 +8,14 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tarnhouse.functions.sql_text import Value, identifier, literal
 
-
-def stacked(label: str, parts: Mapping[Value, DataFrame]) -> DataFrame:
+def stacked(label: str, parts: Mapping[str | int, DataFrame]) -> DataFrame:
     """All rows of several results with the same columns, behind a column that names each row's result."""
-    labelled = (part.selectExpr(f"{literal(name)} AS {identifier(label)}", "*") for name, part in parts.items())
+    labelled = (part.select(F.lit(name).alias(label), "*") for name, part in parts.items())
     return reduce(DataFrame.unionByName, labelled)
 
 
-def side_by_side(keys: Sequence[str], *sides: DataFrame) -> DataFrame:
-    """A full outer join in which null keys pair up, of results that have one row per key and no other common column."""
-    rows = reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), sides)
-    values = (identifier(column) for column in rows.columns if column not in keys)
-    return rows.groupBy(*keys).agg(*(F.expr(f"max({value}) AS {value}") for value in values))
+def side_by_side(keys: Sequence[str], left: DataFrame, right: DataFrame) -> DataFrame:
+    """A full outer join in which null keys pair up, of results with one row per key and no other common column."""
+    rows = left.unionByName(right, allowMissingColumns=True)
+    return rows.groupBy(*keys).agg(*(F.max(column).alias(column) for column in rows.columns if column not in keys))

@@ -1,19 +1,20 @@
-"""Graph searches as repeated joins. Every step is written to shared storage, so plans stay small and a lost
-executor costs only the step that was running."""
+"""Graph searches as repeated joins.
+
+Every step is written to shared storage, so plans stay small and a lost executor costs only the step that was running.
+"""
 
 from __future__ import annotations
 
 from itertools import count
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
-from tarnhouse.functions.sql_text import identifier, literal
-from tarnhouse.session import materialize, shared_folder, tallied
+from tarnhouse.storage.filesystem import materialize, shared_folder
 
 
 class _Steps:
-    """The stored results of a search's steps."""
+    """The stored results of a search's steps, which all have the columns of the first."""
 
     def __init__(self, first: DataFrame):
         self._spark = first.sparkSession
@@ -21,14 +22,15 @@ class _Steps:
         self._numbers = count()
         self._schema = first.schema
 
-    def add(self, rows: DataFrame, open_condition: str) -> tuple[DataFrame, int]:
+    def add(self, rows: DataFrame, is_open: Column) -> tuple[DataFrame, int]:
         """Store a step. Return its rows that need another step, and their number."""
-        rows, tally = tallied(rows, n_open=open_condition)
-        stored = materialize(rows, f"{self._folder}/step-{next(self._numbers)}")
-        return stored.where(open_condition), tally.get["n_open"]
+        tally = Observation()
+        counted = rows.observe(tally, F.count(F.when(is_open, 1)).alias("n_open"))
+        stored = materialize(counted, f"{self._folder}/step-{next(self._numbers)}")
+        return stored.where(is_open), tally.get["n_open"]
 
     def all_rows(self) -> DataFrame:
-        return self._spark.read.schema(self._schema).option("recursiveFileLookup", "true").parquet(self._folder)
+        return self._spark.read.schema(self._schema).parquet(self._folder, recursiveFileLookup=True)
 
 
 def fewest_hops(edges: DataFrame, graph: str, start: str) -> DataFrame:
@@ -39,50 +41,52 @@ def fewest_hops(edges: DataFrame, graph: str, start: str) -> DataFrame:
     way. Both are null if the node can't be reached.
     """
     edges = materialize(edges.select(graph, "source", "target").distinct())
-    nodes = edges.selectExpr(identifier(graph), "explode(array(source, target)) AS node").distinct()
-    step = nodes.where(f"node = {literal(start)}").selectExpr("*", "0L AS n_hops", "nullif(node, node) AS previous")
+    nodes = edges.select(graph, F.explode(F.array("source", "target")).alias("node")).distinct()
+    step = nodes.where(F.col("node") == start).selectExpr("*", "0L AS n_hops", "string(NULL) AS previous")
     steps = _Steps(step)
     while True:
-        frontier, n_reached = steps.add(step, "true")
+        frontier, n_reached = steps.add(step, is_open=F.lit(True))
         if not n_reached:
             return nodes.join(steps.all_rows(), [graph, "node"], "left")
         step = (
-            edges.join(frontier.selectExpr(identifier(graph), "node AS source", "n_hops"), [graph, "source"])
-            .groupBy(graph, F.expr("target AS node"))
-            .agg(F.expr("min(n_hops) + 1 AS n_hops"), F.expr("min(source) AS previous"))
+            edges.join(frontier.withColumnRenamed("node", "source"), [graph, "source"])
+            .groupBy(graph, F.col("target").alias("node"))
+            .agg((F.min("n_hops") + 1).alias("n_hops"), F.min("source").alias("previous"))
             .join(steps.all_rows(), [graph, "node"], "left_anti")
         )
 
 
 def linked_groups(rows: DataFrame, node: str, parent: str) -> DataFrame:
-    """Find the connected groups among unique nodes that each name at most one parent. Return ``node, anchor``.
+    """Find the connected groups among unique nodes that each name at most one parent. Return ``<node>, anchor``.
 
     The anchor is the node at which the group's chains end, or the smallest node of the loop into which they run. A
     parent that is null or doesn't exist links nothing.
 
     This is pointer jumping. Each open node stands for a stretch of its chain, and doubles it in every step by taking
     over the stretch of the node just ``beyond``, so a chain of n nodes takes log2(n) steps. If two stretches in a row
-    have the same ``smallest`` node, the chain has been once around a loop.
+    have the same ``smallest`` node, the chain has been once around a loop. Both sides of the join are stored tables,
+    so adaptive execution can split it where many nodes point to the same one.
     """
-    node, parent = identifier(node), identifier(parent)
-    step = rows.selectExpr(
-        f"{node} AS node",
-        f"{node} AS smallest",
-        f"{node} AS last",
-        f"{parent} AS beyond",
-        f"if({parent} IS NULL, {node}, NULL) AS anchor",
+    step = rows.select(
+        F.col(node).alias("node"),
+        F.col(node).alias("smallest"),
+        F.col(node).alias("last"),
+        F.col(parent).alias("beyond"),
+        F.when(F.isnull(parent), F.col(node)).alias("anchor"),
     )
     steps = _Steps(step)
     while True:
-        open_nodes, n_open = steps.add(step, "anchor IS NULL")
+        open_nodes, n_open = steps.add(step, is_open=F.isnull("anchor"))
         settled = steps.all_rows().where("anchor IS NOT NULL")
         if not n_open:
-            return settled.selectExpr(f"node AS {node}", "anchor")
-        onward = open_nodes.union(settled).selectExpr("node AS beyond", "struct(smallest, last, beyond, anchor) AS next")
+            return settled.select(F.col("node").alias(node), "anchor")
+        onward = open_nodes.union(settled).selectExpr("node AS beyond", "struct(* EXCEPT (node)) AS next")
         step = open_nodes.join(onward, "beyond", "left").selectExpr(
             "node",
             "least(smallest, next.smallest) AS smallest",
-            "next.last AS last",
-            "next.beyond AS beyond",
-            "if(next IS NULL, last, coalesce(next.anchor, if(smallest = next.smallest, smallest, NULL))) AS anchor",
+            "next.last",
+            "next.beyond",
+            """CASE WHEN next IS NULL THEN last
+                    WHEN next.anchor IS NOT NULL THEN next.anchor
+                    WHEN next.smallest = smallest THEN smallest END AS anchor""",
         )

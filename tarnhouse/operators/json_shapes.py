@@ -30,9 +30,9 @@ def discover_shapes(documents: DataFrame, text: str, time: str) -> DataFrame:
         .mapInArrow(_count_batches, columns)
         .groupBy("json_path", "json_type")
         .agg(
-            F.expr("sum(n_values) AS n_values"),
-            F.expr("min(first_seen) AS first_seen"),
-            F.expr("max(last_seen) AS last_seen"),
+            F.sum("n_values").alias("n_values"),
+            F.min("first_seen").alias("first_seen"),
+            F.max("last_seen").alias("last_seen"),
         )
     )
 

@@ -1,52 +1,37 @@
-"""One row per key, in a batch and across the batches of a stored table."""
+"""One row per key.
+
+These are aggregations and not windows, so each task reduces a hot key to one row before the shuffle.
+"""
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tarnhouse.functions.sql_text import identifier, identifiers
-from tarnhouse.storage.tables import KeyedTable
-
 
-def newest_per_key(
-    rows: DataFrame, keys: Sequence[str], order: Sequence[str], measures: Mapping[str, str] | None = None
-) -> DataFrame:
-    """Keep each key's row with the greatest ``order`` values, null being lowest.
+def newest_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str], **measures: Column) -> DataFrame:
+    """Keep each key's row with the greatest ``order`` columns, null being lowest. The other columns break ties.
 
-    ``measures`` are aggregates over all of the key's rows, by name; one replaces a column of the same name. This is
-    an aggregation and not a window, so each task reduces a hot key to one row before the shuffle.
+    ``measures`` adds columns that aggregate all of the key's rows.
     """
-    measures = measures or {}
-    payload = [column for column in rows.columns if column not in keys and column not in measures]
-    newest = f"max_by(struct({identifiers(payload)}), struct({', '.join(order)})) AS newest"
-    others = (f"{aggregate} AS {identifier(name)}" for name, aggregate in measures.items())
-    return rows.groupBy(*keys).agg(*map(F.expr, (newest, *others))).select(*keys, "newest.*", *measures)
+    return _one_per_key(F.max, rows, keys, order, measures)
 
 
-def merge_changes(
-    table: KeyedTable, delivery: DataFrame, order: Sequence[str], measures: Mapping[str, str] | None = None
-) -> DataFrame:
-    """The rows to apply to a table so that it holds the newest of its own rows and a delivery's.
+def oldest_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str], **measures: Column) -> DataFrame:
+    """Like :func:`newest_per_key`, but keeps the row with the smallest ``order`` columns."""
+    return _one_per_key(F.min, rows, keys, order, measures)
 
-    There is one for each key of the delivery. Its ``outcome`` is ``inserted``, ``updated``, or ``stale`` if the
-    stored row is at least as new and stays. ``measures`` can tell the stored row by ``is_stored``. The delivery is
-    read twice, for its keys and for its rows, so store it first if it is costly to compute.
-    """
-    candidates = delivery.selectExpr("*", "false AS is_stored")
-    if table.exists:
-        stored = table.lookup(delivery).selectExpr(*map(identifier, delivery.columns), "true AS is_stored")
-        candidates = candidates.unionByName(stored)
-    merged = newest_per_key(
-        candidates, table.keys, [*order, "is_stored"], {**(measures or {}), "was_stored": "max(is_stored)"}
-    )
-    outcome = "CASE WHEN is_stored THEN 'stale' WHEN was_stored THEN 'updated' ELSE 'inserted' END"
-    return merged.selectExpr("* EXCEPT (is_stored, was_stored)", f"{outcome} AS outcome")
-
-
-def with_last_outcome(table: KeyedTable) -> DataFrame:
-    """A merged table with what its last merge did to each row; ``kept`` if that merge didn't mention the key."""
-    outcome = f"if(changed_in = {table.next_batch - 1}, outcome, 'kept') AS outcome"
-    return table.read().selectExpr("* EXCEPT (outcome, changed_in)", outcome)
+
+def _one_per_key(
+    pick: Callable[[Column], Column],
+    rows: DataFrame,
+    keys: Sequence[str],
+    order: Sequence[str],
+    measures: dict[str, Column],
+) -> DataFrame:
+    others = [column for column in rows.columns if column not in keys and column not in order]
+    picked = pick(F.struct(*order, *others)).alias("picked")
+    grouped = rows.groupBy(*keys).agg(picked, *(measure.alias(name) for name, measure in measures.items()))
+    return grouped.select(*keys, "picked.*", *measures).select(*rows.columns, *measures)

@@ -2,64 +2,48 @@
 
 from __future__ import annotations
 
+from collections import defaultdict
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tarnhouse.functions.sql_text import identifier, identifiers, literal, literals
 from tarnhouse.operators.compare import stacked
 
 
-def _group_sizes(rows: DataFrame, groupings: Sequence[Sequence[str]]) -> DataFrame:
-    """Count rows by several groupings in one scan. Columns outside a row's ``grouping_no`` are null.
-
-    Every grouping also gets a row with a null ``n_rows``, so that it is reported even if the table is empty.
-    """
-    columns = list(dict.fromkeys(column for grouping in groupings for column in grouping))
-    variants = []
-    for grouping_no, grouping in enumerate(groupings):
-        values = (f"{identifier(column) if column in grouping else 'NULL'} AS {identifier(column)}" for column in columns)
-        variants.append(f"struct({grouping_no}L AS grouping_no, {', '.join(values)})")
-    sizes = (
-        rows.selectExpr(f"inline(array({', '.join(variants)}))")
-        .groupBy("grouping_no", *columns)
-        .agg(F.expr("count(*) AS n_rows"))
-    )
-    placeholders = rows.sparkSession.range(len(groupings), numPartitions=1).toDF("grouping_no")
-    return sizes.unionByName(placeholders, allowMissingColumns=True)
+def _with_placeholders(counts: DataFrame, number: str, n_numbers: int) -> DataFrame:
+    """Add a row of nulls for each number, so that all of them are reported even if the table is empty."""
+    placeholders = counts.sparkSession.range(n_numbers, numPartitions=1).toDF(number)
+    return counts.unionByName(placeholders, allowMissingColumns=True)
 
 
 def profile_columns(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Per column: nulls, distinct values, extremes in the column's own order, and the most frequent value.
 
-    Values are returned as text. Among equally frequent values the smallest is reported.
+    Values are returned as text. Among equally frequent values the smallest is reported. Columns of one type are
+    counted together, so each is read once and keeps its type until the end.
     """
+    by_type = defaultdict(list)
+    for column in columns:
+        by_type[rows.schema[column].dataType].append(column)
+    return reduce(DataFrame.union, (_profile_alike(rows, alike) for alike in by_type.values()))
 
-    def as_text(template: str) -> str:
-        return f"coalesce({', '.join(f'string({template.format(identifier(column))})' for column in columns)})"
 
-    counts = _group_sizes(rows, [[column] for column in columns])
-    has_value = " OR ".join(f"{identifier(column)} IS NOT NULL" for column in columns)
+def _profile_alike(rows: DataFrame, columns: list[str]) -> DataFrame:
+    counts = rows.select(F.posexplode(F.array(*columns)).alias("place", "value")).groupBy("place", "value").count()
+    by_frequency = F.when(F.isnotnull("value"), F.struct(F.negative("count"), "value"))
     return (
-        counts.selectExpr("*", f"{has_value} AS has_value")
-        .groupBy("grouping_no")
+        _with_placeholders(counts, "place", len(columns))
+        .groupBy(F.get(F.lit(columns), F.col("place").cast("int")).alias("column_name"))
         .agg(
-            F.expr("coalesce(sum(n_rows) FILTER (WHERE NOT has_value), 0) AS n_nulls"),
-            F.expr("count_if(has_value) AS n_distinct"),
-            F.expr(f"{as_text('min({})')} AS min_value"),
-            F.expr(f"{as_text('max({})')} AS max_value"),
-            F.expr(f"min(struct(-n_rows AS rarity, {identifiers(columns)})) FILTER (WHERE has_value) AS top"),
-        )
-        .selectExpr(
-            f"array({literals(columns)})[grouping_no] AS column_name",
-            "n_nulls",
-            "n_distinct",
-            "min_value",
-            "max_value",
-            f"{as_text('top.{}')} AS top_value",
-            "coalesce(-top.rarity, 0) AS top_count",
+            F.zeroifnull(F.sum(F.when(F.isnull("value"), F.col("count")))).alias("n_nulls"),
+            F.count("value").alias("n_distinct"),
+            F.min("value").cast("string").alias("min_value"),
+            F.max("value").cast("string").alias("max_value"),
+            F.min(by_frequency)["value"].cast("string").alias("top_value"),
+            F.zeroifnull(F.max(F.when(F.isnotnull("value"), F.col("count")))).alias("top_count"),
         )
     )
 
@@ -67,26 +51,40 @@ def profile_columns(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
 def compare_partition_keys(rows: DataFrame, candidates: Sequence[Sequence[str]]) -> DataFrame:
     """For each candidate list of columns: how many partitions it makes, and how even their row counts are.
 
-    The median, the lower of two middle values, is exact. It is read off a histogram of partition sizes, and N rows
-    can't make more than about the square root of 2N different sizes.
+    Rows are counted once by all of the columns, and each candidate adds up those counts. The median, the lower of two
+    middle values, is exact. It is read off a histogram of partition sizes, and N rows can't make more than about the
+    square root of 2N different sizes.
     """
-    by_size = "OVER (PARTITION BY grouping_no ORDER BY n_rows)"
+    columns = list(dict.fromkeys(column for candidate in candidates for column in candidate))
+    masked = (
+        F.when(F.col("place").isin([at for at, keys in enumerate(candidates) if column in keys]), F.col(column))
+        for column in columns
+    )
+    histogram = (
+        rows.groupBy(*columns)
+        .count()
+        .withColumn("place", F.explode(F.sequence(F.lit(0), F.lit(len(candidates) - 1))))
+        .groupBy("place", *masked)
+        .agg(F.sum("count").alias("n_rows"))
+        .groupBy("place", "n_rows")
+        .agg(F.count("*").alias("n_alike"))
+    )
+    candidate = Window.partitionBy("place")
+    past_middle = 2 * F.sum("n_alike").over(candidate.orderBy("n_rows")) >= F.sum("n_alike").over(candidate)
+    names = F.lit([",".join(keys) for keys in candidates])
     return (
-        _group_sizes(rows, candidates)
-        .groupBy("grouping_no", "n_rows")
-        .agg(F.expr("count(n_rows) AS n_alike"))
-        .selectExpr("*", f"2 * sum(n_alike) {by_size} >= sum(n_alike) OVER (PARTITION BY grouping_no) AS past_middle")
-        .groupBy("grouping_no")
+        _with_placeholders(histogram, "place", len(candidates))
+        .withColumn("past_middle", past_middle)
+        .groupBy("place")
         .agg(
-            F.expr("sum(n_alike) AS n_partitions"),
-            F.expr("min(n_rows) AS min_rows"),
-            F.expr("min(n_rows) FILTER (WHERE past_middle) AS median_rows"),
-            F.expr("max(n_rows) AS max_rows"),
-            F.expr("max(n_rows) / sum(n_rows * n_alike) AS largest_share"),
-        )
-        .selectExpr(
-            f"array({literals(map(','.join, candidates))})[grouping_no] AS partition_keys", "* EXCEPT (grouping_no)"
+            F.get(names, F.col("place").cast("int")).alias("partition_keys"),
+            F.zeroifnull(F.sum("n_alike")).alias("n_partitions"),
+            F.min("n_rows").alias("min_rows"),
+            F.min(F.when(F.col("past_middle"), F.col("n_rows"))).alias("median_rows"),
+            F.max("n_rows").alias("max_rows"),
+            (F.max("n_rows") / F.sum(F.col("n_rows") * F.col("n_alike"))).alias("largest_share"),
         )
+        .drop("place")
     )
 
 
@@ -106,16 +104,18 @@ def unknown_keys(checks: Sequence[KeyCheck]) -> DataFrame:
 
     Both sides are reduced to distinct values before they meet, so a frequent value is one row in the joins.
     """
-    used = stacked("source_column", {check.name: check.source.select(check.column).toDF("key_value") for check in checks})
+    key = ["source_column", "key_value"]
+    used = stacked("source_column", {one.name: one.source.select(one.column).toDF("key_value") for one in checks})
     known = stacked(
-        "source_column", {check.name: check.target.select(check.target_column).toDF("key_value") for check in checks}
+        "source_column", {one.name: one.target.select(one.target_column).toDF("key_value") for one in checks}
     ).distinct()
+    repairs = known.withColumnRenamed("key_value", "repaired").withColumn("found", F.lit(True))
     return (
         used.where("key_value IS NOT NULL")
-        .groupBy("source_column", "key_value")
-        .agg(F.expr("count(*) AS n_rows"))
-        .join(known, ["source_column", "key_value"], "left_anti")
-        .selectExpr("*", "upper(trim(key_value)) AS repaired")
-        .join(known.selectExpr("source_column", "key_value AS repaired", "true AS found"), ["source_column", "repaired"], "left")
-        .selectExpr("source_column", "key_value", "n_rows", "found IS NOT NULL AS repairable")
+        .groupBy(*key)
+        .agg(F.count("*").alias("n_rows"))
+        .join(known, key, "left_anti")
+        .withColumn("repaired", F.upper(F.trim("key_value")))
+        .join(repairs, ["source_column", "repaired"], "left")
+        .select(*key, "n_rows", F.isnotnull("found").alias("repairable"))
     )

@@ -12,7 +12,6 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tarnhouse.functions.sql_text import identifier
 from tarnhouse.session import ship_with_tasks
 
 ship_with_tasks(__name__)
@@ -29,23 +28,22 @@ def least_squares(
     Spark counts equal points and reduces each group to its sums of products. Those are exact, and so is the small
     system solved from them, which means that no tolerance has to decide whether features are collinear.
     """
-    terms = [f"CAST({term} AS DECIMAL(19, 0))" for term in ("1", *map(identifier, (*features, target)))]
-    size = len(terms)
+    terms = [term.cast("decimal(19,0)") for term in (F.lit(1), *map(F.col, (*features, target)))]
+    size, count = len(terms), F.col("count")
 
     @F.arrow_udf("array<double>")
-    def fit(sums: pa.Array) -> pa.Array:
+    def solved(sums: pa.Array) -> pa.Array:
         return pa.array([_solve(group, size) for group in sums.to_pylist()], pa.list_(pa.float64()))
 
-    products = ", ".join(f"sum(count * {left} * {right})" for left, right in combinations_with_replacement(terms, 2))
+    products = (F.sum(count * left * right) for left, right in combinations_with_replacement(terms, 2))
     names = ["intercept", *(f"{feature}_weight" for feature in features), "rmse"]
-    fitted = (f"if(n_rows >= {min_rows}, fit[{place}], NULL) AS {identifier(name)}" for place, name in enumerate(names))
     return (
         rows.groupBy(*keys, *features, target)
         .count()
         .groupBy(*keys)
-        .agg(F.expr("sum(count) AS n_rows"), F.expr(f"array({products}) AS sums"))
-        .withColumn("fit", fit("sums"))
-        .selectExpr(*keys, "n_rows", *fitted)
+        .agg(F.sum(count).alias("n_rows"), F.array(*products).alias("sums"))
+        .withColumn("fit", F.when(F.col("n_rows") >= min_rows, solved("sums")))
+        .select(*keys, "n_rows", *(F.get("fit", place).alias(name) for place, name in enumerate(names)))
     )
 
 

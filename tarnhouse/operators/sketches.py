@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tarnhouse.functions.sql_text import identifier
@@ -18,16 +18,17 @@ def trailing_distinct_counts(rows: DataFrame, day: str, item: str, spans: Sequen
 
     Each day is sketched once, and its sketch is handed to the later days whose spans reach back to it.
     """
-    day = identifier(day)
-    estimates = (
-        f"hll_sketch_estimate(hll_union_agg(if(age < {span}, sketch, NULL))) AS distinct_{span}d" for span in spans
-    )
+
+    def estimate(span: int) -> Column:
+        sketches = F.when(F.col("age") < span, F.col("sketch"))
+        return F.hll_sketch_estimate(F.hll_union_agg(sketches)).alias(f"distinct_{span}d")
+
     return (
         rows.groupBy(day)
-        .agg(F.expr("count(*) AS n_rows"), F.expr(f"hll_sketch_agg({identifier(item)}, {_HLL_PRECISION}) AS sketch"))
-        .selectExpr("*", f"explode(sequence(0, {max(spans) - 1})) AS age")
-        .groupBy(F.expr(f"date_add({day}, age) AS {day}"))
-        .agg(F.expr("max(if(age = 0, n_rows, NULL)) AS n_rows"), *map(F.expr, estimates))
+        .agg(F.count("*").alias("n_rows"), F.hll_sketch_agg(item, _HLL_PRECISION).alias("sketch"))
+        .withColumn("age", F.explode(F.sequence(F.lit(0), F.lit(max(spans) - 1))))
+        .groupBy(F.date_add(day, "age").alias(day))
+        .agg(F.max(F.when(F.col("age") == 0, F.col("n_rows"))).alias("n_rows"), *map(estimate, spans))
         .where("n_rows IS NOT NULL")
     )
 
@@ -38,17 +39,15 @@ def frequent_items(rows: DataFrame, item: str, min_share: float, max_error: floa
     An estimate is off by at most ``max_error`` times the total. Tasks sketch their own rows, and the sketches are
     merged in groups first, so that the last merge doesn't grow with the number of tasks.
     """
-    item = identifier(item)
     # A frequent-items sketch that tracks k items is off by less than 3.5 / k of the total.
     tracked = int(4 / max_error)
-    sketches = (
-        rows.where(f"{item} IS NOT NULL")
-        .groupBy(F.expr(f"spark_partition_id() % {n_groups} AS group_no"))
-        .agg(F.expr(f"approx_top_k_accumulate({item}, {tracked}) AS sketch"), F.expr("count(*) AS n_rows"))
-    )
-    # Grouping by a constant gives no row for no input, where Spark's ungrouped merge would fail.
-    merged = sketches.groupBy(F.expr("n_rows > 0")).agg(
-        F.expr(f"approx_top_k_combine(sketch, {tracked}) AS sketch"), F.expr("sum(n_rows) AS n_total")
+    sketch = F.expr(f"approx_top_k_accumulate({identifier(item)}, {tracked})")
+    return (
+        rows.groupBy((F.spark_partition_id() % n_groups).alias("group_no"))
+        .agg(sketch.alias("sketch"), F.count(item).alias("n_rows"))
+        # Grouping by a constant gives no row for no input, where Spark's ungrouped merge would fail.
+        .groupBy(F.col("n_rows") >= 0)
+        .agg(F.expr(f"approx_top_k_combine(sketch, {tracked})").alias("sketch"), F.sum("n_rows").alias("n_total"))
+        .select(F.inline(F.expr(f"approx_top_k_estimate(sketch, {tracked})")).alias(item, "n_estimate"), "n_total")
+        .where(F.isnotnull(item) & (F.col("n_estimate") >= min_share * F.col("n_total")))
     )
-    estimates = f"inline(approx_top_k_estimate(sketch, {tracked})) AS ({item}, n_estimate)"
-    return merged.selectExpr(estimates, "n_total").where(f"n_estimate >= {min_share} * n_total")

@@ -14,8 +14,7 @@ from pyspark.sql.types import StructType
 from tarnhouse.functions import pdf
 from tarnhouse.session import ship_with_tasks
 
-ship_with_tasks(__name__)
-ship_with_tasks(pdf.__name__)
+ship_with_tasks(__name__, pdf.__name__)
 
 PageReader = Callable[[bytes], list[list[str]]]
 
@@ -43,7 +42,8 @@ def extract_text(files: DataFrame, reader: PageReader = pdf.read_pages) -> DataF
 
 def _extract_batches(reader: PageReader, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        texts = pa.RecordBatch.from_pylist([_extract(reader, file.as_py()) for file in batch["file_bytes"]], _TEXT_COLUMNS)
+        extracted = [_extract(reader, file.as_py()) for file in batch["file_bytes"]]
+        texts = pa.RecordBatch.from_pylist(extracted, _TEXT_COLUMNS)
         kept = batch.drop_columns(["file_bytes"])
         yield pa.record_batch(kept.columns + texts.columns, names=kept.schema.names + texts.schema.names)
 

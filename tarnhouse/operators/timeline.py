@@ -1,55 +1,59 @@
 """As-of joins and validity periods that hold up when one key has most of the rows.
 
 The usual window ordered by time within each key puts a whole key into one task. Here each key's timeline is cut into
-hours. A small summary, one row per key and hour, tells every hour what happened before it, and the hours are then
-worked on independently.
+hours. A summary, one row per key and hour, tells every hour what happened before it, and the hours are then worked on
+independently. Times are ``timestamp_ntz`` and never null.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
+from datetime import datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tarnhouse.functions.sql_text import identifier, identifiers
-from tarnhouse.session import materialize
+from tarnhouse.functions.columns import time_literal
+from tarnhouse.storage.filesystem import materialize
+
+# The kinds of row within an hour, in the order that they take when their times are equal.
+_OPENING, _GIVER, _READER = range(3)
 
 
 def with_neighbour(
     rows: DataFrame,
     keys: Sequence[str],
     time: str,
-    value: str,
+    value: Column,
     later: bool = False,
     readers: DataFrame | None = None,
 ) -> DataFrame:
     """Add ``neighbour``: the ``value`` of the key's row just before in time, or just after if ``later``.
 
-    ``rows`` has at most one row per key and time, and no null value. ``readers`` are further rows with the same key
-    and time columns; they get a neighbour too, counting a row at their very time, but are nobody's neighbour.
+    ``rows`` has at most one row per key and time, and no null value. If ``readers`` with the same key and time columns
+    are given, they are returned instead, and a row at a reader's very time counts as its neighbour.
     """
-    key_list, direction = identifiers(keys), "DESC" if later else "ASC"
-    hour = f"timestampdiff(HOUR, TIMESTAMP_NTZ'0001-01-01 00:00:00', {identifier(time)}) AS hour_no"
-    marks = rows.selectExpr("*", hour, f"{value} AS passed_on", "1 AS role")
-    if readers is not None:
-        marks = marks.unionByName(readers.selectExpr("*", hour, "2 AS role"), allowMissingColumns=True)
+    direction = F.desc_nulls_first if later else F.asc_nulls_first
+    hour_no = F.timestamp_diff("HOUR", time_literal(datetime.min), time)
 
-    def last_before(partition: str, order: str) -> str:
-        frame = "ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
-        return f"last(passed_on) IGNORE NULLS OVER (PARTITION BY {partition} ORDER BY {order} {frame})"
+    def passed_on(within: Sequence[str], *order: Column | str) -> Column:
+        before = Window.partitionBy(*within).orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
+        return F.last("passed_on", ignorenulls=True).over(before)
 
-    closing = f"{'min_by' if later else 'max_by'}(passed_on, if(role = 1, {identifier(time)}, NULL)) AS passed_on"
+    marks = rows.withColumns({"hour_no": hour_no, "passed_on": value, "role": F.lit(_GIVER)})
+    if readers is not None:
+        asking = readers.withColumns({"hour_no": hour_no, "role": F.lit(_READER)})
+        marks = marks.unionByName(asking, allowMissingColumns=True)
+    closing = (F.min_by if later else F.max_by)("passed_on", F.when(F.col("role") == _GIVER, F.col(time)))
     openings = (
         marks.groupBy(*keys, "hour_no")
-        .agg(F.expr(closing))
-        .selectExpr(*keys, "hour_no", f"{last_before(key_list, f'hour_no {direction}')} AS passed_on", "0 AS role")
+        .agg(closing.alias("passed_on"))
+        .withColumns({"passed_on": passed_on(keys, direction("hour_no")), "role": F.lit(_OPENING)})
     )
-    neighbour = last_before(f"{key_list}, hour_no", f"{identifier(time)} {direction} NULLS FIRST, role")
     return (
         marks.unionByName(openings, allowMissingColumns=True)
-        .selectExpr("*", f"{neighbour} AS neighbour")
-        .where("role = 1" if readers is None else "role = 2")
+        .withColumn("neighbour", passed_on([*keys, "hour_no"], direction(time), "role"))
+        .where(F.col("role") == (_GIVER if readers is None else _READER))
         .select(*(rows if readers is None else readers).columns, "neighbour")
     )
 
@@ -57,13 +61,13 @@ def with_neighbour(
 def as_of_join(facts: DataFrame, states: DataFrame, keys: Sequence[str], fact_time: str, state_time: str) -> DataFrame:
     """Give each fact the other columns of its key's last state at or before its time, or nulls if there is none.
 
-    ``states`` has at most one row per key and time. Facts are never paired with more than one state.
+    ``states`` has at most one row per key and time. Facts are never paired with more than one state. They are read
+    twice, so store them first if they are costly to compute.
     """
     attributes = [column for column in states.columns if column not in (*keys, state_time)]
-    timeline = states.selectExpr(
-        *keys, f"{identifier(state_time)} AS {identifier(fact_time)}", f"struct({identifiers(attributes)}) AS state"
-    )
-    return with_neighbour(timeline, keys, fact_time, "state", readers=facts).select(*facts.columns, "neighbour.*")
+    timeline = states.select(*keys, F.col(state_time).alias(fact_time), F.struct(*attributes).alias("state"))
+    matched = with_neighbour(timeline, keys, fact_time, F.col("state"), readers=facts)
+    return matched.select(*facts.columns, "neighbour.*")
 
 
 def validity_periods(states: DataFrame, keys: Sequence[str], time: str, attributes: Sequence[str]) -> DataFrame:
@@ -71,9 +75,14 @@ def validity_periods(states: DataFrame, keys: Sequence[str], time: str, attribut
 
     Each period has ``valid_from``, ``valid_to`` (null for the last) and ``is_current``.
     """
-    state = f"struct({identifiers(attributes)})"
-    timeline = states.selectExpr(*keys, f"{identifier(time)} AS valid_from", *attributes)
-    changes = with_neighbour(timeline, keys, "valid_from", state).where(f"NOT neighbour <=> {state}").drop("neighbour")
-    return with_neighbour(materialize(changes), keys, "valid_from", "valid_from", later=True).selectExpr(
-        *keys, "valid_from", "neighbour AS valid_to", *attributes, "neighbour IS NULL AS is_current"
+    state = F.struct(*attributes)
+    timeline = states.select(*keys, F.col(time).alias("valid_from"), *attributes)
+    changes = with_neighbour(timeline, keys, "valid_from", state).where(~state.eqNullSafe(F.col("neighbour")))
+    starts = materialize(changes.drop("neighbour"))
+    return with_neighbour(starts, keys, "valid_from", F.col("valid_from"), later=True).select(
+        *keys,
+        "valid_from",
+        F.col("neighbour").alias("valid_to"),
+        *attributes,
+        F.isnull("neighbour").alias("is_current"),
     )

@@ -1 +1 @@
-"""Batch jobs and marts for the flight lake, the event feed and the claim documents."""
+"""Batch jobs and marts, by subject: the CSV lake, flights, the event feed and claim documents."""

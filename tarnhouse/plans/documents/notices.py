@@ -1,4 +1,4 @@
-"""A document stage, worked out from its change notices, and the text of its PDFs.
+"""A document stage, worked out from its change notices.
 
 A notice is a row ``change_id, file_path, changed_at, file_bytes``; null bytes mean that the file was removed. Notices
 may come late or twice, so a path's state is always that of its latest change, not of its last notice.
@@ -9,35 +9,38 @@ from __future__ import annotations
 from datetime import date
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from tarnhouse.functions.paths import file_name_of
-from tarnhouse.functions.sql_text import literal
 from tarnhouse.operators.newest import newest_per_key
-from tarnhouse.operators.text_extraction import extract_text
 from tarnhouse.storage.lakehouse import Lakehouse
 from tarnhouse.storage.tables import VersionedTable
 
 CHANGE_ORDER = ("changed_at", "change_id")
 IS_PDF = r"file_path RLIKE r'(?i)\.pdf\z'"
-NAMED_CLAIM = f"regexp_substr({file_name_of('file_path')}, 'CL[0-9]+')"
 
-TEXTS = "conformed.pdf_text"
+
+def without_contents(notices: DataFrame) -> DataFrame:
+    """Notices with ``size_bytes`` and ``sha256`` in place of their bytes, and so cheap to shuffle."""
+    size = F.length("file_bytes").cast("bigint")
+    return notices.select(
+        "file_path", "change_id", "changed_at", size.alias("size_bytes"), F.sha2("file_bytes", 256).alias("sha256")
+    )
 
 
 def directory_listing(notices: DataFrame, before: date | None = None) -> DataFrame:
     """Name, size and time of the files that are on the stage now, or that were on it at an earlier time."""
     if before:
-        notices = notices.where(f"changed_at < {literal(before)}")
-    sizes = notices.selectExpr("file_path", *CHANGE_ORDER, "bigint(length(file_bytes)) AS size_bytes")
+        notices = notices.where(F.col("changed_at") < before)
     return (
-        newest_per_key(sizes, ["file_path"], CHANGE_ORDER)
+        newest_per_key(without_contents(notices).drop("sha256"), ["file_path"], CHANGE_ORDER)
         .where("size_bytes IS NOT NULL")
-        .selectExpr(
+        .select(
             "file_path",
-            f"{file_name_of('file_path')} AS file_name",
+            file_name_of("file_path").alias("file_name"),
             "size_bytes",
-            "changed_at AS last_modified",
-            f"{IS_PDF} AS is_pdf",
+            F.col("changed_at").alias("last_modified"),
+            F.expr(IS_PDF).alias("is_pdf"),
         )
     )
 
@@ -46,11 +49,11 @@ def listing_changes(earlier: DataFrame, later: DataFrame) -> DataFrame:
     """The files that were ``added``, ``removed`` or ``modified`` in size or time between two listings."""
     old = earlier.selectExpr("file_path", "size_bytes AS old_size", "last_modified AS old_modified")
     new = later.selectExpr("file_path", "size_bytes AS new_size", "last_modified AS new_modified")
-    kind = "CASE WHEN old_size IS NULL THEN 'added' WHEN new_size IS NULL THEN 'removed' ELSE 'modified' END"
+    kind = F.when(F.isnull("old_size"), "added").when(F.isnull("new_size"), "removed").otherwise("modified")
     return (
         old.join(new, "file_path", "full")
-        .where("NOT (old_size <=> new_size AND old_modified <=> new_modified)")
-        .selectExpr("file_path", f"{kind} AS change_kind", "old_size", "old_modified", "new_size", "new_modified")
+        .where("old_size IS DISTINCT FROM new_size OR old_modified IS DISTINCT FROM new_modified")
+        .select("file_path", kind.alias("change_kind"), "old_size", "old_modified", "new_size", "new_modified")
     )
 
 
@@ -68,17 +71,3 @@ class DirectoryTable:
         earlier = self.read() if self._table.exists else listing.limit(0)
         self._table.replace(listing)
         return listing_changes(earlier, self.read())
-
-
-def pdf_texts(notices: DataFrame) -> DataFrame:
-    """The text or the error of every PDF now on the stage, with the ``claim_ref`` in its file name.
-
-    Superseded versions are dropped first, so each file is extracted once.
-    """
-    current = newest_per_key(notices.where(IS_PDF), ["file_path"], CHANGE_ORDER).where("file_bytes IS NOT NULL")
-    texts = extract_text(current.select("file_path", "changed_at", "file_bytes"))
-    return texts.selectExpr("*", f"{NAMED_CLAIM} AS claim_ref")
-
-
-def store_pdf_texts(house: Lakehouse, notices: DataFrame) -> DataFrame:
-    return house.save(TEXTS, pdf_texts(notices))

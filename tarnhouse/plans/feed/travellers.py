@@ -10,12 +10,9 @@ from tarnhouse.operators.newest import newest_per_key
 from tarnhouse.operators.timeline import validity_periods
 from tarnhouse.storage.lakehouse import Lakehouse
 
-DIMENSION = "modeled.travellers"
+PROFILES, DIMENSION, HISTORY = "conformed.traveller_profiles", "modeled.travellers", "modeled.traveller_history"
 
-_ATTRIBUTES = (
-    f"coalesce({clean_label('segment')}, 'unknown') AS segment",
-    f"{clean_code('home_airport')} AS home_airport",
-)
+NO_SEGMENT = "unknown"
 
 
 def latest_profiles(revisions: DataFrame) -> DataFrame:
@@ -25,21 +22,28 @@ def latest_profiles(revisions: DataFrame) -> DataFrame:
 
 def profile_states(revisions: DataFrame) -> DataFrame:
     """The cleaned segment and home airport at each time of change. Of revisions at one time the highest counts."""
-    keys = ["traveller_no", "updated_at"]
-    states = newest_per_key(revisions.select(*keys, "revision", "segment", "home_airport"), keys, ["revision"])
-    return states.selectExpr(*keys, *_ATTRIBUTES)
+    states = newest_per_key(revisions.drop("full_name"), ["traveller_no", "updated_at"], ["revision"])
+    return _cleaned(states).drop("revision")
 
 
 def build_traveller_dimension(house: Lakehouse, events: DataFrame, revisions: DataFrame) -> DataFrame:
     """Store one row for each traveller with events. Those without a profile get a placeholder, so no join loses any."""
-    seen = events.groupBy("traveller_no").agg(F.expr("min(ts) AS first_event_at"))
-    dimension = seen.join(latest_profiles(revisions), "traveller_no", "left").selectExpr(
-        "traveller_no", "revision IS NOT NULL AS has_profile", "full_name", *_ATTRIBUTES, "first_event_at"
+    dimension = (
+        events.groupBy("traveller_no")
+        .agg(F.min("ts").alias("first_event_at"))
+        .join(latest_profiles(revisions), "traveller_no", "left")
+        .withColumn("has_profile", F.isnotnull("revision"))
+        .select("traveller_no", "has_profile", "full_name", "segment", "home_airport", "first_event_at")
     )
-    return house.save(DIMENSION, dimension)
+    return house.save(DIMENSION, _cleaned(dimension))
 
 
 def build_traveller_history(house: Lakehouse, revisions: DataFrame) -> DataFrame:
-    """Store ``modeled.traveller_history``: the periods during which a traveller's segment and home airport held."""
+    """Store the periods during which a traveller's segment and home airport held."""
     periods = validity_periods(profile_states(revisions), ["traveller_no"], "updated_at", ["segment", "home_airport"])
-    return house.save("modeled.traveller_history", periods)
+    return house.save(HISTORY, periods)
+
+
+def _cleaned(profiles: DataFrame) -> DataFrame:
+    segment = F.coalesce(clean_label("segment"), F.lit(NO_SEGMENT))
+    return profiles.withColumns({"segment": segment, "home_airport": clean_code("home_airport")})

@@ -7,14 +7,15 @@ from dataclasses import asdict
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from tarnhouse.errors import LoadCheckError
-from tarnhouse.functions.sql_text import literals
 from tarnhouse.operators.compare import stacked
 from tarnhouse.operators.scan_metrics import measure
-from tarnhouse.plans.export import BACKFILL, EXPORT_DIALECT, Slice, export_slices, in_slices
-from tarnhouse.plans.layouts import COARSE, FLAT, month_detail, month_summary, open_lake
-from tarnhouse.plans.market import HUB_MARKET, Market, MarketMart, in_report_order
+from tarnhouse.plans.lake.export import EXPORT_DIALECT, export_slices
+from tarnhouse.plans.lake.layouts import FLAT, month_detail, month_summary, open_lake
+from tarnhouse.plans.lake.market import HUB_MARKET, Market, MarketMart, in_report_order
+from tarnhouse.plans.lake.slices import BACKFILL, Slice, in_slices
 from tarnhouse.sources.external import ExternalTables
 from tarnhouse.sources.stage import Stage
 from tarnhouse.storage.lakehouse import Lakehouse
@@ -32,23 +33,24 @@ def run_flight_lake(
     Every step replaces its own output, so after a stop anywhere the job is simply run again.
     """
     lake = Stage(house.spark, lake_folder)
-    export_slices(flights, lake, slices)
+    export_slices(house, flights, lake, slices)
     tables = open_lake(house, lake, dialect=EXPORT_DIALECT)
     check_export(tables, flights, slices)
-    mart = MarketMart(house, tables.table_name(COARSE), market).build()
+    mart = MarketMart(tables, market).build()
     return in_report_order(mart.compare().drop("agrees"))
 
 
 def check_export(tables: ExternalTables, flights: DataFrame, slices: Sequence[Slice]) -> None:
     """Fail unless every slice has files and every layout shows as many rows in them as the source has."""
     directories = sorted({one.directory for one in slices})
-    exported = f"directory IN ({literals(directories)})"
+    is_exported = F.col("directory").isin(directories)
     parts = {
-        "directories": tables.files(FLAT).where(exported).select("directory").distinct(),
+        "directories": tables.files(FLAT).where(is_exported).select("directory").distinct(),
         "source": flights.where(in_slices(slices)),
-        **{layout.name: tables.table(layout).where(exported) for layout in tables.layouts},
+        **{layout.name: tables.table(layout).where(is_exported) for layout in tables.layouts},
     }
-    counts = dict(stacked("part", {name: rows.selectExpr("count(*) AS n") for name, rows in parts.items()}).collect())
+    counted = stacked("part", {name: rows.select() for name, rows in parts.items()}).groupBy("part").count()
+    counts = dict.fromkeys(parts, 0) | dict(counted.collect())
     if (n_listed := counts.pop("directories")) != len(directories):
         raise LoadCheckError(f"only {n_listed} of the {len(directories)} exported directories have files")
     if len(set(counts.values())) > 1:

@@ -2,8 +2,9 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -11,8 +12,10 @@ from pyspark.sql import functions as F
 from tarnhouse.functions.casts import lenient_date, lenient_int
 from tarnhouse.functions.sql_text import literal
 from tarnhouse.operators.compare import side_by_side, stacked
+from tarnhouse.plans.lake.slices import quarter_of
 from tarnhouse.sources.csv_dialect import CsvDialect
-from tarnhouse.sources.external import ExternalTables, Field, Layout, PathKey
+from tarnhouse.sources.external import ExternalTables
+from tarnhouse.sources.layout import Field, Layout, PathKey
 from tarnhouse.sources.stage import Stage
 from tarnhouse.storage.lakehouse import Lakehouse
 
@@ -41,7 +44,7 @@ LAYOUTS = (FLAT, COARSE, FINE)
 
 
 def open_lake(
-    house: Lakehouse, stage: Stage, layouts: tuple[Layout, ...] = LAYOUTS, dialect: CsvDialect = LAKE_DIALECT
+    house: Lakehouse, stage: Stage, layouts: Sequence[Layout] = LAYOUTS, dialect: CsvDialect = LAKE_DIALECT
 ) -> ExternalTables:
     """Define ``conformed.flights_flat``, ``conformed.flights_coarse`` and ``conformed.flights_fine`` over a stage."""
     return ExternalTables(house, "flights", stage, dialect, layouts).define()
@@ -57,7 +60,7 @@ class MonthFilter:
 
     def on_path(self, layout: Layout) -> str:
         """The part of the filter that a layout can decide from a file's path."""
-        wanted = {"year": self.year, "quarter": f"Q{(self.month + 2) // 3}", "month": self.month}
+        wanted = {"year": self.year, "quarter": f"Q{quarter_of(self.month)}", "month": self.month}
         return " AND ".join(f"{key.name} = {literal(wanted[key.name])}" for key in layout.path_keys) or "true"
 
     def on_rows(self, layout: Layout) -> str:
@@ -70,54 +73,65 @@ DETAIL = MonthFilter(2019, 2, flown_only=True)
 SUMMARY = MonthFilter(2019, 1)
 
 
+def on_each_layout(tables: ExternalTables, query: Callable[[ExternalTables, Layout], DataFrame]) -> DataFrame:
+    """The results of one query through every layout, told apart by the column ``layout``."""
+    return stacked("layout", {layout.name: query(tables, layout) for layout in tables.layouts})
+
+
 def month_detail(tables: ExternalTables, layout: Layout, month: MonthFilter = DETAIL) -> DataFrame:
     """A month's flights. ``quarter`` is text: the record's number on the flat layout, the path's ``Q1`` on others."""
     rows = tables.table(layout).where(month.on_rows(layout))
-    return rows.selectExpr("year", "string(quarter) AS quarter", "month", "origin", "dest", "op_carrier", "arr_delay")
+    return rows.select("year", F.col("quarter").cast("string"), "month", "origin", "dest", "op_carrier", "arr_delay")
 
 
 def month_summary(tables: ExternalTables, layout: Layout, month: MonthFilter = SUMMARY) -> DataFrame:
     """The number of a month's flights, whether or not their delay is known, and the mean of the known delays."""
     rows = tables.table(layout).where(month.on_rows(layout))
-    return rows.selectExpr("count(*) AS n_rows", "avg(arr_delay) AS avg_delay")
+    return rows.agg(F.count("*").alias("n_rows"), F.avg("arr_delay").alias("avg_delay"))
 
 
 def monthly_totals(tables: ExternalTables) -> DataFrame:
     """Rows and summed delay by ``layout``, and by year and month as that layout reads them."""
-    rows = {layout.name: tables.table(layout).select("year", "month", "arr_delay") for layout in tables.layouts}
     return (
-        stacked("layout", rows)
+        on_each_layout(tables, lambda _, layout: tables.table(layout).select("year", "month", "arr_delay"))
         .groupBy("layout", "year", "month")
-        .agg(F.expr("count(*) AS n_rows"), F.expr("sum(arr_delay) AS delay_sum"))
+        .agg(F.count("*").alias("n_rows"), F.sum("arr_delay").alias("delay_sum"))
     )
 
 
 def load_check(tables: ExternalTables) -> DataFrame:
     """For each layout, the files that it accepts and refuses and the rows that it shows."""
-    files, rows = {}, {}
-    for layout in tables.layouts:
-        listed = tables.files(layout).select("file_path", "accepted").distinct()
-        files[layout.name] = listed.selectExpr("count_if(accepted) AS n_files", "count_if(NOT accepted) AS n_refused")
-        rows[layout.name] = tables.table(layout).selectExpr("count(*) AS n_rows")
-    return side_by_side(["layout"], stacked("layout", files), stacked("layout", rows))
+    return side_by_side(["layout"], on_each_layout(tables, _file_counts), on_each_layout(tables, _row_count))
+
+
+def _file_counts(tables: ExternalTables, layout: Layout) -> DataFrame:
+    files = tables.files(layout).select("file_path", "accepted").distinct()
+    return files.agg(F.count_if("accepted").alias("n_files"), F.count_if(~F.col("accepted")).alias("n_refused"))
+
+
+def _row_count(tables: ExternalTables, layout: Layout) -> DataFrame:
+    return tables.table(layout).agg(F.count("*").alias("n_rows"))
 
 
 def pruning_report(tables: ExternalTables, filters: Mapping[str, MonthFilter]) -> DataFrame:
     """For each named filter and layout: the directories, files and rows that must be read, and the rows that match."""
 
-    def files(month: MonthFilter, layout: Layout) -> DataFrame:
-        needed = tables.files(layout).where(f"accepted AND {month.on_path(layout)}")
-        return needed.selectExpr("count(DISTINCT directory) AS n_directories", "count(DISTINCT file_path) AS n_files")
+    def tabulated(query: Callable[..., DataFrame]) -> DataFrame:
+        results = {name: on_each_layout(tables, partial(query, month=month)) for name, month in filters.items()}
+        return stacked("query_name", results)
+
+    return side_by_side(["query_name", "layout"], tabulated(_needed_files), tabulated(_needed_rows))
 
-    def rows(month: MonthFilter, layout: Layout) -> DataFrame:
-        candidates = tables.table(layout).where(month.on_path(layout))
-        return candidates.selectExpr("count(*) AS candidate_rows", f"count_if({month.on_rows(layout)}) AS result_rows")
 
-    def tabulated(count) -> DataFrame:
-        by_filter = {
-            name: stacked("layout", {layout.name: count(month, layout) for layout in tables.layouts})
-            for name, month in filters.items()
-        }
-        return stacked("query_name", by_filter)
+def _needed_files(tables: ExternalTables, layout: Layout, month: MonthFilter) -> DataFrame:
+    files = tables.files(layout).where("accepted").where(month.on_path(layout))
+    return files.agg(
+        F.count_distinct("directory").alias("n_directories"), F.count_distinct("file_path").alias("n_files")
+    )
 
-    return side_by_side(["query_name", "layout"], tabulated(files), tabulated(rows))
+
+def _needed_rows(tables: ExternalTables, layout: Layout, month: MonthFilter) -> DataFrame:
+    candidates = tables.table(layout).where(month.on_path(layout))
+    return candidates.agg(
+        F.count("*").alias("candidate_rows"), F.count_if(F.expr(month.on_rows(layout))).alias("result_rows")
+    )

@@ -3,13 +3,15 @@
 from __future__ import annotations
 
 from dataclasses import dataclass
+from itertools import accumulate
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tarnhouse.functions.sql_text import identifiers, literal, literals
 from tarnhouse.operators.compare import side_by_side
-from tarnhouse.storage.lakehouse import Lakehouse
+from tarnhouse.plans.lake.layouts import COARSE
+from tarnhouse.sources.external import ExternalTables
 
 MARKET_COLUMNS = ("year", "quarter", "op_carrier", "dest", "origin", "arr_delay")
 MARKET_KEYS = ("dest", "op_carrier")
@@ -26,6 +28,7 @@ class Market:
 
     @property
     def condition(self) -> str:
+        """The market as a SQL filter on the coarse layout."""
         return (
             f"year = {self.year} AND quarter = {literal(self.quarter)} AND origin = {literal(self.origin)} "
             f"AND dest IN ({literals(self.destinations)}) AND cancelled = 0 AND arr_delay IS NOT NULL"
@@ -37,11 +40,12 @@ HUB_MARKET = Market("SEA", ("SFO", "LAX", "ORD", "JFK", "SLC", "HNL", "DEN", "BO
 
 
 def in_report_order(rows: DataFrame) -> DataFrame:
+    """Sort by destination and carrier, with a null carrier last."""
     return rows.orderBy(*map(F.asc_nulls_last, MARKET_KEYS))
 
 
 class MarketMart:
-    """Three objects over an external table that is partitioned by year and quarter.
+    """Three objects over the coarse external table, of which they read one quarter's directories.
 
     * ``modeled.market`` is a view that follows the lake.
     * ``modeled.market_snapshot`` is a copy of the view that doesn't.
@@ -50,13 +54,20 @@ class MarketMart:
 
     VIEW, SNAPSHOT, AVERAGES = "modeled.market", "modeled.market_snapshot", "modeled.market_averages"
 
-    def __init__(self, house: Lakehouse, source: str, market: Market = HUB_MARKET):
-        self.house = house
-        self.source = source
+    def __init__(self, tables: ExternalTables, market: Market = HUB_MARKET):
+        self.house = tables.house
         self.market = market
+        self._source = tables.table_name(COARSE)
+
+    def build(self) -> MarketMart:
+        """Create or replace all three objects."""
+        self.define_view()
+        self.take_snapshot()
+        self.store_averages()
+        return self
 
     def define_view(self) -> None:
-        rows = f"SELECT {identifiers(MARKET_COLUMNS)} FROM {self.house.sql_name(self.source)}"
+        rows = f"SELECT {identifiers(MARKET_COLUMNS)} FROM {self.house.sql_name(self._source)}"
         self.house.create_view(self.VIEW, f"{rows} WHERE {self.market.condition}", MARKET_COLUMNS)
 
     def take_snapshot(self) -> None:
@@ -66,13 +77,6 @@ class MarketMart:
     def store_averages(self) -> None:
         self.house.save(self.AVERAGES, _averages(self.house.table(self.SNAPSHOT)))
 
-    def build(self) -> MarketMart:
-        """Create or replace all three objects."""
-        self.define_view()
-        self.take_snapshot()
-        self.store_averages()
-        return self
-
     def live_averages(self) -> DataFrame:
         return _averages(self.house.table(self.VIEW))
 
@@ -80,26 +84,27 @@ class MarketMart:
         return self.house.table(self.AVERAGES)
 
     def report(self) -> DataFrame:
-        """The stored averages by destination and carrier, nulls last, with their ``sort_position``."""
-        stored = self.stored_averages()
+        """The stored averages in report order, with their ``sort_position``.
+
+        Rows are numbered within their destination and then shifted by one count for each destination before it.
+        """
+        stored, destinations = self.stored_averages(), sorted(set(self.market.destinations))
         sizes = dict(stored.groupBy("dest").count().collect())
-        rows_before = " ".join(
-            f"WHEN {literal(dest)} THEN {sum(size for other, size in sizes.items() if other < dest)}L"
-            for dest in self.market.destinations
-        )
-        within_dest = "row_number() OVER (PARTITION BY dest ORDER BY op_carrier NULLS LAST)"
-        position = f"CASE dest {rows_before} END + {within_dest} AS sort_position"
-        return in_report_order(stored.selectExpr(*MARKET_KEYS, "avg_arr_delay", position))
+        shifts = list(accumulate((sizes.get(dest, 0) for dest in destinations[:-1]), initial=0))
+        shift = F.map_from_arrays(F.lit(destinations), F.lit(shifts))[F.col("dest")].cast("bigint")
+        within_dest = F.row_number().over(Window.partitionBy("dest").orderBy(F.asc_nulls_last("op_carrier")))
+        numbered = stored.select(*MARKET_KEYS, "avg_arr_delay", (shift + within_dest).alias("sort_position"))
+        return in_report_order(numbered)
 
     def compare(self, tolerance: float = 1e-9) -> DataFrame:
         """Live and stored means side by side. A group whose two means don't both exist and agree is stale."""
         live = self.live_averages().withColumnRenamed("avg_arr_delay", "live_avg_delay")
-        stored = self.stored_averages().selectExpr(*MARKET_KEYS, "avg_arr_delay AS stored_avg_delay")
-        agrees = f"coalesce(abs(live_avg_delay - stored_avg_delay) <= {tolerance!r}, false) AS agrees"
-        return side_by_side(MARKET_KEYS, live, stored).selectExpr("*", agrees)
+        stored = self.stored_averages().select(*MARKET_KEYS, F.col("avg_arr_delay").alias("stored_avg_delay"))
+        is_close = F.abs(F.col("live_avg_delay") - F.col("stored_avg_delay")) <= tolerance
+        return side_by_side(MARKET_KEYS, live, stored).withColumn("agrees", F.coalesce(is_close, F.lit(False)))
 
 
 def _averages(market_rows: DataFrame) -> DataFrame:
     return market_rows.groupBy(*MARKET_KEYS).agg(
-        F.expr("count(*) AS n_flights"), F.expr("avg(arr_delay) AS avg_arr_delay")
+        F.count("*").alias("n_flights"), F.avg("arr_delay").alias("avg_arr_delay")
     )

@@ -6,15 +6,16 @@ from collections.abc import Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
-
-from tarnhouse.functions.sql_text import literal
-from tarnhouse.plans import claims, letters
-from tarnhouse.plans.document_intake import PUBLISHED, DocumentIntake, text_differences
-from tarnhouse.plans.documents import TEXTS, DirectoryTable, directory_listing, pdf_texts, store_pdf_texts
-from tarnhouse.plans.models import ClaimCategoryModel, claim_letters
-from tarnhouse.plans.travellers import latest_profiles
-from tarnhouse.session import materialize
+from pyspark.sql import functions as F
+
+from tarnhouse.plans.documents import claims, letters
+from tarnhouse.plans.documents.categories import ClaimCategoryModel, claim_letters
+from tarnhouse.plans.documents.intake import PUBLISHED, DocumentIntake, text_differences
+from tarnhouse.plans.documents.notices import DirectoryTable, directory_listing
+from tarnhouse.plans.documents.texts import TEXTS, pdf_texts, store_pdf_texts
+from tarnhouse.plans.feed.travellers import PROFILES, latest_profiles
 from tarnhouse.sources.dataset import attach, load
+from tarnhouse.storage.filesystem import materialize
 from tarnhouse.storage.lakehouse import Lakehouse
 from tarnhouse.streaming.documents import FirstUploads, run_document_intake
 from tarnhouse.streaming.runner import replay
@@ -41,19 +42,16 @@ def document_intake_end_to_end(spark: SparkSession, data_dir: str) -> DataFrame:
 def document_text_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the text of an earlier stage, merge in all later changes, and show what became of each file."""
     notices, intake = _notices(spark, data_dir), DocumentIntake(Lakehouse.scratch(spark))
-    for run_no, comparison in enumerate(("<", ">="), 1):
-        batch = notices.where(f"changed_at {comparison} {literal(EARLIER_STAGE)}")
-        intake.ingest(run_no, batch)
-        intake.transform(run_no, batch)
+    intake.merge(notices.where(F.col("changed_at") < EARLIER_STAGE), run_no=1)
+    intake.merge(notices.where(F.col("changed_at") >= EARLIER_STAGE), run_no=2)
     return text_differences(intake.texts.changes(1), intake.texts.read())
 
 
 def document_task_log(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the document tasks once for each year's notices, and return the rows that each task took and gave."""
     notices, intake = _notices(spark, data_dir), DocumentIntake(Lakehouse.scratch(spark))
-    for (year,) in sorted(notices.selectExpr("year(changed_at)").distinct().collect()):
-        new_year = literal(date(year, 1, 1))
-        intake.run(year, notices.where(f"changed_at >= {new_year} AND changed_at < {new_year} + INTERVAL 1 YEAR"))
+    for (year,) in sorted(notices.select(F.year("changed_at")).distinct().collect()):
+        intake.run(notices.where(F.to_date("changed_at").between(date(year, 1, 1), date(year, 12, 31))), run_no=year)
     return intake.log.read().selectExpr("run_no AS run_year", "task_no", "task_name", "rows_in", "rows_out")
 
 
@@ -96,11 +94,11 @@ def pdf_expense_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def document_enrichment(spark: SparkSession, data_dir: str) -> DataFrame:
     """The view that sets each document's stored text beside its claim, carrier and traveller."""
-    house, profiles = Lakehouse.scratch(spark), "conformed.traveller_profiles"
+    house = Lakehouse.scratch(spark)
     store_pdf_texts(house, _notices(spark, data_dir))
-    house.save(profiles, latest_profiles(load(spark, data_dir, "travellers")))
+    house.save(PROFILES, latest_profiles(load(spark, data_dir, "travellers")))
     claims_table, carriers = attach(house, data_dir, "claims"), attach(house, data_dir, "carriers")
-    return claims.publish_enriched_documents(house, TEXTS, claims_table, carriers, profiles)
+    return claims.publish_enriched_documents(house, TEXTS, claims_table, carriers, PROFILES)
 
 
 def claim_document_check(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -129,5 +127,5 @@ def claim_case_groups(spark: SparkSession, data_dir: str) -> DataFrame:
 def claim_category_model(spark: SparkSession, data_dir: str, trained: date = date(2020, 7, 1)) -> DataFrame:
     """Learn categories from the letters of earlier labelled claims, and suggest one for every other claim."""
     all_letters = materialize(claim_letters(load(spark, data_dir, "claims"), _texts(spark, data_dir)))
-    is_example = f"filed_at < {literal(trained)} AND category IS NOT NULL"
-    return ClaimCategoryModel.fit(all_letters.where(is_example)).predict(all_letters.where(f"NOT ({is_example})"))
+    is_example = (F.col("filed_at") < trained) & F.isnotnull("category")
+    return ClaimCategoryModel.fit(all_letters.where(is_example)).predict(all_letters.where(~is_example))

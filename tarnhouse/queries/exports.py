@@ -5,22 +5,22 @@ from __future__ import annotations
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from tarnhouse.functions.sql_text import literal, literals
-from tarnhouse.plans.export import (
-    BACKFILL,
+from tarnhouse.functions.paths import file_name_of
+from tarnhouse.plans.lake.export import (
     IncrementalExport,
-    Slice,
-    directory_totals,
+    control_totals,
     export_slices,
     export_table,
     read_export,
     slice_manifest,
 )
-from tarnhouse.plans.flight_lake import run_flight_lake
-from tarnhouse.session import materialize, shared_folder
+from tarnhouse.plans.lake.job import run_flight_lake
+from tarnhouse.plans.lake.slices import BACKFILL, Slice
 from tarnhouse.sources.dataset import load
 from tarnhouse.sources.stage import Stage
+from tarnhouse.storage.filesystem import materialize, shared_folder
 from tarnhouse.storage.lakehouse import Lakehouse
 from tarnhouse.streaming.flights import LakeAppender
 from tarnhouse.streaming.runner import replay
@@ -36,31 +36,31 @@ def flight_lake_end_to_end(spark: SparkSession, data_dir: str) -> DataFrame:
 def export_month_slice(spark: SparkSession, data_dir: str, month: Slice = FEBRUARY_2019) -> DataFrame:
     """Export one month and read it back, with the directory and the file-name prefix of each record."""
     flights, lake = load(spark, data_dir, "flights"), Stage.scratch(spark)
-    export_slices(flights, lake, [month])
-    return read_export(lake, flights.schema).selectExpr(
-        "directory",
-        "substring_index(file_name, '-', 1) AS file_prefix",
-        *("year", "quarter", "month", "fl_date", "op_carrier", "op_carrier_fl_num"),
-        *("origin", "dest", "arr_delay", "cancelled"),
-    )
+    export_slices(Lakehouse.scratch(spark), flights, lake, [month])
+    prefix = F.regexp_extract(file_name_of("file_path"), "^.*_", 0)
+    flight = ["year", "quarter", "month", "fl_date", "op_carrier", "op_carrier_fl_num", "origin", "dest"]
+    exported = read_export(lake, flights.schema)
+    return exported.select("directory", prefix.alias("file_prefix"), *flight, "arr_delay", "cancelled")
 
 
 def export_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
     """Export January to March of 2018 to 2021 in one pass, and return a manifest of the twelve slices."""
     flights, lake = load(spark, data_dir, "flights"), Stage.scratch(spark)
-    export_slices(flights, lake, BACKFILL)
+    export_slices(Lakehouse.scratch(spark), flights, lake, BACKFILL)
     return slice_manifest(lake, flights.schema, BACKFILL)
 
 
 def export_slice_overwrite(spark: SparkSession, data_dir: str, month: Slice = FEBRUARY_2019) -> DataFrame:
-    """Export each month as it stood on the 5th of the next, then one month again, twice, with its late rows."""
-    flights, lake = load(spark, data_dir, "flights"), Stage.scratch(spark)
-    loaded_in_time = "array(year(loaded_at - INTERVAL 4 DAYS), month(loaded_at - INTERVAL 4 DAYS)) <= array(year, month)"
-    export_slices(flights.where(loaded_in_time), lake, BACKFILL)
-    before = slice_manifest(lake, flights.schema, BACKFILL).selectExpr("directory", "n_rows AS rows_before")
-    before = materialize(before)
+    """Export each month as it stood before the 5th of the next, then one month again, twice, with its late rows."""
+    flights, house, lake = load(spark, data_dir, "flights"), Lakehouse.scratch(spark), Stage.scratch(spark)
+    # Four days before such a load, the flight's month had not ended yet.
+    shifted = F.date_sub(F.to_date("loaded_at"), 4)
+    loaded_in_time = F.array(F.year(shifted), F.month(shifted)) <= F.array("year", "month")
+    export_slices(house, flights.where(loaded_in_time), lake, BACKFILL)
+    first_manifest = slice_manifest(lake, flights.schema, BACKFILL)
+    before = materialize(first_manifest.selectExpr("directory", "n_rows AS rows_before"))
     for _ in range(2):
-        export_slices(flights, lake, [month])
+        export_slices(house, flights, lake, [month])
     return (
         slice_manifest(lake, flights.schema, BACKFILL)
         .join(before, "directory")
@@ -72,28 +72,29 @@ def export_changed_slices(spark: SparkSession, data_dir: str, first_run: date =
     """Run the incremental export twice, and show which slices the second run added, replaced or left untouched."""
     flights, lake = load(spark, data_dir, "flights"), Stage.scratch(spark)
     job = IncrementalExport(Lakehouse.scratch(spark), lake)
-    first = job.run(flights.where(f"loaded_at < {literal(first_run)}"))
-    before = materialize(directory_totals(lake, flights.schema).selectExpr("directory", "n_rows AS rows_before"))
+    first = job.run(flights.where(F.col("loaded_at") < first_run))
+    first_totals = control_totals(read_export(lake, flights.schema))
+    before = materialize(first_totals.selectExpr("directory", "n_rows AS rows_before"))
     second = job.run(flights)
-    rewritten = f"directory IN ({literals(one.directory for one in second)})" if second else "false"
-    outcome = f"CASE WHEN rows_before IS NULL THEN 'added' WHEN {rewritten} THEN 'replaced' ELSE 'untouched' END"
+    outcome = (
+        F.when(F.isnull("rows_before"), "added")
+        .when(F.col("directory").isin([one.directory for one in second]), "replaced")
+        .otherwise("untouched")
+    )
     return (
         slice_manifest(lake, flights.schema, sorted({*first, *second}))
+        .withColumnRenamed("n_rows", "rows_after")
         .join(before, "directory", "left")
-        .selectExpr(
-            *("year", "quarter", "month"),
-            "coalesce(rows_before, 0) AS rows_before",
-            "n_rows AS rows_after",
-            f"{outcome} AS outcome",
-        )
+        .select("year", "quarter", "month", "rows_before", "rows_after", outcome.alias("outcome"))
+        .fillna({"rows_before": 0})
     )
 
 
 def csv_export_roundtrip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write all flights as CSV and read them back. Only texts that are null tokens don't survive."""
-    flights, folder = load(spark, data_dir, "flights"), Stage.scratch(spark)
-    export_table(flights, folder)
-    return read_export(folder, flights.schema).select(
+    flights = load(spark, data_dir, "flights")
+    files = export_table(flights, shared_folder(spark, "export"))
+    return read_export(files, flights.schema).select(
         "fl_date", "op_carrier", "op_carrier_fl_num", "origin_city_name", "dest", "arr_delay", "remarks", "loaded_at"
     )
 
@@ -102,4 +103,4 @@ def stream_flights_to_lake(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream flights into the lake in the order of their loads, with restarts, and total up each directory."""
     flights, house, lake = load(spark, data_dir, "flights"), Lakehouse.scratch(spark), Stage.scratch(spark)
     replay(flights, "loaded_at", lambda stream: LakeAppender(house, lake).catch_up(stream))
-    return directory_totals(lake, flights.schema).drop("n_delays")
+    return control_totals(read_export(lake, flights.schema)).drop("n_delays")

@@ -5,13 +5,13 @@ from __future__ import annotations
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from tarnhouse.functions.sql_text import literal
-from tarnhouse.operators.newest import with_last_outcome
-from tarnhouse.plans import conforming, event_details, event_marts, landing, travellers
-from tarnhouse.plans.conforming import EVENT_COLUMNS, EventStore, conformed_events, read_feed, screened
-from tarnhouse.plans.feed_curation import EVENTS, QUARANTINE, RECORDS, run_feed_curation
-from tarnhouse.sources.dataset import load
+from tarnhouse.operators.merge import with_last_outcome
+from tarnhouse.plans.feed import conforming, details, landing, marts, travellers
+from tarnhouse.plans.feed.conforming import EVENT_COLUMNS, EVENTS, QUARANTINE, SCREENED, EventStore, conformed_events
+from tarnhouse.plans.feed.job import run_feed_curation
+from tarnhouse.sources.dataset import load, load_for_parsing
 from tarnhouse.sources.line_archive import restore_files, split_by_file_time
 from tarnhouse.sources.stage import Stage
 from tarnhouse.storage.lakehouse import Lakehouse
@@ -22,24 +22,31 @@ SECOND_DELIVERY_FROM = date(2021, 2, 15)
 
 
 def _lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    return load(spark, data_dir, "feed_lines")
+    return load_for_parsing(spark, data_dir, "feed_lines")
+
+
+def _raw(spark: SparkSession, data_dir: str) -> DataFrame:
+    return landing.raw_records(_lines(spark, data_dir))
 
 
 def feed_curation_end_to_end(spark: SparkSession, data_dir: str) -> DataFrame:
     """Curate a folder of JSON and CSV files through all three layers, and return the daily KPIs by segment."""
-    feed = Stage.scratch(spark)
-    restore_files(_lines(spark, data_dir), feed)
+    feed = restore_files(load(spark, data_dir, "feed_lines"), Stage.scratch(spark), keep_times=True)
     return run_feed_curation(Lakehouse.scratch(spark), feed.folder.uri, load(spark, data_dir, "travellers"))
 
 
 def land_json(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The raw table of JSON lines, each unchanged, with its source and whether it is malformed."""
-    return landing.land_json_files(Lakehouse.scratch(spark), _lines(spark, data_dir))
+    """The landed lines of the JSON files, each unchanged, with its source and whether it is malformed."""
+    house = Lakehouse.scratch(spark)
+    landing.land_feed(house, _lines(spark, data_dir).where(landing.IS_JSON))
+    return house.table(landing.RAW_JSON)
 
 
 def land_csv(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The raw table of CSV records as untyped text, each with its source."""
-    return landing.land_csv_files(Lakehouse.scratch(spark), _lines(spark, data_dir)).drop("modified_at", "raw_text")
+    """The landed records of the CSV files as untyped text, each with its source."""
+    house = Lakehouse.scratch(spark)
+    landing.land_feed(house, _lines(spark, data_dir).where(landing.IS_CSV))
+    return house.table(landing.RAW_CSV)
 
 
 def land_new_files_once(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -53,28 +60,28 @@ def land_new_files_once(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def json_fields(spark: SparkSession, data_dir: str) -> DataFrame:
     """Typed values from nested paths of each JSON record."""
-    return event_details.event_properties(landing.json_records(_lines(spark, data_dir)))
+    return details.event_properties(details.json_records(_lines(spark, data_dir)))
 
 
 def json_flatten_legs(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row for each itinerary leg of each JSON record."""
-    return event_details.itinerary_legs(landing.json_records(_lines(spark, data_dir)))
+    return details.itinerary_legs(details.json_records(_lines(spark, data_dir)))
 
 
 def json_schema_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every key path and value type in the JSON records, and when each was first and last seen."""
-    return event_details.schema_drift(landing.json_records(_lines(spark, data_dir)))
+    return details.schema_drift(details.json_records(_lines(spark, data_dir)))
 
 
 def conform_types(spark: SparkSession, data_dir: str) -> DataFrame:
     """All JSON and CSV records in one typed schema, with null for unreadable values."""
-    return read_feed(_lines(spark, data_dir)).select("file_path", "line_no", *EVENT_COLUMNS)
+    return conforming.typed(_raw(spark, data_dir)).select("file_path", "line_no", *EVENT_COLUMNS)
 
 
 def conform_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored quarantine: records that lack a required field, with the reason and their raw text."""
     house = Lakehouse.scratch(spark)
-    records = house.save(RECORDS, screened(read_feed(_lines(spark, data_dir))))
+    records = house.save(SCREENED, conforming.screened(_raw(spark, data_dir)))
     return house.save(QUARANTINE, conforming.rejected(records))
 
 
@@ -87,14 +94,14 @@ def conform_keys(spark: SparkSession, data_dir: str) -> DataFrame:
 def conformed_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store a first delivery's events, merge in a second one, and show what that did to each event."""
     lines, store = _lines(spark, data_dir), EventStore(Lakehouse.scratch(spark))
-    store.merge(lines.where(f"modified_at < {literal(SECOND_DELIVERY_FROM)}"))
-    store.merge(lines.where(f"modified_at >= {literal(SECOND_DELIVERY_FROM)}"))
+    store.merge(lines.where(F.col("modified_at") < SECOND_DELIVERY_FROM))
+    store.merge(lines.where(F.col("modified_at") >= SECOND_DELIVERY_FROM))
     return with_last_outcome(store.events).select(*EVENT_COLUMNS, "outcome")
 
 
 def layer_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each file, how many of its records were rejected, superseded and kept."""
-    records = Lakehouse.scratch(spark).save(RECORDS, screened(read_feed(_lines(spark, data_dir))))
+    records = Lakehouse.scratch(spark).save(SCREENED, conforming.screened(_raw(spark, data_dir)))
     return conforming.reconcile_files(records, conforming.current_events(records))
 
 
@@ -116,7 +123,7 @@ def event_kpi_view(spark: SparkSession, data_dir: str) -> DataFrame:
     """The view of events, travellers and value by day and type, with subtotals and a total."""
     house = Lakehouse.scratch(spark)
     house.save(EVENTS, conformed_events(_lines(spark, data_dir)))
-    return event_marts.publish_event_kpis(house, EVENTS)
+    return marts.publish_event_kpis(house, EVENTS)
 
 
 def traveller_dimension(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -132,20 +139,20 @@ def traveller_history(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def segment_kpis_as_of(spark: SparkSession, data_dir: str) -> DataFrame:
     """Monthly events and value by the segment that each traveller had at the time."""
-    return event_marts.monthly_kpis_as_of(conformed_events(_lines(spark, data_dir)), load(spark, data_dir, "travellers"))
+    return marts.monthly_kpis_as_of(conformed_events(_lines(spark, data_dir)), load(spark, data_dir, "travellers"))
 
 
 def route_demand_and_delay(spark: SparkSession, data_dir: str) -> DataFrame:
     """The legs booked on each route, beside the route's flights, cancellations and mean delay."""
     events = conformed_events(_lines(spark, data_dir), with_props=True)
-    return event_marts.booked_routes(events, load(spark, data_dir, "flights"))
+    return marts.booked_routes(events, load(spark, data_dir, "flights"))
 
 
 def active_travellers_approx(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each day, the estimated travellers who were active in the last 1, 7 and 28 days."""
-    return event_marts.active_travellers(conformed_events(_lines(spark, data_dir)))
+    return marts.active_travellers(conformed_events(_lines(spark, data_dir)))
 
 
 def frequent_travellers_approx(spark: SparkSession, data_dir: str) -> DataFrame:
     """The accounts that dominate the raw feed, with their estimated numbers of records."""
-    return event_marts.dominant_accounts(read_feed(_lines(spark, data_dir)))
+    return marts.dominant_accounts(conforming.typed(_raw(spark, data_dir)))

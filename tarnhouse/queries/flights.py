@@ -5,14 +5,14 @@ from __future__ import annotations
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from tarnhouse.functions.sql_text import literal
 from tarnhouse.operators.profiling import KeyCheck, compare_partition_keys, profile_columns, unknown_keys
-from tarnhouse.plans import flight_marts
-from tarnhouse.plans.flight_store import FlightStatus, RouteAverages
-from tarnhouse.plans.layouts import FLAT
-from tarnhouse.plans.market import HUB_MARKET
-from tarnhouse.plans.models import LateArrivalModel, fit_arrival_delay, labelled_arrivals
+from tarnhouse.plans.flights import marts
+from tarnhouse.plans.flights.models import LateArrivalModel, fit_arrival_delay, labelled_arrivals
+from tarnhouse.plans.flights.store import FlightStatus, RouteAverages
+from tarnhouse.plans.lake.layouts import FLAT
+from tarnhouse.plans.lake.market import HUB_MARKET
 from tarnhouse.sources.dataset import attach, load
 from tarnhouse.storage.lakehouse import Lakehouse
 
@@ -56,15 +56,15 @@ def unknown_key_report(spark: SparkSession, data_dir: str) -> DataFrame:
 def flights_upsert(spark: SparkSession, data_dir: str, first_load: date = date(2020, 1, 1)) -> DataFrame:
     """Load the earlier reports into a table with one row per flight, then merge in the late and corrected ones."""
     flights, status = load(spark, data_dir, "flights"), FlightStatus(Lakehouse.scratch(spark))
-    status.merge(flights.where(f"loaded_at < {literal(first_load)}"))
-    status.merge(flights.where(f"loaded_at >= {literal(first_load)}"))
+    status.merge(flights.where(F.col("loaded_at") < first_load))
+    status.merge(flights.where(F.col("loaded_at") >= first_load))
     return status.read()
 
 
 def materialized_incremental_refresh(spark: SparkSession, data_dir: str, built: date = date(2021, 1, 1)) -> DataFrame:
     """Build the stored route averages, then refresh them from only the flights that were loaded since."""
     flights, averages = load(spark, data_dir, "flights"), RouteAverages(Lakehouse.scratch(spark))
-    averages.refresh(flights.where(f"loaded_at < {literal(built)}"))
+    averages.refresh(flights.where(F.col("loaded_at") < built))
     averages.refresh(flights)
     return averages.read()
 
@@ -72,39 +72,39 @@ def materialized_incremental_refresh(spark: SparkSession, data_dir: str, built:
 def airport_dimension(spark: SparkSession, data_dir: str) -> DataFrame:
     """The airports at either end of any flight, with their latest city name, listed attributes and traffic."""
     flights, airports = load(spark, data_dir, "flights"), load(spark, data_dir, "airports")
-    return flight_marts.build_airport_dimension(Lakehouse.scratch(spark), flights, airports)
+    return marts.build_airport_dimension(Lakehouse.scratch(spark), flights, airports)
 
 
 def carrier_monthly_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
     """The view of flights, cancellations, diversions, mean delay and on-time share by carrier and month."""
     house = Lakehouse.scratch(spark)
     flights, carriers = attach(house, data_dir, "flights"), attach(house, data_dir, "carriers")
-    return flight_marts.publish_carrier_kpis(house, flights, carriers)
+    return marts.publish_carrier_kpis(house, flights, carriers)
 
 
 def delay_calendar_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Row count and mean arrival delay for every month, quarter and year, and for the whole table."""
-    return flight_marts.calendar_rollup(load(spark, data_dir, "flights"))
+    return marts.calendar_rollup(load(spark, data_dir, "flights"))
 
 
 def market_carrier_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
     """The carriers on every route and quarter, ranked by mean arrival delay."""
-    return flight_marts.rank_carriers(load(spark, data_dir, "flights"))
+    return marts.rank_carriers(load(spark, data_dir, "flights"))
 
 
 def origin_rolling_delay(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each origin's daily mean arrival delay beside its mean over the last seven days."""
-    return flight_marts.rolling_delay(load(spark, data_dir, "flights"))
+    return marts.rolling_delay(load(spark, data_dir, "flights"))
 
 
 def route_delay_percentiles_approx(spark: SparkSession, data_dir: str) -> DataFrame:
     """The estimated median and tail of arrival delay on every route."""
-    return flight_marts.delay_percentiles(load(spark, data_dir, "flights"))
+    return marts.delay_percentiles(load(spark, data_dir, "flights"))
 
 
 def hub_route_hops(spark: SparkSession, data_dir: str, hub: str = HUB_MARKET.origin) -> DataFrame:
     """Year by year, the fewest legs from the hub to each airport over the routes that were flown."""
-    return flight_marts.hops_from_hub(load(spark, data_dir, "flights"), hub)
+    return marts.hops_from_hub(load(spark, data_dir, "flights"), hub)
 
 
 def arrival_delay_fit(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -115,6 +115,6 @@ def arrival_delay_fit(spark: SparkSession, data_dir: str) -> DataFrame:
 def late_arrival_model(spark: SparkSession, data_dir: str, trained: date = date(2020, 7, 1)) -> DataFrame:
     """Learn the chance of arriving late from the earlier flights' schedules, and score all later flights."""
     arrivals = labelled_arrivals(load(spark, data_dir, "flights"))
-    model = LateArrivalModel.fit(arrivals.where(f"fl_date < {literal(trained)}"))
-    scored = model.score(arrivals.where(f"fl_date >= {literal(trained)}"))
+    model = LateArrivalModel.fit(arrivals.where(F.col("fl_date") < trained))
+    scored = model.score(arrivals.where(F.col("fl_date") >= trained))
     return scored.select("fl_date", "op_carrier", "op_carrier_fl_num", "origin", "dest", "is_late", "late_probability")

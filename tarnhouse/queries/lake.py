@@ -5,17 +5,20 @@ from __future__ import annotations
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tarnhouse.operators.compare import stacked
-from tarnhouse.plans import flight_marts, lake_audit, lake_upkeep, layouts
-from tarnhouse.plans.flight_lake import time_workload
-from tarnhouse.plans.layouts import COARSE, DETAIL, FINE, FLAT, LAKE_DIALECT, LAYOUTS, SUMMARY, open_lake
-from tarnhouse.plans.market import MarketMart
-from tarnhouse.session import materialize
-from tarnhouse.sources.dataset import load
-from tarnhouse.sources.external import ExternalTables, Layout
+from tarnhouse.plans.flights.marts import year_over_year
+from tarnhouse.plans.lake import audit, layouts, upkeep
+from tarnhouse.plans.lake.job import time_workload
+from tarnhouse.plans.lake.layouts import COARSE, DETAIL, FINE, FLAT, LAKE_DIALECT, LAYOUTS, SUMMARY, open_lake
+from tarnhouse.plans.lake.market import MarketMart
+from tarnhouse.sources.dataset import load, load_for_parsing
+from tarnhouse.sources.external import ExternalTables
+from tarnhouse.sources.layout import Layout
 from tarnhouse.sources.line_archive import restore_files, split_by_file_time
 from tarnhouse.sources.stage import Stage
+from tarnhouse.storage.filesystem import materialize
 from tarnhouse.storage.lakehouse import Lakehouse
 from tarnhouse.streaming.flights import LiveMarketAverages
 from tarnhouse.streaming.runner import replay
@@ -23,22 +26,26 @@ from tarnhouse.streaming.runner import replay
 LATE_FILES_FROM = date(2021, 5, 1)
 
 
-def _restored(lines: DataFrame) -> Stage:
-    stage = Stage.scratch(lines.sparkSession)
-    restore_files(lines, stage)
-    return stage
+def _lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    return load_for_parsing(spark, data_dir, "lake_lines")
 
 
-def _tables(lines: DataFrame, *wanted: Layout) -> ExternalTables:
-    return open_lake(Lakehouse.scratch(lines.sparkSession), _restored(lines), wanted or LAYOUTS)
+def _stage(spark: SparkSession, data_dir: str) -> Stage:
+    return restore_files(load(spark, data_dir, "lake_lines"), Stage.scratch(spark))
+
+
+def _tables(spark: SparkSession, data_dir: str, *wanted: Layout) -> ExternalTables:
+    return open_lake(Lakehouse.scratch(spark), _stage(spark, data_dir), wanted or LAYOUTS)
 
 
 def _whole_table(spark: SparkSession, data_dir: str, layout: Layout) -> DataFrame:
-    return _tables(load(spark, data_dir, "lake_lines"), layout).table(layout).select("file_path", *layout.column_names)
+    return _tables(spark, data_dir, layout).table(layout).select("file_path", *layout.column_names)
 
 
-def _mart(tables: ExternalTables) -> MarketMart:
-    return MarketMart(tables.house, tables.table_name(COARSE))
+def _early_tables(spark: SparkSession, data_dir: str, *wanted: Layout) -> tuple[ExternalTables, DataFrame]:
+    """External tables over the lake as it was before the late files came, and the lines of those files."""
+    early, late = split_by_file_time(load(spark, data_dir, "lake_lines"), LATE_FILES_FROM)
+    return open_lake(Lakehouse.scratch(spark), restore_files(early, Stage.scratch(spark)), wanted or LAYOUTS), late
 
 
 def _deliver(lines: DataFrame, tables: ExternalTables) -> None:
@@ -48,28 +55,27 @@ def _deliver(lines: DataFrame, tables: ExternalTables) -> None:
 
 def stage_listing(spark: SparkSession, data_dir: str, prefix: str = "otp/") -> DataFrame:
     """List the files under a prefix of the stage, with their times and, unless they are compressed, their sizes."""
-    return (
-        _restored(load(spark, data_dir, "lake_lines"))
-        .list_files(prefix)
-        .selectExpr(
-            *("file_path", "directory", "file_name"),
-            "make_timestamp_ntz(year(modified_at), month(modified_at), day(modified_at), "
-            "hour(modified_at), minute(modified_at), second(modified_at)) AS modified_at",
-            "endswith(file_path, '.gz') AS compressed",
-            "if(endswith(file_path, '.gz'), NULL, size_bytes) AS plain_bytes",
-        )
+    compressed = F.col("file_path").endswith(".gz")
+    whole_seconds = F.substring_index(F.col("modified_at").cast("string"), ".", 1).cast("timestamp_ntz")
+    files = _stage(spark, data_dir).list_files(prefix)
+    return files.select(
+        "file_path",
+        "directory",
+        "file_name",
+        whole_seconds.alias("modified_at"),
+        compressed.alias("compressed"),
+        F.when(~compressed, F.col("size_bytes")).alias("plain_bytes"),
     )
 
 
 def csv_raw_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """Read plain and gzip files as untyped records, padded or cut to the 48 fields that the tables need."""
-    records = _restored(load(spark, data_dir, "lake_lines")).read_records(LAKE_DIALECT, FLAT.width)
-    return records.selectExpr("file_path", "array(* EXCEPT (file_path)) AS raw_fields")
+    return _stage(spark, data_dir).read_records(LAKE_DIALECT, FLAT.width)
 
 
 def external_tables_setup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Define the three external tables over the same files, and count each one's files, refusals and rows."""
-    return layouts.load_check(_tables(load(spark, data_dir, "lake_lines")))
+    return layouts.load_check(_tables(spark, data_dir))
 
 
 def external_flat(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -89,59 +95,54 @@ def external_fine(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def external_refresh(spark: SparkSession, data_dir: str, retired_year: str = "2018") -> DataFrame:
     """Monthly totals of the same three tables at first, after late files arrive, and after a year is archived."""
-    early, late = split_by_file_time(load(spark, data_dir, "lake_lines"), LATE_FILES_FROM)
-    tables = _tables(early)
+    tables, late = _early_tables(spark, data_dir)
     at_first = materialize(layouts.monthly_totals(tables))
     _deliver(late, tables)
     complete = materialize(layouts.monthly_totals(tables))
     tables.stage.retire("year", retired_year, archive=Stage.scratch(spark))
     tables.refresh()
     states = stacked("state_no", {1: at_first, 2: complete, 3: layouts.monthly_totals(tables)})
-    return states.selectExpr("bigint(state_no) AS state_no", "* EXCEPT (state_no)")
+    return states.withColumn("state_no", F.col("state_no").cast("bigint"))
 
 
 def layout_detail_query(spark: SparkSession, data_dir: str) -> DataFrame:
     """The flights flown in February 2019, through each of the three layouts."""
-    tables = _tables(load(spark, data_dir, "lake_lines"))
-    return stacked("layout", {layout.name: layouts.month_detail(tables, layout) for layout in LAYOUTS})
+    return layouts.on_each_layout(_tables(spark, data_dir), layouts.month_detail)
 
 
 def layout_delay_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """The count and mean arrival delay of January 2019, through each of the three layouts."""
-    tables = _tables(load(spark, data_dir, "lake_lines"))
-    return stacked("layout", {layout.name: layouts.month_summary(tables, layout) for layout in LAYOUTS})
+    return layouts.on_each_layout(_tables(spark, data_dir), layouts.month_summary)
 
 
 def layout_pruning_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many directories, files and rows each layout must read for the detail and the summary query."""
-    return layouts.pruning_report(_tables(load(spark, data_dir, "lake_lines")), {"detail": DETAIL, "summary": SUMMARY})
+    return layouts.pruning_report(_tables(spark, data_dir), {"detail": DETAIL, "summary": SUMMARY})
 
 
 def layout_timing_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
     """The seconds, files and bytes that the same queries take on each layout, and live against stored."""
-    tables = _tables(load(spark, data_dir, "lake_lines"))
-    return time_workload(tables, _mart(tables).build())
+    tables = _tables(spark, data_dir)
+    return time_workload(tables, MarketMart(tables).build())
 
 
 def market_mart_build(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build the market's view, snapshot and stored averages, and serve the averages in order."""
-    return _mart(_tables(load(spark, data_dir, "lake_lines"), COARSE)).build().report()
+    return MarketMart(_tables(spark, data_dir, COARSE)).build().report()
 
 
 def market_view(spark: SparkSession, data_dir: str) -> DataFrame:
     """The market view, defined before the late files arrive and read afterwards. It shows them."""
-    early, late = split_by_file_time(load(spark, data_dir, "lake_lines"), LATE_FILES_FROM)
-    tables = _tables(early, COARSE)
-    _mart(tables).define_view()
+    tables, late = _early_tables(spark, data_dir, COARSE)
+    MarketMart(tables).define_view()
     _deliver(late, tables)
     return tables.house.table(MarketMart.VIEW)
 
 
 def market_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
     """The market snapshot, taken before the late files arrive and read afterwards. It doesn't show them."""
-    early, late = split_by_file_time(load(spark, data_dir, "lake_lines"), LATE_FILES_FROM)
-    tables = _tables(early, COARSE)
-    mart = _mart(tables)
+    tables, late = _early_tables(spark, data_dir, COARSE)
+    mart = MarketMart(tables)
     mart.define_view()
     mart.take_snapshot()
     _deliver(late, tables)
@@ -150,9 +151,8 @@ def market_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def view_vs_materialized(spark: SparkSession, data_dir: str) -> DataFrame:
     """Live against stored averages: ``stale`` once late files have arrived, and again when ``rebuilt``."""
-    early, late = split_by_file_time(load(spark, data_dir, "lake_lines"), LATE_FILES_FROM)
-    tables = _tables(early, COARSE)
-    mart = _mart(tables).build()
+    tables, late = _early_tables(spark, data_dir, COARSE)
+    mart = MarketMart(tables).build()
     _deliver(late, tables)
     stale = materialize(mart.compare())
     return stacked("phase", {"stale": stale, "rebuilt": mart.build().compare()}).drop("n_flights")
@@ -161,47 +161,47 @@ def view_vs_materialized(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_market_averages(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored market averages after the lake's files have been streamed in, with restarts."""
     house = Lakehouse.scratch(spark)
-    replay(load(spark, data_dir, "lake_lines"), "modified_at", lambda lines: LiveMarketAverages(house).catch_up(lines))
+    replay(_lines(spark, data_dir), "modified_at", lambda lines: LiveMarketAverages(house).catch_up(lines))
     return house.table(LiveMarketAverages.TABLE)
 
 
 def market_year_over_year(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each route's mean arrival delay against the same quarter of the year before, in the coarse layout."""
-    return flight_marts.year_over_year(COARSE.read_lines(load(spark, data_dir, "lake_lines"), LAKE_DIALECT))
+    return year_over_year(COARSE.read_lines(_lines(spark, data_dir), LAKE_DIALECT))
 
 
 def csv_file_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each file, the ragged, blank and repeated-header lines that the dialect lets through."""
-    return lake_audit.audit_files(load(spark, data_dir, "lake_lines"))
+    return audit.audit_files(_lines(spark, data_dir))
 
 
 def lenient_cast_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """The raw values that the integer and date casts rewrite or turn into null, and how often each occurs."""
-    return lake_audit.audit_casts(load(spark, data_dir, "lake_lines"))
+    return audit.audit_casts(_lines(spark, data_dir))
 
 
 def partition_path_check(spark: SparkSession, data_dir: str, strict: bool = False) -> DataFrame:
     """Whether each file's path names a proper slice, and the directory and prefix that it should have had."""
-    return lake_audit.check_paths(load(spark, data_dir, "lake_lines"), strict)
+    return audit.check_paths(load(spark, data_dir, "lake_lines"), strict)
 
 
 def misfiled_rows_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """The records whose own year, quarter or month contradicts their directory."""
-    return lake_audit.misfiled_rows(load(spark, data_dir, "lake_lines"))
+    return audit.misfiled_rows(_lines(spark, data_dir))
 
 
 def lake_overlap_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which files hold copies of records from which others, or from themselves."""
-    return lake_audit.overlapping_files(load(spark, data_dir, "lake_lines"))
+    return audit.overlapping_files(_lines(spark, data_dir))
 
 
 def lake_to_columnar(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compact the lake into partitioned Parquet without copies, and total up what was written."""
-    return lake_upkeep.compact_lake(Lakehouse.scratch(spark), load(spark, data_dir, "lake_lines"))
+    return upkeep.compact_lake(Lakehouse.scratch(spark), _lines(spark, data_dir))
 
 
 def lake_file_statistics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store each file's ranges of date and delay, and mark the files that a query on February 2019 must read."""
-    records = FLAT.read_lines(load(spark, data_dir, "lake_lines"), LAKE_DIALECT)
-    statistics = lake_upkeep.store_file_statistics(Lakehouse.scratch(spark), records)
-    return lake_upkeep.files_to_read(statistics, date(2019, 2, 1), date(2019, 2, 28))
+    records = FLAT.read_lines(_lines(spark, data_dir), LAKE_DIALECT)
+    statistics = upkeep.store_file_statistics(Lakehouse.scratch(spark), records)
+    return upkeep.files_to_read(statistics, date(2019, 2, 1), date(2019, 2, 28))

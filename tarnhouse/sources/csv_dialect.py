@@ -2,11 +2,14 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterable
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
-from tarnhouse.functions.sql_text import evaluated_once, literal, literals
+from tarnhouse.functions.columns import evaluated_once
+from tarnhouse.functions.sql_text import SqlFunction, identifier, literals
 
 IS_RECORD = "line_no <> 1 AND trim(line_text) <> ''"
 """In a table of lines, the CSV records: all but the header and blank lines."""
@@ -18,9 +21,14 @@ _TIME_FORMATS = {
 }
 
 
-def positional_columns(width: int) -> str:
-    """The schema of an untyped record: the texts ``c1`` to ``c<width>``."""
-    return ", ".join(f"c{position} STRING" for position in range(1, width + 1))
+def field_names(width: int) -> list[str]:
+    """The names of an untyped record's fields: ``c1`` to ``c<width>``."""
+    return [f"c{position}" for position in range(1, width + 1)]
+
+
+def text_columns(names: Iterable[str]) -> str:
+    """A schema, as DDL, in which every column is text."""
+    return ", ".join(f"{identifier(name)} STRING" for name in names)
 
 
 @dataclass(frozen=True)
@@ -34,10 +42,40 @@ class CsvDialect:
 
     delimiter: str = ","
     quote: str = '"'
+    line_end: str = "\n"
     # The texts that read as null, quoted or not.
     null_tokens: tuple[str, ...] = ("\\N", "NULL", "")
     multi_line: bool = False
 
+    @property
+    def read_options(self) -> dict[str, str]:
+        return {**self._line_options, "header": "true", "lineSep": self.line_end, "multiLine": str(self.multi_line)}
+
+    @property
+    def write_options(self) -> dict[str, str]:
+        return {**self._syntax, **_TIME_FORMATS, "header": "true", "lineSep": self.line_end, "compression": "none"}
+
+    @property
+    def without_null_tokens(self) -> SqlFunction:
+        """Gives a field's text, or null if it is a null token. Spark's own reader knows only one token."""
+        tokens = literals(self.null_tokens)
+        return SqlFunction(lambda field: f"CASE WHEN {field} NOT IN ({tokens}) THEN {field} END" if tokens else field)
+
+    def split_line(self, line: str, names: Iterable[str]) -> Column:
+        """A line's first fields as a struct of texts with the given names. Null tokens are still text."""
+        return F.from_csv(line, text_columns(names), self._line_options)
+
+    def split_records(self, lines: DataFrame, width: int) -> DataFrame:
+        """The records in a table of lines, each with its fields ``c1`` to ``c<width>``. Null tokens are still text."""
+        fields = evaluated_once(self.split_line("line_text", field_names(width)))
+        return lines.where(IS_RECORD).withColumn("fields", fields).select(*lines.columns, "fields.*")
+
+    def width_of(self, line: str) -> Column:
+        """The number of fields in a line."""
+        delimiter, quote = (rf"\x{{{ord(character):x}}}" for character in (self.delimiter, self.quote))
+        quoted_field = f"{quote}(?<![^{delimiter}]{quote})[^{quote}]*+(?:{quote}{quote}[^{quote}]*+)*+{quote}"
+        return F.regexp_count(F.regexp_replace(line, quoted_field, ""), F.lit(delimiter)) + 1
+
     @property
     def _syntax(self) -> dict[str, str]:
         return {
@@ -51,31 +89,3 @@ class CsvDialect:
     @property
     def _line_options(self) -> dict[str, str]:
         return {**self._syntax, "mode": "PERMISSIVE", "maxColumns": "65536"}
-
-    @property
-    def read_options(self) -> dict[str, str]:
-        return {**self._line_options, "header": "true", "lineSep": "\n", "multiLine": str(self.multi_line).lower()}
-
-    @property
-    def write_options(self) -> dict[str, str]:
-        return {**self._syntax, **_TIME_FORMATS, "header": "true", "lineSep": "\n", "compression": "none"}
-
-    def without_null_tokens(self, field: str) -> str:
-        """SQL for a field's text, or null if it is a null token. Spark's own reader knows only one token."""
-        if not self.null_tokens:
-            return field
-        return f"CASE WHEN {field} NOT IN ({literals(self.null_tokens)}) THEN {field} END"
-
-    def width_of(self, line: str) -> str:
-        """SQL for the number of fields in a line."""
-        delimiter, quote = (rf"\x{{{ord(character):x}}}" for character in (self.delimiter, self.quote))
-        quoted_field = f"{quote}(?<![^{delimiter}]{quote})(?:[^{quote}]++|{quote}{quote})*+{quote}"
-        bare = f"regexp_replace({line}, {literal(quoted_field)}, '')"
-        return f"length({bare}) - length(replace({bare}, {literal(self.delimiter)}, '')) + 1"
-
-    def split_records(self, lines: DataFrame, width: int) -> DataFrame:
-        """The records in a table of lines, each with its fields ``c1`` to ``c<width>``. Null tokens are still text."""
-        options = literals(text for option in self._line_options.items() for text in option)
-        fields = f"from_csv(line_text, {literal(positional_columns(width))}, map({options}))"
-        records = lines.where(IS_RECORD).selectExpr("*", f"{evaluated_once(fields)} AS fields")
-        return records.selectExpr("* EXCEPT (fields)", "fields.*")

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tarnhouse.storage.filesystem import Folder
 from tarnhouse.storage.lakehouse import Lakehouse
 
 LINES_SCHEMA = "file_path STRING, line_no BIGINT, modified_at TIMESTAMP_NTZ, line_text STRING"
@@ -26,6 +27,9 @@ SCHEMAS = {
     "carriers": "op_carrier STRING, airline_id BIGINT, carrier_name STRING, carrier_group STRING",
 }
 
+# This much compressed text keeps a core busy for longer than it takes to start a task.
+_BYTES_WORTH_A_TASK = 150_000
+
 
 def load(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
     """Read a source table."""
@@ -33,6 +37,20 @@ def load(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
     return reader.parquet(f"{data_dir}/{table}.parquet")
 
 
+def load_for_parsing(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
+    """Read a source table whose rows are costly to parse, using all cores even if it is small.
+
+    Spark splits a scan by compressed size, which leaves several hundred thousand lines to a single task. A table that
+    already has a split for every core is not shuffled.
+    """
+    rows = load(spark, data_dir, table)
+    n_splits, n_cores = rows.rdd.getNumPartitions(), spark.sparkContext.defaultParallelism
+    if n_splits >= n_cores:
+        return rows
+    n_tasks = min(n_cores, Folder(spark, f"{data_dir}/{table}.parquet").size_bytes() // _BYTES_WORTH_A_TASK)
+    return rows.repartition(n_tasks, "file_path", "line_no") if n_tasks >= 2 * max(n_splits, 1) else rows
+
+
 def attach(house: Lakehouse, data_dir: str, table: str) -> str:
     """Make a source table known as ``raw.<table>``, so that views can be defined on it, and return that name."""
     house.attach(f"raw.{table}", f"{data_dir}/{table}.parquet", SCHEMAS.get(table))

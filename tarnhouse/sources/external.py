@@ -2,111 +2,31 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
-from dataclasses import dataclass
+from collections.abc import Sequence
 from urllib.parse import unquote
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
+from pyspark.sql import functions as F
 
-from tarnhouse.functions.paths import directory_of, path_key, path_number, unescaped
-from tarnhouse.functions.sql_text import Value, identifier, literal
-from tarnhouse.sources.csv_dialect import CsvDialect, positional_columns
-from tarnhouse.sources.file_parts import file_path_of
+from tarnhouse.functions.paths import directory_of
+from tarnhouse.functions.sql_text import identifier, literal
+from tarnhouse.sources.csv_dialect import CsvDialect, field_names, text_columns
+from tarnhouse.sources.file_parts import file_path_of, unescaped
+from tarnhouse.sources.layout import Layout
 from tarnhouse.sources.stage import Stage
-from tarnhouse.storage.lakehouse import Lakehouse
-
-
-@dataclass(frozen=True)
-class Field:
-    """A column read from a position of the record, counted from 1. ``cast`` is a function such as ``lenient_int``."""
-
-    name: str
-    position: int
-    cast: Callable[[str], str] | None = None
-
-
-@dataclass(frozen=True)
-class PathKey:
-    """A column read from a ``name=value`` directory. A file whose numeric key isn't a number is refused."""
-
-    name: str
-    numeric: bool = False
-
-    @property
-    def source(self) -> str:
-        return f"path_{self.name}"
-
-    def read(self, path: str) -> str:
-        text = path_key(path, self.name)
-        return path_number(text) if self.numeric else f"nullif({text}, '')"
-
-
-@dataclass(frozen=True)
-class Layout:
-    """One way to read a lake: which columns come from the records, and which from the path."""
-
-    name: str
-    columns: tuple[Field | PathKey, ...]
-
-    @property
-    def column_names(self) -> list[str]:
-        return [column.name for column in self.columns]
-
-    @property
-    def fields(self) -> list[Field]:
-        return [column for column in self.columns if isinstance(column, Field)]
-
-    @property
-    def path_keys(self) -> list[PathKey]:
-        return [column for column in self.columns if isinstance(column, PathKey)]
-
-    @property
-    def width(self) -> int:
-        return max(field.position for field in self.fields)
-
-    @property
-    def accepts_file(self) -> str:
-        """SQL over the ``path_<key>`` columns that is true for the files which this layout can read."""
-        return " AND ".join(f"{key.source} IS NOT NULL" for key in self.path_keys if key.numeric) or "true"
-
-    def partitioned(self, name: str, *keys: PathKey) -> Layout:
-        """A layout like this one that takes some of the columns from the path instead."""
-        replacements = {key.name: key for key in keys}
-        return Layout(name, tuple(replacements.get(column.name, column) for column in self.columns))
-
-    def select_list(self, dialect: CsvDialect) -> list[str]:
-        """SQL for the columns, over the fields ``c1...`` and the ``path_<key>`` columns."""
-        return [f"{_value(column, dialect)} AS {identifier(column.name)}" for column in self.columns]
-
-    def read_lines(self, lines: DataFrame, dialect: CsvDialect) -> DataFrame:
-        """Read a batch or stream of lines instead of files. The typed columns follow the lines' own."""
-        keyed = lines.selectExpr("*", *(f"{key.read('file_path')} AS {key.source}" for key in self.path_keys))
-        records = dialect.split_records(keyed.where(self.accepts_file), self.width)
-        return records.selectExpr(*map(identifier, lines.columns), *self.select_list(dialect))
-
-
-def _value(column: Field | PathKey, dialect: CsvDialect) -> str:
-    if isinstance(column, PathKey):
-        return column.source if column.numeric else f"coalesce({column.source}, '')"
-    text = dialect.without_null_tokens(f"c{column.position}")
-    return column.cast(text) if column.cast else text
-
-
-def _partition_values(name: str) -> list[str | None]:
-    values = (unquote(pair.partition("=")[2]) for pair in name.split("/"))
-    return [None if value == "__HIVE_DEFAULT_PARTITION__" else value for value in values]
+from tarnhouse.storage.lakehouse import Lakehouse, Partition
 
 
 class ExternalTables:
     """Several layouts over one stage of CSV files.
 
-    ``raw.<name>_records`` has a catalog partition for each directory, labelled with that directory's path keys. A
-    filter on those keys is answered from the catalog, so other directories aren't even listed. Directories are
-    registered by location, not discovered by name: ``month=2`` and ``month=02`` can coexist, and a stray
-    ``year=FY20`` breaks no query.
-
-    ``conformed.<name>_<layout>`` types the records and adds ``file_path`` and ``directory``.
-    ``conformed.<name>_refused`` reports the files that a layout can't read.
+    * ``raw.<name>_files`` lists the files as of the last refresh.
+    * ``raw.<name>_records`` reads them as untyped records. It has a catalog partition for each directory, labelled
+      with that directory's path keys, so a filter on those keys doesn't even list the other directories. They are
+      registered by location, not discovered by name: ``month=2`` and ``month=02`` can coexist, and a stray
+      ``year=FY20`` breaks no query.
+    * ``conformed.<name>_<layout>`` types the records and adds ``file_path`` and ``directory``.
+    * ``conformed.<name>_refused`` names the files that a layout can't read.
     """
 
     def __init__(self, house: Lakehouse, name: str, stage: Stage, dialect: CsvDialect, layouts: Sequence[Layout]):
@@ -117,7 +37,7 @@ class ExternalTables:
         self.layouts = list(layouts)
         self._keys = list(dict.fromkeys(key for layout in layouts for key in layout.path_keys))
         self._partition_columns = [*(key.source for key in self._keys), "folder"]
-        self._records, self._listing = f"raw.{name}_records", f"raw.{name}_listing"
+        self._files, self._records = f"raw.{name}_files", f"raw.{name}_records"
 
     def table_name(self, layout: Layout) -> str:
         return f"conformed.{self.name}_{layout.name}"
@@ -130,80 +50,79 @@ class ExternalTables:
         return self.house.table(f"conformed.{self.name}_refused")
 
     def files(self, layout: Layout) -> DataFrame:
-        """The stored files, with whether the layout has ``accepted`` them and the columns it takes from their paths.
+        """The listed files, with whether the layout has ``accepted`` them and the columns it takes from their paths.
 
         A file that is stored in parts has a row for each.
         """
-        keys = (f"{_value(key, self.dialect)} AS {identifier(key.name)}" for key in layout.path_keys)
-        files = self.house.spark.sql(self._files_query())
+        keys = (f"{key.sql(self.dialect)} AS {identifier(key.name)}" for key in layout.path_keys)
+        files = self.house.table(self._files)
         return files.selectExpr("file_path", "directory", f"{layout.accepts_file} AS accepted", *keys)
 
     def define(self) -> ExternalTables:
         """Create or replace the tables and refresh them. The files are not touched."""
-        location = f"LOCATION {literal(self.stage.folder.uri)}"
-        self.house.define(self._listing, f"USING binaryFile OPTIONS (recursiveFileLookup 'true') {location}")
-        fields = positional_columns(max(layout.width for layout in self.layouts))
+        fields = text_columns(field_names(max(layout.width for layout in self.layouts)))
         keys = "".join(f"{key.source} {'BIGINT' if key.numeric else 'STRING'}, " for key in self._keys)
-        options = ", ".join(f"{option} {literal(value)}" for option, value in self.dialect.read_options.items())
-        self.house.define(
+        self.house.attach(
             self._records,
-            f"({fields}, {keys}folder STRING) USING csv OPTIONS ({options}) "
-            f"PARTITIONED BY ({', '.join(self._partition_columns)}) {location}",
+            self.stage.folder.uri,
+            f"{fields}, {keys}folder STRING",
+            using="csv",
+            options=self.dialect.read_options,
+            partition_by=self._partition_columns,
         )
-
-        directory = "substring(folder, 2, length(folder) - 2)"
-        stored = f"concat(substring(folder, 2), {unescaped('_metadata.file_name')})"
-        provenance = [f"{file_path_of(stored)} AS file_path", f"{file_path_of(directory)} AS directory"]
-        for layout in self.layouts:
-            columns = ", ".join([*layout.select_list(self.dialect), *provenance])
-            self.house.create_view(
-                self.table_name(layout),
-                f"SELECT {columns} FROM {self.house.sql_name(self._records)} WHERE {layout.accepts_file}",
-            )
-        self.house.create_view(f"conformed.{self.name}_refused", self._refusals_query())
         self.refresh()
+        for layout in self.layouts:
+            self.house.create_view(self.table_name(layout), self._typed_query(layout))
+        self.house.create_view(f"conformed.{self.name}_refused", " UNION ".join(map(self._refusals, self.layouts)))
         return self
 
     def refresh(self) -> None:
         """Bring the tables in step with the stage: new files, new directories and directories that are gone."""
-        spark, records = self.house.spark, self.house.sql_name(self._records)
-        spark.catalog.refreshTable(self.house.sql_name(self._listing))
-        directories = spark.sql(self._files_query()).select(*self._partition_columns).distinct()
-        present = {row.folder: tuple(row) for row in directories.collect()}
-        known = [_partition_values(row.partition) for row in spark.sql(f"SHOW PARTITIONS {records}").collect()]
-
-        if gone := [self._partition(values) for values in known if values[-1] not in present]:
-            spark.sql(f"ALTER TABLE {records} DROP {', '.join(gone)}")
-        if new := sorted(present.keys() - {values[-1] for values in known}):
-            root = self.stage.folder.uri
-            located = (f"{self._partition(present[folder])} LOCATION {literal(root + folder)}" for folder in new)
-            spark.sql(f"ALTER TABLE {records} ADD {' '.join(located)}")
-        spark.catalog.refreshTable(records)
-
-    def _partition(self, values: Sequence[Value]) -> str:
-        pairs = (f"{column} = {literal(value)}" for column, value in zip(self._partition_columns, values))
-        return f"PARTITION ({', '.join(pairs)})"
-
-    def _files_query(self) -> str:
+        present, known = self._list_files(), self._known_folders()
+        self.house.drop_partitions(self._records, [known[folder] for folder in known.keys() - present.keys()])
+        new = sorted(present.keys() - known.keys())
+        self.house.add_partitions(self._records, {self.stage.folder.uri + folder: present[folder] for folder in new})
+        self.house.refresh(self._records)
+
+    def _list_files(self) -> dict[str, Partition]:
+        """Store the listing, and return the partition of each folder in it."""
         # The catalog takes no empty partition value, so a folder is written with a slash at both ends.
-        stored = self.stage.relative("path")
-        located = (
-            f"SELECT {file_path_of(stored)} AS file_path, regexp_replace(concat('/', {stored}), r'[^/]*\\z', '') AS folder "
-            f"FROM {self.house.sql_name(self._listing)}"
-        )
-        keys = "".join(f", {key.read(file_path_of('folder'))} AS {key.source}" for key in self._keys)
-        return f"SELECT file_path, {directory_of('file_path')} AS directory, folder{keys} FROM ({located})"
-
-    def _refusals_query(self) -> str:
-        verdicts = []
-        for layout in self.layouts:
-            faults = [
-                f"if({key.source} IS NULL, {literal(f'{key.name} in the path is not a number')}, NULL)"
-                for key in layout.path_keys
-                if key.numeric
-            ]
-            verdicts.append(f"{literal(layout.name)}, coalesce({', '.join([*faults, 'string(NULL)'])})")
-        return (
-            f"SELECT DISTINCT layout, file_path, reason FROM ({self._files_query()}) "
-            f"LATERAL VIEW stack({len(verdicts)}, {', '.join(verdicts)}) AS layout, reason WHERE reason IS NOT NULL"
+        folder = F.regexp_replace(F.concat(F.lit("/"), "stored_path"), r"[^/]*\z", "")
+        files = self.stage.stored_files().select(
+            "file_path",
+            directory_of("file_path").alias("directory"),
+            folder.alias("folder"),
+            *(key.read("directory").alias(key.source) for key in self._keys),
         )
+        listed = Observation()
+        partitions = F.collect_set(F.struct(*self._partition_columns)).alias("partitions")
+        self.house.save(self._files, files.observe(listed, partitions))
+        return {partition.folder: partition.asDict() for partition in listed.get["partitions"]}
+
+    def _known_folders(self) -> dict[str, Partition]:
+        names = self.house.spark.sql(f"SHOW PARTITIONS {self.house.sql_name(self._records)}").collect()
+        partitions = [_parse_partition(name) for (name,) in names]
+        return {partition["folder"]: partition for partition in partitions}
+
+    def _typed_query(self, layout: Layout) -> str:
+        stored_directory = "substring(folder, 2, length(folder) - 2)"
+        stored_path = f"concat(substring(folder, 2), {unescaped.sql('_metadata.file_name')})"
+        return f"""
+            SELECT {", ".join(layout.select_list(self.dialect))},
+                   {file_path_of.sql(stored_path)} AS file_path,
+                   {file_path_of.sql(stored_directory)} AS directory
+            FROM {self.house.sql_name(self._records)}
+            WHERE {layout.accepts_file}"""
+
+    def _refusals(self, layout: Layout) -> str:
+        numbers = " and ".join(key.name for key in layout.path_keys if key.numeric)
+        return f"""
+            SELECT DISTINCT {literal(layout.name)} AS layout, file_path,
+                            {literal(f"the path must give {numbers} in digits")} AS reason
+            FROM {self.house.sql_name(self._files)}
+            WHERE NOT ({layout.accepts_file})"""
+
+
+def _parse_partition(name: str) -> Partition:
+    pairs = (pair.partition("=") for pair in name.split("/"))
+    return {key: None if value == "__HIVE_DEFAULT_PARTITION__" else unquote(value) for key, _, value in pairs}

@@ -12,9 +12,11 @@ from __future__ import annotations
 
 import re
 
+from tarnhouse.functions.sql_text import SqlFunction
+
 LEAD_IN = b"continued\n"
 
-_PART_SUFFIX = r"r'@@line-(-?[0-9]+)(?:\.gz)?\z'"
+_PART_SUFFIX = r"r'@@line-(-?\d+)(?:\.gz)?\z'"
 
 
 def stored_path(file_path: str, first_line: int = 1) -> str:
@@ -25,12 +27,20 @@ def stored_path(file_path: str, first_line: int = 1) -> str:
     return f"{escaped}@@line-{first_line}{'.gz' if file_path.endswith('.gz') else ''}"
 
 
+@SqlFunction
 def file_path_of(stored: str) -> str:
-    """SQL for the path of the file that a stored name belongs to."""
+    """The path of the file that a stored name belongs to."""
     plain = f"replace(replace(regexp_replace({stored}, {_PART_SUFFIX}, ''), '@@colon', ':'), '@@-', '')"
     return f"if(contains({stored}, '@@'), {plain}, {stored})"
 
 
+@SqlFunction
 def continues_at(stored: str) -> str:
-    """SQL for the line at which a later part starts; null for a whole file or a first part."""
+    """The line at which a later part starts; null for a whole file or a first part."""
     return f"CAST(nullif(regexp_extract({stored}, {_PART_SUFFIX}, 1), '') AS BIGINT)"
+
+
+@SqlFunction
+def unescaped(uri: str) -> str:
+    """A path or name from Spark's ``_metadata`` column without its percent escapes."""
+    return f"if(contains({uri}, '%'), url_decode(replace({uri}, '+', '%2B')), {uri})"

@@ -20,47 +20,44 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyarrow import fs
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from tarnhouse.functions.sql_text import literal
-from tarnhouse.session import materialize, ship_with_tasks
+from tarnhouse.session import ship_with_tasks
 from tarnhouse.sources import file_parts
 from tarnhouse.sources.file_parts import LEAD_IN, stored_path
 from tarnhouse.sources.stage import Stage
+from tarnhouse.storage.filesystem import materialize
 
-ship_with_tasks(__name__)
-ship_with_tasks(file_parts.__name__)
+ship_with_tasks(__name__, file_parts.__name__)
 
 
 def split_by_file_time(lines: DataFrame, cutoff: date) -> tuple[DataFrame, DataFrame]:
     """The lines of the files that were complete before the cutoff, and the lines of all other files."""
-    later_files = materialize(lines.where(f"modified_at >= {literal(cutoff)}").select("file_path").distinct())
+    later_files = materialize(lines.where(F.col("modified_at") >= cutoff).select("file_path").distinct())
     return lines.join(later_files, "file_path", "left_anti"), lines.join(later_files, "file_path", "left_semi")
 
 
-def restore_files(lines: DataFrame, stage: Stage, lines_per_part: int = 100_000) -> None:
+def restore_files(lines: DataFrame, stage: Stage, lines_per_part: int = 100_000, keep_times: bool = False) -> Stage:
     """Write the files of a table of lines to a stage: UTF-8, and gzip if the path ends in ``.gz``.
 
     Executors write the files, long ones in parts (see :mod:`tarnhouse.sources.file_parts`). Each is written under a
     hidden name and then moved into place, so a lost or repeated task leaves nothing half-written in sight. On a
-    mounted file system a file also gets the time of its newest line; other stores stamp their own.
+    mounted file system a part also gets the time of its newest line; other stores stamp their own. With
+    ``keep_times``, lines that were written at different times go to different parts, so that each keeps its own.
     """
     # A blank first line gets a part to itself, or a CSV reader would take the next line for the header.
     stands_alone = "line_no < 1 OR line_no = 1 AND trim(line_text) = ''"
-    parts = (
-        lines.selectExpr(
-            "file_path",
-            f"if({stands_alone}, line_no - 2, (line_no - 1) DIV {lines_per_part}) AS part_no",
-            "line_no",
-            "modified_at",
-            r"concat(line_text, '\n') AS text",
-        )
-        .repartition("file_path", "part_no")
-        .selectExpr("*", "xxhash64(file_path, part_no) AS part_id")
+    part_no = F.expr(f"if({stands_alone}, line_no - 2, (line_no - 1) DIV {lines_per_part})")
+    part_id = F.xxhash64("file_path", part_no, *(["modified_at"] if keep_times else []))
+    text = F.concat("line_text", F.lit("\n"))
+    written = (
+        lines.select(part_id.alias("part_id"), "file_path", "line_no", "modified_at", text.alias("text"))
+        .repartition("part_id")
         .sortWithinPartitions("part_id", "line_no")
+        .mapInArrow(partial(_write_parts, stage.folder.uri), "stored_path STRING")
     )
-    stage.folder.create()
-    written = parts.mapInArrow(partial(_write_parts, stage.folder.uri), "stored_path STRING")
     written.write.format("noop").mode("append").save()
+    return stage
 
 
 def _write_parts(root: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

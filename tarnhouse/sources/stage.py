@@ -1,30 +1,25 @@
-"""A stage: a folder of delivered files, read as a listing, as numbered lines or as whole documents."""
+"""A stage: a folder of delivered files, read as a listing, as CSV, as numbered lines or as whole documents."""
 
 from __future__ import annotations
 
-import re
+from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructType
 
-from tarnhouse.functions.paths import directory_of, file_name_of, unescaped
-from tarnhouse.functions.sql_text import identifier, literal, literals
-from tarnhouse.session import materialize, shared_folder, tallied
-from tarnhouse.sources.csv_dialect import CsvDialect, positional_columns
-from tarnhouse.sources.file_parts import LEAD_IN, continues_at, file_path_of
-from tarnhouse.storage.filesystem import Folder
+from tarnhouse.functions.columns import ColumnOrName, in_utc
+from tarnhouse.functions.paths import directory_of, file_name_of
+from tarnhouse.functions.sql_text import identifier
+from tarnhouse.sources.csv_dialect import CsvDialect, field_names, text_columns
+from tarnhouse.sources.file_parts import LEAD_IN, continues_at, file_path_of, unescaped
+from tarnhouse.storage.filesystem import Folder, materialize, shared_folder
 
-_SCHEME_AND_HOST = r"^[^:/]+:(?://[^/]*)?"
 _BINARY_FILE_COLUMNS = "path STRING, modificationTime TIMESTAMP, length BIGINT, content BINARY"
-# At about 50 bytes for each split of 128 MB, this is a 100 MB table describing 250 TB of text.
+# Each split of 128 MB is described by five numbers, so this is a 100 MB table for 250 TB of text.
 _MAX_BROADCAST_SPLITS = 2_000_000
 
 
-def _in_utc(instant: str) -> str:
-    return f"timestampadd(MICROSECOND, unix_micros({instant}), TIMESTAMP_NTZ'1970-01-01 00:00:00')"
-
-
 class Stage:
     """Files below a root folder, known by their paths relative to it.
 
@@ -38,56 +33,61 @@ class Stage:
     @classmethod
     def scratch(cls, spark: SparkSession) -> Stage:
         """A new, empty stage in the session's shared folder."""
-        return cls(spark, shared_folder(spark, "stage"))
+        stage = cls(spark, shared_folder(spark, "stage"))
+        stage.folder.create()
+        return stage
+
+    def stored_files(self, below: str = "") -> DataFrame:
+        """``stored_path, file_path, size_bytes, modified_at, file_bytes`` of every stored file or part of one.
 
-    def relative(self, uri: str) -> str:
-        """SQL for the part of an unescaped URI that lies below the root."""
-        root_length = len(re.sub(_SCHEME_AND_HOST, "", self.folder.uri))
-        return f"substring(regexp_replace({uri}, {literal(_SCHEME_AND_HOST)}, ''), {root_length + 2})"
+        Files are opened only if ``file_bytes`` is used.
+        """
+        if self.folder.exists(below):
+            files = self.spark.read.load(self.folder / below, format="binaryFile", recursiveFileLookup=True)
+        else:
+            files = self.spark.createDataFrame([], _BINARY_FILE_COLUMNS)
+        return files.withColumn("stored_path", self._below_root("path")).select(
+            "stored_path",
+            file_path_of("stored_path").alias("file_path"),
+            F.col("length").alias("size_bytes"),
+            in_utc("modificationTime").alias("modified_at"),
+            F.col("content").alias("file_bytes"),
+        )
 
     def list_files(self, prefix: str = "") -> DataFrame:
         """One row per file whose path starts with the prefix, with its stored size and time. No file is opened."""
+        lead_in = F.when(continues_at("stored_path").isNull(), 0).otherwise(len(LEAD_IN))
         return (
-            self._stored_files(below=prefix.rpartition("/")[0])
-            .selectExpr(f"{self.relative('path')} AS stored", "length", "modificationTime")
-            .groupBy(F.expr(f"{file_path_of('stored')} AS file_path"))
-            .agg(
-                F.expr(f"sum(length - if({continues_at('stored')} IS NULL, 0, {len(LEAD_IN)})) AS size_bytes"),
-                F.expr(f"{_in_utc('max(modificationTime)')} AS modified_at"),
-            )
-            .where(f"startswith(file_path, {literal(prefix)})")
-            .selectExpr(
+            self.stored_files(below=prefix.rpartition("/")[0])
+            .groupBy("file_path")
+            .agg(F.sum(F.col("size_bytes") - lead_in).alias("size_bytes"), F.max("modified_at").alias("modified_at"))
+            .where(F.col("file_path").startswith(prefix))
+            .select(
                 "file_path",
-                f"{directory_of('file_path')} AS directory",
-                f"{file_name_of('file_path')} AS file_name",
+                directory_of("file_path").alias("directory"),
+                file_name_of("file_path").alias("file_name"),
                 "size_bytes",
                 "modified_at",
             )
         )
 
-    def read_csv(self, dialect: CsvDialect, schema: StructType) -> DataFrame:
-        """Read every file by position, with the given names and types, and add each row's ``file_path``."""
+    def read_csv(self, dialect: CsvDialect, schema: StructType, directories: Sequence[str] = ("",)) -> DataFrame:
+        """Read the files below some directories by position, with given names and types, and add ``file_path``."""
+        locations = [self.folder / directory for directory in directories if self.folder.exists(directory)]
+        reader = self.spark.read.schema(schema).options(**dialect.read_options, recursiveFileLookup=True)
         texts = [field.name for field in schema if field.dataType == StringType()]
-        cleaned = {name: F.expr(dialect.without_null_tokens(identifier(name))) for name in texts}
-        return self._scan_csv(dialect, schema).withColumns(cleaned)
-
-    def read_records(self, dialect: CsvDialect, width: int) -> DataFrame:
-        """Read every file as untyped records: ``file_path`` and the array ``raw_fields``, padded or cut to a width."""
-        cleaned = f"transform(raw_fields, field -> {dialect.without_null_tokens('field')})"
-        has_token = f"arrays_overlap(raw_fields, array({literals(dialect.null_tokens)}))"
         return (
-            self._scan_csv(dialect, positional_columns(width))
-            .selectExpr("file_path", "array(* EXCEPT (file_path)) AS raw_fields")
-            .selectExpr("file_path", f"if({has_token}, {cleaned}, raw_fields) AS raw_fields")
+            reader.csv(locations)
+            .withColumn("file_path", self._below_root(unescaped("_metadata.file_path")))
+            .withColumn("file_path", file_path_of("file_path"))
+            .withColumns({name: dialect.without_null_tokens(identifier(name)) for name in texts})
         )
 
-    def _scan_csv(self, dialect: CsvDialect, schema: StructType | str) -> DataFrame:
-        reader = self.spark.read.schema(schema).options(**dialect.read_options, recursiveFileLookup="true")
-        return (
-            reader.csv(self.folder.uri)
-            .selectExpr("*", f"{self.relative(unescaped('_metadata.file_path'))} AS stored")
-            .selectExpr("* EXCEPT (stored)", f"{file_path_of('stored')} AS file_path")
-        )
+    def read_records(self, dialect: CsvDialect, width: int) -> DataFrame:
+        """Read every file as untyped records: ``file_path`` and the array ``raw_fields``, padded or cut to a width."""
+        fields = field_names(width)
+        records = self.read_csv(dialect, StructType.fromDDL(text_columns(fields)))
+        return records.select("file_path", F.array(*fields).alias("raw_fields"))
 
     def read_lines(self) -> DataFrame:
         """Every line of every text file as ``file_path, line_no, modified_at, line_text``.
@@ -96,72 +96,51 @@ class Stage:
         which tells where each one starts; the lines themselves are neither sorted nor gathered by file. Both passes
         scan the same list of files, so they see the same splits and the same row ids.
         """
-        scanned = (
-            self.spark.read.option("recursiveFileLookup", "true")
-            .text(self.folder.uri, lineSep="\n")
-            .selectExpr(
-                "value AS line_text",
-                "_metadata.file_path AS uri",
-                "_metadata.file_modification_time AS written_at",
-                "xxhash64(_metadata.file_path) AS file_id",
-                "_metadata.file_block_start AS split_start",
-                "spark_partition_id() AS task_no",
-                "monotonically_increasing_id() AS row_id",
-            )
+        scanned = self.spark.read.text(self.folder.uri, lineSep="\n", recursiveFileLookup=True).selectExpr(
+            "value AS line_text",
+            "_metadata.file_path AS uri",
+            "_metadata.file_modification_time AS written_at",
+            "xxhash64(_metadata.file_path) AS file_id",
+            "_metadata.file_block_start AS split_start",
+            "spark_partition_id() AS task_no",
+            "monotonically_increasing_id() AS row_id",
         )
         split = ["task_no", "file_id", "split_start"]
-        lines_before = "sum(n_lines) OVER (PARTITION BY uri ORDER BY split_start) - n_lines"
-        part_start = continues_at(unescaped("uri"))
-        offsets, tally = tallied(
-            scanned.groupBy("uri", *split)
-            .agg(F.min("row_id").alias("first_id"), F.count("*").alias("n_lines"))
-            .selectExpr(
-                *split,
-                f"{part_start} AS part_start",
-                f"coalesce({part_start} - 1, 1) + {lines_before} - first_id AS id_offset",
-            ),
-            n_splits="true",
-        )
-        offsets = materialize(offsets)
-        if tally.get["n_splits"] <= _MAX_BROADCAST_SPLITS:
-            offsets = F.broadcast(offsets)
         return (
-            scanned.join(offsets, split)
-            .where("part_start IS NULL OR row_id + id_offset >= part_start")
-            .selectExpr(f"{self.relative(unescaped('uri'))} AS stored", "*")
-            .selectExpr(
-                f"{file_path_of('stored')} AS file_path",
-                "row_id + id_offset AS line_no",
-                f"{_in_utc('written_at')} AS modified_at",
+            scanned.join(_line_offsets(scanned, split), split)
+            .withColumns({"line_no": F.expr("row_id + id_offset"), "stored_path": self._below_root(unescaped("uri"))})
+            .where("part_start IS NULL OR line_no >= part_start")
+            .select(
+                file_path_of("stored_path").alias("file_path"),
+                "line_no",
+                in_utc("written_at").alias("modified_at"),
                 "line_text",
             )
         )
 
-    def read_documents(self) -> DataFrame:
-        """Every file as an upload notice: ``change_id, file_path, changed_at, file_bytes``."""
-        return self._as_notices(self._stored_files())
-
-    def stream_documents(self, bytes_per_batch: int = 1 << 36) -> DataFrame:
-        """A stream of upload notices, one for each new path. Spark's file source doesn't see rewrites or removals."""
-        reader = self.spark.readStream.format("binaryFile").schema(_BINARY_FILE_COLUMNS)
-        reader = reader.options(recursiveFileLookup="true", maxBytesPerTrigger=bytes_per_batch, maxFileAge="36500d")
-        return self._as_notices(reader.load(self.folder.uri))
-
-    def _as_notices(self, files: DataFrame) -> DataFrame:
-        return files.selectExpr(
-            "unix_micros(modificationTime) AS change_id",
-            f"{self.relative('path')} AS file_path",
-            f"{_in_utc('modificationTime')} AS changed_at",
-            "content AS file_bytes",
-        )
-
     def retire(self, key: str, value: str, archive: Stage) -> None:
         """Move every ``key=value`` directory, such as an old year, to the same place in an archive."""
-        directory = f"regexp_extract({self.relative('path')}, {literal(rf'(?s)\A((?>.*?\Q{key}=\E)\Q{value}\E)/')}, 1)"
-        found = self._stored_files().selectExpr(f"{directory} AS directory").where("directory <> ''").distinct()
+        directory = F.regexp_extract("stored_path", rf"(?s)^((?>.*?\Q{key}=\E)\Q{value}\E)/", 1)
+        found = self.stored_files().select(directory.alias("directory")).where("directory <> ''").distinct()
         self.folder.move({row.directory: row.directory for row in found.collect()}, to=archive.folder)
 
-    def _stored_files(self, below: str = "") -> DataFrame:
-        if not self.folder.exists(below):
-            return self.spark.createDataFrame([], _BINARY_FILE_COLUMNS)
-        return self.spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(self.folder / below)
+    def _below_root(self, uri: ColumnOrName) -> Column:
+        # Sources spell a scheme differently (file:/ or file:///), so the root is found by what follows it.
+        root = f"/{self.folder.uri.partition(':')[2].lstrip('/')}/"
+        return F.substr(uri, F.instr(uri, root) + len(root))
+
+
+def _line_offsets(scanned: DataFrame, split: Sequence[str]) -> DataFrame:
+    """For each split, what to add to a row id to get the line number. A part's lead-in comes out before its start."""
+    earlier_splits = Window.partitionBy("uri").orderBy("split_start").rowsBetween(Window.unboundedPreceding, -1)
+    lines_before = F.coalesce(F.sum("n_lines").over(earlier_splits), F.lit(0))
+    first_line = F.coalesce(F.col("part_start") - 1, F.lit(1)) + lines_before
+    size = Observation()
+    offsets = materialize(
+        scanned.groupBy("uri", *split)
+        .agg(F.min("row_id").alias("first_id"), F.count("*").alias("n_lines"))
+        .withColumn("part_start", continues_at("uri"))
+        .select(*split, "part_start", (first_line - F.col("first_id")).alias("id_offset"))
+        .observe(size, F.count("*").alias("n_splits"))
+    )
+    return F.broadcast(offsets) if size.get["n_splits"] <= _MAX_BROADCAST_SPLITS else offsets

@@ -3,11 +3,15 @@
 from __future__ import annotations
 
 import re
-from collections.abc import Mapping
+import tempfile
+import uuid
+from collections.abc import Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
+from functools import cache
 from posixpath import dirname, join, split
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 _PARALLEL_MOVES = 16
 
@@ -24,9 +28,6 @@ class Folder:
     def __truediv__(self, relative: str) -> str:
         return f"{self.uri}/{relative}"
 
-    def _path(self, relative: str):
-        return self._path_class(self / relative)
-
     def exists(self, relative: str = "") -> bool:
         return self._file_system.exists(self._path(relative))
 
@@ -34,6 +35,10 @@ class Folder:
         """Make a directory and its parents, unless they exist."""
         self._file_system.mkdirs(self._path(relative))
 
+    def size_bytes(self) -> int:
+        """The total size of all files below the folder."""
+        return self._file_system.getContentSummary(self._path("")).getLength()
+
     def glob(self, pattern: str) -> list[str]:
         """The sorted paths that match a glob."""
         plain_root = re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", self.uri)
@@ -53,16 +58,56 @@ class Folder:
             stream.write(text.encode())
         finally:
             stream.close()
-        self._rename(draft, relative)
+        self._rename(draft, self, relative)
 
     def move(self, moves: Mapping[str, str], to: Folder | None = None) -> None:
         """Move files or directories to new paths, here or in another folder of the same file system."""
         to = to or self
         with ThreadPoolExecutor(_PARALLEL_MOVES) as pool:
             list(pool.map(to.create, {dirname(target) for target in moves.values()}))
-            list(pool.map(lambda source: self._rename(source, moves[source], to), moves))
+            list(pool.map(lambda source: self._rename(source, to, moves[source]), moves))
 
-    def _rename(self, source: str, target: str, to: Folder | None = None) -> None:
-        to = to or self
+    def _rename(self, source: str, to: Folder, target: str) -> None:
         if to.exists(target) or not self._file_system.rename(self._path(source), to._path(target)):
             raise OSError(f"can't move {self / source} to {to / target}")
+
+    def _path(self, relative: str):
+        return self._path_class(self / relative)
+
+
+def shared_folder(spark: SparkSession, label: str) -> str:
+    """Name a new folder that every executor can reach, below ``spark.checkpoint.dir``.
+
+    Without that setting, a session on a single machine gets a temporary folder, and a cluster gets an error.
+    """
+    root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
+    if not root:
+        if not spark.sparkContext.master.startswith("local"):
+            raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
+        root = _single_machine_folder().name
+    return f"{root.rstrip('/')}/{label}-{uuid.uuid4().hex}"
+
+
+@cache
+def _single_machine_folder() -> tempfile.TemporaryDirectory:
+    return tempfile.TemporaryDirectory(prefix="tarnhouse-", ignore_cleanup_errors=True)
+
+
+@contextmanager
+def working_folder(spark: SparkSession, label: str) -> Iterator[Folder]:
+    """A new shared folder for the intermediate files of one step. It is removed when the step ends."""
+    folder = Folder(spark, shared_folder(spark, label))
+    try:
+        yield folder
+    finally:
+        folder._file_system.delete(folder._path(""), True)
+
+
+def materialize(rows: DataFrame, folder: str | None = None) -> DataFrame:
+    """Write rows to a new shared folder and read them back.
+
+    The result has no lineage, outlives lost executors, and has a true size for Spark to plan joins by.
+    """
+    folder = folder or shared_folder(rows.sparkSession, "rows")
+    rows.write.parquet(folder)
+    return rows.sparkSession.read.schema(rows.schema).parquet(folder)

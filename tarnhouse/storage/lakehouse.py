@@ -3,16 +3,17 @@
 from __future__ import annotations
 
 import uuid
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tarnhouse.functions.sql_text import identifier, identifiers, literal
-from tarnhouse.session import shared_folder
-from tarnhouse.storage.filesystem import Folder
+from tarnhouse.storage.filesystem import Folder, shared_folder
 
 LAYERS = ("raw", "conformed", "modeled")
 
+Partition = Mapping[str, str | int | None]
+
 
 class Lakehouse:
     """Data as it landed (``raw``), typed and cleaned (``conformed``) and shaped for reports (``modeled``).
@@ -57,24 +58,55 @@ class Lakehouse:
 
     def save(self, name: str, rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
         """Store rows as a Parquet table, replacing any earlier one, and return the stored table."""
-        writer = rows.write.format("parquet").mode("overwrite")
-        writer = writer.options(path=self.location(name), partitionOverwriteMode="static")
-        if partition_by:
-            writer = writer.partitionBy(*partition_by)
-        writer.saveAsTable(self.sql_name(name))
+        rows.write.saveAsTable(
+            self.sql_name(name),
+            format="parquet",
+            mode="overwrite",
+            partitionBy=list(partition_by) or None,
+            path=self.location(name),
+            partitionOverwriteMode="static",
+        )
         return self.table(name)
 
-    def attach(self, name: str, location: str, columns: str | None = None) -> None:
-        """Give existing Parquet files a name, so that views can be built on them. Nothing is copied."""
-        column_list = f"({columns})" if columns else ""
-        self.define(name, f"{column_list} USING parquet LOCATION {literal(Folder(self.spark, location).uri)}")
-
-    def define(self, name: str, definition: str) -> None:
-        """Create or replace an external table. Replacing one leaves its files alone."""
-        self.spark.sql(f"DROP TABLE IF EXISTS {self.sql_name(name)}")
-        self.spark.sql(f"CREATE TABLE {self.sql_name(name)} {definition}")
-
     def create_view(self, name: str, query: str, columns: Sequence[str] = ()) -> None:
         """Create or replace a view, optionally with its own column names."""
         column_list = f"({identifiers(columns)})" if columns else ""
         self.spark.sql(f"CREATE OR REPLACE VIEW {self.sql_name(name)} {column_list} AS {query}")
+
+    def attach(
+        self,
+        name: str,
+        location: str,
+        columns: str | None = None,
+        using: str = "parquet",
+        options: Mapping[str, str] | None = None,
+        partition_by: Sequence[str] = (),
+    ) -> None:
+        """Create or replace a table over files that stay where they are. ``columns`` is a DDL column list."""
+        clauses = [f"({columns}) USING {using}" if columns else f"USING {using}"]
+        if options:
+            clauses.append(f"OPTIONS ({', '.join(f'{key} {literal(value)}' for key, value in options.items())})")
+        if partition_by:
+            clauses.append(f"PARTITIONED BY ({identifiers(partition_by)})")
+        clauses.append(f"LOCATION {literal(Folder(self.spark, location).uri)}")
+        self.spark.sql(f"DROP TABLE IF EXISTS {self.sql_name(name)}")
+        self.spark.sql(f"CREATE TABLE {self.sql_name(name)} {' '.join(clauses)}")
+
+    def add_partitions(self, name: str, by_location: Mapping[str, Partition]) -> None:
+        """Make directories known as partitions of an attached table."""
+        if by_location:
+            specs = (f"{_spec(values)} LOCATION {literal(location)}" for location, values in by_location.items())
+            self.spark.sql(f"ALTER TABLE {self.sql_name(name)} ADD IF NOT EXISTS {' '.join(specs)}")
+
+    def drop_partitions(self, name: str, partitions: Sequence[Partition]) -> None:
+        """Take partitions out of an attached table. Their files aren't touched."""
+        if partitions:
+            self.spark.sql(f"ALTER TABLE {self.sql_name(name)} DROP IF EXISTS {', '.join(map(_spec, partitions))}")
+
+    def refresh(self, name: str) -> None:
+        """Have the next query list a table's files again."""
+        self.spark.catalog.refreshTable(self.sql_name(name))
+
+
+def _spec(partition: Partition) -> str:
+    return f"PARTITION ({', '.join(f'{identifier(key)} = {literal(value)}' for key, value in partition.items())})"

@@ -11,27 +11,24 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tarnhouse.functions.sql_text import identifiers, literal
+from tarnhouse.functions.sql_text import identifier, literal
 from tarnhouse.storage.filesystem import Folder
 from tarnhouse.storage.lakehouse import Lakehouse
 
 
-def _column_list(schema: StructType) -> str:
-    return schema.toNullable().toDDL()
-
-
 class AppendTable:
     """A table that grows by numbered batches. Writing a number again replaces that batch, so retries add nothing."""
 
     def __init__(self, house: Lakehouse, name: str):
         self.house = house
         self.name = name
-        self.folder = Folder(house.spark, house.location(name))
+        self._folder = Folder(house.spark, house.location(name))
         self.batches = self.marked("_COMMITTED")
         if self.batches:
-            self._define(house.spark.read.parquet(self.folder / f"batch_no={self.batches[-1]}").schema)
+            self._attach(house.spark.read.parquet(self._location(self.batches[-1])).schema)
             self._publish(self.batches)
 
     @property
@@ -40,15 +37,16 @@ class AppendTable:
 
     def marked(self, marker: str) -> list[int]:
         """The numbers of the batches whose folder holds a marker file."""
-        markers = self.folder.glob(f"batch_no=*/{marker}")
+        markers = self._folder.glob(f"batch_no=*/{marker}")
         return sorted(int(path.partition("/")[0].removeprefix("batch_no=")) for path in markers)
 
     def append(self, batch_no: int, rows: DataFrame, markers: Sequence[str] = ()) -> None:
-        rows.write.mode("overwrite").parquet(self.folder / f"batch_no={batch_no}")
+        """Write a batch, with any further marker files, and then make it visible."""
+        rows.write.mode("overwrite").parquet(self._location(batch_no))
         for marker in (*markers, "_COMMITTED"):
-            self.folder.touch(f"batch_no={batch_no}/{marker}")
+            self._folder.touch(f"batch_no={batch_no}/{marker}")
         if not self.batches:
-            self._define(rows.schema)
+            self._attach(rows.schema)
         self._publish([batch_no])
         self.batches = sorted({*self.batches, batch_no})
 
@@ -57,25 +55,25 @@ class AppendTable:
         return self.house.table(self.name)
 
     def batch(self, batch_no: int) -> DataFrame:
-        return self.read().where(f"batch_no = {batch_no}").drop("batch_no")
+        """The rows of one batch."""
+        return self.read().where(F.col("batch_no") == batch_no).drop("batch_no")
 
-    def _define(self, schema: StructType) -> None:
-        self.house.define(
-            self.name,
-            f"({_column_list(schema)}, batch_no BIGINT) USING parquet PARTITIONED BY (batch_no) "
-            f"LOCATION {literal(self.folder.uri)}",
-        )
+    def _location(self, batch_no: int) -> str:
+        return self._folder / f"batch_no={batch_no}"
+
+    def _attach(self, schema: StructType) -> None:
+        columns = f"{schema.toNullable().toDDL()}, batch_no BIGINT"
+        self.house.attach(self.name, self._folder.uri, columns, partition_by=["batch_no"])
 
     def _publish(self, batches: Sequence[int]) -> None:
-        partitions = " ".join(f"PARTITION (batch_no = {batch_no})" for batch_no in batches)
-        self.house.spark.sql(f"ALTER TABLE {self.house.sql_name(self.name)} ADD IF NOT EXISTS {partitions}")
+        self.house.add_partitions(self.name, {self._location(number): {"batch_no": number} for number in batches})
 
 
 class KeyedTable:
-    """A large table with one row per key, where a change costs what it touches rather than a full rewrite.
+    """A large table with one row per non-null key, where a change writes only the rows that it touches.
 
-    Changed rows are appended to ``<name>_changes``, and ``<name>`` shows each key's last one, with the number of its
-    batch as ``changed_in``. Every ``compact_after`` batches the whole table is written out as a new base, which
+    Changed rows are appended to ``<name>_changes``, and the view ``<name>`` shows each key's last one, with the number
+    of its batch as ``changed_in``. Every ``compact_after`` batches the whole table is written out as a new base, which
     keeps reads from slowing down; batches before the base are never read again.
     """
 
@@ -95,34 +93,32 @@ class KeyedTable:
         return bool(self._live)
 
     @property
-    def next_batch(self) -> int:
-        return self._log.next_batch
-
-    def has(self, batch_no: int) -> bool:
-        return batch_no in self._log.batches
+    def last_batch(self) -> int:
+        """The number of the last batch that was applied, or 0."""
+        return self._log.next_batch - 1
 
     def read(self) -> DataFrame:
         return self.house.table(self.name)
 
-    def lookup(self, wanted: DataFrame) -> DataFrame:
-        """The stored rows with the keys of ``wanted``. Spark applies the join before it resolves row versions."""
-        return self.read().drop("changed_in").join(wanted.select(*self.keys).distinct(), self.keys, "left_semi")
-
     def changes(self, batch_no: int) -> DataFrame:
         """The rows that one batch wrote, deletions aside."""
         written = self._log.batch(batch_no).where(f"changed_in = {batch_no} AND NOT deleted")
         return written.drop("changed_in", "deleted")
 
-    def apply(self, batch_no: int, changes: DataFrame) -> None:
-        """Store at most one changed row per key. Where an optional column ``deleted`` is true, the key is removed."""
-        if self._live and batch_no <= self._live[-1]:
-            raise ValueError(f"{self.name} is at batch {self._live[-1]} and can't take batch {batch_no}")
-        flag = [] if "deleted" in changes.columns else ["false AS deleted"]
-        rows = changes.selectExpr("*", *flag, f"{batch_no}L AS changed_in")
+    def apply(self, batch_no: int, upserts: DataFrame, deletions: DataFrame | None = None) -> None:
+        """Store rows in place of those with the same keys, and remove other keys. No key may occur twice."""
+        if batch_no <= self.last_batch:
+            raise ValueError(f"{self.name} is at batch {self.last_batch} and can't take batch {batch_no}")
+        rows = upserts.withColumn("deleted", F.lit(False))
+        if deletions is not None:
+            removed = deletions.select(*self.keys, F.lit(True).alias("deleted"))
+            rows = rows.unionByName(removed, allowMissingColumns=True)
+        rows = rows.withColumn("changed_in", F.lit(batch_no).cast("bigint"))
+
         is_base = not self._live or len(self._live) >= self._compact_after
         if is_base and self._live:
-            untouched = self.read().join(changes.select(*self.keys), self.keys, "left_anti")
-            rows = rows.unionByName(untouched.selectExpr("*", "false AS deleted"))
+            untouched = self.read().join(rows, self.keys, "left_anti")
+            rows = rows.unionByName(untouched.withColumn("deleted", F.lit(False)))
         self._log.append(batch_no, rows, ["_BASE"] if is_base else [])
         self._live = [batch_no] if is_base else [*self._live, batch_no]
         if len(self._live) <= 2:
@@ -130,14 +126,17 @@ class KeyedTable:
 
     def _define_view(self) -> None:
         log, base = self.house.sql_name(self._log.name), self._live[0]
-        if len(self._live) == 1:
-            versions = f"SELECT *, 1 AS recency FROM {log} WHERE batch_no = {base}"
-        else:
-            recency = f"row_number() OVER (PARTITION BY {identifiers(self.keys)} ORDER BY batch_no DESC)"
-            versions = f"SELECT *, {recency} AS recency FROM {log} WHERE batch_no >= {base}"
+        same_key = " AND ".join(f"newer.{key} = stored.{key}" for key in map(identifier, self.keys))
+        # Only keys are read from the later batches. While they are few, the base is neither shuffled nor sorted.
+        without_replaced = f"""
+            ANTI JOIN {log} AS newer ON newer.batch_no > {base} AND newer.batch_no > stored.batch_no AND {same_key}"""
         self.house.create_view(
             self.name,
-            f"SELECT * EXCEPT (deleted, batch_no, recency) FROM ({versions}) WHERE recency = 1 AND NOT deleted",
+            f"""
+            SELECT * EXCEPT (deleted, batch_no)
+            FROM {log} AS stored {without_replaced if len(self._live) > 1 else ""}
+            WHERE stored.batch_no >= {base} AND NOT stored.deleted
+            """,
         )
 
 
@@ -154,19 +153,19 @@ class VersionedTable:
         self.name = name
         self._folder = Folder(house.spark, house.location(name))
         markers = [path.removeprefix("slot-").split("/_VERSION_") for path in self._folder.glob("slot-*/_VERSION_*")]
-        self.version, self._slot = max(((int(version), int(slot)) for slot, version in markers), default=(-1, -1))
+        self.version, self._slot = max(((int(version), int(slot)) for slot, version in markers), default=(0, -1))
         if self.exists:
             house.attach(name, self._folder / f"slot-{self._slot}")
 
     @property
     def exists(self) -> bool:
-        return self.version >= 0
+        return self.version > 0
 
     def read(self) -> DataFrame:
         return self.house.table(self.name)
 
     def replace(self, rows: DataFrame, version: int | None = None) -> None:
-        """Make ``rows`` the table's content, as the given version or the next one."""
+        """Make ``rows`` the table's content, as the given version or the next one. Versions count from 1."""
         version = self.version + 1 if version is None else version
         if version <= self.version:
             raise ValueError(f"{self.name} is at version {self.version} and can't go to version {version}")
@@ -177,5 +176,5 @@ class VersionedTable:
         if self.exists:
             self.house.spark.sql(f"ALTER TABLE {self.house.sql_name(self.name)} SET LOCATION {literal(location)}")
         else:
-            self.house.attach(self.name, location, _column_list(rows.schema))
+            self.house.attach(self.name, location, rows.schema.toNullable().toDDL())
         self.version, self._slot = version, slot

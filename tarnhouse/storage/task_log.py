@@ -1,14 +1,14 @@
-"""The history of a job's tasks, which also lets a stopped run go on after its last finished task."""
+"""The history of a job's tasks, which also tells a restarted run what it has already done."""
 
 from __future__ import annotations
 
 import json
-from collections.abc import Callable, Mapping
+from collections.abc import Callable
 from datetime import UTC, datetime
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 
-from tarnhouse.functions.sql_text import literal
 from tarnhouse.storage.filesystem import Folder
 from tarnhouse.storage.lakehouse import Lakehouse
 
@@ -17,8 +17,10 @@ _COLUMNS = (
     "started_at TIMESTAMP, ended_at TIMESTAMP"
 )
 
-Task = Callable[[int], tuple[int, int]]
-"""Takes the number of rows that the task before it put out, and returns its own rows in and out."""
+
+class RowCounts(NamedTuple):
+    rows_in: int
+    rows_out: int
 
 
 class TaskLog:
@@ -29,29 +31,27 @@ class TaskLog:
         self.name = name
         self._folder = Folder(house.spark, house.location(name))
         self._folder.create()
-        house.define(name, f"({_COLUMNS}) USING json LOCATION {literal(self._folder.uri)}")
+        house.attach(name, self._folder.uri, _COLUMNS, using="json")
 
     def read(self) -> DataFrame:
         return self.house.table(self.name)
 
-    def run(self, run_no: int, tasks: Mapping[str, Task]) -> None:
-        """Run the tasks in order, skipping those that this run has finished before. A failure stops the rest."""
-        rows_out = 0
-        for task_no, (task_name, task) in enumerate(tasks.items(), 1):
-            entry = f"run-{run_no}-task-{task_no}.json"
-            if self._folder.exists(entry):
-                rows_out = self.read().where(f"run_no = {run_no} AND task_no = {task_no}").first().rows_out
-                continue
-            started_at = datetime.now(UTC)
-            rows_in, rows_out = task(rows_out)
-            row = {
-                "run_no": run_no,
-                "task_no": task_no,
-                "task_name": task_name,
-                "rows_in": rows_in,
-                "rows_out": rows_out,
-                "started_at": started_at.isoformat(),
-                "ended_at": datetime.now(UTC).isoformat(),
-            }
-            self._folder.write_text(entry, json.dumps(row))
-            self.house.spark.catalog.refreshTable(self.house.sql_name(self.name))
+    def run_once(self, run_no: int, task_no: int, task_name: str, task: Callable[[], RowCounts]) -> RowCounts:
+        """Run a task and log it once it has succeeded. If this run has done it before, only look up its counts."""
+        entry = f"run-{run_no}-task-{task_no}.json"
+        if self._folder.exists(entry):
+            logged = self.read().where(f"run_no = {run_no} AND task_no = {task_no}").first()
+            return RowCounts(logged.rows_in, logged.rows_out)
+        started_at = datetime.now(UTC)
+        counts = task()
+        row = {
+            "run_no": run_no,
+            "task_no": task_no,
+            "task_name": task_name,
+            **counts._asdict(),
+            "started_at": started_at.isoformat(),
+            "ended_at": datetime.now(UTC).isoformat(),
+        }
+        self._folder.write_text(entry, json.dumps(row))
+        self.house.refresh(self.name)
+        return counts

@@ -4,34 +4,33 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
-from tarnhouse.operators.newest import newest_per_key
-from tarnhouse.plans.document_intake import DocumentIntake
+from tarnhouse.operators.newest import oldest_per_key
+from tarnhouse.plans.documents.intake import DocumentIntake
+from tarnhouse.plans.documents.notices import without_contents
 from tarnhouse.storage.lakehouse import Lakehouse
 from tarnhouse.storage.tables import AppendTable
 from tarnhouse.streaming.runner import catch_up
 
 
 class FirstUploads:
-    """``raw.first_uploads``: one row for each path when it is first uploaded. Rewrites and removals add nothing."""
+    """One stored row for each path when it is first uploaded. Rewrites and removals add nothing.
+
+    The table itself is the record of the paths that were seen, so there is no second copy of them in stream state.
+    """
+
+    TABLE = "raw.first_uploads"
 
     def __init__(self, house: Lakehouse):
-        self.table = AppendTable(house, "raw.first_uploads")
+        self.table = AppendTable(house, self.TABLE)
         self._checkpoint = house.checkpoint("first_uploads")
 
     def catch_up(self, notices: DataFrame) -> None:
-        catch_up(notices, self._checkpoint, self.append)
+        catch_up(without_contents(notices.where("file_bytes IS NOT NULL")), self._checkpoint, self._append)
 
-    def append(self, notices: DataFrame, batch_no: int) -> None:
+    def _append(self, uploads: DataFrame, batch_no: int) -> None:
         if batch_no in self.table.batches:
             return
-        uploads = notices.where("file_bytes IS NOT NULL").selectExpr(
-            "file_path",
-            "change_id",
-            "changed_at",
-            "bigint(length(file_bytes)) AS size_bytes",
-            "sha2(file_bytes, 256) AS sha256",
-        )
-        earliest = newest_per_key(uploads, ["file_path"], ["~change_id"])
+        earliest = oldest_per_key(uploads, ["file_path"], ["change_id"])
         if self.table.batches:
             earliest = earliest.join(self.table.read(), "file_path", "left_anti")
         self.table.append(batch_no, earliest)
@@ -44,5 +43,5 @@ def run_document_intake(house: Lakehouse, notices: DataFrame, claims: str | None
     ended or failed, or whether it ran in this application.
     """
     intake = DocumentIntake(house, claims)
-    catch_up(notices, house.checkpoint("document_intake"), lambda batch, batch_no: intake.run(batch_no, batch))
+    catch_up(notices, house.checkpoint("document_intake"), intake.run)
     return intake

@@ -3,13 +3,21 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from tarnhouse.operators.totals import added_totals
-from tarnhouse.plans.conforming import EventStore
+from tarnhouse.functions.columns import total_amount
+from tarnhouse.operators.merge import added_totals
+from tarnhouse.plans.feed.conforming import EventStore
 from tarnhouse.storage.lakehouse import Lakehouse
 from tarnhouse.storage.tables import VersionedTable
 from tarnhouse.streaming.runner import catch_up
 
+# Two rows for each changed event: what it adds now, and what it added before with the signs turned.
+_CONTRIBUTIONS = """
+    stack(2, date(ts), event_type, 1, value,
+             date(previous.ts), previous.event_type, -1, -previous.value)
+    AS (event_date, event_type, n_events, total_value)"""
+
 
 class DailyKpis:
     """Stored events and value by day and type, adjusted by each batch's changed events alone."""
@@ -20,19 +28,13 @@ class DailyKpis:
         self.table = VersionedTable(house, self.TABLE)
 
     def adjust(self, changed_events: DataFrame, batch_no: int) -> None:
-        """Add what the events contribute now and take back what they did before. A group left empty is dropped."""
+        """Move the contributions of a batch's events, once. A group that is left empty is dropped."""
         if batch_no <= self.table.version:
             return
-        contributions = changed_events.selectExpr(
-            "stack(2, date(ts), event_type, 1L, value, date(replaced.ts), replaced.event_type, -1L, -replaced.value) "
-            "AS (event_date, event_type, n_events, total_value)"
-        ).where("event_date IS NOT NULL")
+        contributions = changed_events.selectExpr(_CONTRIBUTIONS).where("event_date IS NOT NULL")
         keys = ["event_date", "event_type"]
-        totals = added_totals(self.table, contributions, keys, {"n_events": "sum", "total_value": "sum"})
-        remaining = totals.where("n_events > 0")
-        self.table.replace(
-            remaining.selectExpr(*keys, "n_events", "CAST(total_value AS DECIMAL(18, 2)) AS total_value"), batch_no
-        )
+        totals = added_totals(self.table, contributions, keys, n_events=F.sum, total_value=total_amount)
+        self.table.replace(totals.where("n_events > 0"), batch_no)
 
 
 class EventStream:
@@ -44,9 +46,9 @@ class EventStream:
         self._checkpoint = house.checkpoint("events")
 
     def catch_up(self, lines: DataFrame) -> None:
-        catch_up(lines, self._checkpoint, self.handle)
+        catch_up(lines, self._checkpoint, self._handle)
 
-    def handle(self, lines: DataFrame, batch_no: int) -> None:
+    def _handle(self, lines: DataFrame, batch_no: int) -> None:
         self.store.merge(lines, batch_no)
         if self.kpis:
             self.kpis.adjust(self.store.events.changes(batch_no), batch_no)

@@ -7,15 +7,18 @@ from posixpath import split
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tarnhouse.plans.export import HAS_SLICE, WRITE_OPTIONS, Slice
-from tarnhouse.plans.layouts import COARSE, LAKE_DIALECT
-from tarnhouse.plans.market import HUB_MARKET, MARKET_KEYS, Market
+from tarnhouse.plans.lake.export import WRITE_OPTIONS
+from tarnhouse.plans.lake.layouts import COARSE, LAKE_DIALECT
+from tarnhouse.plans.lake.market import HUB_MARKET, MARKET_KEYS, Market
+from tarnhouse.plans.lake.slices import HAS_SLICE, Slice
 from tarnhouse.sources.stage import Stage
 from tarnhouse.storage.filesystem import Folder
 from tarnhouse.storage.lakehouse import Lakehouse
 from tarnhouse.storage.tables import VersionedTable
 from tarnhouse.streaming.runner import catch_up
 
+QUARANTINE = "quarantine"
+
 
 class LakeAppender:
     """Appends flights to the directory of their month, however late they come. Rows without one go to ``quarantine``.
@@ -28,27 +31,27 @@ class LakeAppender:
     def __init__(self, house: Lakehouse, lake: Stage):
         self.lake = lake
         self._checkpoint = house.checkpoint("flights_to_lake")
-        self._pending = Folder(house.spark, lake.folder / "_pending")
+        self._pending = Folder(house.spark, lake.folder / f"_pending_{house.name}")
 
     def catch_up(self, flights: DataFrame) -> None:
         catch_up(flights, self._checkpoint, self.append)
 
     def append(self, flights: DataFrame, batch_no: int) -> None:
+        """Add one batch to the lake. Repeating the last batch adds only the files that it hadn't yet."""
         if not self._pending.exists(marker := f"_BATCH_{batch_no}"):
-            slice_name = f"if({HAS_SLICE}, concat_ws('-', year, quarter, month), 'none') AS slice"
-            rows = flights.selectExpr("*", slice_name).toDF(*map(str.upper, flights.columns), "slice")
-            writer = rows.write.mode("overwrite").options(**WRITE_OPTIONS, partitionOverwriteMode="static")
-            writer.partitionBy("slice").csv(self._pending.uri)
+            slice_name = F.when(F.expr(HAS_SLICE), F.concat_ws("-", "year", "quarter", "month")).otherwise(QUARANTINE)
+            writer = flights.withColumn("slice", slice_name).write.partitionBy("slice").mode("overwrite")
+            writer.options(**WRITE_OPTIONS, partitionOverwriteMode="static").csv(self._pending.uri)
             self._pending.touch(marker)
-        self._pending.move({path: _lake_path(path) for path in self._pending.glob("slice=*/part-*")}, to=self.lake.folder)
+        moves = {path: _lake_path(path) for path in self._pending.glob("slice=*/part-*")}
+        self._pending.move(moves, to=self.lake.folder)
 
 
 def _lake_path(pending: str) -> str:
     slice_name, file_name = split(pending.removeprefix("slice="))
-    if slice_name == "none":
-        return f"quarantine/{file_name}"
-    month = Slice(*map(int, slice_name.split("-")))
-    return f"{month.directory}/{month.file_prefix}{file_name.removeprefix('part')}"
+    if slice_name == QUARANTINE:
+        return f"{QUARANTINE}/{file_name}"
+    return Slice(*map(int, slice_name.split("-"))).path_for(file_name)
 
 
 class LiveMarketAverages:
@@ -61,9 +64,9 @@ class LiveMarketAverages:
     TABLE = "modeled.live_market_averages"
 
     def __init__(self, house: Lakehouse, market: Market = HUB_MARKET):
-        self.house = house
         self.market = market
         self.table = VersionedTable(house, self.TABLE)
+        self._checkpoint = house.checkpoint("live_market_averages")
 
     def catch_up(self, lines: DataFrame) -> None:
         averages = (
@@ -71,14 +74,10 @@ class LiveMarketAverages:
             .where(self.market.condition)
             .groupBy(*MARKET_KEYS)
             .agg(
-                F.expr("count(*) AS n_flights"),
-                F.expr("avg(arr_delay) AS avg_arr_delay"),
-                F.expr("max(modified_at) AS last_modified_at"),
+                F.count("*").alias("n_flights"),
+                F.avg("arr_delay").alias("avg_arr_delay"),
+                F.max("modified_at").alias("last_modified_at"),
             )
         )
         # Every state partition writes checkpoint files in every batch, which so small a state doesn't repay.
-        few_partitions = {"spark.sql.shuffle.partitions": "4"}
-        catch_up(averages, self.house.checkpoint("live_market_averages"), self._store, "complete", few_partitions)
-
-    def _store(self, averages: DataFrame, batch_no: int) -> None:
-        self.table.replace(averages)
+        catch_up(averages, self._checkpoint, lambda rows, _: self.table.replace(rows), "complete", state_partitions=4)

@@ -2,59 +2,71 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Mapping
+from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tarnhouse.functions.sql_text import identifier, literal
-from tarnhouse.session import session_settings, shared_folder
-from tarnhouse.storage.filesystem import Folder
+from tarnhouse.storage.filesystem import working_folder
 
+BatchHandler = Callable[[DataFrame, int], None]
 
-def watch_folder(spark: SparkSession, folder: str, schema: StructType, bytes_per_batch: int = 1 << 38) -> DataFrame:
+_SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
+
+
+def watch_folder(spark: SparkSession, folder: str, schema: StructType | str, gb_per_batch: int = 256) -> DataFrame:
     """The Parquet files that arrive below a folder, as a stream. No file is ever too old to be read."""
-    reader = spark.readStream.schema(schema)
-    return reader.options(recursiveFileLookup="true", maxBytesPerTrigger=bytes_per_batch, maxFileAge="36500d").parquet(folder)
+    options = {"recursiveFileLookup": True, "maxBytesPerTrigger": gb_per_batch << 30, "maxFileAge": "36500d"}
+    return spark.readStream.schema(schema).options(**options).parquet(folder)
 
 
 def catch_up(
     stream: DataFrame,
     checkpoint: str,
-    handle: Callable[[DataFrame, int], None],
+    handle: BatchHandler,
     output_mode: str = "append",
-    settings: Mapping[str, str] | None = None,
+    state_partitions: int | None = None,
 ) -> None:
     """Hand each waiting batch and its number, counted from 1, to ``handle``, then stop.
 
-    After a failure Spark offers the same batch under the same number again, so ``handle`` must tolerate that.
+    After a failure Spark offers the same batch under the same number again, so ``handle`` must tolerate that. A stream
+    keeps its state in as many partitions as the session shuffles into, unless ``state_partitions`` says otherwise.
     """
     writer = stream.writeStream.foreachBatch(lambda rows, batch_id: handle(rows, batch_id + 1))
-    with session_settings(stream.sparkSession, settings or {}):
+    settings = stream.sparkSession.conf
+    usual_partitions = settings.get(_SHUFFLE_PARTITIONS)
+    try:
+        # A stream takes its own copy of the settings when it starts.
+        settings.set(_SHUFFLE_PARTITIONS, state_partitions or usual_partitions)
         query = writer.trigger(availableNow=True).start(outputMode=output_mode, checkpointLocation=checkpoint)
+    finally:
+        settings.set(_SHUFFLE_PARTITIONS, usual_partitions)
     try:
         query.awaitTermination()
     finally:
         query.stop()
 
 
-def replay(table: DataFrame, arrival: str, job: Callable[[DataFrame], None], n_deliveries: int = 3) -> None:
+def replay(table: DataFrame, arrival: str, job: Callable[[DataFrame], object], n_deliveries: int = 3) -> None:
     """Backfill a streaming job from a table of past rows, in the order of their ``arrival`` column.
 
     The rows are cut into deliveries of about equal size. Each is moved into the watched folder in turn, and the job
-    is started again for it and goes on from its checkpoint.
+    is started again for it and goes on from its checkpoint. An empty table makes one empty delivery.
     """
-    spark, arrival = table.sparkSession, identifier(arrival)
-    shares = ", ".join(f"{place / n_deliveries}D" for place in range(1, n_deliveries + 1))
-    bounds = table.selectExpr(f"percentile_approx({arrival}, array({shares}), 100)").first()[0] or []
-    delivery = " + ".join(["0", *(f"int({arrival} > {literal(bound)})" for bound in bounds[:-1])])
-
-    folder = Folder(spark, shared_folder(spark, "replay"))
-    if bounds:
-        table.selectExpr("*", f"{delivery} AS delivery").write.partitionBy("delivery").parquet(folder / "waiting")
-    else:
-        table.write.parquet(folder / "waiting/delivery=0")
-    for number in range(n_deliveries):
-        if folder.exists(f"waiting/delivery={number}"):
-            folder.move({f"waiting/delivery={number}": f"arrived/delivery-{number}"})
-            job(watch_folder(spark, folder / "arrived", table.schema))
+    with working_folder(table.sparkSession, "replay") as folder:
+        numbered = table.withColumn("delivery", _delivery_number(table, arrival, n_deliveries))
+        numbered.write.partitionBy("delivery").parquet(folder / "waiting")
+        if not folder.exists("waiting/delivery=0"):
+            table.limit(0).write.parquet(folder / "waiting/delivery=0")
+        for number in range(n_deliveries):
+            if folder.exists(f"waiting/delivery={number}"):
+                folder.move({f"waiting/delivery={number}": f"arrived/delivery-{number}"})
+                job(watch_folder(table.sparkSession, folder / "arrived", table.schema))
+
+
+def _delivery_number(table: DataFrame, arrival: str, n_deliveries: int) -> Column:
+    shares = [place / n_deliveries for place in range(1, n_deliveries + 1)]
+    (ends,) = table.agg(F.percentile_approx(arrival, shares, 100).cast("array<string>")).first()
+    is_past = (F.col(arrival) > F.lit(end).cast(table.schema[arrival].dataType) for end in (ends or [])[:-1])
+    return sum((past.cast("int") for past in is_past), F.lit(0))
