@@ -1,9 +1,9 @@
-"""Exact profiles of columns, candidate partition keys and links between tables."""
+"""Exact profiles of columns, candidate partition keys, links between tables and rules within rows."""
 
 from __future__ import annotations
 
 from collections import defaultdict
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from functools import reduce
 
@@ -119,3 +119,19 @@ def unknown_keys(checks: Sequence[KeyCheck]) -> DataFrame:
         .join(repairs, ["source_column", "repaired"], "left")
         .select(*key, "n_rows", F.isnotnull("found").alias("repairable"))
     )
+
+
+def rule_violations(rows: DataFrame, rules: Mapping[str, str], by: Sequence[str]) -> DataFrame:
+    """For each group and named SQL condition: the rows that it could be checked on, and those that break it.
+
+    As with a ``CHECK`` constraint, a condition that is null for a row doesn't apply to it. One scan serves all rules.
+    """
+    tallies = (
+        F.struct(
+            F.lit(name).alias("rule_name"),
+            F.count(F.expr(condition)).alias("n_checked"),
+            F.count_if(~F.expr(condition)).alias("n_violations"),
+        )
+        for name, condition in rules.items()
+    )
+    return rows.groupBy(*by).agg(F.array(*tallies).alias("tallies")).select(*by, F.inline("tallies"))

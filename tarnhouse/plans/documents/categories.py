@@ -1,15 +1,25 @@
-"""Suggesting a category for a claim from the words of its letters."""
+"""Suggesting a category for a claim from the words of its letters.
 
-from __future__ import annotations
+The model is naive Bayes, kept as a table of weights: learning is an aggregation and predicting is a join. Most words
+say nothing about the category, and with few examples their chance patterns would drown out those that do. So each
+word counts only as far as a likelihood-ratio test finds its use to differ between categories.
+"""
 
-from dataclasses import dataclass
+from __future__ import annotations
 
-from pyspark.ml.classification import NaiveBayes, NaiveBayesModel
-from pyspark.ml.feature import HashingTF, RegexTokenizer
-from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tarnhouse.storage.filesystem import materialize, working_folder
+from tarnhouse.storage.lakehouse import Lakehouse
+
+WORD_WEIGHTS = "modeled.category_word_weights"
+
+# Words are hashed, so the model has at most this many rows per category however large the vocabulary gets.
+_N_WORD_IDS = 1 << 16
+# An extra word that every letter holds. Its counts are the categories' sizes, and it gives every claim a score in each.
+_EVERY_LETTER = -1
+
 
 def claim_letters(claims: DataFrame, texts: DataFrame) -> DataFrame:
     """One row per document with text that names a known claim: ``claim_ref, doc_text, filed_at, category``."""
@@ -17,44 +27,56 @@ def claim_letters(claims: DataFrame, texts: DataFrame) -> DataFrame:
     return letters.join(claims.select("claim_ref", "filed_at", "category"), "claim_ref")
 
 
-@dataclass(frozen=True)
-class ClaimCategoryModel:
-    """Naive Bayes over the words of claim letters. Words are hashed, so the model doesn't grow with the vocabulary.
+def learn_categories(house: Lakehouse, letters: DataFrame, smoothing: float = 10.0) -> DataFrame:
+    """Store the weights that the letters with a category give to each word.
 
-    Letters are scored one by one and their evidence is summed, so the texts of a claim are never put together.
+    Each word starts out as if it had been seen in ``smoothing`` letters that were spread like all letters.
     """
-
-    categories: list[str]
-    bayes: NaiveBayesModel | None
-
-    @classmethod
-    def fit(cls, letters: DataFrame, smoothing: float = 0.1) -> ClaimCategoryModel:
-        """Learn from the letters that have a category. They are read more than once, so store them first."""
-        labelled = letters.where("category IS NOT NULL")
-        categories = sorted(row.category for row in labelled.select("category").distinct().collect())
-        if not categories:
-            return cls([], None)
-        examples = labelled.withColumn("label", F.array_position(F.lit(categories), F.col("category")) - 1)
-        return cls(categories, NaiveBayes(smoothing=smoothing).fit(_with_word_features(examples)))
-
-    def predict(self, letters: DataFrame) -> DataFrame:
-        """One row per claim: its own ``category``, which plays no part, and the ``predicted_category``."""
-        claim = ["claim_ref", "category"]
-        if self.bayes is None:
-            return letters.select(*claim).distinct().withColumn("predicted_category", F.lit(None).cast("string"))
-        # Each letter's score includes the category's prior, which must count only once for the claim.
-        surplus_priors = (F.count("*") - 1) * F.get(F.lit(self.bayes.pi.toArray().tolist()), "label")
-        best_label = F.max_by("label", F.struct("score", F.negative("label")))
-        return (
-            self.bayes.transform(_with_word_features(letters))
-            .select(*claim, F.posexplode(vector_to_array(F.col("rawPrediction"))).alias("label", "score"))
-            .groupBy(*claim, "label")
-            .agg((F.sum("score") - surplus_priors).alias("score"))
-            .groupBy(*claim)
-            .agg(F.get(F.lit(self.categories), best_label).alias("predicted_category"))
+    same_word, count, share = Window.partitionBy("word_id"), F.col("count"), F.col("share")
+    n_holding = F.sum(count).over(same_word)
+    with working_folder(house.spark, "word-counts") as folder:
+        words = _one_row_per_word(letters.where("category IS NOT NULL"))
+        counts = materialize(words.groupBy("word_id", "category").count(), folder.uri)
+        # What chance alone gives the test, plus a margin that grows with the number of examples.
+        chance_level = F.count("*").over(same_word) - 1 + F.log(n_holding)
+        categories = counts.where(F.col("word_id") == _EVERY_LETTER).select(
+            "category", (count / n_holding).alias("share"), chance_level.alias("chance_level")
         )
+        g_statistic = 2 * F.sum(count * F.log(count / F.col("expected"))).over(same_word)
+        credibility = 1 / (1 + F.exp((F.col("chance_level") - g_statistic) / 2))
+        weights = (
+            counts.join(categories, "category")
+            .withColumn("expected", n_holding * share)
+            .select(
+                "word_id",
+                F.col("category").alias("suggestion"),
+                F.log(share).alias("log_prior"),
+                (credibility * F.log1p(count / (smoothing * share))).alias("weight"),
+            )
+        )
+        return house.save(WORD_WEIGHTS, weights)
+
+
+def predict_categories(weights: DataFrame, letters: DataFrame) -> DataFrame:
+    """One row per claim: its own ``category``, which plays no part, and the ``predicted_category``.
+
+    The weights of all of a claim's letters are summed, so their texts are never put together.
+    """
+    # Decimals add up alike in any order, so that equal scores tie and the smallest category wins.
+    score = F.sum(F.col("weight").cast("decimal(12,8)")) + F.max("log_prior")
+    best = F.min(F.when(F.isnotnull("suggestion"), F.struct(F.negative("score"), "suggestion")))
+    return (
+        _one_row_per_word(letters)
+        .join(weights, "word_id", "left")
+        .groupBy("claim_ref", "category", "suggestion")
+        .agg(score.alias("score"))
+        .groupBy("claim_ref", "category")
+        .agg(best["suggestion"].alias("predicted_category"))
+    )
 
 
-def _with_word_features(letters: DataFrame) -> DataFrame:
-    words = RegexTokenizer(inputCol="doc_text", outputCol="words", pattern=r"\p{L}+", gaps=False).transform(letters)
-    return HashingTF(inputCol="words", outputCol="features", numFeatures=1 << 16, binary=True).transform(words)
+def _one_row_per_word(letters: DataFrame) -> DataFrame:
+    words = F.array_distinct(F.regexp_extract_all(F.lower("doc_text"), F.lit(r"\p{L}+"), 0))
+    word_id = F.when(F.col("word") == "", _EVERY_LETTER).otherwise(F.pmod(F.hash("word"), _N_WORD_IDS))
+    exploded = letters.select("claim_ref", "category", F.explode(F.array_append(words, "")).alias("word"))
+    return exploded.select("claim_ref", "category", word_id.alias("word_id"))

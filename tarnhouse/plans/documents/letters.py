@@ -60,6 +60,26 @@ def build_expense_lines(house: Lakehouse, texts: DataFrame) -> DataFrame:
     return house.save(EXPENSES, rows)
 
 
+def check_expense_totals(fields: DataFrame, expenses: DataFrame) -> DataFrame:
+    """For each letter, whether its expense lines add up to the total that it states, as a ``verdict``."""
+    cost = F.col("quantity") * F.col("unit_price")
+    itemized = expenses.groupBy("file_path").agg(
+        F.count("*").alias("n_expenses"), F.count(cost).alias("n_priced"), F.try_sum(cost).alias("itemized")
+    )
+    verdict = (
+        F.when(F.isnull("n_expenses"), "no_expenses")
+        .when(F.col("n_priced") < F.col("n_expenses"), "unreadable_line")
+        .when(F.isnull("total"), "no_total")
+        .when(F.col("itemized") == F.col("total"), "adds_up")
+        .otherwise("differs")
+    )
+    return (
+        fields.join(itemized, "file_path", "left")
+        .select("file_path", "n_expenses", "itemized", "total", verdict.alias("verdict"))
+        .fillna({"n_expenses": 0})
+    )
+
+
 def search_words(texts: DataFrame, words: Sequence[str]) -> DataFrame:
     """The texts that hold all the words in any case, with ``n_hits`` and the first line that holds one of them."""
     wanted = sorted({word.lower() for word in words})

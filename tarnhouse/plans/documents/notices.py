@@ -6,13 +6,15 @@ may come late or twice, so a path's state is always that of its latest change, n
 
 from __future__ import annotations
 
-from datetime import date
+from datetime import date, datetime
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tarnhouse.functions.columns import in_utc, time_literal
 from tarnhouse.functions.paths import file_name_of
 from tarnhouse.operators.newest import newest_per_key
+from tarnhouse.sources.stage import Stage
 from tarnhouse.storage.lakehouse import Lakehouse
 from tarnhouse.storage.tables import VersionedTable
 
@@ -32,16 +34,17 @@ def directory_listing(notices: DataFrame, before: date | None = None) -> DataFra
     """Name, size and time of the files that are on the stage now, or that were on it at an earlier time."""
     if before:
         notices = notices.where(F.col("changed_at") < before)
-    return (
-        newest_per_key(without_contents(notices).drop("sha256"), ["file_path"], CHANGE_ORDER)
-        .where("size_bytes IS NOT NULL")
-        .select(
-            "file_path",
-            file_name_of("file_path").alias("file_name"),
-            "size_bytes",
-            F.col("changed_at").alias("last_modified"),
-            F.expr(IS_PDF).alias("is_pdf"),
-        )
+    latest = newest_per_key(without_contents(notices).drop("sha256"), ["file_path"], CHANGE_ORDER)
+    return _as_listing(latest.where("size_bytes IS NOT NULL"), "changed_at")
+
+
+def _as_listing(files: DataFrame, time: str) -> DataFrame:
+    return files.select(
+        "file_path",
+        file_name_of("file_path").alias("file_name"),
+        "size_bytes",
+        F.col(time).alias("last_modified"),
+        F.expr(IS_PDF).alias("is_pdf"),
     )
 
 
@@ -68,6 +71,26 @@ class DirectoryTable:
 
     def refresh(self, listing: DataFrame) -> DataFrame:
         """Store a new listing and return how it differs from the one before. Read that before refreshing again."""
-        earlier = self.read() if self._table.exists else listing.limit(0)
+        earlier = self._stored_or_empty(listing)
         self._table.replace(listing)
         return listing_changes(earlier, self.read())
+
+    def capture(self, stage: Stage, notices_folder: str) -> None:
+        """Append a notice for each file of a real folder that was added, modified or removed since its last listing.
+
+        Notices bear the time of the capture, since a copied file may keep an old time of its own. They are written
+        before the listing is, so a stop in between repeats some but loses none.
+        """
+        files = stage.stored_files()
+        listing = _as_listing(files, "modified_at")
+        changes = listing_changes(self._stored_or_empty(listing), listing)
+        (oldest_upload,) = changes.agg(F.min("new_modified")).first()
+        recent_files = files.where(F.col("modified_at") >= time_literal(oldest_upload or datetime.max))
+        notices = changes.join(recent_files, "file_path", "left").select(
+            F.unix_micros(F.now()).alias("change_id"), "file_path", in_utc(F.now()).alias("changed_at"), "file_bytes"
+        )
+        notices.write.mode("append").parquet(notices_folder)
+        self._table.replace(listing)
+
+    def _stored_or_empty(self, listing: DataFrame) -> DataFrame:
+        return self.read() if self._table.exists else listing.limit(0)

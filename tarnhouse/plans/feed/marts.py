@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tarnhouse.functions.columns import total_amount
@@ -16,7 +16,7 @@ from tarnhouse.plans.flights.marts import route_record
 from tarnhouse.storage.filesystem import materialize
 from tarnhouse.storage.lakehouse import Lakehouse
 
-EVENT_KPIS, SEGMENT_KPIS = "modeled.event_kpis", "modeled.segment_kpis"
+EVENT_KPIS, SEGMENT_KPIS, EVENT_FACTS = "modeled.event_kpis", "modeled.segment_kpis", "modeled.event_facts"
 
 # Leaves even the busiest account with one row per day and type before anything is joined or expanded.
 _TRAVELLER_DAYS = """
@@ -65,11 +65,37 @@ def monthly_kpis_as_of(events: DataFrame, revisions: DataFrame) -> DataFrame:
     return (
         as_of_join(facts, segments, ["traveller_no"], "ts", "updated_at")
         .fillna({"segment": NO_SEGMENT})
-        .groupBy(F.trunc(F.to_date("ts"), "month").alias("month_start"), "segment", "event_type")
+        .groupBy(_month().alias("month_start"), "segment", "event_type")
         .agg(F.count("*").alias("n_events"), total_amount("value").alias("total_value"))
     )
 
 
+def build_event_facts(house: Lakehouse, events: DataFrame, history: DataFrame) -> DataFrame:
+    """Store the fact table of a star schema, partitioned by month, from stored events and the traveller history.
+
+    ``traveller_no`` and ``profile_from`` name the history's period in which the event happened, so reports by past
+    attributes need a plain join instead of an as-of join each. ``profile_from`` is null before the first period.
+    """
+    periods = history.select("traveller_no", "valid_from", F.col("valid_from").alias("profile_from"))
+    measures = events.select("event_id", "ts", "traveller_no", "event_type", "value")
+    facts = as_of_join(measures, periods, ["traveller_no"], "ts", "valid_from").withColumn("month_start", _month())
+    return house.save(EVENT_FACTS, facts.hint("rebalance", "month_start"), partition_by=["month_start"])
+
+
+def arrival_lag(events: DataFrame) -> DataFrame:
+    """For each event type, how many events got their final values 0, 1, 2 or more days after they happened.
+
+    ``settled_share`` is the running share, and tells after how many days a day's KPIs can be trusted.
+    """
+    same_type = Window.partitionBy("event_type")
+    settled = F.sum("n_events").over(same_type.orderBy("lag_days")) / F.sum("n_events").over(same_type)
+    return (
+        events.groupBy("event_type", F.date_diff("modified_at", "ts").cast("bigint").alias("lag_days"))
+        .agg(F.count("*").alias("n_events"), F.count_if(F.col("n_records") > 1).alias("n_sent_again"))
+        .withColumn("settled_share", settled)
+    )
+
+
 def booked_routes(events_with_props: DataFrame, flights: DataFrame) -> DataFrame:
     """The legs and bookings on each booked route, beside how the route's flights have fared."""
     route = ["origin", "dest"]
@@ -94,3 +120,7 @@ def active_travellers(events: DataFrame, spans: Sequence[int] = (1, 7, 28)) -> D
 def dominant_accounts(records: DataFrame, min_share: float = 0.004, max_error: float = 0.0005) -> DataFrame:
     """The travellers who hold so large a share of the typed records that they would skew a join on them."""
     return frequent_items(records, "traveller_no", min_share, max_error)
+
+
+def _month() -> Column:
+    return F.trunc(F.to_date("ts"), "month")

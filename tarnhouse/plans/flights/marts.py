@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from tarnhouse.functions.text import clean_code
 from tarnhouse.operators.graph import fewest_hops
+from tarnhouse.operators.newest import newest_per_key
 from tarnhouse.plans.flights.reports import ARRIVED, LATE_FROM_MINUTES
 from tarnhouse.storage.lakehouse import Lakehouse
 
@@ -149,6 +150,29 @@ def delay_percentiles(flights: DataFrame, percents: Sequence[int] = (50, 90, 99)
     return arrivals.groupBy("origin", "dest").agg(F.count("*").alias("n_flights"), *percentiles)
 
 
+def knock_on_delay(flights: DataFrame) -> DataFrame:
+    """For each carrier, how late its flights leave after their aircraft's previous leg of the day came in late or not.
+
+    ``inbound`` is ``late``, ``on_time``, or ``none`` for the day's first leg. Reports are reduced to the last one per
+    aircraft and scheduled minute first, so even a placeholder tail number has at most a day's minutes in its window.
+    """
+    leg = ["tail_num", "fl_date", "crs_dep_time"]
+    latest_first = ["loaded_at", "arr_delay", "dep_delay", "op_carrier"]
+    reports = flights.where(ARRIVED).dropna(subset=[*leg, "dep_delay"]).select(*leg, *latest_first)
+    inbound_delay = F.lag("arr_delay").over(Window.partitionBy("tail_num", "fl_date").orderBy("crs_dep_time"))
+    inbound = F.when(inbound_delay >= LATE_FROM_MINUTES, "late").when(inbound_delay.isNotNull(), "on_time")
+    return (
+        newest_per_key(reports, leg, latest_first)
+        .withColumn("inbound", inbound.otherwise("none"))
+        .groupBy(clean_code("op_carrier").alias("op_carrier"), "inbound")
+        .agg(
+            F.count("*").alias("n_flights"),
+            F.avg("dep_delay").alias("avg_dep_delay"),
+            F.avg((F.col("dep_delay") >= LATE_FROM_MINUTES).cast("int")).alias("late_departure_share"),
+        )
+    )
+
+
 def route_record(flights: DataFrame) -> DataFrame:
     """For each route, with its codes cleaned: flights, cancellations and the mean delay of those that flew."""
     return flights.groupBy(clean_code("origin").alias("origin"), clean_code("dest").alias("dest")).agg(

@@ -16,6 +16,17 @@ REPORT_ORDER = ("loaded_at", "arr_delay", "cancelled")
 ARRIVED = "cancelled = 0 AND arr_delay IS NOT NULL"
 LATE_FROM_MINUTES = 15
 
+# What should hold within each report.
+RULES = {
+    "has_full_key": HAS_FLIGHT_KEY + " IS TRUE",
+    "has_clean_codes": " AND ".join(f"{code} = upper(trim({code}))" for code in ("op_carrier", "origin", "dest")),
+    "month_matches_date": "year = year(fl_date) AND quarter = quarter(fl_date) AND month = month(fl_date)",
+    "day_matches_date": "day_of_month = day(fl_date) AND day_of_week = weekday(fl_date) + 1",
+    "cancelled_has_no_delay": "CASE WHEN cancelled = 1 THEN arr_delay IS NULL END",
+    "arrived_has_delay": "CASE WHEN cancelled = 0 AND diverted = 0 THEN arr_delay IS NOT NULL END",
+    "late_flag_matches_delay": f"arr_del15 = int(arr_delay >= {LATE_FROM_MINUTES})",
+}
+
 
 def with_flight_key(rows: DataFrame, *columns: str) -> DataFrame:
     """The columns that identify a flight, with its codes trimmed and upper-cased, followed by the given ones."""

@@ -7,6 +7,7 @@ from datetime import date
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tarnhouse.functions.paths import directory_of
 from tarnhouse.plans.lake.audit import line_digest
 from tarnhouse.plans.lake.layouts import FLAT, LAKE_DIALECT
 from tarnhouse.session import in_parallel
@@ -37,6 +38,16 @@ def files_to_read(statistics: DataFrame, first_day: date, last_day: date) -> Dat
     return statistics.withColumn("must_read", F.coalesce(overlaps, F.lit(False)))
 
 
+def flights_between(table: DataFrame, statistics: DataFrame, first_day: date, last_day: date) -> DataFrame:
+    """An external table's flights of some days, wherever they are filed, without reading the whole lake.
+
+    The statistics name the directories that hold such files, which are as many at most as the table has partitions.
+    """
+    needed = files_to_read(statistics, first_day, last_day).where("must_read").select(directory_of("file_path"))
+    directories = [directory for (directory,) in needed.distinct().collect()]
+    return table.where(F.col("directory").isin(directories) & F.col("fl_date").between(first_day, last_day))
+
+
 def compact_lake(house: Lakehouse, lines: DataFrame) -> DataFrame:
     """Store each distinct record once, typed, under the month of its own date, and return totals per month.
 

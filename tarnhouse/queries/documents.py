@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tarnhouse.plans.documents import claims, letters
-from tarnhouse.plans.documents.categories import ClaimCategoryModel, claim_letters
+from tarnhouse.plans.documents.categories import claim_letters, learn_categories, predict_categories
 from tarnhouse.plans.documents.intake import PUBLISHED, DocumentIntake, text_differences
 from tarnhouse.plans.documents.notices import DirectoryTable, directory_listing
 from tarnhouse.plans.documents.texts import TEXTS, pdf_texts, store_pdf_texts
@@ -92,6 +92,14 @@ def pdf_expense_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     return letters.build_expense_lines(Lakehouse.scratch(spark), _texts(spark, data_dir))
 
 
+def letter_expense_check(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each letter, whether its expense lines add up to its own total."""
+    house = Lakehouse.scratch(spark)
+    texts = store_pdf_texts(house, _notices(spark, data_dir))
+    fields, expenses = letters.build_letter_fields(house, texts), letters.build_expense_lines(house, texts)
+    return letters.check_expense_totals(fields, expenses)
+
+
 def document_enrichment(spark: SparkSession, data_dir: str) -> DataFrame:
     """The view that sets each document's stored text beside its claim, carrier and traveller."""
     house = Lakehouse.scratch(spark)
@@ -128,4 +136,5 @@ def claim_category_model(spark: SparkSession, data_dir: str, trained: date = dat
     """Learn categories from the letters of earlier labelled claims, and suggest one for every other claim."""
     all_letters = materialize(claim_letters(load(spark, data_dir, "claims"), _texts(spark, data_dir)))
     is_example = (F.col("filed_at") < trained) & F.isnotnull("category")
-    return ClaimCategoryModel.fit(all_letters.where(is_example)).predict(all_letters.where(~is_example))
+    weights = learn_categories(Lakehouse.scratch(spark), all_letters.where(is_example))
+    return predict_categories(weights, all_letters.where(~is_example))

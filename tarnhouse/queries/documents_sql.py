@@ -3,7 +3,8 @@
 
 def _stage_before(time: str) -> str:
     return f"""(
-        SELECT file_path, octet_length(file_bytes) AS size_bytes, changed_at FROM stage_files WHERE changed_at < '{time}'
+        SELECT file_path, octet_length(file_bytes) AS size_bytes, changed_at
+        FROM stage_files WHERE changed_at < '{time}'
         QUALIFY row_number() OVER (PARTITION BY file_path ORDER BY changed_at DESC, change_id DESC) = 1
             AND file_bytes IS NOT NULL
     )"""

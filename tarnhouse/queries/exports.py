@@ -14,6 +14,7 @@ from tarnhouse.plans.lake.export import (
     export_slices,
     export_table,
     read_export,
+    reconcile_export,
     slice_manifest,
 )
 from tarnhouse.plans.lake.job import run_flight_lake
@@ -90,6 +91,13 @@ def export_changed_slices(spark: SparkSession, data_dir: str, first_run: date =
     )
 
 
+def export_reconciliation(spark: SparkSession, data_dir: str, exported_on: date = date(2021, 3, 1)) -> DataFrame:
+    """Backfill the lake as of an earlier day, and find by checksums which slices no longer equal the table."""
+    flights, lake = load(spark, data_dir, "flights"), Stage.scratch(spark)
+    export_slices(Lakehouse.scratch(spark), flights.where(F.col("loaded_at") < exported_on), lake, BACKFILL)
+    return reconcile_export(flights, lake, BACKFILL)
+
+
 def csv_export_roundtrip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write all flights as CSV and read them back. Only texts that are null tokens don't survive."""
     flights = load(spark, data_dir, "flights")

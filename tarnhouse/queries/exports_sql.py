@@ -47,6 +47,13 @@ FROM flights WHERE {_HAS_SLICE}
 GROUP BY year, flights.quarter, month
 """
 
+EXPORT_RECONCILIATION = f"""{_WITH_SLICES}
+SELECT year, month, printf('year=%d/quarter=Q1/month=%d', year, month) AS directory, count(loaded_at) AS source_rows,
+       count(*) FILTER (loaded_at < '2021-03-01') AS lake_rows, source_rows = lake_rows AS in_step
+FROM slices LEFT JOIN flights USING (year, quarter, month)
+GROUP BY year, month
+"""
+
 CSV_EXPORT_ROUNDTRIP = f"""
 SELECT fl_date, {untokened("op_carrier")} AS op_carrier, op_carrier_fl_num,
        {untokened("origin_city_name")} AS origin_city_name, {untokened("dest")} AS dest, arr_delay,

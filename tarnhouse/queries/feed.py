@@ -11,6 +11,7 @@ from tarnhouse.operators.merge import with_last_outcome
 from tarnhouse.plans.feed import conforming, details, landing, marts, travellers
 from tarnhouse.plans.feed.conforming import EVENT_COLUMNS, EVENTS, QUARANTINE, SCREENED, EventStore, conformed_events
 from tarnhouse.plans.feed.job import run_feed_curation
+from tarnhouse.session import in_parallel
 from tarnhouse.sources.dataset import load, load_for_parsing
 from tarnhouse.sources.line_archive import restore_files, split_by_file_time
 from tarnhouse.sources.stage import Stage
@@ -142,6 +143,22 @@ def segment_kpis_as_of(spark: SparkSession, data_dir: str) -> DataFrame:
     return marts.monthly_kpis_as_of(conformed_events(_lines(spark, data_dir)), load(spark, data_dir, "travellers"))
 
 
+def event_fact_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stored fact table of events, each tied to the period of the traveller history in which it happened."""
+    house = Lakehouse.scratch(spark)
+    events, history = in_parallel(
+        spark,
+        lambda: house.save(EVENTS, conformed_events(_lines(spark, data_dir))),
+        lambda: travellers.build_traveller_history(house, load(spark, data_dir, "travellers")),
+    )
+    return marts.build_event_facts(house, events, history)
+
+
+def feed_arrival_lag(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many days it takes until the events of each type have arrived in their final version."""
+    return marts.arrival_lag(conformed_events(_lines(spark, data_dir)))
+
+
 def route_demand_and_delay(spark: SparkSession, data_dir: str) -> DataFrame:
     """The legs booked on each route, beside the route's flights, cancellations and mean delay."""
     events = conformed_events(_lines(spark, data_dir), with_props=True)

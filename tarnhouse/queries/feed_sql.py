@@ -54,7 +54,8 @@ JSON_SCHEMA_DRIFT = f"""{WITH_FEED}, nodes AS (
     SELECT modified_at, child.key AS json_path, child.type AS kind, child.value AS node
     FROM json_lines, json_each(doc) AS child
     UNION ALL
-    SELECT modified_at, json_path || CASE WHEN kind = 'ARRAY' THEN '[]' ELSE '.' || child.key END, child.type, child.value
+    SELECT modified_at, json_path || CASE WHEN kind = 'ARRAY' THEN '[]' ELSE '.' || child.key END,
+           child.type, child.value
     FROM (SELECT * FROM nodes WHERE kind IN ('OBJECT', 'ARRAY')), json_each(node) AS child
 )
 SELECT json_path,
@@ -132,6 +133,22 @@ FROM conformed ASOF LEFT JOIN ({_STATES}) AS state ON conformed.traveller_no = s
 GROUP BY ALL
 """
 
+EVENT_FACT_TABLE = f"""{WITH_FEED}
+SELECT event_id, ts, conformed.traveller_no, event_type, value, valid_from AS profile_from,
+       CAST(date_trunc('month', ts) AS DATE) AS month_start
+FROM conformed LEFT JOIN ({TRAVELLER_HISTORY}) AS history
+    ON history.traveller_no = conformed.traveller_no AND ts >= valid_from AND (is_current OR ts < valid_to)
+"""
+
+FEED_ARRIVAL_LAG = f"""{WITH_FEED}, lags AS (
+    SELECT *, date_diff('day', ts, modified_at) AS lag_days, count(*) OVER (PARTITION BY event_id) AS n_records
+    FROM ranked QUALIFY recency = 1
+)
+SELECT event_type, lag_days, count(*) AS n_events, count(*) FILTER (n_records > 1) AS n_sent_again, settled_share
+FROM (SELECT *, cume_dist() OVER (PARTITION BY event_type ORDER BY lag_days) AS settled_share FROM lags)
+GROUP BY ALL
+"""
+
 ROUTE_DEMAND_AND_DELAY = f"""{WITH_FEED}, demand AS (
     SELECT {code(scalar("leg", "origin"))} AS origin, {code(scalar("leg", "dest"))} AS dest,
            count(*) AS n_legs, count(DISTINCT event_id) AS n_bookings

@@ -7,9 +7,11 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tarnhouse.operators.profiling import KeyCheck, compare_partition_keys, profile_columns, unknown_keys
+from tarnhouse.operators import profiling
+from tarnhouse.operators.profiling import KeyCheck
 from tarnhouse.plans.flights import marts
 from tarnhouse.plans.flights.models import LateArrivalModel, fit_arrival_delay, labelled_arrivals
+from tarnhouse.plans.flights.reports import RULES
 from tarnhouse.plans.flights.store import FlightStatus, RouteAverages
 from tarnhouse.plans.lake.layouts import FLAT
 from tarnhouse.plans.lake.market import HUB_MARKET
@@ -29,12 +31,12 @@ PARTITION_CANDIDATES = (
 
 def flights_column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Nulls, distinct values, extremes and the most frequent value of the columns that the lake's tables expose."""
-    return profile_columns(load(spark, data_dir, "flights"), FLAT.column_names)
+    return profiling.profile_columns(load(spark, data_dir, "flights"), FLAT.column_names)
 
 
 def partition_key_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many partitions each candidate key would give the lake, and how skewed they would be."""
-    return compare_partition_keys(load(spark, data_dir, "flights"), PARTITION_CANDIDATES)
+    return profiling.compare_partition_keys(load(spark, data_dir, "flights"), PARTITION_CANDIDATES)
 
 
 def unknown_key_report(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -42,7 +44,7 @@ def unknown_key_report(spark: SparkSession, data_dir: str) -> DataFrame:
     flights, claims, airports, carriers, travellers = (
         load(spark, data_dir, table) for table in ("flights", "claims", "airports", "carriers", "travellers")
     )
-    return unknown_keys(
+    return profiling.unknown_keys(
         [
             KeyCheck("flights.origin", flights, "origin", airports, "airport_code"),
             KeyCheck("flights.dest", flights, "dest", airports, "airport_code"),
@@ -53,6 +55,12 @@ def unknown_key_report(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def flights_rule_check(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each month of loading, how many reports break each consistency rule, to spot a load that went wrong."""
+    flights = load(spark, data_dir, "flights").withColumn("load_month", F.trunc(F.to_date("loaded_at"), "month"))
+    return profiling.rule_violations(flights, RULES, by=["load_month"])
+
+
 def flights_upsert(spark: SparkSession, data_dir: str, first_load: date = date(2020, 1, 1)) -> DataFrame:
     """Load the earlier reports into a table with one row per flight, then merge in the late and corrected ones."""
     flights, status = load(spark, data_dir, "flights"), FlightStatus(Lakehouse.scratch(spark))
@@ -97,6 +105,11 @@ def origin_rolling_delay(spark: SparkSession, data_dir: str) -> DataFrame:
     return marts.rolling_delay(load(spark, data_dir, "flights"))
 
 
+def aircraft_knock_on_delay(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much later each carrier's flights leave when their aircraft has come in late."""
+    return marts.knock_on_delay(load(spark, data_dir, "flights"))
+
+
 def route_delay_percentiles_approx(spark: SparkSession, data_dir: str) -> DataFrame:
     """The estimated median and tail of arrival delay on every route."""
     return marts.delay_percentiles(load(spark, data_dir, "flights"))

@@ -3,6 +3,7 @@
 from tarnhouse.queries.shared_sql import code
 
 _ARRIVED = "cancelled = 0 AND arr_delay IS NOT NULL"
+_PROFILED = "year quarter month day_of_month day_of_week fl_date op_carrier origin dest arr_delay cancelled"
 
 
 def _outcome(cutoff: str, over: str = "") -> str:
@@ -18,7 +19,7 @@ FLIGHTS_COLUMN_PROFILE = " UNION ALL ".join(
            coalesce(max(n) FILTER (v IS NOT NULL), 0) AS top_count
     FROM (SELECT {column} AS v, count(*) AS n FROM flights GROUP BY v)
     """
-    for column in "year quarter month day_of_month day_of_week fl_date op_carrier origin dest arr_delay cancelled".split()
+    for column in _PROFILED.split()
 )
 
 PARTITION_KEY_COMPARISON = " UNION ALL ".join(
@@ -46,6 +47,25 @@ UNKNOWN_KEY_REPORT = " UNION ALL ".join(
     )
 )
 
+FLIGHTS_RULE_CHECK = f"""
+WITH verdicts AS (
+    SELECT CAST(date_trunc('month', loaded_at) AS DATE) AS load_month,
+           fl_date IS NOT NULL AND op_carrier_fl_num IS NOT NULL
+               AND {code("op_carrier")} IS NOT NULL AND {code("origin")} IS NOT NULL AS has_full_key,
+           op_carrier = upper(trim(op_carrier, ' ')) AND origin = upper(trim(origin, ' '))
+               AND dest = upper(trim(dest, ' ')) AS has_clean_codes,
+           year = year(fl_date) AND quarter = quarter(fl_date) AND month = month(fl_date) AS month_matches_date,
+           day_of_month = day(fl_date) AND day_of_week = isodow(fl_date) AS day_matches_date,
+           CASE WHEN cancelled = 1 THEN arr_delay IS NULL END AS cancelled_has_no_delay,
+           CASE WHEN cancelled = 0 AND diverted = 0 THEN arr_delay IS NOT NULL END AS arrived_has_delay,
+           arr_del15 = CAST(arr_delay >= 15 AS INTEGER) AS late_flag_matches_delay
+    FROM flights
+)
+SELECT load_month, rule_name, count(holds) AS n_checked, count(*) FILTER (NOT holds) AS n_violations
+FROM verdicts UNPIVOT INCLUDE NULLS (holds FOR rule_name IN (COLUMNS(* EXCLUDE (load_month))))
+GROUP BY load_month, rule_name
+"""
+
 FLIGHTS_UPSERT = f"""
 WITH reports AS (
     SELECT fl_date, {code("op_carrier")} AS op_carrier, op_carrier_fl_num, {code("origin")} AS origin,
@@ -53,7 +73,8 @@ WITH reports AS (
     FROM flights
 )
 SELECT *, {_outcome("2020-01-01", "OVER flight")}
-FROM reports WHERE fl_date IS NOT NULL AND op_carrier IS NOT NULL AND op_carrier_fl_num IS NOT NULL AND origin IS NOT NULL
+FROM reports
+WHERE fl_date IS NOT NULL AND op_carrier IS NOT NULL AND op_carrier_fl_num IS NOT NULL AND origin IS NOT NULL
 WINDOW flight AS (PARTITION BY fl_date, op_carrier, op_carrier_fl_num, origin)
 QUALIFY row_number() OVER (flight ORDER BY loaded_at DESC, arr_delay DESC NULLS LAST, cancelled DESC NULLS LAST) = 1
 """
@@ -108,6 +129,24 @@ WINDOW today AS (PARTITION BY origin, fl_date),
        span AS (PARTITION BY origin ORDER BY fl_date RANGE BETWEEN INTERVAL 6 DAYS PRECEDING AND CURRENT ROW)
 """
 
+AIRCRAFT_KNOCK_ON_DELAY = f"""
+WITH legs AS (
+    SELECT * FROM flights
+    WHERE {_ARRIVED} AND dep_delay IS NOT NULL
+      AND tail_num IS NOT NULL AND fl_date IS NOT NULL AND crs_dep_time IS NOT NULL
+    QUALIFY row_number() OVER (PARTITION BY tail_num, fl_date, crs_dep_time
+        ORDER BY loaded_at DESC, arr_delay DESC, dep_delay DESC, op_carrier DESC NULLS LAST) = 1
+)
+SELECT {code("leg.op_carrier")} AS op_carrier,
+       CASE WHEN earlier.arr_delay >= 15 THEN 'late' WHEN earlier.arr_delay < 15 THEN 'on_time'
+            ELSE 'none' END AS inbound,
+       count(*) AS n_flights, avg(leg.dep_delay) AS avg_dep_delay,
+       count(*) FILTER (leg.dep_delay >= 15) / count(*) AS late_departure_share
+FROM legs AS leg ASOF LEFT JOIN legs AS earlier
+    ON leg.tail_num = earlier.tail_num AND leg.fl_date = earlier.fl_date AND leg.crs_dep_time > earlier.crs_dep_time
+GROUP BY ALL
+"""
+
 HUB_ROUTE_HOPS = f"""
 WITH RECURSIVE routes AS (
     SELECT DISTINCT year, {code("origin")} AS here, {code("dest")} AS there

@@ -12,7 +12,7 @@ from tarnhouse.plans.flights.marts import year_over_year
 from tarnhouse.plans.lake import audit, layouts, upkeep
 from tarnhouse.plans.lake.job import time_workload
 from tarnhouse.plans.lake.layouts import COARSE, DETAIL, FINE, FLAT, LAKE_DIALECT, LAYOUTS, SUMMARY, open_lake
-from tarnhouse.plans.lake.market import MarketMart
+from tarnhouse.plans.lake.market import MarketMart, in_report_order
 from tarnhouse.sources.dataset import load, load_for_parsing
 from tarnhouse.sources.external import ExternalTables
 from tarnhouse.sources.layout import Layout
@@ -24,6 +24,7 @@ from tarnhouse.streaming.flights import LiveMarketAverages
 from tarnhouse.streaming.runner import replay
 
 LATE_FILES_FROM = date(2021, 5, 1)
+FEBRUARY_2019 = (date(2019, 2, 1), date(2019, 2, 28))
 
 
 def _lines(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -131,6 +132,13 @@ def market_mart_build(spark: SparkSession, data_dir: str) -> DataFrame:
     return MarketMart(_tables(spark, data_dir, COARSE)).build().report()
 
 
+def market_live_averages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The market's mean delays in report order, computed from the lake through the view with nothing stored."""
+    mart = MarketMart(_tables(spark, data_dir, COARSE))
+    mart.define_view()
+    return in_report_order(mart.live_averages())
+
+
 def market_view(spark: SparkSession, data_dir: str) -> DataFrame:
     """The market view, defined before the late files arrive and read afterwards. It shows them."""
     tables, late = _early_tables(spark, data_dir, COARSE)
@@ -204,4 +212,11 @@ def lake_file_statistics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store each file's ranges of date and delay, and mark the files that a query on February 2019 must read."""
     records = FLAT.read_lines(_lines(spark, data_dir), LAKE_DIALECT)
     statistics = upkeep.store_file_statistics(Lakehouse.scratch(spark), records)
-    return upkeep.files_to_read(statistics, date(2019, 2, 1), date(2019, 2, 28))
+    return upkeep.files_to_read(statistics, *FEBRUARY_2019)
+
+
+def lake_date_range_query(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The flights dated February 2019, misfiled ones included, read from only the directories that can hold any."""
+    tables = _tables(spark, data_dir, FLAT)
+    statistics = upkeep.store_file_statistics(tables.house, tables.table(FLAT))
+    return upkeep.flights_between(tables.table(FLAT), statistics, *FEBRUARY_2019).drop("directory")

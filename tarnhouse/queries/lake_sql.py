@@ -73,6 +73,10 @@ SELECT dest, op_carrier, avg(arr_delay) AS avg_arr_delay,
 FROM market GROUP BY dest, op_carrier
 """
 
+MARKET_LIVE_AVERAGES = f"""{WITH_LAKE}
+SELECT dest, op_carrier, count(*) AS n_flights, avg(arr_delay) AS avg_arr_delay FROM market GROUP BY dest, op_carrier
+"""
+
 MARKET_VIEW = f"{WITH_LAKE} SELECT {_MARKET_COLUMNS} FROM market"
 
 MARKET_SNAPSHOT = f"{WITH_LAKE} SELECT {_MARKET_COLUMNS} FROM market WHERE {_IS_EARLY}"
@@ -181,3 +185,5 @@ SELECT file_path, count(*) AS n_rows, count(*) FILTER (arr_delay IS NULL) AS n_n
        coalesce(min_date <= '2019-02-28' AND max_date >= '2019-02-01', false) AS must_read
 FROM flat GROUP BY file_path
 """
+
+LAKE_DATE_RANGE_QUERY = f"{EXTERNAL_FLAT} WHERE fl_date BETWEEN '2019-02-01' AND '2019-02-28'"

@@ -70,7 +70,8 @@ WITH files AS (
            CASE WHEN regexp_full_match(month_text, '[0-9]{{1,9}}') THEN CAST(month_text AS BIGINT) END AS path_month
     FROM lake_lines GROUP BY file_path
 ), records AS (
-    SELECT *, {FIELDS} AS f FROM lake_lines JOIN files USING (file_path) WHERE line_no <> 1 AND trim(line_text, ' ') <> ''
+    SELECT *, {FIELDS} AS f FROM lake_lines JOIN files USING (file_path)
+    WHERE line_no <> 1 AND trim(line_text, ' ') <> ''
 ), flat AS (
     SELECT * EXCLUDE (f), {integer("f[1]")} AS year, {integer("f[2]")} AS quarter, {integer("f[3]")} AS month,
            {integer("f[4]")} AS day_of_month, {integer("f[5]")} AS day_of_week, {day("f[6]")} AS fl_date,
@@ -93,7 +94,8 @@ WITH files AS (
 
 WITH_FEED = f"""
 WITH RECURSIVE json_lines AS (
-    SELECT *, CASE WHEN json_valid(line_text) THEN CASE WHEN json_type(line_text) = 'OBJECT' THEN line_text END END AS doc
+    SELECT *,
+           CASE WHEN json_valid(line_text) THEN CASE WHEN json_type(line_text) = 'OBJECT' THEN line_text END END AS doc
     FROM feed_lines WHERE file_path NOT LIKE '%.csv' AND trim(line_text, ' ') <> ''
 ), csv_lines AS (
     SELECT *, {FIELDS} AS f FROM feed_lines WHERE file_path LIKE '%.csv' AND line_no <> 1 AND trim(line_text, ' ') <> ''
@@ -116,5 +118,6 @@ WITH RECURSIVE json_lines AS (
 ), conformed AS (
     SELECT *, CAST(ts AS DATE) AS event_date FROM ranked WHERE recency = 1
 ), profiles AS (
-    SELECT * FROM travellers QUALIFY row_number() OVER (PARTITION BY traveller_no ORDER BY updated_at DESC, revision DESC) = 1
+    SELECT * FROM travellers
+    QUALIFY row_number() OVER (PARTITION BY traveller_no ORDER BY updated_at DESC, revision DESC) = 1
 )"""

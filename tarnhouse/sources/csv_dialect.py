@@ -73,8 +73,9 @@ class CsvDialect:
     def width_of(self, line: str) -> Column:
         """The number of fields in a line."""
         delimiter, quote = (rf"\x{{{ord(character):x}}}" for character in (self.delimiter, self.quote))
-        quoted_field = f"{quote}(?<![^{delimiter}]{quote})[^{quote}]*+(?:{quote}{quote}[^{quote}]*+)*+{quote}"
-        return F.regexp_count(F.regexp_replace(line, quoted_field, ""), F.lit(delimiter)) + 1
+        quoted_field = f"{quote}(?<![^{delimiter}]{quote})[^{quote}]*(?:{quote}{quote}[^{quote}]*)*+{quote}"
+        bare = F.regexp_replace(line, quoted_field, "")
+        return F.length(bare) - F.length(F.replace(bare, F.lit(self.delimiter))) + 1
 
     @property
     def _syntax(self) -> dict[str, str]:

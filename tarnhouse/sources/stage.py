@@ -15,7 +15,6 @@ from tarnhouse.sources.csv_dialect import CsvDialect, field_names, text_columns
 from tarnhouse.sources.file_parts import LEAD_IN, continues_at, file_path_of, unescaped
 from tarnhouse.storage.filesystem import Folder, materialize, shared_folder
 
-_BINARY_FILE_COLUMNS = "path STRING, modificationTime TIMESTAMP, length BIGINT, content BINARY"
 # Each split of 128 MB is described by five numbers, so this is a 100 MB table for 250 TB of text.
 _MAX_BROADCAST_SPLITS = 2_000_000
 
@@ -40,17 +39,14 @@ class Stage:
     def stored_files(self, below: str = "") -> DataFrame:
         """``stored_path, file_path, size_bytes, modified_at, file_bytes`` of every stored file or part of one.
 
-        Files are opened only if ``file_bytes`` is used.
+        Files are opened only if ``file_bytes`` is used, and not if a filter on ``modified_at`` rules them out.
         """
-        if self.folder.exists(below):
-            files = self.spark.read.load(self.folder / below, format="binaryFile", recursiveFileLookup=True)
-        else:
-            files = self.spark.createDataFrame([], _BINARY_FILE_COLUMNS)
+        files = self.spark.read.load(self._existing([below]), format="binaryFile", recursiveFileLookup=True)
         return files.withColumn("stored_path", self._below_root("path")).select(
             "stored_path",
             file_path_of("stored_path").alias("file_path"),
             F.col("length").alias("size_bytes"),
-            in_utc("modificationTime").alias("modified_at"),
+            in_utc("_metadata.file_modification_time").alias("modified_at"),
             F.col("content").alias("file_bytes"),
         )
 
@@ -73,21 +69,19 @@ class Stage:
 
     def read_csv(self, dialect: CsvDialect, schema: StructType, directories: Sequence[str] = ("",)) -> DataFrame:
         """Read the files below some directories by position, with given names and types, and add ``file_path``."""
-        locations = [self.folder / directory for directory in directories if self.folder.exists(directory)]
-        reader = self.spark.read.schema(schema).options(**dialect.read_options, recursiveFileLookup=True)
         texts = [field.name for field in schema if field.dataType == StringType()]
-        return (
-            reader.csv(locations)
-            .withColumn("file_path", self._below_root(unescaped("_metadata.file_path")))
-            .withColumn("file_path", file_path_of("file_path"))
-            .withColumns({name: dialect.without_null_tokens(identifier(name)) for name in texts})
-        )
+        records = self._scan_csv(dialect, schema, directories)
+        return records.withColumns({name: dialect.without_null_tokens(identifier(name)) for name in texts})
 
     def read_records(self, dialect: CsvDialect, width: int) -> DataFrame:
         """Read every file as untyped records: ``file_path`` and the array ``raw_fields``, padded or cut to a width."""
-        fields = field_names(width)
-        records = self.read_csv(dialect, StructType.fromDDL(text_columns(fields)))
-        return records.select("file_path", F.array(*fields).alias("raw_fields"))
+        records = self._scan_csv(dialect, text_columns(field_names(width)))
+        fields, tokens = F.col("raw_fields"), list(dialect.null_tokens)
+        # One test per field would generate a method too long for the JVM to compile.
+        cleaned = F.transform(fields, lambda field: F.when(~field.isin(tokens), field))
+        return records.selectExpr("file_path", "array(* EXCEPT (file_path)) AS raw_fields").withColumn(
+            "raw_fields", F.when(F.arrays_overlap(fields, F.lit(tokens)), cleaned).otherwise(fields)
+        )
 
     def read_lines(self) -> DataFrame:
         """Every line of every text file as ``file_path, line_no, modified_at, line_text``.
@@ -124,6 +118,17 @@ class Stage:
         found = self.stored_files().select(directory.alias("directory")).where("directory <> ''").distinct()
         self.folder.move({row.directory: row.directory for row in found.collect()}, to=archive.folder)
 
+    def _scan_csv(self, dialect: CsvDialect, schema: StructType | str, directories: Sequence[str] = ("",)) -> DataFrame:
+        reader = self.spark.read.schema(schema).options(**dialect.read_options, recursiveFileLookup=True)
+        return (
+            reader.csv(self._existing(directories))
+            .withColumn("file_path", self._below_root(unescaped("_metadata.file_path")))
+            .withColumn("file_path", file_path_of("file_path"))
+        )
+
+    def _existing(self, directories: Sequence[str]) -> list[str]:
+        return [self.folder / directory for directory in directories if self.folder.exists(directory)]
+
     def _below_root(self, uri: ColumnOrName) -> Column:
         # Sources spell a scheme differently (file:/ or file:///), so the root is found by what follows it.
         root = f"/{self.folder.uri.partition(':')[2].lstrip('/')}/"

@@ -4,12 +4,16 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
+from tarnhouse.functions.pdf import read_pages
 from tarnhouse.operators.newest import oldest_per_key
+from tarnhouse.operators.text_extraction import PageReader
 from tarnhouse.plans.documents.intake import DocumentIntake
-from tarnhouse.plans.documents.notices import without_contents
+from tarnhouse.plans.documents.notices import DirectoryTable, without_contents
+from tarnhouse.sources.dataset import SCHEMAS
+from tarnhouse.sources.stage import Stage
 from tarnhouse.storage.lakehouse import Lakehouse
 from tarnhouse.storage.tables import AppendTable
-from tarnhouse.streaming.runner import catch_up
+from tarnhouse.streaming.runner import catch_up, watch_folder
 
 
 class FirstUploads:
@@ -36,12 +40,26 @@ class FirstUploads:
         self.table.append(batch_no, earliest)
 
 
-def run_document_intake(house: Lakehouse, notices: DataFrame, claims: str | None = None) -> DocumentIntake:
+def run_document_intake(
+    house: Lakehouse, notices: DataFrame, claims: str | None = None, reader: PageReader = read_pages
+) -> DocumentIntake:
     """Ingest, transform and publish whatever a stream of notices has brought since the last call.
 
     Everything that is needed to go on is read from the lakehouse, so it makes no difference whether the last call
     ended or failed, or whether it ran in this application.
     """
-    intake = DocumentIntake(house, claims)
+    intake = DocumentIntake(house, claims, reader)
     catch_up(notices, house.checkpoint("document_intake"), intake.run)
     return intake
+
+
+def folder_notices(house: Lakehouse, folder: str) -> DataFrame:
+    """Capture what has changed in a folder of documents, and return the stream of all notices captured so far.
+
+    Watching the folder itself would not do: Spark's file source sees neither rewrites nor removals.
+    """
+    stage, captured = Stage(house.spark, folder), house.location("raw.stage_notices")
+    if not stage.folder.exists():
+        raise FileNotFoundError(f"{folder} doesn't exist, and would read as if every document had been removed")
+    DirectoryTable(house).capture(stage, captured)
+    return watch_folder(house.spark, captured, SCHEMAS["stage_files"])

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from tarnhouse.plans.lake.export import WRITE_OPTIONS
 from tarnhouse.plans.lake.layouts import COARSE, LAKE_DIALECT
 from tarnhouse.plans.lake.market import HUB_MARKET, MARKET_KEYS, Market
-from tarnhouse.plans.lake.slices import HAS_SLICE, Slice
+from tarnhouse.plans.lake.slices import HAS_SLICE, SLICE_NUMBER, Slice
 from tarnhouse.sources.stage import Stage
 from tarnhouse.storage.filesystem import Folder
 from tarnhouse.storage.lakehouse import Lakehouse
@@ -18,6 +18,7 @@ from tarnhouse.storage.tables import VersionedTable
 from tarnhouse.streaming.runner import catch_up
 
 QUARANTINE = "quarantine"
+_NO_SLICE = 0
 
 
 class LakeAppender:
@@ -39,8 +40,8 @@ class LakeAppender:
     def append(self, flights: DataFrame, batch_no: int) -> None:
         """Add one batch to the lake. Repeating the last batch adds only the files that it hadn't yet."""
         if not self._pending.exists(marker := f"_BATCH_{batch_no}"):
-            slice_name = F.when(F.expr(HAS_SLICE), F.concat_ws("-", "year", "quarter", "month")).otherwise(QUARANTINE)
-            writer = flights.withColumn("slice", slice_name).write.partitionBy("slice").mode("overwrite")
+            number = F.when(F.expr(HAS_SLICE), F.expr(SLICE_NUMBER)).otherwise(_NO_SLICE)
+            writer = flights.withColumn("slice", number).write.partitionBy("slice").mode("overwrite")
             writer.options(**WRITE_OPTIONS, partitionOverwriteMode="static").csv(self._pending.uri)
             self._pending.touch(marker)
         moves = {path: _lake_path(path) for path in self._pending.glob("slice=*/part-*")}
@@ -48,10 +49,10 @@ class LakeAppender:
 
 
 def _lake_path(pending: str) -> str:
-    slice_name, file_name = split(pending.removeprefix("slice="))
-    if slice_name == QUARANTINE:
+    number, file_name = split(pending.removeprefix("slice="))
+    if int(number) == _NO_SLICE:
         return f"{QUARANTINE}/{file_name}"
-    return Slice(*map(int, slice_name.split("-"))).path_for(file_name)
+    return Slice.from_number(int(number)).path_for(file_name)
 
 
 class LiveMarketAverages:
