@@ -1,4 +1,4 @@
-"""Strict JSON, read one level at a time against declared keys.
+"""Strict JSON, read level by level against declared keys.
 
 A value travels as a *node*: the JSON text of an object or array, or the plain text of a scalar. Declaring every key as
 text means that a value of an unexpected shape can't fail the parse or blank its neighbours.
@@ -15,7 +15,7 @@ from collections.abc import Iterable
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from tarnhouse.functions.sql_text import SqlFunction, identifier
+from tarnhouse.functions.sql_text import SqlFunction, text_columns
 
 # No object, and no string that is left unmarked, starts like this.
 _MARK = "{="
@@ -32,10 +32,6 @@ _NEXT_SCALAR = rf'\G((?:[^"\d-]++|"{_STRING_BODY}"\s*+:)*+)(?:"({_STRING_BODY})"
 _STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "columnNameOfCorruptRecord": "broken"}
 
 
-def _as_nodes(keys: Iterable[str]) -> str:
-    return ", ".join(f"{identifier(key)} STRING" for key in keys)
-
-
 def parse_line(line: str, keys: Iterable[str]) -> Column:
     """Parse a column of JSON lines. Give the result a name and pass that to :func:`whole_object`.
 
@@ -46,7 +42,7 @@ def parse_line(line: str, keys: Iterable[str]) -> Column:
     needs_marks = text.contains('"{') | text.contains('"[') | text.rlike(_FRAGILE_VALUE)
     prepared = F.when(needs_marks, F.regexp_replace(text, _NEXT_SCALAR, f'$1"{_MARK}$2$3"')).otherwise(text)
     sealed = F.concat(F.lit('{"pair":['), prepared, F.lit(',{"_seal":"intact"}]}'))
-    return F.from_json(sealed, f"pair ARRAY<STRUCT<{_as_nodes([*keys, '_seal'])}>>, broken STRING", _STRICT)
+    return F.from_json(sealed, f"pair ARRAY<STRUCT<{text_columns([*keys, '_seal'])}>>, broken STRING", _STRICT)
 
 
 @SqlFunction
@@ -63,11 +59,10 @@ def scalar(node: str) -> str:
              WHEN startswith({node}, '{_MARK}') THEN substring({node}, {len(_MARK) + 1}) END"""
 
 
-def members(node: str, keys: Iterable[str]) -> Column:
-    """A struct of the nodes under the keys of an object. For any other node they are all null."""
-    return F.when(F.startswith(node, F.lit("{")), F.from_json(node, _as_nodes(keys)))
+def members(node: str, schema: str) -> Column:
+    """An object as a struct. A member of another shape than declared is null, and so are all of any other node.
 
-
-def elements(node: str) -> Column:
-    """The nodes in an array; null for any other node."""
-    return F.when(F.startswith(node, F.lit("[")), F.from_json(node, "ARRAY<STRING>"))
+    The schema may declare nodes (``STRING``) and structs or arrays of nodes. At any greater depth, Spark's parser
+    wouldn't find its way on after a misshapen value.
+    """
+    return F.when(F.startswith(node, F.lit("{")), F.from_json(node, schema))

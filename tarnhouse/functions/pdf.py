@@ -16,7 +16,8 @@ _OBJECT = re.compile(rb"\b(\d+)\s+\d+\s+obj\b(.*?)\b(?:endobj|(stream)(?:\r\n|\n
 _LINK = re.compile(rb"(\d+)\s+\d+\s+R\b")
 _DIRECT_LENGTH = re.compile(rb"/Length\s+(\d++)(?!\s+\d+\s+R)")
 _FILTERS = re.compile(rb"/Filter\s*(\[[^\]]*\]|/\w+)")
-_CONTENT_TOKEN = re.compile(rb"""[(\['"]|\bT[jJ]\b|%[^\r\n]*""")
+# The usual line, a string without inner parentheses and its Tj, is one token. Any other is put together from several.
+_CONTENT_TOKEN = re.compile(rb"""\(([^()\\]*+(?:\\.[^()\\]*+)*+)\)\s*Tj\b|\(|\[|'|"|T[jJ]\b|%[^\r\n]*""", re.DOTALL)
 _STRING_TOKEN = re.compile(rb"[()]|\\.", re.DOTALL)
 _ESCAPE = re.compile(rb"\\(?:([0-7]{1,3})|(\r\n|.))", re.DOTALL)
 
@@ -99,20 +100,26 @@ def _shown_lines(stream: bytes) -> Iterator[str]:
     strings, position = [], 0
     while token := _CONTENT_TOKEN.search(stream, position):
         position = token.end()
-        if token[0] == b"(":
+        if token[1] is not None:
+            yield _text(token[1])
+        elif token[0] == b"(":
             end = _string_end(stream, position)
-            strings.append(_ESCAPE.sub(_unescape, stream[position:end]))
+            strings.append(_text(stream[position:end]))
             position = end + 1
         elif token[0] == b"[":
             strings = []
         elif not token[0].startswith(b"%"):
             if not strings:
                 raise UnreadablePdf("text is shown in another form than literal strings")
-            shown = b"".join(strings) if token[0] == b"TJ" else strings[-1]
-            yield codecs.charmap_decode(shown, "strict", _WINDOWS_1252)[0]
+            yield "".join(strings) if token[0] == b"TJ" else strings[-1]
             strings = []
 
 
+def _text(literal: bytes) -> str:
+    unescaped = _ESCAPE.sub(_unescape, literal) if b"\\" in literal else literal
+    return codecs.charmap_decode(unescaped, "strict", _WINDOWS_1252)[0]
+
+
 def _string_end(stream: bytes, start: int) -> int:
     depth = 1
     for token in _STRING_TOKEN.finditer(stream, start):

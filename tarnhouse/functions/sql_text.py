@@ -1,4 +1,4 @@
-"""Helpers for the places where Spark takes only SQL text: table definitions and the bodies of views."""
+"""Helpers for the places where Spark takes only SQL text: schemas, table definitions and the bodies of views."""
 
 from __future__ import annotations
 
@@ -46,3 +46,8 @@ def identifier(name: str) -> str:
 def identifiers(names: Iterable[str]) -> str:
     """Names as a select list."""
     return ", ".join(map(identifier, names))
+
+
+def text_columns(names: Iterable[str]) -> str:
+    """A schema in which every column is text."""
+    return ", ".join(f"{identifier(name)} STRING" for name in names)

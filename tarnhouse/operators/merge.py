@@ -10,13 +10,15 @@ from pyspark.sql import functions as F
 from tarnhouse.storage.filesystem import materialize, working_folder
 from tarnhouse.storage.tables import KeyedTable, VersionedTable
 
+Combiner = Callable[[Column, Column], Column]
+
 
 def merge_newest(
     table: KeyedTable,
     batch_no: int,
     delivery: DataFrame,
     order: Sequence[str],
-    combine: Mapping[str, Callable[[Column, Column], Column]] | None = None,
+    combine: Mapping[str, Combiner] | None = None,
 ) -> None:
     """Merge a delivery with one row per key. A delivered row wins if its ``order`` columns are greater.
 
@@ -24,40 +26,43 @@ def merge_newest(
     count. Each written row gets an ``outcome`` (``inserted``, ``updated``, or ``stale`` if the stored row won) and,
     as the struct ``previous``, the values that were stored before.
     """
-    values = [column for column in delivery.columns if column not in table.keys]
+    keys = table.keys
+    values = [column for column in delivery.columns if column not in keys]
     if not table.exists:
         nothing = F.lit(None).cast(delivery.select(*values).schema.toNullable())
-        table.apply(batch_no, _resolved(delivery.withColumn("previous", nothing), values, order, combine or {}))
+        first_rows = delivery.select(*keys, *values, nothing.alias("previous"), F.lit("inserted").alias("outcome"))
+        table.apply(batch_no, first_rows)
         return
 
     with working_folder(delivery.sparkSession, "merge") as folder:
-        leading_key, lowest = table.keys[0], Observation()
-        delivery = materialize(delivery.observe(lowest, F.min(leading_key).alias("key")), folder.uri)
+        lowest = Observation()
+        delivery = materialize(delivery.observe(lowest, F.min(keys[0]).alias("key")), folder.uri)
         # Keys such as dates and ids grow with time, so the lower bound lets Parquet skip most of an old table. What
         # remains is cut down to the delivered keys, without a shuffle if the delivery is small.
-        stored = table.read().where(F.col(leading_key) >= lowest.get["key"]).join(delivery, table.keys, "left_semi")
-        matched = delivery.join(stored.select(*table.keys, F.struct(*values).alias("previous")), table.keys, "left")
-        table.apply(batch_no, _resolved(matched, values, order, combine or {}))
-
-
-def _resolved(
-    matched: DataFrame,
-    values: Sequence[str],
-    order: Sequence[str],
-    combine: Mapping[str, Callable[[Column, Column], Column]],
-) -> DataFrame:
-    stored = {column: F.col(f"previous.{column}") for column in values}
-    is_new, is_stale = F.isnull("previous"), F.col("outcome") == "stale"
-    is_newer = F.struct(*order) > F.struct(*(stored[column] for column in order))
-
-    def merged(column: str) -> Column:
-        delivered = F.col(column)
-        if column in combine:
-            return F.when(is_new, delivered).otherwise(combine[column](delivered, stored[column]))
-        return F.when(is_stale, stored[column]).otherwise(delivered)
-
-    marked = matched.withColumn("outcome", F.when(is_new, "inserted").when(is_newer, "updated").otherwise("stale"))
-    return marked.withColumns({column: merged(column) for column in values})
+        stored = table.read().where(F.col(keys[0]) >= lowest.get["key"]).join(delivery, keys, "left_semi")
+        pairs = delivery.select(*keys, F.struct(*values).alias("delivered")).join(
+            stored.select(*keys, F.struct(*values).alias("previous")), keys, "left"
+        )
+        table.apply(batch_no, _resolved(pairs, order, combine or {}).select(*keys, *values, "previous", "outcome"))
+
+
+def _resolved(pairs: DataFrame, order: Sequence[str], combine: Mapping[str, Combiner]) -> DataFrame:
+    """Add the merged values and the ``outcome`` to rows with the structs ``delivered`` and ``previous``."""
+
+    def rank(side: str) -> Column:
+        return F.struct(*(f"{side}.{column}" for column in order))
+
+    def combined(column: str) -> Column:
+        delivered, stored = F.col(f"delivered.{column}"), F.col(f"previous.{column}")
+        return F.when(F.isnull("previous"), delivered).otherwise(combine[column](delivered, stored))
+
+    outcome = F.when(F.isnull("previous"), "inserted").when(rank("delivered") > rank("previous"), "updated")
+    return (
+        pairs.withColumn("outcome", outcome.otherwise("stale"))
+        .withColumn("winner", F.expr("if(outcome = 'stale', previous, delivered)"))
+        .select("*", "winner.*")
+        .withColumns({column: combined(column) for column in combine})
+    )
 
 
 def with_last_outcome(table: KeyedTable) -> DataFrame:

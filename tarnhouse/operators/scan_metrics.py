@@ -11,7 +11,10 @@ from pyspark.sql import DataFrame
 
 @dataclass(frozen=True)
 class Measurement:
+    """The rows of a result, and the partitions, files, bytes and time that it took to compute them."""
+
     n_rows: int
+    n_partitions: int
     n_files: int
     bytes_read: int
     seconds: float
@@ -27,8 +30,11 @@ def measure(query: DataFrame) -> Measurement:
     (result,) = digest.collect()
     seconds = time.perf_counter() - started
     scans = [scan.metrics() for scan in _file_scans(digest._jdf.queryExecution().executedPlan())]
-    n_files, bytes_read = (sum(scan.apply(name).value() for scan in scans) for name in ("numFiles", "filesSize"))
-    return Measurement(result.n_rows, n_files, bytes_read, seconds)
+
+    def total(metric: str) -> int:
+        return sum(scan.apply(metric).value() for scan in scans if scan.contains(metric))
+
+    return Measurement(result.n_rows, total("numPartitions"), total("numFiles"), total("filesSize"), seconds)
 
 
 def _file_scans(plan) -> Iterator:

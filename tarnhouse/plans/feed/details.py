@@ -7,11 +7,15 @@ from pyspark.sql import functions as F
 
 from tarnhouse.functions.casts import lenient_date, lenient_int
 from tarnhouse.functions.columns import evaluated_once
-from tarnhouse.functions.json_nodes import elements, members, parse_line, scalar, whole_object
+from tarnhouse.functions.json_nodes import members, parse_line, scalar, whole_object
+from tarnhouse.functions.sql_text import text_columns
 from tarnhouse.functions.text import clean_code
 from tarnhouse.operators.json_shapes import discover_shapes
 from tarnhouse.plans.feed.landing import IS_JSON, record_lines
 
+_PROPERTIES = """
+    channel STRING, party_size STRING, legs ARRAY<STRING>,
+    device STRUCT<os STRING, mobile STRING>, promo STRUCT<code STRING>"""
 _LEG_CODES = ("origin", "dest", "op_carrier")
 _LEG_FIELDS = (*_LEG_CODES, "fl_date")
 
@@ -25,18 +29,17 @@ def event_properties(records: DataFrame) -> DataFrame:
     """One row of typed properties per record. A missing or misshapen value is null and affects no other."""
     return (
         _with_props(records)
-        .withColumn("props", evaluated_once(members("props", ["channel", "device", "party_size", "promo", "legs"])))
-        .withColumns({"device": members("props.device", ["os", "mobile"]), "promo": members("props.promo", ["code"])})
+        .withColumn("props", evaluated_once(members("props", _PROPERTIES)))
         .select(
             "file_path",
             "line_no",
             "event_id",
             scalar("props.channel").alias("channel"),
-            scalar("device.os").alias("device_os"),
-            scalar("device.mobile").alias("is_mobile"),
+            scalar("props.device.os").alias("device_os"),
+            scalar("props.device.mobile").alias("is_mobile"),
             scalar("props.party_size").alias("party_size"),
-            scalar("promo.code").alias("promo_code"),
-            F.array_size(elements("props.legs")).cast("bigint").alias("n_legs"),
+            scalar("props.promo.code").alias("promo_code"),
+            F.array_size("props.legs").cast("bigint").alias("n_legs"),
         )
         .withColumn("is_mobile", F.expr("CASE is_mobile WHEN 'true' THEN true WHEN 'false' THEN false END"))
         .withColumn("party_size", lenient_int("party_size"))
@@ -51,9 +54,9 @@ def itinerary_legs(records: DataFrame) -> DataFrame:
 def one_row_per_leg(rows: DataFrame) -> DataFrame:
     """Flatten the legs in the node ``props``. An element that isn't an object keeps its place, with nulls."""
     return (
-        rows.withColumn("props", evaluated_once(members("props", ["legs"])))
-        .select("*", F.posexplode(elements("props.legs")).alias("place", "leg"))
-        .withColumn("leg", evaluated_once(members("leg", _LEG_FIELDS)))
+        rows.withColumn("props", evaluated_once(members("props", "legs ARRAY<STRING>")))
+        .select("*", F.posexplode("props.legs").alias("place", "leg"))
+        .withColumn("leg", evaluated_once(members("leg", text_columns(_LEG_FIELDS))))
         .withColumns({field: scalar(f"leg.{field}") for field in _LEG_FIELDS})
         .withColumns({code: clean_code(code) for code in _LEG_CODES})
         .withColumns({"fl_date": lenient_date("fl_date"), "leg_no": F.col("place").cast("bigint") + 1})

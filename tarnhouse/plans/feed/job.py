@@ -21,7 +21,8 @@ def run_feed_curation(house: Lakehouse, feed_folder: str, revisions: DataFrame)
 
     Every step replaces its own tables, so after a stop anywhere the job is simply run again.
     """
-    raw = land_feed(house, Stage(house.spark, feed_folder).read_lines())
+    with Stage(house.spark, feed_folder).open_lines() as lines:
+        raw = land_feed(house, lines)
     records = house.save(SCREENED, screened(raw))
     quarantine, events = in_parallel(
         house.spark,

@@ -60,13 +60,14 @@ def check_export(tables: ExternalTables, flights: DataFrame, slices: Sequence[Sl
 def time_workload(tables: ExternalTables, mart: MarketMart) -> DataFrame:
     """Run the same queries through each layout, and live against stored, and report what each run read and took.
 
-    The runs follow one another, so that they don't compete for executors, and nothing is cached between them.
+    The runs follow one another, so that they don't compete for executors, and nothing is cached between them. The
+    cheaper ways go first, so that Spark's warming up can't be mistaken for their gain.
     """
     runs = {
-        **{("detail", layout.name): month_detail(tables, layout) for layout in tables.layouts},
-        **{("summary", layout.name): month_summary(tables, layout) for layout in tables.layouts},
-        ("market_averages", "view"): mart.live_averages(),
+        **{("detail", layout.name): month_detail(tables, layout) for layout in reversed(tables.layouts)},
+        **{("summary", layout.name): month_summary(tables, layout) for layout in reversed(tables.layouts)},
         ("market_averages", "stored"): mart.stored_averages(),
+        ("market_averages", "view"): mart.live_averages(),
     }
     rows = [{"query_name": name, "source": source, **asdict(measure(query))} for (name, source), query in runs.items()]
     return tables.house.spark.createDataFrame(pa.Table.from_pylist(rows))

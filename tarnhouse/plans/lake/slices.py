@@ -59,7 +59,7 @@ class Slice:
 
     def path_for(self, part_file: str) -> str:
         """The path in the lake for a file that Spark has named ``part-...``."""
-        return f"{self.directory}/{self.file_prefix}{part_file.removeprefix('part-')}"
+        return f"{self.directory}/{self.file_prefix}{part_file.removeprefix('part')}"
 
 
 def quarter_slices(years: Iterable[int], quarter: int) -> list[Slice]:

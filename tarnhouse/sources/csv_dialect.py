@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tarnhouse.functions.columns import evaluated_once
-from tarnhouse.functions.sql_text import SqlFunction, identifier, literals
+from tarnhouse.functions.sql_text import SqlFunction, literals, text_columns
 
 IS_RECORD = "line_no <> 1 AND trim(line_text) <> ''"
 """In a table of lines, the CSV records: all but the header and blank lines."""
@@ -26,11 +26,6 @@ def field_names(width: int) -> list[str]:
     return [f"c{position}" for position in range(1, width + 1)]
 
 
-def text_columns(names: Iterable[str]) -> str:
-    """A schema, as DDL, in which every column is text."""
-    return ", ".join(f"{identifier(name)} STRING" for name in names)
-
-
 @dataclass(frozen=True)
 class CsvDialect:
     """CSV with a header line and optional quotes, where a quote is escaped by doubling it.

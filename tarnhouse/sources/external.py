@@ -9,8 +9,8 @@ from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from tarnhouse.functions.paths import directory_of
-from tarnhouse.functions.sql_text import identifier, literal
-from tarnhouse.sources.csv_dialect import CsvDialect, field_names, text_columns
+from tarnhouse.functions.sql_text import identifier, literal, text_columns
+from tarnhouse.sources.csv_dialect import CsvDialect, field_names
 from tarnhouse.sources.file_parts import file_path_of, unescaped
 from tarnhouse.sources.layout import Layout
 from tarnhouse.sources.stage import Stage
@@ -94,6 +94,8 @@ class ExternalTables:
             folder.alias("folder"),
             *(key.read("directory").alias(key.source) for key in self._keys),
         )
+        # Spark plans a listing's tasks by the size of the files, although it opens none of them.
+        files = files.coalesce(self.house.spark.sparkContext.defaultParallelism)
         listed = Observation()
         partitions = F.collect_set(F.struct(*self._partition_columns)).alias("partitions")
         self.house.save(self._files, files.observe(listed, partitions))

@@ -1,7 +1,7 @@
 """Text files kept as a table of lines, and how to turn them back into files on a stage.
 
 A table of lines has the columns ``file_path, line_no, modified_at, line_text``. It is also what
-:meth:`Stage.read_lines` returns, so every job that takes lines runs on either.
+:meth:`Stage.open_lines` gives, so every job that takes lines runs on either.
 """
 
 from __future__ import annotations
@@ -30,6 +30,8 @@ from tarnhouse.storage.filesystem import materialize
 
 ship_with_tasks(__name__, file_parts.__name__)
 
+_PARTS_PER_CORE, _MIN_PART_LINES, _MAX_PART_LINES = 32, 2_000, 250_000
+
 
 def split_by_file_time(lines: DataFrame, cutoff: date) -> tuple[DataFrame, DataFrame]:
     """The lines of the files that were complete before the cutoff, and the lines of all other files."""
@@ -37,7 +39,7 @@ def split_by_file_time(lines: DataFrame, cutoff: date) -> tuple[DataFrame, DataF
     return lines.join(later_files, "file_path", "left_anti"), lines.join(later_files, "file_path", "left_semi")
 
 
-def restore_files(lines: DataFrame, stage: Stage, lines_per_part: int = 100_000, keep_times: bool = False) -> Stage:
+def restore_files(lines: DataFrame, stage: Stage, lines_per_part: int | None = None, keep_times: bool = False) -> Stage:
     """Write the files of a table of lines to a stage: UTF-8, and gzip if the path ends in ``.gz``.
 
     Executors write the files, long ones in parts (see :mod:`tarnhouse.sources.file_parts`). Each is written under a
@@ -45,6 +47,7 @@ def restore_files(lines: DataFrame, stage: Stage, lines_per_part: int = 100_000,
     mounted file system a part also gets the time of its newest line; other stores stamp their own. With
     ``keep_times``, lines that were written at different times go to different parts, so that each keeps its own.
     """
+    lines_per_part = lines_per_part or _even_part_length(lines)
     # A blank first line gets a part to itself, or a CSV reader would take the next line for the header.
     stands_alone = "line_no < 1 OR line_no = 1 AND trim(line_text) = ''"
     part_no = F.expr(f"if({stands_alone}, line_no - 2, (line_no - 1) DIV {lines_per_part})")
@@ -60,6 +63,12 @@ def restore_files(lines: DataFrame, stage: Stage, lines_per_part: int = 100_000,
     return stage
 
 
+def _even_part_length(lines: DataFrame) -> int:
+    """Spark packs a scan's largest files into the same task, so a small lake needs short parts to be read evenly."""
+    n_parts = _PARTS_PER_CORE * lines.sparkSession.sparkContext.defaultParallelism
+    return min(max(lines.count() // n_parts, _MIN_PART_LINES), _MAX_PART_LINES)
+
+
 def _write_parts(root: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     if root.startswith("file:"):
         store, base = fs.LocalFileSystem(), root.removeprefix("file:")

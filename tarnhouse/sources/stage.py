@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
@@ -10,12 +11,12 @@ from pyspark.sql.types import StringType, StructType
 
 from tarnhouse.functions.columns import ColumnOrName, in_utc
 from tarnhouse.functions.paths import directory_of, file_name_of
-from tarnhouse.functions.sql_text import identifier
-from tarnhouse.sources.csv_dialect import CsvDialect, field_names, text_columns
+from tarnhouse.functions.sql_text import identifier, text_columns
+from tarnhouse.sources.csv_dialect import CsvDialect, field_names
 from tarnhouse.sources.file_parts import LEAD_IN, continues_at, file_path_of, unescaped
-from tarnhouse.storage.filesystem import Folder, materialize, shared_folder
+from tarnhouse.storage.filesystem import Folder, materialize, shared_folder, working_folder
 
-# Each split of 128 MB is described by five numbers, so this is a 100 MB table for 250 TB of text.
+# Each split of 128 MB is described by four numbers, so this is an 80 MB table for 250 TB of text.
 _MAX_BROADCAST_SPLITS = 2_000_000
 
 
@@ -83,34 +84,29 @@ class Stage:
             "raw_fields", F.when(F.arrays_overlap(fields, F.lit(tokens)), cleaned).otherwise(fields)
         )
 
-    def read_lines(self) -> DataFrame:
-        """Every line of every text file as ``file_path, line_no, modified_at, line_text``.
+    @contextmanager
+    def open_lines(self) -> Iterator[DataFrame]:
+        """Every line of every text file as ``file_path, line_no, modified_at, line_text``, until the block ends.
 
-        Spark reads a large file in splits and doesn't number lines. A first pass counts the lines of each split,
-        which tells where each one starts; the lines themselves are neither sorted nor gathered by file. Both passes
-        scan the same list of files, so they see the same splits and the same row ids.
+        Spark reads a large file in splits and doesn't number lines. Counting the lines of each split tells where each
+        one starts, so the lines are neither sorted nor gathered by file. They are stored before they are counted,
+        because a second scan could cut other splits if executors have come or gone.
         """
-        scanned = self.spark.read.text(self.folder.uri, lineSep="\n", recursiveFileLookup=True).selectExpr(
-            "value AS line_text",
-            "_metadata.file_path AS uri",
-            "_metadata.file_modification_time AS written_at",
-            "xxhash64(_metadata.file_path) AS file_id",
-            "_metadata.file_block_start AS split_start",
-            "spark_partition_id() AS task_no",
-            "monotonically_increasing_id() AS row_id",
+        scan = self.spark.read.text(self.folder.uri, lineSep="\n", recursiveFileLookup=True).select(
+            self._below_root(unescaped("_metadata.file_path")).alias("stored_path"),
+            F.col("_metadata.file_block_start").alias("split_start"),
+            F.monotonically_increasing_id().alias("row_id"),
+            F.col("_metadata.file_modification_time").alias("modified_at"),
+            F.col("value").alias("line_text"),
         )
-        split = ["task_no", "file_id", "split_start"]
-        return (
-            scanned.join(_line_offsets(scanned, split), split)
-            .withColumns({"line_no": F.expr("row_id + id_offset"), "stored_path": self._below_root(unescaped("uri"))})
-            .where("part_start IS NULL OR line_no >= part_start")
-            .select(
+        with working_folder(self.spark, "lines") as folder:
+            numbered = _with_line_numbers(materialize(scan, folder / "lines"), folder / "offsets")
+            yield numbered.select(
                 file_path_of("stored_path").alias("file_path"),
                 "line_no",
-                in_utc("written_at").alias("modified_at"),
+                in_utc("modified_at").alias("modified_at"),
                 "line_text",
             )
-        )
 
     def retire(self, key: str, value: str, archive: Stage) -> None:
         """Move every ``key=value`` directory, such as an old year, to the same place in an archive."""
@@ -135,17 +131,23 @@ class Stage:
         return F.substr(uri, F.instr(uri, root) + len(root))
 
 
-def _line_offsets(scanned: DataFrame, split: Sequence[str]) -> DataFrame:
-    """For each split, what to add to a row id to get the line number. A part's lead-in comes out before its start."""
-    earlier_splits = Window.partitionBy("uri").orderBy("split_start").rowsBetween(Window.unboundedPreceding, -1)
-    lines_before = F.coalesce(F.sum("n_lines").over(earlier_splits), F.lit(0))
-    first_line = F.coalesce(F.col("part_start") - 1, F.lit(1)) + lines_before
-    size = Observation()
+def _with_line_numbers(lines: DataFrame, offsets_folder: str) -> DataFrame:
+    """Turn row ids, which count up within each split, into line numbers. The lead-in of a later part is dropped."""
+    lines, size = lines.withColumn("file_id", F.xxhash64("stored_path")), Observation()
+    earlier_splits = Window.partitionBy("stored_path").orderBy("split_start").rowsBetween(Window.unboundedPreceding, -1)
+    first_line = F.coalesce(F.col("part_start") - 1, F.lit(1)) + F.zeroifnull(F.sum("n_lines").over(earlier_splits))
     offsets = materialize(
-        scanned.groupBy("uri", *split)
+        lines.groupBy("stored_path", "file_id", "split_start")
         .agg(F.min("row_id").alias("first_id"), F.count("*").alias("n_lines"))
-        .withColumn("part_start", continues_at("uri"))
-        .select(*split, "part_start", (first_line - F.col("first_id")).alias("id_offset"))
-        .observe(size, F.count("*").alias("n_splits"))
+        .withColumn("part_start", continues_at("stored_path"))
+        .select("file_id", "split_start", "part_start", (first_line - F.col("first_id")).alias("offset"))
+        .observe(size, F.count("*").alias("n_splits")),
+        offsets_folder,
+    )
+    if size.get["n_splits"] <= _MAX_BROADCAST_SPLITS:
+        offsets = F.broadcast(offsets)
+    return (
+        lines.join(offsets, ["file_id", "split_start"])
+        .withColumn("line_no", F.col("row_id") + F.col("offset"))
+        .where("part_start IS NULL OR line_no >= part_start")
     )
-    return F.broadcast(offsets) if size.get["n_splits"] <= _MAX_BROADCAST_SPLITS else offsets

@@ -40,9 +40,10 @@ NOTES = {
 _SCALARS = st.one_of(
     st.none(), st.booleans(), st.integers(), st.floats(allow_nan=False, allow_infinity=False), st.text('{[="\\:,1 é')
 )
-_KEYS = st.sampled_from(["note", "value", "[", '"'])
+_KEYS = st.sampled_from(["note", "os", "[", '"'])
 _VALUES = st.recursive(_SCALARS, lambda inner: st.lists(inner) | st.dictionaries(_KEYS, inner), max_leaves=4)
 _OBJECTS = st.fixed_dictionaries({"note": _SCALARS | _VALUES}, optional={"value": _VALUES, "[": _VALUES})
+_PROPS = st.dictionaries(st.sampled_from(["channel", "device", "promo", "legs"]), _VALUES, min_size=3)
 
 
 def read_notes(spark, texts):
@@ -55,8 +56,11 @@ def read_in_python(text):
         document = json.loads(text, parse_int=str, parse_float=str)
     except ValueError:
         return True, None
-    note = document.get("note")
-    return False, json.dumps(note) if isinstance(note, bool) else note if isinstance(note, str) else None
+    return False, scalar_text(document.get("note"))
+
+
+def scalar_text(value):
+    return json.dumps(value) if isinstance(value, bool) else value if isinstance(value, str) else None
 
 
 def test_anything_but_one_standard_object_is_malformed(spark):
@@ -91,6 +95,20 @@ def test_a_misshapen_property_blanks_no_other(spark):
     ]
 
 
+@given(st.lists(_PROPS, min_size=60, max_size=60))
+def test_properties_of_any_shape_read_as_in_python(spark, all_props):
+    def expected(text):
+        props = json.loads(text, parse_int=str, parse_float=str)["props"]
+        device, legs = props.get("device"), props.get("legs")
+        device_os = scalar_text(device.get("os")) if isinstance(device, dict) else None
+        return scalar_text(props.get("channel")), device_os, len(legs) if isinstance(legs, list) else None
+
+    texts = [json.dumps({"props": props}) for props in all_props]
+    found = event_properties(json_records(lines(spark, {"a.json": texts})))
+
+    assert [row[1:] for row in rows(found, "line_no", "channel", "device_os", "n_legs")] == list(map(expected, texts))
+
+
 def test_legs_that_are_not_objects_keep_their_place(spark):
     legs = [None, "SEA", [{"origin": "X"}], '{"origin":"X"}', {"origin": " sea", "dest": "", "fl_date": "2021-02-03"}]
     texts = [json.dumps({"props": {"legs": value}}) for value in (legs, [], {"origin": "SEA"})]

@@ -32,6 +32,11 @@ RECORDS = {
 AWKWARD_PATHS = ["top.csv", "a b/é+%41 [x]{y}*?#.csv", "_hidden/.dot.csv.gz", "10:30/x.csv", "../outside.csv"]
 
 
+def lines_on(stage):
+    with stage.open_lines() as numbered:
+        return rows(numbered)
+
+
 @pytest.mark.parametrize("path", ["plain.csv", "packed.csv.gz"])
 def test_files_read_in_the_dialect(spark, stage, path):
     restore_files(lines(spark, {path: ["a,b,c", "", *RECORDS, "  "], "header_only.csv": ["a,b,c"]}), stage)
@@ -95,7 +100,7 @@ def test_long_files_and_awkward_names_read_as_whole_files(spark, stage):
     restore_files(lines(spark, files), stage, lines_per_part=4)
 
     assert stage.stored_files().count() == 3 * len(files)
-    assert rows(stage.read_lines()) == sorted(line_rows(files))
+    assert lines_on(stage) == sorted(line_rows(files))
     assert dict(stage.read_records(DIALECT, 1).groupBy("file_path").count().collect()) == dict.fromkeys(files, 9)
     assert rows(stage.list_files("a b/é")) == [(AWKWARD_PATHS[1], "a b", AWKWARD_PATHS[1][4:], 26, WRITTEN_AT)]
     assert stage.list_files("nowhere/").isEmpty()
@@ -113,8 +118,12 @@ def test_lines_are_numbered_across_the_splits_of_a_file(spark, stage):
     files = {"long.json": [f"line {number}" * (number % 7) for number in range(500)], "short.json": ["x"]}
     restore_files(lines(spark, files), stage)
 
-    with session_settings(spark, {"spark.sql.files.maxPartitionBytes": "1000"}):
-        assert rows(stage.read_lines()) == sorted(line_rows(files))
+    split_size = "spark.sql.files.maxPartitionBytes"
+    with session_settings(spark, {split_size: "1000"}), stage.open_lines() as numbered:
+        assert rows(numbered) == sorted(line_rows(files))
+        # Losing executors changes the size of splits in the same way.
+        with session_settings(spark, {split_size: "3000"}):
+            assert rows(numbered.select("*")) == sorted(line_rows(files))
 
 
 def test_a_file_is_as_late_as_its_last_line(spark, stage):
@@ -125,5 +134,5 @@ def test_a_file_is_as_late_as_its_last_line(spark, stage):
     restore_files(late, stage, keep_times=True)
 
     assert rows(early, "file_path") == [("b",)]
-    assert rows(stage.read_lines()) == [("a", 1, WRITTEN_AT, "x"), ("a", 2, later, "y")]
+    assert lines_on(stage) == [("a", 1, WRITTEN_AT, "x"), ("a", 2, later, "y")]
     assert rows(stage.list_files(), "file_path", "size_bytes", "modified_at") == [("a", 4, later)]
