@@ -10,7 +10,7 @@ from itertools import count
 from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
-from tarnhouse.storage.filesystem import materialize, shared_folder
+from tarnhouse.storage.scratch import materialize, shared_folder
 
 
 class _Steps:

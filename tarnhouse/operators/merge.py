@@ -7,7 +7,7 @@ from collections.abc import Callable, Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
-from tarnhouse.storage.filesystem import materialize, working_folder
+from tarnhouse.storage.scratch import WorkingFolder, materialize
 from tarnhouse.storage.tables import KeyedTable, VersionedTable
 
 Combiner = Callable[[Column, Column], Column]
@@ -34,7 +34,7 @@ def merge_newest(
         table.apply(batch_no, first_rows)
         return
 
-    with working_folder(delivery.sparkSession, "merge") as folder:
+    with WorkingFolder(delivery.sparkSession, "merge") as folder:
         lowest = Observation()
         delivery = materialize(delivery.observe(lowest, F.min(keys[0]).alias("key")), folder.uri)
         # Keys such as dates and ids grow with time, so the lower bound lets Parquet skip most of an old table. What

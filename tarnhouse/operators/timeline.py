@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tarnhouse.functions.columns import time_literal
-from tarnhouse.storage.filesystem import materialize
+from tarnhouse.storage.scratch import materialize
 
 # The kinds of row within an hour, in the order that they take when their times are equal.
 _OPENING, _GIVER, _READER = range(3)

@@ -10,8 +10,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tarnhouse.storage.filesystem import materialize, working_folder
 from tarnhouse.storage.lakehouse import Lakehouse
+from tarnhouse.storage.scratch import WorkingFolder, materialize
 
 WORD_WEIGHTS = "modeled.category_word_weights"
 
@@ -34,7 +34,7 @@ def learn_categories(house: Lakehouse, letters: DataFrame, smoothing: float = 10
     """
     same_word, count, share = Window.partitionBy("word_id"), F.col("count"), F.col("share")
     n_holding = F.sum(count).over(same_word)
-    with working_folder(house.spark, "word-counts") as folder:
+    with WorkingFolder(house.spark, "word-counts") as folder:
         words = _one_row_per_word(letters.where("category IS NOT NULL"))
         counts = materialize(words.groupBy("word_id", "category").count(), folder.uri)
         # What chance alone gives the test, plus a margin that grows with the number of examples.

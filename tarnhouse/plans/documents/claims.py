@@ -18,8 +18,8 @@ from tarnhouse.operators.graph import linked_groups
 from tarnhouse.operators.newest import newest_per_key
 from tarnhouse.plans.documents.letters import search_words
 from tarnhouse.plans.flights.reports import FLIGHT_KEY, LATE_FROM_MINUTES, REPORT_ORDER, with_flight_key
-from tarnhouse.storage.filesystem import materialize
 from tarnhouse.storage.lakehouse import Lakehouse
+from tarnhouse.storage.scratch import broadcast_if_small, materialize
 
 ENRICHED = "modeled.enriched_documents"
 
@@ -118,7 +118,7 @@ def claims_by_outcome(claims: DataFrame, flights: DataFrame, texts: DataFrame) -
 def _last_reports_on(claims: DataFrame, flights: DataFrame) -> DataFrame:
     """Few flights have a claim, so the others are sifted out by a hash of their key before any report is sorted."""
     key_hash = F.xxhash64(*FLIGHT_KEY)
-    claimed = claims.select(key_hash.alias("claimed")).distinct()
+    claimed = broadcast_if_small(claims.select(key_hash.alias("claimed")).distinct())
     reports = with_flight_key(flights, *REPORT_ORDER).join(claimed, key_hash == F.col("claimed"), "left_semi")
     return newest_per_key(reports, FLIGHT_KEY, REPORT_ORDER)
 

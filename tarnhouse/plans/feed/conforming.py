@@ -54,8 +54,9 @@ def screened(raw: DataFrame) -> DataFrame:
 
 
 def rejected(records: DataFrame) -> DataFrame:
-    """The screened records that go to quarantine."""
-    return records.where("reason IS NOT NULL").select("file_path", "line_no", "reason", "event_id", "raw_text")
+    """The screened records that go to quarantine. They are few per task, so they are gathered into full files."""
+    rejects = records.where("reason IS NOT NULL")
+    return rejects.select("file_path", "line_no", "reason", "event_id", "raw_text").hint("rebalance")
 
 
 def accepted(records: DataFrame) -> DataFrame:

@@ -9,8 +9,8 @@ from tarnhouse.functions.columns import evaluated_once
 from tarnhouse.functions.json_nodes import parse_line, scalar, whole_object
 from tarnhouse.functions.sql_text import identifiers
 from tarnhouse.sources.csv_dialect import CsvDialect
-from tarnhouse.storage.filesystem import materialize, working_folder
 from tarnhouse.storage.lakehouse import Lakehouse
+from tarnhouse.storage.scratch import WorkingFolder, broadcast_if_small
 from tarnhouse.storage.tables import AppendTable
 
 RAW_RECORDS, RAW_JSON, RAW_CSV = "raw.feed_records", "raw.feed_json", "raw.feed_csv"
@@ -96,8 +96,8 @@ class IncrementalLanding:
         files = lines.select("file_path").distinct()
         if self._history.batches:
             files = files.join(self._history.read(), "file_path", "left_anti")
-        with working_folder(self.house.spark, "new-files") as folder:
-            files = materialize(files.observe(tally, F.count("*").alias("n_files")), folder.uri)
+        with WorkingFolder(self.house.spark, "new-files") as folder:
+            files = broadcast_if_small(files.observe(tally, F.count("*").alias("n_files")), folder.uri)
             new_lines = lines.join(files, "file_path", "left_semi") if tally.get["n_files"] else lines.limit(0)
             self.records.append(run_no, raw_records(new_lines))
             self._history.append(run_no, _load_summary(files, self.records.batch(run_no)))

@@ -13,8 +13,8 @@ from tarnhouse.operators.timeline import as_of_join
 from tarnhouse.plans.feed.details import one_row_per_leg
 from tarnhouse.plans.feed.travellers import NO_SEGMENT, profile_states
 from tarnhouse.plans.flights.marts import route_record
-from tarnhouse.storage.filesystem import materialize
 from tarnhouse.storage.lakehouse import Lakehouse
+from tarnhouse.storage.scratch import materialize
 
 EVENT_KPIS, SEGMENT_KPIS, EVENT_FACTS = "modeled.event_kpis", "modeled.segment_kpis", "modeled.event_facts"
 

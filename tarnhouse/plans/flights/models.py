@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from tarnhouse.functions.text import clean_code
 from tarnhouse.operators.regression import least_squares
 from tarnhouse.plans.flights.reports import ARRIVED, LATE_FROM_MINUTES
-from tarnhouse.storage.filesystem import materialize, working_folder
+from tarnhouse.storage.scratch import WorkingFolder, materialize
 
 
 def fit_arrival_delay(flights: DataFrame, min_flights: int = 30) -> DataFrame:
@@ -66,7 +66,7 @@ class LateArrivalModel:
             .count()
             .observe(totals, F.sum("count").alias("n_all"), F.sum(F.col("count") * F.col("label")).alias("n_late"))
         )
-        with working_folder(arrivals.sparkSession, "training") as folder:
+        with WorkingFolder(arrivals.sparkSession, "training") as folder:
             cells = materialize(cells, folder / "cells")
             n_all, n_late = totals.get["n_all"], totals.get["n_late"]
             if not n_late or n_late == n_all:

@@ -25,7 +25,7 @@ class FlightStatus:
     def merge(self, reports: DataFrame) -> None:
         """Merge a delivery. Repeating one, or merging them out of order, gives the same flight values."""
         batch_no = self.table.last_batch + 1
-        self.quarantine.append(batch_no, reports.where(f"{HAS_FLIGHT_KEY} IS NOT TRUE"))
+        self.quarantine.append(batch_no, reports.where(f"{HAS_FLIGHT_KEY} IS NOT TRUE").hint("rebalance"))
         merge_newest(self.table, batch_no, last_reports(reports), REPORT_ORDER)
 
     def read(self) -> DataFrame:

@@ -12,7 +12,7 @@ from tarnhouse.plans.lake.layouts import FINE, FLAT, LAKE_DIALECT
 from tarnhouse.plans.lake.slices import DIRECTORY_FORMAT, PREFIX_FORMAT
 from tarnhouse.sources.csv_dialect import IS_RECORD, CsvDialect
 from tarnhouse.sources.layout import Layout
-from tarnhouse.storage.filesystem import materialize
+from tarnhouse.storage.scratch import broadcast_if_small, materialize
 
 
 def line_digest() -> Column:
@@ -27,9 +27,9 @@ def audit_files(lines: DataFrame, layout: Layout = FLAT, dialect: CsvDialect = L
     a few rows of even the longest file to be compared with its own header.
     """
     is_filled = F.trim("line_text") != ""
-    headers = materialize(lines.where("line_no = 1").where(is_filled).select("line_text").distinct()).toDF("header")
+    headers = lines.where("line_no = 1").where(is_filled).select(F.col("line_text").alias("header")).distinct()
     shapes = (
-        lines.join(headers, F.col("line_text") == F.col("header"), "left")
+        lines.join(broadcast_if_small(headers), F.col("line_text") == F.col("header"), "left")
         .groupBy(
             "file_path",
             F.expr("line_no = 1").alias("is_first"),

@@ -11,8 +11,8 @@ from tarnhouse.functions.paths import directory_of
 from tarnhouse.plans.lake.audit import line_digest
 from tarnhouse.plans.lake.layouts import FLAT, LAKE_DIALECT
 from tarnhouse.session import in_parallel
-from tarnhouse.storage.filesystem import materialize, working_folder
 from tarnhouse.storage.lakehouse import Lakehouse
+from tarnhouse.storage.scratch import WorkingFolder, materialize
 
 STATISTICS = "conformed.flight_file_statistics"
 COLUMNAR = "conformed.flights_columnar"
@@ -59,7 +59,7 @@ def compact_lake(house: Lakehouse, lines: DataFrame) -> DataFrame:
     records = FLAT.read_lines(lines, LAKE_DIALECT).select(
         *FLAT.column_names, line_digest().alias("digest"), raw_text.alias("raw_text")
     )
-    with working_folder(house.spark, "records") as folder:
+    with WorkingFolder(house.spark, "records") as folder:
         distinct = materialize(records.distinct().drop("digest"), folder.uri)
         dated = distinct.where("fl_date IS NOT NULL").drop("raw_text").withColumns(months)
         stored, undated = in_parallel(

@@ -15,8 +15,8 @@ from tarnhouse.plans.documents.notices import DirectoryTable, directory_listing
 from tarnhouse.plans.documents.texts import TEXTS, pdf_texts, store_pdf_texts
 from tarnhouse.plans.feed.travellers import PROFILES, latest_profiles
 from tarnhouse.sources.dataset import attach, load
-from tarnhouse.storage.filesystem import materialize
 from tarnhouse.storage.lakehouse import Lakehouse
+from tarnhouse.storage.scratch import materialize
 from tarnhouse.streaming.documents import FirstUploads, run_document_intake
 from tarnhouse.streaming.runner import replay
 

@@ -21,8 +21,8 @@ from tarnhouse.plans.lake.job import run_flight_lake
 from tarnhouse.plans.lake.slices import BACKFILL, Slice
 from tarnhouse.sources.dataset import load
 from tarnhouse.sources.stage import Stage
-from tarnhouse.storage.filesystem import materialize, shared_folder
 from tarnhouse.storage.lakehouse import Lakehouse
+from tarnhouse.storage.scratch import materialize, shared_folder
 from tarnhouse.streaming.flights import LakeAppender
 from tarnhouse.streaming.runner import replay
 

@@ -18,8 +18,8 @@ from tarnhouse.sources.external import ExternalTables
 from tarnhouse.sources.layout import Layout
 from tarnhouse.sources.line_archive import restore_files, split_by_file_time
 from tarnhouse.sources.stage import Stage
-from tarnhouse.storage.filesystem import materialize
 from tarnhouse.storage.lakehouse import Lakehouse
+from tarnhouse.storage.scratch import materialize
 from tarnhouse.streaming.flights import LiveMarketAverages
 from tarnhouse.streaming.runner import replay
 

@@ -26,7 +26,7 @@ from tarnhouse.session import ship_with_tasks
 from tarnhouse.sources import file_parts
 from tarnhouse.sources.file_parts import LEAD_IN, stored_path
 from tarnhouse.sources.stage import Stage
-from tarnhouse.storage.filesystem import materialize
+from tarnhouse.storage.scratch import broadcast_if_small
 
 ship_with_tasks(__name__, file_parts.__name__)
 
@@ -35,7 +35,7 @@ _PARTS_PER_CORE, _MIN_PART_LINES, _MAX_PART_LINES = 32, 2_000, 250_000
 
 def split_by_file_time(lines: DataFrame, cutoff: date) -> tuple[DataFrame, DataFrame]:
     """The lines of the files that were complete before the cutoff, and the lines of all other files."""
-    later_files = materialize(lines.where(F.col("modified_at") >= cutoff).select("file_path").distinct())
+    later_files = broadcast_if_small(lines.where(F.col("modified_at") >= cutoff).select("file_path").distinct())
     return lines.join(later_files, "file_path", "left_anti"), lines.join(later_files, "file_path", "left_semi")
 
 

@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 
-from pyspark.sql import Column, DataFrame, Observation, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructType
 
@@ -14,10 +14,8 @@ from tarnhouse.functions.paths import directory_of, file_name_of
 from tarnhouse.functions.sql_text import identifier, text_columns
 from tarnhouse.sources.csv_dialect import CsvDialect, field_names
 from tarnhouse.sources.file_parts import LEAD_IN, continues_at, file_path_of, unescaped
-from tarnhouse.storage.filesystem import Folder, materialize, shared_folder, working_folder
-
-# Each split of 128 MB is described by four numbers, so this is an 80 MB table for 250 TB of text.
-_MAX_BROADCAST_SPLITS = 2_000_000
+from tarnhouse.storage.filesystem import Folder
+from tarnhouse.storage.scratch import WorkingFolder, broadcast_if_small, materialize, shared_folder
 
 
 class Stage:
@@ -99,7 +97,7 @@ class Stage:
             F.col("_metadata.file_modification_time").alias("modified_at"),
             F.col("value").alias("line_text"),
         )
-        with working_folder(self.spark, "lines") as folder:
+        with WorkingFolder(self.spark, "lines") as folder:
             numbered = _with_line_numbers(materialize(scan, folder / "lines"), folder / "offsets")
             yield numbered.select(
                 file_path_of("stored_path").alias("file_path"),
@@ -133,21 +131,16 @@ class Stage:
 
 def _with_line_numbers(lines: DataFrame, offsets_folder: str) -> DataFrame:
     """Turn row ids, which count up within each split, into line numbers. The lead-in of a later part is dropped."""
-    lines, size = lines.withColumn("file_id", F.xxhash64("stored_path")), Observation()
     earlier_splits = Window.partitionBy("stored_path").orderBy("split_start").rowsBetween(Window.unboundedPreceding, -1)
     first_line = F.coalesce(F.col("part_start") - 1, F.lit(1)) + F.zeroifnull(F.sum("n_lines").over(earlier_splits))
-    offsets = materialize(
-        lines.groupBy("stored_path", "file_id", "split_start")
+    offsets = (
+        lines.groupBy("stored_path", "split_start")
         .agg(F.min("row_id").alias("first_id"), F.count("*").alias("n_lines"))
         .withColumn("part_start", continues_at("stored_path"))
-        .select("file_id", "split_start", "part_start", (first_line - F.col("first_id")).alias("offset"))
-        .observe(size, F.count("*").alias("n_splits")),
-        offsets_folder,
+        .select("stored_path", "split_start", "part_start", (first_line - F.col("first_id")).alias("offset"))
     )
-    if size.get["n_splits"] <= _MAX_BROADCAST_SPLITS:
-        offsets = F.broadcast(offsets)
     return (
-        lines.join(offsets, ["file_id", "split_start"])
+        lines.join(broadcast_if_small(offsets, offsets_folder), ["stored_path", "split_start"])
         .withColumn("line_no", F.col("row_id") + F.col("offset"))
         .where("part_start IS NULL OR line_no >= part_start")
     )

@@ -8,7 +8,8 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from tarnhouse.functions.sql_text import identifier, identifiers, literal
-from tarnhouse.storage.filesystem import Folder, shared_folder
+from tarnhouse.storage.filesystem import Folder
+from tarnhouse.storage.scratch import shared_folder
 
 LAYERS = ("raw", "conformed", "modeled")
 

@@ -8,17 +8,21 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tarnhouse.storage.filesystem import working_folder
+from tarnhouse.storage.scratch import WorkingFolder
 
 BatchHandler = Callable[[DataFrame, int], None]
 
 _SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
 
 
-def watch_folder(spark: SparkSession, folder: str, schema: StructType | str, gb_per_batch: int = 256) -> DataFrame:
+def watch_folder(
+    spark: SparkSession, folder: str, schema: StructType | str, gb_per_batch: int | None = 256
+) -> DataFrame:
     """The Parquet files that arrive below a folder, as a stream. No file is ever too old to be read."""
-    options = {"recursiveFileLookup": True, "maxBytesPerTrigger": gb_per_batch << 30, "maxFileAge": "36500d"}
-    return spark.readStream.schema(schema).options(**options).parquet(folder)
+    reader = spark.readStream.schema(schema).options(recursiveFileLookup=True, maxFileAge="36500d")
+    if gb_per_batch:
+        reader = reader.option("maxBytesPerTrigger", gb_per_batch << 30)
+    return reader.parquet(folder)
 
 
 def catch_up(
@@ -52,9 +56,10 @@ def replay(table: DataFrame, arrival: str, job: Callable[[DataFrame], object], n
     """Backfill a streaming job from a table of past rows, in the order of their ``arrival`` column.
 
     The rows are cut into deliveries of about equal size. Each is moved into the watched folder in turn, and the job
-    is started again for it and goes on from its checkpoint. An empty table makes one empty delivery.
+    is started again for it and goes on from its checkpoint. A delivery is one batch, since the files within it have
+    no order. An empty table makes one empty delivery.
     """
-    with working_folder(table.sparkSession, "replay") as folder:
+    with WorkingFolder(table.sparkSession, "replay") as folder:
         numbered = table.withColumn("delivery", _delivery_number(table, arrival, n_deliveries))
         numbered.write.partitionBy("delivery").parquet(folder / "waiting")
         if not folder.exists("waiting/delivery=0"):
@@ -62,7 +67,7 @@ def replay(table: DataFrame, arrival: str, job: Callable[[DataFrame], object], n
         for number in range(n_deliveries):
             if folder.exists(f"waiting/delivery={number}"):
                 folder.move({f"waiting/delivery={number}": f"arrived/delivery-{number}"})
-                job(watch_folder(table.sparkSession, folder / "arrived", table.schema))
+                job(watch_folder(table.sparkSession, folder / "arrived", table.schema, gb_per_batch=None))
 
 
 def _delivery_number(table: DataFrame, arrival: str, n_deliveries: int) -> Column:

@@ -14,7 +14,7 @@ from tarnhouse.plans.lake.market import HUB_MARKET
 from tarnhouse.plans.lake.slices import BACKFILL, in_slices
 from tarnhouse.sources.dataset import load
 from tarnhouse.sources.line_archive import restore_files
-from tarnhouse.storage.filesystem import materialize
+from tarnhouse.storage.scratch import broadcast_if_small, materialize
 from tests.support.checks import plan_of, session_settings
 from tests.support.tables import WRITTEN_AT, lines
 
@@ -78,6 +78,17 @@ def test_files_older_than_a_filter_are_not_opened(spark, stage):
     assert measure(stage.stored_files().where("modified_at >= DATE'2021-01-02'")).n_files == 1
 
 
+@pytest.mark.parametrize(("max_bytes", "strategy"), [(1 << 20, "BroadcastHashJoin"), (1000, "skew=true")])
+def test_a_side_is_broadcast_only_within_its_limit_and_hot_keys_are_split_beyond(
+    claims, as_if_large, max_bytes, strategy
+):
+    cases = claims.select(F.coalesce("parent_ref", "claim_ref").alias("case_ref"), "claim_ref")
+    joined = cases.join(broadcast_if_small(cases.select("case_ref").distinct(), max_bytes=max_bytes), "case_ref")
+
+    assert len(joined.collect()) == 30_000
+    assert strategy in plan_of(joined)
+
+
 def test_one_huge_case_is_split_between_tasks(claims, as_if_large):
     cases = claim_cases(claims)
 

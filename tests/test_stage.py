@@ -11,7 +11,7 @@ from tarnhouse.plans.lake.export import export_table, read_export
 from tarnhouse.sources.csv_dialect import CsvDialect
 from tarnhouse.sources.line_archive import restore_files, split_by_file_time
 from tarnhouse.sources.stage import Stage
-from tarnhouse.storage.filesystem import shared_folder
+from tarnhouse.storage.scratch import shared_folder
 from tests.support.checks import multiset, rows, session_settings
 from tests.support.tables import WRITTEN_AT, frame, line_rows, lines
 

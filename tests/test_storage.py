@@ -4,7 +4,8 @@ from types import SimpleNamespace
 import pytest
 
 from tarnhouse.operators.merge import merge_newest, with_last_outcome
-from tarnhouse.storage.filesystem import Folder, shared_folder, working_folder
+from tarnhouse.storage.filesystem import Folder
+from tarnhouse.storage.scratch import WorkingFolder, shared_folder
 from tarnhouse.storage.tables import AppendTable, KeyedTable, VersionedTable
 from tests.support.checks import reopened, rows, stopped_at
 from tests.support.tables import frame
@@ -16,7 +17,7 @@ def pairs(spark):
 
 
 def test_intermediate_files_go_to_the_configured_folder_and_are_removed(spark):
-    with working_folder(spark, "step") as folder:
+    with WorkingFolder(spark, "step") as folder:
         folder.touch("marker")
         assert spark.conf.get("spark.checkpoint.dir") in folder.uri
     assert not folder.exists()
