@@ -26,7 +26,7 @@ def main(argv: Sequence[str] | None = None) -> None:
         for name, query in all_queries().items():
             print(f"{name:34}{query.__doc__}")
         return
-    result = args.run(build_session(args.master), args)
+    result = args.run(build_session(args.master, {"spark.log.level": args.log_level}), args)
     if args.output:
         result.write.parquet(args.output)
     else:
@@ -74,6 +74,7 @@ def _parser() -> ArgumentParser:
         command = commands.add_parser(run.__name__, help=run.__doc__, description=run.__doc__)
         command.set_defaults(run=run)
         command.add_argument("--master", help="the Spark master, unless spark-submit sets it")
+        command.add_argument("--log-level", default="ERROR", help="how much Spark logs (default: %(default)s)")
         command.add_argument("--output", help="a new folder to write the result to as Parquet, instead of showing it")
         command.add_argument("--rows", type=int, default=20, help="how many rows to show (default: %(default)s)")
         return command

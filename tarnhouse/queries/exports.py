@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tarnhouse.functions.paths import file_name_of
+from tarnhouse.plans.flights.reports import FLIGHT_KEY
 from tarnhouse.plans.lake.export import (
     IncrementalExport,
     control_totals,
@@ -19,7 +20,7 @@ from tarnhouse.plans.lake.export import (
 )
 from tarnhouse.plans.lake.job import run_flight_lake
 from tarnhouse.plans.lake.slices import BACKFILL, Slice
-from tarnhouse.sources.dataset import load
+from tarnhouse.sources.dataset import load, load_spread
 from tarnhouse.sources.stage import Stage
 from tarnhouse.storage.lakehouse import Lakehouse
 from tarnhouse.storage.scratch import materialize, shared_folder
@@ -100,7 +101,7 @@ def export_reconciliation(spark: SparkSession, data_dir: str, exported_on: date
 
 def csv_export_roundtrip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write all flights as CSV and read them back. Only texts that are null tokens don't survive."""
-    flights = load(spark, data_dir, "flights")
+    flights = load_spread(spark, data_dir, "flights", by=FLIGHT_KEY)
     files = export_table(flights, shared_folder(spark, "export"))
     return read_export(files, flights.schema).select(
         "fl_date", "op_carrier", "op_carrier_fl_num", "origin_city_name", "dest", "arr_delay", "remarks", "loaded_at"

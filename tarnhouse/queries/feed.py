@@ -12,7 +12,7 @@ from tarnhouse.plans.feed import conforming, details, landing, marts, travellers
 from tarnhouse.plans.feed.conforming import EVENT_COLUMNS, EVENTS, QUARANTINE, SCREENED, EventStore, conformed_events
 from tarnhouse.plans.feed.job import run_feed_curation
 from tarnhouse.session import in_parallel
-from tarnhouse.sources.dataset import load, load_for_parsing
+from tarnhouse.sources.dataset import load, load_spread
 from tarnhouse.sources.line_archive import restore_files, split_by_file_time
 from tarnhouse.sources.stage import Stage
 from tarnhouse.storage.lakehouse import Lakehouse
@@ -23,7 +23,7 @@ SECOND_DELIVERY_FROM = date(2021, 2, 15)
 
 
 def _lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    return load_for_parsing(spark, data_dir, "feed_lines")
+    return load_spread(spark, data_dir, "feed_lines", by=["file_path", "line_no"])
 
 
 def _raw(spark: SparkSession, data_dir: str) -> DataFrame:

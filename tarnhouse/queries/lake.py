@@ -13,7 +13,7 @@ from tarnhouse.plans.lake import audit, layouts, upkeep
 from tarnhouse.plans.lake.job import time_workload
 from tarnhouse.plans.lake.layouts import COARSE, DETAIL, FINE, FLAT, LAKE_DIALECT, LAYOUTS, SUMMARY, open_lake
 from tarnhouse.plans.lake.market import MarketMart, in_report_order
-from tarnhouse.sources.dataset import load, load_for_parsing
+from tarnhouse.sources.dataset import load, load_spread
 from tarnhouse.sources.external import ExternalTables
 from tarnhouse.sources.layout import Layout
 from tarnhouse.sources.line_archive import restore_files, split_by_file_time
@@ -28,7 +28,7 @@ FEBRUARY_2019 = (date(2019, 2, 1), date(2019, 2, 28))
 
 
 def _lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    return load_for_parsing(spark, data_dir, "lake_lines")
+    return load_spread(spark, data_dir, "lake_lines", by=["file_path", "line_no"])
 
 
 def _stage(spark: SparkSession, data_dir: str) -> Stage:

@@ -5,7 +5,8 @@ Nearly always the two are the same. There are two exceptions, both marked by ``@
 * A long text file is stored in parts, so that no task has to write or unpack all of it. The first part has the
   file's name. One that starts at line 100001 is called ``flights.csv@@line-100001``, with ``.gz`` added again if the
   file is compressed. It begins with a lead-in line that stands where CSV readers expect a header.
-* Names that Spark would hide or that Hadoop can't hold are escaped. That also keeps ``..`` inside the stage.
+* Names that Spark would hide or take for compressed, or that Hadoop can't hold, are escaped. That also keeps ``..``
+  inside the stage.
 """
 
 from __future__ import annotations
@@ -17,11 +18,16 @@ from tarnhouse.functions.sql_text import SqlFunction
 LEAD_IN = b"continued\n"
 
 _PART_SUFFIX = r"r'@@line-(-?\d+)(?:\.gz)?\z'"
+# The places where ``@@-``, which stands for nothing, is put in: before a name that is empty or hidden, between two
+# at signs, and inside any ending but ``.gz`` that would make Spark unpack the file.
+_ESCAPE_AT = re.compile(
+    r"(?<![^/])(?=[._/]|\Z)|(?<=@)(?=@)|(?<=\.)(?!gz\Z)(?=(?i:gz|gzip|bz2|zstd?|lz4|snappy|deflate)\Z)"
+)
 
 
 def stored_path(file_path: str, first_line: int = 1) -> str:
     """The stored name of the part of a file that starts at a line."""
-    escaped = re.sub(r"(?<![^/])(?=[._/]|\Z)", "@@-", file_path).replace(":", "@@colon")
+    escaped = _ESCAPE_AT.sub("@@-", file_path).replace(":", "@@colon")
     if first_line == 1:
         return escaped
     return f"{escaped}@@line-{first_line}{'.gz' if file_path.endswith('.gz') else ''}"

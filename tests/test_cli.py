@@ -11,7 +11,7 @@ from tests.support.tables import event_line, flight, write_dataset
 
 @pytest.fixture(autouse=True)
 def use_test_session(spark, monkeypatch):
-    monkeypatch.setattr(cli, "build_session", lambda master: spark)
+    monkeypatch.setattr(cli, "build_session", lambda master, settings: spark)
 
 
 @pytest.fixture(scope="module")

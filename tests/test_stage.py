@@ -29,7 +29,15 @@ RECORDS = {
     ",,": (3, [None, None, None]),
     "a,b,c": (3, ["a", "b", "c"]),
 }
-AWKWARD_PATHS = ["top.csv", "a b/é+%41 [x]{y}*?#.csv", "_hidden/.dot.csv.gz", "10:30/x.csv", "../outside.csv"]
+AWKWARD_PATHS = [
+    "top.csv",
+    "a b/é+%41 [x]{y}*?#.csv",
+    "_hidden/.dot.csv.gz",
+    "10:30/x@@line-2",
+    "../outside.csv",
+    "not_packed.CSV.GZ",
+    "/not//packed.bz2",
+]
 
 
 def lines_on(stage):
