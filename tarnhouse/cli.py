@@ -26,7 +26,11 @@ def main(argv: Sequence[str] | None = None) -> None:
         for name, query in all_queries().items():
             print(f"{name:34}{query.__doc__}")
         return
-    result = args.run(build_session(args.master, {"spark.log.level": args.log_level}), args)
+    settings = {"spark.log.level": args.log_level}
+    if args.command == "query":
+        # Its tables are scratch work, which has no place in a shared metastore.
+        settings["spark.sql.catalogImplementation"] = "in-memory"
+    result = args.run(build_session(args.master, settings), args)
     if args.output:
         result.write.parquet(args.output)
     else:

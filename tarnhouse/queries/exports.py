@@ -19,7 +19,7 @@ from tarnhouse.plans.lake.export import (
     slice_manifest,
 )
 from tarnhouse.plans.lake.job import run_flight_lake
-from tarnhouse.plans.lake.slices import BACKFILL, Slice
+from tarnhouse.plans.lake.slices import BACKFILL, Slice, in_slices
 from tarnhouse.sources.dataset import load, load_spread
 from tarnhouse.sources.stage import Stage
 from tarnhouse.storage.lakehouse import Lakehouse
@@ -55,10 +55,8 @@ def export_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
 def export_slice_overwrite(spark: SparkSession, data_dir: str, month: Slice = FEBRUARY_2019) -> DataFrame:
     """Export each month as it stood before the 5th of the next, then one month again, twice, with its late rows."""
     flights, house, lake = load(spark, data_dir, "flights"), Lakehouse.scratch(spark), Stage.scratch(spark)
-    # Four days before such a load, the flight's month had not ended yet.
-    shifted = F.date_sub(F.to_date("loaded_at"), 4)
-    loaded_in_time = F.array(F.year(shifted), F.month(shifted)) <= F.array("year", "month")
-    export_slices(house, flights.where(loaded_in_time), lake, BACKFILL)
+    export_day = F.when(in_slices(BACKFILL), F.add_months(F.make_date("year", "month", F.lit(5)), 1))
+    export_slices(house, flights.where(F.col("loaded_at") < export_day), lake, BACKFILL)
     first_manifest = slice_manifest(lake, flights.schema, BACKFILL)
     before = materialize(first_manifest.selectExpr("directory", "n_rows AS rows_before"))
     for _ in range(2):

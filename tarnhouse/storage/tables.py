@@ -126,18 +126,16 @@ class KeyedTable:
 
     def _define_view(self) -> None:
         log, base = self.house.sql_name(self._log.name), self._live[0]
-        same_key = " AND ".join(f"newer.{key} = stored.{key}" for key in map(identifier, self.keys))
-        # Only keys are read from the later batches. While they are few, the base is neither shuffled nor sorted.
-        without_replaced = f"""
-            ANTI JOIN {log} AS newer ON newer.batch_no > {base} AND newer.batch_no > stored.batch_no AND {same_key}"""
-        self.house.create_view(
-            self.name,
-            f"""
-            SELECT * EXCEPT (deleted, batch_no)
-            FROM {log} AS stored {without_replaced if len(self._live) > 1 else ""}
-            WHERE stored.batch_no >= {base} AND NOT stored.deleted
-            """,
-        )
+        if len(self._live) == 1:
+            current = f"{log} AS stored WHERE stored.batch_no = {base}"
+        else:
+            # Only keys are read from the later batches. While they are few, the base is neither shuffled nor sorted.
+            same_key = " AND ".join(f"newer.{key} = stored.{key}" for key in map(identifier, self.keys))
+            current = f"""
+                {log} AS stored
+                ANTI JOIN {log} AS newer ON {same_key} AND newer.batch_no > stored.batch_no AND newer.batch_no > {base}
+                WHERE stored.batch_no >= {base}"""
+        self.house.create_view(self.name, f"SELECT * EXCEPT (deleted, batch_no) FROM {current} AND NOT stored.deleted")
 
 
 class VersionedTable:

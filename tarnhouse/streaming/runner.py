@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager, nullcontext
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -38,20 +39,25 @@ def catch_up(
     keeps its state in as many partitions as the session shuffles into, unless ``state_partitions`` says otherwise.
     """
     writer = stream.writeStream.foreachBatch(lambda rows, batch_id: handle(rows, batch_id + 1))
-    settings = stream.sparkSession.conf
-    usual_partitions = settings.get(_SHUFFLE_PARTITIONS)
-    try:
-        # A stream takes its own copy of the settings when it starts.
-        settings.set(_SHUFFLE_PARTITIONS, state_partitions or usual_partitions)
+    # A stream takes its own copy of the settings when it starts.
+    with _shuffle_partitions(stream.sparkSession, state_partitions) if state_partitions else nullcontext():
         query = writer.trigger(availableNow=True).start(outputMode=output_mode, checkpointLocation=checkpoint)
-    finally:
-        settings.set(_SHUFFLE_PARTITIONS, usual_partitions)
     try:
         query.awaitTermination()
     finally:
         query.stop()
 
 
+@contextmanager
+def _shuffle_partitions(spark: SparkSession, n_partitions: int) -> Iterator[None]:
+    usual = spark.conf.get(_SHUFFLE_PARTITIONS)
+    spark.conf.set(_SHUFFLE_PARTITIONS, n_partitions)
+    try:
+        yield
+    finally:
+        spark.conf.set(_SHUFFLE_PARTITIONS, usual)
+
+
 def replay(table: DataFrame, arrival: str, job: Callable[[DataFrame], object], n_deliveries: int = 3) -> None:
     """Backfill a streaming job from a table of past rows, in the order of their ``arrival`` column.
 
