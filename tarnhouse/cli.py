@@ -16,6 +16,7 @@ from tarnhouse.session import build_session
 from tarnhouse.sources.stage import Stage
 from tarnhouse.storage.lakehouse import Lakehouse
 from tarnhouse.streaming.documents import folder_notices, run_document_intake
+from tarnhouse.streaming.events import DailyKpis, EventStream
 
 Command = Callable[[SparkSession, Namespace], DataFrame]
 
@@ -54,6 +55,13 @@ def feed(spark: SparkSession, args: Namespace) -> DataFrame:
     return run_feed_curation(_house(spark, args), args.feed, spark.read.parquet(args.travellers))
 
 
+def events(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Merge the feed files that are new since the last run into the stored events and daily KPIs."""
+    house = _house(spark, args)
+    EventStream(house, DailyKpis(house)).catch_up_with_files(Stage(spark, args.feed))
+    return house.table(DailyKpis.TABLE)
+
+
 def documents(spark: SparkSession, args: Namespace) -> DataFrame:
     """Extract the PDFs that have changed in a folder, and publish their text with the claims."""
     house = _house(spark, args)
@@ -97,6 +105,7 @@ def _parser() -> ArgumentParser:
     backfill.add_argument("--quarter", type=int, choices=range(1, 5), default=1)
     add_job(export, **lake_inputs)
     add_job(feed, feed="the folder of JSON and CSV files", travellers="the profile revisions as Parquet")
+    add_job(events, feed="the folder of JSON and CSV files")
     add_job(documents, stage="the folder of documents", claims="the claims table as Parquet")
 
     ready_made = add_command(query)

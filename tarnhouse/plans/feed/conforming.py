@@ -102,8 +102,10 @@ class EventStore:
     ``conformed.current_events`` has one row per event, and ``conformed.event_quarantine`` each delivery's rejects.
     """
 
+    TABLE = "conformed.current_events"
+
     def __init__(self, house: Lakehouse):
-        self.events = KeyedTable(house, "conformed.current_events", ["event_id"])
+        self.events = KeyedTable(house, self.TABLE, ["event_id"])
         self.quarantine = AppendTable(house, "conformed.event_quarantine")
 
     def merge(self, lines: DataFrame, batch_no: int | None = None) -> None:

@@ -108,9 +108,9 @@ def layer_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_conformed_events(spark: SparkSession, data_dir: str) -> DataFrame:
     """The conformed events after the feed has been streamed in, with restarts, and how often each was sent."""
-    job = EventStream(Lakehouse.scratch(spark))
-    replay(_lines(spark, data_dir), "modified_at", job.catch_up)
-    return job.store.events.read().select(*EVENT_COLUMNS, "n_records", "first_seen_at")
+    house = Lakehouse.scratch(spark)
+    replay(_lines(spark, data_dir), "modified_at", EventStream(house).catch_up)
+    return house.table(EventStore.TABLE).select(*EVENT_COLUMNS, "n_records", "first_seen_at")
 
 
 def stream_daily_kpis(spark: SparkSession, data_dir: str) -> DataFrame:

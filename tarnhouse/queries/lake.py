@@ -169,7 +169,11 @@ def view_vs_materialized(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_market_averages(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored market averages after the lake's files have been streamed in, with restarts."""
     house = Lakehouse.scratch(spark)
-    replay(_lines(spark, data_dir), "modified_at", lambda lines: LiveMarketAverages(house).catch_up(lines))
+
+    def start_job(lines: DataFrame) -> None:
+        LiveMarketAverages(house).catch_up(COARSE.read_lines(lines, LAKE_DIALECT))
+
+    replay(_lines(spark, data_dir), "modified_at", start_job)
     return house.table(LiveMarketAverages.TABLE)
 
 

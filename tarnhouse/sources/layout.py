@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from tarnhouse.functions.paths import path_key, path_number
 from tarnhouse.functions.sql_text import SqlFunction, identifier
 from tarnhouse.sources.csv_dialect import CsvDialect
+from tarnhouse.sources.stage import Stage
 
 
 @dataclass(frozen=True)
@@ -97,3 +98,8 @@ class Layout:
         """Read a batch or stream of lines instead of files. The typed columns follow the lines' own."""
         records = dialect.split_records(self.accepted(lines), self.width)
         return records.selectExpr(*map(identifier, lines.columns), *self.select_list(dialect))
+
+    def watch(self, stage: Stage, dialect: CsvDialect) -> DataFrame:
+        """Read the files that arrive on a stage as a stream. The typed columns follow ``file_path, modified_at``."""
+        records = self.accepted(stage.watch_csv(dialect, self.width))
+        return records.selectExpr("file_path", "modified_at", *self.select_list(dialect))

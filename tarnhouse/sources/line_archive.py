@@ -1,7 +1,7 @@
 """Text files kept as a table of lines, and how to turn them back into files on a stage.
 
 A table of lines has the columns ``file_path, line_no, modified_at, line_text``. It is also what
-:meth:`Stage.open_lines` gives, so every job that takes lines runs on either.
+:func:`numbered_lines` makes of a stage, so every job that takes lines runs on either.
 """
 
 from __future__ import annotations

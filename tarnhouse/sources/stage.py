@@ -1,12 +1,12 @@
-"""A stage: a folder of delivered files, read as a listing, as CSV, as numbered lines or as whole documents."""
+"""A stage: a folder of delivered files, read as a listing, as CSV, as text or as whole documents."""
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
-from contextlib import contextmanager
+from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader
 from pyspark.sql.types import StringType, StructType
 
 from tarnhouse.functions.columns import ColumnOrName, in_utc
@@ -15,18 +15,22 @@ from tarnhouse.functions.sql_text import identifier, text_columns
 from tarnhouse.sources.csv_dialect import CsvDialect, field_names
 from tarnhouse.sources.file_parts import LEAD_IN, continues_at, file_path_of, unescaped
 from tarnhouse.storage.filesystem import Folder
-from tarnhouse.storage.scratch import WorkingFolder, broadcast_if_small, materialize, shared_folder
+from tarnhouse.storage.scratch import shared_folder
+
+_FILE_TIME = "_metadata.file_modification_time"
 
 
 class Stage:
     """Files below a root folder, known by their paths relative to it.
 
-    As everywhere in Spark, files of length zero and names that start with ``_`` or ``.`` are not seen.
+    The ``watch_`` methods return streams, which read each path once, however old its file is, and at most
+    ``gb_per_batch`` at a time. Spark doesn't see empty files, or names that start with ``_`` or ``.``.
     """
 
-    def __init__(self, spark: SparkSession, root: str):
+    def __init__(self, spark: SparkSession, root: str, gb_per_batch: int | None = 256):
         self.spark = spark
         self.folder = Folder(spark, root)
+        self.gb_per_batch = gb_per_batch
 
     @classmethod
     def scratch(cls, spark: SparkSession) -> Stage:
@@ -45,7 +49,7 @@ class Stage:
             "stored_path",
             file_path_of("stored_path").alias("file_path"),
             F.col("length").alias("size_bytes"),
-            in_utc("_metadata.file_modification_time").alias("modified_at"),
+            in_utc(_FILE_TIME).alias("modified_at"),
             F.col("content").alias("file_bytes"),
         )
 
@@ -82,29 +86,22 @@ class Stage:
             "raw_fields", F.when(F.arrays_overlap(fields, F.lit(tokens)), cleaned).otherwise(fields)
         )
 
-    @contextmanager
-    def open_lines(self) -> Iterator[DataFrame]:
-        """Every line of every text file as ``file_path, line_no, modified_at, line_text``, until the block ends.
+    def scan_text(self) -> DataFrame:
+        """Every line of every file with the split that it was read in, which :func:`numbered_lines` takes."""
+        return self._with_split(self.spark.read.text(self.folder.uri, lineSep="\n", recursiveFileLookup=True))
 
-        Spark reads a large file in splits and doesn't number lines. Counting the lines of each split tells where each
-        one starts, so the lines are neither sorted nor gathered by file. They are stored before they are counted,
-        because a second scan could cut other splits if executors have come or gone.
-        """
-        scan = self.spark.read.text(self.folder.uri, lineSep="\n", recursiveFileLookup=True).select(
-            self._below_root(unescaped("_metadata.file_path")).alias("stored_path"),
-            F.col("_metadata.file_block_start").alias("split_start"),
-            F.monotonically_increasing_id().alias("row_id"),
-            F.col("_metadata.file_modification_time").alias("modified_at"),
-            F.col("value").alias("line_text"),
-        )
-        with WorkingFolder(self.spark, "lines") as folder:
-            numbered = _with_line_numbers(materialize(scan, folder / "lines"), folder / "offsets")
-            yield numbered.select(
-                file_path_of("stored_path").alias("file_path"),
-                "line_no",
-                in_utc("modified_at").alias("modified_at"),
-                "line_text",
-            )
+    def watch_text(self) -> DataFrame:
+        """The same as a stream, whose batches :func:`numbered_lines` takes."""
+        return self._with_split(self._watcher().text(self.folder.uri, lineSep="\n"))
+
+    def watch_csv(self, dialect: CsvDialect, width: int) -> DataFrame:
+        """A stream of untyped records: the fields ``c1`` to ``c<width>``, ``modified_at`` and ``file_path``."""
+        reader = self._watcher().schema(text_columns(field_names(width))).options(**dialect.read_options)
+        return self._with_file_path(reader.csv(self.folder.uri).withColumn("modified_at", in_utc(_FILE_TIME)))
+
+    def watch_parquet(self, schema: StructType | str) -> DataFrame:
+        """A stream of the rows of Parquet files."""
+        return self._watcher().schema(schema).parquet(self.folder.uri)
 
     def retire(self, key: str, value: str, archive: Stage) -> None:
         """Move every ``key=value`` directory, such as an old year, to the same place in an archive."""
@@ -112,35 +109,30 @@ class Stage:
         found = self.stored_files().select(directory.alias("directory")).where("directory <> ''").distinct()
         self.folder.move({row.directory: row.directory for row in found.collect()}, to=archive.folder)
 
+    def _watcher(self) -> DataStreamReader:
+        reader = self.spark.readStream.options(recursiveFileLookup=True, maxFileAge="36500d")
+        return reader.option("maxBytesPerTrigger", self.gb_per_batch << 30) if self.gb_per_batch else reader
+
     def _scan_csv(self, dialect: CsvDialect, schema: StructType | str, directories: Sequence[str] = ("",)) -> DataFrame:
         reader = self.spark.read.schema(schema).options(**dialect.read_options, recursiveFileLookup=True)
-        return (
-            reader.csv(self._existing(directories))
-            .withColumn("file_path", self._below_root(unescaped("_metadata.file_path")))
-            .withColumn("file_path", file_path_of("file_path"))
-        )
+        return self._with_file_path(reader.csv(self._existing(directories)))
 
     def _existing(self, directories: Sequence[str]) -> list[str]:
         return [self.folder / directory for directory in directories if self.folder.exists(directory)]
 
+    def _with_file_path(self, scan: DataFrame) -> DataFrame:
+        stored = scan.withColumn("file_path", self._below_root(unescaped("_metadata.file_path")))
+        return stored.withColumn("file_path", file_path_of("file_path"))
+
+    def _with_split(self, text: DataFrame) -> DataFrame:
+        return text.select(
+            self._below_root(unescaped("_metadata.file_path")).alias("stored_path"),
+            F.col("_metadata.file_block_start").alias("split_start"),
+            in_utc(_FILE_TIME).alias("modified_at"),
+            F.col("value").alias("line_text"),
+        )
+
     def _below_root(self, uri: ColumnOrName) -> Column:
         # Sources spell a scheme differently (file:/ or file:///), so the root is found by what follows it.
         root = f"/{self.folder.uri.partition(':')[2].lstrip('/')}/"
         return F.substr(uri, F.instr(uri, root) + len(root))
-
-
-def _with_line_numbers(lines: DataFrame, offsets_folder: str) -> DataFrame:
-    """Turn row ids, which count up within each split, into line numbers. The lead-in of a later part is dropped."""
-    earlier_splits = Window.partitionBy("stored_path").orderBy("split_start").rowsBetween(Window.unboundedPreceding, -1)
-    first_line = F.coalesce(F.col("part_start") - 1, F.lit(1)) + F.zeroifnull(F.sum("n_lines").over(earlier_splits))
-    offsets = (
-        lines.groupBy("stored_path", "split_start")
-        .agg(F.min("row_id").alias("first_id"), F.count("*").alias("n_lines"))
-        .withColumn("part_start", continues_at("stored_path"))
-        .select("stored_path", "split_start", "part_start", (first_line - F.col("first_id")).alias("offset"))
-    )
-    return (
-        lines.join(broadcast_if_small(offsets, offsets_folder), ["stored_path", "split_start"])
-        .withColumn("line_no", F.col("row_id") + F.col("offset"))
-        .where("part_start IS NULL OR line_no >= part_start")
-    )

@@ -13,7 +13,7 @@ from tarnhouse.sources.dataset import SCHEMAS
 from tarnhouse.sources.stage import Stage
 from tarnhouse.storage.lakehouse import Lakehouse
 from tarnhouse.storage.tables import AppendTable
-from tarnhouse.streaming.runner import catch_up, watch_folder
+from tarnhouse.streaming.runner import catch_up
 
 
 class FirstUploads:
@@ -62,4 +62,4 @@ def folder_notices(house: Lakehouse, folder: str) -> DataFrame:
     if not stage.folder.exists():
         raise FileNotFoundError(f"{folder} doesn't exist, and would read as if every document had been removed")
     DirectoryTable(house).capture(stage, captured)
-    return watch_folder(house.spark, captured, SCHEMAS["stage_files"])
+    return Stage(house.spark, captured).watch_parquet(SCHEMAS["stage_files"])

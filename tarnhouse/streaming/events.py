@@ -8,6 +8,8 @@ from pyspark.sql import functions as F
 from tarnhouse.functions.columns import total_amount
 from tarnhouse.operators.merge import added_totals
 from tarnhouse.plans.feed.conforming import EventStore
+from tarnhouse.sources.line_numbers import numbered_lines
+from tarnhouse.sources.stage import Stage
 from tarnhouse.storage.lakehouse import Lakehouse
 from tarnhouse.storage.tables import VersionedTable
 from tarnhouse.streaming.runner import catch_up
@@ -46,8 +48,17 @@ class EventStream:
         self._checkpoint = house.checkpoint("events")
 
     def catch_up(self, lines: DataFrame) -> None:
+        """Merge what a stream of lines has brought since the last call."""
         catch_up(lines, self._checkpoint, self._handle)
 
+    def catch_up_with_files(self, feed: Stage) -> None:
+        """Merge the files that are new in a folder, without opening the others. A lakehouse follows only one source."""
+        catch_up(feed.watch_text(), self._checkpoint, self._handle_files)
+
+    def _handle_files(self, scan: DataFrame, batch_no: int) -> None:
+        with numbered_lines(scan) as lines:
+            self._handle(lines, batch_no)
+
     def _handle(self, lines: DataFrame, batch_no: int) -> None:
         self.store.merge(lines, batch_no)
         if self.kpis:

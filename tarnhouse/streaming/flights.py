@@ -8,7 +8,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tarnhouse.plans.lake.export import WRITE_OPTIONS
-from tarnhouse.plans.lake.layouts import COARSE, LAKE_DIALECT
 from tarnhouse.plans.lake.market import HUB_MARKET, MARKET_KEYS, Market
 from tarnhouse.plans.lake.slices import HAS_SLICE, SLICE_NUMBER, Slice
 from tarnhouse.sources.stage import Stage
@@ -56,7 +55,7 @@ def _lake_path(pending: str) -> str:
 
 
 class LiveMarketAverages:
-    """The market's stored mean delays, kept current from the lines of arriving lake files.
+    """The market's stored mean delays, kept current while files arrive in the lake.
 
     The running sums live in Spark's state store. There is no watermark, since no file is too late, and none is
     needed, since the state has one row per destination and carrier.
@@ -69,10 +68,10 @@ class LiveMarketAverages:
         self.table = VersionedTable(house, self.TABLE)
         self._checkpoint = house.checkpoint("live_market_averages")
 
-    def catch_up(self, lines: DataFrame) -> None:
+    def catch_up(self, flights: DataFrame) -> None:
+        """Add what a stream in the coarse layout has brought, be it from ``COARSE.watch`` or ``COARSE.read_lines``."""
         averages = (
-            COARSE.read_lines(lines, LAKE_DIALECT)
-            .where(self.market.condition)
+            flights.where(self.market.condition)
             .groupBy(*MARKET_KEYS)
             .agg(
                 F.count("*").alias("n_flights"),

@@ -7,8 +7,8 @@ from contextlib import contextmanager, nullcontext
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
+from tarnhouse.sources.stage import Stage
 from tarnhouse.storage.scratch import WorkingFolder
 
 BatchHandler = Callable[[DataFrame, int], None]
@@ -16,16 +16,6 @@ BatchHandler = Callable[[DataFrame, int], None]
 _SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
 
 
-def watch_folder(
-    spark: SparkSession, folder: str, schema: StructType | str, gb_per_batch: int | None = 256
-) -> DataFrame:
-    """The Parquet files that arrive below a folder, as a stream. No file is ever too old to be read."""
-    reader = spark.readStream.schema(schema).options(recursiveFileLookup=True, maxFileAge="36500d")
-    if gb_per_batch:
-        reader = reader.option("maxBytesPerTrigger", gb_per_batch << 30)
-    return reader.parquet(folder)
-
-
 def catch_up(
     stream: DataFrame,
     checkpoint: str,
@@ -73,7 +63,7 @@ def replay(table: DataFrame, arrival: str, job: Callable[[DataFrame], object], n
         for number in range(n_deliveries):
             if folder.exists(f"waiting/delivery={number}"):
                 folder.move({f"waiting/delivery={number}": f"arrived/delivery-{number}"})
-                job(watch_folder(table.sparkSession, folder / "arrived", table.schema, gb_per_batch=None))
+                job(Stage(table.sparkSession, folder / "arrived", gb_per_batch=None).watch_parquet(table.schema))
 
 
 def _delivery_number(table: DataFrame, arrival: str, n_deliveries: int) -> Column:

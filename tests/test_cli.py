@@ -49,6 +49,10 @@ def test_feed(run_job, data):
     assert rows(kpis) == [(date(2021, 1, 5), "booking", "unknown", 1, 1, 10)]
 
 
+def test_events(run_job, data):
+    assert rows(run_job("events", "--feed", f"{data}/feed")) == [(date(2021, 1, 5), "booking", 1, 10)]
+
+
 def test_documents(run_job, data):
     published = run_job("documents", "--stage", f"{data}/stage", "--claims", f"{data}/claims.parquet")
     assert rows(published, "file_path", "doc_text", "claim_status") == [("CL1.pdf", "Hello", "paid")]

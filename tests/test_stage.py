@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from tarnhouse.plans.lake.export import export_table, read_export
 from tarnhouse.sources.csv_dialect import CsvDialect
 from tarnhouse.sources.line_archive import restore_files, split_by_file_time
+from tarnhouse.sources.line_numbers import numbered_lines
 from tarnhouse.sources.stage import Stage
 from tarnhouse.storage.scratch import shared_folder
 from tests.support.checks import multiset, rows, session_settings
@@ -41,7 +42,7 @@ AWKWARD_PATHS = [
 
 
 def lines_on(stage):
-    with stage.open_lines() as numbered:
+    with numbered_lines(stage.scan_text()) as numbered:
         return rows(numbered)
 
 
@@ -127,7 +128,7 @@ def test_lines_are_numbered_across_the_splits_of_a_file(spark, stage):
     restore_files(lines(spark, files), stage)
 
     split_size = "spark.sql.files.maxPartitionBytes"
-    with session_settings(spark, {split_size: "1000"}), stage.open_lines() as numbered:
+    with session_settings(spark, {split_size: "1000"}), numbered_lines(stage.scan_text()) as numbered:
         assert rows(numbered) == sorted(line_rows(files))
         # Losing executors changes the size of splits in the same way.
         with session_settings(spark, {split_size: "3000"}):

@@ -5,15 +5,18 @@ from datetime import date, datetime
 import pytest
 
 from tarnhouse.plans.lake.export import control_totals, read_export
+from tarnhouse.plans.lake.layouts import COARSE, LAKE_DIALECT
+from tarnhouse.sources.line_archive import restore_files
+from tarnhouse.sources.stage import Stage
 from tarnhouse.storage.filesystem import Folder
 from tarnhouse.storage.lakehouse import Lakehouse
-from tarnhouse.storage.tables import VersionedTable
+from tarnhouse.storage.tables import KeyedTable, VersionedTable
 from tarnhouse.streaming.documents import FirstUploads
 from tarnhouse.streaming.events import DailyKpis, EventStream
 from tarnhouse.streaming.flights import LakeAppender, LiveMarketAverages
-from tarnhouse.streaming.runner import catch_up, replay, watch_folder
+from tarnhouse.streaming.runner import catch_up, replay
 from tests.support.checks import reopened, rows, stopped_at
-from tests.support.tables import LAKE_HEADER, WRITTEN_AT, event_line, flight, flight_line, frame, lines
+from tests.support.tables import FEED_HEADER, LAKE_HEADER, WRITTEN_AT, event_line, flight, flight_line, frame, lines
 
 
 @pytest.fixture
@@ -22,7 +25,7 @@ def deliver(spark, tmp_path):
 
     def add(delivery):
         delivery.coalesce(1).write.mode("append").parquet(str(tmp_path))
-        return watch_folder(spark, str(tmp_path), delivery.schema)
+        return Stage(spark, str(tmp_path)).watch_parquet(delivery.schema)
 
     return add
 
@@ -55,12 +58,15 @@ def test_a_half_published_batch_of_flights_is_completed(spark, house, stage, del
     ]
 
 
-def test_market_averages_count_no_file_twice(spark, house, deliver):
-    def file(name, delay):
-        return lines(spark, {f"year=2019/quarter=Q1/{name}": [LAKE_HEADER, flight_line(arr_delay=delay)]})
+def test_market_averages_count_no_file_twice(spark, house, stage):
+    def add_file(path, delay):
+        restore_files(lines(spark, {path: [LAKE_HEADER, flight_line(arr_delay=delay)]}), stage)
 
-    LiveMarketAverages(house).catch_up(deliver(file("a.csv", 10)))
-    stream = deliver(file("b.csv", 20))
+    stream = COARSE.watch(stage, LAKE_DIALECT)
+    add_file("year=2019/quarter=Q1/a.csv", 10)
+    LiveMarketAverages(house).catch_up(stream)
+    add_file("year=2019/quarter=Q1/b.csv.gz", 20)
+    add_file("year=FY19/quarter=Q1/c.csv", 99)
     with stopped_at(VersionedTable, "replace"):
         LiveMarketAverages(house).catch_up(stream)
 
@@ -89,6 +95,22 @@ def test_a_revised_event_moves_its_contribution_once(spark, house, deliver):
     assert rows(job.store.quarantine.read(), "raw_text") == [("junk",)]
 
 
+def test_only_the_new_files_of_a_folder_are_merged(spark, house, stage):
+    restore_files(lines(spark, {"a.json": [event_line(1, value=1), event_line(1, value=2)]}), stage)
+    EventStream(house).catch_up_with_files(stage)
+    older_file = {"b.csv": [FEED_HEADER, "", "1,1,2021-01-05 10:00:00,T1,booking,3", "junk"]}
+    restore_files(lines(spark, older_file, datetime(2019, 1, 1)), stage)
+    with stopped_at(KeyedTable, "apply"):
+        EventStream(house).catch_up_with_files(stage)
+
+    job = EventStream(reopened(house))
+    for _ in range(2):
+        job.catch_up_with_files(stage)
+
+    assert rows(job.store.events.read(), "value", "file_path", "line_no", "n_records") == [(2, "a.json", 2, 3)]
+    assert rows(job.store.quarantine.read(), "file_path", "line_no") == [("b.csv", 4)]
+
+
 def test_each_path_is_ingested_once(spark, house, deliver):
     def notices(*changes):
         return frame(spark, "stage_files", [(number, path, WRITTEN_AT, content) for number, path, content in changes])
