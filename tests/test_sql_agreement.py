@@ -1,33 +1,97 @@
 """Every query that has SQL returns the same rows as DuckDB does from that SQL."""
 
 from importlib import import_module
+from pathlib import Path
 
 import duckdb
 import pytest
 
 from tarnhouse.queries import all_queries
-from tarnhouse.sources.dataset import SCHEMAS
-from tests.support.checks import multiset, plan_of
+from tests.support.checks import multiset, plan_of, session_settings
 
+QUERIES = all_queries()
 
-def _sql_of(query):
-    return getattr(import_module(f"{query.__module__}_sql"), query.__name__.upper(), None)
+# The sample tables, damaged on purpose. Files get awkward names, lose lines and their order, and were written at
+# several times. A third of the flights become reports on the same one.
+_DAMAGED_LINES = """
+    SELECT CASE hash(file_path) % 8
+               WHEN 0 THEN replace(file_path, '_0_', ' é+%41 [x]*#_')
+               WHEN 1 THEN upper(file_path)
+               WHEN 2 THEN replace(file_path, '/', '/_a b:c/')
+               WHEN 3 THEN replace(file_path, 'quarter=Q1', 'quarter=')
+               WHEN 4 THEN replace(file_path, 'quarter=Q1', 'quarter=Q''1 ${x}')
+               ELSE file_path END AS file_path,
+           line_no,
+           modified_at + to_days(CAST(line_no % 3 AS INTEGER)) AS modified_at,
+           CASE hash(file_path, line_no) % 30
+               WHEN 1 THEN ' '
+               WHEN 2 THEN upper(line_text)
+               ELSE line_text END AS line_text
+    FROM sample WHERE hash(file_path, line_no) % 5 > 0
+    ORDER BY hash(line_text)"""
+_DAMAGED = {
+    "lake_lines": _DAMAGED_LINES,
+    "feed_lines": _DAMAGED_LINES,
+    "travellers": "FROM sample UNION ALL FROM sample",
+    "flights": """
+        SELECT * REPLACE (
+            CASE hash(sample) % 20 WHEN 0 THEN '' WHEN 1 THEN 'NULL' WHEN 2 THEN NULL ELSE op_carrier END AS op_carrier,
+            CASE hash(sample) % 21 WHEN 0 THEN 13 WHEN 1 THEN NULL ELSE month END AS month)
+        FROM sample
+        UNION ALL
+        SELECT * REPLACE (DATE '2019-02-03' AS fl_date, 'XA' AS op_carrier, 1 AS op_carrier_fl_num, 'SEA' AS origin)
+        FROM sample WHERE hash(sample) % 2 = 0""",
+}
+_SENSITIVE_TO_DAMAGE = [
+    "flight_lake_end_to_end",
+    "flights_upsert",
+    "stage_listing",
+    "external_fine",
+    "external_refresh",
+    "layout_pruning_report",
+    "csv_file_audit",
+    "misfiled_rows_report",
+    "lake_overlap_report",
+    "feed_curation_end_to_end",
+    "land_new_files_once",
+    "conformed_merge",
+]
 
 
-@pytest.fixture(scope="module")
-def database(sample_data):
-    with duckdb.connect() as connection:
-        for table in ("flights", *SCHEMAS):
-            connection.execute(f"CREATE VIEW {table} AS FROM '{sample_data}/{table}.parquet'")
-        yield connection
+def sql_of(name):
+    return getattr(import_module(f"{QUERIES[name].__module__}_sql"), name.upper(), None)
 
 
-@pytest.mark.parametrize("query", [q for q in all_queries().values() if _sql_of(q)], ids=lambda query: query.__name__)
-def test_query_agrees_with_its_sql(spark, sample_data, database, query):
-    result, expected = query(spark, sample_data), database.sql(_sql_of(query))
+def assert_agreement(spark, data_dir, name):
+    result = QUERIES[name](spark, data_dir)
+    with duckdb.connect() as database:
+        for table in Path(data_dir).glob("*.parquet"):
+            database.execute(f"CREATE VIEW {table.stem} AS FROM '{table}'")
+        expected = database.sql(sql_of(name))
 
-    assert sorted(result.columns) == sorted(expected.columns)
-    found = result.select(*expected.columns).collect()
-    assert found
-    assert multiset(found) == multiset(expected.fetchall())
+        assert sorted(result.columns) == sorted(expected.columns)
+        found = result.select(*expected.columns).collect()
+        assert found
+        assert multiset(found) == multiset(expected.fetchall())
     assert not any(pairing in plan_of(result) for pairing in ("CartesianProduct", "NestedLoopJoin"))
+
+
+@pytest.fixture(scope="module")
+def damaged_data(sample_data, tmp_path_factory):
+    folder = tmp_path_factory.mktemp("damaged")
+    with duckdb.connect() as database:
+        for table, damaged in _DAMAGED.items():
+            database.execute(f"CREATE OR REPLACE VIEW sample AS FROM '{sample_data}/{table}.parquet'")
+            database.execute(f"COPY ({damaged}) TO '{folder}/{table}.parquet'")
+    return str(folder)
+
+
+@pytest.mark.parametrize("name", list(filter(sql_of, QUERIES)))
+def test_on_the_sample_tables(spark, sample_data, name):
+    assert_agreement(spark, sample_data, name)
+
+
+@pytest.mark.parametrize("name", _SENSITIVE_TO_DAMAGE)
+def test_on_damaged_tables_without_broadcasts(spark, damaged_data, name):
+    with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        assert_agreement(spark, damaged_data, name)
