@@ -36,10 +36,11 @@ def merge_newest(
 
     with WorkingFolder(delivery.sparkSession, "merge") as folder:
         lowest = Observation()
-        delivery = materialize(delivery.observe(lowest, F.min(keys[0]).alias("key")), folder.uri)
+        delivery = materialize(delivery.observe(lowest, F.min(keys[0]).cast("string").alias("key")), folder.uri)
         # Keys such as dates and ids grow with time, so the lower bound lets Parquet skip most of an old table. What
         # remains is cut down to the delivered keys, without a shuffle if the delivery is small.
-        stored = table.read().where(F.col(keys[0]) >= lowest.get["key"]).join(delivery, keys, "left_semi")
+        bound = F.lit(lowest.get["key"]).cast(delivery.schema[keys[0]].dataType)
+        stored = table.read().where(F.col(keys[0]) >= bound).join(delivery, keys, "left_semi")
         pairs = delivery.select(*keys, F.struct(*values).alias("delivered")).join(
             stored.select(*keys, F.struct(*values).alias("previous")), keys, "left"
         )

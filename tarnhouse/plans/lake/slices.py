@@ -17,9 +17,6 @@ PREFIX_FORMAT = "%dQ%d_M%d_OTP_"
 HAS_SLICE = "(CASE WHEN year >= 0 AND month BETWEEN 1 AND 12 THEN quarter = (month + 2) DIV 3 END) IS TRUE"
 """True for the rows whose ``year``, ``quarter`` and ``month`` name a slice, and false for all others."""
 
-SLICE_NUMBER = "year * 100 + month"
-"""The :attr:`Slice.number` of such a row."""
-
 
 def quarter_of(month: int) -> int:
     return (month + 2) // 3
@@ -40,15 +37,9 @@ class Slice:
             raise ValueError(f"there is no month {self.month} in quarter {self.quarter} of year {self.year}")
 
     @classmethod
-    def from_number(cls, number: int) -> Slice:
-        year, month = divmod(number, 100)
+    def of_month(cls, year: int, month: int) -> Slice:
         return cls(year, quarter_of(month), month)
 
-    @property
-    def number(self) -> int:
-        """The slice as ``yyyymm``. Writers sort rows by their slice, which is fastest with one number."""
-        return self.year * 100 + self.month
-
     @property
     def directory(self) -> str:
         return DIRECTORY_FORMAT % (self.year, self.quarter, self.month)
@@ -75,8 +66,8 @@ def in_slices(slices: Sequence[Slice]) -> Column:
     if not slices:
         return F.lit(False)
     years, months = literals(sorted({one.year for one in slices})), literals(sorted({one.month for one in slices}))
-    numbers = literals(one.number for one in slices)
-    return F.expr(f"year IN ({years}) AND month IN ({months}) AND {HAS_SLICE} AND {SLICE_NUMBER} IN ({numbers})")
+    exact = ", ".join(f"array({one.year}L, {one.quarter}L, {one.month}L)" for one in slices)
+    return F.expr(f"year IN ({years}) AND month IN ({months}) AND array(year, quarter, month) IN ({exact})")
 
 
 def slice_table(spark: SparkSession, slices: Sequence[Slice]) -> DataFrame:

@@ -3,11 +3,12 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
-from datetime import date
+from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tarnhouse.functions.columns import time_literal
 from tarnhouse.plans.documents import claims, letters
 from tarnhouse.plans.documents.categories import claim_letters, learn_categories, predict_categories
 from tarnhouse.plans.documents.intake import PUBLISHED, DocumentIntake, text_differences
@@ -51,7 +52,8 @@ def document_task_log(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the document tasks once for each year's notices, and return the rows that each task took and gave."""
     notices, intake = _notices(spark, data_dir), DocumentIntake(Lakehouse.scratch(spark))
     for (year,) in sorted(notices.select(F.year("changed_at")).distinct().collect()):
-        intake.run(notices.where(F.to_date("changed_at").between(date(year, 1, 1), date(year, 12, 31))), run_no=year)
+        start, end = (time_literal(limit.replace(year=year)) for limit in (datetime.min, datetime.max))
+        intake.run(notices.where(F.col("changed_at").between(start, end)), run_no=year)
     return intake.log.read().selectExpr("run_no AS run_year", "task_no", "task_name", "rows_in", "rows_out")
 
 

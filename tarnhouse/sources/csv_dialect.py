@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -14,6 +14,7 @@ from tarnhouse.functions.sql_text import SqlFunction, literals, text_columns
 IS_RECORD = "line_no <> 1 AND trim(line_text) <> ''"
 """In a table of lines, the CSV records: all but the header and blank lines."""
 
+_MAX_FIELDS = 1 << 16
 # Spark's default formats cut times to milliseconds.
 _TIME_FORMATS = {
     "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX",
@@ -56,9 +57,13 @@ class CsvDialect:
         tokens = literals(self.null_tokens)
         return SqlFunction(lambda field: f"CASE WHEN {field} NOT IN ({tokens}) THEN {field} END" if tokens else field)
 
-    def split_line(self, line: str, names: Iterable[str]) -> Column:
+    def split_line(self, line: str, names: Sequence[str]) -> Column:
         """A line's first fields as a struct of texts with the given names. Null tokens are still text."""
-        return F.from_csv(line, text_columns(names), self._line_options)
+        delimiter = _escaped(self.delimiter)
+        wanted_fields = f"^(?:(?:{self._quoted_field})?[^{delimiter}]*+{delimiter}?){{{len(names)}}}"
+        # A line that is long enough to have more fields than the parser takes is rid of the extra ones first.
+        shortened = F.when(F.octet_length(line) >= _MAX_FIELDS, F.regexp_extract(line, wanted_fields, 0))
+        return F.from_csv(F.coalesce(shortened, line), text_columns(names), self._line_options)
 
     def split_records(self, lines: DataFrame, width: int) -> DataFrame:
         """The records in a table of lines, each with its fields ``c1`` to ``c<width>``. Null tokens are still text."""
@@ -67,11 +72,14 @@ class CsvDialect:
 
     def width_of(self, line: str) -> Column:
         """The number of fields in a line."""
-        delimiter, quote = (rf"\x{{{ord(character):x}}}" for character in (self.delimiter, self.quote))
-        quoted_field = f"{quote}(?<![^{delimiter}]{quote})[^{quote}]*(?:{quote}{quote}[^{quote}]*)*+{quote}"
-        bare = F.regexp_replace(line, quoted_field, "")
+        bare = F.regexp_replace(line, self._quoted_field, "")
         return F.length(bare) - F.length(F.replace(bare, F.lit(self.delimiter))) + 1
 
+    @property
+    def _quoted_field(self) -> str:
+        delimiter, quote = _escaped(self.delimiter), _escaped(self.quote)
+        return f"{quote}(?<![^{delimiter}]{quote})[^{quote}]*(?:{quote}{quote}[^{quote}]*)*+{quote}"
+
     @property
     def _syntax(self) -> dict[str, str]:
         return {
@@ -84,4 +92,9 @@ class CsvDialect:
 
     @property
     def _line_options(self) -> dict[str, str]:
-        return {**self._syntax, "mode": "PERMISSIVE", "maxColumns": "65536"}
+        return {**self._syntax, "mode": "PERMISSIVE", "maxColumns": str(_MAX_FIELDS)}
+
+
+def _escaped(character: str) -> str:
+    """A character as it can stand anywhere in a regular expression."""
+    return rf"\x{{{ord(character):x}}}"

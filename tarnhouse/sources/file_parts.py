@@ -18,11 +18,11 @@ from tarnhouse.functions.sql_text import SqlFunction
 LEAD_IN = b"continued\n"
 
 _PART_SUFFIX = r"r'@@line-(-?\d+)(?:\.gz)?\z'"
+# The endings that make Spark unpack or skip a file.
+_SPECIAL_ENDINGS = "gz|gzip|bz2|zst|zstd|lz4|snappy|deflate|_COPYING_"
 # The places where ``@@-``, which stands for nothing, is put in: before a name that is empty or hidden, between two
-# at signs, and inside any ending but ``.gz`` that would make Spark unpack the file.
-_ESCAPE_AT = re.compile(
-    r"(?<![^/])(?=[._/]|\Z)|(?<=@)(?=@)|(?<=\.)(?!gz\Z)(?=(?i:gz|gzip|bz2|zstd?|lz4|snappy|deflate)\Z)"
-)
+# at signs, and inside any special ending but ``.gz``.
+_ESCAPE_AT = re.compile(rf"(?<![^/])(?=[._/]|\Z)|(?<=@)(?=@)|(?<=\.)(?!gz\Z)(?=(?i:{_SPECIAL_ENDINGS})\Z)")
 
 
 def stored_path(file_path: str, first_line: int = 1) -> str:

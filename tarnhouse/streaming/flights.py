@@ -2,14 +2,12 @@
 
 from __future__ import annotations
 
-from posixpath import split
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tarnhouse.plans.lake.export import WRITE_OPTIONS
 from tarnhouse.plans.lake.market import HUB_MARKET, MARKET_KEYS, Market
-from tarnhouse.plans.lake.slices import HAS_SLICE, SLICE_NUMBER, Slice
+from tarnhouse.plans.lake.slices import HAS_SLICE, Slice
 from tarnhouse.sources.stage import Stage
 from tarnhouse.storage.filesystem import Folder
 from tarnhouse.storage.lakehouse import Lakehouse
@@ -39,19 +37,18 @@ class LakeAppender:
     def append(self, flights: DataFrame, batch_no: int) -> None:
         """Add one batch to the lake. Repeating the last batch adds only the files that it hadn't yet."""
         if not self._pending.exists(marker := f"_BATCH_{batch_no}"):
-            number = F.when(F.expr(HAS_SLICE), F.expr(SLICE_NUMBER)).otherwise(_NO_SLICE)
-            writer = flights.withColumn("slice", number).write.partitionBy("slice").mode("overwrite")
+            labels = {f"slice_{part}": F.expr(f"if({HAS_SLICE}, {part}, {_NO_SLICE})") for part in ("month", "year")}
+            writer = flights.withColumns(labels).write.partitionBy(*labels).mode("overwrite")
             writer.options(**WRITE_OPTIONS, partitionOverwriteMode="static").csv(self._pending.uri)
             self._pending.touch(marker)
-        moves = {path: _lake_path(path) for path in self._pending.glob("slice=*/part-*")}
+        moves = {path: _lake_path(path) for path in self._pending.glob("slice_month=*/slice_year=*/part-*")}
         self._pending.move(moves, to=self.lake.folder)
 
 
 def _lake_path(pending: str) -> str:
-    number, file_name = split(pending.removeprefix("slice="))
-    if int(number) == _NO_SLICE:
-        return f"{QUARANTINE}/{file_name}"
-    return Slice.from_number(int(number)).path_for(file_name)
+    *labels, file_name = pending.split("/")
+    month, year = (int(label.partition("=")[2]) for label in labels)
+    return f"{QUARANTINE}/{file_name}" if month == _NO_SLICE else Slice.of_month(year, month).path_for(file_name)
 
 
 class LiveMarketAverages:

@@ -12,7 +12,8 @@ LATER = datetime(2020, 1, 1)
 def test_corrections_win_however_often_they_are_merged(spark, house):
     FlightStatus(house).merge(frame(spark, "flights", [flight(), flight(op_carrier_fl_num=2), flight(origin=" ")]))
     corrected = [flight(op_carrier=" xa", arr_delay=delay, loaded_at=LATER) for delay in (None, -3, -3)]
-    corrections = frame(spark, "flights", [*corrected, flight(op_carrier_fl_num=3), flight(fl_date=None)])
+    misdated = flight(op_carrier_fl_num=3, fl_date=date.min)
+    corrections = frame(spark, "flights", [*corrected, misdated, flight(fl_date=None)])
     with stopped_at(KeyedTable, "apply"):
         FlightStatus(house).merge(corrections)
 

@@ -64,6 +64,13 @@ def test_lines_split_like_files(spark):
     assert {text: (width, values) for text, width, values in found} == RECORDS
 
 
+def test_a_line_with_endless_fields_keeps_its_first_ones_whole(spark):
+    commas = "," * 100_000
+    records = DIALECT.split_records(lines(spark, {"a.csv": ["header", f'1,"""{commas}",3{commas}']}), 3)
+
+    assert rows(records, "c1", "c2", "c3") == [("1", f'"{commas}', "3")]
+
+
 def test_another_dialect(spark, tmp_path):
     (tmp_path / "a.csv").write_bytes(b"a;b\r\n'x;''y';-\r\nNULL;z\r\n")
     dialect = CsvDialect(delimiter=";", quote="'", line_end="\r\n", null_tokens=("-",))
