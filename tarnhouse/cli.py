@@ -22,6 +22,7 @@ Command = Callable[[SparkSession, Namespace], DataFrame]
 
 
 def main(argv: Sequence[str] | None = None) -> None:
+    """Run one command, and show or store its result."""
     args = _parser().parse_args(argv)
     if args.command == "list":
         for name, query in all_queries().items():

@@ -41,6 +41,7 @@ class DocumentIntake:
             self._define_view()
 
     def published(self) -> DataFrame:
+        """One row for each PDF that is on the stage, readable or not."""
         return self.house.table(PUBLISHED)
 
     def run(self, notices: DataFrame, run_no: int) -> None:

@@ -67,20 +67,25 @@ class MarketMart:
         return self
 
     def define_view(self) -> None:
+        """Create or replace the view, which stores no rows."""
         rows = f"SELECT {identifiers(MARKET_COLUMNS)} FROM {self.house.sql_name(self._source)}"
         self.house.create_view(self.VIEW, f"{rows} WHERE {self.market.condition}", MARKET_COLUMNS)
 
     def take_snapshot(self) -> None:
+        """Replace the snapshot with what the view shows now."""
         # The filter leaves few rows in each task, which would make a tiny file of each.
         self.house.save(self.SNAPSHOT, self.house.table(self.VIEW).hint("rebalance"))
 
     def store_averages(self) -> None:
+        """Replace the stored averages with those of the snapshot."""
         self.house.save(self.AVERAGES, _averages(self.house.table(self.SNAPSHOT)))
 
     def live_averages(self) -> DataFrame:
+        """``n_flights`` and ``avg_arr_delay`` by destination and carrier, computed from the lake."""
         return _averages(self.house.table(self.VIEW))
 
     def stored_averages(self) -> DataFrame:
+        """The same figures as of the last build, read without touching the lake."""
         return self.house.table(self.AVERAGES)
 
     def report(self) -> DataFrame:

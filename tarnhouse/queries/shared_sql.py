@@ -8,20 +8,24 @@ _CLOCK = r"([01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9](\.[0-9]{1,6})?"
 
 
 def integer(text: str) -> str:
+    """A lenient integer."""
     number = f"TRY_CAST(TRY_CAST(trim({text}, ' ') AS DECIMAL(38, 0)) AS BIGINT)"
     return f"CASE WHEN regexp_full_match(trim({text}, ' '), '{_NUMBER}') THEN {number} END"
 
 
 def amount(text: str) -> str:
+    """A lenient amount."""
     number = f"TRY_CAST(trim({text}, ' ') AS DECIMAL(18, 2))"
     return f"CASE WHEN regexp_full_match(trim({text}, ' '), '{_NUMBER}') THEN {number} END"
 
 
 def day(text: str) -> str:
+    """A lenient date."""
     return f"CASE WHEN regexp_full_match(trim({text}, ' '), '{_DAY}') THEN TRY_CAST(trim({text}, ' ') AS DATE) END"
 
 
 def moment(text: str) -> str:
+    """A lenient time, in UTC."""
     text = f"trim({text}, ' ')"
     local = f"TRY_CAST(regexp_extract({text}, '{_DAY}.{_CLOCK}') AS TIMESTAMP)"
     hours, minutes = f"CAST({text}[-5:-4] AS INTEGER)", f"CAST({text}[-2:] AS INTEGER)"
@@ -31,14 +35,17 @@ def moment(text: str) -> str:
 
 
 def code(text: str) -> str:
+    """A text trimmed and upper-cased, null if empty."""
     return f"nullif(upper(trim({text}, ' ')), '')"
 
 
 def label(text: str) -> str:
+    """A text trimmed and lower-cased, null if empty."""
     return f"nullif(lower(trim({text}, ' ')), '')"
 
 
 def scalar(document: str, path: str) -> str:
+    """The text of the JSON value at a path, unless it is an object or array."""
     return (
         f"CASE WHEN json_type({document}, '$.{path}') NOT IN ('OBJECT', 'ARRAY') "
         f"THEN json_extract_string({document}, '$.{path}') END"
@@ -46,9 +53,11 @@ def scalar(document: str, path: str) -> str:
 
 
 def untokened(text: str) -> str:
+    """A text, unless it is a null token."""
     return rf"CASE WHEN {text} NOT IN ('', '\N', 'NULL') THEN {text} END"
 
 
+# The list of the CSV fields in ``line_text``.
 FIELDS = f"""list_transform(
     list_transform(
         regexp_extract_all(',' || line_text, ',("(?:[^"]|"")*"|[^,]*)', 1),
@@ -57,9 +66,11 @@ FIELDS = f"""list_transform(
 
 DIRECTORY = "regexp_extract(file_path, '(?s)^(.*)/', 1)"
 
+# The hub, its ten main destinations and the year of the market mart.
 IN_MARKET = """origin = 'SEA' AND dest IN ('SFO', 'LAX', 'ORD', 'JFK', 'SLC', 'HNL', 'DEN', 'BOS', 'IAH', 'ATL')
     AND cancelled = 0 AND year = 2019 AND arr_delay IS NOT NULL"""
 
+# The lake's files, its records, each layout and the market rows.
 WITH_LAKE = f"""
 WITH files AS (
     SELECT file_path, {DIRECTORY} AS directory, max(modified_at) AS file_time,
@@ -92,6 +103,7 @@ WITH files AS (
     SELECT * FROM coarse WHERE {IN_MARKET} AND quarter = 'Q1'
 )"""
 
+# The feed's records from landed to conformed, and the travellers' latest profiles.
 WITH_FEED = f"""
 WITH RECURSIVE json_lines AS (
     SELECT *,

@@ -45,10 +45,12 @@ class CsvDialect:
 
     @property
     def read_options(self) -> dict[str, str]:
+        """The dialect as options of Spark's CSV reader."""
         return {**self._line_options, "header": "true", "lineSep": self.line_end, "multiLine": str(self.multi_line)}
 
     @property
     def write_options(self) -> dict[str, str]:
+        """The dialect as options of Spark's CSV writer, for uncompressed files."""
         return {**self._syntax, **_TIME_FORMATS, "header": "true", "lineSep": self.line_end, "compression": "none"}
 
     @property

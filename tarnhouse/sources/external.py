@@ -40,9 +40,11 @@ class ExternalTables:
         self._files, self._records = f"raw.{name}_files", f"raw.{name}_records"
 
     def table_name(self, layout: Layout) -> str:
+        """The name of a layout's table in the lakehouse."""
         return f"conformed.{self.name}_{layout.name}"
 
     def table(self, layout: Layout) -> DataFrame:
+        """The typed rows of the files that a layout accepts, as of the last refresh."""
         return self.house.table(self.table_name(layout))
 
     def refused(self) -> DataFrame:
@@ -78,6 +80,8 @@ class ExternalTables:
 
     def refresh(self) -> None:
         """Bring the tables in step with the stage: new files, new directories and directories that are gone."""
+        if not self.stage.folder.exists():
+            raise FileNotFoundError(f"{self.stage.folder.uri} doesn't exist, and would read as an empty lake")
         present, known = self._list_files(), self._known_folders()
         self.house.drop_partitions(self._records, [known[folder] for folder in known.keys() - present.keys()])
         new = sorted(present.keys() - known.keys())

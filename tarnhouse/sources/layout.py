@@ -23,9 +23,11 @@ class Field:
 
     @property
     def source(self) -> str:
+        """The column of the untyped records that this one is computed from."""
         return f"c{self.position}"
 
     def sql(self, dialect: CsvDialect) -> str:
+        """SQL for the column's value."""
         # A cast turns a token without digits into null anyway.
         if self.cast and not any(character.isdigit() for token in dialect.null_tokens for character in token):
             return self.cast.sql(self.source)
@@ -42,6 +44,7 @@ class PathKey:
 
     @property
     def source(self) -> str:
+        """The column of the untyped records that this one is computed from."""
         return f"path_{self.name}"
 
     def read(self, path: str) -> Column:
@@ -49,6 +52,7 @@ class PathKey:
         return path_number(path, self.name) if self.numeric else F.nullif(path_key(path, self.name), F.lit(""))
 
     def sql(self, dialect: CsvDialect) -> str:
+        """SQL for the column's value."""
         return self.source if self.numeric else f"coalesce({self.source}, '')"
 
 

@@ -19,6 +19,8 @@ _COLUMNS = (
 
 
 class RowCounts(NamedTuple):
+    """The rows that a task took and gave."""
+
     rows_in: int
     rows_out: int
 

@@ -29,6 +29,7 @@ class FirstUploads:
         self._checkpoint = house.checkpoint("first_uploads")
 
     def catch_up(self, notices: DataFrame) -> None:
+        """Add the new paths that a stream of notices, in the order of their ids, has brought since the last call."""
         catch_up(without_contents(notices.where("file_bytes IS NOT NULL")), self._checkpoint, self._append)
 
     def _append(self, uploads: DataFrame, batch_no: int) -> None:

@@ -28,19 +28,20 @@ class LakeAppender:
 
     def __init__(self, house: Lakehouse, lake: Stage):
         self.lake = lake
-        self._checkpoint = house.checkpoint("flights_to_lake")
+        self._checkpoint = Folder(house.spark, house.checkpoint("flights_to_lake"))
         self._pending = Folder(house.spark, lake.folder / f"_pending_{house.name}")
 
     def catch_up(self, flights: DataFrame) -> None:
-        catch_up(flights, self._checkpoint, self.append)
+        """Append what a stream of flights has brought since the last call."""
+        catch_up(flights, self._checkpoint.uri, self.append)
 
     def append(self, flights: DataFrame, batch_no: int) -> None:
         """Add one batch to the lake. Repeating the last batch adds only the files that it hadn't yet."""
-        if not self._pending.exists(marker := f"_BATCH_{batch_no}"):
+        if not self._checkpoint.exists(marker := f"written/{batch_no}"):
             labels = {f"slice_{part}": F.expr(f"if({HAS_SLICE}, {part}, {_NO_SLICE})") for part in ("month", "year")}
             writer = flights.withColumns(labels).write.partitionBy(*labels).mode("overwrite")
             writer.options(**WRITE_OPTIONS, partitionOverwriteMode="static").csv(self._pending.uri)
-            self._pending.touch(marker)
+            self._checkpoint.touch(marker)
         moves = {path: _lake_path(path) for path in self._pending.glob("slice_month=*/slice_year=*/part-*")}
         self._pending.move(moves, to=self.lake.folder)
 

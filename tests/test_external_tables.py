@@ -63,6 +63,11 @@ def test_an_empty_lake_has_empty_tables(house):
     assert rows(load_check(lake_of(house, {}))) == [(name, 0, 0, 0) for name in ("coarse", "fine", "flat")]
 
 
+def test_a_missing_lake_is_not_taken_for_an_empty_one(spark, house, tmp_path):
+    with pytest.raises(FileNotFoundError):
+        open_lake(house, Stage(spark, str(tmp_path / "misspelt")))
+
+
 def test_no_bad_value_drops_a_row(house):
     # Damaged on purpose.
     records = [flight_line(arr_delay="-2.50", fl_date="2019-02-30", origin=" sea", dest='"NULL"'), "END OF BATCH"]

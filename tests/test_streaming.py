@@ -58,6 +58,13 @@ def test_a_half_published_batch_of_flights_is_completed(spark, house, stage, del
     ]
 
 
+def test_a_new_stream_into_an_old_lake_does_not_skip_its_first_batch(spark, house, stage):
+    for root in ("old", "new"):
+        LakeAppender(Lakehouse(spark, house.root / root), stage).append(frame(spark, "flights", [flight()]), batch_no=1)
+
+    assert stage.list_files().count() == 2
+
+
 def test_market_averages_count_no_file_twice(spark, house, stage):
     def add_file(path, delay):
         restore_files(lines(spark, {path: [LAKE_HEADER, flight_line(arr_delay=delay)]}), stage)
