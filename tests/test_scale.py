@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tarnhouse.operators.scan_metrics import measure
+from tarnhouse.operators.timeline import as_of_join
 from tarnhouse.plans.documents.claims import claim_cases, search_claim_documents
 from tarnhouse.plans.feed.conforming import conformed_events
 from tarnhouse.plans.flights.marts import rolling_delay
@@ -89,6 +90,18 @@ def test_a_side_is_broadcast_only_within_its_limit_and_hot_keys_are_split_beyond
     assert strategy in plan_of(joined)
 
 
+def test_the_timeline_of_a_single_key_is_spread_over_the_tasks(spark, as_if_large):
+    minutes = spark.range(30_000).selectExpr(
+        "'agency' AS key", "timestampadd(MINUTE, id, TIMESTAMP_NTZ'2021-01-01 00:00:00') AS at", "id"
+    )
+    states = minutes.where("id % 7000 = 0").withColumnRenamed("id", "since")
+
+    joined = as_of_join(minutes, states, ["key"], "at", "at")
+
+    assert joined.where("since = id - id % 7000").count() == 30_000
+    assert max(n_rows for _, n_rows in joined.groupBy(F.spark_partition_id()).count().collect()) < 30_000 / 4
+
+
 def test_one_huge_case_is_split_between_tasks(claims, as_if_large):
     cases = claim_cases(claims)
 

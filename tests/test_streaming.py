@@ -102,6 +102,14 @@ def test_a_revised_event_moves_its_contribution_once(spark, house, deliver):
     assert rows(job.store.quarantine.read(), "raw_text") == [("junk",)]
 
 
+def test_kpis_that_are_added_later_take_in_the_earlier_batches(spark, house, deliver):
+    EventStream(house).catch_up(deliver(lines(spark, {"a": [event_line(1), event_line(2)]})))
+
+    EventStream(house, DailyKpis(house)).catch_up(deliver(lines(spark, {"b": [event_line(2, version=2, value=5)]})))
+
+    assert rows(house.table(DailyKpis.TABLE)) == [(date(2021, 1, 5), "booking", 2, 15)]
+
+
 def test_only_the_new_files_of_a_folder_are_merged(spark, house, stage):
     restore_files(lines(spark, {"a.json": [event_line(1, value=1), event_line(1, value=2)]}), stage)
     EventStream(house).catch_up_with_files(stage)
