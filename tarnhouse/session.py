@@ -27,6 +27,16 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
     return builder.config(map={**_DEFAULT_SETTINGS, **(settings or {})}).getOrCreate()
 
 
+def session_with(spark: SparkSession, settings: Mapping[str, str]) -> SparkSession:
+    """A sibling of the session with a few settings changed, so that no other query is planned with them."""
+    sibling = spark.newSession()
+    fresh = sibling.conf.getAll
+    for key, value in {**spark.conf.getAll, **settings}.items():
+        if fresh.get(key) != value:
+            sibling.conf.set(key, value)
+    return sibling
+
+
 def in_parallel(spark: SparkSession, *steps: Callable[[], Any]) -> list[Any]:
     """Run independent Spark actions side by side, so that one's last tasks don't leave the cluster idle."""
     with ThreadPoolExecutor(len(steps)) as pool:

@@ -5,6 +5,8 @@ from __future__ import annotations
 import tempfile
 import uuid
 from functools import cache
+from itertools import count
+from typing import Self
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -35,8 +37,13 @@ class WorkingFolder(Folder):
 
     def __init__(self, spark: SparkSession, label: str):
         super().__init__(spark, shared_folder(spark, label))
+        self._steps = count()
 
-    def __enter__(self) -> WorkingFolder:
+    def new_path(self) -> str:
+        """Name a folder inside this one that isn't in use."""
+        return self / f"step-{next(self._steps)}"
+
+    def __enter__(self) -> Self:
         return self
 
     def __exit__(self, *exception: object) -> None:
