@@ -7,10 +7,9 @@ from string import ascii_lowercase, ascii_uppercase
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tarnhouse.llm.workspace import MAX_BROADCAST_BYTES
 from tarnhouse.storage.scratch import broadcast_if_small
 
-_MAX_BROADCAST_BYTES = 48 << 20
-
 
 def text_or_empty() -> Column:
     return F.coalesce(F.col("text").cast("string"), F.lit(""))
@@ -26,9 +25,9 @@ def lower_ascii(text: Column | str) -> Column:
     return F.translate(text, ascii_uppercase, ascii_lowercase)
 
 
-def fold_of(doc_id: Column | str, n_folds: int) -> Column:
-    """A stable split of the documents: the CRC-32 of the id's digits, modulo ``n_folds``. Null for a null id."""
-    return F.crc32((F.col(doc_id) if isinstance(doc_id, str) else doc_id).cast("string")) % n_folds
+def is_held_out(one_in: int) -> Column:
+    """A stable choice of documents to test on: those where the CRC-32 of the id's digits divides by ``one_in``."""
+    return (F.crc32(F.col("doc_id").cast("string")) % one_in).eqNullSafe(0)
 
 
 def row_key(*more: str) -> Column:
@@ -48,7 +47,7 @@ def repeat_rows(documents: DataFrame, key: Column, decisions: DataFrame) -> Data
         decisions.groupBy("key")
         .agg(F.expr("sum(copies) DIV count(*) AS each"), F.expr("sum(copies) % count(*) AS extra"))
         .where("each + extra > 0"),
-        max_bytes=_MAX_BROADCAST_BYTES,
+        max_bytes=MAX_BROADCAST_BYTES,
     )
     rows = documents.select(key.alias("key"), F.struct("*").alias("row")).join(wanted, "key")
     counted = rows.selectExpr("row", "each AS copies")

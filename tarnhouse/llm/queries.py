@@ -7,14 +7,23 @@ that SQL can express, and the tests compare the two.
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tarnhouse.llm.documents import is_held_out
 from tarnhouse.llm.exact_duplicates import exact_duplicates
+from tarnhouse.llm.katz import train_and_score
 from tarnhouse.llm.licence_templates import NAMES
 from tarnhouse.llm.licences import scan_licences
+from tarnhouse.llm.metric_tree import quantized, top_inner_products
 from tarnhouse.llm.mixing import Recipe, in_turn, plan_mix
+from tarnhouse.llm.near_duplicates import Likeness, near_duplicates
+from tarnhouse.llm.packing import pack_documents
+from tarnhouse.llm.quality import classify_quality
 from tarnhouse.llm.sharding import shard_documents
+from tarnhouse.llm.toxicity import ToxicityModel
 from tarnhouse.sources.dataset import load
 
 TRAINING_MIX = Recipe(in_turn(5, 2, 1), budget=1.5, max_copies=2)
@@ -23,6 +32,18 @@ _N_SHARDS = 40
 _RECORD_OVERHEAD_BYTES = 16
 
 
+def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's probability under a trigram model of nine tenths of the corpus, beside a unigram baseline."""
+    scores = train_and_score(load(spark, data_dir, "documents"), ~is_held_out(10))
+    return scores.select("doc_id", is_held_out(10).alias("held_out"), *scores.columns[1:])
+
+
+def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per document: the smallest id that it reaches through texts that share 85% of their three-word shingles."""
+    groups = near_duplicates(load(spark, data_dir, "documents"), Likeness(shingle_words=3, min_percent=85))
+    return groups.selectExpr("doc_id", "n_shingles", "component_id", "doc_id <=> component_id AS kept")
+
+
 def licence_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per document: where it mentions a licence by name, the labels of all notices in it, and the best one's score."""
     is_name = [template.label for template in NAMES]
@@ -39,6 +60,11 @@ def licence_report(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's chance of being clean prose, by a scorer that the corpus's own heuristics taught."""
+    return classify_quality(load(spark, data_dir, "documents"))
+
+
 def document_shards(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's place in one of 40 shards of equal row counts, which keep equal texts together."""
     size = (F.octet_length("text").cast("long") + _RECORD_OVERHEAD_BYTES).alias("size")
@@ -46,16 +72,43 @@ def document_shards(spark: SparkSession, data_dir: str) -> DataFrame:
     return sharded.selectExpr("doc_id", "size", "text_crc32", "'rows' AS law", "shard", "slot", "int(NULL) AS grown_shard")
 
 
+def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where each piece of each document lies in the training sequences, with a checksum of its token ids."""
+    return training_sequences(load(spark, data_dir, "documents")).drop("token_ids")
+
+
 def exact_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per document: how many have the same text apart from white space, and which of them stays."""
     return exact_duplicates(load(spark, data_dir, "documents"))
 
 
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's chance of being toxic, learnt from four fifths of the labels."""
+    documents = load(spark, data_dir, "documents")
+    model = ToxicityModel.fit(documents, load(spark, data_dir, "labels").where(~is_held_out(5)))
+    predicted = (F.col("score") >= 0.5).cast("int").alias("predicted")
+    return model.score(documents).select("doc_id", is_held_out(5).alias("held_out"), "score", predicted)
+
+
+def nearest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every hundredth embedding, the ten others with the greatest inner product after rounding to integers."""
+    vectors = load(spark, data_dir, "embeddings").select("vec_id", quantized("embedding", 1024).alias("vector"))
+    return top_inner_products(vectors, F.col("vec_id") % 100 == 0, k=10)
+
+
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """The words taken from each document by a mix of 1.5 times the corpus that repeats nothing more than twice."""
     plan = plan_mix(load(spark, data_dir, "documents"), TRAINING_MIX)
     return plan.selectExpr("doc_id", "size", "source_size", "target", "size * copies AS taken", "source", "copies")
 
 
+def training_sequences(documents: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
+    """Pack documents into sequences of 2048 byte-level BPE ids. The tokenizers' folder defaults to ``TOKENIZER_DIR``."""
+    tokenizer_file = os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+    return pack_documents(documents, tokenizer_file, capacity=2048, end_id=1).selectExpr(
+        "doc_id", "start", "length", "crc32(token_ids) AS ids_crc32", "doc_tokens", "sequence_id", "offset", "token_ids"
+    )
+
+
 def _listed(labels: str) -> Column:
     return F.array_join(F.sort_array(F.array_distinct(labels)), ",")

@@ -13,6 +13,7 @@ from itertools import accumulate
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tarnhouse.llm.components import both_ways
 from tarnhouse.llm.documents import ids_and_texts
 from tarnhouse.llm.ordering import with_rank
 from tarnhouse.llm.workspace import Workspace
@@ -55,8 +56,7 @@ def shard_graph(nodes: DataFrame, links: DataFrame, n_shards: int, max_passes: i
 def _shard(work: Workspace, nodes: DataFrame, links: DataFrame, n_shards: int, max_passes: int) -> DataFrame:
     whole, rest = divmod(nodes.count(), n_shards)
     capacities = [whole + (shard < rest) for shard in range(n_shards)]
-    both_ways = F.expr("inline(array(struct(node, other), struct(other AS node, node AS other)))")
-    edges = work.store(links.where("node != other").select(both_ways).distinct())
+    edges = work.store(both_ways(links.where("node != other")).distinct())
     linked = _propagate(work, edges, capacities, max_passes).select("node", "shard")
 
     free = with_rank(work, work.store(nodes.join(linked, "node", "left_anti")), [], _shuffled(), "rank")

@@ -12,13 +12,17 @@ from pyspark.sql import functions as F
 from tarnhouse.session import session_with
 from tarnhouse.storage.scratch import WorkingFolder, shared_folder
 
-_SETTINGS = {
-    # Every step ends in a table, so nothing reads its shuffle files again.
-    "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
-    "spark.sql.parquet.compression.codec": "zstd",
+MAX_BROADCAST_BYTES = 48 << 20
+
+# Every step ends in a table, so nothing reads its shuffle files again.
+_SETTINGS = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
+
+# Some steps have rows of megabytes, so the writer must look at its buffers from the first row on.
+_WRITE_OPTIONS = {
+    "compression": "zstd",
     "parquet.compression.codec.zstd.level": "1",
+    "parquet.page.size.row.check.min": "1",
 }
-_MAX_BROADCAST_BYTES = 32 << 20
 
 
 class Workspace(WorkingFolder):
@@ -28,14 +32,14 @@ class Workspace(WorkingFolder):
     the running step, and gives joins the plain sides on which adaptive execution splits hot keys.
     """
 
-    def __init__(self, spark: SparkSession, label: str, settings: Mapping[str, str] | None = None):
+    def __init__(self, spark: SparkSession, label: str):
         super().__init__(spark, label)
         self._caller, self._label = spark, label
-        self.spark = session_with(spark, {**_SETTINGS, **(settings or {})})
+        self.spark = session_with(spark, _SETTINGS)
 
-    def store(self, rows: DataFrame) -> DataFrame:
-        """Write a step's rows and read them back."""
-        return _write_and_read(rows, self.new_path(), self.spark)
+    def store(self, rows: DataFrame, path: str | None = None, partition_by: list[str] | None = None) -> DataFrame:
+        """Write a step's rows, inside the workspace unless they are to be kept at some path, and read them back."""
+        return _write_and_read(rows, path or self.new_path(), self.spark, partition_by)
 
     def store_measured(self, rows: DataFrame, **measures: Column) -> tuple[DataFrame, dict[str, Any]]:
         """Store rows, and compute some aggregates of them on the way."""
@@ -48,17 +52,19 @@ class Workspace(WorkingFolder):
         return stored, measured["n_rows"]
 
     def store_for_join(self, rows: DataFrame) -> DataFrame:
-        """Store the smaller side of a join. It is broadcast if its rows, as text, fit into 32 MB, and else shuffled."""
+        """Store the smaller side of a join. It is broadcast if its rows, as text, fit into 48 MB, and else shuffled."""
         stored, measured = self.store_measured(rows, n_bytes=F.sum(F.octet_length(F.struct("*").cast("string"))))
-        return F.broadcast(stored) if (measured["n_bytes"] or 0) <= _MAX_BROADCAST_BYTES else stored
+        return F.broadcast(stored) if (measured["n_bytes"] or 0) <= MAX_BROADCAST_BYTES else stored
 
     def result(self, rows: DataFrame) -> DataFrame:
         """Write the job's result to a shared folder that outlasts the block, and read it in the caller's session."""
         return _write_and_read(rows, shared_folder(self._caller, f"{self._label}-result"), self._caller)
 
 
-def _write_and_read(rows: DataFrame, path: str, reader: SparkSession) -> DataFrame:
-    rows.write.option("parquet.compression.codec.zstd.level", 1).parquet(path, compression="zstd")
+def _write_and_read(
+    rows: DataFrame, path: str, reader: SparkSession, partition_by: list[str] | None = None
+) -> DataFrame:
+    rows.write.options(**_WRITE_OPTIONS).parquet(path, partitionBy=partition_by)
     return reader.read.schema(rows.schema).parquet(path)
 
 
