@@ -12,6 +12,7 @@ from __future__ import annotations
 import math
 from collections.abc import Sequence
 from dataclasses import dataclass
+from itertools import takewhile
 
 import numpy as np
 import pyarrow as pa
@@ -78,15 +79,18 @@ class Summary:
         counts = self.count_of(ids)
         return np.where(ids == UNKNOWN, freed or 1, counts - self.loss(1, counts)) / (self.n_tokens + (freed == 0))
 
+    def spreads(self) -> np.ndarray:
+        """For the first ids, those with over an eighth of a shard's tokens, how many shards share what follows each."""
+        portion = max(1.0, self.n_tokens / self.n_shards / 8)
+        classes = takewhile(lambda pair: pair[0] > portion, zip(self.word_counts, self.n_words))
+        return np.repeat(*zip((self.n_shards, FIRST_WORD), *((math.ceil(count / portion), n) for count, n in classes)))
+
     def shard_of(self, previous: np.ndarray, *salts: np.ndarray) -> np.ndarray:
         """Where n-grams and contexts go, by the word before the predicted one, which all their shortenings share.
 
-        A word with more than an eighth of a shard's tokens is spread over several shards by the ``salts``.
+        If that word is spread over several shards, the ``salts`` choose among them.
         """
-        portion = max(1.0, self.n_tokens / self.n_shards / 8)
-        common = [(math.ceil(count / portion), n) for count, n in zip(self.word_counts, self.n_words) if count > portion]
-        spreads = np.repeat(*zip((self.n_shards, FIRST_WORD), *common))
-        positions = (scrambled(previous) >> 2).astype(np.int64)
+        positions, spreads = (scrambled(previous) >> 2).astype(np.int64), self.spreads()
         rows = np.flatnonzero(previous < len(spreads))
         salt = np.zeros(len(rows), np.uint64)
         for column in salts:
@@ -96,7 +100,7 @@ class Summary:
 
 
 class Shard:
-    """The counts and contexts that it takes to evaluate the n-grams whose last two words belong to one shard."""
+    """The ``counts`` of the n-grams whose last two words belong to one shard, and their ``contexts``."""
 
     def __init__(self, summary: Summary, tables: pa.Table):
         self._summary, self._tables = summary, tables
@@ -104,14 +108,20 @@ class Shard:
     def table(self, kind: str, order: int) -> list[np.ndarray]:
         return gather(self._tables.filter((pc.field("kind") == kind) & (pc.field("order") == order))["chunk"])
 
-    def probability(self, ngrams: Columns, order: int) -> np.ndarray:
-        """The probability of each n-gram's token after the ``order - 1`` words before it."""
+    def probability(self, ngrams: Columns, order: int) -> tuple[np.ndarray, np.ndarray]:
+        """The probability of each n-gram's token after the ``order - 1`` words before it.
+
+        Also returns the highest order at which this shard has the token's context. Longer contexts count with a weight
+        of 1. That is final unless their last word is spread, in which case other shards may have seen them.
+        """
         if order == 1:
-            return self._summary.word_probability(ngrams[1])
+            return self._summary.word_probability(ngrams[1]), np.ones_like(ngrams[1])
         [counts] = look_up(self.table("counts", order), ngrams[:order], [0])
-        totals, backoffs = look_up(self.table("contexts", order), context_of(ngrams[:order]), [1, 1.0])
-        probabilities = (counts - self._summary.loss(order, counts)) / totals
-        unseen = np.flatnonzero(counts == 0)
+        totals, backoffs = look_up(self.table("contexts", order), context_of(ngrams[:order]), [0, 1.0])
+        probabilities = (counts - self._summary.loss(order, counts)) / np.maximum(totals, 1)
+        known_orders, unseen = np.full(len(counts), order), np.flatnonzero(counts == 0)
         if len(unseen):
-            probabilities[unseen] = backoffs[unseen] * self.probability(take(ngrams, unseen), order - 1)
-        return probabilities
+            shorter, shorter_orders = self.probability(take(ngrams, unseen), order - 1)
+            probabilities[unseen] = backoffs[unseen] * shorter
+            known_orders[unseen] = np.where(totals[unseen] > 0, order, shorter_orders)
+        return probabilities, known_orders

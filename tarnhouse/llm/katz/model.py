@@ -1,8 +1,11 @@
 """Training the model and scoring with it, as shuffles between blocks of texts and shards of n-grams.
 
-No n-gram is pruned. A model's folder has its ``vocabulary``, a small ``summary.json``, and ``tables`` partitioned by
-``kind`` and ``order``, whose rows are the chunks of each shard. ``counts`` has each n-gram's ids and count, and
-``contexts`` has each context's ids, total and backoff weight.
+No n-gram is pruned. A model's folder has its ``vocabulary``, a small ``summary.json``, and tables partitioned by
+``order`` and ``kind``, whose rows are the chunks of each shard:
+
+* ``counts`` has the ids and count of each n-gram.
+* ``contexts`` has the ids, total and backoff weight of each context, in every shard that has one of its n-grams.
+* ``spread_contexts`` has those that end in a spread word once more, in a shard that their own words decide.
 """
 
 from __future__ import annotations
@@ -17,9 +20,10 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
 from tarnhouse.llm.katz import corpus
-from tarnhouse.llm.katz.chunks import CHUNKS, deal, distinct, gather, pack, stable_order, sum_by, take
+from tarnhouse.llm.katz.chunks import CHUNKS, deal, distinct, gather, look_up, pack, stable_order, sum_by, take
 from tarnhouse.llm.katz.corpus import Block
 from tarnhouse.llm.katz.estimates import MAX_DISCOUNTED, Shard, Summary, backoff_weights, context_of, good_turing_losses
 from tarnhouse.llm.workspace import Workspace
@@ -27,6 +31,9 @@ from tarnhouse.storage.filesystem import Folder
 
 SHARD_TOKENS = 750_000
 
+_TABLES = f"{CHUNKS}, order LONG, kind STRING"
+_SCORES = "row LONG, score DOUBLE"
+_ANSWERS = pa.schema(dict(row=pa.int64(), score=pa.float64(), shard=pa.int64(), chunk=pa.binary(), order=pa.int64()))
 _BASELINE_PSEUDO_COUNT = 0.1
 _SMALL_COUNTS = range(MAX_DISCOUNTED + 2)
 # Scoring takes the shards in so many turns, each of which frees its shuffle files before the next begins.
@@ -64,7 +71,8 @@ class KatzModel:
             return _score(work, self, work.store(corpus.encode(blocks, vocabulary)), shard_tokens)
 
     def tables(self, spark: SparkSession) -> DataFrame:
-        return spark.read.schema(f"{CHUNKS}, kind STRING, order INT").parquet(f"{self.folder}/tables")
+        counts, weights = (spark.read.schema(_TABLES).parquet(f"{self.folder}/{name}") for name in ("counts", "weights"))
+        return counts.unionByName(weights)
 
 
 def train_and_score(
@@ -93,9 +101,10 @@ def _train(
     word_losses = good_turing_losses([n_words.get(count, 0) for count in _SMALL_COUNTS])
     summary = Summary(order, n_shards, list(n_words), list(n_words.values()), [word_losses])
 
-    model = KatzModel(folder, _write_counts(work, summary, blocks, f"{folder}/tables/kind=counts"))
+    model = KatzModel(folder, _write_counts(work, summary, blocks, f"{folder}/counts"))
+    Folder(work.spark, folder).create("weights")
     for level in range(2, order + 1):
-        work.store(_contexts(work.spark, model, level), f"{folder}/tables/kind=contexts/order={level}")
+        work.store(_contexts(work.spark, model, level), f"{folder}/weights/order={level}", partition_by=["kind"])
     Folder(work.spark, folder).write_text("summary.json", json.dumps(asdict(model.summary)))
     return model, blocks
 
@@ -128,7 +137,7 @@ def _write_counts(work: Workspace, summary: Summary, blocks: DataFrame, path: st
 
     added = blocks.mapInArrow(count_blocks, CHUNKS).groupBy("shard").applyInArrow(add_up, CHUNKS)
     counts = added.groupBy("shard").applyInArrow(shorten, f"{CHUNKS}, order LONG, n ARRAY<LONG>")
-    stored = work.store(counts, path, partition_by=["order"])
+    stored = work.store(counts.withColumn("kind", F.lit("counts")), path, partition_by=["order", "kind"])
     n_with_count = dict(stored.groupBy("order").agg(F.array(*(F.sum(stored.n[n]) for n in _SMALL_COUNTS))).collect())
     unseen = [0] * len(_SMALL_COUNTS)
     losses = [good_turing_losses(n_with_count.get(order, unseen)) for order in range(2, summary.order + 1)]
@@ -145,39 +154,55 @@ def _contexts(spark: SparkSession, model: KatzModel, order: int) -> DataFrame:
     def sum_in_shard(tables: pa.Table) -> pa.Table:
         shard = Shard(summary, tables)
         *ngrams, counts = shard.table("counts", order)
-        sums = sum_by(context_of(ngrams), counts, summary.loss(order, counts), shard.probability(ngrams, order - 1))
+        shorter, _ = shard.probability(ngrams, order - 1)
+        sums = sum_by(context_of(ngrams), counts, summary.loss(order, counts), shorter)
         senders = np.full(len(sums[0]), tables["shard"][0].as_py())
         return deal([*sums, senders], summary.shard_of(*sums[: order - 1]))
 
     def weigh(chunks: pa.Table) -> pa.Table:
-        *contexts, counts, freed, shorter_mass, senders = gather(chunks["chunk"])
-        _, groups = distinct(contexts)
+        *parts, counts, freed, shorter_mass, senders = gather(chunks["chunk"])
+        contexts, groups = distinct(parts)
         totals, weights = backoff_weights(*(np.bincount(groups, part) for part in (counts, freed, shorter_mass)))
-        return deal([*contexts, totals.astype(np.int64)[groups], weights[groups]], senders)
+        weighed = [*contexts, totals.astype(np.int64), weights]
+        spread = take(weighed, contexts[0] < len(summary.spreads()))
+        kept = deal(spread, np.full(len(spread[0]), chunks["shard"][0].as_py()))
+        returned = deal(take(weighed, groups), senders)
+        return pa.concat_tables([_with(returned, "kind", "contexts"), _with(kept, "kind", "spread_contexts")])
 
-    tables = model.tables(spark).where(F.col("order").isin(order - 1, order))
-    return tables.groupBy("shard").applyInArrow(sum_in_shard, CHUNKS).groupBy("shard").applyInArrow(weigh, CHUNKS)
+    tables = model.tables(spark).where(F.col("order").isin(order - 1, order)).where("kind != 'spread_contexts'")
+    sums = tables.groupBy("shard").applyInArrow(sum_in_shard, CHUNKS)
+    return sums.groupBy("shard").applyInArrow(weigh, f"{CHUNKS}, kind STRING")
 
 
 def _score(work: Workspace, model: KatzModel, blocks: DataFrame, shard_tokens: int) -> DataFrame:
     """Send each token with its history to its shard, and add up by text what the shards find.
 
-    A shard that gets far more than its share of tokens is evaluated in several lanes, each with a copy of it.
+    A shard that gets far more than its share of tokens is evaluated in several lanes, each with a copy of it. Where a
+    token backs off from a context that only other shards can know, that context goes on to fetch its weight.
     """
-    summary = model.summary
+    summary, tables = model.summary, model.tables(work.spark)
     loads = blocks.mapInArrow(partial(_loads, summary), "shard LONG, n_tokens LONG").groupBy("shard")
     lanes = work.store_for_join(loads.agg(F.ceil(F.sum("n_tokens") / (1.5 * shard_tokens)).alias("n_lanes")))
 
-    def scores_in(turn: int) -> DataFrame:
+    def answers_in(turn: int) -> DataFrame:
         tokens = blocks.mapInArrow(partial(_ask, summary, turn), CHUNKS).join(lanes, "shard")
-        tables = model.tables(work.spark).where(F.col("shard") % _N_TURNS == turn).join(lanes, "shard")
+        due = tables.where(f"kind != 'spread_contexts' AND shard % {_N_TURNS} = {turn}").join(lanes, "shard")
         asked = tokens.selectExpr("shard", "pmod(hash(chunk), n_lanes) AS lane", "chunk")
-        held = tables.selectExpr("shard", "explode(sequence(0, n_lanes - 1)) AS lane", "chunk", "kind", "order")
+        held = due.selectExpr("shard", "explode(sequence(0, n_lanes - 1)) AS lane", "chunk", "kind", "order")
         together = asked.groupBy("shard", "lane").cogroup(held.groupBy("shard", "lane"))
-        parts = together.applyInArrow(lambda chunks, own: _answer(summary, chunks, own), "row LONG, score DOUBLE")
-        return work.store(parts.groupBy("row").agg(F.sum("score").alias("score")))
+        return work.store(
+            together.applyInArrow(lambda chunks, own: _answer(summary, chunks, own), from_arrow_schema(_ANSWERS))
+        )
 
-    scores = reduce(DataFrame.union, map(scores_in, range(_N_TURNS))).groupBy("row").agg(F.sum("score").alias("score"))
+    answers = reduce(DataFrame.union, map(answers_in, range(_N_TURNS)))
+    backoffs = (
+        answers.where("chunk IS NOT NULL")
+        .groupBy("shard", "order")
+        .cogroup(tables.where("kind = 'spread_contexts'").groupBy("shard", "order"))
+        .applyInArrow(_back_off, _SCORES)
+    )
+    parts = answers.select("row", "score").where("row IS NOT NULL").union(backoffs)
+    scores = parts.groupBy("row").agg(F.sum("score").alias("score"))
     baselines = blocks.mapInArrow(
         partial(_baselines, summary), "row LONG, doc_id LONG, n_tokens LONG, n_known LONG, base_score DOUBLE"
     )
@@ -202,11 +227,33 @@ def _ask(summary: Summary, turn: int, batches: Iterator[pa.RecordBatch]) -> Iter
 
 
 def _answer(summary: Summary, chunks: pa.Table, tables: pa.Table) -> pa.Table:
+    """Rows with each text's part of the score, and rows with chunks of the contexts that are still to be weighed."""
+    answers = [_ANSWERS.empty_table()]
+    if len(chunks):
+        *ngrams, rows = gather(chunks["chunk"])
+        probabilities, known_orders = Shard(summary, tables).probability(ngrams, summary.order)
+        answers.append(_scores_by_text(rows, probabilities))
+        is_spread = ngrams[0] < len(summary.spreads())
+        for order in range(2, summary.order + 1):
+            passed_on = take([*context_of(ngrams[:order]), rows], is_spread & (known_orders < order))
+            answers.append(_with(deal(passed_on, summary.shard_of(*passed_on[:-1])), "order", order))
+    return pa.concat_tables(answers, promote_options="default")
+
+
+def _back_off(chunks: pa.Table, held: pa.Table) -> pa.Table:
     if not len(chunks):
-        return pa.table({"row": pa.array([], pa.int64()), "score": pa.array([], pa.float64())})
-    *ngrams, rows = gather(chunks["chunk"])
-    scores = np.log10(Shard(summary, tables).probability(ngrams, summary.order))
-    return pa.table(sum_by([rows], scores), ["row", "score"])
+        return _ANSWERS.empty_table().select(["row", "score"])
+    *contexts, rows = gather(chunks["chunk"])
+    _, weights = look_up(gather(held["chunk"]), contexts, [0, 1.0])
+    return _scores_by_text(rows, weights)
+
+
+def _scores_by_text(rows: np.ndarray, factors: np.ndarray) -> pa.Table:
+    return pa.table(sum_by([rows], np.log10(factors)), ["row", "score"])
+
+
+def _with(table: pa.Table, name: str, value: str | int) -> pa.Table:
+    return table.append_column(name, pa.repeat(value, len(table)))
 
 
 def _baselines(summary: Summary, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
