@@ -8,14 +8,16 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from tarnhouse.plans.feed.job import run_feed_curation
-from tarnhouse.plans.lake.export import IncrementalExport, slice_manifest
-from tarnhouse.plans.lake.job import run_flight_lake
-from tarnhouse.plans.lake.slices import BACKFILL, quarter_slices
+from tarnhouse.plans.lake.export import IncrementalExport, export_slices, slice_manifest
+from tarnhouse.plans.lake.job import publish_period, run_flight_lake
+from tarnhouse.plans.lake.layouts import load_check, open_lake
+from tarnhouse.plans.lake.market import HUB_MARKET, Market
+from tarnhouse.plans.lake.slices import BACKFILL, Slice, quarter_slices
 from tarnhouse.queries import all_queries
 from tarnhouse.session import build_session
 from tarnhouse.sources.stage import Stage
 from tarnhouse.storage.lakehouse import Lakehouse
-from tarnhouse.streaming.documents import folder_notices, run_document_intake
+from tarnhouse.streaming.documents import sync_folder
 from tarnhouse.streaming.events import DailyKpis, EventStream
 
 Command = Callable[[SparkSession, Namespace], DataFrame]
@@ -41,14 +43,41 @@ def main(argv: Sequence[str] | None = None) -> None:
 
 def lake(spark: SparkSession, args: Namespace) -> DataFrame:
     """Export a quarter of each year to CSV, open the external tables and build the market mart."""
-    slices = quarter_slices(args.years, args.quarter)
-    return run_flight_lake(_house(spark, args), spark.read.parquet(args.flights), args.lake, slices)
+    [usual_year] = HUB_MARKET.years
+    year = args.market_year or (usual_year if usual_year in args.years else max(args.years))
+    slices, market = quarter_slices(args.years, args.quarter), _market(args, [year])
+    return run_flight_lake(_house(spark, args), spark.read.parquet(args.flights), args.lake, slices, market)
+
+
+def mart(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Export a quarter of each year, and store a mart of its own for that hub and period."""
+    flights = spark.read.parquet(args.flights)
+    return publish_period(_house(spark, args), flights, args.lake, _market(args, args.years)).stored_averages()
 
 
 def export(spark: SparkSession, args: Namespace) -> DataFrame:
-    """Export again the months that have received flights since the last run."""
-    flights, stage = spark.read.parquet(args.flights), Stage(spark, args.lake)
-    return slice_manifest(stage, flights.schema, IncrementalExport(_house(spark, args), stage).run(flights))
+    """Export one month, or else all months that have received flights since the last run."""
+    house, flights, stage = _house(spark, args), spark.read.parquet(args.flights), Stage(spark, args.lake)
+    if args.month:
+        export_slices(house, flights, stage, slices := [Slice.of_month(*args.month)])
+    else:
+        slices = IncrementalExport(house, stage).run(flights)
+    return slice_manifest(stage, flights.schema, slices)
+
+
+def refresh(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Open the external tables over a lake as it is now, and count each one's files, refusals and rows."""
+    return load_check(open_lake(_house(spark, args), Stage(spark, args.lake)))
+
+
+def files(spark: SparkSession, args: Namespace) -> DataFrame:
+    """List the files of a lake with their sizes and times."""
+    return Stage(spark, args.lake).list_files(args.prefix).orderBy("file_path")
+
+
+def show(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Read a stored table by name, such as modeled.market_averages, without its sources."""
+    return _house(spark, args).table(args.table)
 
 
 def feed(spark: SparkSession, args: Namespace) -> DataFrame:
@@ -67,7 +96,7 @@ def documents(spark: SparkSession, args: Namespace) -> DataFrame:
     """Extract the PDFs that have changed in a folder, and publish their text with the claims."""
     house = _house(spark, args)
     house.attach("raw.claims", args.claims)
-    return run_document_intake(house, folder_notices(house, args.stage), "raw.claims").published()
+    return sync_folder(house, args.stage, "raw.claims")
 
 
 def query(spark: SparkSession, args: Namespace) -> DataFrame:
@@ -79,6 +108,10 @@ def _house(spark: SparkSession, args: Namespace) -> Lakehouse:
     return Lakehouse(spark, args.root, args.name)
 
 
+def _market(args: Namespace, years: Sequence[int]) -> Market:
+    return Market(args.hub, tuple(args.destinations), tuple(years), f"Q{args.quarter}")
+
+
 def _parser() -> ArgumentParser:
     parser = ArgumentParser(prog="tarnhouse", description=__doc__)
     commands = parser.add_subparsers(dest="command", required=True)
@@ -100,11 +133,23 @@ def _parser() -> ArgumentParser:
             job.add_argument(f"--{name}", required=True, help=meaning)
         return job
 
+    def add_period_job(run: Command) -> ArgumentParser:
+        job = add_job(run, **lake_inputs)
+        job.add_argument("--years", type=int, nargs="+", default=sorted({one.year for one in BACKFILL}))
+        job.add_argument("--quarter", type=int, choices=range(1, 5), default=1)
+        job.add_argument("--hub", default=HUB_MARKET.origin, help="the market's origin (default: %(default)s)")
+        job.add_argument("--destinations", nargs="+", default=HUB_MARKET.destinations, metavar="CODE")
+        return job
+
     lake_inputs = {"flights": "the flights table as Parquet", "lake": "the folder of the CSV lake"}
-    backfill = add_job(lake, **lake_inputs)
-    backfill.add_argument("--years", type=int, nargs="+", default=sorted({one.year for one in BACKFILL}))
-    backfill.add_argument("--quarter", type=int, choices=range(1, 5), default=1)
-    add_job(export, **lake_inputs)
+    add_period_job(lake).add_argument("--market-year", type=int, help="default: 2019 if exported, else the last year")
+    add_period_job(mart)
+    add_job(export, **lake_inputs).add_argument("--month", type=int, nargs=2, metavar=("YEAR", "MONTH"))
+    add_job(refresh, lake=lake_inputs["lake"])
+    listing = add_command(files)
+    listing.add_argument("--lake", required=True, help=lake_inputs["lake"])
+    listing.add_argument("--prefix", default="", help="only paths that start like this")
+    add_job(show).add_argument("table", metavar="TABLE", help="<layer>.<table>")
     add_job(feed, feed="the folder of JSON and CSV files", travellers="the profile revisions as Parquet")
     add_job(events, feed="the folder of JSON and CSV files")
     add_job(documents, stage="the folder of documents", claims="the claims table as Parquet")

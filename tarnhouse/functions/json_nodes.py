@@ -6,6 +6,9 @@ text means that a value of an unexpected shape can't fail the parse or blank its
 Left to itself, ``from_json`` would lose two things that way. It can't tell the string ``"[1]"`` from the array
 ``[1]``, and it passes numbers through a double, which respells ``1.50`` and drops digits of long amounts. The rare
 lines where either could happen have their scalars rewritten as marked strings before they are parsed.
+
+It also can't make text of a node that is nested a thousand deep, although it can check and skip one. Such a line is
+checked whole, and its nodes are taken from a copy whose containers are emptied at a depth far below any declared key.
 """
 
 from __future__ import annotations
@@ -28,27 +31,48 @@ _STABLE_NUMBER = r"(?:0|-?[1-9]\d*+|-?(?:0(?!\.000)|[1-9]\d{0,6})\.(?:0|\d{0,7}[
 _FRAGILE_VALUE = rf':(?<=["\s]:)\s*+(?:(?=[\d-])(?!{_STABLE_NUMBER}[\s,}}])|"\\u00[57][bB])'
 # Everything up to the next scalar that isn't a key, and then that string or number.
 _NEXT_SCALAR = rf'\G((?:[^"\d-]++|"{_STRING_BODY}"\s*+:)*+)(?:"({_STRING_BODY})"|({_NUMBER})(?!\s*+:))'
+# A bracket, or all that stands between two of them.
+_BRACKET_OR_REST = rf'(?s)(?:"{_STRING_BODY}"|[^"\[\]{{}}]++)++|.'
+_NODE_DEPTH = 900
 
 _STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "columnNameOfCorruptRecord": "broken"}
+_UNLIMITED = dict.fromkeys(("maxNestingDepth", "maxNumLen", "maxStringLen"), str(2**31 - 1))
 
 
 def parse_line(line: str, keys: Iterable[str]) -> Column:
     """Parse a column of JSON lines. Give the result a name and pass that to :func:`whole_object`.
 
     Spark's parser ignores whatever follows the first value. So the line is parsed as the first element of an array
-    whose second element, a seal, is found only if nothing else stands in between.
+    whose second element, a seal, is found only if nothing else stands in between. The seal is a hash of the line, so
+    no line can bring its own.
     """
     text = F.col(line)
     needs_marks = text.contains('"{') | text.contains('"[') | text.rlike(_FRAGILE_VALUE)
     prepared = F.when(needs_marks, F.regexp_replace(text, _NEXT_SCALAR, f'$1"{_MARK}$2$3"')).otherwise(text)
-    sealed = F.concat(F.lit('{"pair":['), prepared, F.lit(',{"_seal":"intact"}]}'))
-    return F.from_json(sealed, f"pair ARRAY<STRUCT<{text_columns([*keys, '_seal'])}>>, broken STRING", _STRICT)
+    seal, may_be_deep = F.xxhash64(text).cast("string"), F.octet_length(text) > 2 * _NODE_DEPTH
+    with_copy = F.concat(_emptied_below(prepared, _NODE_DEPTH), F.lit(',{"_whole":'), text, F.lit(","))
+    pair = F.when(may_be_deep & (F.regexp_count(text, F.lit(r"[\[{]")) > _NODE_DEPTH), with_copy)
+    opened = pair.otherwise(F.concat(prepared, F.lit(",{")))
+    sealed = F.concat(F.lit('{"pair":['), opened, F.lit('"_seal":"'), seal, F.lit('"}]}'))
+    schema = f"pair ARRAY<STRUCT<{text_columns([*keys, '_seal'])}>>, broken STRING"
+    return F.struct(F.from_json(sealed, schema, _STRICT | _UNLIMITED).alias("found"), seal.alias("seal"))
+
+
+def _emptied_below(text: Column, max_depth: int) -> Column:
+    def step(state: Column, token: Column) -> Column:
+        depth = state.depth + token.isin("[", "{").cast("int") - token.isin("]", "}").cast("int")
+        kept = F.when(F.least(state.depth, depth) < max_depth, F.concat(state.kept, token)).otherwise(state.kept)
+        return F.struct(depth.alias("depth"), kept.alias("kept"))
+
+    tokens = F.regexp_extract_all(text, F.lit(_BRACKET_OR_REST), 0)
+    return F.aggregate(tokens, F.struct(F.lit(0).alias("depth"), F.lit("").alias("kept")), step).kept
 
 
 @SqlFunction
 def whole_object(parsed: str) -> str:
     """A struct of the nodes under the declared keys; null unless the line is exactly one standard JSON object."""
-    return f"CASE WHEN {parsed}.broken IS NULL AND get({parsed}.pair, 1)._seal = 'intact' THEN {parsed}.pair[0] END"
+    is_sealed = f"{parsed}.found.broken IS NULL AND get({parsed}.found.pair, 1)._seal = {parsed}.seal"
+    return f"CASE WHEN {is_sealed} THEN {parsed}.found.pair[0] END"
 
 
 @SqlFunction
@@ -65,4 +89,4 @@ def members(node: str, schema: str) -> Column:
     The schema may declare nodes (``STRING``) and structs or arrays of nodes. At any greater depth, Spark's parser
     wouldn't find its way on after a misshapen value.
     """
-    return F.when(F.startswith(node, F.lit("{")), F.from_json(node, schema))
+    return F.when(F.startswith(node, F.lit("{")), F.from_json(node, schema, _UNLIMITED))

@@ -5,32 +5,29 @@ Every step is written to shared storage, so plans stay small and a lost executor
 
 from __future__ import annotations
 
-from itertools import count
-
 from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
-from tarnhouse.storage.scratch import materialize, shared_folder
+from tarnhouse.storage.scratch import WorkingFolder, materialize
 
 
-class _Steps:
+class _Steps(WorkingFolder):
     """The stored results of a search's steps, which all have the columns of the first."""
 
     def __init__(self, first: DataFrame):
+        super().__init__(first.sparkSession, "search")
         self._spark = first.sparkSession
-        self._folder = shared_folder(self._spark, "search")
-        self._numbers = count()
         self._schema = first.schema
 
     def add(self, rows: DataFrame, is_open: Column) -> tuple[DataFrame, int]:
         """Store a step. Return its rows that need another step, and their number."""
         tally = Observation()
         counted = rows.observe(tally, F.count(F.when(is_open, 1)).alias("n_open"))
-        stored = materialize(counted, f"{self._folder}/step-{next(self._numbers)}")
+        stored = materialize(counted, self.new_path())
         return stored.where(is_open), tally.get["n_open"]
 
     def all_rows(self) -> DataFrame:
-        return self._spark.read.schema(self._schema).parquet(self._folder, recursiveFileLookup=True)
+        return self._spark.read.schema(self._schema).parquet(self.uri, recursiveFileLookup=True)
 
 
 def fewest_hops(edges: DataFrame, graph: str, start: str) -> DataFrame:
@@ -40,20 +37,21 @@ def fewest_hops(edges: DataFrame, graph: str, start: str) -> DataFrame:
     result has a row for each graph and ``node``, with ``n_hops`` and the smallest ``previous`` node on a shortest
     way. Both are null if the node can't be reached.
     """
-    edges = materialize(edges.select(graph, "source", "target").distinct())
-    nodes = edges.select(graph, F.explode(F.array("source", "target")).alias("node")).distinct()
-    step = nodes.where(F.col("node") == start).selectExpr("*", "0L AS n_hops", "string(NULL) AS previous")
-    steps = _Steps(step)
-    while True:
-        frontier, n_reached = steps.add(step, is_open=F.lit(True))
-        if not n_reached:
-            return nodes.join(steps.all_rows(), [graph, "node"], "left")
-        step = (
-            edges.join(frontier.withColumnRenamed("node", "source"), [graph, "source"])
-            .groupBy(graph, F.col("target").alias("node"))
-            .agg((F.min("n_hops") + 1).alias("n_hops"), F.min("source").alias("previous"))
-            .join(steps.all_rows(), [graph, "node"], "left_anti")
-        )
+    with WorkingFolder(edges.sparkSession, "edges") as folder:
+        edges = materialize(edges.select(graph, "source", "target").distinct(), folder.uri)
+        nodes = edges.select(graph, F.explode(F.array("source", "target")).alias("node")).distinct()
+        step = nodes.where(F.col("node") == start).selectExpr("*", "0L AS n_hops", "string(NULL) AS previous")
+        with _Steps(step) as steps:
+            while True:
+                frontier, n_reached = steps.add(step, is_open=F.lit(True))
+                if not n_reached:
+                    return materialize(nodes.join(steps.all_rows(), [graph, "node"], "left"))
+                step = (
+                    edges.join(frontier.withColumnRenamed("node", "source"), [graph, "source"])
+                    .groupBy(graph, F.col("target").alias("node"))
+                    .agg((F.min("n_hops") + 1).alias("n_hops"), F.min("source").alias("previous"))
+                    .join(steps.all_rows(), [graph, "node"], "left_anti")
+                )
 
 
 def linked_groups(rows: DataFrame, node: str, parent: str) -> DataFrame:
@@ -74,19 +72,19 @@ def linked_groups(rows: DataFrame, node: str, parent: str) -> DataFrame:
         F.col(parent).alias("beyond"),
         F.when(F.isnull(parent), F.col(node)).alias("anchor"),
     )
-    steps = _Steps(step)
-    while True:
-        open_nodes, n_open = steps.add(step, is_open=F.isnull("anchor"))
-        settled = steps.all_rows().where("anchor IS NOT NULL")
-        if not n_open:
-            return settled.select(F.col("node").alias(node), "anchor")
-        onward = open_nodes.union(settled).selectExpr("node AS beyond", "struct(* EXCEPT (node)) AS next")
-        step = open_nodes.join(onward, "beyond", "left").selectExpr(
-            "node",
-            "least(smallest, next.smallest) AS smallest",
-            "next.last",
-            "next.beyond",
-            """CASE WHEN next IS NULL THEN last
-                    WHEN next.anchor IS NOT NULL THEN next.anchor
-                    WHEN next.smallest = smallest THEN smallest END AS anchor""",
-        )
+    with _Steps(step) as steps:
+        while True:
+            open_nodes, n_open = steps.add(step, is_open=F.isnull("anchor"))
+            settled = steps.all_rows().where("anchor IS NOT NULL")
+            if not n_open:
+                return materialize(settled.select(F.col("node").alias(node), "anchor"))
+            onward = open_nodes.union(settled).selectExpr("node AS beyond", "struct(* EXCEPT (node)) AS next")
+            step = open_nodes.join(onward, "beyond", "left").selectExpr(
+                "node",
+                "least(smallest, next.smallest) AS smallest",
+                "next.last",
+                "next.beyond",
+                """CASE WHEN next IS NULL THEN last
+                        WHEN next.anchor IS NOT NULL THEN next.anchor
+                        WHEN next.smallest = smallest THEN smallest END AS anchor""",
+            )

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import json
+import sys
 from collections.abc import Iterator
 
 import pyarrow as pa
@@ -38,7 +39,7 @@ def discover_shapes(documents: DataFrame, text: str, time: str) -> DataFrame:
 
 
 def _count_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    decoder = json.JSONDecoder(parse_int=float, parse_constant=_refuse)
+    decoder = _new_decoder()
     for batch in batches:
         texts, times = batch.sort_by(batch.schema.names[1]).columns
         sightings: dict[tuple[str, type], list[int]] = {}
@@ -59,8 +60,8 @@ def _count_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
 
 def _shapes(decoder: json.JSONDecoder, text: str) -> list[tuple[str, type]]:
     try:
-        document = decoder.decode(text)
-    except (ValueError, RecursionError):
+        document = _decode(decoder, text)
+    except ValueError:
         return []
     values = list(document.items()) if type(document) is dict else []
     for path, value in values:
@@ -71,5 +72,24 @@ def _shapes(decoder: json.JSONDecoder, text: str) -> list[tuple[str, type]]:
     return [(path, type(value)) for path, value in values]
 
 
+def _decode(decoder: json.JSONDecoder, text: str) -> object:
+    try:
+        return decoder.decode(text)
+    except RecursionError:
+        # The fast scanner is bound by the machine's stack. The one written in Python has only a limit that can be
+        # raised.
+        deep, usual_limit = _new_decoder(), sys.getrecursionlimit()
+        deep.scan_once = json.scanner.py_make_scanner(deep)
+        sys.setrecursionlimit(usual_limit + 2 * len(text))
+        try:
+            return deep.decode(text)
+        finally:
+            sys.setrecursionlimit(usual_limit)
+
+
+def _new_decoder() -> json.JSONDecoder:
+    return json.JSONDecoder(parse_int=float, parse_constant=_refuse)
+
+
 def _refuse(constant: str) -> None:
     raise ValueError(f"{constant} is not standard JSON")

@@ -4,14 +4,23 @@ from __future__ import annotations
 
 from collections.abc import Callable, Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame, Observation
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tarnhouse.storage.scratch import WorkingFolder, materialize
+from tarnhouse.storage.scratch import WorkingFolder, broadcast_if_small, materialize
 from tarnhouse.storage.tables import KeyedTable, VersionedTable
 
 Combiner = Callable[[Column, Column], Column]
 
+_MAX_LISTED_KEYS = 200
+
+
+def is_next_delivery(delivery_no: int, last_no: int) -> bool:
+    """False for a delivery that was merged before. Skipping a number is an error, lest it pass for a repeat later."""
+    if not 1 <= delivery_no <= last_no + 1:
+        raise ValueError(f"delivery {last_no + 1} is due, not {delivery_no}")
+    return delivery_no > last_no
+
 
 def merge_newest(
     table: KeyedTable,
@@ -31,20 +40,31 @@ def merge_newest(
     if not table.exists:
         nothing = F.lit(None).cast(delivery.select(*values).schema.toNullable())
         first_rows = delivery.select(*keys, *values, nothing.alias("previous"), F.lit("inserted").alias("outcome"))
-        table.apply(batch_no, first_rows)
+        table.apply(batch_no, first_rows.sortWithinPartitions(*keys))
         return
 
     with WorkingFolder(delivery.sparkSession, "merge") as folder:
-        lowest = Observation()
-        delivery = materialize(delivery.observe(lowest, F.min(keys[0]).cast("string").alias("key")), folder.uri)
-        # Keys such as dates and ids grow with time, so the lower bound lets Parquet skip most of an old table. What
-        # remains is cut down to the delivered keys, without a shuffle if the delivery is small.
-        bound = F.lit(lowest.get["key"]).cast(delivery.schema[keys[0]].dataType)
-        stored = table.read().where(F.col(keys[0]) >= bound).join(delivery, keys, "left_semi")
+        delivery = materialize(delivery, folder / "delivery")
+        delivered_keys = broadcast_if_small(delivery.select(*keys), folder / "keys")
+        stored = table.rows_for(delivered_keys, _covering(delivery, keys[0]))
         pairs = delivery.select(*keys, F.struct(*values).alias("delivered")).join(
             stored.select(*keys, F.struct(*values).alias("previous")), keys, "left"
         )
-        table.apply(batch_no, _resolved(pairs, order, combine or {}).select(*keys, *values, "previous", "outcome"))
+        merged = _resolved(pairs, order, combine or {}).select(*keys, *values, "previous", "outcome")
+        table.apply(batch_no, merged.sortWithinPartitions(*keys))
+
+
+def _covering(delivery: DataFrame, key: str) -> Column:
+    """A filter that all delivered values of a key pass, by which Parquet skips pages of the sorted stored rows.
+
+    Few values, such as a delivery's dates, are listed, so that one late row doesn't pull in all that lies between.
+    """
+    key_type = delivery.schema[key].dataType
+    values = delivery.select(F.col(key).cast("string")).distinct().take(_MAX_LISTED_KEYS + 1)
+    if len(values) <= _MAX_LISTED_KEYS:
+        return F.col(key).isin([F.lit(value).cast(key_type) for (value,) in values])
+    bounds = delivery.agg(F.min(key).cast("string"), F.max(key).cast("string")).first()
+    return F.col(key).between(*(F.lit(bound).cast(key_type) for bound in bounds))
 
 
 def _resolved(pairs: DataFrame, order: Sequence[str], combine: Mapping[str, Combiner]) -> DataFrame:

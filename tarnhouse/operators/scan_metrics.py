@@ -4,7 +4,8 @@ from __future__ import annotations
 
 import time
 from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
+from statistics import median
 
 from pyspark.sql import DataFrame
 
@@ -37,6 +38,11 @@ def measure(query: DataFrame) -> Measurement:
     return Measurement(result.n_rows, total("numPartitions"), total("numFiles"), total("filesSize"), seconds)
 
 
+def measure_warm(query: DataFrame, n_runs: int = 3) -> Measurement:
+    """Like :func:`measure`, but with the median time of several runs after a first one that compiles the query."""
+    return replace(measure(query), seconds=median(measure(query).seconds for _ in range(n_runs)))
+
+
 def _file_scans(plan) -> Iterator:
     leaves = plan.collectLeaves()
     for leaf in (leaves.apply(place) for place in range(leaves.size())):

@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tarnhouse.functions.columns import time_literal
-from tarnhouse.storage.scratch import materialize
+from tarnhouse.storage.scratch import WorkingFolder, materialize
 
 # The kinds of row within an hour, in the order that they take when their times are equal.
 _OPENING, _GIVER, _READER = range(3)
@@ -78,11 +78,8 @@ def validity_periods(states: DataFrame, keys: Sequence[str], time: str, attribut
     state = F.struct(*attributes)
     timeline = states.select(*keys, F.col(time).alias("valid_from"), *attributes)
     changes = with_neighbour(timeline, keys, "valid_from", state).where(~state.eqNullSafe(F.col("neighbour")))
-    starts = materialize(changes.drop("neighbour"))
-    return with_neighbour(starts, keys, "valid_from", F.col("valid_from"), later=True).select(
-        *keys,
-        "valid_from",
-        F.col("neighbour").alias("valid_to"),
-        *attributes,
-        F.isnull("neighbour").alias("is_current"),
-    )
+    with WorkingFolder(states.sparkSession, "starts") as folder:
+        starts = materialize(changes.drop("neighbour"), folder.uri)
+        periods = with_neighbour(starts, keys, "valid_from", F.col("valid_from"), later=True)
+        valid_to, is_current = F.col("neighbour").alias("valid_to"), F.isnull("neighbour").alias("is_current")
+        return materialize(periods.select(*keys, "valid_from", valid_to, *attributes, is_current))

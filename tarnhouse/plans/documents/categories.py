@@ -15,8 +15,6 @@ from tarnhouse.storage.scratch import WorkingFolder, materialize
 
 WORD_WEIGHTS = "modeled.category_word_weights"
 
-# Words are hashed, so the model has at most this many rows per category however large the vocabulary gets.
-_N_WORD_IDS = 1 << 16
 # An extra word that every letter holds. Its counts are the categories' sizes, and it gives every claim a score in each.
 _EVERY_LETTER = -1
 
@@ -77,6 +75,6 @@ def predict_categories(weights: DataFrame, letters: DataFrame) -> DataFrame:
 
 def _one_row_per_word(letters: DataFrame) -> DataFrame:
     words = F.array_distinct(F.regexp_extract_all(F.lower("doc_text"), F.lit(r"\p{L}+"), 0))
-    word_id = F.when(F.col("word") == "", _EVERY_LETTER).otherwise(F.pmod(F.hash("word"), _N_WORD_IDS))
+    word_id = F.when(F.col("word") == "", _EVERY_LETTER).otherwise(F.xxhash64("word"))
     exploded = letters.select("claim_ref", "category", F.explode(F.array_append(words, "")).alias("word"))
     return exploded.select("claim_ref", "category", word_id.alias("word_id"))

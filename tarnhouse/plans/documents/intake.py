@@ -13,6 +13,7 @@ from tarnhouse.operators.text_extraction import PageReader, extract_text
 from tarnhouse.plans.documents.notices import CHANGE_ORDER, IS_PDF, without_contents
 from tarnhouse.plans.documents.texts import with_named_claim
 from tarnhouse.storage.lakehouse import Lakehouse
+from tarnhouse.storage.scratch import WorkingFolder, broadcast_if_small
 from tarnhouse.storage.tables import KeyedTable
 from tarnhouse.storage.task_log import RowCounts, TaskLog
 
@@ -71,11 +72,12 @@ class DocumentIntake:
     def transform(self, notices: DataFrame, run_no: int) -> RowCounts:
         """Counts the ingested PDFs that are on the stage, and those of them that are readable."""
         self._merge_texts(notices, run_no)
-        touched = self.texts.read().join(self.files.changes(run_no), "file_path", "left_semi")
-        return RowCounts(*touched.agg(F.count("*"), F.count_if("readable")).first())
+        with WorkingFolder(self.house.spark, "paths") as folder:
+            paths = broadcast_if_small(self.files.changes(run_no).select("file_path"), folder.uri)
+            return RowCounts(*self.texts.rows_for(paths).agg(F.count("*"), F.count_if("readable")).first())
 
     def publish(self) -> int:
-        """Returns the number of readable documents that the view shows."""
+        """Returns the number of readable documents that the view shows, from their paths and flags alone."""
         self._define_view()
         return self.texts.read().where("readable").count()
 
@@ -92,10 +94,10 @@ class DocumentIntake:
         changed = self.files.changes(run_no).where(IS_PDF).where("sha256 IS DISTINCT FROM previous.sha256")
         uploads = (
             notices.where("file_bytes IS NOT NULL")
-            .join(changed, ["file_path", "change_id"], "left_semi")
+            .join(changed.select("file_path", "change_id", "sha256"), ["file_path", "change_id"])
             # Extraction costs far more than this shuffle, which spreads it over all cores however the notices came.
             .repartition("file_path", "change_id")
-            .select("file_path", F.sha2("file_bytes", 256).alias("sha256"), "file_bytes")
+            .select("file_path", "sha256", "file_bytes")
         )
         extracted = with_named_claim(extract_text(uploads, self.reader))
         self.texts.apply(run_no, extracted, deletions=changed.where("sha256 IS NULL"))

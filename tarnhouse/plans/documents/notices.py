@@ -1,21 +1,24 @@
 """A document stage, worked out from its change notices.
 
 A notice is a row ``change_id, file_path, changed_at, file_bytes``; null bytes mean that the file was removed. Notices
-may come late or twice, so a path's state is always that of its latest change, not of its last notice.
+may come late or twice, so a path's state is always that of its latest change, not of its last notice. No two
+notices of a path have the same id.
 """
 
 from __future__ import annotations
 
-from datetime import date, datetime
+from datetime import date
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tarnhouse.functions.columns import in_utc, time_literal
+from tarnhouse.functions.columns import in_utc
 from tarnhouse.functions.paths import file_name_of
 from tarnhouse.operators.newest import newest_per_key
-from tarnhouse.sources.stage import Stage
+from tarnhouse.sources.folder_files import list_folder, with_contents
+from tarnhouse.storage.filesystem import Folder
 from tarnhouse.storage.lakehouse import Lakehouse
+from tarnhouse.storage.scratch import WorkingFolder, broadcast_if_small, materialize
 from tarnhouse.storage.tables import VersionedTable
 
 CHANGE_ORDER = ("changed_at", "change_id")
@@ -30,6 +33,21 @@ def without_contents(notices: DataFrame) -> DataFrame:
     )
 
 
+def current_files(notices: DataFrame) -> DataFrame:
+    """The notices that brought the files now on the stage, with their bytes.
+
+    Superseded notices are found from the three narrow columns. While they fit a broadcast, no bytes are shuffled, and
+    beyond that a hash join keeps them from being sorted.
+    """
+    notice, changes = ["file_path", "change_id"], notices.select("file_path", *CHANGE_ORDER)
+    with WorkingFolder(notices.sparkSession, "latest") as folder:
+        latest = newest_per_key(changes, ["file_path"], CHANGE_ORDER, n_notices=F.count("*")).where("n_notices > 1")
+        rewritten = materialize(latest.selectExpr("file_path", "change_id AS latest_id"), folder.uri)
+        older = changes.join(rewritten, "file_path").where("change_id <> latest_id")
+        superseded = broadcast_if_small(older.select(*notice), otherwise="shuffle_hash")
+    return notices.where("file_bytes IS NOT NULL").join(superseded, notice, "left_anti")
+
+
 def directory_listing(notices: DataFrame, before: date | None = None) -> DataFrame:
     """Name, size and time of the files that are on the stage now, or that were on it at an earlier time."""
     if before:
@@ -64,6 +82,7 @@ class DirectoryTable:
     """``raw.stage_directory``: the stored listing of a stage, without file contents."""
 
     def __init__(self, house: Lakehouse):
+        self._spark = house.spark
         self._table = VersionedTable(house, "raw.stage_directory")
 
     def read(self) -> DataFrame:
@@ -75,22 +94,25 @@ class DirectoryTable:
         self._table.replace(listing)
         return listing_changes(earlier, self.read())
 
-    def capture(self, stage: Stage, notices_folder: str) -> None:
+    def capture(self, folder: Folder, notices_folder: str) -> None:
         """Append a notice for each file of a real folder that was added, modified or removed since its last listing.
 
-        Notices bear the time of the capture, since a copied file may keep an old time of its own. They are written
-        before the listing is, so a stop in between repeats some but loses none.
+        Every file counts under its own name, empty and hidden ones too, and only changed ones are opened. Notices bear
+        the time of the capture, since a copied file may keep an old time of its own. They are written before the
+        listing is, so a stop in between repeats some but loses none.
         """
-        files = stage.stored_files()
-        listing = _as_listing(files, "modified_at")
-        changes = listing_changes(self._stored_or_empty(listing), listing)
-        (oldest_upload,) = changes.agg(F.min("new_modified")).first()
-        recent_files = files.where(F.col("modified_at") >= time_literal(oldest_upload or datetime.max))
-        notices = changes.join(recent_files, "file_path", "left").select(
-            F.unix_micros(F.now()).alias("change_id"), "file_path", in_utc(F.now()).alias("changed_at"), "file_bytes"
-        )
-        notices.write.mode("append").parquet(notices_folder)
-        self._table.replace(listing)
+        with WorkingFolder(self._spark, "listing") as work:
+            listing = _as_listing(list_folder(self._spark, folder.uri, work), "modified_at")
+            changes = materialize(listing_changes(self._stored_or_empty(listing), listing), work.new_path())
+            if self._table.exists and changes.isEmpty():
+                return
+            # A path is short and its file may be long, so the work is spread by the number of paths, not their size.
+            paths = changes.select("file_path").repartition(self._spark.sparkContext.defaultParallelism, "file_path")
+            notices = with_contents(paths, folder.uri).withColumns(
+                {"change_id": F.unix_micros(F.now()), "changed_at": in_utc(F.now())}
+            )
+            notices.write.mode("append").parquet(notices_folder)
+            self._table.replace(listing)
 
     def _stored_or_empty(self, listing: DataFrame) -> DataFrame:
         return self.read() if self._table.exists else listing.limit(0)

@@ -7,9 +7,8 @@ from pyspark.sql import functions as F
 
 from tarnhouse.functions.paths import file_name_of
 from tarnhouse.functions.pdf import read_pages
-from tarnhouse.operators.newest import newest_per_key
 from tarnhouse.operators.text_extraction import PageReader, extract_text
-from tarnhouse.plans.documents.notices import CHANGE_ORDER, IS_PDF
+from tarnhouse.plans.documents.notices import IS_PDF, current_files
 from tarnhouse.storage.lakehouse import Lakehouse
 
 TEXTS = "conformed.pdf_text"
@@ -25,7 +24,7 @@ def pdf_texts(notices: DataFrame, reader: PageReader = read_pages) -> DataFrame:
 
     Superseded versions are dropped first, so each file is extracted once.
     """
-    current = newest_per_key(notices.where(IS_PDF), ["file_path"], CHANGE_ORDER).where("file_bytes IS NOT NULL")
+    current = current_files(notices.where(IS_PDF))
     return with_named_claim(extract_text(current.select("file_path", "changed_at", "file_bytes"), reader))
 
 

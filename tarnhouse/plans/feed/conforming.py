@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from tarnhouse.functions.casts import lenient_amount, lenient_int, lenient_time
 from tarnhouse.functions.columns import evaluated_once, total_amount
 from tarnhouse.functions.text import clean_code, clean_label
-from tarnhouse.operators.merge import merge_newest
+from tarnhouse.operators.merge import is_next_delivery, merge_newest
 from tarnhouse.operators.newest import newest_per_key
 from tarnhouse.plans.feed.landing import raw_records
 from tarnhouse.storage.lakehouse import Lakehouse
@@ -97,7 +97,7 @@ def reconcile_files(records: DataFrame, events: DataFrame) -> DataFrame:
 
 
 class EventStore:
-    """Conformed events that are kept current delivery by delivery, in any order.
+    """Conformed events that are kept current delivery by delivery, whatever the order of their records.
 
     ``conformed.current_events`` has one row per event, and ``conformed.event_quarantine`` each delivery's rejects.
     """
@@ -108,15 +108,14 @@ class EventStore:
         self.events = KeyedTable(house, self.TABLE, ["event_id"])
         self.quarantine = AppendTable(house, "conformed.event_quarantine")
 
-    def merge(self, lines: DataFrame, batch_no: int | None = None) -> None:
-        """Merge a delivery of feed lines as the given batch or the next. A batch that was merged before is skipped."""
-        batch_no = self.events.last_batch + 1 if batch_no is None else batch_no
-        if batch_no <= self.events.last_batch:
+    def merge(self, lines: DataFrame, delivery_no: int) -> None:
+        """Merge a delivery of feed lines. Deliveries are numbered from 1, and one that comes again changes nothing."""
+        if not is_next_delivery(delivery_no, self.events.last_batch):
             return
         records = screened(raw_records(lines)).persist()
         try:
-            self.quarantine.append(batch_no, rejected(records))
+            self.quarantine.append(delivery_no, rejected(records))
             running = {"n_records": operator.add, "first_seen_at": F.least}
-            merge_newest(self.events, batch_no, current_events(records), RECORD_ORDER, combine=running)
+            merge_newest(self.events, delivery_no, current_events(records), RECORD_ORDER, combine=running)
         finally:
             records.unpersist()

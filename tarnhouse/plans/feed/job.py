@@ -8,11 +8,10 @@ from pyspark.sql import functions as F
 from tarnhouse.errors import LoadCheckError
 from tarnhouse.operators.compare import stacked
 from tarnhouse.plans.feed.conforming import EVENTS, QUARANTINE, SCREENED, current_events, rejected, screened
-from tarnhouse.plans.feed.landing import land_feed
+from tarnhouse.plans.feed.landing import land_folder
 from tarnhouse.plans.feed.marts import publish_segment_kpis
 from tarnhouse.plans.feed.travellers import DIMENSION, build_traveller_dimension
 from tarnhouse.session import in_parallel
-from tarnhouse.sources.line_numbers import numbered_lines
 from tarnhouse.sources.stage import Stage
 from tarnhouse.storage.lakehouse import Lakehouse
 
@@ -22,8 +21,7 @@ def run_feed_curation(house: Lakehouse, feed_folder: str, revisions: DataFrame)
 
     Every step replaces its own tables, so after a stop anywhere the job is simply run again.
     """
-    with numbered_lines(Stage(house.spark, feed_folder).scan_text()) as lines:
-        raw = land_feed(house, lines)
+    raw = land_folder(house, Stage(house.spark, feed_folder))
     records = house.save(SCREENED, screened(raw))
     quarantine, events = in_parallel(
         house.spark,

@@ -8,12 +8,16 @@ from pyspark.sql import functions as F
 from tarnhouse.functions.columns import evaluated_once
 from tarnhouse.functions.json_nodes import parse_line, scalar, whole_object
 from tarnhouse.functions.sql_text import identifiers
+from tarnhouse.session import in_parallel
 from tarnhouse.sources.csv_dialect import CsvDialect
+from tarnhouse.sources.line_numbers import NUMBERED, splits_of, with_row_ids
+from tarnhouse.sources.stage import Stage
 from tarnhouse.storage.lakehouse import Lakehouse
 from tarnhouse.storage.scratch import WorkingFolder, broadcast_if_small
 from tarnhouse.storage.tables import AppendTable
 
-RAW_RECORDS, RAW_JSON, RAW_CSV = "raw.feed_records", "raw.feed_json", "raw.feed_csv"
+RAW_RECORDS, RAW_JSON, RAW_CSV = "raw.feed", "raw.feed_json", "raw.feed_csv"
+_LANDED, _SPLITS, _LINE_TIMES = "raw.feed_records", "raw.feed_splits", "raw.feed_line_times"
 
 FEED_DIALECT = CsvDialect()
 # The fields of a CSV record by position, which are also the top-level keys of a JSON record.
@@ -23,12 +27,12 @@ SOURCE_COLUMNS = ("file_path", "line_no", "modified_at")
 IS_CSV = "endswith(file_path, '.csv')"
 IS_JSON = f"NOT {IS_CSV}"
 _FILE_FORMAT = f"if({IS_CSV}, 'csv', 'json')"
+_IS_RECORD = f"trim(raw_text) <> '' AND ({IS_JSON} OR line_no <> 1)"
 
 
 def record_lines(lines: DataFrame) -> DataFrame:
     """The lines that are records, as ``raw_text``: all but blank lines and the headers of CSV files."""
-    records = lines.where(f"trim(line_text) <> '' AND ({IS_JSON} OR line_no <> 1)")
-    return records.withColumnRenamed("line_text", "raw_text").select(*SOURCE_COLUMNS, "raw_text")
+    return lines.withColumnRenamed("line_text", "raw_text").where(_IS_RECORD).select(*SOURCE_COLUMNS, "raw_text")
 
 
 def raw_records(lines: DataFrame, with_props: bool = False) -> DataFrame:
@@ -37,9 +41,12 @@ def raw_records(lines: DataFrame, with_props: bool = False) -> DataFrame:
     A JSON line is ``malformed``, and has null fields, unless it is exactly one object. ``with_props`` keeps the nested
     part of JSON records too, as a node.
     """
-    nested = ["props"] if with_props else []
+    return _parsed(record_lines(lines), ["props"] if with_props else [])
+
+
+def _parsed(texts: DataFrame, nested: list[str]) -> DataFrame:
     parsed = F.struct(
-        F.when(F.expr(IS_CSV), FEED_DIALECT.split_line("raw_text", FEED_FIELDS)).alias("csv"),
+        F.when(F.expr(IS_CSV), FEED_DIALECT.splitter(FEED_FIELDS)("raw_text")).alias("csv"),
         F.when(F.expr(IS_JSON), parse_line("raw_text", [*FEED_FIELDS, *nested])).alias("json"),
     )
     fields = (
@@ -47,13 +54,11 @@ def raw_records(lines: DataFrame, with_props: bool = False) -> DataFrame:
         for field in FEED_FIELDS
     )
     return (
-        record_lines(lines)
-        .withColumn("parsed", evaluated_once(parsed))
+        texts.withColumn("parsed", evaluated_once(parsed))
         .withColumn("object", whole_object("parsed.json"))
         .select(
-            *SOURCE_COLUMNS,
+            *texts.columns,
             F.expr(_FILE_FORMAT).alias("file_format"),
-            "raw_text",
             F.expr(f"{IS_JSON} AND object IS NULL").alias("malformed"),
             *fields,
             *(f"object.{key}" for key in nested),
@@ -62,15 +67,37 @@ def raw_records(lines: DataFrame, with_props: bool = False) -> DataFrame:
 
 
 def land_feed(house: Lakehouse, lines: DataFrame) -> DataFrame:
-    """Replace ``raw.feed_records``. The views ``raw.feed_json`` and ``raw.feed_csv`` show each format's part of it."""
-    landed = house.save(RAW_RECORDS, raw_records(lines))
+    """Replace the raw layer's records with those of some lines, and return them.
+
+    The view ``raw.feed`` shows them all, and ``raw.feed_json`` and ``raw.feed_csv`` each read one format's partition.
+    """
+    house.save(_LANDED, raw_records(lines), partition_by=["file_format"])
+    return _define_views(house, f"SELECT * FROM {house.sql_name(_LANDED)}")
+
+
+def land_folder(house: Lakehouse, feed: Stage) -> DataFrame:
+    """Like :func:`land_feed` for the files of a stage. Their lines are written once, and the views number them."""
+    scan = with_row_ids(feed.scan_text()).withColumnRenamed("line_text", "raw_text")
+    landed = house.save(_LANDED, _parsed(scan, []), partition_by=["file_format"])
+    in_parallel(
+        house.spark,
+        lambda: house.save(_SPLITS, splits_of(landed, feed)),
+        lambda: house.save(_LINE_TIMES, feed.line_times()),
+    )
+    lines, splits, times = map(house.sql_name, (_LANDED, _SPLITS, _LINE_TIMES))
+    numbered = NUMBERED.format(lines=lines, splits=splits, times=times)
+    return _define_views(house, f"SELECT * FROM ({numbered}) WHERE {_IS_RECORD}")
+
+
+def _define_views(house: Lakehouse, records: str) -> DataFrame:
+    house.create_view(RAW_RECORDS, records)
     for view, file_format, columns in (
         (RAW_JSON, "json", [*SOURCE_COLUMNS, "raw_text", "malformed"]),
         (RAW_CSV, "csv", ["file_path", "line_no", *FEED_FIELDS]),
     ):
         rows = f"SELECT {identifiers(columns)} FROM {house.sql_name(RAW_RECORDS)}"
         house.create_view(view, f"{rows} WHERE file_format = '{file_format}'")
-    return landed
+    return house.table(RAW_RECORDS)
 
 
 class IncrementalLanding:

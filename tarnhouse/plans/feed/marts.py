@@ -10,11 +10,12 @@ from pyspark.sql import functions as F
 from tarnhouse.functions.columns import total_amount
 from tarnhouse.operators.sketches import frequent_items, trailing_distinct_counts
 from tarnhouse.operators.timeline import as_of_join
+from tarnhouse.plans.feed.conforming import RECORD_ORDER, accepted
 from tarnhouse.plans.feed.details import one_row_per_leg
 from tarnhouse.plans.feed.travellers import NO_SEGMENT, profile_states
 from tarnhouse.plans.flights.marts import route_record
 from tarnhouse.storage.lakehouse import Lakehouse
-from tarnhouse.storage.scratch import materialize
+from tarnhouse.storage.scratch import WorkingFolder, materialize
 
 EVENT_KPIS, SEGMENT_KPIS, EVENT_FACTS = "modeled.event_kpis", "modeled.segment_kpis", "modeled.event_facts"
 
@@ -60,14 +61,15 @@ def publish_segment_kpis(house: Lakehouse, events: str, travellers: str) -> Data
 
 def monthly_kpis_as_of(events: DataFrame, revisions: DataFrame) -> DataFrame:
     """Monthly events and value by the segment that each traveller had when the event happened."""
-    facts = materialize(events.select("traveller_no", "ts", "event_type", "value"))
     segments = profile_states(revisions).drop("home_airport")
-    return (
-        as_of_join(facts, segments, ["traveller_no"], "ts", "updated_at")
-        .fillna({"segment": NO_SEGMENT})
-        .groupBy(_month().alias("month_start"), "segment", "event_type")
-        .agg(F.count("*").alias("n_events"), total_amount("value").alias("total_value"))
-    )
+    with WorkingFolder(events.sparkSession, "facts") as folder:
+        facts = materialize(events.select("traveller_no", "ts", "event_type", "value"), folder.uri)
+        return materialize(
+            as_of_join(facts, segments, ["traveller_no"], "ts", "updated_at")
+            .fillna({"segment": NO_SEGMENT})
+            .groupBy(_month().alias("month_start"), "segment", "event_type")
+            .agg(F.count("*").alias("n_events"), total_amount("value").alias("total_value"))
+        )
 
 
 def build_event_facts(house: Lakehouse, events: DataFrame, history: DataFrame) -> DataFrame:
@@ -82,15 +84,26 @@ def build_event_facts(house: Lakehouse, events: DataFrame, history: DataFrame) -
     return house.save(EVENT_FACTS, facts.hint("rebalance", "month_start"), partition_by=["month_start"])
 
 
-def arrival_lag(events: DataFrame) -> DataFrame:
+def arrival_lag(records: DataFrame) -> DataFrame:
     """For each event type, how many events got their final values 0, 1, 2 or more days after they happened.
 
-    ``settled_share`` is the running share, and tells after how many days a day's KPIs can be trusted.
+    That is the last day whose screened records left an event with other values than it had the day before. Resends,
+    revisions that change nothing and late old versions don't count. ``settled_share`` is the running share, and tells
+    after how many days a day's KPIs can be trusted. An event has one row per day before it enters a window.
     """
-    same_type = Window.partitionBy("event_type")
+    values = F.struct("ts", "traveller_no", "event_type", "value").alias("values")
+    days, same_type = Window.partitionBy("event_id").orderBy("day"), Window.partitionBy("event_type")
+    last_change = F.max(F.when(F.col("changed"), F.struct("day", "held")))
     settled = F.sum("n_events").over(same_type.orderBy("lag_days")) / F.sum("n_events").over(same_type)
     return (
-        events.groupBy("event_type", F.date_diff("modified_at", "ts").cast("bigint").alias("lag_days"))
+        accepted(records)
+        .groupBy("event_id", F.to_date("modified_at").alias("day"))
+        .agg(F.max(F.struct(*RECORD_ORDER, values)).alias("newest"), F.count("*").alias("n_records"))
+        .withColumn("held", F.max("newest").over(days)["values"])
+        .withColumn("changed", ~F.col("held").eqNullSafe(F.lag("held").over(days)))
+        .groupBy("event_id")
+        .agg(last_change.alias("last"), F.sum("n_records").alias("n_records"))
+        .groupBy("last.held.event_type", F.date_diff("last.day", "last.held.ts").cast("bigint").alias("lag_days"))
         .agg(F.count("*").alias("n_events"), F.count_if(F.col("n_records") > 1).alias("n_sent_again"))
         .withColumn("settled_share", settled)
     )

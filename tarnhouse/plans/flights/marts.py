@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from tarnhouse.functions.text import clean_code
 from tarnhouse.operators.graph import fewest_hops
 from tarnhouse.operators.newest import newest_per_key
-from tarnhouse.plans.flights.reports import ARRIVED, LATE_FROM_MINUTES
+from tarnhouse.plans.flights.reports import ARRIVED, LATE_FROM_MINUTES, REPORT_ORDER
 from tarnhouse.storage.lakehouse import Lakehouse
 
 AIRPORTS = "modeled.airports"
@@ -153,17 +153,23 @@ def delay_percentiles(flights: DataFrame, percents: Sequence[int] = (50, 90, 99)
 def knock_on_delay(flights: DataFrame) -> DataFrame:
     """For each carrier, how late its flights leave after their aircraft's previous leg of the day came in late or not.
 
-    ``inbound`` is ``late``, ``on_time``, or ``none`` for the day's first leg. Reports are reduced to the last one per
-    aircraft and scheduled minute first, so even a placeholder tail number has at most a day's minutes in its window.
+    A leg counts as its last report says, and cancelled ones weren't flown. ``inbound`` is ``late``, ``on_time``,
+    ``unknown`` if the leg before has no arrival delay, as when it was diverted, or ``none`` for the day's first leg.
+    Reports are reduced to one per aircraft and scheduled minute first, so even a placeholder tail number has at most a
+    day's minutes in its window.
     """
-    leg = ["tail_num", "fl_date", "crs_dep_time"]
-    latest_first = ["loaded_at", "arr_delay", "dep_delay", "op_carrier"]
-    reports = flights.where(ARRIVED).dropna(subset=[*leg, "dep_delay"]).select(*leg, *latest_first)
-    inbound_delay = F.lag("arr_delay").over(Window.partitionBy("tail_num", "fl_date").orderBy("crs_dep_time"))
-    inbound = F.when(inbound_delay >= LATE_FROM_MINUTES, "late").when(inbound_delay.isNotNull(), "on_time")
+    leg, latest_first = ["tail_num", "fl_date", "crs_dep_time"], [*REPORT_ORDER, "dep_delay", "op_carrier"]
+    reports = flights.dropna(subset=leg).select(*leg, *latest_first)
+    before = F.lag(F.struct("arr_delay")).over(Window.partitionBy("tail_num", "fl_date").orderBy("crs_dep_time"))
+    inbound = f"""
+        CASE WHEN before IS NULL THEN 'none' WHEN before.arr_delay IS NULL THEN 'unknown'
+             WHEN before.arr_delay >= {LATE_FROM_MINUTES} THEN 'late' ELSE 'on_time' END"""
     return (
         newest_per_key(reports, leg, latest_first)
-        .withColumn("inbound", inbound.otherwise("none"))
+        .where("cancelled = 0")
+        .withColumn("before", before)
+        .withColumn("inbound", F.expr(inbound))
+        .where("dep_delay IS NOT NULL")
         .groupBy(clean_code("op_carrier").alias("op_carrier"), "inbound")
         .agg(
             F.count("*").alias("n_flights"),

@@ -52,14 +52,16 @@ class LateArrivalModel:
     regression: LogisticRegressionModel | None
 
     @classmethod
-    def fit(cls, arrivals: DataFrame, prior_strength: float = 20.0, max_passes: int = 15) -> LateArrivalModel:
+    def fit(cls, arrivals: DataFrame, prior_strength: float = 20.0, n_features: int = 1 << 14) -> LateArrivalModel:
         """Learn from :func:`labelled_arrivals`. If all or none of them were late, every score is that share.
 
         A schedule repeats, so flights are first counted by their features, and the optimizer's passes run over those
-        counts. The penalty is a prior of fixed strength, which shrinks rare airports and fades as data grows.
+        counts. The penalty is a prior of fixed strength, which shrinks rare airports and fades as data grows. The
+        passes end when the loss has settled. Codes are hashed to ``n_features`` places, which should be well above the
+        number of airports.
         """
         features, totals = _schedule_features(), Observation()
-        hasher = FeatureHasher(inputCols=list(features), outputCol="features", numFeatures=1 << 14)
+        hasher = FeatureHasher(inputCols=list(features), outputCol="features", numFeatures=n_features)
         cells = (
             arrivals.withColumns(features)
             .groupBy(*features, F.col("is_late").cast("double").alias("label"))
@@ -72,7 +74,7 @@ class LateArrivalModel:
             if not n_late or n_late == n_all:
                 return cls(n_late / n_all if n_all else 0.5, hasher, None)
             learner = LogisticRegression(
-                weightCol="count", regParam=prior_strength / n_all, standardization=False, maxIter=max_passes, tol=1e-4
+                weightCol="count", regParam=prior_strength / n_all, standardization=False, maxIter=2**31 - 1, tol=1e-4
             )
             # A model fresh from training drags its session along, which can't be sent to executors. A copy doesn't.
             learner.fit(hasher.transform(cells)).save(folder / "model")

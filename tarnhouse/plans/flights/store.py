@@ -5,8 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tarnhouse.functions.columns import time_literal
-from tarnhouse.operators.merge import added_totals, merge_newest, with_last_outcome
+from tarnhouse.operators.merge import added_totals, is_next_delivery, merge_newest, with_last_outcome
 from tarnhouse.plans.flights.reports import ARRIVED, FLIGHT_KEY, HAS_FLIGHT_KEY, REPORT_ORDER, last_reports
 from tarnhouse.storage.lakehouse import Lakehouse
 from tarnhouse.storage.tables import AppendTable, KeyedTable, VersionedTable
@@ -22,11 +21,11 @@ class FlightStatus:
         self.table = KeyedTable(house, "conformed.flight_status", FLIGHT_KEY)
         self.quarantine = AppendTable(house, "conformed.flight_status_quarantine")
 
-    def merge(self, reports: DataFrame) -> None:
-        """Merge a delivery. Repeating one, or merging them out of order, gives the same flight values."""
-        batch_no = self.table.last_batch + 1
-        self.quarantine.append(batch_no, reports.where(f"{HAS_FLIGHT_KEY} IS NOT TRUE").hint("rebalance"))
-        merge_newest(self.table, batch_no, last_reports(reports), REPORT_ORDER)
+    def merge(self, reports: DataFrame, delivery_no: int) -> None:
+        """Merge a delivery of reports of any age. Deliveries are numbered from 1, and a repeat changes nothing."""
+        if is_next_delivery(delivery_no, self.table.last_batch):
+            self.quarantine.append(delivery_no, reports.where(f"{HAS_FLIGHT_KEY} IS NOT TRUE").hint("rebalance"))
+            merge_newest(self.table, delivery_no, last_reports(reports), REPORT_ORDER)
 
     def read(self) -> DataFrame:
         """The flights, with what the last merge did to each."""
@@ -36,8 +35,8 @@ class FlightStatus:
 class RouteAverages:
     """``modeled.route_averages``: the mean arrival delay by route and carrier, refreshed from new reports alone.
 
-    It stores sums and counts, since means can't be added up. Each row also has its newest ``loaded_at``, so the
-    record of what has been counted changes in the same write as the counts.
+    It stores sums and counts, since means can't be added up. The table's version is the number of the last delivery,
+    so the record of what has been counted changes in the same write as the counts.
     """
 
     _KEYS = ("origin", "dest", "op_carrier")
@@ -45,11 +44,11 @@ class RouteAverages:
     def __init__(self, house: Lakehouse):
         self.table = VersionedTable(house, "modeled.route_averages")
 
-    def refresh(self, flights: DataFrame) -> None:
-        """Add the reports that were loaded after the last one counted."""
-        arrivals, version = flights.where(ARRIVED), F.lit(self.table.version + 1)
-        if self.table.exists and (counted_until := self.table.read().agg(F.max("loaded_at")).first()[0]):
-            arrivals = arrivals.where(F.col("loaded_at") > time_literal(counted_until))
+    def refresh(self, flights: DataFrame, delivery_no: int) -> None:
+        """Add a delivery of reports of any age. Deliveries are numbered from 1, and a repeat changes nothing."""
+        if not is_next_delivery(delivery_no, self.table.version):
+            return
+        arrivals, version = flights.where(ARRIVED), F.lit(delivery_no)
         increments = arrivals.withColumns(
             {"n_flights": F.lit(1), "delay_sum": F.col("arr_delay"), "first_version": version, "last_version": version}
         )
@@ -59,7 +58,6 @@ class RouteAverages:
             self._KEYS,
             n_flights=F.sum,
             delay_sum=F.sum,
-            loaded_at=F.max,
             first_version=F.min,
             last_version=F.max,
         )

@@ -12,7 +12,7 @@ from tarnhouse.plans.lake.layouts import FINE, FLAT, LAKE_DIALECT
 from tarnhouse.plans.lake.slices import DIRECTORY_FORMAT, PREFIX_FORMAT
 from tarnhouse.sources.csv_dialect import IS_RECORD, CsvDialect
 from tarnhouse.sources.layout import Layout
-from tarnhouse.storage.scratch import broadcast_if_small, materialize
+from tarnhouse.storage.scratch import WorkingFolder, broadcast_if_small, materialize
 
 
 def line_digest() -> Column:
@@ -132,23 +132,26 @@ def overlapping_files(lines: DataFrame) -> DataFrame:
     The original among identical lines is the one written first. Copies are counted per file before any shuffle, and
     each file's count meets the original alone, never the other copies.
     """
-    copies = materialize(
-        lines.where(IS_RECORD)
-        .groupBy("file_path", line_digest().alias("digest"))
-        .agg(F.count("*").alias("n_copies"), F.min("modified_at").alias("modified_at"))
-    )
-    # Stored, so that Spark knows how few they are, or can split the join where one line is in very many files.
-    originals = materialize(
-        oldest_per_key(copies, ["digest"], ["modified_at", "file_path"], n_all=F.sum("n_copies"))
-        .where("n_all > 1")
-        .select("digest", F.col("file_path").alias("original_path"))
-    )
-    sizes = copies.groupBy("file_path").agg(F.sum("n_copies").alias("n_records"))
-    return (
-        copies.join(originals, "digest")
-        .groupBy("file_path", "original_path")
-        .agg(F.sum(F.expr("n_copies - int(file_path = original_path)")).alias("n_surplus"))
-        .where("n_surplus > 0")
-        .join(sizes, "file_path")
-        .selectExpr("file_path", "original_path", "n_surplus", "n_surplus / n_records AS share_of_file")
-    )
+    with WorkingFolder(lines.sparkSession, "copies") as folder:
+        counted = (
+            lines.where(IS_RECORD)
+            .groupBy("file_path", line_digest().alias("digest"))
+            .agg(F.count("*").alias("n_copies"), F.min("modified_at").alias("modified_at"))
+        )
+        copies = materialize(counted, folder / "copies")
+        repeated = (
+            oldest_per_key(copies, ["digest"], ["modified_at", "file_path"], n_all=F.sum("n_copies"))
+            .where("n_all > 1")
+            .select("digest", F.col("file_path").alias("original_path"))
+        )
+        # Stored, so that Spark knows how few they are, or can split the join where one line is in very many files.
+        originals = materialize(repeated, folder / "originals")
+        sizes = copies.groupBy("file_path").agg(F.sum("n_copies").alias("n_records"))
+        return materialize(
+            copies.join(originals, "digest")
+            .groupBy("file_path", "original_path")
+            .agg(F.sum(F.expr("n_copies - int(file_path = original_path)")).alias("n_surplus"))
+            .where("n_surplus > 0")
+            .join(sizes, "file_path")
+            .selectExpr("file_path", "original_path", "n_surplus", "n_surplus / n_records AS share_of_file")
+        )

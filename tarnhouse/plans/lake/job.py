@@ -11,11 +11,11 @@ from pyspark.sql import functions as F
 
 from tarnhouse.errors import LoadCheckError
 from tarnhouse.operators.compare import stacked
-from tarnhouse.operators.scan_metrics import measure
-from tarnhouse.plans.lake.export import EXPORT_DIALECT, export_slices
-from tarnhouse.plans.lake.layouts import FLAT, month_detail, month_summary, open_lake
-from tarnhouse.plans.lake.market import HUB_MARKET, Market, MarketMart, in_report_order
-from tarnhouse.plans.lake.slices import BACKFILL, Slice, in_slices
+from tarnhouse.operators.scan_metrics import measure_warm
+from tarnhouse.plans.lake.export import export_slices
+from tarnhouse.plans.lake.layouts import COARSE, DETAIL, FLAT, SUMMARY, month_detail, month_summary, open_lake
+from tarnhouse.plans.lake.market import HUB_MARKET, PERIOD_KEYS, Market, MarketMart, in_report_order
+from tarnhouse.plans.lake.slices import BACKFILL, Slice, in_slices, quarter_slices
 from tarnhouse.sources.external import ExternalTables
 from tarnhouse.sources.stage import Stage
 from tarnhouse.storage.lakehouse import Lakehouse
@@ -34,12 +34,19 @@ def run_flight_lake(
     """
     lake = Stage(house.spark, lake_folder)
     export_slices(house, flights, lake, slices)
-    tables = open_lake(house, lake, dialect=EXPORT_DIALECT)
+    tables = open_lake(house, lake)
     check_export(tables, flights, slices)
     mart = MarketMart(tables, market).build()
     return in_report_order(mart.compare().drop("agrees"))
 
 
+def publish_period(house: Lakehouse, flights: DataFrame, lake_folder: str, market: Market) -> MarketMart:
+    """Export a market's months and build a mart under the market's own name, leaving other months and marts alone."""
+    lake, slices = Stage(house.spark, lake_folder), quarter_slices(market.years, int(market.quarter.removeprefix("Q")))
+    export_slices(house, flights, lake, slices)
+    return MarketMart(open_lake(house, lake), market, market.name, PERIOD_KEYS).build()
+
+
 def check_export(tables: ExternalTables, flights: DataFrame, slices: Sequence[Slice]) -> None:
     """Fail unless every slice has files and every layout shows as many rows in them as the source has."""
     directories = sorted({one.directory for one in slices})
@@ -60,14 +67,22 @@ def check_export(tables: ExternalTables, flights: DataFrame, slices: Sequence[Sl
 def time_workload(tables: ExternalTables, mart: MarketMart) -> DataFrame:
     """Run the same queries through each layout, and live against stored, and report what each run read and took.
 
-    The runs follow one another, so that they don't compete for executors, and nothing is cached between them. The
-    cheaper ways go first, so that Spark's warming up can't be mistaken for their gain.
+    The runs follow one another, so that they don't compete for executors, and nothing is cached between them. Times
+    are medians of warm runs. Partitions and bytes are those that the scans opened. A lake file that is stored in
+    parts counts as one of ``n_files``.
     """
-    runs = {
-        **{("detail", layout.name): month_detail(tables, layout) for layout in reversed(tables.layouts)},
-        **{("summary", layout.name): month_summary(tables, layout) for layout in reversed(tables.layouts)},
-        ("market_averages", "stored"): mart.stored_averages(),
-        ("market_averages", "view"): mart.live_averages(),
-    }
-    rows = [{"query_name": name, "source": source, **asdict(measure(query))} for (name, source), query in runs.items()]
+    rows = []
+    for name, query, month in (("detail", month_detail, DETAIL), ("summary", month_summary, SUMMARY)):
+        for layout in tables.layouts:
+            files = tables.files(layout).where(f"accepted AND {month.on_path(layout)}")
+            rows.append(_timed(name, layout.name, query(tables, layout), files))
+    rows.append(_timed("market_averages", "view", mart.live_averages(), tables.files(COARSE).where(mart.market.period)))
+    rows.append(_timed("market_averages", "stored", mart.stored_averages()))
     return tables.house.spark.createDataFrame(pa.Table.from_pylist(rows))
+
+
+def _timed(name: str, source: str, query: DataFrame, parts: DataFrame | None = None) -> dict[str, object]:
+    run = asdict(measure_warm(query))
+    if parts is not None:
+        run["n_files"] -= parts.selectExpr("count(*) - count(DISTINCT file_path)").first()[0]
+    return {"query_name": name, "source": source, **run}

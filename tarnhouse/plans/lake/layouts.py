@@ -12,14 +12,14 @@ from pyspark.sql import functions as F
 from tarnhouse.functions.casts import lenient_date, lenient_int
 from tarnhouse.functions.sql_text import literal
 from tarnhouse.operators.compare import side_by_side, stacked
-from tarnhouse.plans.lake.slices import quarter_of
+from tarnhouse.plans.lake.slices import EXPORT_MARK, quarter_of
 from tarnhouse.sources.csv_dialect import CsvDialect
 from tarnhouse.sources.external import ExternalTables
 from tarnhouse.sources.layout import Field, Layout, PathKey
 from tarnhouse.sources.stage import Stage
 from tarnhouse.storage.lakehouse import Lakehouse
 
-LAKE_DIALECT = CsvDialect()
+LAKE_DIALECT = CsvDialect(multi_line_names=rf"{EXPORT_MARK}-\d{{5,}}-\p{{XDigit}}{{8}}-")
 
 # The fields of a flight record that the tables expose, with their positions in the file.
 FLAT = Layout(
@@ -104,6 +104,18 @@ def load_check(tables: ExternalTables) -> DataFrame:
     return side_by_side(["layout"], on_each_layout(tables, _file_counts), on_each_layout(tables, _row_count))
 
 
+def directory_check(tables: ExternalTables) -> DataFrame:
+    """For each directory that holds a record: its files, its rows in each layout, and the sum of their delays."""
+    files = tables.files(FLAT).groupBy("directory").agg(F.count_distinct("file_path").alias("n_files"))
+    counts = (F.count_if(F.col("layout") == layout.name).alias(f"{layout.name}_rows") for layout in tables.layouts)
+    rows = (
+        on_each_layout(tables, lambda _, layout: tables.table(layout).select("directory", "arr_delay"))
+        .groupBy("directory")
+        .agg(*counts, F.sum(F.when(F.col("layout") == FLAT.name, F.col("arr_delay"))).alias("delay_sum"))
+    )
+    return files.join(rows, "directory")
+
+
 def _file_counts(tables: ExternalTables, layout: Layout) -> DataFrame:
     files = tables.files(layout).select("file_path", "accepted").distinct()
     return files.agg(F.count_if("accepted").alias("n_files"), F.count_if(~F.col("accepted")).alias("n_refused"))

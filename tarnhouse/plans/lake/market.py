@@ -2,8 +2,9 @@
 
 from __future__ import annotations
 
+import re
+from collections.abc import Sequence
 from dataclasses import dataclass
-from itertools import accumulate
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -15,28 +16,45 @@ from tarnhouse.sources.external import ExternalTables
 
 MARKET_COLUMNS = ("year", "quarter", "op_carrier", "dest", "origin", "arr_delay")
 MARKET_KEYS = ("dest", "op_carrier")
+PERIOD_KEYS = ("origin", "year", "quarter", *MARKET_KEYS)
 
 
 @dataclass(frozen=True)
 class Market:
-    """The flights of one quarter that left a hub for given airports and have a known delay. Codes match exactly."""
+    """The flights with a known delay from a hub to given airports, in a quarter of some years. Codes match exactly."""
 
     origin: str
     destinations: tuple[str, ...]
-    year: int
+    years: tuple[int, ...]
     quarter: str
 
+    @property
+    def name(self) -> str:
+        """A name for the mart of this hub and period, such as ``market_sea_2019_2020_q2``."""
+        parts = ("market", self.origin, *map(str, sorted(self.years)), self.quarter)
+        return re.sub(r"\W", "_", "_".join(parts).lower())
+
+    @property
+    def period(self) -> str:
+        """The part of the filter that the coarse layout decides from a file's path."""
+        return f"year IN ({literals(self.years)}) AND quarter = {literal(self.quarter)}"
+
     @property
     def condition(self) -> str:
         """The market as a SQL filter on the coarse layout."""
         return (
-            f"year = {self.year} AND quarter = {literal(self.quarter)} AND origin = {literal(self.origin)} "
-            f"AND dest IN ({literals(self.destinations)}) AND cancelled = 0 AND arr_delay IS NOT NULL"
+            f"{self.period} AND origin = {literal(self.origin)} AND dest IN ({literals(self.destinations)}) "
+            "AND cancelled = 0 AND arr_delay IS NOT NULL"
         )
 
 
 # The hub, its ten main destinations, and the quarter that the mart covers.
-HUB_MARKET = Market("SEA", ("SFO", "LAX", "ORD", "JFK", "SLC", "HNL", "DEN", "BOS", "IAH", "ATL"), 2019, "Q1")
+HUB_MARKET = Market("SEA", ("SFO", "LAX", "ORD", "JFK", "SLC", "HNL", "DEN", "BOS", "IAH", "ATL"), (2019,), "Q1")
+
+
+def object_names(mart: str) -> tuple[str, str, str]:
+    """The names of a mart's view, snapshot and stored averages."""
+    return f"modeled.{mart}", f"modeled.{mart}_snapshot", f"modeled.{mart}_averages"
 
 
 def in_report_order(rows: DataFrame) -> DataFrame:
@@ -50,11 +68,21 @@ class MarketMart:
     * ``modeled.market`` is a view that follows the lake.
     * ``modeled.market_snapshot`` is a copy of the view that doesn't.
     * ``modeled.market_averages`` stores the snapshot's mean delay by destination and carrier.
-    """
 
-    VIEW, SNAPSHOT, AVERAGES = "modeled.market", "modeled.market_snapshot", "modeled.market_averages"
+    Marts that are to exist side by side each take a ``name`` in place of ``market``, and may group by further ``keys``.
+    """
 
-    def __init__(self, tables: ExternalTables, market: Market = HUB_MARKET):
+    VIEW, SNAPSHOT, AVERAGES = object_names("market")
+
+    def __init__(
+        self,
+        tables: ExternalTables,
+        market: Market = HUB_MARKET,
+        name: str = "market",
+        keys: Sequence[str] = MARKET_KEYS,
+    ):
+        self.VIEW, self.SNAPSHOT, self.AVERAGES = object_names(name)
+        self.keys = list(keys)
         self.house = tables.house
         self.market = market
         self._source = tables.table_name(COARSE)
@@ -78,11 +106,11 @@ class MarketMart:
 
     def store_averages(self) -> None:
         """Replace the stored averages with those of the snapshot."""
-        self.house.save(self.AVERAGES, _averages(self.house.table(self.SNAPSHOT)))
+        self.house.save(self.AVERAGES, self._averages(self.house.table(self.SNAPSHOT)))
 
     def live_averages(self) -> DataFrame:
         """``n_flights`` and ``avg_arr_delay`` by destination and carrier, computed from the lake."""
-        return _averages(self.house.table(self.VIEW))
+        return self._averages(self.house.table(self.VIEW))
 
     def stored_averages(self) -> DataFrame:
         """The same figures as of the last build, read without touching the lake."""
@@ -93,23 +121,22 @@ class MarketMart:
 
         Rows are numbered within their destination and then shifted by one count for each destination before it.
         """
-        stored, destinations = self.stored_averages(), sorted(set(self.market.destinations))
-        sizes = dict(stored.groupBy("dest").count().collect())
-        shifts = list(accumulate((sizes.get(dest, 0) for dest in destinations[:-1]), initial=0))
-        shift = F.map_from_arrays(F.lit(destinations), F.lit(shifts))[F.col("dest")].cast("bigint")
-        within_dest = F.row_number().over(Window.partitionBy("dest").orderBy(F.asc_nulls_last("op_carrier")))
-        numbered = stored.select(*MARKET_KEYS, "avg_arr_delay", (shift + within_dest).alias("sort_position"))
+        stored = self.stored_averages()
+        sizes = stored.groupBy("dest").count()
+        shifts = sizes.select("dest", (F.sum("count").over(Window.orderBy("dest")) - F.col("count")).alias("shift"))
+        within_dest = Window.partitionBy("dest").orderBy(F.asc_nulls_last("op_carrier"), *self.keys)
+        position = (F.col("shift") + F.row_number().over(within_dest)).alias("sort_position")
+        numbered = stored.join(shifts, "dest").select(*self.keys, "avg_arr_delay", position)
         return in_report_order(numbered)
 
     def compare(self, tolerance: float = 1e-9) -> DataFrame:
         """Live and stored means side by side. A group whose two means don't both exist and agree is stale."""
         live = self.live_averages().withColumnRenamed("avg_arr_delay", "live_avg_delay")
-        stored = self.stored_averages().select(*MARKET_KEYS, F.col("avg_arr_delay").alias("stored_avg_delay"))
+        stored = self.stored_averages().select(*self.keys, F.col("avg_arr_delay").alias("stored_avg_delay"))
         is_close = F.abs(F.col("live_avg_delay") - F.col("stored_avg_delay")) <= tolerance
-        return side_by_side(MARKET_KEYS, live, stored).withColumn("agrees", F.coalesce(is_close, F.lit(False)))
+        return side_by_side(self.keys, live, stored).withColumn("agrees", F.coalesce(is_close, F.lit(False)))
 
-
-def _averages(market_rows: DataFrame) -> DataFrame:
-    return market_rows.groupBy(*MARKET_KEYS).agg(
-        F.count("*").alias("n_flights"), F.avg("arr_delay").alias("avg_arr_delay")
-    )
+    def _averages(self, market_rows: DataFrame) -> DataFrame:
+        return market_rows.groupBy(*self.keys).agg(
+            F.count("*").alias("n_flights"), F.avg("arr_delay").alias("avg_arr_delay")
+        )

@@ -13,6 +13,9 @@ from tarnhouse.functions.sql_text import literals
 # A slice's directory and the start of its file names, each from its year, quarter and month.
 DIRECTORY_FORMAT = "year=%d/quarter=Q%d/month=%d"
 PREFIX_FORMAT = "%dQ%d_M%d_OTP_"
+# Stands in the name of every exported file, where Spark would write "part". Only these files have line breaks in
+# fields.
+EXPORT_MARK = "export"
 
 HAS_SLICE = "(CASE WHEN year >= 0 AND month BETWEEN 1 AND 12 THEN quarter = (month + 2) DIV 3 END) IS TRUE"
 """True for the rows whose ``year``, ``quarter`` and ``month`` name a slice, and false for all others."""
@@ -49,8 +52,8 @@ class Slice:
         return PREFIX_FORMAT % (self.year, self.quarter, self.month)
 
     def path_for(self, part_file: str) -> str:
-        """The path in the lake for a file that Spark has named ``part-...``."""
-        return f"{self.directory}/{self.file_prefix}{part_file.removeprefix('part')}"
+        """The path in the lake for a file that was written without the prefix."""
+        return f"{self.directory}/{self.file_prefix}{part_file}"
 
 
 def quarter_slices(years: Iterable[int], quarter: int) -> list[Slice]:

@@ -7,12 +7,14 @@ from datetime import date
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tarnhouse.functions.paths import directory_of
+from tarnhouse.functions.sql_text import literals
 from tarnhouse.plans.lake.audit import line_digest
 from tarnhouse.plans.lake.layouts import FLAT, LAKE_DIALECT
 from tarnhouse.session import in_parallel
+from tarnhouse.sources.external import ExternalTables
 from tarnhouse.storage.lakehouse import Lakehouse
 from tarnhouse.storage.scratch import WorkingFolder, materialize
+from tarnhouse.storage.tables import VersionedTable
 
 STATISTICS = "conformed.flight_file_statistics"
 COLUMNAR = "conformed.flights_columnar"
@@ -21,7 +23,11 @@ UNDATED = "conformed.flights_undated"
 
 def store_file_statistics(house: Lakehouse, records: DataFrame) -> DataFrame:
     """Store the row count and the ranges of date and delay of each file, from any layout's rows."""
-    statistics = records.groupBy("file_path").agg(
+    return house.save(STATISTICS, _ranges(records))
+
+
+def _ranges(records: DataFrame) -> DataFrame:
+    return records.groupBy("file_path").agg(
         F.count("*").alias("n_rows"),
         F.count_if(F.isnull("arr_delay")).alias("n_null_delays"),
         F.min("fl_date").alias("min_date"),
@@ -29,7 +35,6 @@ def store_file_statistics(house: Lakehouse, records: DataFrame) -> DataFrame:
         F.min("arr_delay").alias("min_delay"),
         F.max("arr_delay").alias("max_delay"),
     )
-    return house.save(STATISTICS, statistics)
 
 
 def files_to_read(statistics: DataFrame, first_day: date, last_day: date) -> DataFrame:
@@ -38,14 +43,45 @@ def files_to_read(statistics: DataFrame, first_day: date, last_day: date) -> Dat
     return statistics.withColumn("must_read", F.coalesce(overlaps, F.lit(False)))
 
 
-def flights_between(table: DataFrame, statistics: DataFrame, first_day: date, last_day: date) -> DataFrame:
-    """An external table's flights of some days, wherever they are filed, without reading the whole lake.
+class FileRanges:
+    """``conformed.flight_file_ranges``: the same statistics for a lake's external tables, kept up file by file.
 
-    The statistics name the directories that hold such files, which are as many at most as the table has partitions.
+    Each row names the size and time that its file had. A file that has changed since, or that has no row yet, is
+    always read, so stale statistics cost time but no flights. The paths of the files to read pass through the
+    application, as they do when Spark plans any scan.
     """
-    needed = files_to_read(statistics, first_day, last_day).where("must_read").select(directory_of("file_path"))
-    directories = [directory for (directory,) in needed.distinct().collect()]
-    return table.where(F.col("directory").isin(directories) & F.col("fl_date").between(first_day, last_day))
+
+    _VERSION = ["file_path", "directory", "size_bytes", "stored_at"]
+
+    def __init__(self, tables: ExternalTables):
+        self.tables = tables
+        self.table = VersionedTable(tables.house, "conformed.flight_file_ranges")
+
+    def update(self) -> None:
+        """Scan the files that are new or changed as of the tables' last refresh, and forget those that are gone."""
+        if not self.table.exists:
+            self.table.replace(self._files().join(_ranges(self.tables.table(FLAT)), "file_path", "left"))
+            return
+        current = self.table.read().join(self._files(), self._VERSION, "left_semi")
+        unknown = self._files().join(self.table.read(), self._VERSION, "left_anti")
+        self.table.replace(current.unionByName(unknown.join(_ranges(self._rows_of(unknown)), "file_path", "left")))
+
+    def flights_between(self, first_day: date, last_day: date) -> DataFrame:
+        """The flights of some days, wherever they are filed, from only the files that the ranges don't rule out."""
+        needed = self._files()
+        if self.table.exists:
+            ruled_out = files_to_read(self.table.read(), first_day, last_day).where("NOT must_read")
+            needed = needed.join(ruled_out, self._VERSION, "left_anti")
+        return self._rows_of(needed).where(F.col("fl_date").between(first_day, last_day))
+
+    def _files(self) -> DataFrame:
+        parts = self.tables.files(FLAT).groupBy("file_path", "directory")
+        return parts.agg(F.sum("size_bytes").alias("size_bytes"), F.max("stored_at").alias("stored_at"))
+
+    def _rows_of(self, files: DataFrame) -> DataFrame:
+        directories = dict(files.select("file_path", "directory").collect())
+        chosen = f"directory IN ({literals(set(directories.values()))}) AND file_path IN ({literals(directories)})"
+        return self.tables.table(FLAT).where(chosen if directories else "false")
 
 
 def compact_lake(house: Lakehouse, lines: DataFrame) -> DataFrame:

@@ -9,16 +9,18 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tarnhouse.functions.columns import time_literal
+from tarnhouse.operators.compare import stacked
 from tarnhouse.plans.documents import claims, letters
 from tarnhouse.plans.documents.categories import claim_letters, learn_categories, predict_categories
 from tarnhouse.plans.documents.intake import PUBLISHED, DocumentIntake, text_differences
-from tarnhouse.plans.documents.notices import DirectoryTable, directory_listing
+from tarnhouse.plans.documents.notices import DirectoryTable, current_files, directory_listing
 from tarnhouse.plans.documents.texts import TEXTS, pdf_texts, store_pdf_texts
 from tarnhouse.plans.feed.travellers import PROFILES, latest_profiles
 from tarnhouse.sources.dataset import attach, load
+from tarnhouse.sources.folder_files import write_files
 from tarnhouse.storage.lakehouse import Lakehouse
-from tarnhouse.storage.scratch import materialize
-from tarnhouse.streaming.documents import FirstUploads, run_document_intake
+from tarnhouse.storage.scratch import WorkingFolder, materialize
+from tarnhouse.streaming.documents import FirstUploads, run_document_intake, sync_folder
 from tarnhouse.streaming.runner import replay
 
 EARLIER_STAGE = date(2020, 1, 1)
@@ -40,6 +42,21 @@ def document_intake_end_to_end(spark: SparkSession, data_dir: str) -> DataFrame:
     return house.table(PUBLISHED)
 
 
+def document_folder_sync(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every file of a real folder with its text and claim, after a run on an earlier stage and one on the present."""
+    house, notices, folder = Lakehouse.scratch(spark), _notices(spark, data_dir), WorkingFolder(spark, "documents")
+    claims_table, runs = attach(house, data_dir, "claims"), {}
+    status = "CASE WHEN NOT is_pdf THEN 'other' WHEN readable THEN 'readable' ELSE 'unreadable' END AS status"
+    for run_no, so_far in enumerate((notices.where(F.col("changed_at") < EARLIER_STAGE), notices), 1):
+        with folder:
+            folder.create()
+            write_files(current_files(so_far), folder.uri)
+            published = sync_folder(house, folder.uri, claims_table)
+        files = DirectoryTable(house).read().join(published, "file_path", "left")
+        runs[run_no] = materialize(files.selectExpr("file_path", "size_bytes", status, "doc_text", "claim_status"))
+    return stacked("run_no", runs).withColumn("run_no", F.col("run_no").cast("bigint"))
+
+
 def document_text_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the text of an earlier stage, merge in all later changes, and show what became of each file."""
     notices, intake = _notices(spark, data_dir), DocumentIntake(Lakehouse.scratch(spark))
@@ -136,7 +153,8 @@ def claim_case_groups(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def claim_category_model(spark: SparkSession, data_dir: str, trained: date = date(2020, 7, 1)) -> DataFrame:
     """Learn categories from the letters of earlier labelled claims, and suggest one for every other claim."""
-    all_letters = materialize(claim_letters(load(spark, data_dir, "claims"), _texts(spark, data_dir)))
     is_example = (F.col("filed_at") < trained) & F.isnotnull("category")
-    weights = learn_categories(Lakehouse.scratch(spark), all_letters.where(is_example))
-    return predict_categories(weights, all_letters.where(~is_example))
+    with WorkingFolder(spark, "letters") as folder:
+        all_letters = materialize(claim_letters(load(spark, data_dir, "claims"), _texts(spark, data_dir)), folder.uri)
+        weights = learn_categories(Lakehouse.scratch(spark), all_letters.where(is_example))
+        return materialize(predict_categories(weights, all_letters.where(~is_example)))

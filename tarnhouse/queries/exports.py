@@ -2,13 +2,15 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+from dataclasses import replace
 from datetime import date
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tarnhouse.functions.paths import file_name_of
-from tarnhouse.plans.flights.reports import FLIGHT_KEY
 from tarnhouse.plans.lake.export import (
     IncrementalExport,
     control_totals,
@@ -18,16 +20,21 @@ from tarnhouse.plans.lake.export import (
     reconcile_export,
     slice_manifest,
 )
-from tarnhouse.plans.lake.job import run_flight_lake
+from tarnhouse.plans.lake.job import publish_period, run_flight_lake
+from tarnhouse.plans.lake.market import HUB_MARKET, Market
 from tarnhouse.plans.lake.slices import BACKFILL, Slice, in_slices
-from tarnhouse.sources.dataset import load, load_spread
+from tarnhouse.sources.dataset import load
 from tarnhouse.sources.stage import Stage
 from tarnhouse.storage.lakehouse import Lakehouse
-from tarnhouse.storage.scratch import materialize, shared_folder
+from tarnhouse.storage.scratch import WorkingFolder, materialize, shared_folder
 from tarnhouse.streaming.flights import LakeAppender
 from tarnhouse.streaming.runner import replay
 
 FEBRUARY_2019 = Slice(2019, 1, 2)
+LATER_MARKETS = (
+    replace(HUB_MARKET, years=(2019, 2020), quarter="Q2"),
+    replace(HUB_MARKET, origin="SFO", years=(2020,), quarter="Q3"),
+)
 
 
 def flight_lake_end_to_end(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -35,6 +42,15 @@ def flight_lake_end_to_end(spark: SparkSession, data_dir: str) -> DataFrame:
     return run_flight_lake(Lakehouse.scratch(spark), load(spark, data_dir, "flights"), shared_folder(spark, "lake"))
 
 
+def market_marts_by_period(spark: SparkSession, data_dir: str, markets: Sequence[Market] = LATER_MARKETS) -> DataFrame:
+    """Publish a mart for each hub and period, and read their stored averages by name once the lake is gone."""
+    house, flights = Lakehouse.scratch(spark), load(spark, data_dir, "flights")
+    with WorkingFolder(spark, "lake") as lake:
+        names = [publish_period(house, flights, lake.uri, market).AVERAGES for market in markets]
+    reopened = Lakehouse(spark, house.root.uri, f"{house.name}_reopened")
+    return reduce(DataFrame.union, map(reopened.table, names))
+
+
 def export_month_slice(spark: SparkSession, data_dir: str, month: Slice = FEBRUARY_2019) -> DataFrame:
     """Export one month and read it back, with the directory and the file-name prefix of each record."""
     flights, lake = load(spark, data_dir, "flights"), Stage.scratch(spark)
@@ -99,7 +115,7 @@ def export_reconciliation(spark: SparkSession, data_dir: str, exported_on: date
 
 def csv_export_roundtrip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write all flights as CSV and read them back. Only texts that are null tokens don't survive."""
-    flights = load_spread(spark, data_dir, "flights", by=FLIGHT_KEY)
+    flights = load(spark, data_dir, "flights")
     files = export_table(flights, shared_folder(spark, "export"))
     return read_export(files, flights.schema).select(
         "fl_date", "op_carrier", "op_carrier_fl_num", "origin_city_name", "dest", "arr_delay", "remarks", "loaded_at"

@@ -1,6 +1,6 @@
 """What the export queries must find in their files, stated in DuckDB SQL over the flights table."""
 
-from tarnhouse.queries.shared_sql import IN_MARKET, untokened
+from tarnhouse.queries.shared_sql import DESTINATIONS, IN_MARKET, untokened
 
 _WITH_SLICES = """
 WITH slices AS (
@@ -15,6 +15,15 @@ FROM flights WHERE {IN_MARKET} AND quarter = 1 AND month BETWEEN 1 AND 3
 GROUP BY ALL
 """
 
+MARKET_MARTS_BY_PERIOD = f"""
+SELECT origin, year, 'Q' || quarter AS quarter, dest, {untokened("op_carrier")} AS op_carrier,
+       count(*) AS n_flights, avg(arr_delay) AS avg_arr_delay
+FROM flights
+WHERE {_HAS_SLICE} AND dest IN ({DESTINATIONS}) AND cancelled = 0 AND arr_delay IS NOT NULL
+  AND (origin = 'SEA' AND year IN (2019, 2020) AND quarter = 2 OR origin = 'SFO' AND year = 2020 AND quarter = 3)
+GROUP BY ALL
+"""
+
 EXPORT_MONTH_SLICE = f"""
 SELECT 'year=2019/quarter=Q1/month=2' AS directory, '2019Q1_M2_OTP_' AS file_prefix, year, quarter, month, fl_date,
        {untokened("op_carrier")} AS op_carrier, op_carrier_fl_num, {untokened("origin")} AS origin,

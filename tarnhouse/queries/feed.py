@@ -12,7 +12,7 @@ from tarnhouse.plans.feed import conforming, details, landing, marts, travellers
 from tarnhouse.plans.feed.conforming import EVENT_COLUMNS, EVENTS, QUARANTINE, SCREENED, EventStore, conformed_events
 from tarnhouse.plans.feed.job import run_feed_curation
 from tarnhouse.session import in_parallel
-from tarnhouse.sources.dataset import load, load_spread
+from tarnhouse.sources.dataset import load
 from tarnhouse.sources.line_archive import restore_files, split_by_file_time
 from tarnhouse.sources.stage import Stage
 from tarnhouse.storage.lakehouse import Lakehouse
@@ -23,7 +23,7 @@ SECOND_DELIVERY_FROM = date(2021, 2, 15)
 
 
 def _lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    return load_spread(spark, data_dir, "feed_lines", by=["file_path", "line_no"])
+    return load(spark, data_dir, "feed_lines")
 
 
 def _raw(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -32,7 +32,7 @@ def _raw(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def feed_curation_end_to_end(spark: SparkSession, data_dir: str) -> DataFrame:
     """Curate a folder of JSON and CSV files through all three layers, and return the daily KPIs by segment."""
-    feed = restore_files(load(spark, data_dir, "feed_lines"), Stage.scratch(spark), keep_times=True)
+    feed = restore_files(load(spark, data_dir, "feed_lines"), Stage.scratch(spark))
     return run_feed_curation(Lakehouse.scratch(spark), feed.folder.uri, load(spark, data_dir, "travellers"))
 
 
@@ -95,8 +95,8 @@ def conform_keys(spark: SparkSession, data_dir: str) -> DataFrame:
 def conformed_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store a first delivery's events, merge in a second one, and show what that did to each event."""
     lines, store = _lines(spark, data_dir), EventStore(Lakehouse.scratch(spark))
-    store.merge(lines.where(F.col("modified_at") < SECOND_DELIVERY_FROM))
-    store.merge(lines.where(F.col("modified_at") >= SECOND_DELIVERY_FROM))
+    store.merge(lines.where(F.col("modified_at") < SECOND_DELIVERY_FROM), delivery_no=1)
+    store.merge(lines.where(F.col("modified_at") >= SECOND_DELIVERY_FROM), delivery_no=2)
     return with_last_outcome(store.events).select(*EVENT_COLUMNS, "outcome")
 
 
@@ -155,8 +155,8 @@ def event_fact_table(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def feed_arrival_lag(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How many days it takes until the events of each type have arrived in their final version."""
-    return marts.arrival_lag(conformed_events(_lines(spark, data_dir)))
+    """How many days it takes until the events of each type have their final values."""
+    return marts.arrival_lag(conforming.screened(_raw(spark, data_dir)))
 
 
 def route_demand_and_delay(spark: SparkSession, data_dir: str) -> DataFrame:

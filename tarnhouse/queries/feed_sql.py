@@ -140,9 +140,17 @@ FROM conformed LEFT JOIN ({TRAVELLER_HISTORY}) AS history
     ON history.traveller_no = conformed.traveller_no AND ts >= valid_from AND (is_current OR ts < valid_to)
 """
 
-FEED_ARRIVAL_LAG = f"""{WITH_FEED}, lags AS (
-    SELECT *, date_diff('day', ts, modified_at) AS lag_days, count(*) OVER (PARTITION BY event_id) AS n_records
-    FROM ranked QUALIFY recency = 1
+FEED_ARRIVAL_LAG = f"""{WITH_FEED}, evenings AS (
+    SELECT event_id, day, arg_min((ts, traveller_no, event_type, value), recency) AS held, count(*) AS n_so_far
+    FROM (SELECT DISTINCT event_id, CAST(modified_at AS DATE) AS day FROM ranked) JOIN ranked USING (event_id)
+    WHERE CAST(modified_at AS DATE) <= day GROUP BY ALL
+), lags AS (
+    SELECT event_id, event_type, date_diff('day', ts, min(day)) AS lag_days, max(n_so_far) AS n_records
+    FROM evenings JOIN conformed USING (event_id)
+    WHERE NOT EXISTS (
+        FROM evenings AS later
+        WHERE later.event_id = evenings.event_id AND later.day > evenings.day AND later.held <> evenings.held)
+    GROUP BY event_id, event_type, ts
 )
 SELECT event_type, lag_days, count(*) AS n_events, count(*) FILTER (n_records > 1) AS n_sent_again, settled_share
 FROM (SELECT *, cume_dist() OVER (PARTITION BY event_type ORDER BY lag_days) AS settled_share FROM lags)

@@ -64,16 +64,16 @@ def flights_rule_check(spark: SparkSession, data_dir: str) -> DataFrame:
 def flights_upsert(spark: SparkSession, data_dir: str, first_load: date = date(2020, 1, 1)) -> DataFrame:
     """Load the earlier reports into a table with one row per flight, then merge in the late and corrected ones."""
     flights, status = load(spark, data_dir, "flights"), FlightStatus(Lakehouse.scratch(spark))
-    status.merge(flights.where(F.col("loaded_at") < first_load))
-    status.merge(flights.where(F.col("loaded_at") >= first_load))
+    status.merge(flights.where(F.col("loaded_at") < first_load), delivery_no=1)
+    status.merge(flights.where(F.col("loaded_at") >= first_load), delivery_no=2)
     return status.read()
 
 
 def materialized_incremental_refresh(spark: SparkSession, data_dir: str, built: date = date(2021, 1, 1)) -> DataFrame:
     """Build the stored route averages, then refresh them from only the flights that were loaded since."""
     flights, averages = load(spark, data_dir, "flights"), RouteAverages(Lakehouse.scratch(spark))
-    averages.refresh(flights.where(F.col("loaded_at") < built))
-    averages.refresh(flights)
+    averages.refresh(flights.where(F.col("loaded_at") < built), delivery_no=1)
+    averages.refresh(flights.where(F.col("loaded_at") >= built), delivery_no=2)
     return averages.read()
 
 

@@ -132,18 +132,18 @@ WINDOW today AS (PARTITION BY origin, fl_date),
 AIRCRAFT_KNOCK_ON_DELAY = f"""
 WITH legs AS (
     SELECT * FROM flights
-    WHERE {_ARRIVED} AND dep_delay IS NOT NULL
-      AND tail_num IS NOT NULL AND fl_date IS NOT NULL AND crs_dep_time IS NOT NULL
-    QUALIFY row_number() OVER (PARTITION BY tail_num, fl_date, crs_dep_time
-        ORDER BY loaded_at DESC, arr_delay DESC, dep_delay DESC, op_carrier DESC NULLS LAST) = 1
+    WHERE tail_num IS NOT NULL AND fl_date IS NOT NULL AND crs_dep_time IS NOT NULL
+    QUALIFY cancelled = 0 AND row_number() OVER (PARTITION BY tail_num, fl_date, crs_dep_time
+        ORDER BY loaded_at DESC, arr_delay DESC, cancelled DESC, dep_delay DESC, op_carrier DESC NULLS LAST) = 1
 )
 SELECT {code("leg.op_carrier")} AS op_carrier,
        CASE WHEN earlier.arr_delay >= 15 THEN 'late' WHEN earlier.arr_delay < 15 THEN 'on_time'
-            ELSE 'none' END AS inbound,
+            WHEN earlier.tail_num IS NOT NULL THEN 'unknown' ELSE 'none' END AS inbound,
        count(*) AS n_flights, avg(leg.dep_delay) AS avg_dep_delay,
        count(*) FILTER (leg.dep_delay >= 15) / count(*) AS late_departure_share
 FROM legs AS leg ASOF LEFT JOIN legs AS earlier
     ON leg.tail_num = earlier.tail_num AND leg.fl_date = earlier.fl_date AND leg.crs_dep_time > earlier.crs_dep_time
+WHERE leg.dep_delay IS NOT NULL
 GROUP BY ALL
 """
 

@@ -10,10 +10,13 @@ from pyspark.sql import functions as F
 from tarnhouse.operators.compare import stacked
 from tarnhouse.plans.flights.marts import year_over_year
 from tarnhouse.plans.lake import audit, layouts, upkeep
+from tarnhouse.plans.lake.export import export_slices
 from tarnhouse.plans.lake.job import time_workload
 from tarnhouse.plans.lake.layouts import COARSE, DETAIL, FINE, FLAT, LAKE_DIALECT, LAYOUTS, SUMMARY, open_lake
 from tarnhouse.plans.lake.market import MarketMart, in_report_order
-from tarnhouse.sources.dataset import load, load_spread
+from tarnhouse.plans.lake.slices import Slice
+from tarnhouse.session import session_with
+from tarnhouse.sources.dataset import load
 from tarnhouse.sources.external import ExternalTables
 from tarnhouse.sources.layout import Layout
 from tarnhouse.sources.line_archive import restore_files, split_by_file_time
@@ -28,7 +31,7 @@ FEBRUARY_2019 = (date(2019, 2, 1), date(2019, 2, 28))
 
 
 def _lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    return load_spread(spark, data_dir, "lake_lines", by=["file_path", "line_no"])
+    return load(spark, data_dir, "lake_lines")
 
 
 def _stage(spark: SparkSession, data_dir: str) -> Stage:
@@ -106,6 +109,21 @@ def external_refresh(spark: SparkSession, data_dir: str, retired_year: str = "20
     return states.withColumn("state_no", F.col("state_no").cast("bigint"))
 
 
+def existing_lake_takeover(
+    spark: SparkSession, data_dir: str, folder: str = "otp", month: Slice = Slice(2019, 1, 2)
+) -> DataFrame:
+    """Each directory's files and rows in a lake that others wrote, when ``opened`` and after one month is exported."""
+    tables = _tables(spark, data_dir)
+    opened = materialize(layouts.directory_check(tables))
+    lake = Stage(spark, tables.stage.folder / folder)
+    export_slices(tables.house, load(spark, data_dir, "flights"), lake, [month])
+    tables.refresh()
+    phases = stacked("phase", {"opened": opened, "refreshed": layouts.directory_check(tables)})
+    # How many files an export writes depends on the cluster.
+    is_exported = (F.col("phase") == "refreshed") & (F.col("directory") == f"{folder}/{month.directory}")
+    return phases.withColumn("n_files", F.when(~is_exported, F.col("n_files")))
+
+
 def layout_detail_query(spark: SparkSession, data_dir: str) -> DataFrame:
     """The flights flown in February 2019, through each of the three layouts."""
     return layouts.on_each_layout(_tables(spark, data_dir), layouts.month_detail)
@@ -168,6 +186,7 @@ def view_vs_materialized(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_market_averages(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored market averages after the lake's files have been streamed in, with restarts."""
+    spark = session_with(spark, {"spark.sql.shuffle.partitions": "4"})
     house = Lakehouse.scratch(spark)
 
     def start_job(lines: DataFrame) -> None:
@@ -220,7 +239,10 @@ def lake_file_statistics(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def lake_date_range_query(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The flights dated February 2019, misfiled ones included, read from only the directories that can hold any."""
-    tables = _tables(spark, data_dir, FLAT)
-    statistics = upkeep.store_file_statistics(tables.house, tables.table(FLAT))
-    return upkeep.flights_between(tables.table(FLAT), statistics, *FEBRUARY_2019).drop("directory")
+    """The flights dated February 2019, misfiled ones included, read from only the files that can hold any."""
+    tables, late = _early_tables(spark, data_dir, FLAT)
+    ranges = upkeep.FileRanges(tables)
+    ranges.update()
+    _deliver(late, tables)
+    ranges.update()
+    return ranges.flights_between(*FEBRUARY_2019).drop("directory")

@@ -42,6 +42,20 @@ SELECT state_no, layout, year, month, count(*) AS n_rows, CAST(sum(arr_delay) AS
 FROM states GROUP BY ALL
 """
 
+EXISTING_LAKE_TAKEOVER = f"""{WITH_LAKE}, opened AS (
+    SELECT directory, (SELECT count(*) FROM files WHERE files.directory = flat.directory) AS n_files,
+           count(*) AS flat_rows, count(path_year) AS coarse_rows, count(path_year + path_month) AS fine_rows,
+           CAST(sum(arr_delay) AS BIGINT) AS delay_sum
+    FROM flat GROUP BY directory
+)
+SELECT 'opened' AS phase, * FROM opened
+UNION ALL SELECT 'refreshed', * FROM opened WHERE directory <> 'otp/year=2019/quarter=Q1/month=2'
+UNION ALL
+SELECT 'refreshed', 'otp/year=2019/quarter=Q1/month=2', NULL, count(*), count(*), count(*),
+       CAST(sum(arr_delay) AS BIGINT)
+FROM flights WHERE year = 2019 AND quarter = 1 AND month = 2 HAVING count(*) > 0
+"""
+
 LAYOUT_DETAIL_QUERY = f"""{WITH_LAKE}
 SELECT layout, year, quarter, month, origin, dest, op_carrier, arr_delay
 FROM all_layouts WHERE {_IN_FIRST_QUARTER_2019} AND month = 2 AND cancelled = 0

@@ -67,8 +67,8 @@ FIELDS = f"""list_transform(
 DIRECTORY = "regexp_extract(file_path, '(?s)^(.*)/', 1)"
 
 # The hub, its ten main destinations and the year of the market mart.
-IN_MARKET = """origin = 'SEA' AND dest IN ('SFO', 'LAX', 'ORD', 'JFK', 'SLC', 'HNL', 'DEN', 'BOS', 'IAH', 'ATL')
-    AND cancelled = 0 AND year = 2019 AND arr_delay IS NOT NULL"""
+DESTINATIONS = "'SFO', 'LAX', 'ORD', 'JFK', 'SLC', 'HNL', 'DEN', 'BOS', 'IAH', 'ATL'"
+IN_MARKET = f"origin = 'SEA' AND dest IN ({DESTINATIONS}) AND cancelled = 0 AND year = 2019 AND arr_delay IS NOT NULL"
 
 # The lake's files, its records, each layout and the market rows.
 WITH_LAKE = f"""

@@ -4,17 +4,18 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from itertools import chain
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tarnhouse.functions.columns import evaluated_once
-from tarnhouse.functions.sql_text import SqlFunction, literals, text_columns
+from tarnhouse.functions.sql_text import SqlFunction, literal, literals, text_columns
 
 IS_RECORD = "line_no <> 1 AND trim(line_text) <> ''"
 """In a table of lines, the CSV records: all but the header and blank lines."""
 
-_MAX_FIELDS = 1 << 16
+_PARSER_FIELDS = 1 << 16
 # Spark's default formats cut times to milliseconds.
 _TIME_FORMATS = {
     "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX",
@@ -33,7 +34,8 @@ class CsvDialect:
 
     Spaces and backslashes are data. Missing fields are null and extra ones are ignored. Compressed files are
     recognized by their extension. ``multi_line`` allows line breaks inside quotes; such files can't be split between
-    tasks, so leave it off unless they need it.
+    tasks, so leave it off unless they need it, or allow it only in files whose names match ``multi_line_names``. Other
+    files are split if they are longer than ``split_above_bytes``.
     """
 
     delimiter: str = ","
@@ -42,6 +44,8 @@ class CsvDialect:
     # The texts that read as null, quoted or not.
     null_tokens: tuple[str, ...] = ("\\N", "NULL", "")
     multi_line: bool = False
+    multi_line_names: str | None = None
+    split_above_bytes: int = 256 << 20
 
     @property
     def read_options(self) -> dict[str, str]:
@@ -59,17 +63,22 @@ class CsvDialect:
         tokens = literals(self.null_tokens)
         return SqlFunction(lambda field: f"CASE WHEN {field} NOT IN ({tokens}) THEN {field} END" if tokens else field)
 
-    def split_line(self, line: str, names: Sequence[str]) -> Column:
-        """A line's first fields as a struct of texts with the given names. Null tokens are still text."""
+    def splitter(self, names: Sequence[str]) -> SqlFunction:
+        """Gives a line's first fields as a struct of texts with the given names. Null tokens are still text."""
         delimiter = _escaped(self.delimiter)
-        wanted_fields = f"^(?:(?:{self._quoted_field})?[^{delimiter}]*+{delimiter}?){{{len(names)}}}"
-        # A line that is long enough to have more fields than the parser takes is rid of the extra ones first.
-        shortened = F.when(F.octet_length(line) >= _MAX_FIELDS, F.regexp_extract(line, wanted_fields, 0))
-        return F.from_csv(F.coalesce(shortened, line), text_columns(names), self._line_options)
+        wanted_fields = literal(f"^(?:(?:{self._quoted_field})?[^{delimiter}]*+{delimiter}?){{{len(names)}}}")
+        parser = f"{literal(text_columns(names))}, map({literals(chain.from_iterable(self._line_options.items()))})"
+
+        def split(line: str) -> str:
+            # A line that is long enough to have more fields than the parser takes is rid of the extra ones first.
+            shortened = f"regexp_extract({line}, {wanted_fields}, 0)"
+            return f"from_csv(if(octet_length({line}) < {_PARSER_FIELDS}, {line}, {shortened}), {parser})"
+
+        return SqlFunction(split)
 
     def split_records(self, lines: DataFrame, width: int) -> DataFrame:
         """The records in a table of lines, each with its fields ``c1`` to ``c<width>``. Null tokens are still text."""
-        fields = evaluated_once(self.split_line("line_text", field_names(width)))
+        fields = evaluated_once(self.splitter(field_names(width))("line_text"))
         return lines.where(IS_RECORD).withColumn("fields", fields).select(*lines.columns, "fields.*")
 
     def width_of(self, line: str) -> Column:
@@ -94,7 +103,7 @@ class CsvDialect:
 
     @property
     def _line_options(self) -> dict[str, str]:
-        return {**self._syntax, "mode": "PERMISSIVE", "maxColumns": str(_MAX_FIELDS)}
+        return {**self._syntax, "mode": "PERMISSIVE", "maxColumns": str(_PARSER_FIELDS)}
 
 
 def _escaped(character: str) -> str:

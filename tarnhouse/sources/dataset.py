@@ -2,11 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame, SparkSession
 
-from tarnhouse.storage.filesystem import Folder
 from tarnhouse.storage.lakehouse import Lakehouse
 
 LINES_SCHEMA = "file_path STRING, line_no BIGINT, modified_at TIMESTAMP_NTZ, line_text STRING"
@@ -29,9 +26,6 @@ SCHEMAS = {
     "carriers": "op_carrier STRING, airline_id BIGINT, carrier_name STRING, carrier_group STRING",
 }
 
-# This much compressed data keeps a core busy for longer than it takes to start a task.
-_BYTES_WORTH_A_TASK = 150_000
-
 
 def load(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
     """Read a source table."""
@@ -39,20 +33,6 @@ def load(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
     return reader.parquet(f"{data_dir}/{table}.parquet")
 
 
-def load_spread(spark: SparkSession, data_dir: str, table: str, by: Sequence[str]) -> DataFrame:
-    """Read a source table whose rows are costly to parse or print, spread over the cores by some columns if need be.
-
-    Spark splits a scan by compressed size, which leaves several hundred thousand rows to a single task. Only a table
-    of a few megabytes per core is shuffled; a larger one has enough splits as it is.
-    """
-    rows = load(spark, data_dir, table)
-    n_splits, n_cores = rows.rdd.getNumPartitions(), spark.sparkContext.defaultParallelism
-    if 2 * n_splits > n_cores:
-        return rows
-    n_tasks = min(n_cores, Folder(spark, f"{data_dir}/{table}.parquet").size_bytes() // _BYTES_WORTH_A_TASK)
-    return rows.repartition(n_tasks, *by) if n_tasks > n_splits else rows
-
-
 def attach(house: Lakehouse, data_dir: str, table: str) -> str:
     """Make a source table known as ``raw.<table>``, so that views can be defined on it, and return that name."""
     house.attach(f"raw.{table}", f"{data_dir}/{table}.parquet", SCHEMAS.get(table))

@@ -9,22 +9,24 @@ from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from tarnhouse.functions.paths import directory_of
-from tarnhouse.functions.sql_text import identifier, literal, text_columns
-from tarnhouse.sources.csv_dialect import CsvDialect, field_names
-from tarnhouse.sources.file_parts import file_path_of, unescaped
+from tarnhouse.functions.sql_text import identifier, identifiers, literal
+from tarnhouse.sources.csv_dialect import CsvDialect
+from tarnhouse.sources.csv_readers import CsvReader, readers_of
 from tarnhouse.sources.layout import Layout
 from tarnhouse.sources.stage import Stage
 from tarnhouse.storage.lakehouse import Lakehouse, Partition
 
+_FILE_COLUMNS = ("file_path", "directory", "size_bytes", "stored_at")
+
 
 class ExternalTables:
     """Several layouts over one stage of CSV files.
 
     * ``raw.<name>_files`` lists the files as of the last refresh.
-    * ``raw.<name>_records`` reads them as untyped records. It has a catalog partition for each directory, labelled
-      with that directory's path keys, so a filter on those keys doesn't even list the other directories. They are
-      registered by location, not discovered by name: ``month=2`` and ``month=02`` can coexist, and a stray
-      ``year=FY20`` breaks no query.
+    * ``raw.<name>_records`` shows them as untyped records, from a table for each kind of reader that they need. Those
+      have a catalog partition for each directory, labelled with that directory's path keys, so a filter on the keys
+      doesn't even list the other directories. They are registered by location, not discovered by name: ``month=2``
+      and ``month=02`` can coexist, and a stray ``year=FY20`` breaks no query.
     * ``conformed.<name>_<layout>`` types the records and adds ``file_path`` and ``directory``.
     * ``conformed.<name>_refused`` names the files that a layout can't read.
     """
@@ -38,6 +40,9 @@ class ExternalTables:
         self._keys = list(dict.fromkeys(key for layout in layouts for key in layout.path_keys))
         self._partition_columns = [*(key.source for key in self._keys), "folder"]
         self._files, self._records = f"raw.{name}_files", f"raw.{name}_records"
+        self._readers = readers_of(dialect, max(layout.width for layout in layouts))
+        self._attached: set[str] = set()
+        self._records_query = ""
 
     def table_name(self, layout: Layout) -> str:
         """The name of a layout's table in the lakehouse."""
@@ -54,24 +59,15 @@ class ExternalTables:
     def files(self, layout: Layout) -> DataFrame:
         """The listed files, with whether the layout has ``accepted`` them and the columns it takes from their paths.
 
-        A file that is stored in parts has a row for each.
+        A file that is stored in parts has a row for each, with that part's ``size_bytes`` and ``stored_at``.
         """
         keys = (f"{key.sql(self.dialect)} AS {identifier(key.name)}" for key in layout.path_keys)
         files = self.house.table(self._files)
-        return files.selectExpr("file_path", "directory", f"{layout.accepts_file} AS accepted", *keys)
+        return files.selectExpr(*_FILE_COLUMNS, f"{layout.accepts_file} AS accepted", *keys)
 
     def define(self) -> ExternalTables:
         """Create or replace the tables and refresh them. The files are not touched."""
-        fields = text_columns(field_names(max(layout.width for layout in self.layouts)))
-        keys = "".join(f"{key.source} {'BIGINT' if key.numeric else 'STRING'}, " for key in self._keys)
-        self.house.attach(
-            self._records,
-            self.stage.folder.uri,
-            f"{fields}, {keys}folder STRING",
-            using="csv",
-            options=self.dialect.read_options,
-            partition_by=self._partition_columns,
-        )
+        self._attached, self._records_query = set(), ""
         self.refresh()
         for layout in self.layouts:
             self.house.create_view(self.table_name(layout), self._typed_query(layout))
@@ -82,41 +78,65 @@ class ExternalTables:
         """Bring the tables in step with the stage: new files, new directories and directories that are gone."""
         if not self.stage.folder.exists():
             raise FileNotFoundError(f"{self.stage.folder.uri} doesn't exist, and would read as an empty lake")
-        present, known = self._list_files(), self._known_folders()
-        self.house.drop_partitions(self._records, [known[folder] for folder in known.keys() - present.keys()])
-        new = sorted(present.keys() - known.keys())
-        self.house.add_partitions(self._records, {self.stage.folder.uri + folder: present[folder] for folder in new})
-        self.house.refresh(self._records)
-
-    def _list_files(self) -> dict[str, Partition]:
-        """Store the listing, and return the partition of each folder in it."""
+        present = self._list_files()
+        needed = [reader for reader in self._readers if present[reader.name]] or self._readers[:1]
+        for reader in needed:
+            self._register(reader, present[reader.name])
+        if (query := " UNION ALL ".join(map(self._untyped_query, needed))) != self._records_query:
+            self.house.create_view(self._records, query)
+            self._records_query = query
+
+    def _list_files(self) -> dict[str, dict[str, Partition]]:
+        """Store the listing, and return for each reader the partition of each folder in which it has files."""
         # The catalog takes no empty partition value, so a folder is written with a slash at both ends.
         folder = F.regexp_replace(F.concat(F.lit("/"), "stored_path"), r"[^/]*\z", "")
         files = self.stage.stored_files().select(
             "file_path",
             directory_of("file_path").alias("directory"),
+            "size_bytes",
+            F.col("modified_at").alias("stored_at"),
             folder.alias("folder"),
             *(key.read("directory").alias(key.source) for key in self._keys),
+            F.struct(*(F.expr(reader.takes).alias(reader.name) for reader in self._readers)).alias("read_as"),
         )
         # Spark plans a listing's tasks by the size of the files, although it opens none of them.
         files = files.coalesce(self.house.spark.sparkContext.defaultParallelism)
-        listed = Observation()
-        partitions = F.collect_set(F.struct(*self._partition_columns)).alias("partitions")
-        self.house.save(self._files, files.observe(listed, partitions))
-        return {partition.folder: partition.asDict() for partition in listed.get["partitions"]}
+        listed, partition = Observation(), F.struct(*self._partition_columns)
+        names = [reader.name for reader in self._readers]
+        partitions = (F.collect_set(F.when(F.col("read_as")[name], partition)).alias(name) for name in names)
+        self.house.save(self._files, files.observe(listed, *partitions))
+        return {name: {row.folder: row.asDict() for row in rows} for name, rows in listed.get.items()}
+
+    def _register(self, reader: CsvReader, present: dict[str, Partition]) -> None:
+        table, root, known = self._table_of(reader), self.stage.folder.uri, {}
+        if reader.name in self._attached:
+            names = self.house.spark.sql(f"SHOW PARTITIONS {self.house.sql_name(table)}").collect()
+            known = {partition["folder"]: partition for partition in (_parse_partition(name) for (name,) in names)}
+        else:
+            keys = "".join(f"{key.source} {'BIGINT' if key.numeric else 'STRING'}, " for key in self._keys)
+            columns = f"{reader.columns}, {keys}folder STRING"
+            self.house.attach(table, root, columns, reader.source, reader.options, self._partition_columns)
+            self._attached.add(reader.name)
+        self.house.drop_partitions(table, [known[folder] for folder in known.keys() - present.keys()])
+        new = sorted(present.keys() - known.keys())
+        self.house.add_partitions(table, {root + folder: present[folder] for folder in new})
+        self.house.refresh(table)
+
+    def _table_of(self, reader: CsvReader) -> str:
+        return f"{self._records}_{reader.name}"
 
-    def _known_folders(self) -> dict[str, Partition]:
-        names = self.house.spark.sql(f"SHOW PARTITIONS {self.house.sql_name(self._records)}").collect()
-        partitions = [_parse_partition(name) for (name,) in names]
-        return {partition["folder"]: partition for partition in partitions}
+    def _untyped_query(self, reader: CsvReader) -> str:
+        return f"""
+            SELECT fields.*, * EXCEPT (fields)
+            FROM (SELECT {reader.fields} AS fields, {identifiers(self._partition_columns)},
+                         {self.stage.path_of.sql(self.stage.scanned_path)} AS file_path,
+                         {self.stage.path_of.sql("substring(folder, 2, length(folder) - 2)")} AS directory
+                  FROM {self.house.sql_name(self._table_of(reader))}
+                  WHERE {reader.takes} AND {reader.keeps})"""
 
     def _typed_query(self, layout: Layout) -> str:
-        stored_directory = "substring(folder, 2, length(folder) - 2)"
-        stored_path = f"concat(substring(folder, 2), {unescaped.sql('_metadata.file_name')})"
         return f"""
-            SELECT {", ".join(layout.select_list(self.dialect))},
-                   {file_path_of.sql(stored_path)} AS file_path,
-                   {file_path_of.sql(stored_directory)} AS directory
+            SELECT {", ".join(layout.select_list(self.dialect))}, file_path, directory
             FROM {self.house.sql_name(self._records)}
             WHERE {layout.accepts_file}"""
 

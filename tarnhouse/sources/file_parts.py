@@ -1,4 +1,4 @@
-"""How a file's path maps to the names under which a stage stores it.
+"""How a file's path maps to the names under which it is restored from a table of lines. Other stages keep their names.
 
 Nearly always the two are the same. There are two exceptions, both marked by ``@@``:
 

@@ -7,8 +7,6 @@ A table of lines has the columns ``file_path, line_no, modified_at, line_text``.
 from __future__ import annotations
 
 import gzip
-import os
-import re
 import uuid
 from collections.abc import Iterator
 from datetime import date
@@ -16,6 +14,7 @@ from functools import partial
 from itertools import chain, groupby, pairwise
 from posixpath import dirname
 
+import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyarrow import fs
@@ -25,13 +24,12 @@ from pyspark.sql import functions as F
 from tarnhouse.session import ship_with_tasks
 from tarnhouse.sources import file_parts
 from tarnhouse.sources.file_parts import LEAD_IN, stored_path
-from tarnhouse.sources.stage import Stage
+from tarnhouse.sources.folder_files import open_store
+from tarnhouse.sources.stage import MANIFEST, MANIFEST_COLUMNS, Stage
 from tarnhouse.storage.scratch import broadcast_if_small
 
 ship_with_tasks(__name__, file_parts.__name__)
 
-_PARTS_PER_CORE, _MIN_PART_LINES, _MAX_PART_LINES = 32, 2_000, 250_000
-
 
 def split_by_file_time(lines: DataFrame, cutoff: date) -> tuple[DataFrame, DataFrame]:
     """The lines of the files that were complete before the cutoff, and the lines of all other files."""
@@ -39,44 +37,33 @@ def split_by_file_time(lines: DataFrame, cutoff: date) -> tuple[DataFrame, DataF
     return lines.join(later_files, "file_path", "left_anti"), lines.join(later_files, "file_path", "left_semi")
 
 
-def restore_files(lines: DataFrame, stage: Stage, lines_per_part: int | None = None, keep_times: bool = False) -> Stage:
+def restore_files(lines: DataFrame, stage: Stage, lines_per_part: int = 250_000) -> Stage:
     """Write the files of a table of lines to a stage: UTF-8, and gzip if the path ends in ``.gz``.
 
     Executors write the files, long ones in parts (see :mod:`tarnhouse.sources.file_parts`). Each is written under a
-    hidden name and then moved into place, so a lost or repeated task leaves nothing half-written in sight. On a
-    mounted file system a part also gets the time of its newest line; other stores stamp their own. With
-    ``keep_times``, lines that were written at different times go to different parts, so that each keeps its own.
+    hidden name and then moved into place, so a lost or repeated task leaves nothing half-written in sight. The lines'
+    times go to the stage's manifest.
     """
-    lines_per_part = lines_per_part or _even_part_length(lines)
     # A blank first line gets a part to itself, or a CSV reader would take the next line for the header.
     stands_alone = "line_no < 1 OR line_no = 1 AND trim(line_text) = ''"
     part_no = F.expr(f"if({stands_alone}, line_no - 2, (line_no - 1) DIV {lines_per_part})")
-    part_id = F.xxhash64("file_path", part_no, *(["modified_at"] if keep_times else []))
+    part_id = F.xxhash64("file_path", part_no)
     text = F.concat("line_text", F.lit("\n"))
     written = (
         lines.select(part_id.alias("part_id"), "file_path", "line_no", "modified_at", text.alias("text"))
         .repartition("part_id")
         .sortWithinPartitions("part_id", "line_no")
-        .mapInArrow(partial(_write_parts, stage.folder.uri), "stored_path STRING")
+        .mapInArrow(partial(_write_parts, stage.folder.uri), MANIFEST_COLUMNS)
     )
-    written.write.format("noop").mode("append").save()
+    written.write.mode("append").parquet(stage.folder / MANIFEST)
     return stage
 
 
-def _even_part_length(lines: DataFrame) -> int:
-    """Spark packs a scan's largest files into the same task, so a small lake needs short parts to be read evenly."""
-    n_parts = _PARTS_PER_CORE * lines.sparkSession.sparkContext.defaultParallelism
-    return min(max(lines.count() // n_parts, _MIN_PART_LINES), _MAX_PART_LINES)
-
-
 def _write_parts(root: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    if root.startswith("file:"):
-        store, base = fs.LocalFileSystem(), root.removeprefix("file:")
-    else:
-        store, base = fs.FileSystem.from_uri(re.sub("^s3a:", "s3:", root))
+    store, base = open_store(root)
     runs = chain.from_iterable(map(_cut_between_parts, batches))
     for _, part in groupby(runs, key=lambda run: run["part_id"][0].as_py()):
-        yield pa.record_batch({"stored_path": [_write_part(store, base, part)]})
+        yield _write_part(store, base, part)
 
 
 def _cut_between_parts(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
@@ -84,10 +71,12 @@ def _cut_between_parts(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
     return (batch.slice(start, end - start) for start, end in pairwise([0, *ends]))
 
 
-def _write_part(store: fs.FileSystem, base: str, runs: Iterator[pa.RecordBatch]) -> str:
+def _write_part(store: fs.FileSystem, base: str, runs: Iterator[pa.RecordBatch]) -> pa.RecordBatch:
+    """Write one part, and return its rows of the manifest."""
     first = next(runs)
     first_line = first["line_no"][0].as_py()
-    path = f"{base}/{stored_path(first['file_path'][0].as_py(), first_line)}"
+    name = stored_path(first["file_path"][0].as_py(), first_line)
+    path = f"{base}/{name}"
     draft = f"{dirname(path)}/_draft_{uuid.uuid4().hex}"
     encode = partial(gzip.compress, compresslevel=1) if path.endswith(".gz") else bytes
     times = []
@@ -97,8 +86,14 @@ def _write_part(store: fs.FileSystem, base: str, runs: Iterator[pa.RecordBatch])
             out.write(encode(LEAD_IN))
         for run in chain([first], runs):
             out.write(encode(b"".join(run["text"].cast(pa.large_binary()).to_numpy(zero_copy_only=False))))
-            times.append(pc.max(run["modified_at"]).value * 1000)
-    if isinstance(store, fs.LocalFileSystem):
-        os.utime(draft, ns=(max(times), max(times)))
+            times.append(run["modified_at"].to_numpy())
     store.move(draft, path)
-    return path
+    line_times = np.concatenate(times)
+    older = np.flatnonzero(line_times < line_times.max())
+    return pa.record_batch(
+        {
+            "stored_path": pa.repeat(name, 1 + len(older)),
+            "line_no": pa.array([None, *(first_line + older).tolist()], pa.int64()),
+            "modified_at": np.append(line_times.max(), line_times[older]),
+        }
+    )

@@ -1,4 +1,9 @@
-"""Line numbers for text files, which Spark reads in splits and doesn't number."""
+"""Line numbers for text files, which Spark reads in splits and doesn't number.
+
+Row ids count up within a split, and the sizes of a file's earlier splits tell where each one starts. So the lines are
+neither sorted nor gathered by file. They are stored before they are counted, because a second scan could cut other
+splits if executors have come or gone.
+"""
 
 from __future__ import annotations
 
@@ -8,37 +13,42 @@ from contextlib import contextmanager
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tarnhouse.sources.file_parts import continues_at, file_path_of
+from tarnhouse.sources.stage import Stage
 from tarnhouse.storage.scratch import WorkingFolder, broadcast_if_small, materialize
 
-_SPLIT = ["stored_path", "split_start"]
+NUMBERED = """
+    SELECT * EXCEPT (stored_path, part_start, split_start, row_id, offset, file_time, part_time, line_time),
+           coalesce(line_time, part_time, file_time) AS modified_at
+    FROM (SELECT *, row_id + offset AS line_no FROM {lines} JOIN {splits} USING (stored_path, split_start))
+    LEFT JOIN {times} USING (stored_path, line_no)
+    WHERE part_start IS NULL OR line_no >= part_start"""
+"""Gives ``line_no`` and ``modified_at`` to stored ``lines``, from their ``splits`` and the stage's line ``times``."""
 
 
-@contextmanager
-def numbered_lines(scan: DataFrame) -> Iterator[DataFrame]:
-    """Turn :meth:`Stage.scan_text` into ``file_path, line_no, modified_at, line_text``, until the block ends.
-
-    Row ids count up within a split, and the sizes of a file's earlier splits tell where each one starts. So the lines
-    are neither sorted nor gathered by file. They are stored before they are counted, because a second scan could cut
-    other splits if executors have come or gone.
-    """
-    with WorkingFolder(scan.sparkSession, "lines") as folder:
-        lines = materialize(scan.withColumn("row_id", F.monotonically_increasing_id()), folder / "lines")
-        yield (
-            lines.join(broadcast_if_small(_offsets(lines), folder / "offsets"), _SPLIT)
-            .withColumn("line_no", F.col("row_id") + F.col("offset"))
-            .where("part_start IS NULL OR line_no >= part_start")
-            .select(file_path_of("stored_path").alias("file_path"), "line_no", "modified_at", "line_text")
-        )
-
-
-def _offsets(lines: DataFrame) -> DataFrame:
+def with_row_ids(scan: DataFrame) -> DataFrame:
+    """Prepare :meth:`Stage.scan_text` for being stored."""
+    return scan.withColumn("row_id", F.monotonically_increasing_id())
+
+
+def splits_of(lines: DataFrame, stage: Stage) -> DataFrame:
     """For each split, what to add to a row id. The lead-in of a later part comes out as the line before its start."""
     earlier_splits = Window.partitionBy("stored_path").orderBy("split_start").rowsBetween(Window.unboundedPreceding, -1)
     first_line = F.coalesce(F.col("part_start") - 1, F.lit(1)) + F.zeroifnull(F.sum("n_lines").over(earlier_splits))
     return (
-        lines.groupBy(*_SPLIT)
+        lines.groupBy("stored_path", "part_start", "split_start")
         .agg(F.min("row_id").alias("first_id"), F.count("*").alias("n_lines"))
-        .withColumn("part_start", continues_at("stored_path"))
-        .select(*_SPLIT, "part_start", (first_line - F.col("first_id")).alias("offset"))
+        .select("stored_path", "split_start", (first_line - F.col("first_id")).alias("offset"))
+        .join(stage.part_times(), "stored_path", "left")
     )
+
+
+@contextmanager
+def numbered_lines(stage: Stage, batch: DataFrame | None = None) -> Iterator[DataFrame]:
+    """``file_path, line_no, modified_at, line_text`` of a stage or of a batch of its stream, until the block ends."""
+    scan = stage.scan_text() if batch is None else batch
+    with WorkingFolder(stage.spark, "lines") as folder:
+        lines = materialize(with_row_ids(scan), folder / "lines")
+        splits = broadcast_if_small(splits_of(lines, stage), folder / "splits")
+        times = Stage(scan.sparkSession, stage.folder.uri).line_times()
+        numbered = scan.sparkSession.sql(NUMBERED, lines=lines, splits=splits, times=times)
+        yield numbered.select("file_path", "line_no", "modified_at", "line_text")

@@ -2,21 +2,28 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
+from functools import reduce
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 from pyspark.sql.types import StringType, StructType
 
-from tarnhouse.functions.columns import ColumnOrName, in_utc
+from tarnhouse.functions.columns import in_utc
 from tarnhouse.functions.paths import directory_of, file_name_of
-from tarnhouse.functions.sql_text import identifier, text_columns
-from tarnhouse.sources.csv_dialect import CsvDialect, field_names
+from tarnhouse.functions.sql_text import SqlFunction, identifier, literal
+from tarnhouse.sources.csv_dialect import CsvDialect
+from tarnhouse.sources.csv_readers import readers_of
 from tarnhouse.sources.file_parts import LEAD_IN, continues_at, file_path_of, unescaped
 from tarnhouse.storage.filesystem import Folder
 from tarnhouse.storage.scratch import shared_folder
 
+# A stage that was restored from a table of lines keeps their times in this hidden table, since few stores let a file's
+# time be set. It has a row without a line number for each stored part, and one for each line that is older than its
+# part.
+MANIFEST, MANIFEST_COLUMNS = "_manifest", "stored_path STRING, line_no BIGINT, modified_at TIMESTAMP_NTZ"
+
 _FILE_TIME = "_metadata.file_modification_time"
 
 
@@ -39,28 +46,53 @@ class Stage:
         stage.folder.create()
         return stage
 
-    def stored_files(self, below: str = "") -> DataFrame:
-        """``stored_path, file_path, size_bytes, modified_at, file_bytes`` of every stored file or part of one.
+    @property
+    def is_restored(self) -> bool:
+        """Whether the stage was written from a table of lines. Only then do names mark parts and escapes."""
+        return self.folder.exists(MANIFEST)
+
+    @property
+    def path_of(self) -> SqlFunction:
+        """Gives the path of the file or directory that a stored path stands for."""
+        return file_path_of if self.is_restored else SqlFunction(lambda stored: stored)
 
-        Files are opened only if ``file_bytes`` is used, and not if a filter on ``modified_at`` rules them out.
-        """
+    @property
+    def scanned_path(self) -> str:
+        """SQL for the stored path of the file that a row of a scan comes from."""
+        return self._below_root(unescaped.sql("_metadata.file_path"))
+
+    def stored_files(self, below: str = "") -> DataFrame:
+        """``stored_path, file_path, size_bytes, modified_at`` and ``_metadata`` of every stored file or part of one."""
         files = self.spark.read.load(self._existing([below]), format="binaryFile", recursiveFileLookup=True)
-        return files.withColumn("stored_path", self._below_root("path")).select(
+        return files.withColumn("stored_path", F.expr(self._below_root("path"))).select(
             "stored_path",
-            file_path_of("stored_path").alias("file_path"),
+            self.path_of("stored_path").alias("file_path"),
             F.col("length").alias("size_bytes"),
             in_utc(_FILE_TIME).alias("modified_at"),
-            F.col("content").alias("file_bytes"),
+            "_metadata",
         )
 
+    def part_times(self) -> DataFrame:
+        """The ``part_time`` of each restored ``stored_path``: that of its newest line."""
+        parts = self._manifest().where("line_no IS NULL")
+        return parts.groupBy("stored_path").agg(F.max("modified_at").alias("part_time"))
+
+    def line_times(self) -> DataFrame:
+        """The ``line_time`` of the lines that are older than their part, by ``stored_path`` and ``line_no``."""
+        return self._manifest().where("line_no IS NOT NULL").withColumnRenamed("modified_at", "line_time")
+
     def list_files(self, prefix: str = "") -> DataFrame:
         """One row per file whose path starts with the prefix, with its stored size and time. No file is opened."""
-        lead_in = F.when(continues_at("stored_path").isNull(), 0).otherwise(len(LEAD_IN))
+        lead_in = F.when(F.isnull(self._part_start("stored_path")), 0).otherwise(len(LEAD_IN))
         return (
             self.stored_files(below=prefix.rpartition("/")[0])
-            .groupBy("file_path")
-            .agg(F.sum(F.col("size_bytes") - lead_in).alias("size_bytes"), F.max("modified_at").alias("modified_at"))
             .where(F.col("file_path").startswith(prefix))
+            .join(self.part_times(), "stored_path", "left")
+            .groupBy("file_path")
+            .agg(
+                F.sum(F.col("size_bytes") - lead_in).alias("size_bytes"),
+                F.max(F.coalesce("part_time", "modified_at")).alias("modified_at"),
+            )
             .select(
                 "file_path",
                 directory_of("file_path").alias("directory"),
@@ -73,12 +105,13 @@ class Stage:
     def read_csv(self, dialect: CsvDialect, schema: StructType, directories: Sequence[str] = ("",)) -> DataFrame:
         """Read the files below some directories by position, with given names and types, and add ``file_path``."""
         texts = [field.name for field in schema if field.dataType == StringType()]
-        records = self._scan_csv(dialect, schema, directories)
+        reader = self.spark.read.schema(schema).options(**dialect.read_options, recursiveFileLookup=True)
+        records = reader.csv(self._existing(directories)).withColumn("file_path", self.path_of(self.scanned_path))
         return records.withColumns({name: dialect.without_null_tokens(identifier(name)) for name in texts})
 
     def read_records(self, dialect: CsvDialect, width: int) -> DataFrame:
         """Read every file as untyped records: ``file_path`` and the array ``raw_fields``, padded or cut to a width."""
-        records = self._scan_csv(dialect, text_columns(field_names(width)))
+        records = self._records(lambda: self.spark.read, dialect, width).drop("modified_at")
         fields, tokens = F.col("raw_fields"), list(dialect.null_tokens)
         # One test per field would generate a method too long for the JVM to compile.
         cleaned = F.transform(fields, lambda field: F.when(~field.isin(tokens), field))
@@ -87,17 +120,16 @@ class Stage:
         )
 
     def scan_text(self) -> DataFrame:
-        """Every line of every file with the split that it was read in, which :func:`numbered_lines` takes."""
+        """Every line of every file with the split that it was read in, for :mod:`tarnhouse.sources.line_numbers`."""
         return self._with_split(self.spark.read.text(self.folder.uri, lineSep="\n", recursiveFileLookup=True))
 
     def watch_text(self) -> DataFrame:
-        """The same as a stream, whose batches :func:`numbered_lines` takes."""
+        """The same as a stream."""
         return self._with_split(self._watcher().text(self.folder.uri, lineSep="\n"))
 
     def watch_csv(self, dialect: CsvDialect, width: int) -> DataFrame:
         """A stream of untyped records: the fields ``c1`` to ``c<width>``, ``modified_at`` and ``file_path``."""
-        reader = self._watcher().schema(text_columns(field_names(width))).options(**dialect.read_options)
-        return self._with_file_path(reader.csv(self.folder.uri).withColumn("modified_at", in_utc(_FILE_TIME)))
+        return self._records(self._watcher, dialect, width)
 
     def watch_parquet(self, schema: StructType | str) -> DataFrame:
         """A stream of the rows of Parquet files."""
@@ -113,26 +145,40 @@ class Stage:
         reader = self.spark.readStream.options(recursiveFileLookup=True, maxFileAge="36500d")
         return reader.option("maxBytesPerTrigger", self.gb_per_batch << 30) if self.gb_per_batch else reader
 
-    def _scan_csv(self, dialect: CsvDialect, schema: StructType | str, directories: Sequence[str] = ("",)) -> DataFrame:
-        reader = self.spark.read.schema(schema).options(**dialect.read_options, recursiveFileLookup=True)
-        return self._with_file_path(reader.csv(self._existing(directories)))
+    def _records(
+        self, new_reader: Callable[[], DataFrameReader | DataStreamReader], dialect: CsvDialect, width: int
+    ) -> DataFrame:
+        source = in_utc(_FILE_TIME).alias("modified_at"), self.path_of(self.scanned_path).alias("file_path")
+        scans = (
+            new_reader()
+            .load(self.folder.uri, reader.source, reader.columns, **reader.options, recursiveFileLookup=True)
+            .where(f"{reader.takes} AND {reader.keeps}")
+            .select(F.expr(reader.fields).alias("fields"), *source)
+            for reader in readers_of(dialect, width)
+        )
+        return reduce(DataFrame.union, scans).select("fields.*", "modified_at", "file_path")
+
+    def _manifest(self) -> DataFrame:
+        return self.spark.read.schema(MANIFEST_COLUMNS).parquet(*self._existing([MANIFEST]))
+
+    @property
+    def _part_start(self) -> SqlFunction:
+        return continues_at if self.is_restored else SqlFunction(lambda stored: "bigint(NULL)")
 
     def _existing(self, directories: Sequence[str]) -> list[str]:
         return [self.folder / directory for directory in directories if self.folder.exists(directory)]
 
-    def _with_file_path(self, scan: DataFrame) -> DataFrame:
-        stored = scan.withColumn("file_path", self._below_root(unescaped("_metadata.file_path")))
-        return stored.withColumn("file_path", file_path_of("file_path"))
-
     def _with_split(self, text: DataFrame) -> DataFrame:
-        return text.select(
-            self._below_root(unescaped("_metadata.file_path")).alias("stored_path"),
+        return text.withColumn("stored_path", F.expr(self.scanned_path)).select(
+            "stored_path",
+            self.path_of("stored_path").alias("file_path"),
+            self._part_start("stored_path").alias("part_start"),
             F.col("_metadata.file_block_start").alias("split_start"),
-            in_utc(_FILE_TIME).alias("modified_at"),
+            in_utc(_FILE_TIME).alias("file_time"),
             F.col("value").alias("line_text"),
         )
 
-    def _below_root(self, uri: ColumnOrName) -> Column:
+    def _below_root(self, uri: str) -> str:
         # Sources spell a scheme differently (file:/ or file:///), so the root is found by what follows it.
         root = f"/{self.folder.uri.partition(':')[2].lstrip('/')}/"
-        return F.substr(uri, F.instr(uri, root) + len(root))
+        return f"substring({uri}, instr({uri}, {literal(root)}) + {len(root)})"

@@ -31,10 +31,6 @@ class Folder:
         """Make a directory and its parents, unless they exist."""
         self._file_system.mkdirs(self._path(relative))
 
-    def size_bytes(self) -> int:
-        """The total size of all files below the folder."""
-        return self._file_system.getContentSummary(self._path("")).getLength()
-
     def glob(self, pattern: str) -> list[str]:
         """The sorted paths that match a glob."""
         plain_root = re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", self.uri)
@@ -56,6 +52,14 @@ class Folder:
             stream.close()
         self._rename(draft, self, relative)
 
+    def read_text(self, relative: str) -> str:
+        """Read a small file."""
+        stream = self._file_system.open(self._path(relative))
+        try:
+            return bytes(stream.readAllBytes()).decode()
+        finally:
+            stream.close()
+
     def move(self, moves: Mapping[str, str], to: Folder | None = None) -> None:
         """Move files or directories to new paths, here or in another folder of the same file system."""
         to = to or self

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import json
 import uuid
 from collections.abc import Mapping, Sequence
 
@@ -15,12 +16,16 @@ LAYERS = ("raw", "conformed", "modeled")
 
 Partition = Mapping[str, str | int | None]
 
+# Written into a saved table's folder once it is complete, with its columns and those that it is partitioned by.
+_SAVED = "_table.json"
+
 
 class Lakehouse:
     """Data as it landed (``raw``), typed and cleaned (``conformed``) and shaped for reports (``modeled``).
 
     Jobs name objects like ``"conformed.events"``. In the catalog that is ``<name>_conformed.events``, and its files
-    lie in ``<root>/conformed/events``. Opening the same root again continues where the last run stopped.
+    lie in ``<root>/conformed/events``. Opening the same root again continues where the last run stopped, and
+    makes the tables that were saved there known by name, with or without a metastore.
     """
 
     def __init__(self, spark: SparkSession, root: str, name: str = "tarnhouse"):
@@ -28,6 +33,7 @@ class Lakehouse:
         self.name = name
         self.root = Folder(spark, root)
         self._open_layers: set[str] = set()
+        self._attach_saved()
 
     @classmethod
     def scratch(cls, spark: SparkSession) -> Lakehouse:
@@ -67,6 +73,8 @@ class Lakehouse:
             path=self.location(name),
             partitionOverwriteMode="static",
         )
+        definition = json.dumps([rows.schema.toNullable().toDDL(), list(partition_by)])
+        self.root.write_text(f"{name.replace('.', '/')}/{_SAVED}", definition)
         return self.table(name)
 
     def create_view(self, name: str, query: str, columns: Sequence[str] = ()) -> None:
@@ -108,6 +116,15 @@ class Lakehouse:
         """Have the next query list a table's files again."""
         self.spark.catalog.refreshTable(self.sql_name(name))
 
+    def _attach_saved(self) -> None:
+        for marker in self.root.glob(f"{{{','.join(LAYERS)}}}/*/{_SAVED}"):
+            name = ".".join(marker.split("/")[:2])
+            if not self.spark.catalog.tableExists(self.sql_name(name)):
+                columns, partition_by = json.loads(self.root.read_text(marker))
+                self.attach(name, self.location(name), columns, partition_by=partition_by)
+                if partition_by:
+                    self.spark.catalog.recoverPartitions(self.sql_name(name))
+
 
 def _spec(partition: Partition) -> str:
     return f"PARTITION ({', '.join(f'{identifier(key)} = {literal(value)}' for key, value in partition.items())})"

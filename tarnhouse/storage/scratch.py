@@ -60,12 +60,16 @@ def materialize(rows: DataFrame, folder: str | None = None) -> DataFrame:
     return rows.sparkSession.read.schema(rows.schema).parquet(folder)
 
 
-def broadcast_if_small(rows: DataFrame, folder: str | None = None, max_bytes: int = 128 << 20) -> DataFrame:
+def broadcast_if_small(
+    rows: DataFrame, folder: str | None = None, max_bytes: int = 128 << 20, otherwise: str | None = None
+) -> DataFrame:
     """Materialize the smaller side of a join, and mark it for broadcast if its rows, as text, fit into ``max_bytes``.
 
-    A larger side is joined by a shuffle. Being a plain table, it then lets adaptive execution split hot keys, which
-    it won't do for a join whose side ends in an aggregation.
+    A larger side is joined by a shuffle, with the hint ``otherwise`` if one is given. Being a plain table, it then lets
+    adaptive execution split hot keys, which it won't do for a join whose side ends in an aggregation.
     """
     size, row_bytes = Observation(), F.octet_length(F.to_json(F.struct("*")))
     stored = materialize(rows.observe(size, F.sum(row_bytes).alias("n_bytes")), folder)
-    return F.broadcast(stored) if (size.get["n_bytes"] or 0) <= max_bytes else stored
+    if (size.get["n_bytes"] or 0) <= max_bytes:
+        return F.broadcast(stored)
+    return stored.hint(otherwise) if otherwise else stored

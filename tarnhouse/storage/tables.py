@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -100,6 +100,17 @@ class KeyedTable:
     def read(self) -> DataFrame:
         return self.house.table(self.name)
 
+    def rows_for(self, keys: DataFrame, within: Column | str = "true") -> DataFrame:
+        """The current rows of some keys, looking only at the stored rows ``within`` a filter on the keys.
+
+        The log is cut down to the keys before their versions are compared, so if the keys are broadcast, no other row
+        is shuffled. A key has at most ``compact_after`` versions.
+        """
+        log = self._log.read().where(F.col("batch_no") >= self._live[0]).where(within)
+        last_batch = F.max("batch_no").over(Window.partitionBy(*self.keys))
+        versions = log.join(keys, self.keys, "left_semi").withColumn("last_batch", last_batch)
+        return versions.where("batch_no = last_batch AND NOT deleted").drop("last_batch", "batch_no", "deleted")
+
     def changes(self, batch_no: int) -> DataFrame:
         """The rows that one batch wrote, deletions aside."""
         written = self._log.batch(batch_no).where(f"changed_in = {batch_no} AND NOT deleted")

@@ -11,7 +11,9 @@ from tarnhouse.plans.documents.intake import DocumentIntake
 from tarnhouse.plans.documents.notices import DirectoryTable, without_contents
 from tarnhouse.sources.dataset import SCHEMAS
 from tarnhouse.sources.stage import Stage
+from tarnhouse.storage.filesystem import Folder
 from tarnhouse.storage.lakehouse import Lakehouse
+from tarnhouse.storage.scratch import WorkingFolder, broadcast_if_small, materialize
 from tarnhouse.storage.tables import AppendTable
 from tarnhouse.streaming.runner import catch_up
 
@@ -36,9 +38,14 @@ class FirstUploads:
         if batch_no in self.table.batches:
             return
         earliest = oldest_per_key(uploads, ["file_path"], ["change_id"])
-        if self.table.batches:
-            earliest = earliest.join(self.table.read(), "file_path", "left_anti")
-        self.table.append(batch_no, earliest)
+        with WorkingFolder(uploads.sparkSession, "uploads") as folder:
+            if self.table.batches:
+                earliest = materialize(earliest, folder / "uploads")
+                # The stored paths are cut down to the batch's where they lie, so that only those are shuffled.
+                paths = broadcast_if_small(earliest.select("file_path"), folder / "paths")
+                seen = self.table.read().join(paths, "file_path", "left_semi")
+                earliest = earliest.join(seen, "file_path", "left_anti")
+            self.table.append(batch_no, earliest)
 
 
 def run_document_intake(
@@ -54,13 +61,18 @@ def run_document_intake(
     return intake
 
 
+def sync_folder(house: Lakehouse, folder: str, claims: str | None = None, reader: PageReader = read_pages) -> DataFrame:
+    """Take in whatever has changed in a folder of documents, which is only read, and return the published view."""
+    return run_document_intake(house, folder_notices(house, folder), claims, reader).published()
+
+
 def folder_notices(house: Lakehouse, folder: str) -> DataFrame:
     """Capture what has changed in a folder of documents, and return the stream of all notices captured so far.
 
     Watching the folder itself would not do: Spark's file source sees neither rewrites nor removals.
     """
-    stage, captured = Stage(house.spark, folder), house.location("raw.stage_notices")
-    if not stage.folder.exists():
+    documents, captured = Folder(house.spark, folder), house.location("raw.stage_notices")
+    if not documents.exists():
         raise FileNotFoundError(f"{folder} doesn't exist, and would read as if every document had been removed")
-    DirectoryTable(house).capture(stage, captured)
+    DirectoryTable(house).capture(documents, captured)
     return Stage(house.spark, captured).watch_parquet(SCHEMAS["stage_files"])

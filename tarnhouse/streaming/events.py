@@ -53,11 +53,12 @@ class EventStream:
 
     def catch_up_with_files(self, feed: Stage) -> None:
         """Merge the files that are new in a folder, without opening the others. A lakehouse follows only one source."""
-        catch_up(feed.watch_text(), self._checkpoint, self._handle_files)
 
-    def _handle_files(self, scan: DataFrame, batch_no: int) -> None:
-        with numbered_lines(scan) as lines:
-            self._handle(lines, batch_no)
+        def handle_files(batch: DataFrame, batch_no: int) -> None:
+            with numbered_lines(feed, batch) as lines:
+                self._handle(lines, batch_no)
+
+        catch_up(feed.watch_text(), self._checkpoint, handle_files)
 
     def _handle(self, lines: DataFrame, batch_no: int) -> None:
         self.store.merge(lines, batch_no)

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tarnhouse.plans.lake.export import WRITE_OPTIONS
 from tarnhouse.plans.lake.market import HUB_MARKET, MARKET_KEYS, Market
-from tarnhouse.plans.lake.slices import HAS_SLICE, Slice
+from tarnhouse.plans.lake.slices import EXPORT_MARK, HAS_SLICE, Slice
 from tarnhouse.sources.stage import Stage
 from tarnhouse.storage.filesystem import Folder
 from tarnhouse.storage.lakehouse import Lakehouse
@@ -42,8 +42,8 @@ class LakeAppender:
             writer = flights.withColumns(labels).write.partitionBy(*labels).mode("overwrite")
             writer.options(**WRITE_OPTIONS, partitionOverwriteMode="static").csv(self._pending.uri)
             self._checkpoint.touch(marker)
-        moves = {path: _lake_path(path) for path in self._pending.glob("slice_month=*/slice_year=*/part-*")}
-        self._pending.move(moves, to=self.lake.folder)
+        written = self._pending.glob(f"slice_month=*/slice_year=*/{EXPORT_MARK}-*")
+        self._pending.move({path: _lake_path(path) for path in written}, to=self.lake.folder)
 
 
 def _lake_path(pending: str) -> str:
@@ -56,7 +56,8 @@ class LiveMarketAverages:
     """The market's stored mean delays, kept current while files arrive in the lake.
 
     The running sums live in Spark's state store. There is no watermark, since no file is too late, and none is
-    needed, since the state has one row per destination and carrier.
+    needed, since the state has one row per destination and carrier. Each of the stream's shuffle partitions writes
+    state files in every batch, so read the stream in a session with few of them (see ``session_with``).
     """
 
     TABLE = "modeled.live_market_averages"
@@ -77,5 +78,4 @@ class LiveMarketAverages:
                 F.max("modified_at").alias("last_modified_at"),
             )
         )
-        # Every state partition writes checkpoint files in every batch, which so small a state doesn't repay.
-        catch_up(averages, self._checkpoint, lambda rows, _: self.table.replace(rows), "complete", state_partitions=4)
+        catch_up(averages, self._checkpoint, lambda rows, _: self.table.replace(rows), "complete")

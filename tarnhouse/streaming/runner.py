@@ -2,10 +2,9 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
-from contextlib import contextmanager, nullcontext
+from collections.abc import Callable
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tarnhouse.sources.stage import Stage
@@ -13,41 +12,20 @@ from tarnhouse.storage.scratch import WorkingFolder
 
 BatchHandler = Callable[[DataFrame, int], None]
 
-_SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
 
-
-def catch_up(
-    stream: DataFrame,
-    checkpoint: str,
-    handle: BatchHandler,
-    output_mode: str = "append",
-    state_partitions: int | None = None,
-) -> None:
+def catch_up(stream: DataFrame, checkpoint: str, handle: BatchHandler, output_mode: str = "append") -> None:
     """Hand each waiting batch and its number, counted from 1, to ``handle``, then stop.
 
-    After a failure Spark offers the same batch under the same number again, so ``handle`` must tolerate that. A stream
-    keeps its state in as many partitions as the session shuffles into, unless ``state_partitions`` says otherwise.
+    After a failure Spark offers the same batch under the same number again, so ``handle`` must tolerate that.
     """
     writer = stream.writeStream.foreachBatch(lambda rows, batch_id: handle(rows, batch_id + 1))
-    # A stream takes its own copy of the settings when it starts.
-    with _shuffle_partitions(stream.sparkSession, state_partitions) if state_partitions else nullcontext():
-        query = writer.trigger(availableNow=True).start(outputMode=output_mode, checkpointLocation=checkpoint)
+    query = writer.trigger(availableNow=True).start(outputMode=output_mode, checkpointLocation=checkpoint)
     try:
         query.awaitTermination()
     finally:
         query.stop()
 
 
-@contextmanager
-def _shuffle_partitions(spark: SparkSession, n_partitions: int) -> Iterator[None]:
-    usual = spark.conf.get(_SHUFFLE_PARTITIONS)
-    spark.conf.set(_SHUFFLE_PARTITIONS, n_partitions)
-    try:
-        yield
-    finally:
-        spark.conf.set(_SHUFFLE_PARTITIONS, usual)
-
-
 def replay(table: DataFrame, arrival: str, job: Callable[[DataFrame], object], n_deliveries: int = 3) -> None:
     """Backfill a streaming job from a table of past rows, in the order of their ``arrival`` column.
 

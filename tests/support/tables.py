@@ -1,7 +1,10 @@
 """Small source tables. All flights, travellers and claims in the tests are made up."""
 
+import gzip
 import json
-from datetime import date, datetime
+import os
+from datetime import UTC, date, datetime
+from pathlib import Path
 
 import pyarrow as pa
 from pyspark.sql.pandas.types import to_arrow_schema
@@ -85,3 +88,12 @@ def line_rows(files, modified_at=WRITTEN_AT):
 
 def lines(spark, files, modified_at=WRITTEN_AT):
     return frame(spark, "lake_lines", line_rows(files, modified_at))
+
+
+def write_real_files(stage, files, modified_at=WRITTEN_AT):
+    """Put files on a stage as another program would have, with their own names and times."""
+    for name, texts in files.items():
+        path, content = Path(stage.folder.uri.removeprefix("file:"), name), "".join(f"{text}\n" for text in texts)
+        path.parent.mkdir(parents=True, exist_ok=True)
+        path.write_bytes(gzip.compress(content.encode()) if name.endswith(".gz") else content.encode())
+        os.utime(path, (modified_at.replace(tzinfo=UTC).timestamp(),) * 2)

@@ -5,9 +5,10 @@ import pytest
 
 from tarnhouse import cli
 from tarnhouse.queries import all_queries
+from tarnhouse.storage.scratch import shared_folder
 from tests.support.checks import rows
 from tests.support.pdfs import make_pdf
-from tests.support.tables import event_line, flight, write_dataset
+from tests.support.tables import LAKE_HEADER, event_line, flight, flight_line, write_dataset, write_real_files
 
 
 @pytest.fixture(autouse=True)
@@ -22,14 +23,16 @@ def data(spark, tmp_path_factory):
         (folder / path).parent.mkdir()
         (folder / path).write_bytes(content)
     claim = {"claim_ref": "CL1", "filed_at": datetime(2020, 1, 1), "claim_status": "paid"}
-    return write_dataset(spark, folder, flights=[flight()], travellers=[], claims=[claim])
+    spring = flight(date(2020, 5, 1), dest="LAX", arr_delay=7, remarks="two\nlines")
+    return write_dataset(spark, folder, flights=[flight(), spring], travellers=[], claims=[claim])
 
 
 @pytest.fixture
 def run_job(spark, house, tmp_path):
-    def run(*arguments):
-        cli.main([*arguments, "--root", house.root.uri, "--name", house.name, "--output", f"{tmp_path}/result"])
-        return spark.read.parquet(f"{tmp_path}/result")
+    def run(*arguments, name=house.name):
+        output = shared_folder(spark, "result")
+        cli.main([*arguments, "--root", house.root.uri, "--name", name, "--output", output])
+        return spark.read.parquet(output)
 
     return run
 
@@ -39,9 +42,32 @@ def test_lake(run_job, data, tmp_path):
     assert rows(report) == [("SFO", "XA", 1, 10.0, 10.0)]
 
 
+def test_the_mart_covers_the_exported_period_and_a_new_catalog_reads_it_by_name(run_job, data, tmp_path):
+    period = ["--flights", f"{data}/flights.parquet", "--lake", f"{tmp_path}/lake", "--years", "2020", "--quarter", "2"]
+
+    assert rows(run_job("lake", *period)) == [("LAX", "XA", 1, 7.0, 7.0)]
+    assert rows(run_job("mart", *period)) == [("SEA", 2020, "Q2", "LAX", "XA", 1, 7.0)]
+    assert rows(run_job("show", "modeled.market_averages", name="later")) == [("LAX", "XA", 1, 7.0)]
+    assert run_job("show", "modeled.market_sea_2020_q2_snapshot", name="later").count() == 1
+
+
+def test_a_lake_that_others_wrote_is_listed_opened_and_given_a_month(run_job, data, stage, capsys):
+    write_real_files(stage, {"year=2018/quarter=Q1/month=x/theirs.csv": [LAKE_HEADER, '"stray', flight_line()]})
+    lake = ["--lake", stage.folder.uri]
+
+    run_job("export", *lake, "--flights", f"{data}/flights.parquet", "--month", "2020", "5")
+    cli.main(["files", *lake, "--prefix", "year=2018/"])
+
+    assert "theirs.csv" in capsys.readouterr().out
+    assert rows(run_job("refresh", *lake)) == [("coarse", 2, 0, 3), ("fine", 1, 1, 1), ("flat", 2, 0, 3)]
+
+
 def test_export(run_job, data, tmp_path):
     manifest = run_job("export", "--flights", f"{data}/flights.parquet", "--lake", f"{tmp_path}/lake")
-    assert rows(manifest, "directory", "n_rows") == [("year=2019/quarter=Q1/month=2", 1)]
+    assert rows(manifest, "directory", "n_rows") == [
+        ("year=2019/quarter=Q1/month=2", 1),
+        ("year=2020/quarter=Q2/month=5", 1),
+    ]
 
 
 def test_feed(run_job, data):

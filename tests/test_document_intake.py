@@ -4,7 +4,7 @@ import pytest
 
 from tarnhouse.plans.documents.intake import DocumentIntake
 from tarnhouse.storage.tables import VersionedTable
-from tarnhouse.streaming.documents import folder_notices, run_document_intake
+from tarnhouse.streaming.documents import folder_notices, run_document_intake, sync_folder
 from tests.support.checks import reopened, rows, stopped_at
 from tests.support.pdfs import make_pdf
 from tests.support.tables import frame
@@ -73,6 +73,19 @@ def test_a_real_folder_is_followed_through_rewrites_and_removals(house, tmp_path
         assert run() == ([("edited.pdf", "second"), ("kept é.pdf", "first"), ("renamed.pdf", "first")], 6)
 
 
+def test_hidden_and_empty_files_count_and_only_changed_ones_are_opened(spark, house, tmp_path):
+    names = [".CL1.pdf", "CL2.pdf", "CL4@@-a%20.pdf", "_in/_CL3.pdf"]
+    (tmp_path / "_in").mkdir()
+    for name in names:
+        (tmp_path / name).write_bytes(make_pdf(["text"]))
+    assert rows(sync_folder(house, str(tmp_path)), "file_path", "readable") == [(name, True) for name in names]
+
+    (tmp_path / "CL2.pdf").write_bytes(b"")
+
+    assert rows(sync_folder(house, str(tmp_path)), "file_path", "readable") == [(n, n != "CL2.pdf") for n in names]
+    assert spark.read.parquet(house.location("raw.stage_notices")).count() == len(names) + 1
+
+
 def test_a_missing_folder_is_not_taken_for_an_empty_one(house, tmp_path):
     with pytest.raises(FileNotFoundError):
         folder_notices(house, str(tmp_path / "misspelt"))

@@ -1,5 +1,6 @@
 from datetime import date, datetime
 from pathlib import Path
+from unittest import mock
 
 import pytest
 
@@ -16,6 +17,7 @@ from tarnhouse.plans.lake.layouts import open_lake
 from tarnhouse.plans.lake.market import MarketMart
 from tarnhouse.plans.lake.slices import Slice, quarter_slices
 from tarnhouse.storage.filesystem import Folder
+from tarnhouse.storage.tables import AppendTable
 from tests.support.checks import reopened, rows, stopped_at
 from tests.support.tables import flight, frame
 
@@ -50,7 +52,7 @@ def test_impossible_slices_are_refused(parts):
 
 
 def test_files_have_the_prefix_a_header_and_all_columns(house, stage, flights):
-    export_slices(house, flights.coalesce(1), stage, QUARTER)
+    export_slices(house, flights.coalesce(1), stage, QUARTER, rename=True)
 
     (february,), (march,) = files_in(stage, FEBRUARY), files_in(stage, MARCH)
     root = Path(stage.folder.uri.removeprefix("file:"))
@@ -62,6 +64,15 @@ def test_files_have_the_prefix_a_header_and_all_columns(house, stage, flights):
     assert manifest(stage, flights) == [(1, 1, 4), (2, 2, 20), (3, 0, None)]
 
 
+def test_a_backfill_renames_no_file_and_can_gather_each_month_into_one(house, stage, flights):
+    with mock.patch.object(Folder, "move") as move, mock.patch.object(Folder, "glob") as glob:
+        export_slices(house, flights.repartition(6), stage, QUARTER, rebalance=True)
+
+    assert not move.called and not glob.called
+    assert [len(files_in(stage, month)) for month in QUARTER] == [1, 1, 1]
+    assert manifest(stage, flights) == [(1, 1, 4), (2, 2, 20), (3, 0, None)]
+
+
 def test_exporting_again_replaces_only_that_slice(spark, house, stage, flights):
     export_slices(house, flights, stage, QUARTER)
     january, february = files_in(stage, JANUARY), files_in(stage, FEBRUARY)
@@ -77,12 +88,12 @@ def test_exporting_again_replaces_only_that_slice(spark, house, stage, flights):
 
 def test_a_rerun_replaces_what_a_stopped_export_left(house, stage, flights):
     with stopped_at(Folder, "move"):
-        export_slices(house, flights, stage, QUARTER)
+        export_slices(house, flights, stage, QUARTER, rename=True)
 
-    export_slices(reopened(house), flights.where("month = 2"), stage, QUARTER)
+    export_slices(reopened(house), flights.where("month = 2"), stage, QUARTER, rename=True)
 
     assert manifest(stage, flights) == [(1, 0, None), (2, 2, 20), (3, 0, None)]
-    assert not stage.folder.glob("*/*/*/part-*")
+    assert not stage.folder.glob("*/*/*/export-*")
 
 
 def test_reconciliation_finds_a_changed_value_behind_equal_counts(spark, house, stage):
@@ -100,7 +111,7 @@ def test_incremental_export_writes_only_months_with_new_rows(spark, house, stage
     january = files_in(stage, JANUARY)
     late = [flight(arr_delay=1, loaded_at=datetime(2021, 1, 1)), flight(year=None, loaded_at=datetime(2021, 1, 1))]
     grown = frame(spark, "flights", REPORTS + late)
-    with stopped_at(Folder, "move"):
+    with stopped_at(AppendTable, "append", call_no=2):
         IncrementalExport(house, stage).run(grown)
 
     job = IncrementalExport(reopened(house), stage)

@@ -1,3 +1,4 @@
+from dataclasses import replace
 from datetime import date, datetime
 
 import pytest
@@ -6,14 +7,14 @@ from pyspark.errors import SparkRuntimeException
 from tarnhouse import Lakehouse
 from tarnhouse.operators.scan_metrics import measure
 from tarnhouse.plans.lake import audit, upkeep
-from tarnhouse.plans.lake.layouts import COARSE, FINE, FLAT, load_check, open_lake
+from tarnhouse.plans.lake.layouts import COARSE, FINE, FLAT, LAKE_DIALECT, load_check, open_lake
 from tarnhouse.plans.lake.market import MarketMart
 from tarnhouse.plans.lake.slices import BACKFILL
 from tarnhouse.queries.lake import layout_timing_comparison
 from tarnhouse.sources.line_archive import restore_files
 from tarnhouse.sources.stage import Stage
-from tests.support.checks import rows
-from tests.support.tables import LAKE_HEADER, flight_line, line_rows, lines, write_dataset
+from tests.support.checks import rows, session_settings
+from tests.support.tables import LAKE_HEADER, flight_line, line_rows, lines, write_dataset, write_real_files
 
 FEBRUARY = "year=2019/quarter=Q1/month=2"
 TWELVE_MONTHS = {f"{one.directory}/a.csv": [LAKE_HEADER, flight_line(date(one.year, one.month, 1))] for one in BACKFILL}
@@ -80,6 +81,22 @@ def test_no_bad_value_drops_a_row(house):
     ]
 
 
+@pytest.mark.parametrize("split_above_bytes", [1 << 30, 0])
+def test_lines_of_tabs_and_of_endless_fields_are_records(spark, house, stage, split_above_bytes):
+    dialect = replace(LAKE_DIALECT, split_above_bytes=split_above_bytes)
+    texts = [LAKE_HEADER, "\t", " ", flight_line() + ",x" * 70_000, '2019,"stray', "", " \t ", LAKE_HEADER]
+    table = lines(spark, {f"{FEBRUARY}/a.csv": texts, f"{FEBRUARY}/b.csv.gz": texts})
+
+    with session_settings(spark, {"spark.sql.files.maxPartitionBytes": "50000"}):
+        tables = open_lake(house, restore_files(table, stage), dialect=dialect)
+
+        assert rows(audit.audit_files(table), "n_records") == [(5,), (5,)]
+        assert rows(load_check(tables), "n_rows") == [(10,)] * 3
+        assert rows(tables.table(FINE).where("arr_delay = 10"), "dest") == [("SFO",)] * 2
+        first_fields = rows(stage.read_records(dialect, 1).selectExpr("raw_fields[0]"))
+        assert first_fields == sorted([("\t",), ("2019",), ("2019",), (" \t ",), ("year",)] * 2)
+
+
 def test_the_layouts_read_twelve_three_and_one_months(spark, tmp_path):
     def size_of(prefix):
         return sum(len(text) + 1 for path, _, _, text in line_rows(TWELVE_MONTHS) if path.startswith(prefix))
@@ -128,12 +145,30 @@ def test_the_view_follows_the_lake_and_the_stored_objects_wait_for_a_rebuild(spa
 
 def test_statistics_find_a_misfiled_flight_without_reading_everything(house):
     misfiled = {"year=2021/quarter=Q1/month=3/b.csv": [LAKE_HEADER, flight_line(date(2019, 2, 28))]}
-    table = lake_of(house, TWELVE_MONTHS | misfiled).table(FLAT)
+    ranges = upkeep.FileRanges(lake_of(house, TWELVE_MONTHS | misfiled))
 
-    statistics = upkeep.store_file_statistics(house, table)
-    run = measure(upkeep.flights_between(table, statistics, date(2019, 2, 1), date(2019, 2, 28)))
+    ranges.update()
+    run = measure(ranges.flights_between(date(2019, 2, 1), date(2019, 2, 28)))
+
+    assert (run.n_rows, run.n_files) == (2, 2)
+
+
+def test_files_without_current_statistics_are_read_and_only_they_are_scanned_for_an_update(house, stage):
+    january, february = ([LAKE_HEADER, flight_line(date(2019, month, 3))] for month in (1, 2))
+    write_real_files(stage, {"a/kept.csv": january, "a/rewritten.csv": january, "a/header.csv": [LAKE_HEADER]})
+    ranges = upkeep.FileRanges(tables := open_lake(house, stage))
+    ranges.update()
+    write_real_files(stage, {"a/rewritten.csv": february, "b/new.csv": february}, datetime(2021, 6, 1))
+    # With its size and time unchanged, this file shows whether it is opened again.
+    write_real_files(stage, {"a/kept.csv": february})
+    tables.refresh()
 
-    assert (run.n_rows, run.n_files) == (2, 3)
+    for _ in range(2):
+        found = ranges.flights_between(date(2019, 2, 1), date(2019, 2, 28))
+        assert rows(found, "file_path") == [("a/rewritten.csv",), ("b/new.csv",)]
+        ranges.update()
+    months = rows(ranges.table.read().selectExpr("file_path", "month(min_date)"))
+    assert months == [("a/header.csv", None), ("a/kept.csv", 1), ("a/rewritten.csv", 2), ("b/new.csv", 2)]
 
 
 def test_compaction_drops_copies_and_quarantines_undated_records(spark, house):

@@ -83,16 +83,19 @@ def test_each_file_is_landed_once_despite_a_stop(spark, house):
 
 
 def test_a_stopped_or_repeated_merge_changes_no_event(spark, house):
-    EventStore(house).merge(lines(spark, {"a": [event_line(1), event_line(2), event_line(3, version=2)]}))
+    EventStore(house).merge(lines(spark, {"a": [event_line(1), event_line(2), event_line(3, version=2)]}), 1)
     second = lines(spark, {"b": [event_line(2, version=2, value=5), event_line(3, value=5), event_line(4), "junk"]})
     with stopped_at(KeyedTable, "apply"):
-        EventStore(house).merge(second)
+        EventStore(house).merge(second, 2)
 
     store = EventStore(reopened(house))
-    store.merge(second)
+    store.merge(second, 2)
     merged = rows(with_last_outcome(store.events), "event_id", "value", "outcome")
     assert merged == [(1, 10, "kept"), (2, 5, "updated"), (3, 10, "stale"), (4, 10, "inserted")]
     assert rows(store.quarantine.read(), "raw_text") == [("junk",)]
 
-    store.merge(second)
-    assert rows(store.events.read(), "event_id", "value") == [row[:2] for row in merged]
+    stored = rows(store.events.read()), rows(store.quarantine.read())
+    store.merge(second, 2)
+    assert (rows(store.events.read()), rows(store.quarantine.read())) == stored
+    with pytest.raises(ValueError, match="delivery 3 is due"):
+        store.merge(second, 4)

@@ -10,33 +10,65 @@ LATER = datetime(2020, 1, 1)
 
 
 def test_corrections_win_however_often_they_are_merged(spark, house):
-    FlightStatus(house).merge(frame(spark, "flights", [flight(), flight(op_carrier_fl_num=2), flight(origin=" ")]))
+    FlightStatus(house).merge(frame(spark, "flights", [flight(), flight(op_carrier_fl_num=2), flight(origin=" ")]), 1)
     corrected = [flight(op_carrier=" xa", arr_delay=delay, loaded_at=LATER) for delay in (None, -3, -3)]
     misdated = flight(op_carrier_fl_num=3, fl_date=date.min)
     corrections = frame(spark, "flights", [*corrected, misdated, flight(fl_date=None)])
     with stopped_at(KeyedTable, "apply"):
-        FlightStatus(house).merge(corrections)
+        FlightStatus(house).merge(corrections, 2)
 
     status = FlightStatus(reopened(house))
-    status.merge(corrections)
+    status.merge(corrections, 2)
     merged = rows(status.read(), "op_carrier_fl_num", "arr_delay", "outcome")
     assert merged == [(1, -3, "updated"), (2, 10, "kept"), (3, 10, "inserted")]
     assert status.quarantine.read().count() == 2
 
-    status.merge(corrections)
-    assert rows(status.read(), "op_carrier_fl_num", "arr_delay") == [row[:2] for row in merged]
+    stored = rows(status.table.read()), rows(status.quarantine.read())
+    status.merge(corrections, 2)
+    assert (rows(status.table.read()), rows(status.quarantine.read())) == stored
 
 
 def test_a_repeated_refresh_counts_no_flight_twice(spark, house):
     first, later = [flight(), flight(dest=None)], [flight(arr_delay=1, loaded_at=LATER)] * 2
-    RouteAverages(house).refresh(frame(spark, "flights", first))
+    RouteAverages(house).refresh(frame(spark, "flights", first), 1)
 
     averages = RouteAverages(reopened(house))
-    averages.refresh(frame(spark, "flights", later))
+    averages.refresh(frame(spark, "flights", later), 2)
     assert rows(averages.read()) == [("SEA", None, "XA", 1, 10.0, "kept"), ("SEA", "SFO", "XA", 3, 4.0, "updated")]
 
-    averages.refresh(frame(spark, "flights", first + later))
-    assert rows(averages.read(), "n_flights", "outcome") == [(1, "kept"), (3, "kept")]
+    averages.refresh(frame(spark, "flights", later), 2)
+    assert rows(averages.read(), "n_flights") == [(1,), (3,)]
+
+
+def test_a_delivery_that_overlaps_the_last_in_time_is_counted_in_full(spark, house):
+    averages = RouteAverages(house)
+    averages.refresh(frame(spark, "flights", [flight(loaded_at=LATER)]), 1)
+    averages.refresh(frame(spark, "flights", [flight(arr_delay=1), flight(arr_delay=1, loaded_at=LATER)]), 2)
+
+    assert rows(averages.read(), "n_flights", "avg_arr_delay") == [(3, 4.0)]
+
+
+def test_a_departure_follows_the_last_leg_that_was_really_flown(spark):
+    def leg(hour, dep_delay, arr_delay, **changes):
+        return flight(tail_num="N1", crs_dep_time=100 * hour, dep_delay=dep_delay, arr_delay=arr_delay, **changes)
+
+    legs = [
+        leg(6, 1, 30),
+        leg(8, 20, None, diverted=1),
+        leg(10, 3, 0),
+        leg(12, 99, 99),
+        leg(12, None, None, cancelled=1, loaded_at=LATER),
+        leg(14, 4, 0),
+        leg(16, None, 15),
+        leg(18, 10, 0),
+    ]
+
+    assert rows(marts.knock_on_delay(frame(spark, "flights", legs)).drop("op_carrier")) == [
+        ("late", 2, 15, 0.5),
+        ("none", 1, 1, 0),
+        ("on_time", 1, 4, 0),
+        ("unknown", 1, 3, 0),
+    ]
 
 
 def test_equal_means_share_a_rank(spark):

@@ -3,6 +3,7 @@
 import json
 from datetime import date, datetime
 
+import pytest
 from hypothesis import given
 from hypothesis import strategies as st
 
@@ -16,6 +17,7 @@ MALFORMED = [
     *('{"note":1} junk', '{"note":1}{"note":2}', '{"note":1},{"note":2}', '{"note":1},', '{"note":1}]}', '{"note":1}}'),
     *("{'note':1}", "{note:1}", '{"note":NaN}', '{"note":01}', '{"note":1,}', '{"note":tru}', '{"note":"a\tb"}'),
     *('{"other":[1,}', '{"other":"\\x"}', '{"note":1.50,2:3}', '{"note":1.50.5}', '{"note":"[" "x"}', '{"note":1.}'),
+    *('{"note":1},{"_seal":"intact"}', '{"note":1},{"_seal":"0"}]}'),
 ]
 NOTES = {
     "{}": None,
@@ -134,3 +136,15 @@ def test_schema_drift_finds_paths_at_any_depth(spark):
         ("a[][].B", "number", 2, WRITTEN_AT, WRITTEN_AT),
         ("a[][].B", "string", 1, later, later),
     ]
+
+
+@pytest.mark.parametrize("key", ["other", "value"])
+@pytest.mark.parametrize("depth", [1200, 11_000])
+def test_landing_and_schema_drift_agree_on_deep_lines(spark, key, depth):
+    whole = f'{{"{key}":{"[" * depth}{"]" * depth},"note":"deep"}}'
+    texts = [whole, whole.replace("[]", "[,]")]
+
+    drift = schema_drift(json_records(lines(spark, {"a.json": texts})))
+
+    assert list(map(read_notes(spark, texts).get, texts)) == [(False, "deep"), (True, None)]
+    assert rows(drift.groupBy("json_type").sum("n_values")) == [("array", depth), ("string", 1)]

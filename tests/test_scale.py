@@ -5,19 +5,18 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
-from tarnhouse.operators.scan_metrics import measure
 from tarnhouse.operators.timeline import as_of_join
 from tarnhouse.plans.documents.claims import claim_cases, search_claim_documents
+from tarnhouse.plans.documents.texts import pdf_texts
 from tarnhouse.plans.feed.conforming import conformed_events
 from tarnhouse.plans.flights.marts import rolling_delay
 from tarnhouse.plans.lake.layouts import COARSE, LAKE_DIALECT
 from tarnhouse.plans.lake.market import HUB_MARKET
 from tarnhouse.plans.lake.slices import BACKFILL, in_slices
 from tarnhouse.sources.dataset import load
-from tarnhouse.sources.line_archive import restore_files
 from tarnhouse.storage.scratch import broadcast_if_small, materialize
-from tests.support.checks import plan_of, session_settings
-from tests.support.tables import WRITTEN_AT, lines
+from tarnhouse.storage.tables import KeyedTable
+from tests.support.checks import plan_of, rows, session_settings
 
 
 @pytest.fixture
@@ -73,10 +72,21 @@ def test_filters_and_columns_reach_the_parquet_scan(spark, sample_data):
     assert "ReadSchema: struct<fl_date:date,origin:string,arr_delay:bigint,cancelled:bigint>" in plan
 
 
-def test_files_older_than_a_filter_are_not_opened(spark, stage):
-    restore_files(lines(spark, {"old": ["x"]}).union(lines(spark, {"new": ["y"]}, WRITTEN_AT.replace(day=2))), stage)
+def test_document_bytes_are_neither_sorted_nor_shuffled(spark, sample_data, as_if_large):
+    plan = plan_of(pdf_texts(load(spark, sample_data, "stage_files")))
 
-    assert measure(stage.stored_files().where("modified_at >= DATE'2021-01-02'")).n_files == 1
+    assert (steps_in(plan, "Sort"), steps_in(plan, "SortAggregate"), steps_in(plan, "Exchange")) == (0, 0, 0)
+
+
+def test_looking_up_a_few_keys_shuffles_no_other_stored_row(spark, house, as_if_large):
+    table = KeyedTable(house, "conformed.items", ["id"])
+    for batch_no, n_rows in enumerate((1000, 600, 3), 1):
+        table.apply(batch_no, spark.range(n_rows), spark.range(700, 701) if batch_no == 3 else None)
+
+    found = table.rows_for(broadcast_if_small(spark.range(0, 1400, 350).union(spark.range(999, 1000))))
+
+    assert re.findall(r"^\(\d+\) (Exchange|\w+Join)", plan_of(found), re.MULTILINE) == ["BroadcastHashJoin", "Exchange"]
+    assert rows(found) == [(0, 3), (350, 2), (999, 1)]
 
 
 @pytest.mark.parametrize(("max_bytes", "strategy"), [(1 << 20, "BroadcastHashJoin"), (1000, "skew=true")])

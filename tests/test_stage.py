@@ -14,7 +14,7 @@ from tarnhouse.sources.line_numbers import numbered_lines
 from tarnhouse.sources.stage import Stage
 from tarnhouse.storage.scratch import shared_folder
 from tests.support.checks import multiset, rows, session_settings
-from tests.support.tables import WRITTEN_AT, frame, line_rows, lines
+from tests.support.tables import WRITTEN_AT, frame, line_rows, lines, write_real_files
 
 DIALECT = CsvDialect()
 # Each line with its width and its first three fields.
@@ -42,7 +42,7 @@ AWKWARD_PATHS = [
 
 
 def lines_on(stage):
-    with numbered_lines(stage.scan_text()) as numbered:
+    with numbered_lines(stage) as numbered:
         return rows(numbered)
 
 
@@ -135,7 +135,7 @@ def test_lines_are_numbered_across_the_splits_of_a_file(spark, stage):
     restore_files(lines(spark, files), stage)
 
     split_size = "spark.sql.files.maxPartitionBytes"
-    with session_settings(spark, {split_size: "1000"}), numbered_lines(stage.scan_text()) as numbered:
+    with session_settings(spark, {split_size: "1000"}), numbered_lines(stage) as numbered:
         assert rows(numbered) == sorted(line_rows(files))
         # Losing executors changes the size of splits in the same way.
         with session_settings(spark, {split_size: "3000"}):
@@ -147,8 +147,31 @@ def test_a_file_is_as_late_as_its_last_line(spark, stage):
     table = frame(spark, "lake_lines", [("a", 1, WRITTEN_AT, "x"), ("a", 2, later, "y"), ("b", 1, WRITTEN_AT, "z")])
 
     early, late = split_by_file_time(table, date(2021, 6, 1))
-    restore_files(late, stage, keep_times=True)
+    restore_files(late, stage)
 
     assert rows(early, "file_path") == [("b",)]
     assert lines_on(stage) == [("a", 1, WRITTEN_AT, "x"), ("a", 2, later, "y")]
     assert rows(stage.list_files(), "file_path", "size_bytes", "modified_at") == [("a", 4, later)]
+
+
+def test_lines_keep_their_numbers_and_times_where_the_times_alternate(spark, stage):
+    table = [("a", number, datetime(2021, 1 + number % 2, 1), str(number)) for number in range(1, 7)]
+
+    restore_files(frame(spark, "lake_lines", table), stage, lines_per_part=4)
+
+    assert lines_on(stage) == table
+
+
+def test_a_file_below_the_part_length_is_restored_whole(spark, stage):
+    restore_files(lines(spark, {"a.csv": ["x"] * 5000}), stage)
+
+    assert rows(stage.stored_files(), "stored_path") == [("a.csv",)]
+
+
+def test_files_that_others_wrote_keep_their_names(stage):
+    names = ["a@@-b.csv", "c.csv@@line-5"]
+    write_real_files(stage, dict.fromkeys(names, ["header", "x"]))
+
+    assert rows(stage.list_files(), "file_path", "size_bytes", "modified_at") == [(n, 9, WRITTEN_AT) for n in names]
+    assert rows(stage.read_records(DIALECT, 1)) == [(name, ["x"]) for name in names]
+    assert lines_on(stage) == line_rows(dict.fromkeys(names, ["header", "x"]))

@@ -102,3 +102,10 @@ def test_a_merge_keeps_the_newer_row_and_writes_only_delivered_keys(spark, house
         (5, 1, "new", 2, "inserted"),
     ]
     assert rows(table.changes(2), "key", "previous.value") == [(2, "old"), (3, "newer"), (4, "first"), (5, None)]
+
+
+@pytest.mark.parametrize("records", [[], [(1, "007"), (2, None)]])
+def test_a_saved_table_is_known_by_name_to_a_later_application(house, pairs, records):
+    house.save("modeled.pairs", pairs(*records), partition_by=["value"])
+
+    assert rows(reopened(house).table("modeled.pairs")) == records

@@ -16,7 +16,17 @@ from tarnhouse.streaming.events import DailyKpis, EventStream
 from tarnhouse.streaming.flights import LakeAppender, LiveMarketAverages
 from tarnhouse.streaming.runner import catch_up, replay
 from tests.support.checks import reopened, rows, stopped_at
-from tests.support.tables import FEED_HEADER, LAKE_HEADER, WRITTEN_AT, event_line, flight, flight_line, frame, lines
+from tests.support.tables import (
+    FEED_HEADER,
+    LAKE_HEADER,
+    WRITTEN_AT,
+    event_line,
+    flight,
+    flight_line,
+    frame,
+    lines,
+    write_real_files,
+)
 
 
 @pytest.fixture
@@ -67,7 +77,7 @@ def test_a_new_stream_into_an_old_lake_does_not_skip_its_first_batch(spark, hous
 
 def test_market_averages_count_no_file_twice(spark, house, stage):
     def add_file(path, delay):
-        restore_files(lines(spark, {path: [LAKE_HEADER, flight_line(arr_delay=delay)]}), stage)
+        write_real_files(stage, {path: [LAKE_HEADER, flight_line(arr_delay=delay)]})
 
     stream = COARSE.watch(stage, LAKE_DIALECT)
     add_file("year=2019/quarter=Q1/a.csv", 10)
