@@ -5,9 +5,11 @@ from __future__ import annotations
 import sys
 from collections.abc import Callable, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import suppress
 from typing import Any
 
 from pyspark import cloudpickle, inheritable_thread_target
+from pyspark.errors import AnalysisException
 from pyspark.sql import SparkSession
 
 _DEFAULT_SETTINGS = {
@@ -31,9 +33,12 @@ def session_with(spark: SparkSession, settings: Mapping[str, str]) -> SparkSessi
     """A sibling of the session with a few settings changed, so that no other query is planned with them."""
     sibling = spark.newSession()
     fresh = sibling.conf.getAll
-    for key, value in {**spark.conf.getAll, **settings}.items():
-        if fresh.get(key) != value:
+    for key, value in spark.conf.getAll.items() - fresh.items():
+        # A session also lists settings of the application, which it was given too late and which can't be set.
+        with suppress(AnalysisException):
             sibling.conf.set(key, value)
+    for key, value in settings.items():
+        sibling.conf.set(key, value)
     return sibling
 
 
