@@ -1,8 +1,9 @@
 """From raw documents to packed training sequences.
 
-Each stage is a function of a session, the documents that the stage before it kept, and the folder of the tables. All but
-the last return documents with the columns that they were given, whatever these are called. A null text is an empty one
-and goes in the first stage, null ids and sources stay, repeated rows are copies, and no documents give no sequences.
+Each stage is a function of a session, the documents that the stage before it kept, and the folder of the tables. All
+but the last return documents with the columns that they were given, whatever these are called. A null text is an empty
+one and goes in the first stage, null ids and sources stay, repeated rows are copies, and no documents give no
+sequences.
 
     spark-submit --conf spark.checkpoint.dir=hdfs:///scratch corpus_pipeline.py TABLES OUTPUT
 """

@@ -32,5 +32,5 @@ def connected_components(work: Workspace, links: DataFrame) -> DataFrame:
         lowered = edges.join(nodes.selectExpr("node AS other", "component"), "other")
         edges = work.store(lowered.selectExpr("node", "component AS other").distinct())
         smallest = work.store(edges.groupBy("node").agg(F.min("other").alias("smallest")))
-        hooked = edges.join(smallest, "node").selectExpr("if(other = smallest, node, other) AS node", "smallest AS other")
-        edges = work.store(hooked.distinct())
+        hooked = F.expr("if(other = smallest, node, other) AS node"), F.col("smallest").alias("other")
+        edges = work.store(edges.join(smallest, "node").select(*hooked).distinct())

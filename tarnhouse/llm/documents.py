@@ -1,4 +1,4 @@
-"""What all operators take a table of documents to be: ``doc_id`` and ``text``, either of which may be null or repeat."""
+"""A table of documents, as all operators see it: ``doc_id`` and ``text``, either of which may be null or repeat."""
 
 from __future__ import annotations
 

@@ -1,8 +1,8 @@
 """Exact top-k search by inner product in a forest of M-trees (Ciaccia, Patella and Zezula, 1997).
 
 Vectors are dealt evenly into trees of a bounded size, which are stored as a table of pages. Every block of queries
-visits every tree, and the trees' best are merged. An entry of a page has a vector and its distance to the page's routing
-vector; above the leaves it also has a child page and the radius that covers all below it.
+visits every tree, and the trees' best are merged. An entry of a page has a vector and its distance to the page's
+routing vector; above the leaves it also has a child page and the radius that covers all below it.
 
 Inner products aren't a metric, so each vector gets one more coordinate that makes all of a tree equally long, and each
 query a zero there. The nearest vector is then the one with the greatest product. Distances only serve to skip work:
@@ -169,7 +169,8 @@ class TreeSearch:
         scores = np.pad(self.scores[queries], room, constant_values=_LOWEST)
         best[lines, k + slots], scores[lines, k + slots] = entries, products
         order = np.lexsort((best, -scores))[:, :k]
-        self.best[queries], self.scores[queries] = np.take_along_axis(best, order, 1), np.take_along_axis(scores, order, 1)
+        self.best[queries] = np.take_along_axis(best, order, 1)
+        self.scores[queries] = np.take_along_axis(scores, order, 1)
         full = queries[self.scores[queries, -1] > _LOWEST]
         self._reach[full] = self._distance(full, self.scores[full, -1]) + _SLACK * np.sqrt(self._squares[full])
 

@@ -82,9 +82,9 @@ def near_duplicates(documents: DataFrame, likeness: Likeness = Likeness()) -> Da
     Words are separated by ASCII white space, with A to Z lowered. A text shorter than a shingle is one shingle. A null
     or empty text has none and is linked with nothing.
 
-    Returns a row for each input row: ``doc_id``, ``row_key``, ``n_shingles``, ``component_id`` (the group's smallest id)
-    and ``kept``. Exactly one row of each group is kept, that with the smallest id, even if it is repeated. A null id
-    comes after all others, and an empty table gives no rows.
+    Returns a row for each input row: ``doc_id``, ``row_key``, ``n_shingles``, ``component_id`` (the group's smallest
+    id) and ``kept``. Exactly one row of each group is kept, that with the smallest id, even if it is repeated. A null
+    id comes after all others, and an empty table gives no rows.
     """
     texts = ids_and_texts(documents, row_key().alias("row_key"))
     with Workspace(documents.sparkSession, "near-duplicates") as work:
@@ -93,7 +93,7 @@ def near_duplicates(documents: DataFrame, likeness: Likeness = Likeness()) -> Da
         nodes = work.store(rows.where("size > 0").dropDuplicates(["set_key"]).withColumnRenamed("row", "node"))
         components = _components(work, texts, nodes, likeness)
 
-        groups = nodes.join(components, "node", "left").select("set_key", F.coalesce("component", "node").alias("group"))
+        groups = nodes.join(components, "node", "left").selectExpr("set_key", "coalesce(component, node) AS group")
         members = work.store(
             rows.join(work.store(groups), "set_key", "left").selectExpr(
                 "doc_id", "row_key", "row", "size", "coalesce(group, row) AS group"
@@ -219,11 +219,12 @@ def _passing(
 def _sketch(likeness: Likeness, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for block in in_blocks(batches):
         sets = _shingle_sets(block["text"], likeness.shingle_words)
+        sketches = [values[: likeness.sketch_size] for values in sets]
         yield (
             block.drop_columns("text")
             .append_column("set_key", pa.array([xxhash.xxh3_128_digest(values) for values in sets]))
             .append_column("size", pa.array([len(values) for values in sets]))
-            .append_column("sketch", pa.array([values[: likeness.sketch_size] for values in sets], pa.list_(pa.int64())))
+            .append_column("sketch", pa.array(sketches, pa.list_(pa.int64())))
         )
 
 

@@ -72,8 +72,8 @@ def fill_windows(lengths: Sequence[int], capacity: int) -> list[list[int]]:
 def difference(lengths: Sequence[int], n_windows: int) -> list[tuple[int, list[int]]]:
     """Partition items into windows of nearly equal load. Return the load and items of those that aren't empty.
 
-    Each item starts as a partition of its own. The two partitions with the widest spread between their fullest and their
-    emptiest window are merged, the fullest windows of one into the emptiest of the other, until one is left. A
+    Each item starts as a partition of its own. The two partitions with the widest spread between their fullest and
+    their emptiest window are merged, the fullest windows of one into the emptiest of the other, until one is left. A
     partition is a heap of its non-empty windows, so a merge costs only as much as the smaller side.
     """
     partitions = [(-length, item, length, [(length, [item])]) for item, length in enumerate(lengths)]

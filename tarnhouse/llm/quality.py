@@ -144,11 +144,12 @@ class _Profile:
     def __init__(self, texts: pa.Array):
         self._words = words = Words.of(texts)
         length, core = pc.utf8_length(words.distinct), pc.ascii_trim(words.distinct, ".,;:!?'\"()")
+        core_length = pc.utf8_length(core)
         self._traits = {
             "with_symbols": flags(pc.match_substring_regex(words.distinct, r"[#$%&*+<=>\\^_{|}~]|[!?]{2}")),
-            "in_capitals": flags(pc.and_(pc.utf8_is_upper(core), pc.greater(pc.utf8_length(core), 1))),
+            "in_capitals": flags(pc.and_(pc.utf8_is_upper(core), pc.greater(core_length, 1))),
             "without_letters": ~flags(pc.match_substring_regex(words.distinct, r"\pL")),
-            "not_plain": ~flags(pc.utf8_is_alpha(core)) | flags(pc.greater(pc.subtract(length, pc.utf8_length(core)), 1)),
+            "not_plain": ~flags(pc.utf8_is_alpha(core)) | flags(pc.greater(pc.subtract(length, core_length), 1)),
             "is_short": flags(pc.less_equal(length, 3)),
             "ends_sentence": flags(pc.ends_with(words.distinct, ".")),
         }

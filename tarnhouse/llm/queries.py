@@ -1,8 +1,8 @@
 """Ready-made runs of the corpus operators on a folder of tables, each a function of a session and that folder.
 
 ``documents.parquet`` has ``doc_id``, ``text`` and ``source``, ``labels.parquet`` has ``doc_id`` and ``toxic``, and
-``embeddings.parquet`` has ``vec_id`` and ``embedding``. ``queries_sql`` states in DuckDB's SQL those parts of the results
-that SQL can express, and the tests compare the two.
+``embeddings.parquet`` has ``vec_id`` and ``embedding``. ``queries_sql`` states in DuckDB's SQL those parts of the
+results that SQL can express, and the tests compare the two.
 """
 
 from __future__ import annotations
@@ -69,7 +69,9 @@ def document_shards(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's place in one of 40 shards of equal row counts, which keep equal texts together."""
     size = (F.octet_length("text").cast("long") + _RECORD_OVERHEAD_BYTES).alias("size")
     sharded = shard_documents(load(spark, data_dir, "documents"), _N_SHARDS, size, F.crc32("text").alias("text_crc32"))
-    return sharded.selectExpr("doc_id", "size", "text_crc32", "'rows' AS law", "shard", "slot", "int(NULL) AS grown_shard")
+    return sharded.selectExpr(
+        "doc_id", "size", "text_crc32", "'rows' AS law", "shard", "slot", "int(NULL) AS grown_shard"
+    )
 
 
 def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -103,7 +105,7 @@ def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def training_sequences(documents: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
-    """Pack documents into sequences of 2048 byte-level BPE ids. The tokenizers' folder defaults to ``TOKENIZER_DIR``."""
+    """Pack documents into sequences of 2048 byte-level BPE ids. The folder defaults to ``TOKENIZER_DIR``."""
     tokenizer_file = os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
     return pack_documents(documents, tokenizer_file, capacity=2048, end_id=1).selectExpr(
         "doc_id", "start", "length", "crc32(token_ids) AS ids_crc32", "doc_tokens", "sequence_id", "offset", "token_ids"

@@ -23,9 +23,9 @@ def shard_documents(documents: DataFrame, n_shards: int, *carried: Column, max_p
     """Put documents into shards whose row counts are at most one apart, with equal texts together where they fit.
 
     Each document is linked with the first one of the same text. Returns a row for each input row, repeated ones and
-    those without an id too: ``doc_id``, the ``carried`` expressions of id and text, ``shard``, and a ``slot`` in it that
-    counts from 0. A null text equals an empty one, a group larger than a shard is split, and an empty table gives no
-    rows. The result doesn't depend on how the input is partitioned.
+    those without an id too: ``doc_id``, the ``carried`` expressions of id and text, ``shard``, and a ``slot`` in it
+    that counts from 0. A null text equals an empty one, a group larger than a shard is split, and an empty table gives
+    no rows. The result doesn't depend on how the input is partitioned.
     """
     rows = ids_and_texts(documents).select(
         F.struct("doc_id", *carried).alias("document"),
@@ -44,8 +44,8 @@ def shard_documents(documents: DataFrame, n_shards: int, *carried: Column, max_p
 def shard_graph(nodes: DataFrame, links: DataFrame, n_shards: int, max_passes: int = 10) -> DataFrame:
     """Put any nodes into shards whose counts are at most one apart, cutting few links.
 
-    ``nodes`` has ``node``, and ``links`` has ``node`` and ``other`` in either direction. Null and repeated nodes, loops,
-    repeated links and links to unknown nodes are ignored. Returns ``node``, ``shard`` and ``slot``.
+    ``nodes`` has ``node``, and ``links`` has ``node`` and ``other`` in either direction. Null and repeated nodes,
+    loops, repeated links and links to unknown nodes are ignored. Returns ``node``, ``shard`` and ``slot``.
     """
     with Workspace(nodes.sparkSession, "shards") as work:
         nodes = work.store(nodes.select("node").dropna().distinct())

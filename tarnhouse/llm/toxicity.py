@@ -47,6 +47,7 @@ _STEM_LETTERS = 5
 _NEARBY_WORDS = 5
 # A term's weight is how far its toxic share surely lies from the base rate (0) towards always (1).
 _WEIGHT_TIERS = (0.15, 0.35, 0.6)
+_TREE_SHAPE = {"maxDepth": 3, "minInstancesPerNode": 3, "maxBins": 64}
 _N_FOLDS = 4
 _CALIBRATION_FOLD, _ALL_FOLDS = 0, _N_FOLDS
 
@@ -84,8 +85,8 @@ class ToxicityModel:
     ) -> ToxicityModel:
         """Learn from the texts of at most ``max_training_labels`` labelled ids, chosen by a hash.
 
-        ``labels`` has ``doc_id`` and ``toxic``. Rows with a null in either are ignored, and an id is toxic if any of its
-        rows says so. The learnt lexicon has the ``max_terms`` terms of greatest weight.
+        ``labels`` has ``doc_id`` and ``toxic``. Rows with a null in either are ignored, and an id is toxic if any of
+        its rows says so. The learnt lexicon has the ``max_terms`` terms of greatest weight.
         """
         chosen = (
             labels.select("doc_id", (F.col("toxic").cast("int") > 0).cast("int").alias("label"))
@@ -109,7 +110,7 @@ class ToxicityModel:
             described = texts.mapInArrow(partial(_describe, lexicon), "label INT, fold INT, features ARRAY<DOUBLE>")
             examples = work.store(described.hint("rebalance"))
             examples = examples.withColumn("features", array_to_vector("features"))
-            booster = GBTClassifier(maxIter=n_trees, maxDepth=3, stepSize=0.3, minInstancesPerNode=3, maxBins=64, seed=0)
+            booster = GBTClassifier(maxIter=n_trees, stepSize=0.3, **_TREE_SHAPE, seed=0)
             trees = booster.fit(examples.where(F.col("fold") != _CALIBRATION_FOLD))
 
             unseen = _with_tree_score(trees, examples.where(F.col("fold") == _CALIBRATION_FOLD))

@@ -20,7 +20,7 @@ def prose(seed, n_words, vocabulary=3000):
 
 def odd_rows(first_id=9000):
     """Null, empty, blank and very long texts, null ids, a repeated row, and an id that two texts share."""
-    texts = [None, "", " \t\n", "One", "ÄÖ  äö x\x00 İK 語", prose(90, 30_000), "x" * 100_000]
+    texts = [None, "", " \t\n", "One", "ÄÖ  äö\u00a0x\x00 İK 語", prose(90, 30_000), "x" * 100_000]
     again, shared_id = (first_id + 10, prose(91, 60)), first_id + 11
     return [
         *enumerate(texts, first_id),
@@ -36,9 +36,7 @@ def odd_rows(first_id=9000):
 def corpus(spark, rows, n_partitions=3):
     """A table of ``(doc_id, text)`` or ``(doc_id, text, source)``, with further columns whose names might clash."""
     ids, texts, sources = ([(*row, None)[column] for row in rows] for column in range(3))
-    table = pa.table(
-        {"doc_id": pa.array(ids, pa.int64()), "text": pa.array(texts, pa.utf8()), "source": pa.array(sources, pa.utf8())}
-    )
+    table = pa.table([ids, texts, sources], schema=pa.schema(dict(doc_id=pa.int64(), text=pa.utf8(), source=pa.utf8())))
     return spark.createDataFrame(table).repartition(n_partitions).withColumns({name: F.lit(name) for name in CLASHING})
 
 

@@ -36,7 +36,8 @@ def test_running_totals_carry_over_ranges_also_in_a_null_group(spark, work):
     found = with_totals_before(work, numbers, ["kind"], [F.desc("id")], total=F.col("id")).collect()
 
     assert len(found) == 300
-    assert all(row.total == sum(other.id for other in found if other.kind == row.kind and other.id > row.id) for row in found)
+    for row in found:
+        assert row.total == sum(other.id for other in found if other.kind == row.kind and other.id > row.id)
 
 
 def test_components_of_a_shuffled_chain_a_star_and_a_loop(spark, work):

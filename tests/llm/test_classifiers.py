@@ -94,7 +94,8 @@ def test_dense_features_by_hand():
     texts = pa.array(["YOU are an 1diot!", "zlarf a b c d e f you", "zlarf", ""])
     lexicon = Lexicon(pa.array(["zlarf"]), np.array([[0.8], [0.0]]))
 
-    features = {name: values.tolist() for name, values in dense_features(texts, lexicon, np.array([0, 0, 1, 0])).items()}
+    columns = dense_features(texts, lexicon, folds=np.array([0, 0, 1, 0]))
+    features = {name: values.tolist() for name, values in columns.items()}
 
     for name in ("insults", "capitals", "disguised", "emphatic_punctuation", "hostile_near_second_person"):
         assert features[name] == [0.25, 0, 0, 0]

@@ -23,16 +23,17 @@ def test_exact_groups_equal_those_of_whole_texts(spark):
     texts = [
         *(text[:length] for length in (15, 16, 17, 31, 32, 33, 48, 64, 64, 65, 96)),
         *("ab" * 8 * n_blocks for n_blocks in (1, 2, 2, 3, 4, 5)),
-        *("a" * 16 + "b" * 16, "b" * 16 + "a" * 16, "a b", "a \t\r\nb", "a\x0bb", " a b", "A b", "a b"),
+        *("a" * 16 + "b" * 16, "b" * 16 + "a" * 16, "a b", "a \t\r\nb", "a\x0bb", " a b", "A b", "a\u00a0b"),
         *[text[:100]] * 200,
     ]
     given = [*enumerate(texts), (None, texts[0]), (3, texts[3]), (4, texts[5]), (900, None), (901, "")]
     spaced = [re.sub(r"[\x20\x09-\x0D]+", " ", text or "") for _, text in given]
+    digests = [hashlib.sha256(text.encode()).hexdigest() for text in spaced]
     groups = [[row for row, other in enumerate(spaced) if other == text] for text in spaced]
     keepers = [min(group, key=lambda row: nulls_last(given[row][0])) for group in groups]
 
     assert multiset(rows(exact_duplicates(corpus(spark, given), block_bytes=16))) == multiset(
-        (given[row][0], given[keeper][0], len(groups[row]), row == keeper, hashlib.sha256(spaced[row].encode()).hexdigest())
+        (given[row][0], given[keeper][0], len(groups[row]), row == keeper, digests[row])
         for row, keeper in enumerate(keepers)
     )
 

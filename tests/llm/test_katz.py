@@ -18,6 +18,7 @@ from tests.support.checks import multiset, rows
 
 TRAINING = [(number, prose(number, 120, vocabulary=900)) for number in range(60)] + [(60, "so it is " * 700)]
 UNSEEN = [(100 + number, prose(100 + number, 80)) for number in range(10)]
+IDS = st.sampled_from([0, 1, 255, 256, 1 << 33, (1 << 40) + 1])
 
 
 def plain_katz(texts, order):
@@ -75,11 +76,11 @@ def test_scores_equal_the_textbook_model_also_for_odd_rows(spark):
 
 
 def test_a_stored_model_scores_other_texts_with_crowded_shards_in_several_lanes(spark, model):
-    expected = plain_katz([text for _, text in TRAINING], 4)
+    expected, given = plain_katz([text for _, text in TRAINING], 4), UNSEEN + TRAINING[-2:]
 
-    scores = KatzModel.load(spark, model.folder).score(corpus(spark, UNSEEN + TRAINING[-2:]), shard_tokens=100)
+    scores = KatzModel.load(spark, model.folder).score(corpus(spark, given), shard_tokens=100)
 
-    assert multiset(rows(scores, "doc_id", "score")) == multiset((n, expected(text)) for n, text in UNSEEN + TRAINING[-2:])
+    assert multiset(rows(scores, "doc_id", "score")) == multiset((n, expected(text)) for n, text in given)
 
 
 @pytest.mark.parametrize("history", [(START, START, START), (2, 3, 4), (5, 5, 6), (300, 5, 5), (UNKNOWN, 5, 2)])
@@ -123,7 +124,7 @@ def test_without_training_texts(spark, given, expected):
 
 
 @settings(max_examples=100)
-@given(st.lists(st.tuples(*[st.sampled_from([0, 1, 255, 256, 1 << 33, (1 << 40) + 1])] * 3, st.floats(0, 1)), min_size=1))
+@given(st.lists(st.tuples(IDS, IDS, IDS, st.floats(0, 1)), min_size=1))
 def test_chunks_keep_wide_ids_apart(records):
     *keys, amounts = columns = [np.array(column) for column in zip(*records)]
     counted = sum_by(keys, np.ones(len(records), np.int64))

@@ -39,7 +39,8 @@ def test_every_source_comes_within_half_a_document_of_its_reshared_target(plan):
     for _, text, *source in GIVEN:
         sizes[(*source, None)[0]] += len(words_of(text))
 
-    assert multiset((row.doc_id, row.size) for row in plan) == multiset((row[0], len(words_of(row[1]))) for row in GIVEN)
+    expected = multiset((doc_id, len(words_of(text))) for doc_id, text, *_ in GIVEN)
+    assert multiset((row.doc_id, row.size) for row in plan) == expected
     for source, target in reshared_targets(sizes).items():
         own, rate = [row for row in plan if row.source == source], target / max(sizes[source], 1)
         assert all(row.source_size == sizes[source] and math.isclose(row.target, target) for row in own)

@@ -15,7 +15,7 @@ from tarnhouse.llm.tokenizing import BlockTokenizer
 from tests.llm.support import corpus, odd_rows, prose
 from tests.support.checks import rows
 
-AWKWARD = [" ", "  ", "\n", "\t", "\x1c", "\x85", " ", " ", "　", "'s", "'", "the", "é", "1", "<|endoftext|>"]
+AWKWARD = [*" \n\t\x1c\x85  　'é1", "  ", "'s", "the", "<|endoftext|>"]
 TEXTS = st.lists(st.lists(st.sampled_from(AWKWARD) | st.text(max_size=3)).map("".join), min_size=2)
 
 
@@ -64,10 +64,8 @@ def test_sequences_hold_every_id_once_with_little_padding(spark, tokenizer_file)
         ids = plain.encode(text or "", add_special_tokens=False).ids + [1]
         expected.update((doc_id, start, len(ids), *ids[start : start + 256]) for start in range(0, len(ids), 256))
 
-    pieces, again = (
-        pack_documents(corpus(spark, given, n), tokenizer_file, 256, 1, group_size=400).sort("sequence_id", "offset").collect()
-        for n in (1, 3)
-    )
+    packed = (pack_documents(corpus(spark, given, n), tokenizer_file, 256, 1, group_size=400) for n in (1, 3))
+    pieces, again = (each.sort("sequence_id", "offset").collect() for each in packed)
 
     assert Counter((p.doc_id, p.start, p.doc_tokens, *np.frombuffer(p.token_ids, "<u4")) for p in pieces) == expected
     for number, (sequence_id, held) in enumerate(groupby(pieces, lambda piece: piece.sequence_id)):

@@ -27,7 +27,8 @@ def test_each_stage_takes_effect(spark):
     assert not times.keys() & {*range(1000, 4000), 9000, 9001, 9002}
     assert all(times[doc_id] == 2 for doc_id, _, _ in clean)
     assert times[9010] <= 1
-    assert all(piece.offset + piece.length <= 2048 and zlib.crc32(piece.token_ids) == piece.ids_crc32 for piece in pieces)
+    assert all(piece.offset + piece.length <= 2048 for piece in pieces)
+    assert all(zlib.crc32(piece.token_ids) == piece.ids_crc32 for piece in pieces)
     assert sum(piece.length for piece in pieces) == sum(piece.doc_tokens for piece in pieces if piece.start == 0)
 
 

@@ -11,7 +11,8 @@ from tests.support.checks import multiset, rows
 def assert_even_and_gapless(placed, n_shards):
     sizes = Counter(row.shard for row in placed)
     assert max(sizes.values()) - min(sizes[shard] for shard in range(n_shards)) <= 1
-    assert sorted((row.shard, row.slot) for row in placed) == [(n, slot) for n in range(n_shards) for slot in range(sizes[n])]
+    slots = [(shard, slot) for shard in range(n_shards) for slot in range(sizes[shard])]
+    assert sorted((row.shard, row.slot) for row in placed) == slots
 
 
 def test_equal_texts_share_a_shard_however_the_input_is_partitioned(spark):
@@ -38,8 +39,9 @@ def test_communities_are_found_by_swaps_when_every_shard_is_full(spark):
     draw = random.Random(0)
     links = [(node, node // 20 * 20 + draw.randrange(20)) for node in range(160) for _ in range(6)]
     nodes = spark.createDataFrame([(node,) for node in [*range(160), 5, None]], "node LONG")
+    with_strays = spark.createDataFrame([*links, (1, 999), (None, 1)], "node LONG, other LONG")
 
-    placed = shard_graph(nodes, spark.createDataFrame([*links, (1, 999), (None, 1)], "node LONG, other LONG"), 4, 5).collect()
+    placed = shard_graph(nodes, with_strays, n_shards=4, max_passes=5).collect()
 
     assert_even_and_gapless(placed, 4)
     shard_of = {row.node: row.shard for row in placed}
