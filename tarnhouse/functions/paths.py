@@ -6,6 +6,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from tarnhouse.functions.columns import ColumnOrName
+from tarnhouse.functions.sql_text import literal
 
 
 def file_name_of(path: ColumnOrName) -> Column:
@@ -18,14 +19,20 @@ def directory_of(path: ColumnOrName) -> Column:
     return F.left(path, F.length(path) - F.length(file_name_of(path)) - 1)
 
 
-def path_key(path: ColumnOrName, key: str) -> Column:
+def path_key_sql(path: str, key: str, numeric: bool = False) -> str:
+    """SQL for :func:`path_key`, or for :func:`path_number` when it isn't strict."""
+    text = f"regexp_extract({path}, {literal(rf'\Q{key}=\E([^/]*)')}, 1)"
+    return rf"CAST(regexp_substr({text}, r'^\d{{1,9}}\z') AS BIGINT)" if numeric else text
+
+
+def path_key(path: str, key: str) -> Column:
     """The text between the first ``key=`` and the next slash, empty if the key is absent."""
-    return F.regexp_extract(path, rf"\Q{key}=\E([^/]*)", 1)
+    return F.expr(path_key_sql(path, key))
 
 
-def path_number(path: ColumnOrName, key: str, strict: bool = False) -> Column:
+def path_number(path: str, key: str, strict: bool = False) -> Column:
     """A path key of one to nine plain digits as a number. Anything else is null or, if ``strict``, fails the query."""
-    number = F.regexp_substr(path_key(path, key), F.lit(r"^\d{1,9}\z")).cast("bigint")
+    number = F.expr(path_key_sql(path, key, numeric=True))
     if not strict:
         return number
     return F.coalesce(number, F.raise_error(F.concat(F.lit(f"bad {key} in path "), path)))

@@ -3,13 +3,14 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from dataclasses import replace
 from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from tarnhouse.functions.paths import directory_of
-from tarnhouse.functions.sql_text import identifier, identifiers, literal
+from tarnhouse.functions.sql_text import identifier, literal
 from tarnhouse.sources.csv_dialect import CsvDialect
 from tarnhouse.sources.csv_readers import CsvReader, readers_of
 from tarnhouse.sources.layout import Layout
@@ -17,6 +18,7 @@ from tarnhouse.sources.stage import Stage
 from tarnhouse.storage.lakehouse import Lakehouse, Partition
 
 _FILE_COLUMNS = ("file_path", "directory", "size_bytes", "stored_at")
+_KEY_IN_NAME = "_named"
 
 
 class ExternalTables:
@@ -26,7 +28,8 @@ class ExternalTables:
     * ``raw.<name>_records`` shows them as untyped records, from a table for each kind of reader that they need. Those
       have a catalog partition for each directory, labelled with that directory's path keys, so a filter on the keys
       doesn't even list the other directories. They are registered by location, not discovered by name: ``month=2``
-      and ``month=02`` can coexist, and a stray ``year=FY20`` breaks no query.
+      and ``month=02`` can coexist, and a stray ``year=FY20`` breaks no query. The rare files with a key in their own
+      name have tables apart, whose keys are read from each path.
     * ``conformed.<name>_<layout>`` types the records and adds ``file_path`` and ``directory``.
     * ``conformed.<name>_refused`` names the files that a layout can't read.
     """
@@ -40,7 +43,12 @@ class ExternalTables:
         self._keys = list(dict.fromkeys(key for layout in layouts for key in layout.path_keys))
         self._partition_columns = [*(key.source for key in self._keys), "folder"]
         self._files, self._records = f"raw.{name}_files", f"raw.{name}_records"
-        self._readers = readers_of(dialect, max(layout.width for layout in layouts))
+        has_key = " OR ".join(f"contains(_metadata.file_name, {literal(f'{key.name}=')})" for key in self._keys)
+        self._readers = [
+            replace(reader, name=reader.name + suffix, takes=f"{reader.takes} AND {condition}")
+            for suffix, condition in (("", f"NOT ({has_key or False})"), (_KEY_IN_NAME, f"({has_key or False})"))
+            for reader in readers_of(dialect, max(layout.width for layout in layouts))
+        ]
         self._attached: set[str] = set()
         self._records_query = ""
 
@@ -96,13 +104,13 @@ class ExternalTables:
             "size_bytes",
             F.col("modified_at").alias("stored_at"),
             folder.alias("folder"),
-            *(key.read("directory").alias(key.source) for key in self._keys),
+            *(key.read("file_path").alias(key.source) for key in self._keys),
             F.struct(*(F.expr(reader.takes).alias(reader.name) for reader in self._readers)).alias("read_as"),
         )
         # Spark plans a listing's tasks by the size of the files, although it opens none of them.
         files = files.coalesce(self.house.spark.sparkContext.defaultParallelism)
-        listed, partition = Observation(), F.struct(*self._partition_columns)
-        names = [reader.name for reader in self._readers]
+        partition = F.struct(*(key.read("directory").alias(key.source) for key in self._keys), "folder")
+        listed, names = Observation(), [reader.name for reader in self._readers]
         partitions = (F.collect_set(F.when(F.col("read_as")[name], partition)).alias(name) for name in names)
         self.house.save(self._files, files.observe(listed, *partitions))
         return {name: {row.folder: row.asDict() for row in rows} for name, rows in listed.get.items()}
@@ -126,10 +134,11 @@ class ExternalTables:
         return f"{self._records}_{reader.name}"
 
     def _untyped_query(self, reader: CsvReader) -> str:
+        file_path, by_name = self.stage.path_of.sql(self.stage.scanned_path), reader.name.endswith(_KEY_IN_NAME)
+        keys = "".join(f"{key.read.sql(file_path) if by_name else key.source} AS {key.source}, " for key in self._keys)
         return f"""
             SELECT fields.*, * EXCEPT (fields)
-            FROM (SELECT {reader.fields} AS fields, {identifiers(self._partition_columns)},
-                         {self.stage.path_of.sql(self.stage.scanned_path)} AS file_path,
+            FROM (SELECT {reader.fields} AS fields, {keys}{file_path} AS file_path,
                          {self.stage.path_of.sql("substring(folder, 2, length(folder) - 2)")} AS directory
                   FROM {self.house.sql_name(self._table_of(reader))}
                   WHERE {reader.takes} AND {reader.keeps})"""

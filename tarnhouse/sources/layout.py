@@ -4,10 +4,9 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
-from tarnhouse.functions.paths import path_key, path_number
+from tarnhouse.functions.paths import path_key_sql
 from tarnhouse.functions.sql_text import SqlFunction, identifier
 from tarnhouse.sources.csv_dialect import CsvDialect
 from tarnhouse.sources.stage import Stage
@@ -47,9 +46,12 @@ class PathKey:
         """The column of the untyped records that this one is computed from."""
         return f"path_{self.name}"
 
-    def read(self, path: str) -> Column:
-        """The key's value in a path. An empty text is null, since the catalog takes no empty partition value."""
-        return path_number(path, self.name) if self.numeric else F.nullif(path_key(path, self.name), F.lit(""))
+    @property
+    def read(self) -> SqlFunction:
+        """Gives the key's value in a path. An empty text is null, since the catalog takes no empty partition value."""
+        if self.numeric:
+            return SqlFunction(lambda path: path_key_sql(path, self.name, numeric=True))
+        return SqlFunction(lambda path: f"nullif({path_key_sql(path, self.name)}, '')")
 
     def sql(self, dialect: CsvDialect) -> str:
         """SQL for the column's value."""

@@ -60,6 +60,15 @@ def test_refused_files_are_named_and_counted(strays):
     assert rows(load_check(strays.define())) == [("coarse", 6, 2, 6), ("fine", 5, 3, 5), ("flat", 8, 0, 8)]
 
 
+def test_a_key_in_the_name_of_a_file_counts_for_that_file_alone(house):
+    paths = ["year=2019/month=2", "year=2019/plain.csv", "year=2019/quarter=Q1_a.csv"]
+    tables = lake_of(house, dict.fromkeys(paths, [LAKE_HEADER, flight_line()]))
+
+    assert rows(tables.table(COARSE), "file_path", "quarter") == list(zip(paths, ["", "", "Q1_a.csv"]))
+    assert rows(tables.table(FINE), "file_path", "month") == [(paths[0], 2)]
+    assert rows(tables.refused(), "file_path") == [(path,) for path in paths[1:]]
+
+
 def test_an_empty_lake_has_empty_tables(house):
     assert rows(load_check(lake_of(house, {}))) == [(name, 0, 0, 0) for name in ("coarse", "fine", "flat")]
 
