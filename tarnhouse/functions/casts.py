@@ -61,6 +61,13 @@ def lenient_time(text: str) -> str:
                ELSE INTERVAL '0:00' HOUR TO MINUTE END"""
 
 
+@SqlFunction
+def lenient_or_us_time(text: str) -> str:
+    """Like :func:`lenient_time`, but also reads a UTC time written as ``MM/dd/yyyy HH:mm``."""
+    reordered = rf"regexp_replace({text}, r'^ *+(\d\d)/(\d\d)/(\d{{4}}) (\d\d:\d\d) *+\z', '$3-$1-$2 $4:00')"
+    return lenient_time.sql(reordered)
+
+
 @SqlFunction
 def money(text: str) -> str:
     """A sum as people write it in letters: up to ten digits with any commas, a point and two digits."""

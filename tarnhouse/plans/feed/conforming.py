@@ -3,12 +3,14 @@
 from __future__ import annotations
 
 import operator
+from collections.abc import Mapping
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tarnhouse.functions.casts import lenient_amount, lenient_int, lenient_time
 from tarnhouse.functions.columns import evaluated_once, total_amount
+from tarnhouse.functions.sql_text import SqlFunction
 from tarnhouse.functions.text import clean_code, clean_label
 from tarnhouse.operators.merge import is_next_delivery, merge_newest
 from tarnhouse.operators.newest import newest_per_key
@@ -34,29 +36,29 @@ EVENT_COLUMNS = tuple(TYPES)
 RECORD_ORDER = ("version", "modified_at", "file_path", "line_no")
 
 
-def typed(raw: DataFrame) -> DataFrame:
+def typed(raw: DataFrame, types: Mapping[str, SqlFunction] = TYPES) -> DataFrame:
     """Raw records with typed and standardized fields. No record is dropped, and an unreadable value is null."""
-    return raw.drop("file_format", "note").withColumns({field: read(field) for field, read in TYPES.items()})
+    return raw.drop("file_format", "note").withColumns({field: read(field) for field, read in types.items()})
 
 
-def screened(raw: DataFrame) -> DataFrame:
+def screened(raw: DataFrame, types: Mapping[str, SqlFunction] = TYPES) -> DataFrame:
     """Typed records with defaults filled in. One that lacks a required field has a ``reason`` and keeps its text."""
     reason = F.when(F.col("malformed"), "malformed")
     for field, missing in REQUIRED.items():
         reason = reason.when(F.isnull(field), missing)
     filled = {field: F.coalesce(field, F.lit(default)) for field, default in DEFAULTS.items()}
     return (
-        typed(raw)
+        typed(raw, types)
         .withColumn("reason", evaluated_once(reason))
         .withColumns({**filled, "raw_text": F.when(F.isnotnull("reason"), F.col("raw_text"))})
         .drop("malformed")
     )
 
 
-def rejected(records: DataFrame) -> DataFrame:
+def rejected(records: DataFrame, *more: str) -> DataFrame:
     """The screened records that go to quarantine. They are few per task, so they are gathered into full files."""
     rejects = records.where("reason IS NOT NULL")
-    return rejects.select("file_path", "line_no", "reason", "event_id", "raw_text").hint("rebalance")
+    return rejects.select("file_path", "line_no", "reason", "event_id", "raw_text", *more).hint("rebalance")
 
 
 def accepted(records: DataFrame) -> DataFrame:
@@ -99,23 +101,59 @@ def reconcile_files(records: DataFrame, events: DataFrame) -> DataFrame:
 class EventStore:
     """Conformed events that are kept current delivery by delivery, whatever the order of their records.
 
-    ``conformed.current_events`` has one row per event, and ``conformed.event_quarantine`` each delivery's rejects.
+    ``conformed.current_events`` has one row per event, and ``conformed.event_quarantine`` the rejects of each batch. A
+    batch is a delivery or a replay of the quarantine. Its events are written last, and only then does it count.
+    ``types`` says how each field is read.
     """
 
     TABLE = "conformed.current_events"
 
-    def __init__(self, house: Lakehouse):
+    def __init__(self, house: Lakehouse, types: Mapping[str, SqlFunction] = TYPES):
+        self.types = types
         self.events = KeyedTable(house, self.TABLE, ["event_id"])
         self.quarantine = AppendTable(house, "conformed.event_quarantine")
 
     def merge(self, lines: DataFrame, delivery_no: int) -> None:
         """Merge a delivery of feed lines. Deliveries are numbered from 1, and one that comes again changes nothing."""
-        if not is_next_delivery(delivery_no, self.events.last_batch):
-            return
-        records = screened(raw_records(lines)).persist()
+        if is_next_delivery(delivery_no, self.events.last_batch - len(self._replays())):
+            self._apply(screened(raw_records(lines), self.types))
+
+    def quarantined(self) -> DataFrame:
+        """The records that are still rejected: what the last replay left, and the rejects of the deliveries since."""
+        is_current = F.col("batch_no").between(max(self._replays(), default=0), self.events.last_batch)
+        return self.quarantine.read().where(is_current).drop("batch_no")
+
+    def replay_quarantine(self) -> None:
+        """Screen the quarantined records again, after a rule was widened, and merge in those that now pass."""
+        waiting = self.quarantined()
+        records = screened(raw_records(waiting.withColumnRenamed("raw_text", "line_text")), self.types)
+        if not waiting.exceptAll(rejected(records, "modified_at")).isEmpty():
+            self._apply(records, "_REPLAY")
+
+    def _replays(self) -> list[int]:
+        return [batch_no for batch_no in self.quarantine.marked("_REPLAY") if batch_no <= self.events.last_batch]
+
+    def _apply(self, records: DataFrame, *markers: str) -> None:
+        batch_no, running = self.events.last_batch + 1, {"n_records": operator.add, "first_seen_at": F.least}
+        records.persist()
         try:
-            self.quarantine.append(delivery_no, rejected(records))
-            running = {"n_records": operator.add, "first_seen_at": F.least}
-            merge_newest(self.events, delivery_no, current_events(records), RECORD_ORDER, combine=running)
+            self.quarantine.append(batch_no, rejected(records, "modified_at"), markers)
+            merge_newest(self.events, batch_no, current_events(records), RECORD_ORDER, combine=running)
         finally:
             records.unpersist()
+
+
+def replay_outcomes(store: EventStore, replayed: DataFrame) -> DataFrame:
+    """Whether each replayed record was ``rejected`` again, ``superseded``, or ``inserted`` or ``updated`` its event."""
+    source = ["file_path", "line_no"]
+    events = store.events.read().selectExpr("event_id", "struct(file_path, line_no, outcome, ts, value) AS stored")
+    outcome = """
+        CASE WHEN reason IS NOT NULL THEN 'rejected'
+             WHEN file_path = stored.file_path AND line_no = stored.line_no THEN stored.outcome
+             ELSE 'superseded' END AS outcome"""
+    return (
+        replayed.select(*source, "event_id")
+        .join(store.quarantined().select(*source, "reason"), source, "left")
+        .join(events, "event_id", "left")
+        .selectExpr(*source, "event_id", outcome, "stored.ts AS stored_ts", "stored.value AS stored_value")
+    )

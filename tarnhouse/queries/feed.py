@@ -7,6 +7,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tarnhouse.functions.casts import lenient_or_us_time
 from tarnhouse.operators.merge import with_last_outcome
 from tarnhouse.plans.feed import conforming, details, landing, marts, travellers
 from tarnhouse.plans.feed.conforming import EVENT_COLUMNS, EVENTS, QUARANTINE, SCREENED, EventStore, conformed_events
@@ -100,6 +101,15 @@ def conformed_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     return with_last_outcome(store.events).select(*EVENT_COLUMNS, "outcome")
 
 
+def quarantine_replay(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Conform the feed, accept American times too, replay only the quarantine, and show what became of each record."""
+    house = Lakehouse.scratch(spark)
+    EventStore(house).merge(_lines(spark, data_dir), delivery_no=1)
+    widened = EventStore(house, {**conforming.TYPES, "ts": lenient_or_us_time})
+    widened.replay_quarantine()
+    return conforming.replay_outcomes(widened, widened.quarantine.batch(1))
+
+
 def layer_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each file, how many of its records were rejected, superseded and kept."""
     records = Lakehouse.scratch(spark).save(SCREENED, conforming.screened(_raw(spark, data_dir)))

@@ -85,6 +85,26 @@ SELECT {_EVENT},
 FROM ranked WINDOW event AS (PARTITION BY event_id) QUALIFY recency = 1
 """
 
+QUARANTINE_REPLAY = f"""{WITH_FEED}, widened AS (
+    SELECT *, event_id IS NULL OR ts IS NULL OR traveller_no IS NULL AS was_rejected,
+           coalesce(ts, CASE WHEN regexp_full_match(f[3], ' *[0-9]{{2}}/[0-9]{{2}}/[0-9]{{4}} [0-9]{{2}}:[0-9]{{2}} *')
+                             THEN try_strptime(trim(f[3]), '%m/%d/%Y %H:%M') END) AS new_ts
+    FROM (SELECT typed.*, f FROM typed JOIN landed USING (file_path, line_no))
+), stored AS (
+    SELECT event_id, file_path AS stored_path, line_no AS stored_line, new_ts AS stored_ts,
+           CAST(coalesce(value, 0) AS DECIMAL(18, 2)) AS stored_value
+    FROM widened WHERE event_id IS NOT NULL AND new_ts IS NOT NULL AND traveller_no IS NOT NULL
+    QUALIFY row_number() OVER (PARTITION BY event_id
+        ORDER BY coalesce(version, 1) DESC, modified_at DESC, file_path DESC, line_no DESC) = 1
+)
+SELECT file_path, line_no, event_id,
+       CASE WHEN event_id IS NULL OR new_ts IS NULL OR traveller_no IS NULL THEN 'rejected'
+            WHEN (file_path, line_no) <> (stored_path, stored_line) THEN 'superseded'
+            WHEN event_id IN (SELECT event_id FROM conformed) THEN 'updated' ELSE 'inserted' END AS outcome,
+       stored_ts, stored_value
+FROM widened LEFT JOIN stored USING (event_id) WHERE was_rejected
+"""
+
 LAYER_RECONCILIATION = f"""{WITH_FEED}
 SELECT file_path, count(*) AS n_landed, count(*) FILTER (recency IS NULL) AS n_rejected,
        count(*) FILTER (recency > 1) AS n_superseded, count(*) FILTER (recency = 1) AS n_kept,

@@ -63,6 +63,6 @@ class EventStream:
     def _handle(self, lines: DataFrame, batch_no: int) -> None:
         self.store.merge(lines, batch_no)
         if self.kpis:
-            # Usually that is just this batch, but KPIs added to a running stream have earlier ones to take in.
-            for number in range(self.kpis.table.version + 1, batch_no + 1):
+            # Usually that is just this batch, but there may be replays, or earlier batches if the KPIs are new.
+            for number in range(self.kpis.table.version + 1, self.store.events.last_batch + 1):
                 self.kpis.adjust(self.store.events.changes(number), number)

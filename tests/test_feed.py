@@ -5,8 +5,9 @@ import pytest
 
 from tarnhouse import Lakehouse
 from tarnhouse.errors import LoadCheckError
+from tarnhouse.functions.casts import lenient_or_us_time
 from tarnhouse.operators.merge import with_last_outcome
-from tarnhouse.plans.feed.conforming import EVENTS, QUARANTINE, EventStore, conformed_events
+from tarnhouse.plans.feed.conforming import EVENTS, QUARANTINE, TYPES, EventStore, conformed_events, replay_outcomes
 from tarnhouse.plans.feed.job import check_balance, run_feed_curation
 from tarnhouse.plans.feed.landing import RAW_CSV, RAW_JSON, RAW_RECORDS, IncrementalLanding
 from tarnhouse.sources.line_archive import restore_files
@@ -99,3 +100,22 @@ def test_a_stopped_or_repeated_merge_changes_no_event(spark, house):
     assert (rows(store.events.read()), rows(store.quarantine.read())) == stored
     with pytest.raises(ValueError, match="delivery 3 is due"):
         store.merge(second, 4)
+
+
+def test_a_stopped_or_repeated_replay_recovers_each_record_once_and_takes_no_delivery_number(spark, house):
+    american = [event_line(number, version=2, ts=" 01/06/2021 08:30", value=5) for number in (1, 2, 3)]
+    texts = [*american, event_line(4, ts="02/30/2021 08:30"), event_line(2), event_line(3, version=3)]
+    EventStore(house).merge(lines(spark, {"a": texts}), 1)
+    wider = {**TYPES, "ts": lenient_or_us_time}
+    with stopped_at(KeyedTable, "apply"):
+        EventStore(house, wider).replay_quarantine()
+
+    store = EventStore(reopened(house), wider)
+    for _ in range(2):
+        store.replay_quarantine()
+
+    outcomes = rows(replay_outcomes(store, store.quarantine.batch(1)), "event_id", "outcome", "stored_value")
+    assert outcomes == [(1, "inserted", 5), (2, "updated", 5), (3, "superseded", 10), (4, "rejected", None)]
+    store.merge(lines(spark, {"b": ["junk"]}), 2)
+    assert rows(store.events.read(), "event_id", "n_records") == [(1, 1), (2, 2), (3, 2)]
+    assert rows(store.quarantined(), "file_path", "reason") == [("a", "no_ts"), ("b", "malformed")]
