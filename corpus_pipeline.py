@@ -65,7 +65,8 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     with WorkingFolder(spark, "pipeline") as folder:
         for name, stage in preparing:
             docs = materialize(stage(spark, docs, sf_dir), folder / name)
-        return materialize(last(spark, docs, sf_dir))
+        # Packing stores its own result, so that outlasts the folder.
+        return last(spark, docs, sf_dir)
 
 
 if __name__ == "__main__":
