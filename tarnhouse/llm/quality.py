@@ -215,15 +215,24 @@ def _describe(labellers: Mapping, n_buckets: int, batches: Iterator[pa.RecordBat
 
 def _fit_scorer(examples: pa.Table, labels: np.ndarray, n_buckets: int) -> np.ndarray:
     """Minimise the mean log loss with an L2 penalty, by Newton steps that conjugate gradients solve."""
-    owners = pc.list_parent_indices(examples["buckets"]).to_numpy()
-    buckets = pc.list_flatten(examples["buckets"]).to_numpy().astype(np.int64)
-    values = pc.list_flatten(examples["values"]).to_numpy()
+    blocks = examples.to_batches(max_chunksize=1000)
+    ends = np.cumsum([len(block) for block in blocks])
+
+    def each_block() -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+        for block, end in zip(blocks, ends):
+            owners = np.repeat(np.arange(end - len(block), end), block["buckets"].value_lengths())
+            yield owners, block["buckets"].flatten().to_numpy(), block["values"].flatten().to_numpy()
 
     def margins(weights: np.ndarray) -> np.ndarray:
-        return weights[0] + np.bincount(owners, weights[buckets] * values, len(labels))
+        found = np.full(len(labels), weights[0])
+        for owners, buckets, values in each_block():
+            found += np.bincount(owners, weights.take(buckets) * values, len(labels))
+        return found
 
     def mean_features(factors: np.ndarray) -> np.ndarray:
-        sums = np.append(factors.sum(), np.bincount(buckets, factors[owners] * values, n_buckets)[1:])
+        sums = np.append(factors.sum(), np.zeros(n_buckets - 1))
+        for owners, buckets, values in each_block():
+            sums += np.bincount(buckets, factors[owners] * values, n_buckets)
         return sums / max(1, len(labels))
 
     def loss(weights: np.ndarray) -> float:
