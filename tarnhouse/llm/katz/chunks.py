@@ -17,6 +17,7 @@ import zstandard
 Columns = Sequence[np.ndarray]
 
 CHUNKS = "shard LONG, chunk BINARY"
+NO_CHUNKS = pa.schema({"shard": pa.int64(), "chunk": pa.binary()}).empty_table()
 
 _FLOAT = 0
 
@@ -50,7 +51,7 @@ def deal(columns: Columns, shards: np.ndarray) -> pa.Table:
     order = stable_order(shards)
     present, sizes = np.unique_counts(shards)
     chunks = [pack(take(columns, order[end - size : end])) for size, end in zip(sizes, np.cumsum(sizes))]
-    return pa.table({"shard": pa.array(present, pa.int64()), "chunk": pa.array(chunks, pa.binary())})
+    return pa.table([present, chunks], schema=NO_CHUNKS.schema)
 
 
 def gather(chunks: Iterable[pa.Scalar]) -> list[np.ndarray]:

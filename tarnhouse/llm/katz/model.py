@@ -20,24 +20,25 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import from_arrow_schema
 
 from tarnhouse.llm.katz import corpus
-from tarnhouse.llm.katz.chunks import CHUNKS, deal, distinct, gather, look_up, pack, stable_order, sum_by, take
+from tarnhouse.llm.katz.chunks import CHUNKS, NO_CHUNKS, deal, distinct, gather, look_up, pack, stable_order, sum_by, take
 from tarnhouse.llm.katz.corpus import Block
 from tarnhouse.llm.katz.estimates import MAX_DISCOUNTED, Shard, Summary, backoff_weights, context_of, good_turing_losses
+from tarnhouse.llm.words import scrambled
 from tarnhouse.llm.workspace import Workspace
 from tarnhouse.storage.filesystem import Folder
 
 SHARD_TOKENS = 750_000
 
 _TABLES = f"{CHUNKS}, order LONG, kind STRING"
-_SCORES = "row LONG, score DOUBLE"
-_ANSWERS = pa.schema(dict(row=pa.int64(), score=pa.float64(), shard=pa.int64(), chunk=pa.binary(), order=pa.int64()))
+# A shard answers with chunks of the contexts that are still to be weighed, by order, and with chunks of scores.
+_ANSWERS, _SCORED = f"{CHUNKS}, order LONG", 0
 _BASELINE_PSEUDO_COUNT = 0.1
 _SMALL_COUNTS = range(MAX_DISCOUNTED + 2)
 # Scoring takes the shards in so many turns, each of which frees its shuffle files before the next begins.
 _N_TURNS = 3
+_TEXTS_PER_CHUNK = 4096
 
 
 @dataclass(frozen=True)
@@ -190,19 +191,17 @@ def _score(work: Workspace, model: KatzModel, blocks: DataFrame, shard_tokens: i
         asked = tokens.selectExpr("shard", "pmod(hash(chunk), n_lanes) AS lane", "chunk")
         held = due.selectExpr("shard", "explode(sequence(0, n_lanes - 1)) AS lane", "chunk", "kind", "order")
         together = asked.groupBy("shard", "lane").cogroup(held.groupBy("shard", "lane"))
-        return work.store(
-            together.applyInArrow(lambda chunks, own: _answer(summary, chunks, own), from_arrow_schema(_ANSWERS))
-        )
+        return work.store(together.applyInArrow(lambda chunks, own: _answer(summary, chunks, own), _ANSWERS))
 
     answers = reduce(DataFrame.union, map(answers_in, range(_N_TURNS)))
     backoffs = (
-        answers.where("chunk IS NOT NULL")
+        answers.where(F.col("order") != _SCORED)
         .groupBy("shard", "order")
         .cogroup(tables.where("kind = 'spread_contexts'").groupBy("shard", "order"))
-        .applyInArrow(_back_off, _SCORES)
+        .applyInArrow(lambda chunks, held: _back_off(summary, chunks, held), CHUNKS)
     )
-    parts = answers.select("row", "score").where("row IS NOT NULL").union(backoffs)
-    scores = parts.groupBy("row").agg(F.sum("score").alias("score"))
+    parts = answers.where(F.col("order") == _SCORED).drop("order").union(backoffs)
+    scores = parts.groupBy("shard").applyInArrow(_add_scores, "row LONG, score DOUBLE")
     baselines = blocks.mapInArrow(
         partial(_baselines, summary), "row LONG, doc_id LONG, n_tokens LONG, n_known LONG, base_score DOUBLE"
     )
@@ -227,29 +226,35 @@ def _ask(summary: Summary, turn: int, batches: Iterator[pa.RecordBatch]) -> Iter
 
 
 def _answer(summary: Summary, chunks: pa.Table, tables: pa.Table) -> pa.Table:
-    """Rows with each text's part of the score, and rows with chunks of the contexts that are still to be weighed."""
-    answers = [_ANSWERS.empty_table()]
-    if len(chunks):
-        *ngrams, rows = gather(chunks["chunk"])
-        probabilities, known_orders = Shard(summary, tables).probability(ngrams, summary.order)
-        answers.append(_scores_by_text(rows, probabilities))
-        is_spread = ngrams[0] < len(summary.spreads())
-        for order in range(2, summary.order + 1):
-            passed_on = take([*context_of(ngrams[:order]), rows], is_spread & (known_orders < order))
-            answers.append(_with(deal(passed_on, summary.shard_of(*passed_on[:-1])), "order", order))
-    return pa.concat_tables(answers, promote_options="default")
-
-
-def _back_off(chunks: pa.Table, held: pa.Table) -> pa.Table:
     if not len(chunks):
-        return _ANSWERS.empty_table().select(["row", "score"])
+        return _with(NO_CHUNKS, "order", _SCORED)
+    *ngrams, rows = gather(chunks["chunk"])
+    probabilities, known_orders = Shard(summary, tables).probability(ngrams, summary.order)
+    answers = [_with(_scores_by_text(summary, rows, probabilities), "order", _SCORED)]
+    is_spread = ngrams[0] < len(summary.spreads())
+    for order in range(2, summary.order + 1):
+        passed_on = take([*context_of(ngrams[:order]), rows], np.flatnonzero(is_spread & (known_orders < order)))
+        answers.append(_with(deal(passed_on, summary.shard_of(*passed_on[:-1])), "order", order))
+    return pa.concat_tables(answers)
+
+
+def _back_off(summary: Summary, chunks: pa.Table, held: pa.Table) -> pa.Table:
+    if not len(chunks):
+        return NO_CHUNKS
     *contexts, rows = gather(chunks["chunk"])
     _, weights = look_up(gather(held["chunk"]), contexts, [0, 1.0])
-    return _scores_by_text(rows, weights)
+    return _scores_by_text(summary, rows, weights)
+
+
+def _scores_by_text(summary: Summary, rows: np.ndarray, factors: np.ndarray) -> pa.Table:
+    """Each text's part of the score. Consecutive texts are added up in the same place, so that they share a chunk."""
+    rows, scores = sum_by([rows], np.log10(factors))
+    return deal([rows, scores], (scrambled(rows // _TEXTS_PER_CHUNK) % summary.n_shards).astype(np.int64))
 
 
-def _scores_by_text(rows: np.ndarray, factors: np.ndarray) -> pa.Table:
-    return pa.table(sum_by([rows], np.log10(factors)), ["row", "score"])
+def _add_scores(chunks: pa.Table) -> pa.Table:
+    rows, scores = gather(chunks["chunk"])
+    return pa.table(sum_by([rows], scores), ["row", "score"])
 
 
 def _with(table: pa.Table, name: str, value: str | int) -> pa.Table:
