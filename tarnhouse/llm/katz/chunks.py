@@ -48,9 +48,9 @@ def unpack(chunk: bytes) -> list[np.ndarray]:
 
 def deal(columns: Columns, shards: np.ndarray) -> pa.Table:
     """A chunk for each shard with the rows that belong to it, in their order."""
-    order = stable_order(shards)
+    ordered = take(columns, stable_order(shards))
     present, sizes = np.unique_counts(shards)
-    chunks = [pack(take(columns, order[end - size : end])) for size, end in zip(sizes, np.cumsum(sizes))]
+    chunks = [pack(take(ordered, slice(end - size, end))) for size, end in zip(sizes, np.cumsum(sizes))]
     return pa.table([present, chunks], schema=NO_CHUNKS.schema)
 
 
@@ -59,7 +59,7 @@ def gather(chunks: Iterable[pa.Scalar]) -> list[np.ndarray]:
     return [np.concatenate(parts) for parts in zip(*(unpack(chunk.as_py()) for chunk in chunks))]
 
 
-def take(columns: Columns, rows: np.ndarray) -> list[np.ndarray]:
+def take(columns: Columns, rows: np.ndarray | slice) -> list[np.ndarray]:
     return [column[rows] for column in columns]
 
 
@@ -95,10 +95,12 @@ def look_up(table: Columns, keys: Columns, defaults: Sequence[float]) -> list[np
 
 
 def _row_numbers(columns: Columns) -> np.ndarray:
-    """A number for each row that only equal rows share: the columns as digits, renumbered whenever they won't fit."""
-    numbers, bases = columns[0], [int(column.max(initial=0)) + 1 for column in columns]
+    """A number for each row that only equal rows share: its columns as digits. Those that won't fit are renumbered."""
+    numbers, bases = columns[0].copy(), [int(column.max(initial=0)) + 1 for column in columns]
     for digit in range(1, len(columns)):
-        if (int(numbers.max(initial=0)) + 1) * math.prod(bases[digit:]) >= 1 << 63:
-            numbers = pd.factorize(numbers)[0]
-        numbers = numbers * bases[digit] + columns[digit]
+        room = (1 << 62) // math.prod(bases[digit:])
+        too_large = np.flatnonzero(numbers >= room)
+        numbers[too_large] = room + pd.factorize(numbers[too_large])[0]
+        numbers *= bases[digit]
+        numbers += columns[digit]
     return numbers

@@ -20,7 +20,6 @@ import pyarrow.compute as pc
 
 from tarnhouse.llm.katz.chunks import Columns, gather, look_up, take
 from tarnhouse.llm.katz.corpus import FIRST_WORD, UNKNOWN
-from tarnhouse.llm.words import scrambled
 
 # Counts above this are taken as they are.
 MAX_DISCOUNTED = 5
@@ -90,13 +89,19 @@ class Summary:
 
         If that word is spread over several shards, the ``salts`` choose among them.
         """
-        positions, spreads = (scrambled(previous) >> 2).astype(np.int64), self.spreads()
+        positions, spreads = _mixed(previous), self.spreads().astype(np.uint32)
         rows = np.flatnonzero(previous < len(spreads))
-        salt = np.zeros(len(rows), np.uint64)
-        for column in salts:
-            salt = scrambled(salt + column[rows].astype(np.uint64))
-        positions[rows] += (salt >> 2).astype(np.int64) % spreads[previous[rows]]
-        return positions % self.n_shards
+        positions[rows] += _mixed(*take([previous, *salts], rows)) % spreads[previous[rows]]
+        return (positions % self.n_shards).astype(np.int64)
+
+
+def _mixed(*columns: np.ndarray) -> np.ndarray:
+    """32 evenly spread bits for each row, by Fibonacci hashing."""
+    bits = np.zeros(len(columns[0]), np.uint64)
+    for column in columns:
+        bits += column.view(np.uint64)
+        bits *= 0x9E3779B97F4A7C15
+    return (bits >> 32).astype(np.uint32)
 
 
 class Shard:

@@ -131,7 +131,8 @@ def _write_counts(work: Workspace, summary: Summary, blocks: DataFrame, path: st
     def shorten(chunks: pa.Table) -> pa.Table:
         counted, rows = gather(chunks["chunk"]), []
         for order in range(summary.order, 1, -1):
-            counted = sum_by(counted[:order], counted[-1])
+            if order < summary.order:
+                counted = sum_by(counted[:order], counted[-1])
             n_with_count = [int((counted[-1] == count).sum()) for count in _SMALL_COUNTS]
             rows.append(dict(shard=chunks["shard"][0].as_py(), chunk=pack(counted), order=order, n=n_with_count))
         return pa.Table.from_pylist(rows)
