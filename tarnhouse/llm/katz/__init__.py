@@ -1,7 +1,7 @@
 """An n-gram language model with Katz backoff (Katz, 1987), trained and evaluated without holding it in one place.
 
-``corpus`` turns texts into word ids, ``estimates`` has the formulas, ``chunks`` moves n-grams between tasks, and ``model``
-is the Spark jobs.
+``corpus`` turns texts into word ids, ``estimates`` has the formulas, ``chunks`` moves n-grams between tasks, and
+``model`` is the Spark jobs.
 """
 
 from tarnhouse.llm.katz.model import KatzModel, train_and_score

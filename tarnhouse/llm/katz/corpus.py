@@ -44,8 +44,8 @@ class Block:
     def each_of(cls, batches: Iterator[pa.RecordBatch]) -> Iterator[Block]:
         for batch in batches:
             for first_row, doc_ids, trains, lengths, tokens in zip(*batch.columns):
-                rows = first_row.as_py() + np.arange(len(lengths))
-                yield cls(rows, doc_ids.values, flags(trains.values), lengths.values.to_numpy(), *unpack(tokens.as_py()))
+                rows, [ids] = first_row.as_py() + np.arange(len(lengths)), unpack(tokens.as_py())
+                yield cls(rows, doc_ids.values, flags(trains.values), lengths.values.to_numpy(), ids)
 
     def ngrams(self, order: int) -> list[np.ndarray]:
         """The n-gram that ends in each token, as columns: the word before, the token, then the words further back."""

@@ -53,8 +53,8 @@ def backoff_weights(counts: np.ndarray, freed: np.ndarray, shorter_mass: np.ndar
 class Summary:
     """The part of a model that every task gets.
 
-    ``n_words[i]`` words have the count ``word_counts[i]``, in falling order. N tokens have fewer than sqrt(2 N) distinct
-    counts, which bounds both lists. ``losses`` has what ``good_turing_losses`` gives for each order from 1.
+    ``n_words[i]`` words have the count ``word_counts[i]``, in falling order. N tokens have fewer than sqrt(2 N)
+    distinct counts, which bounds both lists. ``losses`` has what ``good_turing_losses`` gives for each order from 1.
     """
 
     order: int

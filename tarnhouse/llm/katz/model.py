@@ -22,7 +22,18 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tarnhouse.llm.katz import corpus
-from tarnhouse.llm.katz.chunks import CHUNKS, NO_CHUNKS, deal, distinct, gather, look_up, pack, stable_order, sum_by, take
+from tarnhouse.llm.katz.chunks import (
+    CHUNKS,
+    NO_CHUNKS,
+    deal,
+    distinct,
+    gather,
+    look_up,
+    pack,
+    stable_order,
+    sum_by,
+    take,
+)
 from tarnhouse.llm.katz.corpus import Block
 from tarnhouse.llm.katz.estimates import MAX_DISCOUNTED, Shard, Summary, backoff_weights, context_of, good_turing_losses
 from tarnhouse.llm.words import scrambled
@@ -61,10 +72,10 @@ class KatzModel:
     def score(self, documents: DataFrame, shard_tokens: int = SHARD_TOKENS) -> DataFrame:
         """Score every token of every text.
 
-        Returns a row for each input row, repeated ones and those without an id too: ``doc_id``, ``n_tokens``, ``n_known``
-        (those seen in training), ``train_tokens``, ``score`` (the text's log10 probability) and, to compare it with,
-        ``base_score`` (the same from word counts alone, each raised by 0.1). A null or empty text is just its end. A
-        model that learnt from nothing scores 0, and an empty table gives no rows.
+        Returns a row for each input row, repeated ones and those without an id too: ``doc_id``, ``n_tokens``,
+        ``n_known`` (those seen in training), ``train_tokens``, ``score`` (the text's log10 probability) and, to compare
+        it with, ``base_score`` (the same from word counts alone, each raised by 0.1). A null or empty text is just its
+        end. A model that learnt from nothing scores 0, and an empty table gives no rows.
         """
         with Workspace(documents.sparkSession, "katz") as work:
             blocks = work.store(corpus.split_blocks(documents, F.lit(False)))
@@ -72,14 +83,14 @@ class KatzModel:
             return _score(work, self, work.store(corpus.encode(blocks, vocabulary)), shard_tokens)
 
     def tables(self, spark: SparkSession) -> DataFrame:
-        counts, weights = (spark.read.schema(_TABLES).parquet(f"{self.folder}/{name}") for name in ("counts", "weights"))
-        return counts.unionByName(weights)
+        reader = spark.read.schema(_TABLES)
+        return reader.parquet(f"{self.folder}/counts").unionByName(reader.parquet(f"{self.folder}/weights"))
 
 
 def train_and_score(
     documents: DataFrame, is_training: Column, order: int = 3, shard_tokens: int = SHARD_TOKENS
 ) -> DataFrame:
-    """Learn from some documents and score all, as ``KatzModel.score`` does. Texts are read once; the model isn't kept."""
+    """Learn from some documents and score all, as ``KatzModel.score`` does. Texts are read once."""
     with Workspace(documents.sparkSession, "katz") as work:
         model, blocks = _train(work, documents, is_training, work.new_path(), order, shard_tokens)
         return _score(work, model, blocks, shard_tokens)
