@@ -43,10 +43,11 @@ class ExternalTables:
         self._keys = list(dict.fromkeys(key for layout in layouts for key in layout.path_keys))
         self._partition_columns = [*(key.source for key in self._keys), "folder"]
         self._files, self._records = f"raw.{name}_files", f"raw.{name}_records"
-        has_key = " OR ".join(f"contains(_metadata.file_name, {literal(f'{key.name}=')})" for key in self._keys)
+        in_name = [f"contains(_metadata.file_name, {literal(f'{key.name}=')})" for key in self._keys]
+        has_key = f"({' OR '.join(in_name) or 'false'})"
         self._readers = [
             replace(reader, name=reader.name + suffix, takes=f"{reader.takes} AND {condition}")
-            for suffix, condition in (("", f"NOT ({has_key or False})"), (_KEY_IN_NAME, f"({has_key or False})"))
+            for suffix, condition in (("", f"NOT {has_key}"), (_KEY_IN_NAME, has_key))
             for reader in readers_of(dialect, max(layout.width for layout in layouts))
         ]
         self._attached: set[str] = set()

@@ -1,3 +1,4 @@
+import re
 from datetime import date, datetime
 from decimal import Decimal
 
@@ -9,10 +10,10 @@ from tarnhouse.functions.casts import lenient_or_us_time
 from tarnhouse.operators.merge import with_last_outcome
 from tarnhouse.plans.feed.conforming import EVENTS, QUARANTINE, TYPES, EventStore, conformed_events, replay_outcomes
 from tarnhouse.plans.feed.job import check_balance, run_feed_curation
-from tarnhouse.plans.feed.landing import RAW_CSV, RAW_JSON, RAW_RECORDS, IncrementalLanding
+from tarnhouse.plans.feed.landing import RAW_CSV, RAW_JSON, RAW_RECORDS, IncrementalLanding, land_folder
 from tarnhouse.sources.line_archive import restore_files
 from tarnhouse.storage.tables import AppendTable, KeyedTable
-from tests.support.checks import reopened, rows, stopped_at
+from tests.support.checks import plan_of, reopened, rows, stopped_at
 from tests.support.tables import FEED_HEADER, event_line, frame, lines
 
 # Some of these lines are broken on purpose.
@@ -66,6 +67,13 @@ def test_the_curation_job_reaches_the_same_state_after_a_stop_and_a_rerun(spark,
         check_balance(house.table(RAW_RECORDS), house.table(QUARANTINE), house.table(EVENTS).where("event_id > 1"))
 
 
+def test_a_view_of_one_format_reads_only_its_partition_of_the_landed_lines(spark, house, stage):
+    land_folder(house, restore_files(lines(spark, FEED), stage))
+
+    assert re.search(r"PartitionFilters: .*file_format#\d+ = csv", plan_of(house.table(RAW_CSV)))
+    assert rows(house.table(RAW_CSV), "line_no", "event_id") == [(2, "5"), (3, "event_id")]
+
+
 def test_each_file_is_landed_once_despite_a_stop(spark, house):
     assert IncrementalLanding(house).run(lines(spark, {"web/a.json": FEED["web/a.json"]})) == 1
     everything = lines(spark, {**FEED, "web/a_again.json": FEED["web/a.json"]})
