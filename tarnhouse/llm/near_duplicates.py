@@ -10,7 +10,8 @@ One hash function maps each shingle to 64 bits, and a text's sketch is its k sma
 4. The exact Jaccard similarity of the full sets decides on the others.
 
 Members of a list are first tried against its most typical member only, which joins a family of near copies with one
-test for each. After that, only members that aren't connected yet are tried against each other. No list is cut short.
+test for each. After that, only members that aren't connected yet are tried against each other, unless their sizes or
+parity bits prove them too different. No list is cut short.
 """
 
 from __future__ import annotations
@@ -33,7 +34,8 @@ from tarnhouse.llm.documents import ids_and_texts, repeat_rows, row_key
 from tarnhouse.llm.words import Words, in_blocks, places, scrambled
 from tarnhouse.llm.workspace import Workspace
 
-_SKETCHES = "doc_id LONG, row_key BINARY, row LONG, set_key BINARY, size LONG, sketch ARRAY<LONG>"
+_SKETCHES = "doc_id LONG, row_key BINARY, row LONG, set_key BINARY, size LONG, sketch ARRAY<LONG>, parity ARRAY<LONG>"
+_PARITY_LONGS = 16
 _MEMBERS_PER_BLOCK = 256
 
 
@@ -50,13 +52,16 @@ class Likeness:
     sketch_size: int = 128
     miss_rate: float = 1e-6
 
+    def max_difference(self, total_size: Column) -> Column:
+        """How many shingles two near duplicates may differ in, given the sum of their sizes."""
+        return F.floor(total_size * (100 - self.min_percent) / (100 + self.min_percent))
+
     def max_unshared(self, total_size: Column) -> Column:
         """How many values of their union sketch two near duplicates may differ in, given the sum of their sizes."""
         k, share = self.sketch_size, self.min_percent / 100
         tails = accumulate(math.comb(k, n) * share**n * (1 - share) ** (k - n) for n in range(k + 1))
         by_chance = k - max(1, sum(tail <= self.miss_rate for tail in tails))
-        at_all = F.floor(total_size * (100 - self.min_percent) / (100 + self.min_percent))
-        return F.least(F.lit(by_chance), at_all)
+        return F.least(F.lit(by_chance), self.max_difference(total_size))
 
     def min_overlap(self, size: Column, smallest_other: Column, largest_other: Column) -> Column:
         """How many values the sketch of a set shares with that of any near duplicate in a range of sizes."""
@@ -151,7 +156,7 @@ def _rarest_values(work: Workspace, nodes: DataFrame, likeness: Likeness) -> Dat
         .where(F.col("n_shared") >= needed)
         .withColumn("values", F.slice(F.sort_array("shared").value, 1, (F.col("n_shared") - needed + 1).cast("int")))
     )
-    return rarest.select("node", "n_shared", "values").join(nodes.select("node", "row_key", "size", "sketch"), "node")
+    return rarest.select("node", "n_shared", "values").join(nodes.drop("doc_id", "set_key"), "node")
 
 
 def _pairs_with_leaders(work: Workspace, listed: DataFrame) -> DataFrame:
@@ -167,8 +172,7 @@ def _pairs_across_families(work: Workspace, labelled: DataFrame, likeness: Liken
     A list's largest family is never compared within itself. Long lists are cut into blocks, which the members of the
     other families each visit.
     """
-    postings = labelled.select("node", "family", "size", "sketch", "n_shared", "values", F.posexplode("values"))
-    postings = postings.withColumnRenamed("col", "value")
+    postings = labelled.select("node", "family", F.posexplode("values").alias("pos", "value"))
     mixed_lists = work.store(
         postings.groupBy("value", "family")
         .count()
@@ -185,7 +189,7 @@ def _pairs_across_families(work: Workspace, labelled: DataFrame, likeness: Liken
         seats.join(labelled, "node").selectExpr(
             "value",
             "n_blocks",
-            """struct(node, family, size, sketch, family = largest AS in_largest,
+            """struct(node, family, size, sketch, parity, family = largest AS in_largest,
                       slice(values, 1, pos) AS rarer, n_shared - pos AS n_left) AS member""",
         )
     )
@@ -194,10 +198,13 @@ def _pairs_across_families(work: Workspace, labelled: DataFrame, likeness: Liken
         "value", "explode(sequence(0, n_blocks - 1)) AS block", "member AS guest"
     )
     guest, host = F.col("guest"), F.col("host")
+    # Each shingle flips one parity bit of its set, so two sets differ in at least as many shingles as bits.
+    flipped = sum(F.bit_count(guest.parity[n].bitwiseXOR(host.parity[n])) for n in range(_PARITY_LONGS))
     is_due = (
         (host.in_largest | (guest.family < host.family))
         & (100 * F.least(guest.size, host.size) >= likeness.min_percent * F.greatest(guest.size, host.size))
         & (F.least(guest.n_left, host.n_left) >= likeness.min_overlap(guest.size, host.size, host.size))
+        & (flipped <= likeness.max_difference(guest.size + host.size))
         & ~F.arrays_overlap(guest.rarer, host.rarer)
     )
     return work.store(
@@ -225,6 +232,7 @@ def _sketch(likeness: Likeness, batches: Iterator[pa.RecordBatch]) -> Iterator[p
             .append_column("set_key", pa.array([xxhash.xxh3_128_digest(values) for values in sets]))
             .append_column("size", pa.array([len(values) for values in sets]))
             .append_column("sketch", pa.array(sketches, pa.list_(pa.int64())))
+            .append_column("parity", pa.array(map(_parity, sets), pa.list_(pa.int64())))
         )
 
 
@@ -246,6 +254,11 @@ def _shingle_sets(texts: pa.Array, shingle_words: int) -> list[np.ndarray]:
     return [_distinct(np.sort(values)) for values in np.split(shingles, ends[:-1])]
 
 
+def _parity(values: np.ndarray) -> np.ndarray:
+    n_bits = 64 * _PARITY_LONGS
+    return np.packbits(np.bincount(values & n_bits - 1, minlength=n_bits).astype(np.uint8) & 1).view(np.int64)
+
+
 def _distinct(ordered: np.ndarray) -> np.ndarray:
     is_new = np.ones(len(ordered), bool)
     is_new[1:] = ordered[1:] != ordered[:-1]
