@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from tarnhouse.functions.paths import file_name_of
@@ -19,6 +19,8 @@ from tarnhouse.storage.task_log import RowCounts, TaskLog
 
 PUBLISHED = "modeled.claim_documents"
 
+_INGEST, _TRANSFORM, _PUBLISH = 1, 2, 3
+
 
 class DocumentIntake:
     """Three tasks that each handle only the paths named in a batch of notices.
@@ -38,6 +40,7 @@ class DocumentIntake:
         self.files = KeyedTable(house, "raw.stage_files", ["file_path"])
         self.texts = KeyedTable(house, "conformed.document_text", ["file_path"])
         self.log = TaskLog(house, "raw.document_task_log")
+        self._last_tally: dict[int, Row] = {}
         if self.texts.exists:
             self._define_view()
 
@@ -50,9 +53,9 @@ class DocumentIntake:
         if self.files.last_batch not in (self.texts.last_batch, run_no):
             raise ValueError(f"run {self.files.last_batch} is unfinished and must be repeated before run {run_no}")
         if not notices.isEmpty():
-            self.log.run_once(run_no, 1, "ingest", lambda: self.ingest(notices, run_no))
-            transformed = self.log.run_once(run_no, 2, "transform", lambda: self.transform(notices, run_no))
-            self.log.run_once(run_no, 3, "publish", lambda: RowCounts(transformed.rows_out, self.publish()))
+            self.log.run_once(run_no, _INGEST, "ingest", lambda: self.ingest(notices, run_no))
+            transformed = self.log.run_once(run_no, _TRANSFORM, "transform", lambda: self.transform(notices, run_no))
+            self.log.run_once(run_no, _PUBLISH, "publish", lambda: self.publish(run_no, transformed.rows_out))
         elif not self.texts.exists:
             # There is no task to run or log, but readers should find empty tables rather than none.
             self.merge(notices, run_no)
@@ -72,14 +75,32 @@ class DocumentIntake:
     def transform(self, notices: DataFrame, run_no: int) -> RowCounts:
         """Counts the ingested PDFs that are on the stage, and those of them that are readable."""
         self._merge_texts(notices, run_no)
-        with WorkingFolder(self.house.spark, "paths") as folder:
-            paths = broadcast_if_small(self.files.changes(run_no).select("file_path"), folder.uri)
-            return RowCounts(*self.texts.rows_for(paths).agg(F.count("*"), F.count_if("readable")).first())
+        tally = self._tally(run_no)
+        return RowCounts(tally.n_present, tally.n_readable)
+
+    def publish(self, run_no: int, n_readable: int) -> RowCounts:
+        """Counts the run's readable PDFs, and all readable ones that the view shows.
 
-    def publish(self) -> int:
-        """Returns the number of readable documents that the view shows, from their paths and flags alone."""
+        The total is carried on from the run before. The table itself is counted only if that run logged none, or if
+        the table has just been written out whole anyway.
+        """
         self._define_view()
-        return self.texts.read().where("readable").count()
+        if earlier := self.log.counts(self.texts.batch_before(run_no), _PUBLISH):
+            return RowCounts(n_readable, earlier.rows_out - self._tally(run_no).n_readable_before + n_readable)
+        return RowCounts(n_readable, self.texts.read().where("readable").count())
+
+    def _tally(self, run_no: int) -> Row:
+        """Count the texts at the paths that a run was told of, once for both tasks that report them."""
+        if run_no not in self._last_tally:
+            with WorkingFolder(self.house.spark, "paths") as folder:
+                paths = broadcast_if_small(self.files.changes(run_no).select("file_path"), folder.uri)
+                tally = self.texts.values_around(run_no, paths, "readable").agg(
+                    F.count("after").alias("n_present"),
+                    F.count_if("after").alias("n_readable"),
+                    F.count_if("before").alias("n_readable_before"),
+                )
+                self._last_tally = {run_no: tally.first()}
+        return self._last_tally[run_no]
 
     def _merge_metadata(self, notices: DataFrame, run_no: int) -> None:
         if run_no == self.files.last_batch:

@@ -97,6 +97,10 @@ class KeyedTable:
         """The number of the last batch that was applied, or 0."""
         return self._log.next_batch - 1
 
+    def batch_before(self, batch_no: int) -> int:
+        """The batch that another one builds on, or 0 if the whole table has been written out since."""
+        return max((number for number in self._live if number < batch_no), default=0)
+
     def read(self) -> DataFrame:
         return self.house.table(self.name)
 
@@ -106,11 +110,17 @@ class KeyedTable:
         The log is cut down to the keys before their versions are compared, so if the keys are broadcast, no other row
         is shuffled. A key has at most ``compact_after`` versions.
         """
-        log = self._log.read().where(F.col("batch_no") >= self._live[0]).where(within)
         last_batch = F.max("batch_no").over(Window.partitionBy(*self.keys))
-        versions = log.join(keys, self.keys, "left_semi").withColumn("last_batch", last_batch)
+        versions = self._versions(keys, within).withColumn("last_batch", last_batch)
         return versions.where("batch_no = last_batch AND NOT deleted").drop("last_batch", "batch_no", "deleted")
 
+    def values_around(self, batch_no: int, keys: DataFrame, column: str) -> DataFrame:
+        """For some keys, a column's value ``after`` a batch, and ``before`` it, as of ``batch_before``, or null."""
+        number = F.col("batch_no")
+        before, after = F.max_by(column, F.when(number < batch_no, number)), F.max_by(column, number)
+        versions = self._versions(keys, number <= batch_no)
+        return versions.groupBy(*self.keys).agg(before.alias("before"), after.alias("after"))
+
     def changes(self, batch_no: int) -> DataFrame:
         """The rows that one batch wrote, deletions aside."""
         written = self._log.batch(batch_no).where(f"changed_in = {batch_no} AND NOT deleted")
@@ -135,6 +145,10 @@ class KeyedTable:
         if len(self._live) <= 2:
             self._define_view()
 
+    def _versions(self, keys: DataFrame, within: Column | str) -> DataFrame:
+        log = self._log.read().where(F.col("batch_no") >= self._live[0]).where(within)
+        return log.join(keys, self.keys, "left_semi")
+
     def _define_view(self) -> None:
         log, base = self.house.sql_name(self._log.name), self._live[0]
         if len(self._live) == 1:

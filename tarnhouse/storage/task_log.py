@@ -38,12 +38,17 @@ class TaskLog:
     def read(self) -> DataFrame:
         return self.house.table(self.name)
 
+    def counts(self, run_no: int, task_no: int) -> RowCounts | None:
+        """What a run logged for a task, if it finished it."""
+        if not self._folder.exists(entry := _entry(run_no, task_no)):
+            return None
+        logged = json.loads(self._folder.read_text(entry))
+        return RowCounts(logged["rows_in"], logged["rows_out"])
+
     def run_once(self, run_no: int, task_no: int, task_name: str, task: Callable[[], RowCounts]) -> RowCounts:
         """Run a task and log it once it has succeeded. If this run has done it before, only look up its counts."""
-        entry = f"run-{run_no}-task-{task_no}.json"
-        if self._folder.exists(entry):
-            logged = self.read().where(f"run_no = {run_no} AND task_no = {task_no}").first()
-            return RowCounts(logged.rows_in, logged.rows_out)
+        if logged := self.counts(run_no, task_no):
+            return logged
         started_at = datetime.now(UTC)
         counts = task()
         row = {
@@ -54,6 +59,10 @@ class TaskLog:
             "started_at": started_at.isoformat(),
             "ended_at": datetime.now(UTC).isoformat(),
         }
-        self._folder.write_text(entry, json.dumps(row))
+        self._folder.write_text(_entry(run_no, task_no), json.dumps(row))
         self.house.refresh(self.name)
         return counts
+
+
+def _entry(run_no: int, task_no: int) -> str:
+    return f"run-{run_no}-task-{task_no}.json"

@@ -1,9 +1,10 @@
 from datetime import datetime
+from unittest import mock
 
 import pytest
 
 from tarnhouse.plans.documents.intake import DocumentIntake
-from tarnhouse.storage.tables import VersionedTable
+from tarnhouse.storage.tables import KeyedTable, VersionedTable
 from tarnhouse.streaming.documents import folder_notices, run_document_intake, sync_folder
 from tests.support.checks import reopened, rows, stopped_at
 from tests.support.pdfs import make_pdf
@@ -49,6 +50,29 @@ def test_a_stopped_run_resumes_after_its_last_finished_task(spark, house):
     assert rows(intake.published(), "doc_text") == [("a",)]
 
 
+def test_the_published_total_follows_the_changes_without_a_count_of_the_table(spark, house):
+    def new_intake():
+        intake = DocumentIntake(house)
+        intake.texts = KeyedTable(house, intake.texts.name, intake.texts.keys, compact_after=3)
+        return intake
+
+    new_intake().run(notices(spark, 1, same="a", broken="a", removed="a", untouched="a"), run_no=1)
+    # A damaged file, made up for this test.
+    broken = frame(spark, "stage_files", [(299, "broken.pdf", datetime(2021, 1, 2), b"%PDF-")])
+    third = notices(spark, 3, broken="b", removed="b", never_there=None)
+    with mock.patch.object(KeyedTable, "read", side_effect=AssertionError("the whole table was read")):
+        new_intake().run(notices(spark, 2, same="a", removed=None, new="a").union(broken), run_no=2)
+        with stopped_at(DocumentIntake, "publish"):
+            new_intake().run(third, run_no=3)
+        new_intake().run(third, run_no=3)
+    compacting = new_intake()
+    compacting.run(notices(spark, 4, same=None, new="b"), run_no=4)
+
+    published = compacting.log.read().where("task_name = 'publish'")
+    assert rows(published, "run_no", "rows_in", "rows_out") == [(1, 4, 4), (2, 2, 3), (3, 2, 5), (4, 1, 4)]
+    assert compacting.published().where("readable").count() == 4
+
+
 def test_a_stage_without_notices_publishes_an_empty_view(spark, house):
     intake = DocumentIntake(house)
     intake.run(notices(spark, 1), run_no=1)
