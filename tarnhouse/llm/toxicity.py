@@ -114,9 +114,7 @@ class ToxicityModel:
             trees = booster.fit(examples.where(F.col("fold") != _CALIBRATION_FOLD))
 
             unseen = _with_tree_score(trees, examples.where(F.col("fold") == _CALIBRATION_FOLD))
-            ends = literal_table(work.spark, [dict(raw=0, label=0), dict(raw=1, label=1)], "raw DOUBLE, label INT")
-            isotonic = IsotonicRegression(featuresCol="raw", predictionCol="calibrated")
-            return cls(measured["base_rate"], lexicon, trees, isotonic.fit(unseen.select("raw", "label").union(ends)))
+            return cls(measured["base_rate"], lexicon, trees, fit_calibration(unseen))
 
     def score(self, documents: DataFrame) -> DataFrame:
         """A row for each input row, repeated ones and those without an id too: ``doc_id`` and ``score``, from 0 to 1.
@@ -132,6 +130,18 @@ class ToxicityModel:
         return self.calibration.transform(scored).selectExpr("doc_id", "0.999D * calibrated + 0.001D * raw AS score")
 
 
+def fit_calibration(scored: DataFrame) -> IsotonicRegressionModel:
+    """The rising curve from a ``raw`` score to the ``calibrated`` share of rows with ``label`` 1.
+
+    Trees give most texts one of a few scores, and the fit sorts by score, so equal scores go in as one weighted point.
+    One example at each end defines the curve from 0 to 1, also where there are no rows.
+    """
+    ends = literal_table(scored.sparkSession, [dict(raw=0, label=0), dict(raw=1, label=1)], "raw DOUBLE, label INT")
+    examples = scored.select("raw", "label").union(ends)
+    points = examples.groupBy("raw").agg(F.avg("label").alias("label"), F.count("*").alias("n_examples"))
+    return IsotonicRegression(featuresCol="raw", weightCol="n_examples", predictionCol="calibrated").fit(points)
+
+
 def _with_tree_score(trees: GBTClassificationModel, examples: DataFrame) -> DataFrame:
     return trees.transform(examples).withColumn("raw", vector_to_array("probability")[1])
 

@@ -7,7 +7,7 @@ import pyarrow as pa
 import pytest
 
 from tarnhouse.llm.quality import ABSTAIN, LabelModel, QualityModel, classify_quality, drop_low_quality
-from tarnhouse.llm.toxicity import Lexicon, ToxicityModel, dense_features
+from tarnhouse.llm.toxicity import Lexicon, ToxicityModel, dense_features, fit_calibration
 from tests.llm.support import corpus, odd_rows, prose
 from tests.support.checks import multiset, rows
 
@@ -90,6 +90,15 @@ def test_without_examples_of_both_kinds_every_text_scores_the_base_rate(spark, l
     assert rows(model.score(documents)) == [(1, score), (2, score)]
 
 
+def test_calibration_weighs_tied_scores_by_their_number(spark):
+    given = [(0.2, 0)] * 900 + [(0.2, 1)] * 100 + [(0.4, 0)] * 250 + [(0.8, 1)] * 3 + [(0.8, 0)]
+    scored = spark.createDataFrame(given, "raw DOUBLE, label INT")
+
+    curve = fit_calibration(scored).transform(scored.select("raw").distinct())
+
+    assert dict(rows(curve)) == pytest.approx({0.2: 100 / 1250, 0.4: 100 / 1250, 0.8: 0.75})
+
+
 def test_dense_features_by_hand():
     texts = pa.array(["YOU are an 1diot!", "zlarf a b c d e f you", "zlarf", ""])
     lexicon = Lexicon(pa.array(["zlarf"]), np.array([[0.8], [0.0]]))
