@@ -8,6 +8,7 @@ Ranking is a range sort of narrow rows, so a large source spreads over many task
 
 from __future__ import annotations
 
+import sys
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
@@ -57,7 +58,8 @@ def plan_mix(documents: DataFrame, recipe: Recipe) -> DataFrame:
 
     A null source is a source of its own. A null or empty text has size 0 and gets only the certain copies. Draws depend
     on the seed, id, source and text alone, so reruns agree; repeated rows tie and may be cut apart by the sample's end.
-    A source of weight 0 gives nothing, and an empty table gives no rows.
+    A source whose weight is 0 or null gives nothing, and the others share the whole budget. A weight that is negative
+    or not finite is an error. An empty table gives no rows.
     """
     sizes = ids_and_texts(documents, "source").select(
         "doc_id",
@@ -99,19 +101,22 @@ def mix_documents(documents: DataFrame, recipe: Recipe) -> DataFrame:
 
 def _targets(work: Workspace, rows: DataFrame, recipe: Recipe) -> DataFrame:
     """Each source's ``target`` in words, split into ``certain_copies`` of all of it and a ``sample_size``."""
+    sizes = work.store(rows.groupBy("source").agg(F.sum("size").alias("source_size")))
     sources, measured = work.store_measured(
-        rows.groupBy("source").agg(F.sum("size").alias("source_size")), n_words=F.sum("source_size")
-    )
-    sources = work.store(
-        with_rank(work, sources, [], [F.asc_nulls_last("source.name")], "rank").withColumns(
+        with_rank(work, sizes, [], [F.asc_nulls_last("source.name")], "rank").withColumns(
             {
                 "weight": F.zeroifnull(recipe.source_weight(F.col("source.name"), F.col("rank"))).cast("double"),
                 "cap": F.col("source_size") * recipe.max_copies,
-                "spare": F.lit(float(recipe.max_copies - recipe.budget) * (measured["n_words"] or 0)),
             }
-        )
+        ),
+        n_words=F.zeroifnull(F.sum("source_size")),
+        supply=F.zeroifnull(F.sum(F.when(F.col("weight") > 0, F.col("cap")))),
+        n_invalid=F.count_if(~F.col("weight").between(0, sys.float_info.max)),
     )
-    level = _levels(work, sources, [], "rank").first().level or 0.0
+    if measured["n_invalid"]:
+        raise ValueError(f"{measured['n_invalid']} sources have a weight that is negative or not finite")
+    spare = F.lit(float(measured["supply"] - recipe.budget * measured["n_words"]))
+    level = _levels(work, sources.withColumn("spare", spare), [], "rank").first().level or 0.0
     return (
         sources.select("source", "source_size", F.least(F.col("weight") * level, "cap").alias("target"))
         .withColumn("certain_copies", F.zeroifnull(F.floor(F.try_divide("target", "source_size"))))

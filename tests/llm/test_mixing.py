@@ -72,5 +72,21 @@ def test_documents_are_drawn_with_their_unequal_probabilities(spark):
     assert taken == pytest.approx(inclusion, abs=0.03)
 
 
+@pytest.mark.parametrize(("budget", "taken"), [(1.0, [0, 100, 200]), (1.5, [0, 200, 200])])
+def test_the_other_sources_make_up_for_an_unwanted_one_as_far_as_they_can(spark, budget, taken):
+    documents = corpus(spark, [(n, "w " * 10, "abc"[n % 3]) for n in range(30)])
+
+    plan = plan_mix(documents, Recipe(in_turn(0, 1, 3), budget))
+
+    by_source = plan.groupBy("source").agg(F.max("target"), F.expr("sum(size * copies)"))
+    assert rows(by_source) == list(zip("abc", taken, taken))
+
+
+@pytest.mark.parametrize("weight", [-1, math.nan])
+def test_a_weight_that_means_nothing_is_refused(spark, weight):
+    with pytest.raises(ValueError, match="negative or not finite"):
+        plan_mix(corpus(spark, [(1, "w", "a"), (2, "w", "b")]), Recipe(in_turn(1, weight)))
+
+
 def test_an_empty_table_has_no_mix(spark):
     assert rows(plan_mix(corpus(spark, []), RECIPE)) == []
