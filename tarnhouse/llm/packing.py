@@ -1,6 +1,6 @@
 """Packing documents into training sequences by multiway differencing (Karmarkar and Karp, 1982).
 
-Only documents longer than a sequence are cut. The pieces are dealt into groups of a fixed size, and each group is
+Documents longer than a sequence are cut. The pieces are dealt into groups of a fixed size, and each group is
 partitioned into windows of nearly equal length on its own. That step sees only the pieces' lengths; their token ids are
 written once and stay where they are.
 """
@@ -9,8 +9,10 @@ from __future__ import annotations
 
 import heapq
 import math
+from bisect import bisect_left
 from collections.abc import Iterator, Sequence
 from functools import partial
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -25,11 +27,24 @@ from tarnhouse.llm.workspace import MAX_BROADCAST_BYTES, Workspace
 from tarnhouse.storage.scratch import broadcast_if_small
 
 _PIECES = "doc_id LONG, start LONG, length LONG, doc_tokens LONG, token_ids BINARY"
-_SEATS = "piece LONG, group LONG, window LONG, offset LONG"
+_SEATS = "piece LONG, group LONG, skipped LONG, taken LONG, window LONG, offset LONG"
+
+
+class Part(NamedTuple):
+    """A stretch of an item, or all of it."""
+
+    item: int
+    start: int
+    length: int
 
 
 def pack_documents(
-    documents: DataFrame, tokenizer_file: str, capacity: int, end_id: int, group_size: int = 2048
+    documents: DataFrame,
+    tokenizer_file: str,
+    capacity: int,
+    end_id: int,
+    group_size: int = 2048,
+    max_gap: int | None = None,
 ) -> DataFrame:
     """Tokenize each document, end it with ``end_id``, and pack all ids into sequences of at most ``capacity``.
 
@@ -37,6 +52,9 @@ def pack_documents(
     ``token_ids`` (as little-endian unsigned 32-bit numbers), ``sequence_id`` and the ``offset`` in that sequence. The
     last two count from 0 without gaps. A larger ``group_size`` leaves a little less padding and takes longer.
 
+    Some lengths can't be packed whole: documents of just over half a sequence leave the other half empty. With
+    ``max_gap``, some are cut to fill the gaps of more ids than that. Without it, only overlong documents are cut.
+
     A null or empty text is just the end id. Each input row is packed, repeated ones and those without an id too, and an
     empty table gives no rows. The result doesn't depend on how the input is partitioned.
     """
@@ -47,26 +65,43 @@ def pack_documents(
         n_groups = max(1, math.ceil(pieces.count() / group_size))
         dealt = with_rank(work, pieces.select("piece", "lot", "length"), [], ["lot", "piece"], "rank")
         groups = dealt.withColumn("group", F.col("rank") % n_groups).groupBy("group")
-        seats = work.store(groups.applyInArrow(lambda group: _seat(group, capacity), _SEATS))
+        seats = work.store(groups.applyInArrow(lambda group: _seat(group, capacity, max_gap), _SEATS))
 
         sizes = work.store(seats.groupBy("group").agg((F.max("window") + 1).alias("n_windows")))
         firsts = work.store_for_join(with_totals_before(work, sizes, [], ["group"], first_id=F.col("n_windows")))
-        plan = seats.join(firsts, "group").selectExpr("piece", "first_id + window AS sequence_id", "offset")
-        return pieces.join(broadcast_if_small(plan, max_bytes=MAX_BROADCAST_BYTES), "piece").drop(*keys)
+        plan = seats.join(firsts, "group").selectExpr(
+            "piece", "skipped", "taken", "first_id + window AS sequence_id", "offset"
+        )
+        return pieces.join(broadcast_if_small(plan, max_bytes=MAX_BROADCAST_BYTES), "piece").selectExpr(
+            "doc_id",
+            "start + skipped AS start",
+            "taken AS length",
+            "doc_tokens",
+            "substring(token_ids, 4 * skipped + 1, 4 * taken) AS token_ids",
+            "sequence_id",
+            "offset",
+        )
 
 
 def fill_windows(lengths: Sequence[int], capacity: int) -> list[list[int]]:
     """Partition items, none longer than ``capacity``, into few windows that hold them. Return each window's items.
 
-    It starts from the fewest windows that could do, and adds windows for whatever the fullest ones exceed.
+    A pass differences the items into the fewest windows that could do. If any exceeds the capacity, the fullest that
+    don't are closed, up to half of all, and the items of the others go into the next pass. So a few awkward items don't
+    cost room in every window. Whenever over half are too full, the later passes get more windows, in steps that double.
     """
-    n_windows = math.ceil(sum(lengths) / capacity)
-    while True:
-        windows = difference(lengths, n_windows)
-        excess = sum(max(0, load - capacity) for load, _ in windows)
-        if not excess:
-            return [items for _, items in windows]
-        n_windows += math.ceil(excess / capacity)
+    closed, waiting, n_extra = [], list(range(len(lengths))), 0
+    while waiting:
+        own = [lengths[item] for item in waiting]
+        windows = sorted(difference(own, math.ceil(sum(own) / capacity) + n_extra), reverse=True)
+        fitting = [[waiting[place] for place in held] for load, held in windows if load <= capacity]
+        if 2 * len(fitting) < len(windows):
+            n_extra = 2 * n_extra + 1
+        elif len(fitting) < len(windows):
+            fitting = fitting[: math.ceil(len(windows) / 2)]
+        closed += fitting
+        waiting = sorted(set(waiting).difference(*fitting))
+    return closed
 
 
 def difference(lengths: Sequence[int], n_windows: int) -> list[tuple[int, list[int]]]:
@@ -94,6 +129,28 @@ def difference(lengths: Sequence[int], n_windows: int) -> list[tuple[int, list[i
     return partitions[0][-1] if partitions else []
 
 
+def close_gaps(windows: Sequence[list[Part]], capacity: int, max_gap: int) -> list[list[Part]]:
+    """Of the windows with more than ``max_gap`` to spare, cut up the emptiest and put them into the others' gaps.
+
+    Nothing is cut unless that saves a window.
+    """
+    tight = [parts for parts in windows if capacity - _load(parts) <= max_gap]
+    loose = sorted((list(parts) for parts in windows if capacity - _load(parts) > max_gap), key=_load)
+    n_saved = len(loose) - math.ceil(sum(map(_load, loose)) / capacity)
+    homeless = [part for parts in loose[:n_saved] for part in parts]
+    for parts in loose[n_saved:]:
+        while homeless and (gap := capacity - _load(parts)):
+            item, start, length = homeless.pop()
+            parts.append(Part(item, start, min(length, gap)))
+            if length > gap:
+                homeless.append(Part(item, start + gap, length - gap))
+    return tight + loose[n_saved:]
+
+
+def _load(parts: Sequence[Part]) -> int:
+    return sum(part.length for part in parts)
+
+
 def _cut(
     tokenizer: BlockTokenizer, capacity: int, end_id: int, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
@@ -117,18 +174,26 @@ def _cut(
         )
 
 
-def _seat(group: pa.Table, capacity: int) -> pa.Table:
+def _seat(group: pa.Table, capacity: int, max_gap: int | None) -> pa.Table:
     group = group.sort_by([("length", "ascending"), ("rank", "ascending")])
-    lengths = group["length"].to_numpy()
-    n_partial = int(np.searchsorted(lengths, capacity))
-    windows = fill_windows(lengths[:n_partial].tolist(), capacity) + [[item] for item in range(n_partial, len(group))]
-    ranks = group["rank"].to_numpy()
-    windows.sort(key=lambda items: ranks[items[0]])
-    seated, sizes = np.concatenate(windows), np.array([len(items) for items in windows])
-    before = np.cumsum(lengths[seated]) - lengths[seated]
-    return (
-        group.select(["piece", "group"])
-        .take(seated)
-        .append_column("window", pa.array(np.repeat(np.arange(len(windows)), sizes)))
-        .append_column("offset", pa.array(before - np.repeat(before[np.cumsum(sizes) - sizes], sizes)))
+    lengths, ranks = group["length"].to_pylist(), group["rank"].to_pylist()
+    n_partial = bisect_left(lengths, capacity)
+    whole = fill_windows(lengths[:n_partial], capacity) + [[item] for item in range(n_partial, len(group))]
+    windows = [[Part(item, 0, lengths[item]) for item in items] for items in whole]
+    if max_gap is not None:
+        windows = close_gaps(windows, capacity, max_gap)
+    windows.sort(key=lambda parts: ranks[parts[0].item])
+
+    sizes = np.array([len(parts) for parts in windows])
+    items, skipped, taken = np.array([part for parts in windows for part in parts]).T
+    before = np.cumsum(taken) - taken
+    return pa.table(
+        {
+            "piece": group["piece"].take(items),
+            "group": group["group"].take(items),
+            "skipped": skipped,
+            "taken": taken,
+            "window": np.repeat(np.arange(len(windows)), sizes),
+            "offset": before - np.repeat(before[np.cumsum(sizes) - sizes], sizes),
+        }
     )

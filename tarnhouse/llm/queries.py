@@ -107,7 +107,7 @@ def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
 def training_sequences(documents: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
     """Pack documents into sequences of 2048 byte-level BPE ids. The folder defaults to ``TOKENIZER_DIR``."""
     tokenizer_file = os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
-    return pack_documents(documents, tokenizer_file, capacity=2048, end_id=1).selectExpr(
+    return pack_documents(documents, tokenizer_file, capacity=2048, end_id=1, max_gap=64).selectExpr(
         "doc_id", "start", "length", "crc32(token_ids) AS ids_crc32", "doc_tokens", "sequence_id", "offset", "token_ids"
     )
 

@@ -2,6 +2,7 @@ import random
 from collections import Counter
 from itertools import groupby
 from pathlib import Path
+from unittest import mock
 
 import numpy as np
 import pyarrow as pa
@@ -10,7 +11,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
-from tarnhouse.llm.packing import difference, fill_windows, pack_documents
+from tarnhouse.llm.packing import Part, close_gaps, difference, fill_windows, pack_documents
 from tarnhouse.llm.tokenizing import BlockTokenizer
 from tests.llm.support import corpus, odd_rows, prose
 from tests.support.checks import rows
@@ -56,6 +57,54 @@ def test_windows_are_added_only_while_one_is_over_capacity():
     assert fill_windows([], 10) == []
 
 
+def test_a_few_overfull_windows_do_not_cost_room_in_all():
+    lengths = (np.random.default_rng(0).lognormal(6.5, 0.9, 2000).astype(int) % 2048 + 1).tolist()
+
+    assert sum(lengths) > 0.98 * 2048 * len(fill_windows(lengths, 2048))
+
+
+def test_items_of_just_over_half_a_window_take_few_passes():
+    with mock.patch("tarnhouse.llm.packing.difference", wraps=difference) as passes:
+        assert len(fill_windows([1025] * 2000, 2048)) == 2000
+
+    assert passes.call_count < 20
+
+
+def test_closing_gaps_by_hand():
+    windows = [[Part(item, 0, length)] for item, length in enumerate([9, 7, 6, 7])]
+
+    assert close_gaps(windows, 10, max_gap=1) == [[(0, 0, 9)], [(1, 0, 7), (2, 0, 3)], [(3, 0, 7), (2, 3, 3)]]
+    assert sorted(close_gaps(windows, 10, max_gap=3)) == windows
+
+
+@settings(max_examples=300)
+@given(st.lists(st.integers(1, 20), max_size=60), st.integers(0, 5))
+def test_windows_hold_each_item_once_and_within_the_bound_on_padding(lengths, max_gap):
+    whole = [[Part(item, 0, lengths[item]) for item in items] for items in fill_windows(lengths, 20)]
+
+    windows = close_gaps(whole, 20, max_gap)
+
+    held = [[(item, start + n) for item, start, length in parts for n in range(length)] for parts in windows]
+    assert sorted(sum(held, [])) == [(item, n) for item, length in enumerate(lengths) for n in range(length)]
+    assert all(0 < len(units) <= 20 for units in held)
+    assert 20 * len(windows) - sum(lengths) < max_gap * len(windows) + 20
+
+
+def test_copies_that_cannot_share_a_sequence_are_cut_to_fill_the_gaps(spark, tokenizer_file):
+    text = prose(0, 40)
+    ids = Tokenizer.from_file(tokenizer_file).encode(text, add_special_tokens=False).ids + [1]
+    documents, capacity = corpus(spark, [(n, text) for n in range(60)]), len(ids) * 7 // 4
+
+    pieces = pack_documents(documents, tokenizer_file, capacity, 1, max_gap=8).sort("doc_id", "start").collect()
+
+    found = [(p.doc_id, *pair) for p in pieces for pair in enumerate(np.frombuffer(p.token_ids, "<u4"), p.start)]
+    assert found == [(n, *pair) for n in range(60) for pair in enumerate(ids)]
+    seats = {(p.sequence_id, p.offset + n) for p in pieces for n in range(p.length)}
+    assert len(seats) == len(found)
+    assert all(place < capacity and (place == 0 or (number, place - 1) in seats) for number, place in seats)
+    assert {number for number, _ in seats} == set(range(-(-len(found) // capacity)))
+
+
 def test_sequences_hold_every_id_once_with_little_padding(spark, tokenizer_file):
     draw, plain = random.Random(0), Tokenizer.from_file(tokenizer_file)
     given = [(n, prose(n, int(2 ** draw.uniform(0, 7)))) for n in range(500)] + [(500, " a" * 255)] + odd_rows()
