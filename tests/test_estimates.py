@@ -8,8 +8,12 @@ from math import ceil
 
 import pandas as pd
 import pytest
+from pyspark.ml.classification import LogisticRegression
 
+from tarnhouse.plans.documents.categories import learn_categories
+from tarnhouse.plans.flights.models import LateArrivalModel, labelled_arrivals
 from tarnhouse.queries import documents, feed, flights
+from tarnhouse.sources.dataset import load
 from tests.support.checks import rows
 from tests.support.pdfs import make_pdf
 from tests.support.tables import event_line, flight, line_rows, write_dataset
@@ -81,6 +85,23 @@ def test_late_arrival_model_beats_the_carriers_late_share(spark, sample_data):
     assert scored.late_probability.mean() == pytest.approx(was_late.mean(), abs=0.05)
 
 
+def test_late_arrival_training_goes_on_until_the_loss_has_settled(spark, sample_data, monkeypatch):
+    runs, fit = [], LogisticRegression.fit
+
+    def recorded_fit(learner, examples):
+        model = fit(learner, examples)
+        runs.append((model.summary.objectiveHistory, learner.getMaxIter()))
+        return model
+
+    monkeypatch.setattr(LogisticRegression, "fit", recorded_fit)
+
+    model = LateArrivalModel.fit(labelled_arrivals(load(spark, sample_data, "flights")), n_features=1 << 15)
+
+    ((losses, max_passes),) = runs
+    assert len(losses) < max_passes and losses[-1] == pytest.approx(losses[-2], rel=1e-4)
+    assert model.regression.numFeatures == 1 << 15
+
+
 def test_late_arrival_scores_depend_on_the_schedule_alone(spark, tmp_path, chance):
     def past_flight(clock, late_share):
         return flight(BEFORE_TRAINING, crs_dep_time=clock, distance=500, arr_delay=30 * (chance.random() < late_share))
@@ -114,6 +135,18 @@ def test_claim_categories_beat_the_most_frequent_label(spark, sample_data):
     assert accuracy > labelled.category.value_counts(normalize=True).max() + 0.25
 
 
+def test_each_word_of_a_large_vocabulary_has_its_own_weight(spark, house):
+    letters = spark.range(70_000).selectExpr(
+        "concat('CL', id) AS claim_ref",
+        "translate(string(id), '0123456789', 'abcdefghij') AS doc_text",
+        "if(id % 2 = 0, 'delay', 'refund') AS category",
+    )
+
+    n_categories = learn_categories(house, letters).groupBy("word_id").count()
+
+    assert n_categories.where("count = 1").count() == 70_000
+
+
 @pytest.mark.parametrize("has_examples", [True, False])
 def test_claim_categories_come_from_all_of_a_claims_letters(spark, tmp_path, has_examples):
     # Made-up claims: when each was filed, its label, and the texts of its letters.
