@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tarnhouse.llm.workspace import MAX_BROADCAST_BYTES
+from tarnhouse.session import session_with
 from tarnhouse.storage.scratch import broadcast_if_small
 
 
@@ -20,6 +21,16 @@ def ids_and_texts(documents: DataFrame, *more: Column | str) -> DataFrame:
     return documents.select(F.col("doc_id").cast("long").alias("doc_id"), text_or_empty().alias("text"), *more)
 
 
+def in_small_batches(rows: DataFrame, max_bytes: int = 3 << 20) -> DataFrame:
+    """The same rows, in a session of their own that hands them to Python about ``max_bytes`` at a time.
+
+    By default a batch has up to 64 MB, and each task holds several copies of it outside the heap.
+    """
+    session = session_with(rows.sparkSession, {"spark.sql.execution.arrow.maxBytesPerBatch": str(max_bytes)})
+    # A union belongs to the session of its first side, which is empty and so leaves no trace in the plan.
+    return session.range(1).select().limit(0).unionByName(rows, allowMissingColumns=True)
+
+
 def lower_ascii(text: Column | str) -> Column:
     """Lower the letters A to Z and no others."""
     return F.translate(text, ascii_uppercase, ascii_lowercase)

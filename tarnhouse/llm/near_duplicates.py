@@ -30,7 +30,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tarnhouse.llm.components import connected_components
-from tarnhouse.llm.documents import ids_and_texts, repeat_rows, row_key
+from tarnhouse.llm.documents import ids_and_texts, in_small_batches, repeat_rows, row_key
 from tarnhouse.llm.words import Words, in_blocks, places, scrambled
 from tarnhouse.llm.workspace import Workspace
 
@@ -91,7 +91,7 @@ def near_duplicates(documents: DataFrame, likeness: Likeness = Likeness()) -> Da
     id) and ``kept``. Exactly one row of each group is kept, that with the smallest id, even if it is repeated. A null
     id comes after all others, and an empty table gives no rows.
     """
-    texts = ids_and_texts(documents, row_key().alias("row_key"))
+    texts = in_small_batches(ids_and_texts(documents, row_key().alias("row_key")))
     with Workspace(documents.sparkSession, "near-duplicates") as work:
         numbered = texts.withColumn("row", F.monotonically_increasing_id())
         rows = work.store(numbered.mapInArrow(partial(_sketch, likeness), _SKETCHES))

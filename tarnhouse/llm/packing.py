@@ -19,7 +19,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tarnhouse.llm.documents import ids_and_texts
+from tarnhouse.llm.documents import ids_and_texts, in_small_batches
 from tarnhouse.llm.ordering import with_rank, with_totals_before
 from tarnhouse.llm.tokenizing import BlockTokenizer
 from tarnhouse.llm.words import in_blocks, places
@@ -58,7 +58,8 @@ def pack_documents(
     A null or empty text is just the end id. Each input row is packed, repeated ones and those without an id too, and an
     empty table gives no rows. The result doesn't depend on how the input is partitioned.
     """
-    cut = ids_and_texts(documents).mapInArrow(partial(_cut, BlockTokenizer(tokenizer_file), capacity, end_id), _PIECES)
+    texts = in_small_batches(ids_and_texts(documents))
+    cut = texts.mapInArrow(partial(_cut, BlockTokenizer(tokenizer_file), capacity, end_id), _PIECES)
     keys = {"piece": F.monotonically_increasing_id(), "lot": F.xxhash64("doc_id", "start", "token_ids")}
     with Workspace(documents.sparkSession, "packing") as work:
         pieces = work.result(cut.withColumns(keys))

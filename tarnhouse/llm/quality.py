@@ -21,7 +21,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tarnhouse.llm.documents import ids_and_texts, text_or_empty
+from tarnhouse.llm.documents import ids_and_texts, in_small_batches, text_or_empty
 from tarnhouse.llm.words import Words, flags, in_blocks, scrambled
 
 GOOD, ABSTAIN, BAD = 1, 0, -1
@@ -96,7 +96,7 @@ class QualityModel:
         n_buckets: int = 1 << 16,
     ) -> QualityModel:
         """Fit the label model to all documents, and the scorer to at most ``max_training_rows`` chosen by a hash."""
-        texts = ids_and_texts(documents).where(F.col("text").rlike(r"[^\x20\x09-\x0D]"))
+        texts = in_small_batches(ids_and_texts(documents)).where(F.col("text").rlike(r"[^\x20\x09-\x0D]"))
         voted = texts.select("text").mapInArrow(partial(_vote, labellers), "votes BINARY")
         patterns = voted.groupBy("votes").count().toArrow().sort_by("votes")
         n_documents = patterns["count"].to_numpy()

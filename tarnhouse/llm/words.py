@@ -13,13 +13,18 @@ import xxhash
 
 
 def in_blocks(batches: Iterable[pa.RecordBatch], max_bytes: int = 4 << 20) -> Iterator[pa.RecordBatch]:
-    """Cut batches between rows into blocks of about ``max_bytes`` of ``text`` or less, which bounds a task's memory."""
+    """Cut batches between rows into blocks of about ``max_bytes`` of ``text`` or less, which bounds a task's memory.
+
+    Python workers outlive their tasks, so at the end the memory that was freed goes back to the system.
+    """
     for batch in filter(len, batches):
         ends = np.cumsum(pc.binary_length(batch["text"]).to_numpy(), dtype=np.int64)
         n_blocks = ends[-1] // max_bytes + 1
         cuts = np.searchsorted(ends, ends[-1] * np.arange(1, n_blocks) / n_blocks)
         for start, stop in pairwise(sorted({0, *cuts, len(ends)})):
             yield batch.slice(start, stop - start)
+    pa.default_memory_pool().release_unused()
+    pa.system_memory_pool().release_unused()
 
 
 @dataclass(frozen=True)

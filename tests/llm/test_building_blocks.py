@@ -1,15 +1,16 @@
 import random
 from collections import Counter
 
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
 from tarnhouse.llm.components import connected_components
-from tarnhouse.llm.documents import repeat_rows
+from tarnhouse.llm.documents import in_small_batches, repeat_rows
 from tarnhouse.llm.ordering import with_totals_before
 from tarnhouse.llm.workspace import Workspace
 from tests.llm.support import corpus
-from tests.support.checks import rows
+from tests.support.checks import plan_of, rows
 
 
 @pytest.fixture
@@ -57,3 +58,17 @@ def test_repeated_rows_come_out_as_often_as_their_decisions_add_up_to(spark):
 
     assert repeated.dtypes == documents.dtypes
     assert Counter(row.doc_id for row in repeated.collect()) == {1: 4, 3: 2}
+
+
+def test_small_batches_hold_all_rows_and_leave_the_callers_session_alone(spark):
+    def batch_sizes(table):
+        sizes = table.mapInArrow(lambda batches: (pa.record_batch({"n": [len(each)]}) for each in batches), "n LONG")
+        return [size for (size,) in rows(sizes)]
+
+    texts = spark.range(1000, numPartitions=1).selectExpr("repeat('x', 1000) AS text")
+
+    small = in_small_batches(texts, max_bytes=100_000)
+
+    assert sum(sizes := batch_sizes(small)) == 1000 and max(sizes) <= 101
+    assert batch_sizes(texts) == [1000]
+    assert "Union" not in plan_of(small)
