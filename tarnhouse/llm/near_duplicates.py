@@ -9,9 +9,11 @@ One hash function maps each shingle to 64 bits, and a text's sketch is its k sma
    both have estimates the similarity, and rules out pairs that are clearly below the threshold.
 4. The exact Jaccard similarity of the full sets decides on the others.
 
-Members of a list are first tried against its most typical member only, which joins a family of near copies with one
-test for each. After that, only members that aren't connected yet are tried against each other, unless their sizes or
-parity bits prove them too different. No list is cut short.
+Members of a short list are paired with each other. Long lists hold variants of one text, which a sample can't tell
+apart well enough, so their members are listed anew under the rarest shingles of their full sets. There they are first
+tried against each list's most typical member only, which joins a family of near copies with few tests for each. After
+that, only members that aren't connected yet are tried against each other, unless their sizes, their places in the list
+or their parity bits prove them too different. No list is cut short.
 """
 
 from __future__ import annotations
@@ -26,7 +28,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tarnhouse.llm.components import connected_components
@@ -36,6 +38,7 @@ from tarnhouse.llm.workspace import Workspace
 
 _SKETCHES = "doc_id LONG, row_key BINARY, row LONG, set_key BINARY, size LONG, sketch ARRAY<LONG>, parity ARRAY<LONG>"
 _PARITY_LONGS = 16
+_SHORT_LIST = 16
 _MEMBERS_PER_BLOCK = 256
 
 
@@ -68,6 +71,18 @@ class Likeness:
         if_whole = F.ceil((size + smallest_other) * self.min_percent / (100 + self.min_percent))
         return F.least(if_whole, self.sketch_size - self.max_unshared(size + largest_other))
 
+    def reach(self, size: Column, n_shared: Column) -> Column:
+        """The size of the largest near duplicate that a set can have if they share only so many shingles."""
+        return F.floor(n_shared * (100 + self.min_percent) / self.min_percent) - size
+
+    def is_possible(self, one: Column, other: Column) -> Column:
+        """The test on parity bits, for two structs of ``size`` and ``parity``.
+
+        Each shingle flips one bit of its set, so two sets differ in at least as many shingles as bits.
+        """
+        flipped = sum(F.bit_count(one.parity[n].bitwiseXOR(other.parity[n])) for n in range(_PARITY_LONGS))
+        return flipped <= self.max_difference(one.size + other.size)
+
     def is_plausible(self, one: Column, other: Column) -> Column:
         """The test on the union sketch, for two structs of ``size`` and ``sketch``."""
         union = F.slice(F.sort_array(F.array_union(one.sketch, other.sketch)), 1, self.sketch_size)
@@ -120,98 +135,164 @@ def drop_near_duplicates(documents: DataFrame, likeness: Likeness = Likeness())
 
 
 def _components(work: Workspace, texts: DataFrame, nodes: DataFrame, likeness: Likeness) -> DataFrame:
-    listed = work.store(_rarest_values(work, nodes, likeness))
-    sketches = listed.select("node", "size", "sketch")
-    listed_texts = texts.join(work.store_for_join(listed.select("row_key", "node")), "row_key").select("node", "text")
-    full_sets = listed_texts.mapInArrow(partial(_full_sets, likeness), "node LONG, shingles ARRAY<LONG>")
+    pairs, crowded = _overlapping_sketches(work, nodes, likeness)
+    candidates = work.store(nodes.join(_involved(work, pairs, crowded), "node"))
+    pairs = _plausible(work, _possible(work, pairs, candidates, likeness), candidates, likeness)
+
+    keys = candidates.join(_involved(work, pairs, crowded), "node").select("row_key", "node")
+    wanted_texts = texts.join(work.store_for_join(keys), "row_key").select("node", "text")
+    full_sets = wanted_texts.mapInArrow(partial(_full_sets, likeness), "node LONG, shingles ARRAY<LONG>")
     full_sets = work.store(full_sets.dropDuplicates(["node"]))
 
-    stars = _passing(work, _pairs_with_leaders(work, listed), sketches, likeness.is_plausible)
-    families = connected_components(work, _passing(work, stars, full_sets, likeness.is_met))
-    labelled = work.store(listed.join(families, "node", "left").withColumn("family", F.coalesce("component", "node")))
+    links = _passing(work, pairs, full_sets, likeness.is_met)
+    if not crowded.isEmpty():
+        crowd = work.store(candidates.join(crowded, "node").join(full_sets.join(crowded, "node"), "node"))
+        links = links.union(_links_in_crowd(work, crowd, likeness))
+    return connected_components(work, links)
+
 
-    bridges = _passing(work, _pairs_across_families(work, labelled, likeness), full_sets, likeness.is_met)
-    merged = connected_components(work, bridges.selectExpr("family AS node", "other_family AS other"))
-    return (
-        labelled.select("node", "family")
-        .join(merged.withColumnRenamed("node", "family"), "family", "left")
-        .select("node", F.coalesce("component", "family").alias("component"))
+def _overlapping_sketches(work: Workspace, nodes: DataFrame, likeness: Likeness) -> tuple[DataFrame, DataFrame]:
+    """The pairs of ``node`` and ``other`` that share a short list, and each ``node`` that is in a long one."""
+    size, percent = F.col("size"), likeness.min_percent
+    needed = likeness.min_overlap(size, F.ceil(size * percent / 100), F.floor(size * 100 / percent))
+    postings = _postings(work, nodes, "sketch", needed).select("value", "node", "size", "n_left")
+    lengths = work.store(postings.groupBy("value").count().where("count > 1"))
+    postings = work.store(postings.join(lengths, "value"))
+
+    is_short = F.col("count") <= _SHORT_LIST
+    members = postings.where(is_short).select("value", F.struct("node", "size", "n_left"))
+    one, two = F.col("one"), F.col("two")
+    pairs = (
+        members.toDF("value", "one")
+        .join(members.toDF("value", "two"), "value")
+        .where(one.node < two.node)
+        .where(100 * F.least(one.size, two.size) >= percent * F.greatest(one.size, two.size))
+        .where(F.least(one.n_left, two.n_left) >= likeness.min_overlap(one.size, two.size, two.size))
+        .selectExpr("one.node", "two.node AS other")
     )
+    return work.store(pairs.distinct()), work.store_for_join(postings.where(~is_short).select("node").distinct())
+
+
+def _involved(work: Workspace, pairs: DataFrame, crowded: DataFrame) -> DataFrame:
+    return work.store_for_join(pairs.selectExpr("explode(array(node, other)) AS node").union(crowded).distinct())
+
+
+def _links_in_crowd(work: Workspace, crowd: DataFrame, likeness: Likeness) -> DataFrame:
+    """Enough pairs of ``node`` and ``other`` to connect all near duplicates among the members of long lists."""
+
+    def confirmed(pairs: DataFrame) -> DataFrame:
+        plausible = _plausible(work, pairs, crowd, likeness)
+        return _passing(work, plausible, crowd.select("node", "shingles"), likeness.is_met)
 
+    size = F.col("size")
+    postings = _postings(work, crowd, "shingles", F.ceil(size * likeness.min_percent / 100))
+    postings = postings.withColumn("reach", likeness.reach(size, F.col("n_left")))
+    stars = confirmed(_possible(work, _pairs_with_leaders(work, postings), crowd, likeness))
+    families = connected_components(work, stars)
 
-def _rarest_values(work: Workspace, nodes: DataFrame, likeness: Likeness) -> DataFrame:
-    """The nodes that could have a near duplicate, with the ``values`` to list them under, rarest first.
+    labels = crowd.join(families, "node", "left").selectExpr("node", "parity", "coalesce(component, node) AS family")
+    bridges = confirmed(_pairs_across_families(work, postings, work.store(labels), likeness))
+    return families.toDF("node", "other").union(bridges.select("family", "other_family"))
 
-    If two sketches share n values, the rarest of these is followed by n - 1 more in each, so the n - 1 commonest values
-    of a sketch can go unlisted. So can those that no other sketch has; ``n_shared`` counts the others.
+
+def _postings(work: Workspace, nodes: DataFrame, values: str, needed: Column) -> DataFrame:
+    """List each node under the rarest of its ``values``, of which it shares ``needed`` with any near duplicate.
+
+    If two nodes share n values, the rarest of these is followed by n - 1 more in each, so the n - 1 commonest values
+    of a node can go unlisted. So can those that no other node has. ``n_left`` counts the node's values from ``value``
+    on, ``previous`` is the one before it, and ``typicality`` rises with how much the node has in common with others.
     """
-    retained = nodes.select("node", "size", F.explode("sketch").alias("value"))
-    lengths = work.store(retained.groupBy("value").count().where("count > 1"))
-    size, percent = F.col("size"), likeness.min_percent
-    needed = likeness.min_overlap(size, F.ceil(size * percent / 100), F.floor(size * 100 / percent))
-    rarest = (
-        retained.join(lengths.hint("shuffle_hash"), "value")
+    held = nodes.select("node", "size", F.explode(values).alias("value"))
+    lengths = work.store(held.groupBy("value").count().where("count > 1"))
+    rarest = work.store(
+        held.join(lengths.hint("shuffle_hash"), "value")
+        # A node's values lie in as many partitions, so gathering them before the shuffle would save nothing.
+        .repartition("node")
         .groupBy("node", "size")
-        .agg(F.collect_list(F.struct("count", "value")).alias("shared"), F.count("*").alias("n_shared"))
+        .agg(
+            F.collect_list(F.struct("count", "value")).alias("shared"),
+            F.count("*").alias("n_shared"),
+            (F.sum("count") / F.sqrt("size")).alias("typicality"),
+        )
         .where(F.col("n_shared") >= needed)
-        .withColumn("values", F.slice(F.sort_array("shared").value, 1, (F.col("n_shared") - needed + 1).cast("int")))
+        .withColumn("shared", F.slice(F.sort_array("shared").value, 1, (F.col("n_shared") - needed + 1).cast("int")))
+    )
+    return rarest.select("*", F.posexplode("shared").alias("pos", "value")).selectExpr(
+        "value", "node", "size", "typicality", "n_shared - pos AS n_left", "get(shared, pos - 1) AS previous"
     )
-    return rarest.select("node", "n_shared", "values").join(nodes.drop("doc_id", "set_key"), "node")
 
 
-def _pairs_with_leaders(work: Workspace, listed: DataFrame) -> DataFrame:
-    """Pair each node with the leaders of its lists: their members with the fewest values that nobody else has."""
-    postings = listed.selectExpr("node", "size(sketch) - n_shared AS n_own", "explode(values) AS value")
-    leaders = work.store(postings.groupBy("value").agg(F.min(F.struct("n_own", "node")).node.alias("other")))
-    return work.store(postings.join(leaders, "value").where("node != other").select("node", "other").distinct())
+def _pairs_with_leaders(work: Workspace, postings: DataFrame) -> DataFrame:
+    """Pair each node with the most typical members of its lists, as far as they are within its reach."""
+    leaders = work.store(postings.groupBy("value").agg(F.max(F.struct("typicality", "node", "size")).alias("leader")))
+    pairs = postings.join(leaders, "value").where("node != leader.node AND leader.size <= reach")
+    return work.store(pairs.selectExpr("node", "leader.node AS other").distinct())
 
 
-def _pairs_across_families(work: Workspace, labelled: DataFrame, likeness: Likeness) -> DataFrame:
-    """The plausible pairs that share a list but no family, each from the list of its rarest common value.
+def _pairs_across_families(work: Workspace, postings: DataFrame, labels: DataFrame, likeness: Likeness) -> DataFrame:
+    """The possible pairs that share a list but no family. A pair need only pass in the list of its rarest common value.
 
-    A list's largest family is never compared within itself. Long lists are cut into blocks, which the members of the
-    other families each visit.
+    A list's largest family is never compared within itself. Members of the others visit just those blocks of the list
+    in which somebody is within their reach and they are within somebody's.
     """
-    postings = labelled.select("node", "family", F.posexplode("values").alias("pos", "value"))
-    mixed_lists = work.store(
-        postings.groupBy("value", "family")
-        .count()
-        .groupBy("value")
-        .agg(
-            F.max(F.struct("count", "family")).family.alias("largest"),
-            F.ceil(F.sum("count") / _MEMBERS_PER_BLOCK).alias("n_blocks"),
-            F.count("*").alias("n_families"),
-        )
-        .where("n_families > 1")
+    seats = _seats(work, postings.drop("typicality", "n_left").join(labels.select("node", "family"), "node"))
+    blocks = seats.groupBy("value", "block").agg(F.min("size").alias("min_size"), F.max("reach").alias("max_reach"))
+    visits = work.store(
+        seats.where("NOT in_largest")
+        .drop("block")
+        .join(work.store(blocks), "value")
+        .where("min_size <= reach AND size <= max_reach")
     )
-    seats = work.store(postings.select("node", "pos", "value").join(mixed_lists, "value"))
-    members = work.store(
-        seats.join(labelled, "node").selectExpr(
-            "value",
-            "n_blocks",
-            """struct(node, family, size, sketch, parity, family = largest AS in_largest,
-                      slice(values, 1, pos) AS rarer, n_shared - pos AS n_left) AS member""",
-        )
-    )
-    hosts = members.selectExpr("value", "pmod(hash(member.node), n_blocks) AS block", "member AS host")
-    guests = members.where("NOT member.in_largest").selectExpr(
-        "value", "explode(sequence(0, n_blocks - 1)) AS block", "member AS guest"
+    member = F.struct("node", "family", "in_largest", "size", "reach", "previous", "parity")
+    guests, hosts = (
+        side.join(labels.select("node", "parity"), "node").select("value", "block", member.alias(name))
+        for name, side in (("guest", visits), ("host", seats))
     )
     guest, host = F.col("guest"), F.col("host")
-    # Each shingle flips one parity bit of its set, so two sets differ in at least as many shingles as bits.
-    flipped = sum(F.bit_count(guest.parity[n].bitwiseXOR(host.parity[n])) for n in range(_PARITY_LONGS))
     is_due = (
         (host.in_largest | (guest.family < host.family))
-        & (100 * F.least(guest.size, host.size) >= likeness.min_percent * F.greatest(guest.size, host.size))
-        & (F.least(guest.n_left, host.n_left) >= likeness.min_overlap(guest.size, host.size, host.size))
-        & (flipped <= likeness.max_difference(guest.size + host.size))
-        & ~F.arrays_overlap(guest.rarer, host.rarer)
+        & (host.size <= guest.reach)
+        & (guest.size <= host.reach)
+        & F.coalesce(guest.previous != host.previous, F.lit(True))
     )
     return work.store(
         guests.join(hosts, ["value", "block"])
-        .where(F.when(is_due, likeness.is_plausible(guest, host)))
+        .where(F.when(is_due, likeness.is_possible(guest, host)))
         .selectExpr("guest.node", "guest.family", "host.node AS other", "host.family AS other_family")
+        .distinct()
+    )
+
+
+def _seats(work: Workspace, postings: DataFrame) -> DataFrame:
+    """The postings in lists of several families, each with a ``block`` of members of about the same size."""
+    mixed_lists = work.store(
+        postings.groupBy("value", "family")
+        .count()
+        .groupBy("value")
+        .agg(F.max(F.struct("count", "family")).family.alias("largest"), F.count("*").alias("n_families"))
+        .where("n_families > 1")
+    )
+    sizes = work.store(
+        postings.groupBy("value", "size")
+        .count()
+        .join(mixed_lists, "value")
+        .withColumn("n_smaller", F.sum("count").over(Window.partitionBy("value").orderBy("size")) - F.col("count"))
     )
+    return work.store(
+        postings.join(sizes, ["value", "size"]).selectExpr(
+            *postings.columns,
+            "family = largest AS in_largest",
+            f"(n_smaller + pmod(hash(node), count)) DIV {_MEMBERS_PER_BLOCK} AS block",
+        )
+    )
+
+
+def _possible(work: Workspace, pairs: DataFrame, nodes: DataFrame, likeness: Likeness) -> DataFrame:
+    return _passing(work, pairs, nodes.select("node", "size", "parity"), likeness.is_possible)
+
+
+def _plausible(work: Workspace, pairs: DataFrame, nodes: DataFrame, likeness: Likeness) -> DataFrame:
+    return _passing(work, pairs, nodes.select("node", "size", "sketch"), likeness.is_plausible)
 
 
 def _passing(

@@ -7,6 +7,7 @@ import pytest
 
 from tarnhouse.llm.exact_duplicates import drop_exact_duplicates, exact_duplicates
 from tarnhouse.llm.near_duplicates import Likeness, drop_near_duplicates, near_duplicates
+from tarnhouse.llm.workspace import Workspace
 from tests.llm.support import corpus, nulls_last, odd_rows, prose, words_of
 from tests.support.checks import multiset, rows
 
@@ -95,6 +96,40 @@ def test_a_pair_just_at_the_threshold_is_dropped_and_one_just_below_is_not(spark
     assert rows(kept, "doc_id") == [(0,), (2,), (3,), (4,), (5,)]
 
 
+def with_own_ending(n_shared, number, n_own):
+    return " ".join([*(f"form{place}" for place in range(n_shared)), *(f"own{number}-{n}" for n in range(n_own))])
+
+
+def test_variants_just_below_the_threshold_are_not_compared_pair_by_pair(spark, monkeypatch):
+    # Any two of the first 400 texts share 398 of 470 shingles. The last ten are near copies of the first ten.
+    texts = [with_own_ending(400, number, 36) for number in range(400)]
+    texts += [f"{text} again" for text in texts[:10]]
+    store, n_pairs = Workspace.store, []
+
+    def counting_pairs(work, step):
+        stored = store(work, step)
+        if {"node", "other"} <= set(stored.columns):
+            n_pairs.append(stored.count())
+        return stored
+
+    monkeypatch.setattr(Workspace, "store", counting_pairs)
+    found = near_duplicates(corpus(spark, list(enumerate(texts))), Likeness(3, 85))
+
+    assert rows(found, "doc_id", "component_id") == [(number, number % 400) for number in range(410)]
+    assert 10 <= max(n_pairs) <= 2 * len(texts)
+
+
+def test_variants_link_exactly_at_the_threshold_without_their_most_typical_one(spark):
+    # All share 340 shingles. Endings of 20 and 40 words make a union of 400, and one of 41 words is too long.
+    texts = [with_own_ending(342, number, 20 if number == 0 else 40 + number % 2) for number in range(600)]
+    # These are the most typical texts, and near copies only of each other.
+    texts += [f"{with_own_ending(342, 'popular', 40)} last{number}" for number in range(900)]
+
+    found = near_duplicates(corpus(spark, list(enumerate(texts))), Likeness(3, 85))
+
+    assert rows(found, "doc_id", "component_id") == [(n, n * (n % 2) if n < 600 else 600) for n in range(1500)]
+
+
 @pytest.mark.parametrize("operator", [exact_duplicates, near_duplicates])
 def test_an_empty_table_has_no_groups(spark, operator):
     assert rows(operator(corpus(spark, []))) == []
