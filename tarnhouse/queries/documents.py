@@ -17,7 +17,7 @@ from tarnhouse.plans.documents.notices import DirectoryTable, current_files, dir
 from tarnhouse.plans.documents.texts import TEXTS, pdf_texts, store_pdf_texts
 from tarnhouse.plans.feed.travellers import PROFILES, latest_profiles
 from tarnhouse.sources.dataset import attach, load
-from tarnhouse.sources.folder_files import write_files
+from tarnhouse.sources.folder_files import ScratchFiles, write_files
 from tarnhouse.storage.lakehouse import Lakehouse
 from tarnhouse.storage.scratch import WorkingFolder, materialize
 from tarnhouse.streaming.documents import FirstUploads, run_document_intake, sync_folder
@@ -44,16 +44,24 @@ def document_intake_end_to_end(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def document_folder_sync(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every file of a real folder with its text and claim, after a run on an earlier stage and one on the present."""
-    house, notices, folder = Lakehouse.scratch(spark), _notices(spark, data_dir), WorkingFolder(spark, "documents")
-    claims_table, runs = attach(house, data_dir, "claims"), {}
+    house, notices = Lakehouse.scratch(spark), _notices(spark, data_dir)
+    claims_table = attach(house, data_dir, "claims")
+    is_earlier = F.col("changed_at") < EARLIER_STAGE
     status = "CASE WHEN NOT is_pdf THEN 'other' WHEN readable THEN 'readable' ELSE 'unreadable' END AS status"
-    for run_no, so_far in enumerate((notices.where(F.col("changed_at") < EARLIER_STAGE), notices), 1):
-        with folder:
-            folder.create()
-            write_files(current_files(so_far), folder.uri)
-            published = sync_folder(house, folder.uri, claims_table)
+
+    def synced(folder: str) -> DataFrame:
+        published = sync_folder(house, folder, claims_table)
         files = DirectoryTable(house).read().join(published, "file_path", "left")
-        runs[run_no] = materialize(files.selectExpr("file_path", "size_bytes", status, "doc_text", "claim_status"))
+        return materialize(files.selectExpr("file_path", "size_bytes", status, "doc_text", "claim_status"))
+
+    with ScratchFiles(spark, "documents") as folder:
+        write_files(current_files(notices.where(is_earlier)), folder.uri)
+        runs = {1: synced(folder.uri)}
+        current = current_files(notices)
+        folder.keep_only(current)
+        # A file whose last change belongs to the earlier stage is in the folder already.
+        write_files(current.where(~is_earlier.eqNullSafe(True)), folder.uri)
+        runs[2] = synced(folder.uri)
     return stacked("run_no", runs).withColumn("run_no", F.col("run_no").cast("bigint"))
 
 
