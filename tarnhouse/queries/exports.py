@@ -18,11 +18,12 @@ from tarnhouse.plans.lake.export import (
     export_table,
     read_export,
     reconcile_export,
+    slice_files,
     slice_manifest,
 )
 from tarnhouse.plans.lake.job import publish_period, run_flight_lake
 from tarnhouse.plans.lake.market import HUB_MARKET, Market
-from tarnhouse.plans.lake.slices import BACKFILL, Slice, in_slices
+from tarnhouse.plans.lake.slices import BACKFILL, Slice, in_slices, slice_table
 from tarnhouse.sources.dataset import load
 from tarnhouse.sources.stage import Stage
 from tarnhouse.storage.lakehouse import Lakehouse
@@ -91,18 +92,22 @@ def export_changed_slices(spark: SparkSession, data_dir: str, first_run: date =
     first = job.run(flights.where(F.col("loaded_at") < first_run))
     first_totals = control_totals(read_export(lake, flights.schema))
     before = materialize(first_totals.selectExpr("directory", "n_rows AS rows_before"))
+    counted_files = {one: slice_files(lake, one) for one in first}
     second = job.run(flights)
+    # A slice that still has the very files that were counted needn't be read again.
+    unchanged = [one for one in first if slice_files(lake, one) == counted_files[one]]
     outcome = (
         F.when(F.isnull("rows_before"), "added")
         .when(F.col("directory").isin([one.directory for one in second]), "replaced")
         .otherwise("untouched")
     )
     return (
-        slice_manifest(lake, flights.schema, sorted({*first, *second}))
-        .withColumnRenamed("n_rows", "rows_after")
+        slice_manifest(lake, flights.schema, sorted({*first, *second} - {*unchanged}))
+        .unionByName(slice_table(spark, unchanged), allowMissingColumns=True)
         .join(before, "directory", "left")
+        .withColumn("rows_after", F.coalesce("n_rows", "rows_before"))
         .select("year", "quarter", "month", "rows_before", "rows_after", outcome.alias("outcome"))
-        .fillna({"rows_before": 0})
+        .fillna(0, ["rows_before", "rows_after"])
     )
 
 

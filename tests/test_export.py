@@ -16,10 +16,11 @@ from tarnhouse.plans.lake.job import check_export, run_flight_lake
 from tarnhouse.plans.lake.layouts import open_lake
 from tarnhouse.plans.lake.market import MarketMart
 from tarnhouse.plans.lake.slices import Slice, quarter_slices
+from tarnhouse.queries.exports import export_changed_slices
 from tarnhouse.storage.filesystem import Folder
 from tarnhouse.storage.tables import AppendTable
 from tests.support.checks import reopened, rows, stopped_at
-from tests.support.tables import flight, frame
+from tests.support.tables import flight, frame, write_dataset
 
 QUARTER = JANUARY, FEBRUARY, MARCH = quarter_slices([2019], 1)
 REPORTS = [
@@ -30,6 +31,7 @@ REPORTS = [
     flight(date(2019, 2, 9), month=None),
     flight(date(2020, 2, 9), arr_delay=None),
 ]
+LATE = datetime(2021, 1, 1)
 
 
 @pytest.fixture
@@ -123,6 +125,50 @@ def test_incremental_export_writes_only_months_with_new_rows(spark, house, stage
     assert manifest(stage, flights, []) == []
 
 
+def test_only_slices_whose_files_changed_are_counted_again(spark, tmp_path):
+    late = [flight(loaded_at=LATE), flight(loaded_at=LATE), flight(year=None, loaded_at=LATE), flight(date(2021, 3, 1))]
+
+    report = export_changed_slices(spark, write_dataset(spark, tmp_path, flights=REPORTS + late))
+
+    assert rows(report) == [
+        (2019, "Q1", 1, 1, 1, "untouched"),
+        (2019, "Q1", 2, 2, 4, "replaced"),
+        (2020, "Q1", 2, 1, 1, "untouched"),
+        (2021, "Q1", 3, 0, 1, "added"),
+    ]
+    opened = {"/".join(path.split("/")[-4:-1]) for path in report.inputFiles() if path.endswith(".csv")}
+    assert opened == {FEBRUARY.directory, Slice(2021, 1, 3).directory}
+
+
+def test_a_slice_that_a_run_empties_by_mistake_shows_in_the_counts(spark, tmp_path):
+    run = IncrementalExport.run
+
+    def careless_run(job, flights):
+        if job.runs.batches:
+            export_slices(job.house, flights.limit(0), job.lake, [JANUARY])
+        return run(job, flights)
+
+    with mock.patch.object(IncrementalExport, "run", careless_run):
+        report = export_changed_slices(spark, write_dataset(spark, tmp_path, flights=REPORTS))
+
+    assert rows(report, "month", "rows_before", "rows_after") == [(1, 1, 0), (2, 1, 1), (2, 2, 2)]
+
+
+@pytest.mark.parametrize(
+    ("reports", "expected"),
+    [
+        ([], []),
+        ([flight(month=None), flight(month=13, loaded_at=LATE)], []),
+        ([flight()], [(1, 1, "untouched")]),
+        ([flight(loaded_at=LATE)], [(0, 1, "added")]),
+    ],
+)
+def test_either_run_may_have_no_slice_to_write(spark, tmp_path, reports, expected):
+    report = export_changed_slices(spark, write_dataset(spark, tmp_path, flights=reports))
+
+    assert rows(report, "rows_before", "rows_after", "outcome") == expected
+
+
 def test_the_load_check_notices_missing_rows_and_directories(house, stage, flights):
     export_slices(house, flights.distinct(), stage, [JANUARY, FEBRUARY])
     tables = open_lake(house, stage, dialect=EXPORT_DIALECT)
