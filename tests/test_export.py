@@ -5,6 +5,7 @@ from unittest import mock
 import pytest
 
 from tarnhouse.errors import LoadCheckError
+from tarnhouse.operators.scan_metrics import measure
 from tarnhouse.plans.lake.export import (
     EXPORT_DIALECT,
     IncrementalExport,
@@ -47,6 +48,19 @@ def manifest(stage, flights, slices=QUARTER):
     return rows(slice_manifest(stage, flights.schema, slices), "month", "n_rows", "delay_sum")
 
 
+def stored_loads(spark, folder, *loads):
+    """A table of flights with one file for each load."""
+    for reports in loads:
+        frame(spark, "flights", reports).coalesce(1).write.mode("append").parquet(str(folder))
+    return spark.read.parquet(str(folder))
+
+
+def files_read_for_quarantine(job, flights):
+    with mock.patch.object(job.quarantine, "append", wraps=job.quarantine.append) as append:
+        job.run(flights)
+    return measure(append.call_args.args[1]).n_files
+
+
 @pytest.mark.parametrize("parts", [(2019, 1, 4), (2019, 5, 13), (2019, 0, 0), (-1, 1, 1), (2019, 1, "02")])
 def test_impossible_slices_are_refused(parts):
     with pytest.raises((ValueError, TypeError)):
@@ -125,6 +139,41 @@ def test_incremental_export_writes_only_months_with_new_rows(spark, house, stage
     assert manifest(stage, flights, []) == []
 
 
+def test_a_later_run_opens_only_files_with_new_strays_for_the_quarantine(spark, house, stage, tmp_path):
+    job, folder = IncrementalExport(house, stage), tmp_path / "it's 100%20 + more"
+    job.run(stored_loads(spark, folder, REPORTS))
+    repeated = [flight(year=None, remarks="", loaded_at=LATE)] * 2
+    mixed = [flight(month=0), flight(month=13, remarks="NULL", loaded_at=LATE), flight(loaded_at=LATE)]
+    grown = stored_loads(spark, folder, repeated, mixed, [flight(loaded_at=LATE)])
+
+    assert files_read_for_quarantine(job, grown) == 2
+    quarantined = IncrementalExport(reopened(house), stage).quarantine.batch(2)
+    assert quarantined.columns == grown.columns
+    assert rows(quarantined, "year", "month", "remarks") == [(None, 2, "")] * 2 + [(2019, 13, "NULL")]
+    assert manifest(stage, grown) == [(1, 1, 4), (2, 4, 40), (3, 0, None)]
+
+
+def test_a_run_without_strays_opens_no_file_for_the_quarantine(spark, house, stage, tmp_path):
+    clean = stored_loads(spark, tmp_path, [flight()])
+
+    assert files_read_for_quarantine(IncrementalExport(house, stage), clean) == 0
+    quarantined = IncrementalExport(reopened(house), stage).quarantine.batch(1)
+    assert (quarantined.columns, quarantined.count()) == (clean.columns, 0)
+
+
+@pytest.mark.parametrize(
+    ("source", "n_strays"),
+    [("SELECT * FROM {table}", 2), ("SELECT DISTINCT * FROM {table}", 1), ("TABLE {table} UNION ALL TABLE {table}", 4)],
+)
+def test_strays_are_found_in_views_and_derived_tables(spark, house, stage, tmp_path, source, n_strays):
+    job, resent = IncrementalExport(house, stage), [flight(month=None, loaded_at=LATE)]
+    job.run(stored_loads(spark, tmp_path, REPORTS))
+
+    assert job.run(spark.sql(source, table=stored_loads(spark, tmp_path, resent, resent))) == []
+    assert rows(job.quarantine.batch(2), "month", "loaded_at") == [(None, LATE)] * n_strays
+    assert rows(job.runs.batch(2)) == [(LATE,)]
+
+
 def test_only_slices_whose_files_changed_are_counted_again(spark, tmp_path):
     late = [flight(loaded_at=LATE), flight(loaded_at=LATE), flight(year=None, loaded_at=LATE), flight(date(2021, 3, 1))]
 
