@@ -3,6 +3,7 @@ from pathlib import Path
 from unittest import mock
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from tarnhouse.errors import LoadCheckError
 from tarnhouse.operators.scan_metrics import measure
@@ -20,7 +21,7 @@ from tarnhouse.plans.lake.slices import Slice, quarter_slices
 from tarnhouse.queries.exports import export_changed_slices
 from tarnhouse.storage.filesystem import Folder
 from tarnhouse.storage.tables import AppendTable
-from tests.support.checks import reopened, rows, stopped_at
+from tests.support.checks import plan_of, reopened, rows, stopped_at
 from tests.support.tables import flight, frame, write_dataset
 
 QUARTER = JANUARY, FEBRUARY, MARCH = quarter_slices([2019], 1)
@@ -139,6 +140,15 @@ def test_incremental_export_writes_only_months_with_new_rows(spark, house, stage
     assert manifest(stage, flights, []) == []
 
 
+def test_incremental_export_does_not_collect_its_months_again_while_writing(house, stage, flights):
+    write = DataFrameWriter.insertInto
+    with mock.patch.object(DataFrameWriter, "insertInto", autospec=True, side_effect=write) as insert:
+        IncrementalExport(house, stage).run(flights)
+
+    assert "CollectMetrics" not in plan_of(insert.call_args.args[0]._df)
+    assert manifest(stage, flights) == [(1, 1, 4), (2, 2, 20), (3, 0, None)]
+
+
 def test_a_later_run_opens_only_files_with_new_strays_for_the_quarantine(spark, house, stage, tmp_path):
     job, folder = IncrementalExport(house, stage), tmp_path / "it's 100%20 + more"
     job.run(stored_loads(spark, folder, REPORTS))
